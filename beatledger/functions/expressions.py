@@ -1,0 +1,33 @@
+"""Small pieces for writing Spark SQL expressions safely."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select`` or ``agg``, given as ``name="SQL expression"``."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def literal(text: str) -> str:
+    """A string literal that means exactly ``text``, with no escapes or variables left live."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """String literals separated by commas, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, texts))
+
+
+def position_in(column: str, texts: Iterable[str]) -> str:
+    """The place of a value in a fixed list, from 1, or 0 if it is not listed."""
+    return f"array_position(array({literals(texts)}), {column})"
+
+
+def first_match(cases: Iterable[tuple[str, str]], otherwise: str | None = None) -> str:
+    """The label of the first ``(condition, label)`` pair whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for condition, label in cases)
+    return f"CASE {branches} ELSE {'NULL' if otherwise is None else literal(otherwise)} END"

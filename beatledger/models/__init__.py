@@ -1,0 +1 @@
+"""Models learned from the exports. Each is scored on data that it never saw."""

@@ -1,0 +1,56 @@
+"""Which shops will go a whole reorder cycle without an order."""
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import total
+from beatledger.models.logistic import fit_probability
+from beatledger.operators.relational import attach
+from beatledger.operators.retention import MONTHLY_BANDS
+from beatledger.workspace import checkpointed
+
+_FEATURES = {
+    "recency": "ln(1 + days_since)",
+    "tenure": "ln(1 + tenure_days)",
+    "frequency": "ln(order_days)",
+    "recent_frequency": "ln(1 + recent_days)",
+    "value": "ln(1 + greatest(net, 0))",
+}
+
+
+def _histories(lines: DataFrame, horizon: int) -> DataFrame:
+    """Each shop as it stood one and two horizons (``back``) before the latest date.
+
+    ``lapsed`` says whether it then went a horizon without an order; no other column looks ahead.
+    """
+    dated = lines.where("visit_date IS NOT NULL")
+    days = dated.groupBy("shop", "visit_date").agg(*named(net="sum(net)"))
+    return (
+        attach(days, dated.agg(*named(latest="max(visit_date)")))
+        .selectExpr("*", "explode(array(1, 2)) AS back")
+        .select("*", *named(age=f"datediff(latest, visit_date) - back * {horizon}"))
+        .where(f"age >= -{horizon}")
+        .groupBy("shop", "back")
+        .agg(
+            *named(
+                days_since="min(age) FILTER (WHERE age >= 0)",
+                tenure_days="max(age)",
+                order_days="count_if(age >= 0)",
+                recent_days=f"count_if(age >= 0 AND age < {horizon})",
+                net=total("net", where="age >= 0"),
+                lapsed="min(age) >= 0",
+            )
+        )
+        .where("order_days > 0")
+    )
+
+
+def lapse_risk(lines: DataFrame, horizon: int = MONTHLY_BANDS.active) -> DataFrame:
+    """Each shop's ``risk``, as seen ``horizon`` days before the visit lines end, and its outcome.
+
+    The model learns from the same question asked one horizon earlier still, so neither its inputs
+    nor its labels touch the days that it is tested against.
+    """
+    histories = checkpointed(_histories(lines, horizon))
+    risk = fit_probability(histories.where("back = 2"), _FEATURES, "lapsed")
+    return histories.where("back = 1").select("shop", "days_since", "lapsed", *named(risk=risk))

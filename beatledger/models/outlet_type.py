@@ -1,0 +1,61 @@
+"""An outlet's type, learned from what it buys, to fill the untagged part of the master."""
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.cells import UNTAGGED
+from beatledger.functions.expressions import named
+from beatledger.functions.ordering import best_by
+from beatledger.operators.products import purchases
+from beatledger.operators.relational import attach, lookup
+from beatledger.workspace import checkpointed, staged
+
+# Added to every count of a product within a type, so that no purchase rules a type out.
+SMOOTHING = 0.5
+
+
+def _type_counts(items: DataFrame) -> DataFrame:
+    """How many tagged outlets of each ``candidate`` type have each item, and the type's totals."""
+    of_type = "OVER (PARTITION BY candidate)"
+    return (
+        items.where(f"outlet_type != '{UNTAGGED}'")
+        .groupBy("product", *named(candidate="outlet_type"))
+        .agg(*named(buyers="count(*)"))
+        .select("*", *named(type_purchases=f"sum(IF(product = '', 0, buyers)) {of_type}"))
+    )
+
+
+def infer_outlet_types(
+    outlets: DataFrame, lines: DataFrame, smoothing: float = SMOOTHING
+) -> DataFrame:
+    """The ``predicted_type`` of every master outlet with a purchase among the order lines.
+
+    The model is multinomial naive Bayes over an outlet's distinct products. It consists of counts,
+    so taking an outlet's own counts out again gives exactly the model trained without that outlet:
+    every tagged outlet is a held-out test. Only products that a type has bought are joined; what
+    the others add to its score depends on their number alone.
+    """
+    ranges = (
+        purchases(lines)
+        .select("outlet_id", "product")
+        .distinct()
+        .groupBy("outlet_id")
+        .agg(*named(products="collect_list(product)", skus="count(*)"))
+    )
+    buyers = checkpointed(outlets.select("outlet_id", "outlet_type").join(ranges, "outlet_id"))
+    # Every outlet also has the item '', which pairs it with every type and carries the prior.
+    items = buyers.selectExpr("* EXCEPT (products)", "explode(array_append(products, '')) AS product")
+    catalogue = items.agg(*named(catalogue="count(DISTINCT product) - 1"))
+    counts = staged(attach(_type_counts(items), catalogue), "type_counts")
+    own = "int(candidate = outlet_type)"
+    prior = f"ln(buyers - {own}) - skus * ln(type_purchases - {own} * skus + {smoothing} * catalogue)"
+    evidence = f"IF(product = '', {prior}, ln(1 + (buyers - {own}) / {smoothing}D))"
+    # Scores are summed in millionths, since integer sums do not depend on their order.
+    predicted = (
+        lookup(items, counts, "product", how="inner")
+        .where(f"buyers > {own}")
+        .groupBy("outlet_id", "candidate")
+        .agg(*named(score=f"sum(bigint(1e6 * {evidence}))"))
+        .groupBy("outlet_id")
+        .agg(*named(predicted_type=best_by("candidate", "score")))
+    )
+    return buyers.drop("products").join(predicted, "outlet_id", "left")

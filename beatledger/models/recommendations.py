@@ -1,0 +1,94 @@
+"""Which products to offer each outlet next: what its peers buy and it does not."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import named
+from beatledger.functions.ordering import best_by
+from beatledger.models.visit_conversion import TEST_MONTHS, TRAINING_MONTHS
+from beatledger.operators.products import purchases
+from beatledger.operators.relational import (
+    densify,
+    in_months,
+    lookup,
+    rank_axis,
+    value_counts,
+)
+from beatledger.workspace import checkpointed
+
+# A group's taste starts from that of the wider group, with the weight of this many outlets.
+PRIOR_OUTLETS = 100
+
+
+def _profiles(bought: DataFrame) -> DataFrame:
+    """Each outlet's peer group, its usual type and zone, and the distinct products that it buys."""
+    return (
+        bought.selectExpr("outlet_id", "product", "struct(outlet_type, zone_name) AS peers")
+        .groupingSets([["outlet_id", "peers"], ["outlet_id", "product"]], "outlet_id", "peers", "product")
+        .agg(*named(n="count(*)"))
+        .groupBy("outlet_id")
+        .agg(*named(peers=best_by("peers", "n"), products="collect_list(product)"))
+    )
+
+
+def _peer_rankings(profiles: DataFrame, prior: float) -> DataFrame:
+    """Every product's ``score`` and ``place`` in every peer group.
+
+    The score is the share of the group's outlets that buy the product, shrunk towards the share in
+    outlets of that type, which in turn is shrunk towards the national share.
+    """
+    buyers = value_counts(
+        profiles.selectExpr("peers", "explode(products) AS product"), "peers", "product"
+    )
+    sizes = profiles.groupBy("peers").agg(*named(outlets="count(*)"))
+    grid = densify(
+        buyers.select("product").distinct(), rank_axis(sizes, "peers", name="group_no"), "group_no"
+    )
+    everywhere = "OVER (PARTITION BY product)"
+    in_type = "OVER (PARTITION BY product, peers.outlet_type)"
+    national = f"sum(n) {everywhere} / sum(outlets) {everywhere}"
+    of_type = f"(sum(n) {in_type} + {prior} * {national}) / (sum(outlets) {in_type} + {prior})"
+    place = "row_number() OVER (PARTITION BY peers ORDER BY score DESC, product)"
+    return (
+        grid.join(buyers, ["peers", "product"], "left")
+        .fillna({"n": 0})
+        .select("peers", "product", *named(score=f"(n + {prior} * {of_type}) / (outlets + {prior})"))
+        .select("*", *named(place=place))
+    )
+
+
+def sku_recommendations(
+    order_lines: DataFrame,
+    offers: int = 5,
+    training_months: Sequence[str] = TRAINING_MONTHS,
+    test_months: Sequence[str] = TEST_MONTHS,
+    prior: float = PRIOR_OUTLETS,
+) -> DataFrame:
+    """The best products that each outlet has not bought, and whether it bought them later.
+
+    Outlets are never paired with the whole catalogue. One that buys k products can skip at most k
+    places of its peers' ranking, so the first k + ``offers`` places are sure to hold its best.
+    """
+    bought = purchases(order_lines)
+    profiles = checkpointed(_profiles(in_months(bought, training_months)))
+    places = profiles.selectExpr(
+        "outlet_id", "peers", f"explode(sequence(1, size(products) + {offers})) AS place"
+    )
+    pair = ["outlet_id", "product"]
+    owned = profiles.selectExpr("outlet_id", "explode(products) AS product")
+    later = in_months(bought, test_months).selectExpr(*pair, "true AS bought_later").distinct()
+    return (
+        lookup(places, _peer_rankings(profiles, prior), "peers", "place", how="inner")
+        .join(owned, pair, "left_anti")
+        .select("*", *named(rank_no="row_number() OVER (PARTITION BY outlet_id ORDER BY place)"))
+        .where(f"rank_no <= {offers}")
+        .join(later, pair, "left")
+        .selectExpr(
+            "outlet_id",
+            "bigint(rank_no) AS rank_no",
+            "product",
+            "score",
+            "bought_later IS TRUE AS bought_later",
+        )
+    )

@@ -1,0 +1,77 @@
+"""How likely a planned visit is to end in an order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import literal, literals, named
+from beatledger.functions.measures import total
+from beatledger.models.logistic import fit_probability
+from beatledger.operators.relational import in_months, lookup
+from beatledger.operators.visits import visit_rollup
+from beatledger.workspace import checkpointed, staged
+
+TRAINING_MONTHS = ("April", "May", "June")
+TEST_MONTHS = ("July", "August")
+
+# What is known about a visit before it is made.
+_FACTORS = ("outlet_id", "rep", "outlet_type", "zone_name", "weekday")
+
+# A track record starts from the overall rate, with the weight of this many visits.
+_PRIOR_VISITS = 5
+
+
+def _track_records(past: DataFrame, last_month: str) -> DataFrame:
+    """Visits and orders per value of each factor: in all, and before the last training month."""
+    early = f"period_name != {literal(last_month)}"
+    return past.groupingSets([[factor] for factor in _FACTORS], *_FACTORS).agg(
+        *named(
+            visits="count(*)",
+            orders="count_if(ordered)",
+            early_visits=f"count_if({early})",
+            early_orders=f"count_if({early} AND ordered)",
+        )
+    )
+
+
+def _with_odds(visits: DataFrame, records: DataFrame, rate: float) -> DataFrame:
+    """Replace each factor by the log odds of its track record up to the visit's month."""
+    counts = ["visits", "orders", "early_visits", "early_orders"]
+    made, won = (f"coalesce(IF(scored, {n}, early_{n}), 0)" for n in ("visits", "orders"))
+    odds = f"ln({won} + {_PRIOR_VISITS * rate}D) - ln({made} - {won} + {_PRIOR_VISITS * (1 - rate)}D)"
+    for factor in _FACTORS:
+        record = records.where(f"{factor} IS NOT NULL").select(factor, *counts)
+        visits = lookup(visits, record, factor).selectExpr(
+            f"* EXCEPT ({factor}, {', '.join(counts)})", f"{odds} AS {factor}_odds"
+        )
+    return visits
+
+
+def visit_conversion(
+    order_lines: DataFrame,
+    training_months: Sequence[str] = TRAINING_MONTHS,
+    test_months: Sequence[str] = TEST_MONTHS,
+) -> DataFrame:
+    """The ``probability`` of an order for every visit of the test months, with its outcome.
+
+    A logistic regression weighs the track records of the visit's outlet, rep, outlet type, zone and
+    weekday. It learns the weights by predicting the last training month from the earlier ones, so
+    no visit is part of its own track record. Only values booked in the training months are used.
+    """
+    training = f"period_name IN ({literals(training_months)})"
+    rolled = visit_rollup(
+        in_months(order_lines, [*training_months, *test_months]),
+        ["period_name", "order_ts", "outlet_id", "rep", "outlet_type", "zone_name"],
+        ordered=f"{total('net', where=training)} > 0",
+    )
+    known = named(weekday="coalesce(weekday(CAST(order_ts AS DATE)), -1)", scored=f"NOT {training}")
+    visits = staged(rolled.select("*", *known).drop("order_ts", "net", "line_count"), "visits")
+    records = staged(_track_records(visits.where("NOT scored"), training_months[-1]), "records")
+    overall = records.where("weekday IS NOT NULL")
+    rate = overall.selectExpr(f"({total('orders')} + 1) / ({total('visits')} + 2)").first()[0]
+    examples = checkpointed(
+        _with_odds(in_months(visits, [training_months[-1], *test_months]), records, rate)
+    )
+    features = {factor: f"{factor}_odds" for factor in _FACTORS}
+    probability = fit_probability(examples.where("NOT scored"), features, "ordered")
+    return examples.where("scored").select("visit_id", "productive", *named(probability=probability))

@@ -1,0 +1,179 @@
+"""Width of distribution, from the pivot of unique productive calls (UPC).
+
+One UPC is one outlet buying one product within one month. The operators take the pivot as
+``sources.cleaning.load_pivot`` gives it, with the months that it was loaded for.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.cells import UNCATEGORISED
+from beatledger.functions.expressions import literal, literals, named, position_in
+from beatledger.functions.measures import pct, ratio, total
+from beatledger.functions.ordering import best_by, from_first_row
+from beatledger.operators.relational import align, attach, spine, stack, top_n, with_totals
+
+# A final month with less than this share of the previous month's UPC was cut short.
+COMPLETE_MONTH_SHARE = 0.7
+
+
+def _last_complete(monthly_upc: Sequence[str], complete_share: float) -> str:
+    """The place, from 1, of the last complete month, given an expression for each month's UPC."""
+    if len(monthly_upc) == 1:
+        return "1"
+    *_, previous, final = monthly_upc
+    return f"{len(monthly_upc)} - int({final} < {complete_share} * {previous})"
+
+
+def _with_last_complete(
+    rows: DataFrame, pivot: DataFrame, months: Sequence[str], complete_share: float
+) -> DataFrame:
+    sums = [total(f"by_month[{i}]") for i in range(len(months))]
+    return attach(rows, pivot.agg(*named(last_complete=_last_complete(sums, complete_share))))
+
+
+def assortment_by_month(
+    pivot: DataFrame, months: Sequence[str], complete_share: float = COMPLETE_MONTH_SHARE
+) -> DataFrame:
+    """UPC, products and reps of every month, marking a final month that was cut short."""
+    cells = pivot.selectExpr(
+        "rep",
+        "product",
+        f"inline(arrays_zip(array({literals(months)}), by_month)) AS (period_name, upc)",
+    ).where("upc != 0")
+    pairs = cells.groupBy("period_name", "rep", "product").agg(
+        *named(upc="sum(upc)", live="max(upc) > 0")
+    )
+    counts = (
+        stack(pairs, spine(pivot.sparkSession, "period_name", months))
+        .groupBy("period_name")
+        .agg(
+            *named(
+                upc=total("upc"),
+                skus="count(DISTINCT IF(live, product, NULL))",
+                reps="count(DISTINCT IF(live, rep, NULL))",
+                pairs="count_if(live)",
+            )
+        )
+    )
+    sums = [f"sum(IF(period_name = {literal(month)}, upc, 0)) OVER ()" for month in months]
+    place = position_in("period_name", months)
+    return counts.select("*", *named(last_complete=_last_complete(sums, complete_share))).select(
+        "period_name",
+        "upc",
+        "skus",
+        "reps",
+        *named(
+            skus_per_rep=ratio("pairs", "reps", 1),
+            upc_per_rep=ratio("upc", "reps"),
+            is_partial=f"{place} > last_complete",
+            is_last_complete=f"{place} = last_complete",
+        ),
+    )
+
+
+def _distributed_skus(pivot: DataFrame, **measures: str) -> DataFrame:
+    """Products whose UPC over all months is above zero."""
+    totals = pivot.groupBy("product").agg(*named(total_upc="sum(total)", **measures))
+    return totals.where("total_upc > 0")
+
+
+def _monthly_sums(months: Sequence[str]) -> str:
+    return f"array({', '.join(f'sum(by_month[{i}])' for i in range(len(months)))})"
+
+
+def sku_distribution(
+    pivot: DataFrame,
+    months: Sequence[str],
+    categories: DataFrame | None = None,
+    listed: int = 150,
+) -> DataFrame:
+    """The most widely distributed products, month by month, and how many there are in all.
+
+    The rows have a category only if ``categories``, a table of product and category, is given.
+    """
+    skus = _distributed_skus(pivot, reps="count(DISTINCT rep)", by_month=_monthly_sums(months))
+    widest = top_n(with_totals(skus, sku_count="count(*)"), listed, F.desc("total_upc"), "product")
+    columns = ["product", "rank_no", "total_upc", "reps", "by_month"]
+    if categories is None:
+        return widest.select(*columns, "sku_count")
+    return widest.join(categories, "product", "left").select(
+        *columns, *named(category=f"coalesce(category, '{UNCATEGORISED}')"), "sku_count"
+    )
+
+
+def sku_concentration(pivot: DataFrame, tops: Sequence[int] = (10, 25)) -> DataFrame:
+    """The share of all UPC that the leading products hold; 100 if there are no others."""
+    skus = _distributed_skus(pivot)
+    leaders = top_n(skus, max(tops), F.desc("total_upc")).agg(
+        *named(**{f"top{n}": total("total_upc", where=f"rank_no <= {n}") for n in tops})
+    )
+    overall = skus.agg(*named(sku_count="count(*)", total_upc=total("total_upc")))
+    shares = {f"top{n}_share": pct(f"top{n}", "total_upc") for n in tops}
+    return align([], overall, leaders).select("sku_count", "total_upc", *named(**shares))
+
+
+def sku_movers(
+    pivot: DataFrame,
+    months: Sequence[str],
+    listed: int = 12,
+    complete_share: float = COMPLETE_MONTH_SHARE,
+) -> DataFrame:
+    """The products that gained and lost the most UPC from the first to the last complete month."""
+    skus = _distributed_skus(pivot, by_month=_monthly_sums(months))
+    moves = (
+        _with_last_complete(skus, pivot, months, complete_share)
+        .select(
+            "product",
+            *named(first_upc="by_month[0]", last_upc="element_at(by_month, last_complete)"),
+        )
+        .select("*", *named(delta="last_upc - first_upc"))
+        .where("delta != 0")
+        .select("*", *named(direction="IF(delta > 0, 'gaining', 'fading')"))
+    )
+    # Spark applies a limit on a row number within each task before it shuffles.
+    place = "row_number() OVER (PARTITION BY direction ORDER BY abs(delta) DESC, product)"
+    return (
+        moves.select("*", *named(place=place))
+        .where(f"place <= {listed}")
+        .selectExpr(
+            "direction", "bigint(place) AS rank_no", "product", "first_upc", "last_upc", "delta"
+        )
+    )
+
+
+def rep_assortment(
+    pivot: DataFrame, months: Sequence[str], complete_share: float = COMPLETE_MONTH_SHARE
+) -> DataFrame:
+    """How wide a range each selling rep has, and how much of it rests on one pivot row.
+
+    The manager is the one on the rep's first row.
+    """
+    per_product = (
+        _with_last_complete(pivot, pivot, months, complete_share)
+        .groupBy("rep", "product")
+        .agg(
+            *named(
+                **from_first_row("src_file", "src_row", "manager"),
+                upc="sum(total) FILTER (WHERE total > 0)",
+                best_row="max(total)",
+                sold_lately="bool_or(element_at(by_month, last_complete) > 0)",
+            )
+        )
+    )
+    return (
+        per_product.groupBy("rep")
+        .agg(
+            *named(
+                **from_first_row("manager"),
+                skus="count(upc)",
+                skus_last="count_if(sold_lately)",
+                upc="sum(upc)",
+                top_sku=best_by("product", "best_row"),
+                top_share=pct("max(best_row)", "sum(upc)"),
+            )
+        )
+        .where("skus > 0")
+    )

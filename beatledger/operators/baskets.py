@@ -1,0 +1,46 @@
+"""Products that are often ordered in the same visit."""
+
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import named
+from beatledger.operators.relational import attach
+from beatledger.workspace import checkpointed
+
+
+def frequent_baskets(sold: DataFrame, min_baskets: int = 5, min_share: float = 0.002) -> DataFrame:
+    """Every set of two or more products that enough visits bought together, with its lift.
+
+    A basket holds each product once, so it is bounded by the catalogue however many lines a visit
+    has. Parallel FP-growth finds the sets without listing the subsets of any basket. Lift is how
+    much more often a set occurs than it would if its products sold independently.
+    """
+    baskets = checkpointed(
+        sold.where("visit_id IS NOT NULL AND net > 0")
+        .groupBy("visit_id")
+        .agg(*named(items="collect_set(product)"))
+        .select("items")
+    )
+    count = max(baskets.count(), 1)
+    needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * count))
+    # FP-growth rounds its threshold up; aiming half a basket low keeps float error out of it.
+    support = min(1.0, (needed - 0.5) / count)
+    found = checkpointed(
+        FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(f"freq >= {needed}")
+    )
+    # A frequent product is in ``min_share`` of the baskets, so there are few of them.
+    shares = found.where("size(items) = 1").agg(
+        *named(shares=f"map_from_entries(collect_list(struct(items[0], freq / {count})))")
+    )
+    sets = found.where("size(items) > 1").selectExpr("sort_array(items) AS products", "freq")
+    return attach(sets, shares).select(
+        "products",
+        *named(
+            set_size="size(products)",
+            baskets="freq",
+            lift=f"aggregate(products, freq / {count}, (lift, item) -> lift / shares[item])",
+        ),
+    )

@@ -1,0 +1,162 @@
+"""Where each category sells, and where it sells less than it should."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.cells import UNCATEGORISED, UNMAPPED, label_blank
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import pct, quotient, round_even, total
+from beatledger.operators.relational import attach, densify, rank_axis, top_n, value_counts
+from beatledger.workspace import checkpointed
+
+# Categories past this rank are folded into one line and are not searched for gaps.
+LISTED_CATEGORIES = 18
+
+_CELL = ("cat_net", "cat_outlets", "net", "share_pct", "outlets")
+MATRIX_COLUMNS = ("category", "zone_name", "cat_rank", *_CELL)
+
+# Sales and buying outlets count product lines only; ``booked`` also counts lines without one.
+_SALES = {
+    "booked": "sum(net)",
+    "net": total("net", where="category != ''"),
+    "outlets": "count(DISTINCT outlet_id)",
+}
+
+
+def _purchases(lines: DataFrame) -> DataFrame:
+    """Order lines on which only product lines have a category and an outlet."""
+    return lines.select(
+        "zone_name",
+        "net",
+        *named(
+            category=f"IF(product = '', '', {label_blank('category', UNCATEGORISED)})",
+            outlet_id="IF(product = '', NULL, outlet_id)",
+        ),
+    )
+
+
+def _selling_zones(zone_sales: DataFrame, outlets: DataFrame) -> DataFrame:
+    mapped = value_counts(outlets.where(f"zone_name != '{UNMAPPED}'"), "zone_name")
+    selling = mapped.join(zone_sales.where("booked > 0"), "zone_name")
+    ranked = rank_axis(selling, F.desc("n"), "zone_name", name="zone_rank")
+    return ranked.select("zone_name", "zone_rank", "net", "outlets")
+
+
+def zone_totals(lines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """The master's zones that booked value, ranked by outlet base, with sales and buying outlets."""
+    return _selling_zones(_purchases(lines).groupBy("zone_name").agg(*named(**_SALES)), outlets)
+
+
+def category_zone_matrix(lines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Sales, share of the zone and outlet reach of every category in every selling zone.
+
+    Cells without sales are zeros. Category totals include zones that are off the axis. Besides
+    ``MATRIX_COLUMNS`` each row has ``zone_rank``, ``zone_net`` and ``national_net``. The lines are
+    read once: cells, both margins and the grand total come from one cube.
+    """
+    cube = checkpointed(
+        _purchases(lines)
+        .groupBy("category", "zone_name", "outlet_id")
+        .agg(*named(net="sum(net)"))
+        .groupingSets([["category", "zone_name"], ["category"], ["zone_name"]], "category", "zone_name")
+        .agg(*named(**_SALES))
+    )
+    zones = _selling_zones(cube.where("category IS NULL"), outlets).selectExpr(
+        "zone_name", "zone_rank", "net AS zone_net"
+    )
+    categories = cube.where("zone_name IS NULL AND category != ''").select(
+        "category", *named(cat_net="net", cat_outlets="outlets", national_net="sum(net) OVER ()")
+    )
+    ranked = rank_axis(categories, F.desc("cat_net"), "category", name="cat_rank")
+    return (
+        densify(ranked, zones, "zone_rank")
+        .join(cube.drop("booked"), ["category", "zone_name"], "left")
+        .fillna(0, ["net", "outlets"])
+        .select("*", *named(share_pct=pct("net", "zone_net")))
+    )
+
+
+def category_tail_rollup(
+    matrix: DataFrame, sold: DataFrame, listed: int = LISTED_CATEGORIES
+) -> DataFrame:
+    """The matrix with all categories past the largest ``listed`` folded into one line.
+
+    Distinct outlets do not add up, so the folded line's are counted again from the product lines
+    ``sold``; its cells show none. Its shares are sums of the shares that it replaces.
+    """
+    tail = matrix.where(f"cat_rank > {listed}")
+    shown = matrix.where(f"cat_rank <= {listed}")
+    # At most ``listed`` rows.
+    names = F.broadcast(shown.where("zone_rank = 1").select("category"))
+    reach = sold.join(names, "category", "left_anti").agg(
+        *named(cat_outlets="count(DISTINCT outlet_id)")
+    )
+    folded = tail.groupBy("zone_name").agg(
+        *named(
+            cat_rank=f"{listed + 1}L",
+            category="concat('All other categories (', count(*), ')')",
+            cat_net="sum(cat_net)",
+            net="sum(net)",
+            share_pct="sum(share_pct)",
+            outlets="0L",
+        )
+    )
+    return shown.select("cat_rank", "zone_name", "category", *_CELL).unionByName(
+        attach(folded, reach)
+    )
+
+
+def category_whitespace(
+    matrix: DataFrame,
+    listed: int = 24,
+    categories: int = LISTED_CATEGORIES,
+    min_national_share: float = 1.5,
+    min_zone_share: float = 3.0,
+    min_gap: float = 1.5,
+) -> DataFrame:
+    """Cells where a category's share of a sizeable zone trails its national share.
+
+    ``upside`` is what the zone would sell at the national share: a prompt for the sales team, not
+    a forecast. The gap is the exact national share less the zone share as shown in the matrix.
+    """
+    gaps = (
+        matrix.where(f"cat_rank <= {categories} AND national_net != 0")
+        .where(f"{quotient('100 * zone_net', 'national_net')} >= {min_zone_share}")
+        .select("*", *named(national=quotient("100 * cat_net", "national_net")))
+        .where(f"national >= {min_national_share} AND national > share_pct + {min_gap}")
+    )
+    # Multiplying before dividing keeps an upside of exactly one half exact.
+    upside = round_even("zone_net * cat_net / national_net - zone_net * share_pct / 100")
+    valued = gaps.select("*", *named(upside=upside))
+    return top_n(valued, listed, F.desc("upside"), "cat_rank", "zone_rank").select(
+        "category",
+        "zone_name",
+        "rank_no",
+        *named(
+            zone_share="share_pct",
+            national_share=round_even("national", 1),
+            gap=round_even("national - share_pct", 1),
+        ),
+        "net",
+        "outlets",
+        "upside",
+    )
+
+
+def category_by_outlet_type(
+    sold: DataFrame, outlets: DataFrame, categories: int = 8, types: int = 7
+) -> DataFrame:
+    """Sales of the largest categories in the master's most common outlet types, zeros included.
+
+    A line counts under the outlet type written on it.
+    """
+    cells = sold.groupBy("category", "outlet_type").agg(*named(net="sum(net)"))
+    sizes = cells.groupBy("category").agg(*named(size="sum(net)"))
+    largest = top_n(sizes, categories, F.desc("size"), "category", name="cat_rank")
+    base = value_counts(outlets, "outlet_type")
+    commonest = top_n(base, types, F.desc("n"), "outlet_type", name="type_rank")
+    return (
+        densify(largest, commonest, "type_rank")
+        .join(cells, ["category", "outlet_type"], "left")
+        .select("category", "outlet_type", "cat_rank", "type_rank", *named(net="coalesce(net, 0)"))
+    )

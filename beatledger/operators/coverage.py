@@ -1,0 +1,82 @@
+"""The outlet base and how much of it the sales force reaches."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.cells import UNTAGGED
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import pct
+from beatledger.operators.relational import breakdowns
+from beatledger.workspace import checkpointed
+
+
+def outlet_mix(outlets: DataFrame) -> DataFrame:
+    """Outlets by type, zone and channel, with the counts of all and of untagged outlets."""
+    return breakdowns(
+        outlets,
+        labels={"type": "outlet_type", "zone": "zone_name", "channel": "channel"},
+        totals={"all": "true", "untagged": f"outlet_type = '{UNTAGGED}'"},
+    )
+
+
+def outlet_activity(outlets: DataFrame, visits: DataFrame) -> DataFrame:
+    """Flag each master outlet as ``visited`` and as having ``ordered``. Visits need ``outlet_id``.
+
+    Visits are reduced to one row per outlet before the join, so a catch-all outlet is no hot key.
+    """
+    reached = visits.groupBy("outlet_id").agg(*named(bought="bool_or(productive)"))
+    return outlets.join(reached, "outlet_id", "left").select(
+        "outlet_id",
+        "zone_name",
+        "outlet_type",
+        *named(visited="bought IS NOT NULL", ordered="bought IS TRUE"),
+    )
+
+
+def zone_coverage(outlets: DataFrame, visits: DataFrame) -> DataFrame:
+    """The share of each zone's outlets that was visited and billed, and the zone's sales.
+
+    Visits need ``outlet_id`` and ``zone_name``. Reach goes by the outlet's zone in the master,
+    sales by the zone written on the visit.
+    """
+    calls = checkpointed(
+        visits.groupBy("outlet_id", "zone_name").agg(
+            *named(productive="bool_or(productive)", net="sum(net)")
+        )
+    )
+    reach = (
+        outlet_activity(outlets, calls)
+        .groupBy("zone_name")
+        .agg(*named(outlets="count(*)", visited="count_if(visited)", ordered="count_if(ordered)"))
+    )
+    sales = calls.groupBy("zone_name").agg(*named(net="sum(net)"))
+    return reach.join(sales, "zone_name", "left").select(
+        *reach.columns,
+        *named(
+            visited_pct=pct("visited", "outlets"),
+            ordered_pct=pct("ordered", "outlets"),
+            net="coalesce(net, 0)",
+        ),
+    )
+
+
+def type_coverage(outlets: DataFrame, visits: DataFrame) -> DataFrame:
+    """The share of master outlets that ordered, by their type in the master."""
+    return (
+        outlet_activity(outlets, visits)
+        .groupBy("outlet_type")
+        .agg(*named(outlets="count(*)", ordered="count_if(ordered)"))
+        .select("*", *named(ordered_pct=pct("ordered", "outlets")))
+    )
+
+
+def zero_sale_beats(beat_coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of routes, and of those whose sales add up to nothing or less."""
+    return (
+        beat_coverage.where("beat IS NOT NULL")
+        .groupBy(*by, "beat")
+        .agg(*named(net="sum(net)"))
+        .groupBy(*by)
+        .agg(*named(beats_total="count(*)", beats_zero="count_if(net <= 0)"))
+    )

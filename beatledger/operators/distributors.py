@@ -1,0 +1,149 @@
+"""The distributor network, its routes and what moves through it, from the visit lines."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.calendar import date_label
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import pct, ratio, total
+from beatledger.functions.ordering import best_by
+from beatledger.operators.relational import align, top_n, with_totals
+from beatledger.workspace import checkpointed
+
+# The measures of reach, each with the column whose distinct values it counts.
+_COUNTED = {
+    "visits": "visit_id",
+    "outlets": "shop",
+    "beats": "beat",
+    "skus": "product",
+    "reps": "rep",
+    "distributors": "distributor",
+}
+
+
+def _reach(lines: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Distinct counts per key.
+
+    Spark copies every row once per distinct count, so repeated combinations are dropped first.
+    """
+    combinations = lines.select(*keys, *(_COUNTED[name] for name in measures)).distinct()
+    counts = {name: f"count(DISTINCT {_COUNTED[name]})" for name in measures}
+    return combinations.groupBy(*keys).agg(*named(**counts))
+
+
+def _leaders(lines: DataFrame, keys: list[str], listed: int, *reach: str) -> DataFrame:
+    """The keys with the highest sales. Their reach is counted on their own lines only."""
+    sales = lines.groupBy(*keys).agg(*named(net="sum(net)", units="sum(units)"))
+    # At most ``listed`` rows.
+    leaders = F.broadcast(checkpointed(top_n(sales, listed, F.desc("net"), *keys)))
+    return _reach(lines.join(leaders, keys, "left_semi"), keys, *reach).join(leaders, keys)
+
+
+def distributor_scorecard(lines: DataFrame) -> DataFrame:
+    """Sales, reach, share of all sales and best-selling product of every distributor."""
+    sales = (
+        lines.groupBy("distributor", "product")
+        .agg(*named(net="sum(net)", units="sum(units)"))
+        .groupBy("distributor")
+        .agg(
+            *named(
+                net="sum(net)",
+                units="sum(units)",
+                skus="count(*)",
+                top_sku=best_by("product", "net"),
+            )
+        )
+    )
+    reach = _reach(lines, ["distributor"], "visits", "outlets", "beats", "reps")
+    return with_totals(sales.join(reach, "distributor"), all_net="sum(net)").select(
+        "distributor",
+        "net",
+        "units",
+        "visits",
+        "outlets",
+        "beats",
+        "skus",
+        "reps",
+        *named(
+            avg_order=ratio("net", "visits"),
+            per_outlet=ratio("net", "outlets"),
+            share_pct=pct("net", "all_net"),
+        ),
+        "top_sku",
+    )
+
+
+def distributor_summary(
+    lines: DataFrame, national: DataFrame, tops: Sequence[int] = (5, 10)
+) -> DataFrame:
+    """Totals, date range and concentration of the network, and its share of ``national_net``.
+
+    The share of the top n is 0 while there are fewer than n distributors.
+    """
+    sales = lines.groupBy("distributor").agg(*named(net="sum(net)"))
+    leading = {
+        f"top{n}": f"IF(count(*) >= {n}, {total('net', where=f'rank_no <= {n}')}, 0)" for n in tops
+    }
+    span = named(
+        date_from=f"coalesce({date_label('min(visit_date)')}, '')",
+        date_to=f"coalesce({date_label('max(visit_date)')}, '')",
+        skus="count(DISTINCT product)",
+    )
+    figures = align(
+        [],
+        sales.agg(*named(distributors="count(*)", net=total("net"))),
+        top_n(sales, max(tops), F.desc("net")).agg(*named(**leading)),
+        _reach(lines, [], "outlets", "visits", "beats", "reps"),
+        lines.agg(*span),
+        national,
+    )
+    return figures.select(
+        "distributors",
+        "outlets",
+        "visits",
+        "beats",
+        "skus",
+        "reps",
+        "net",
+        "date_from",
+        "date_to",
+        *named(
+            **{f"top{n}_share": pct(f"top{n}", "net") for n in tops},
+            coverage_of_national=f"IF(national_net != 0, {pct('net', 'national_net')}, NULL)",
+        ),
+    )
+
+
+def repeat_purchase(lines: DataFrame) -> DataFrame:
+    """How many shops ordered on one, on two and on more visits."""
+    per_shop = lines.groupBy("shop").agg(*named(visits="count(DISTINCT visit_id)"))
+    counts = per_shop.agg(
+        *named(
+            once="count_if(visits = 1)",
+            twice="count_if(visits = 2)",
+            thrice_plus="count_if(visits >= 3)",
+            shops="count(*)",
+        )
+    )
+    return counts.select("*", *named(repeat_pct=pct("shops - once", "shops")))
+
+
+def beat_performance(lines: DataFrame, listed: int = 60) -> DataFrame:
+    """The best-selling pairs of route and distributor, with their reach."""
+    best = _leaders(lines, ["beat", "distributor"], listed, "outlets", "visits", "skus")
+    return best.select("beat", "distributor", "rank_no", "net", "outlets", "visits", "skus")
+
+
+def sku_velocity(lines: DataFrame, listed: int = 40) -> DataFrame:
+    """Units sold per buying shop, for the products with the highest sales."""
+    return _leaders(lines, ["product"], listed, "outlets", "distributors").select(
+        "product",
+        "rank_no",
+        "net",
+        "units",
+        "outlets",
+        "distributors",
+        *named(per_outlet=ratio("units", "outlets", 1)),
+    )

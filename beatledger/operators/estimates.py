@@ -1,0 +1,62 @@
+"""Estimates from summaries of bounded size, for figures that are costly to keep exact."""
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import named
+
+ALL_MONTHS = "All"
+
+# 2**14 registers: at most about 16 kB per sketch, with a standard error below 1%.
+SKETCH_BITS = 14
+
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 1000
+
+
+def reach_sketches(sold: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """A HyperLogLog sketch of the buying outlets, and the line count, per product and month."""
+    return sold.groupBy("product", "period_name").agg(
+        *named(line_count="count(*)", sketch=f"hll_sketch_agg(outlet_id, {bits})")
+    )
+
+
+def product_reach(sketches: DataFrame) -> DataFrame:
+    """Estimated outlets per product and month, and over all months by merging the sketches."""
+    overall = sketches.groupBy("product").agg(
+        *named(
+            period_name=f"'{ALL_MONTHS}'",
+            line_count="sum(line_count)",
+            sketch="hll_union_agg(sketch)",
+        )
+    )
+    return sketches.unionByName(overall).select(
+        "product",
+        "period_name",
+        "line_count",
+        *named(outlets_estimate="hll_sketch_estimate(sketch)"),
+    )
+
+
+def reorder_gaps(lines: DataFrame, cycle_days: int = 30) -> DataFrame:
+    """The usual days between a shop's orders per distributor, to test the retention bands.
+
+    A shop is reduced to its distinct order dates first, so its window is bounded by the calendar.
+    """
+    previous = "lag(visit_date) OVER (PARTITION BY distributor, shop ORDER BY visit_date)"
+    quantiles = f"percentile_approx(gap, array(0.5, 0.9), {QUANTILE_ACCURACY})"
+    return (
+        lines.where("visit_date IS NOT NULL AND shop != ''")
+        .select("distributor", "shop", "visit_date")
+        .distinct()
+        .select("distributor", *named(gap=f"datediff(visit_date, {previous})"))
+        .where("gap IS NOT NULL")
+        .groupBy("distributor")
+        .agg(
+            *named(
+                gaps="count(*)",
+                **{f"gaps_over_{cycle_days}": f"count_if(gap > {cycle_days})"},
+                p50_days=f"{quantiles}[0]",
+                p90_days=f"{quantiles}[1]",
+            )
+        )
+    )

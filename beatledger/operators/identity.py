@@ -1,0 +1,79 @@
+"""Link the shop names used for retention with the outlet ids used for coverage."""
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import named
+from beatledger.operators.relational import lookup
+from beatledger.workspace import checkpointed
+
+
+def _hook_larger(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at the smallest node around it."""
+    lowest = edges.groupBy(*named(low="high")).agg(*named(lowest="min(low)"))
+    return lookup(edges, lowest, "low").select("high", *named(low="coalesce(lowest, low)"))
+
+
+def _hook_smaller(edges: DataFrame) -> DataFrame:
+    """Point each node, and its smaller neighbours, at the smallest of them."""
+    lowest = edges.groupBy("high").agg(*named(lowest="min(low)"))
+    return lookup(edges, lowest, "high").select(
+        *named(high="IF(low = lowest, high, low)", low="lowest")
+    )
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at another has no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
+    tangled = ends.groupBy("node").agg(*named(tangled="bool_or(points) AND count(*) > 1"))
+    return tangled.where("tangled").isEmpty()
+
+
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """For edges ``(high, low)`` with high > low, point each node at the smallest in its component.
+
+    This is the alternating large-star and small-star method (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014). The passes needed grow with the logarithm of the longest chain,
+    the edges never grow in number, and no node's neighbours are gathered in one place.
+    """
+    while True:
+        edges = checkpointed(_hook_larger(_hook_smaller(edges)).distinct())
+        if _are_stars(edges):
+            return edges
+
+
+def _links(visit_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Pairs of shop name and outlet id that connect all names and ids sharing a visit.
+
+    Each name is tied to the visit's smallest id and each id to its smallest name. That connects the
+    same things as pairing every name with every id, but grows only with the lines.
+    """
+    names = visit_lines.where("shop != ''").select("visit_id", "shop")
+    ids = order_lines.where("outlet_id IS NOT NULL").select("visit_id", "outlet_id")
+    names, ids = (side.where("visit_id IS NOT NULL").distinct() for side in (names, ids))
+    first_id = ids.groupBy("visit_id").agg(*named(outlet_id="min(outlet_id)"))
+    first_name = names.groupBy("visit_id").agg(*named(shop="min(shop)"))
+    return (
+        lookup(names, first_id, "visit_id", how="inner")
+        .unionByName(lookup(ids, first_name, "visit_id", how="inner"))
+        .select("shop", "outlet_id")
+        .distinct()
+    )
+
+
+def outlet_identity_groups(visit_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Group names and ids that are tied by any chain of shared visits; one row per linked name.
+
+    A group with several names is a renamed shop, one with several ids a shared name. ``group_id``
+    is the group's smallest outlet id.
+    """
+    links = checkpointed(_links(visit_lines, order_lines))
+    anchors = links.groupBy("shop").agg(*named(low="min(outlet_id)"))
+    edges = lookup(links, anchors, "shop").where("outlet_id != low")
+    roots = smallest_connected(checkpointed(edges.selectExpr("outlet_id AS high", "low")))
+    members = lookup(links, roots.selectExpr("high AS outlet_id", "low"), "outlet_id").select(
+        "shop", "outlet_id", *named(group_id="coalesce(low, outlet_id)")
+    )
+    sizes = members.groupBy("group_id").agg(
+        *named(group_shops="count(DISTINCT shop)", group_outlets="count(DISTINCT outlet_id)")
+    )
+    return lookup(members.select("shop", "group_id").distinct(), sizes, "group_id")

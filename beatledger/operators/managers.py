@@ -1,0 +1,103 @@
+"""The reporting line, which only the pivot states, and figures rolled up along it."""
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.cells import UNMAPPED
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import pct, ratio, total
+from beatledger.functions.ordering import best_by
+from beatledger.operators.relational import lookup, with_totals
+from beatledger.operators.visits import CALLS
+
+FILTER_KEYS = ("zone_name", "period_name", "manager")
+
+
+def rep_manager(pivot: DataFrame) -> DataFrame:
+    """Each rep's most frequent manager over their pivot rows, and how many products they sold."""
+    counted = pivot.groupingSets(
+        [["rep", "manager"], ["rep", "product"]], "rep", "manager", "product"
+    ).agg(*named(n="count(*)", sold="max(total) > 0"))
+    return counted.groupBy("rep").agg(
+        *named(manager=best_by("manager", "n"), skus="count(product) FILTER (WHERE sold)")
+    )
+
+
+def with_managers(scorecard: DataFrame, managers: DataFrame) -> DataFrame:
+    """The rep scorecard widened by ``rep_manager``, in place of any earlier widening."""
+    return (
+        scorecard.drop("manager", "skus")
+        .join(managers, "rep", "left")
+        .fillna({"manager": UNMAPPED, "skus": 0})
+    )
+
+
+def manager_scorecard(scorecard: DataFrame, managers: DataFrame, pivot: DataFrame) -> DataFrame:
+    """The rep scorecard summed per manager of ``rep_manager``, with rates taken from the sums.
+
+    An outlet that two reps share counts twice. ``skus`` is the range of the whole team, reps
+    without visits included.
+    """
+    # A saved scorecard holds floating-point amounts; as decimals they add up exactly again.
+    teams = (
+        with_managers(scorecard, managers)
+        .groupBy("manager")
+        .agg(
+            *named(
+                reps="count(*)",
+                tc="sum(tc)",
+                pc="sum(pc)",
+                net="sum(CAST(net AS DECIMAL(28,4)))",
+                present_days="sum(CAST(present_days AS DECIMAL(28,4)))",
+                outlets="sum(outlets)",
+            )
+        )
+    )
+    sold = pivot.where("total > 0").select("rep", "product").distinct()
+    ranges = (
+        lookup(sold, managers, "rep")
+        .groupBy("manager")
+        .agg(*named(skus="count(DISTINCT product)"))
+    )
+    scored = teams.join(ranges, "manager", "left").select(
+        "manager",
+        "reps",
+        "tc",
+        "pc",
+        *named(conv=pct("pc", "tc")),
+        "net",
+        "present_days",
+        "outlets",
+        *named(
+            skus="coalesce(skus, 0)",
+            vpd=ratio("tc", "present_days", 1),
+            spd=ratio("net", "present_days"),
+            avg_order=ratio("net", "pc"),
+        ),
+    )
+    return with_totals(
+        scored,
+        mapped_reps=total("reps", where=f"manager != '{UNMAPPED}'"),
+        unmapped_reps=total("reps", where=f"manager = '{UNMAPPED}'"),
+    )
+
+
+def filter_cube(visits: DataFrame, managers: DataFrame) -> DataFrame:
+    """Visit figures for every setting of the zone, month and manager filters; '' is unfiltered.
+
+    Visits need ``rep``, ``zone_name``, ``period_name`` and ``outlet_id``. They are summed per
+    outlet before the cube multiplies them, and outlets are counted exactly on every row.
+    """
+    per_outlet = (
+        lookup(visits, managers.select("rep", "manager"), "rep")
+        .fillna({"manager": UNMAPPED})
+        .groupBy(*FILTER_KEYS, "outlet_id")
+        .agg(*named(**CALLS))
+    )
+    figures = named(
+        tc="sum(tc)",
+        pc="sum(pc)",
+        conv=pct("sum(pc)", "sum(tc)"),
+        net="sum(net)",
+        outlets="count(DISTINCT outlet_id)",
+    )
+    return per_outlet.cube(*FILTER_KEYS).agg(*figures).fillna("", list(FILTER_KEYS))

@@ -1,0 +1,139 @@
+"""The report's front page: headline figures and how they move from month to month."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.functions.expressions import named, position_in
+from beatledger.functions.measures import pct, quotient, ratio
+from beatledger.operators.relational import align, spine
+from beatledger.operators.visits import CALLS
+
+TRENDED_METRICS = ("tc", "pc", "conv", "net", "vpd", "spd")
+
+# A month with fewer field days per rep than this share of the fullest month's was cut short.
+COMPLETE_MONTH_SHARE = 0.7
+
+
+def _activity(visits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Visit totals with distinct outlets. Summing per outlet first makes both counts plain ones."""
+    per_outlet = visits.groupBy(*by, "outlet_id").agg(
+        *named(
+            **CALLS,
+            line_count="sum(line_count)",
+            ordered_lines="sum(IF(productive, line_count, 0))",
+        )
+    )
+    sums = {name: f"sum({name})" for name in (*CALLS, "line_count", "ordered_lines")}
+    return per_outlet.groupBy(*by).agg(
+        *named(
+            **sums,
+            outlets_visited="count(outlet_id)",
+            outlets_ordered="count(outlet_id) FILTER (WHERE pc > 0)",
+        )
+    )
+
+
+def headline_kpis(
+    visits: DataFrame,
+    roster: DataFrame,
+    outlets: DataFrame,
+    beats: DataFrame,
+    productivity: DataFrame,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Staff, outlets, visits, conversion, sales and coverage in one row, or one per ``by`` group.
+
+    Visits need ``outlet_id``. Outlets missing from the master count as visited, so coverage can
+    pass 100. Per-day figures divide by field days, never by calendar days.
+    """
+    staff = named(
+        users_total="count(*)",
+        users_active="count_if(is_active)",
+        users_field="count_if(is_active AND is_field)",
+    )
+    counts = align(
+        by,
+        roster.groupBy(*by).agg(*staff),
+        outlets.groupBy(*by).agg(*named(outlets="count(*)")),
+        beats.groupBy(*by).agg(*named(beats="count(*)", beats_active="count_if(is_active)")),
+        productivity.groupBy(*by).agg(*named(present_days="sum(present_days)")),
+        _activity(visits, by),
+    ).fillna(0)
+    rates = named(
+        conv=pct("pc", "tc"),
+        visits_per_day=ratio("tc", "present_days", 1),
+        coverage_pct=pct("outlets_visited", "outlets"),
+        billed_pct=pct("outlets_ordered", "outlets"),
+        avg_order=ratio("net", "pc"),
+        sales_per_day=ratio("net", "present_days"),
+        lines_per_pc=ratio("ordered_lines", "pc", 2),
+    )
+    return counts.select("*", *rates).drop("ordered_lines")
+
+
+def monthly_trend(
+    visits: DataFrame, productivity: DataFrame, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
+    """Visits, conversion and sales per month and per field day, with zeros for an empty month.
+
+    Visits need ``period_name``. Both inputs must already be limited to ``months``.
+    """
+    attendance = named(users_present="count_if(present_days > 0)", present_days="sum(present_days)")
+    figures = align(
+        ["period_name"],
+        spine(visits.sparkSession, "period_name", months),
+        visits.groupBy("period_name").agg(*named(**CALLS)),
+        productivity.groupBy("period_name").agg(*attendance),
+    ).fillna(0)
+    return figures.select(
+        "period_name",
+        "tc",
+        "pc",
+        *named(conv=pct("pc", "tc")),
+        "net",
+        "users_present",
+        "present_days",
+        *named(vpd=ratio("tc", "present_days", 1), spd=ratio("net", "present_days")),
+    )
+
+
+def kpi_trend(
+    trend: DataFrame,
+    months: Sequence[str] = REPORTING_MONTHS,
+    complete_share: float = COMPLETE_MONTH_SHARE,
+) -> DataFrame:
+    """The change in each figure of ``monthly_trend`` between the last two complete months.
+
+    A pull usually ends mid-month, which would read as a collapse. Such a month is short of days
+    but not of people, so field days per rep tell it apart. Conversion moves in points and the rest
+    in percent. With fewer than two complete months there are no rows.
+    """
+    days_per_rep = quotient("present_days", "users_present")
+    fullest = f"max(struct({days_per_rep}, present_days AS days, users_present AS reps)) OVER ()"
+    complete = (
+        trend.where("users_present > 0")
+        .select("*", *named(fullest=fullest))
+        .where(f"present_days * fullest.reps >= {complete_share} * fullest.days * users_present")
+    )
+    figures = ", ".join(f"CAST({m} AS DECIMAL(30,4)) AS {m}" for m in TRENDED_METRICS)
+    month = f"struct(period_name, {figures})"
+    in_order = f"OVER (ORDER BY {position_in('period_name', months)})"
+    latest = complete.select(
+        *named(cur=month, prev=f"lag({month}) {in_order}", later=f"lead(period_name) {in_order}")
+    ).where("prev IS NOT NULL AND later IS NULL")
+    rows = ", ".join(
+        f"'{m}', prev.period_name, cur.period_name, prev.{m}, cur.{m}" for m in TRENDED_METRICS
+    )
+    change = "cur_value - prev_value"
+    return latest.selectExpr(
+        f"stack({len(TRENDED_METRICS)}, {rows})"
+        " AS (metric, prev_month, cur_month, prev_value, cur_value)"
+    ).select(
+        "*",
+        *named(
+            delta=f"IF(metric = 'conv', {change}, {pct(change, 'prev_value')})",
+            delta_unit="IF(metric = 'conv', 'points', 'percent')",
+        ),
+    )

@@ -1,0 +1,87 @@
+"""The sales force: who is on the roster, who works and how well."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.calendar import year_month
+from beatledger.functions.cells import UNASSIGNED, label_blank
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import pct, ratio
+from beatledger.operators.relational import attach, breakdowns, lookup, stack, top_n, value_counts
+from beatledger.operators.visits import conversion
+
+
+def headcount_arc(productivity: DataFrame, has_status: bool = True) -> DataFrame:
+    """Monthly headcount and calls as the application itself counts them.
+
+    Where the export has no status column at all (``has_status``), everyone counts as active.
+    """
+    return productivity.groupBy("period_name").agg(
+        *named(
+            roster_rows="count(*)",
+            active_rows="count_if(user_status = 'Active')" if has_status else "count(*)",
+            tc="sum(tc) div 1",
+            pc="sum(pc) div 1",
+            conv=pct("sum(pc)", "sum(tc)"),
+        )
+    )
+
+
+def roster_breakdown(roster: DataFrame, regions: int = 14) -> DataFrame:
+    """All staff by designation and level, active staff in the largest regions, and totals."""
+    counts = breakdowns(
+        roster,
+        labels={"designation": "designation", "level": "rep_level"},
+        totals={"active": "is_active", "inactive": "NOT is_active", "field": "is_field"},
+    )
+    largest = (
+        value_counts(roster.where("is_active"), "region_name")
+        .orderBy(F.desc("n"), "region_name")
+        .limit(regions)
+    )
+    return stack(counts, largest.selectExpr("'region' AS breakdown", "region_name AS label", "n"))
+
+
+def joiners_by_month(roster: DataFrame, months: int = 14) -> DataFrame:
+    """How many people joined in each of the latest months in which anyone did."""
+    joined = roster.where("joined_ts IS NOT NULL").select(*named(join_month=year_month("joined_ts")))
+    return value_counts(joined, "join_month").orderBy(F.desc("join_month")).limit(months)
+
+
+def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
+    """Visits, conversion, sales and output per field day of every rep who made a visit.
+
+    Visits need ``rep``, ``zone_name``, ``rep_level`` and ``outlet_id``. Zone and level are those of
+    the rep's lowest order number; ids held as text are compared as numbers where they are numbers.
+    """
+    scores = conversion(
+        visits,
+        "rep",
+        outlets="count(DISTINCT outlet_id)",
+        earliest="min(struct(try_cast(visit_id AS BIGINT) AS n, visit_id, zone_name, rep_level))",
+    )
+    field_days = productivity.groupBy("rep").agg(*named(present_days="sum(present_days)"))
+    worked = "greatest(present_days, 0)"
+    return scores.join(field_days, "rep", "left").select(
+        "rep",
+        "earliest.zone_name",
+        *named(rep_level=label_blank("earliest.rep_level", UNASSIGNED)),
+        "tc",
+        "pc",
+        "conv",
+        "net",
+        *named(
+            present_days="coalesce(present_days, 0)",
+            vpd=ratio("tc", worked, 1),
+            spd=ratio("net", worked),
+        ),
+        "outlets",
+    )
+
+
+def idle_reps(roster: DataFrame, visits: DataFrame, listed: int = 40) -> DataFrame:
+    """The first names of active field staff without a visit, and how many there are in all."""
+    field_staff = roster.where("is_active AND is_field").select("rep")
+    idle = lookup(field_staff, visits.select("rep").distinct(), "rep", how="left_anti")
+    names = top_n(idle, listed, "rep").select("rank_no", "rep")
+    return attach(names, idle.agg(*named(idle_total="count(*)")))

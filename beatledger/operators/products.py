@@ -1,0 +1,105 @@
+"""What sells: products, divisions and channels."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.cells import UNASSIGNED, UNCATEGORISED, UNMAPPED, label_blank
+from beatledger.functions.expressions import named
+from beatledger.functions.ordering import from_first_row
+from beatledger.operators.relational import lookup, rank_axis, stack, top_n
+
+_VOLUME = {"net": "sum(net)", "qty": "sum(qty)"}
+
+
+def product_lines(lines: DataFrame) -> DataFrame:
+    """Order lines that name a product, samples and returns included, with blanks labelled."""
+    return lines.where("product != ''").withColumns(
+        {
+            "category": F.expr(label_blank("category", UNCATEGORISED)),
+            "division": F.expr(label_blank("division", UNASSIGNED)),
+        }
+    )
+
+
+def purchases(lines: DataFrame) -> DataFrame:
+    """Order lines on which a known outlet paid for a product."""
+    return lines.where("outlet_id IS NOT NULL AND product != '' AND net > 0")
+
+
+def product_categories(sold: DataFrame) -> DataFrame:
+    """The category of each product, which is the one on its first line.
+
+    Finding the first row number per file and category is a cheap hash aggregate that leaves very
+    few rows to put in order.
+    """
+    return (
+        sold.groupBy("product", "category", "src_file")
+        .agg(*named(src_row="min(src_row)"))
+        .groupBy("product")
+        .agg(*named(**from_first_row("category")))
+    )
+
+
+def product_sales(sold: DataFrame) -> DataFrame:
+    """Category, value, quantity, outlet reach and line count of every product."""
+    sales = sold.groupBy("product").agg(
+        *named(**_VOLUME, outlets="count(DISTINCT outlet_id)", line_count="count(*)")
+    )
+    return product_categories(sold).join(sales, "product")
+
+
+def product_rankings(
+    sales: DataFrame, top: int = 20, tail: int = 20, catalogue: int = 250
+) -> DataFrame:
+    """Lists from ``product_sales``: the best sellers, the weakest that still sell, a catalogue."""
+    selling = sales.where("net > 0")
+    lists = {
+        "top": top_n(sales, top, F.desc("net"), "product"),
+        "tail": top_n(selling, tail, "net", "product"),
+        "catalogue": top_n(selling, catalogue, F.desc("net"), "product"),
+    }
+    return stack(
+        *(
+            rows.selectExpr(f"'{name}' AS list_name", "rank_no", *sales.columns)
+            for name, rows in lists.items()
+        )
+    )
+
+
+def catalogue_health(sold: DataFrame) -> DataFrame:
+    """The number of categories, of products that sell and of products that bring in nothing."""
+    sums = sold.groupingSets([["category"], ["product"]], "category", "product").agg(
+        *named(net="sum(net)")
+    )
+    return sums.agg(
+        *named(
+            cat_count="count(category)",
+            sku_selling="count(product) FILTER (WHERE net > 0)",
+            sku_dead="count(product) FILTER (WHERE net <= 0)",
+        )
+    )
+
+
+def division_sales(sold: DataFrame) -> DataFrame:
+    """Sales per product division, ranked."""
+    sales = sold.groupBy("division").agg(*named(net="sum(net)"))
+    return rank_axis(sales, F.desc("net"), "division").select("division", "rank_no", "net")
+
+
+def channel_category_sales(
+    sold: DataFrame, outlets: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Sales by the outlet's channel in the master and by category; unknown outlets are unmapped.
+
+    Lines are summed per outlet and category before the join, so a catch-all outlet is no hot key.
+    """
+    per_outlet = sold.groupBy(*by, "outlet_id", "category").agg(
+        *named(**_VOLUME, line_count="count(*)")
+    )
+    channels = outlets.where("outlet_id IS NOT NULL").select(*by, "outlet_id", "channel")
+    return (
+        lookup(per_outlet, channels, *by, "outlet_id")
+        .fillna({"channel": UNMAPPED})
+        .groupBy(*by, "channel", "category")
+        .agg(*named(**_VOLUME, line_count="sum(line_count)", outlets="count(outlet_id)"))
+    )

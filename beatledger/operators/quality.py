@@ -1,0 +1,158 @@
+"""Gaps in the exports, and checks of one export against another.
+
+A failed check is a row in a result, never an error.
+"""
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import month_name
+from beatledger.functions.cells import NOT_RECORDED, UNASSIGNED, UNCATEGORISED, UNTAGGED
+from beatledger.functions.expressions import first_match, named
+from beatledger.functions.measures import pct, rates_agree, total
+from beatledger.operators.coverage import zero_sale_beats
+from beatledger.operators.no_sale import no_sale_visits
+from beatledger.operators.relational import align, attach, in_months
+from beatledger.operators.visits import CALLS
+
+# How far two counts of the same thing may lie apart: in currency units, and in percentage points.
+NET_TOLERANCE = 1
+CONVERSION_TOLERANCE = 1
+
+_REPORTED_CALLS = {"reported_tc": total("tc"), "reported_pc": total("pc")}
+
+
+def _conversions_agree(points: float) -> str:
+    return rates_agree(("pc", "tc"), ("reported_pc", "reported_tc"), points)
+
+
+def data_quality(
+    outlets: DataFrame,
+    sold: DataFrame,
+    roster: DataFrame,
+    beat_coverage: DataFrame,
+    visits: DataFrame,
+) -> DataFrame:
+    """One row counting the blanks that weaken the report. Visits need ``reason``."""
+    untagged = f"count_if(outlet_type = '{UNTAGGED}')"
+    master = named(
+        outlets_untagged=untagged,
+        outlets_untagged_pct=pct(untagged, "count(*)"),
+        mt_outlets="count_if(channel = 'MT')",
+    )
+    return align(
+        [],
+        outlets.agg(*master),
+        sold.agg(*named(lines_uncategorised=f"count_if(category = '{UNCATEGORISED}')")),
+        roster.agg(*named(users_no_designation=f"count_if(designation = '{UNASSIGNED}')")),
+        zero_sale_beats(beat_coverage),
+        no_sale_visits(visits).agg(*named(reason_blank=f"count_if(reason = '{NOT_RECORDED}')")),
+    )
+
+
+def export_overlap(order_lines: DataFrame) -> DataFrame:
+    """Order numbers found in more than one export file, which a refresh counts twice."""
+    shared = (
+        order_lines.where("visit_id IS NOT NULL")
+        .select("visit_id", "src_file")
+        .distinct()
+        .groupBy("visit_id")
+        .agg(*named(n_files="count(*)", first_file="min(src_file)", last_file="max(src_file)"))
+        .where("n_files > 1")
+    )
+    files = order_lines.agg(*named(files="count(DISTINCT src_file)"))
+    return attach(shared, files).selectExpr("* EXCEPT (files)", "n_files = files AS in_all_files")
+
+
+def files_without_month(productivity: DataFrame) -> DataFrame:
+    """Productivity files whose name gives no month, so that their field days count nowhere."""
+    return productivity.where("period_name IS NULL").select("src_file").distinct()
+
+
+def reconcile_totals(
+    lines: DataFrame,
+    visits: DataFrame,
+    productivity: DataFrame,
+    net_tolerance: float = NET_TOLERANCE,
+    points: float = CONVERSION_TOLERANCE,
+) -> DataFrame:
+    """Visit sales against the order lines, and conversion against the application's own counts."""
+    figures = align(
+        [],
+        visits.agg(*named(**CALLS)),
+        lines.agg(*named(line_net=total("net"))),
+        productivity.agg(*named(**_REPORTED_CALLS)),
+    )
+    ours, theirs = (
+        f"coalesce(try_divide(double(100 * {prefix}pc), double({prefix}tc)), 0)"
+        for prefix in ("", "reported_")
+    )
+    net = f"double(net), double(line_net), double(net - line_net), abs(net - line_net) < {net_tolerance}"
+    conversion = f"{ours}, {theirs}, {ours} - {theirs}, {_conversions_agree(points)}"
+    return figures.selectExpr(
+        f"stack(2, 'net', {net}, 'conversion', {conversion}) AS (check_name, lhs, rhs, diff, ok)"
+    )
+
+
+def reconcile_rep_months(
+    visits: DataFrame, productivity: DataFrame, points: float = CONVERSION_TOLERANCE
+) -> DataFrame:
+    """Visits against the application's call counts for every ``rep`` and ``period_name``."""
+    keys = ["rep", "period_name"]
+    sides = align(
+        keys,
+        visits.groupBy(*keys).agg(*named(tc=CALLS["tc"], pc=CALLS["pc"])),
+        productivity.groupBy(*keys).agg(*named(**_REPORTED_CALLS)),
+    )
+    verdict = first_match(
+        [
+            ("tc IS NULL", "no_visits"),
+            ("reported_tc IS NULL", "not_reported"),
+            (_conversions_agree(points), "ok"),
+        ],
+        otherwise="differs",
+    )
+    return sides.select("*", *named(verdict=verdict))
+
+
+def reconcile_upc(visit_lines: DataFrame, upc: DataFrame, months: tuple[str, ...]) -> DataFrame:
+    """Where unique productive calls recounted from visit lines differ from the long pivot."""
+    keys = ["rep", "product", "period_name"]
+    bought = visit_lines.where("net > 0").select(
+        "rep", "product", "shop", *named(period_name=month_name("month(visit_date)"))
+    )
+    sides = align(
+        keys,
+        in_months(bought, months).groupBy(*keys).agg(*named(counted_upc="count(DISTINCT shop)")),
+        upc.where("upc != 0").groupBy(*keys).agg(*named(pivot_upc="sum(upc)")),
+    ).fillna(0)
+    return sides.select("*", *named(diff="pivot_upc - counted_upc")).where("diff != 0")
+
+
+def export_scope(visits: DataFrame, pivot: DataFrame, visit_lines: DataFrame) -> DataFrame:
+    """Per zone, the reps and the booked value that the optional exports cover.
+
+    Those exports are often pulled with a filter on position, which makes every section built on
+    them narrower than it looks. Visits need ``rep`` and ``zone_name``.
+    """
+
+    def flagged(rows: DataFrame, key: str, flag: str) -> DataFrame:
+        return rows.select(key).distinct().selectExpr(key, f"true AS {flag}")
+
+    return (
+        visits.join(flagged(visit_lines, "visit_id", "covered"), "visit_id", "left")
+        .groupBy("zone_name", "rep")
+        .agg(*named(net="sum(net)", net_covered=total("net", where="covered")))
+        .join(flagged(pivot, "rep", "in_pivot"), "rep", "left")
+        .join(flagged(visit_lines, "rep", "in_lines"), "rep", "left")
+        .groupBy("zone_name")
+        .agg(
+            *named(
+                reps="count(*)",
+                reps_in_pivot="count(in_pivot)",
+                reps_in_lines="count(in_lines)",
+                net="sum(net)",
+                net_covered="sum(net_covered)",
+                covered_pct=pct("sum(net_covered)", "sum(net)"),
+            )
+        )
+    )

@@ -1,0 +1,235 @@
+"""Which shops keep ordering and which have gone quiet. Shops are known by name only.
+
+Recency runs back from the latest date in the data, never from today: an export is a fixed window,
+and its shops must not lapse merely because it lies on disk.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.calendar import date_label
+from beatledger.functions.expressions import first_match, named
+from beatledger.functions.measures import pct, ratio, round_even, total
+from beatledger.functions.ordering import from_last_row
+from beatledger.operators.relational import attach, lookup, rank_all, spine, stack
+from beatledger.workspace import checkpointed
+
+SEGMENTS = ("Active", "New", "At risk", "Churned")
+LAPSED = "seg IN ('At risk', 'Churned')"
+
+
+@dataclass(frozen=True)
+class Bands:
+    """Days without an order up to which a shop is active, and then at risk.
+
+    Shops reorder about monthly, so the defaults stand for one and for two missed cycles.
+    """
+
+    active: int = 30
+    risk: int = 60
+
+    def segment(self) -> str:
+        """The segment of a row with ``first_date``, ``last_date`` and ``as_of``."""
+        return first_match(
+            [
+                (f"datediff(as_of, first_date) <= {self.active}", "New"),
+                (f"datediff(as_of, last_date) <= {self.active}", "Active"),
+                (f"datediff(as_of, last_date) <= {self.risk}", "At risk"),
+            ],
+            otherwise="Churned",
+        )
+
+
+MONTHLY_BANDS = Bands()
+
+
+def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop") -> DataFrame:
+    """Recency, frequency, value and segment of every shop in the visit lines.
+
+    A shop belongs to the rep, distributor and route on its last line in row order. One without a
+    valid date is churned; if no line at all has one, there are no rows.
+    """
+    owners = ("rep", "distributor", "beat")
+    history = lines.groupBy(key).agg(
+        *named(
+            first_date="min(visit_date)",
+            last_date="max(visit_date)",
+            visits="count(DISTINCT visit_id)",
+            net="sum(net)",
+            units="sum(units)",
+            **from_last_row(*owners),
+        )
+    )
+    # Apart from the rest, this count reads two columns and does not triple the wide rows.
+    ranges = lines.groupBy(key).agg(*named(skus="count(DISTINCT product)"))
+    as_of = lines.agg(*named(as_of="max(visit_date)"))
+    shops = attach(history.join(ranges, key), as_of).where("as_of IS NOT NULL")
+    return shops.select(
+        key,
+        "first_date",
+        "last_date",
+        *named(tenure_days="datediff(as_of, first_date)", days_since="datediff(as_of, last_date)"),
+        "visits",
+        "skus",
+        "net",
+        "units",
+        *owners,
+        *named(seg=bands.segment()),
+    )
+
+
+def rfm_segments(shops: DataFrame) -> DataFrame:
+    """Size and value of all four segments of ``outlet_rfm``; no rows without shops."""
+    sizes = (
+        stack(shops.select("seg", "net"), spine(shops.sparkSession, "seg", SEGMENTS))
+        .groupBy("seg")
+        .agg(*named(n="count(net)", net=total("net")))
+        .select("*", *named(all_shops="sum(n) OVER ()", all_net="sum(net) OVER ()"))
+    )
+    shares = named(
+        pct=pct("n", "all_shops"), share_net=pct("net", "all_net"), avg_net=ratio("net", "n")
+    )
+    return sizes.where("all_shops > 0").select("seg", "n", "net", *shares)
+
+
+def rfm_by_rep(shops: DataFrame) -> DataFrame:
+    """Each rep's lapsed shops and their dormant value: what they billed while they still bought."""
+    return shops.groupBy("rep").agg(
+        *named(
+            outlets="count(*)",
+            active=f"count_if(NOT {LAPSED})",
+            at_risk="count_if(seg = 'At risk')",
+            churned="count_if(seg = 'Churned')",
+            lapsed_pct=pct(f"count_if({LAPSED})", "count(*)"),
+            lapsed_net=total("net", where=LAPSED),
+        )
+    )
+
+
+def rfm_summary(shops: DataFrame, national: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFrame:
+    """Headline retention figures, and what share of ``national_net`` the shops stand for."""
+    figures = shops.agg(
+        *named(
+            as_of=date_label("max(last_date)"),
+            band_active=str(bands.active),
+            band_risk=str(bands.risk),
+            outlets="count(*)",
+            reps="count(DISTINCT rep)",
+            churn_net=total("net", where="seg = 'Churned'"),
+            risk_net=total("net", where="seg = 'At risk'"),
+            repeat_pct=pct("count_if(visits > 1)", "count(*)"),
+            net="sum(net)",
+        )
+    ).where("outlets > 0")
+    scope = f"IF(national_net != 0, {pct('net', 'national_net')}, NULL)"
+    return attach(figures, national).selectExpr(
+        "* EXCEPT (net, national_net)", f"{scope} AS scope_net_pct"
+    )
+
+
+def lapsed_worklist(shops: DataFrame) -> DataFrame:
+    """The call list: every shop at risk or churned, numbered from the most valuable down."""
+    return rank_all(shops.where(LAPSED), F.desc("net"), "shop").select(
+        "shop",
+        "rank_no",
+        "rep",
+        "distributor",
+        "beat",
+        "seg",
+        "days_since",
+        "visits",
+        *named(net=round_even("net")),
+        "skus",
+        *named(last_label=date_label("last_date", "dd MMM")),
+    )
+
+
+def segment_migration(lines: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFrame:
+    """Replay the segments at each month's last date and count how shops move between them.
+
+    A shop is reduced to one row per month with an order before any window runs over it. That row
+    then stands for every snapshot up to the shop's next order.
+    """
+    monthly = checkpointed(
+        lines.where("visit_date IS NOT NULL")
+        .groupBy("shop", *named(month="trunc(visit_date, 'MM')"))
+        .agg(*named(opened="min(visit_date)", last_date="max(visit_date)", net="sum(net)"))
+    )
+    # One date per calendar month.
+    snapshots = (
+        monthly.groupBy("month")
+        .agg(*named(as_of="max(last_date)"))
+        .agg(*named(snapshots="collect_list(as_of)"))
+    )
+    so_far = "OVER (PARTITION BY shop ORDER BY month)"
+    standing = monthly.select(
+        "shop",
+        "last_date",
+        *named(
+            first_date=f"min(opened) {so_far}",
+            net=f"sum(net) {so_far}",
+            next_order=f"lead(opened) {so_far}",
+        ),
+    )
+    covered = "filter(snapshots, day -> day >= last_date AND (day < next_order) IS NOT FALSE)"
+    return (
+        attach(standing, snapshots)
+        .select("*", *named(as_of=f"explode({covered})"))
+        .select("*", *named(seg=bands.segment()))
+        .select("*", *named(prev_seg="lag(seg, 1, 'Unseen') OVER (PARTITION BY shop ORDER BY as_of)"))
+        .groupBy("as_of", "prev_seg", "seg")
+        .agg(*named(shops="count(*)", net="sum(net)"))
+    )
+
+
+def _orders_after(orders: DataFrame, marks: DataFrame) -> DataFrame:
+    """For each distinct ``(outlet_id, last_date)`` in ``marks``, the outlet's later orders.
+
+    Orders and marks share one row per outlet and day, so a running total answers all marks and the
+    window holds no more rows than the calendar has days.
+    """
+    days = (
+        stack(
+            orders.selectExpr("outlet_id", "CAST(order_ts AS DATE) AS last_date", "net"),
+            marks.selectExpr("outlet_id", "last_date", "true AS marked"),
+        )
+        .groupBy("outlet_id", "last_date")
+        .agg(*named(orders="count(net)", net="sum(net)", marked="max(marked)"))
+    )
+    later = (
+        "OVER (PARTITION BY outlet_id ORDER BY last_date DESC"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    totals = named(
+        missed_orders=f"sum(orders) {later}",
+        missed_net=f"sum(net) {later}",
+        latest_date=f"max(IF(orders > 0, last_date, NULL)) {later}",
+    )
+    return days.select("outlet_id", "last_date", "marked", *totals).where("marked").drop("marked")
+
+
+def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataFrame:
+    """Shops that only look lapsed, since a rep outside the visit line export served them later.
+
+    Visits need ``outlet_id`` and ``order_ts``. A shop's outlet is that of its highest order number.
+    """
+    named_shops = lines.where("visit_id IS NOT NULL").select("visit_id", "shop").distinct()
+    matched = checkpointed(
+        lookup(named_shops, visits.where("outlet_id IS NOT NULL"), "visit_id", how="right")
+        .where("shop IS NOT NULL OR (productive AND order_ts IS NOT NULL)")
+        .select("shop", "visit_id", "outlet_id", "order_ts", "net")
+    )
+    outlets = (
+        matched.where("shop != ''")
+        .groupBy("shop")
+        .agg(*named(outlet_id="max_by(outlet_id, visit_id)"))
+    )
+    quiet = checkpointed(
+        shops.where(f"{LAPSED} AND last_date IS NOT NULL")
+        .join(outlets, "shop")
+        .select("shop", "outlet_id", "seg", "last_date")
+    )
+    missed = _orders_after(matched.where("shop IS NULL"), quiet).where("missed_orders > 0")
+    return lookup(quiet, missed, "outlet_id", "last_date", how="inner")

@@ -1,0 +1,67 @@
+"""Searching, filtering and sorting finished report tables, as a reader of the report does."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.expressions import named
+from beatledger.operators.relational import attach, rank_all
+from beatledger.workspace import checkpointed
+
+SHARED_FILTER_KEYS = ("zone_name", "period_name", "manager", "seg")
+
+
+def matches(
+    search: str = "", search_in: Sequence[str] = (), facets: Mapping[str, object] | None = None
+) -> Column:
+    """Whether a row has the search text in one of ``search_in`` and equals every facet.
+
+    The text is taken literally, ignoring letter case but not accents. An empty search, and a facet
+    that is empty or None, keep everything.
+    """
+    condition = F.lit(not search)
+    for column in search_in if search else ():
+        condition |= F.contains(F.lower(column), F.lower(F.lit(search)))
+    for column, value in (facets or {}).items():
+        if value not in (None, ""):
+            condition &= F.col(column).eqNullSafe(value)
+    return condition
+
+
+def table_view(
+    table: DataFrame,
+    key: Sequence[str],
+    sort_by: str,
+    descending: bool = True,
+    search: str = "",
+    search_in: Sequence[str] | None = None,
+    facets: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """All matching rows, numbered in sort order, with the counts of matching and of all rows.
+
+    The ``key`` columns break ties, and are the ones searched unless ``search_in`` names others.
+    """
+    match = matches(search, key if search_in is None else search_in, facets)
+    marked = checkpointed(table.withColumn("_match", match))
+    order = F.desc(sort_by) if descending else F.asc_nulls_last(sort_by)
+    ranked = rank_all(marked.where("_match"), order, *key, name="_place")
+    renumbered = ranked.drop("_match", "rank_no").withColumnRenamed("_place", "rank_no")
+    counts = marked.agg(*named(match_count="count_if(_match)", table_count="count(*)"))
+    return attach(renumbered, counts)
+
+
+def shared_filters(
+    sections: Mapping[str, DataFrame], filters: Mapping[str, str | None]
+) -> dict[str, DataFrame]:
+    """Apply one set of zone, month, manager and segment filters to every section with the column.
+
+    ``filters`` is the whole state: what it omits or leaves empty is unfiltered, never inherited.
+    """
+    unknown = sorted(set(filters) - set(SHARED_FILTER_KEYS))
+    if unknown:
+        raise ValueError(f"cannot share filters on {unknown}; choose from {SHARED_FILTER_KEYS}")
+    return {
+        name: rows.where(matches(facets={k: v for k, v in filters.items() if k in rows.columns}))
+        for name, rows in sections.items()
+    }

@@ -1,0 +1,67 @@
+"""Order lines rolled up to visits, the grain that most of the report counts in."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import pct, total
+from beatledger.functions.ordering import first_filled, from_first_row
+
+VISIT_ATTRIBUTES = (
+    "outlet_id",
+    "period_name",
+    "order_ts",
+    "rep",
+    "rep_level",
+    "zone_name",
+    "region_name",
+    "outlet_type",
+    "reason_cat",
+    "reason",
+)
+_NULLABLE = ("outlet_id", "order_ts")
+
+# Total calls, productive calls and sales of a group of visits.
+CALLS = {"tc": "count(*)", "pc": "count_if(productive)", "net": total("net")}
+
+
+def visit_rollup(
+    lines: DataFrame,
+    attributes: Sequence[str] = VISIT_ATTRIBUTES,
+    by: Sequence[str] = (),
+    **measures: str,
+) -> DataFrame:
+    """One row per order number, with its value and whether that is above zero (``productive``).
+
+    Each attribute is the visit's first non-null value in row order. Clean text is never null, so
+    all text travels together as the first line; ask only for what you need, since Spark cannot
+    prune inside that line. Lines without an order number belong to no visit. ``measures`` are
+    further aggregates over a visit's lines.
+    """
+    first_line = from_first_row(*(name for name in attributes if name not in _NULLABLE))
+    firsts = {name: first_line.get(name) or first_filled(name) for name in attributes}
+    return (
+        lines.where("visit_id IS NOT NULL")
+        .groupBy("visit_id", *by)
+        .agg(
+            *named(
+                **firsts,
+                net="sum(net)",
+                line_count="count_if(product != '')",
+                productive="sum(net) > 0",
+                **measures,
+            )
+        )
+    )
+
+
+def conversion(visits: DataFrame, *keys: str, **measures: str) -> DataFrame:
+    """Visits ``tc``, productive visits ``pc``, their share ``conv`` and sales ``net`` per key."""
+    counted = visits.groupBy(*keys).agg(*named(**CALLS, **measures))
+    return counted.selectExpr(*keys, "tc", "pc", f"{pct('pc', 'tc')} AS conv", "net", *measures)
+
+
+def national_net(lines: DataFrame) -> DataFrame:
+    """One row with the value of all visits, taken from the lines without a shuffle by visit."""
+    return lines.where("visit_id IS NOT NULL").agg(*named(national_net="sum(net)"))

@@ -1,0 +1,48 @@
+"""What the jobs that update stored tables batch by batch have in common."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatledger.functions.expressions import named
+from beatledger.operators.relational import lookup
+from beatledger.sinks.store import Change
+
+APPLIED_FILES = "applied_files"
+
+
+def unapplied(change: Change, rows: DataFrame) -> DataFrame:
+    """The rows of the export files that the store has not taken in yet."""
+    if APPLIED_FILES not in change:
+        return rows
+    return lookup(rows, change.read(APPLIED_FILES), "src_file", how="left_anti")
+
+
+def mark_applied(change: Change, rows: DataFrame) -> None:
+    """Record the rows' files. This commits with their effect, so no file can count twice."""
+    change.append(APPLIED_FILES, rows.select("src_file").distinct())
+
+
+def months_of(rows: DataFrame, month: str) -> set[str]:
+    """The values of a month expression among the rows; the calendar bounds their number."""
+    return set(rows.agg(*named(months=f"collect_set({month})")).first().months)
+
+
+@dataclass(frozen=True)
+class OrderNumbers:
+    """The span of the order numbers in a batch.
+
+    Order numbers rise with time, so Parquet statistics let a search of stored rows within this span
+    skip nearly all of the history. The result is the same if they do not.
+    """
+
+    lowest: int | str | None
+    highest: int | str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "OrderNumbers":
+        return cls(*rows.selectExpr("min(visit_id)", "max(visit_id)").first())
+
+    def within(self, stored: DataFrame) -> DataFrame:
+        return stored.where(F.col("visit_id").between(self.lowest, self.highest))

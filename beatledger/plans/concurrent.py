@@ -1,0 +1,19 @@
+"""Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+CONCURRENT_ACTIONS = 8
+
+Result = TypeVar("Result")
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results in order. If any action fails, the others finish and the first error is raised."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

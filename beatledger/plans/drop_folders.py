@@ -1,0 +1,127 @@
+"""Refresh and check many drop folders, one per franchise area, in a single pass.
+
+The folder is just another grouping key, so no folder's files can affect another's figures and the
+number of Spark jobs does not grow with the number of folders.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.functions.expressions import first_match, named
+from beatledger.operators.coverage import zero_sale_beats
+from beatledger.operators.overview import headline_kpis
+from beatledger.operators.products import channel_category_sales, product_lines
+from beatledger.operators.quality import NET_TOLERANCE
+from beatledger.operators.relational import align, as_doubles, in_months, lookup
+from beatledger.operators.visits import visit_rollup
+from beatledger.plans.concurrent import concurrently
+from beatledger.plans.landing import FAULT, stage_chosen_blocks
+from beatledger.sinks.store import Store
+from beatledger.sources import cleaning, drops, layouts
+
+FOLDERS = "folders"
+REJECTED = "rejected_folders"
+FIGURES = "figures.json"
+
+FOLDER_FIGURES = (
+    "users_field", "outlets", "beats_active", "tc", "pc", "conv", "net", "present_days",
+    "sales_per_day", "outlets_visited", "coverage_pct", "beats_zero",
+)
+
+_BY = ("folder",)
+_SUMMARIES = f"kind = '{layouts.PERFORMANCE.name}' AND needed AND layout = 'summary'"
+
+
+def _raw(blocks: DataFrame, layout: layouts.Layout) -> DataFrame:
+    kind = next(kind for kind in layouts.REQUIRED_KINDS if kind.layout is layout)
+    return drops.raw_table(blocks, kind, keep=_BY)
+
+
+def _lines(blocks: DataFrame, months: Sequence[str]) -> DataFrame:
+    return in_months(cleaning.load_order_lines(_raw(blocks, layouts.ORDER_LINES), _BY), months)
+
+
+def folder_figures(files: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
+    """One row per folder: its headline figures if it is ``accepted``, otherwise the ``reason``."""
+    blocks = stage_chosen_blocks(files)
+    faults = f"sort_array(collect_list(IF(verdict = 'ok', NULL, {FAULT})))"
+    verdicts = (
+        drops.check_export_headers(files, blocks)
+        .groupBy(*_BY)
+        .agg(*named(reason=f"nullif(array_join({faults}, '; '), '')"))
+    )
+    kpis = headline_kpis(
+        visit_rollup(_lines(blocks, months), ["outlet_id"], _BY),
+        cleaning.load_roster(_raw(blocks, layouts.ROSTER), _BY),
+        cleaning.load_outlets(_raw(blocks, layouts.OUTLETS), _BY),
+        cleaning.load_beats(_raw(blocks, layouts.BEATS), _BY),
+        in_months(cleaning.load_productivity(_raw(blocks, layouts.PRODUCTIVITY), _BY), months),
+        _BY,
+    )
+    coverage = cleaning.load_beat_coverage(_raw(blocks, layouts.BEAT_COVERAGE), _BY)
+    summaries = blocks.where(_SUMMARIES).selectExpr(*_BY, "true AS has_summary")
+    figures = {name: f"coalesce({name}, 0)" for name in FOLDER_FIGURES}
+    figures["summary_present"] = "has_summary IS TRUE"
+    return align(_BY, verdicts, kpis, zero_sale_beats(coverage, _BY), summaries).select(
+        *_BY,
+        *named(
+            accepted="reason IS NULL",
+            **{name: f"IF(reason IS NULL, {value}, NULL)" for name, value in figures.items()},
+        ),
+        "reason",
+    )
+
+
+def refresh_drop_folders(
+    files: DataFrame, output: str, months: Sequence[str] = REPORTING_MONTHS
+) -> Store:
+    """Publish every folder's figures in ``output``, in place of the earlier ones.
+
+    The store holds a table of all folders, a table of the rejected ones with their reasons, and
+    one JSON record per accepted folder.
+    """
+    store = Store(files.sparkSession, output)
+    with store.change(from_scratch=True) as change:
+        change.replace(FOLDERS, as_doubles(folder_figures(files, months)))
+        folders = change.read(FOLDERS)
+        rejected = folders.where("NOT accepted").select("folder", "reason")
+        accepted = folders.where("accepted").drop("accepted", "reason")
+        writes = [
+            partial(change.replace, REJECTED, rejected),
+            partial(accepted.write.json, change.replace_file(FIGURES)),
+        ]
+        concurrently(store.spark, writes)
+    return store
+
+
+def reconcile_channel_summary(
+    files: DataFrame, months: Sequence[str] = REPORTING_MONTHS, tolerance: float = NET_TOLERANCE
+) -> DataFrame:
+    """Each folder's channel by category summary against the same totals from its order lines.
+
+    Folders without a summary are left out; of several summaries, the first by name is checked.
+    """
+    blocks = stage_chosen_blocks(files)
+    checked = blocks.where(_SUMMARIES).groupBy(*_BY).agg(*named(file_path="min(file_path)"))
+    keys = [*_BY, "channel", "category"]
+    stated = (
+        lookup(drops.channel_summaries(blocks), checked, *_BY, "file_path", how="left_semi")
+        .groupBy(*keys)
+        .agg(*named(summary_net="sum(net)"))
+    )
+    outlets = cleaning.load_outlets(_raw(blocks, layouts.OUTLETS), _BY)
+    ordered = channel_category_sales(product_lines(_lines(blocks, months)), outlets, _BY)
+    counted = lookup(ordered, checked, *_BY, how="left_semi").selectExpr(*keys, "net AS order_net")
+    difference = "coalesce(summary_net, 0) - coalesce(order_net, 0)"
+    verdict = first_match(
+        [
+            (f"abs({difference}) < {tolerance}", "ok"),
+            ("order_net IS NULL", "no_orders"),
+            ("summary_net IS NULL", "not_in_summary"),
+        ],
+        otherwise="differs",
+    )
+    return align(keys, stated, counted).select("*", *named(diff=difference, verdict=verdict))

@@ -1,0 +1,64 @@
+"""Keep visits and monthly figures stored, and bring them up to date without a full recompute."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.functions.expressions import named
+from beatledger.functions.ordering import ROW_ORDER, from_first_row
+from beatledger.operators.relational import in_months, stack
+from beatledger.operators.visits import conversion
+from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
+from beatledger.plans.concurrent import concurrently
+from beatledger.sinks.store import Change, Store
+from beatledger.workspace import checkpointed
+
+VISITS = "visits"
+FIGURES = "figures"
+
+
+def visit_parts(order_lines: DataFrame, by: str, months: Sequence[str]) -> DataFrame:
+    """The lines and columns that go into stored visits whose figures are kept per ``by``."""
+    lines = in_months(order_lines, months).where("visit_id IS NOT NULL")
+    return lines.select("visit_id", *ROW_ORDER, "period_name", by, "net")
+
+
+def _folded(parts: DataFrame, by: str) -> DataFrame:
+    """One row per visit. It keeps its first line's place, so it can be folded with later lines."""
+    first_line = from_first_row(*ROW_ORDER, "period_name", by)
+    return parts.groupBy("visit_id").agg(
+        *named(**first_line, net="CAST(sum(net) AS DECIMAL(28,4))", productive="sum(net) > 0")
+    )
+
+
+def add_to_visits(change: Change, parts: DataFrame, by: str) -> None:
+    """Add ``visit_parts`` to the stored visits and redo the figures of the months that they touch.
+
+    A new line can move a known visit to another month, so a month is touched if a new line names it
+    or if it holds a visit that gets a new line. Other months are neither read nor written.
+    """
+    visits, touched = _folded(parts, by), None
+    if VISITS in change:
+        arrived = checkpointed(visits)
+        candidates = OrderNumbers.of(arrived).within(change.read(VISITS))
+        known = candidates.join(arrived, "visit_id", "left_semi")
+        touched = months_of(stack(arrived, known), "period_name")
+        visits = _folded(stack(change.read(VISITS, touched), arrived), by)
+    change.replace_months(VISITS, touched or (), visits, "period_name")
+    figures = conversion(change.read(VISITS, touched), "period_name", by)
+    change.replace_months(FIGURES, touched or (), figures, "period_name")
+
+
+def apply_order_exports(
+    store: Store, order_lines: DataFrame, months: Sequence[str] = REPORTING_MONTHS
+) -> None:
+    """Bring the stored monthly rep figures up to date with the clean lines of whole export files.
+
+    Files that were applied before are skipped, so the job can be rerun or given the whole history.
+    """
+    with store.change() as change:
+        fresh = unapplied(change, order_lines)
+        update = partial(add_to_visits, change, visit_parts(fresh, "rep", months), "rep")
+        concurrently(store.spark, [update, partial(mark_applied, change, fresh)])

@@ -1,0 +1,27 @@
+"""Warnings about exports that can be used but will bend the figures."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from beatledger.operators.quality import export_overlap, files_without_month
+from beatledger.workspace import checkpointed
+
+log = logging.getLogger(__name__)
+
+NAMED_IN_LOG = 10
+
+
+def warn_of_overlap(order_lines: DataFrame) -> DataFrame:
+    """Log how many order numbers are in more than one export file, and return them."""
+    overlap = checkpointed(export_overlap(order_lines))
+    if count := overlap.count():
+        log.warning("%d order numbers are in more than one export file and count twice", count)
+    return overlap
+
+
+def warn_of_files_without_month(productivity: DataFrame) -> None:
+    """Log the productivity files whose name gives no month."""
+    files = files_without_month(productivity)
+    if names := [row.src_file for row in files.orderBy("src_file").take(NAMED_IN_LOG)]:
+        log.warning("%d productivity files name no month, such as %s", files.count(), names)

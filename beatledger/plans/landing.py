@@ -1,0 +1,118 @@
+"""Land dropped files as tables, decoding each file once."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.errors import MissingColumnError, MissingInputError
+from beatledger.functions.calendar import MONTHS
+from beatledger.functions.expressions import literals, named
+from beatledger.functions.measures import total
+from beatledger.plans.concurrent import concurrently
+from beatledger.sinks.store import Store
+from beatledger.sources import drops, layouts, sheets
+from beatledger.workspace import cached, staged
+
+ROWS = "rows"
+UNREADABLE = "unreadable_files"
+FILE_COUNTS = "file_counts"
+
+# What is wrong with an export, from a row of ``check_export_headers``.
+FAULT = (
+    "concat(kind, ': ', verdict,"
+    " IF(size(missing_headers) > 0, concat(' (', array_join(missing_headers, ', '), ')'), ''))"
+)
+
+
+def _land(blocks: DataFrame, output: str, **tables: Callable[[DataFrame], DataFrame]) -> Store:
+    store = Store(blocks.sparkSession, output)
+    with cached(blocks), store.change(from_scratch=True) as change:
+        writes = (partial(change.replace, name, derive(blocks)) for name, derive in tables.items())
+        concurrently(store.spark, writes)
+    return store
+
+
+def land_workbooks(files: DataFrame, output: str) -> Store:
+    """Store every sheet row of every workbook, and a list of the unreadable files."""
+    blocks = sheets.workbook_blocks(sheets.spread(files))
+    return _land(blocks, output, **{ROWS: sheets.sheet_rows, UNREADABLE: sheets.unreadable_files})
+
+
+def land_csv_files(files: DataFrame, output: str) -> Store:
+    """Store every cell of every CSV file, and a list of the empty or undecodable files."""
+    blocks = sheets.csv_blocks(files)
+    return _land(blocks, output, **{ROWS: sheets.csv_cells, UNREADABLE: sheets.unreadable_files})
+
+
+def _file_counts(blocks: DataFrame) -> DataFrame:
+    data_rows = total("size(filter(rows, row -> row.src_row > 1))", where="needed")
+    return blocks.groupBy("file_path").agg(*named(row_count=data_rows, problem="max(problem)"))
+
+
+def land_order_workbooks(files: DataFrame, output: str) -> Store:
+    """Store the clean lines of all order workbooks, and each file's row count or problem."""
+    blocks = drops.blocks_of_kind(files, layouts.ORDERS)
+    return _land(blocks, output, **{ROWS: drops.stack_order_workbooks, FILE_COUNTS: _file_counts})
+
+
+def stage_chosen_blocks(files: DataFrame) -> DataFrame:
+    """Decode the files that a refresh reads into a table from which each kind reads only its own."""
+    return staged(drops.chosen_blocks(files), "blocks", partition_by="kind")
+
+
+def _require_exports(files: DataFrame, blocks: DataFrame, folder: str) -> None:
+    checks = drops.check_export_headers(files, blocks).select("verdict", *named(fault=FAULT))
+    verdicts = checks.collect()
+    faults = [row for row in verdicts if row.verdict != "ok"]
+    if not verdicts:
+        raise MissingInputError(f"{folder} holds no exports")
+    if faults:
+        only_columns = all(row.verdict == "no_column" for row in faults)
+        error = MissingColumnError if only_columns else MissingInputError
+        raise error(f"cannot use {folder}: {'; '.join(sorted(row.fault for row in faults))}")
+
+
+def _headers_found(blocks: DataFrame, known: list[str]) -> set[str]:
+    """Those of the known headers that at least one of the files has."""
+    found = blocks.where("needed").selectExpr(
+        f"explode(array_intersect(header, array({literals(known)}))) AS header"
+    )
+    return {row.header for row in found.distinct().collect()}
+
+
+def _present_columns(raw: DataFrame, layout: layouts.Layout, blocks: DataFrame) -> DataFrame:
+    found = _headers_found(blocks, list(layout.headers.values()))
+    return raw.drop(*(column for column, header in layout.headers.items() if header not in found))
+
+
+def land_drop_folder(spark: SparkSession, folder: str, output: str) -> None:
+    """Turn a real folder of exports into landed tables in ``output``, which must not hold any yet.
+
+    Stops with a named error if a required file, sheet or column is missing. A column that no file
+    has is left out, and so is the table of an optional export that was not dropped.
+    """
+    files = drops.scan_files(spark, folder)
+    blocks = stage_chosen_blocks(files)
+    _require_exports(files, blocks, folder)
+    tables = {
+        kind.layout.table: _present_columns(
+            drops.raw_table(blocks, kind), kind.layout, blocks.where(f"kind = '{kind.name}'")
+        )
+        for kind in layouts.REQUIRED_KINDS
+    }
+    dropped = {row.layout for row in drops.classify_exports(blocks).select("layout").distinct().collect()}
+    if "upc" in dropped:
+        pivots = drops.pivot_blocks(blocks)
+        found = _headers_found(pivots, list(MONTHS))
+        tables[layouts.UPC_PIVOT] = drops.raw_pivot(pivots, [m for m in MONTHS if m in found])
+    if "sku" in dropped:
+        tables[layouts.VISIT_LINES.table] = _present_columns(
+            drops.raw_visit_lines(blocks), layouts.VISIT_LINES, blocks.where("layout = 'sku'")
+        )
+    if "summary" in dropped:
+        tables[layouts.CHANNEL_SUMMARY] = drops.channel_summaries(blocks)
+    concurrently(
+        spark,
+        (partial(rows.write.parquet, f"{output}/{name}.parquet") for name, rows in tables.items()),
+    )

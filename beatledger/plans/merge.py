@@ -1,0 +1,64 @@
+"""Upsert overlapping order exports into one stored table, where the latest pull of a visit wins."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import MONTHS
+from beatledger.functions.expressions import literals, named
+from beatledger.operators.relational import lookup, stack
+from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
+from beatledger.plans.concurrent import concurrently
+from beatledger.sinks.store import Change, Store
+from beatledger.workspace import staged
+
+LINES = "order_lines"
+
+_MONTH = f"IF(period_name IN ({literals(MONTHS)}), period_name, 'Other')"
+_COPY = ("visit_id", "src_file")
+
+
+def _copies(lines: DataFrame, stored_in: str) -> DataFrame:
+    return lines.where("visit_id IS NOT NULL").select(*_COPY, *named(stored_in=stored_in))
+
+
+def _superseded(change: Change, fresh: DataFrame) -> DataFrame:
+    """The copies of visits, stored or new, that a later file replaces.
+
+    These are few, and written out so that Spark knows it: it can then drop their lines without
+    shuffling the others.
+    """
+    copies = _copies(fresh, "string(NULL)")
+    if LINES in change:
+        stored = OrderNumbers.of(fresh).within(change.read(LINES))
+        copies = stack(copies, _copies(stored, _MONTH))
+    copies = copies.distinct()
+    latest = (
+        copies.groupBy("visit_id")
+        .agg(*named(latest_file="max(src_file)", first_file="min(src_file)"))
+        .where("first_file < latest_file")
+    )
+    older = lookup(copies, latest, "visit_id", how="inner").where("src_file < latest_file")
+    return staged(older.select(*_COPY, "stored_in"), "superseded")
+
+
+def _upsert(change: Change, fresh: DataFrame) -> None:
+    superseded = _superseded(change, fresh)
+    lines, rewritten = fresh, set()
+    if LINES in change:
+        rewritten = months_of(superseded, "stored_in")
+        lines = stack(fresh, change.read(LINES, rewritten))
+    kept = lookup(lines, superseded.select(*_COPY), *_COPY, how="left_anti")
+    change.replace_months(LINES, rewritten, kept, _MONTH)
+
+
+def merge_order_exports(store: Store, order_lines: DataFrame) -> None:
+    """Merge the clean lines of whole export files into the stored order lines.
+
+    A visit keeps only its lines from the file with the greatest name; lines without an order number
+    always stay. New lines are appended, and a stored month is rewritten only if it loses lines. The
+    result does not depend on how files are batched or ordered, and a replay changes nothing.
+    """
+    with store.change() as change:
+        fresh = unapplied(change, order_lines)
+        concurrently(store.spark, (partial(step, change, fresh) for step in (_upsert, mark_applied)))

@@ -1,0 +1,199 @@
+"""Publish the report: one table per section, a table of contents and one JSON document.
+
+A refresh or an enrichment becomes visible in a single commit, after every figure has been checked,
+so readers see the earlier report or the new one and never a mixture.
+"""
+
+import logging
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.errors import InvalidReportError, MissingInputError
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.functions.expressions import literals, named
+from beatledger.operators.managers import with_managers
+from beatledger.operators.relational import as_doubles, spine, stack
+from beatledger.plans.concurrent import concurrently
+from beatledger.plans.dashboard import dashboard_document
+from beatledger.plans.intake_checks import warn_of_files_without_month, warn_of_overlap
+from beatledger.plans.sections import Build, CoreFigures, core_sections, optional_blocks
+from beatledger.plans.tables import Tables
+from beatledger.sinks.json_document import write_document
+from beatledger.sinks.store import Change, Store
+from beatledger.sources import layouts
+from beatledger.sources.cleaning import conform
+
+log = logging.getLogger(__name__)
+
+CONTENTS = "contents"
+DOCUMENT = "report.json"
+
+
+class Report:
+    """The report that is currently published in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.store = Store(spark, folder)
+        if CONTENTS not in self.store:
+            raise MissingInputError(f"no report has been published in {folder}")
+
+    def section(self, name: str) -> DataFrame:
+        return self.store.read(name)
+
+    def sections(self) -> dict[str, DataFrame]:
+        return _sections(self.store)
+
+    def contents(self) -> DataFrame:
+        """One row per section: its block, its row count and the total of its ``net`` column."""
+        return self.store.read(CONTENTS).drop("finite")
+
+    @property
+    def document_path(self) -> str:
+        """The JSON file or, for a report too large for one, the folder of its consecutive parts."""
+        return self.store.file(DOCUMENT)
+
+    def document(self) -> DataFrame:
+        """The JSON text as ``document``; a large report has several rows, in order of ``part``."""
+        text = self.store.spark.read.text(self.document_path, lineSep="\n")
+        return text.selectExpr("_metadata.file_name AS part", "value AS document")
+
+
+def _sections(state: Store | Change) -> dict[str, DataFrame]:
+    return {name: state.read(name) for name in state.notes["blocks"]}
+
+
+def _measured(name: str, rows: DataFrame) -> DataFrame:
+    """Each row of a section as its net value and whether one of its measures is not finite."""
+    measures = [f"array({column})" for column, kind in rows.dtypes if kind == "double"]
+    measures += [column for column, kind in rows.dtypes if kind == "array<double>"]
+    broken = [f"exists({values}, v -> isnan(v) OR abs(v) = double('inf'))" for values in measures]
+    return rows.selectExpr(
+        f"'{name}' AS section_name",
+        f"try_cast({'net' if 'net' in rows.columns else 'NULL'} AS DECIMAL(28,4)) AS net",
+        f"({' OR '.join(broken) or 'false'}) IS TRUE AS broken",
+    )
+
+
+def _write_contents(change: Change, sections: Mapping[str, DataFrame]) -> None:
+    """List the sections as they were written, and stop if one holds NaN or an infinity."""
+    blocks = change.notes["blocks"]
+    block_of = f"map_from_arrays(array({literals(blocks)}), array({literals(blocks.values())}))"
+    measured = [_measured(name, rows) for name, rows in sections.items()]
+    contents = (
+        stack(*measured, spine(change.spark, "section_name", sections))
+        .groupBy("section_name")
+        .agg(
+            *named(
+                block_name=f"{block_of}[section_name]",
+                row_count="count(broken)",
+                net_total="double(sum(net))",
+                finite="count_if(broken) = 0",
+            )
+        )
+    )
+    change.replace(CONTENTS, contents)
+    broken = sorted(row.section_name for row in change.read(CONTENTS).where("NOT finite").collect())
+    if broken:
+        raise InvalidReportError(f"NaN or infinite measures in sections: {', '.join(broken)}")
+
+
+def _write_document(change: Change, sections: Mapping[str, DataFrame]) -> None:
+    notes = change.notes
+    parts = dashboard_document(sections, notes["months"], notes["label"], notes["summary_present"])
+    write_document(parts, change.replace_file(DOCUMENT))
+
+
+def publish(change: Change, blocks: Mapping[str, Mapping[str, Build]]) -> None:
+    """Add or replace the sections of ``blocks``, then renew the contents and the document."""
+
+    def write(name: str, build: Build) -> None:
+        change.replace(name, as_doubles(build()))
+
+    builds = {name: build for block in blocks.values() for name, build in block.items()}
+    concurrently(change.spark, (partial(write, *section) for section in builds.items()))
+    listed = change.notes.setdefault("blocks", {})
+    listed.update({name: block for block, names in blocks.items() for name in names})
+    sections = _sections(change)
+    steps = (_write_contents, _write_document)
+    concurrently(change.spark, (partial(step, change, sections) for step in steps))
+
+
+def _enriched(
+    core: Mapping[str, Build], tables: Tables, figures: CoreFigures
+) -> dict[str, dict[str, Build]]:
+    """The core sections and the optional blocks. A pivot also widens the core's rep scorecard."""
+    blocks = {"core": dict(core), **optional_blocks(tables, figures)}
+    if "pivot" in blocks:
+        blocks["core"]["rep_scorecard"] = lambda: with_managers(
+            figures.rep_scorecard(), tables.rep_manager
+        )
+    return blocks
+
+
+def _check_required_exports(spark: SparkSession, tables: Tables) -> None:
+    def check(layout: layouts.Layout) -> None:
+        conform(tables.raw[layout.table], layout)
+
+    concurrently(spark, (partial(check, kind.layout) for kind in layouts.REQUIRED_KINDS))
+
+
+def refresh_report(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    months: Sequence[str] = REPORTING_MONTHS,
+    label: str | None = None,
+    only: Collection[str] | None = None,
+) -> Report:
+    """Compute the report from the exports landed in ``source``; it replaces all that ``output`` had.
+
+    ``label`` names the reporting window on the dashboard. ``only`` limits the report to some core
+    sections, to which ``enrich_report`` can add the optional ones later.
+    """
+    tables = Tables.read(spark, source, months, reuse=True)
+    _check_required_exports(spark, tables)
+    core = core_sections(tables)
+    if only is None:
+        blocks = _enriched(core, tables, CoreFigures.fresh(tables))
+    else:
+        blocks = {"core": {name: core[name] for name in only}}
+    with Store(spark, output).change(from_scratch=True) as change:
+        change.notes.update(
+            months=list(tables.months),
+            label=label or f"{tables.months[0][:3]}–{tables.months[-1][:3]}",
+            summary_present=layouts.CHANNEL_SUMMARY in tables.raw,
+        )
+        concurrently(
+            spark,
+            [
+                partial(publish, change, blocks),
+                partial(warn_of_overlap, tables.order_lines),
+                partial(warn_of_files_without_month, tables.all_productivity),
+            ],
+        )
+    log.info("published %d sections in %s", len(change.notes["blocks"]), output)
+    return Report(spark, output)
+
+
+def enrich_report(spark: SparkSession, source: str, saved: str) -> Report:
+    """Add or replace the optional sections of a saved report without recomputing its core.
+
+    Only the optional exports in ``source`` are read, and an absent one changes nothing. The saved
+    report does not hold every product's category, so the SKU rows get none.
+    """
+    report = Report(spark, saved)
+    tables = Tables.read(spark, source, report.store.notes["months"], reuse=True)
+    figures = CoreFigures(
+        rep_scorecard=lambda: report.section("rep_scorecard"),
+        national=lambda: report.section("headline_kpis").selectExpr("net AS national_net"),
+        product_categories=lambda: None,
+    )
+    blocks = _enriched({}, tables, figures)
+    has_summary = layouts.CHANNEL_SUMMARY in tables.raw
+    if has_summary or any(blocks.values()):
+        with report.store.change() as change:
+            change.notes["summary_present"] |= has_summary
+            publish(change, blocks)
+    return report

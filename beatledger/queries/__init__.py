@@ -1,0 +1,5 @@
+"""Every analysis and job as a function of a session and a folder of landed exports.
+
+Each returns a DataFrame. Those that write take an ``output`` folder, and without one use a new
+folder under ``spark.checkpoint.dir``. ``sql/`` states most of them again in plain SQL.
+"""

@@ -1,0 +1,83 @@
+"""Queries about visits, the people who make them and why they fail to sell."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators import no_sale, overview, people
+from beatledger.operators.relational import as_doubles
+from beatledger.plans.tables import Tables
+
+
+def visit_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """One row per visit of the reporting months, with its value and whether it was productive."""
+    return as_doubles(Tables.read(spark, source).all_visits)
+
+
+def headline_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """Staff, outlets, visits, conversion, sales and coverage in one row."""
+    t = Tables.read(spark, source)
+    visits = t.visits("outlet_id")
+    return as_doubles(overview.headline_kpis(visits, t.roster, t.outlets, t.beats, t.productivity))
+
+
+def monthly_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Visits, conversion and sales for each reporting month, in all and per field day."""
+    return as_doubles(Tables.read(spark, source).monthly_trend)
+
+
+def kpi_trend(spark: SparkSession, source: str) -> DataFrame:
+    """How the main figures moved between the last two complete months."""
+    t = Tables.read(spark, source)
+    return as_doubles(overview.kpi_trend(t.monthly_trend, t.months))
+
+
+def headcount_arc(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly headcount and calls as the productivity export reports them."""
+    t = Tables.read(spark, source)
+    return as_doubles(people.headcount_arc(t.productivity, t.has_user_status))
+
+
+def roster_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Staff by designation, level and region, with active, inactive and field totals."""
+    return people.roster_breakdown(Tables.read(spark, source).roster)
+
+
+def joiners_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """How many people joined in each of the latest 14 months with a joiner."""
+    return people.joiners_by_month(Tables.read(spark, source).roster)
+
+
+def rep_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Visits, conversion, sales and output per field day of every rep."""
+    return as_doubles(Tables.read(spark, source).rep_scorecard)
+
+
+def idle_reps(spark: SparkSession, source: str) -> DataFrame:
+    """The first 40 active field staff without a visit, and how many there are in all."""
+    t = Tables.read(spark, source)
+    return people.idle_reps(t.roster, t.visits("rep"))
+
+
+def no_sale_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Visits without an order per category of reason."""
+    return no_sale.no_sale_by_category(Tables.read(spark, source).visits("reason_cat"))
+
+
+def no_sale_by_zone(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each zone's visits that end without an order."""
+    return as_doubles(no_sale.no_sale_by_zone(Tables.read(spark, source).visits("zone_name")))
+
+
+def no_sale_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """The 14 most frequent reasons for not ordering, each with its usual category."""
+    return no_sale.no_sale_reasons(Tables.read(spark, source).visits("reason", "reason_cat"))
+
+
+def top_reasons_by_zone(spark: SparkSession, source: str) -> DataFrame:
+    """The three main reasons for not ordering in each zone."""
+    return no_sale.top_reasons_by_zone(Tables.read(spark, source).visits("zone_name", "reason"))
+
+
+def outlet_type_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """Conversion and average order value by type of outlet visited."""
+    visits = Tables.read(spark, source).visits("outlet_type")
+    return as_doubles(no_sale.outlet_type_conversion(visits))

@@ -1,0 +1,56 @@
+"""Queries built on the pivot: width of distribution and the reporting line."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators import assortment, managers
+from beatledger.operators.products import product_categories
+from beatledger.operators.relational import as_doubles
+from beatledger.plans.tables import Tables
+
+
+def assortment_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly width of distribution, marking a final month that was cut short."""
+    t = Tables.read(spark, source)
+    return as_doubles(assortment.assortment_by_month(t.pivot, t.pivot_months))
+
+
+def sku_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """The 150 most widely distributed products, with their monthly counts and category."""
+    t = Tables.read(spark, source)
+    categories = product_categories(t.sold)
+    return as_doubles(assortment.sku_distribution(t.pivot, t.pivot_months, categories))
+
+
+def sku_concentration(spark: SparkSession, source: str) -> DataFrame:
+    """The share of all distribution that the top 10 and the top 25 products hold."""
+    return as_doubles(assortment.sku_concentration(Tables.read(spark, source).pivot))
+
+
+def sku_movers(spark: SparkSession, source: str) -> DataFrame:
+    """The 12 products that gained and the 12 that lost the most distribution."""
+    t = Tables.read(spark, source)
+    return as_doubles(assortment.sku_movers(t.pivot, t.pivot_months))
+
+
+def rep_assortment(spark: SparkSession, source: str) -> DataFrame:
+    """How wide a range each rep sells and how much of it rests on one product."""
+    t = Tables.read(spark, source)
+    return as_doubles(assortment.rep_assortment(t.pivot, t.pivot_months))
+
+
+def rep_manager(spark: SparkSession, source: str) -> DataFrame:
+    """Each rep's manager and width of range."""
+    return Tables.read(spark, source).rep_manager
+
+
+def manager_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """The rep scorecard rolled up to managers."""
+    t = Tables.read(spark, source)
+    return as_doubles(managers.manager_scorecard(t.rep_scorecard, t.rep_manager, t.pivot))
+
+
+def filter_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Visit figures for every combination of the zone, month and manager filters."""
+    t = Tables.read(spark, source)
+    visits = t.visits("rep", "zone_name", "period_name", "outlet_id")
+    return as_doubles(managers.filter_cube(visits, t.rep_manager))

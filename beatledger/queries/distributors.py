@@ -1,0 +1,33 @@
+"""Queries about the distributor network."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators import distributors
+from beatledger.operators.relational import as_doubles
+from beatledger.plans.tables import Tables
+
+
+def distributor_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Sales, reach and best product of every distributor."""
+    return as_doubles(distributors.distributor_scorecard(Tables.read(spark, source).visit_lines))
+
+
+def distributor_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Totals, date range and concentration of the network, and its share of national sales."""
+    t = Tables.read(spark, source)
+    return as_doubles(distributors.distributor_summary(t.visit_lines, t.national))
+
+
+def repeat_purchase(spark: SparkSession, source: str) -> DataFrame:
+    """How many shops ordered once, twice and more often."""
+    return as_doubles(distributors.repeat_purchase(Tables.read(spark, source).repeated_visit_lines))
+
+
+def beat_performance(spark: SparkSession, source: str) -> DataFrame:
+    """The 60 best-selling pairs of route and distributor."""
+    return as_doubles(distributors.beat_performance(Tables.read(spark, source).visit_lines))
+
+
+def sku_velocity(spark: SparkSession, source: str) -> DataFrame:
+    """Units sold per shop for the 40 products with the highest sales through distributors."""
+    return as_doubles(distributors.sku_velocity(Tables.read(spark, source).visit_lines))

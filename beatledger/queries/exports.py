@@ -1,0 +1,68 @@
+"""Queries over the dropped files: finding, checking, decoding and refreshing from them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators.relational import as_doubles
+from beatledger.plans import drop_folders, landing
+from beatledger.sinks.store import save_table
+from beatledger.sources import drops, layouts
+from beatledger.sources.landed import LandedExports
+from beatledger.workspace import new_folder
+
+
+def _files(spark: SparkSession, source: str) -> DataFrame:
+    return LandedExports(spark, source)[layouts.EXPORT_FILES]
+
+
+def select_exports(spark: SparkSession, source: str) -> DataFrame:
+    """Each dropped file's folder and kind, and whether a refresh would read it."""
+    return drops.select_exports(_files(spark, source))
+
+
+def land_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store and return every filled row of every workbook, with its file, sheet and row number."""
+    output = output or new_folder(spark, "workbooks")
+    return landing.land_workbooks(_files(spark, source), output).read(landing.ROWS)
+
+
+def read_armoured_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store and return every cell of every CSV file, freed of its ``="..."`` wrapper."""
+    output = output or new_folder(spark, "csv_cells")
+    return landing.land_csv_files(_files(spark, source), output).read(landing.ROWS)
+
+
+def classify_exports(spark: SparkSession, source: str) -> DataFrame:
+    """Which of the product performance exports are pivots, visit lines and channel summaries."""
+    blocks = drops.blocks_of_kind(_files(spark, source), layouts.PERFORMANCE, with_rows=False)
+    return drops.classify_exports(blocks)
+
+
+def check_export_headers(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each drop folder has the six required exports, with their sheets and columns."""
+    files = _files(spark, source)
+    blocks = drops.chosen_blocks(files, layouts.REQUIRED_KINDS, with_rows=False)
+    return drops.check_export_headers(files, blocks)
+
+
+def stack_order_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store and return the clean lines of all order workbooks, matching columns by header."""
+    output = output or new_folder(spark, "order_workbooks")
+    return landing.land_order_workbooks(_files(spark, source), output).read(landing.ROWS)
+
+
+def unpivot_upc_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store and return all pivot workbooks as one table with a row per pivot row and month."""
+    blocks = drops.blocks_of_kind(_files(spark, source), layouts.PERFORMANCE)
+    return save_table(drops.unpivot_upc_workbooks(blocks), "upc", output)
+
+
+def refresh_drop_folders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish and return the headline figures of every drop folder, straight from its files."""
+    output = output or new_folder(spark, "drop_folders")
+    store = drop_folders.refresh_drop_folders(_files(spark, source), output)
+    return store.read(drop_folders.FOLDERS).drop("reason")
+
+
+def reconcile_channel_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Each folder's channel by category summary, cell by cell against its order exports."""
+    return as_doubles(drop_folders.reconcile_channel_summary(_files(spark, source)))

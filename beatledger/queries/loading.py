@@ -1,0 +1,49 @@
+"""Queries that clean one landed export, store the result as a table and return it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.plans.intake_checks import warn_of_files_without_month
+from beatledger.plans.tables import Tables
+from beatledger.sinks.store import save_table
+
+
+def load_order_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The report's fact table: every order line, trimmed and typed."""
+    return save_table(Tables.read(spark, source).order_lines, "order_lines", output)
+
+
+def load_outlets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The outlet base: the master's first row for each outlet id."""
+    return save_table(Tables.read(spark, source).outlets, "outlets", output)
+
+
+def load_roster(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The staff roster, unwrapped and typed."""
+    return save_table(Tables.read(spark, source).roster, "roster", output)
+
+
+def load_beats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The route master, unwrapped and typed."""
+    return save_table(Tables.read(spark, source).beats, "beats", output)
+
+
+def load_productivity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Calls and field days, tagged with the month in the file name; files without one are logged."""
+    rows = save_table(Tables.read(spark, source).all_productivity, "productivity", output)
+    warn_of_files_without_month(rows)
+    return rows
+
+
+def load_beat_coverage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Sales per route and planned call, typed."""
+    return save_table(Tables.read(spark, source).beat_coverage, "beat_coverage", output)
+
+
+def load_upc(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The rep and product pivot with its keys filled down and its months turned into rows."""
+    return save_table(Tables.read(spark, source).upc, "upc", output)
+
+
+def load_visit_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Visit lines, typed and without the rows that overlapping pulls repeat."""
+    return save_table(Tables.read(spark, source).visit_lines, "visit_lines", output)

@@ -1,0 +1,41 @@
+"""Queries about the outlet base and the routes that cover it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators import coverage, identity
+from beatledger.operators.relational import as_doubles
+from beatledger.plans.tables import Tables
+
+
+def outlet_mix(spark: SparkSession, source: str) -> DataFrame:
+    """The outlet base by type, zone and channel."""
+    return coverage.outlet_mix(Tables.read(spark, source).outlets)
+
+
+def outlet_activity(spark: SparkSession, source: str) -> DataFrame:
+    """Every master outlet with an id, flagged as visited and as having ordered."""
+    t = Tables.read(spark, source)
+    return coverage.outlet_activity(t.outlets.where("outlet_id IS NOT NULL"), t.visits("outlet_id"))
+
+
+def zone_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each zone's outlet base was visited and billed."""
+    t = Tables.read(spark, source)
+    return as_doubles(coverage.zone_coverage(t.outlets, t.visits("outlet_id", "zone_name")))
+
+
+def type_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """The share of master outlets that ordered, per outlet type."""
+    t = Tables.read(spark, source)
+    return as_doubles(coverage.type_coverage(t.outlets, t.visits("outlet_id")))
+
+
+def zero_sale_beats(spark: SparkSession, source: str) -> DataFrame:
+    """The number of routes, and of routes that sold nothing."""
+    return coverage.zero_sale_beats(Tables.read(spark, source).beat_coverage)
+
+
+def outlet_identity_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of shop names and outlet ids that belong together: renamed shops and shared names."""
+    t = Tables.read(spark, source)
+    return identity.outlet_identity_groups(t.repeated_visit_lines, t.order_lines)

@@ -1,0 +1,27 @@
+"""Queries that train a model and return its predictions beside what really happened."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.models import lapse_risk, outlet_type, recommendations, visit_conversion
+from beatledger.plans.tables import Tables
+
+
+def lapse_risk_model(spark: SparkSession, source: str) -> DataFrame:
+    """Each shop's risk of going 30 days without an order, tested on the export's last 30 days."""
+    return lapse_risk.lapse_risk(Tables.read(spark, source).visit_lines)
+
+
+def visit_conversion_model(spark: SparkSession, source: str) -> DataFrame:
+    """The chance of an order on each visit of July and August, learned from April to June."""
+    return visit_conversion.visit_conversion(Tables.read(spark, source).order_lines)
+
+
+def sku_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """Five new products for each outlet that bought in April to June, tested on later months."""
+    return recommendations.sku_recommendations(Tables.read(spark, source).order_lines)
+
+
+def outlet_type_inference(spark: SparkSession, source: str) -> DataFrame:
+    """Each buying outlet's type as its purchases suggest it, beside its type in the master."""
+    t = Tables.read(spark, source)
+    return outlet_type.infer_outlet_types(t.outlets, t.lines)

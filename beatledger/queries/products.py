@@ -1,0 +1,73 @@
+"""Queries about what sells where: categories, products, divisions, channels and baskets."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators import baskets, categories, estimates, products
+from beatledger.operators.relational import as_doubles
+from beatledger.plans.tables import Tables
+from beatledger.sinks.store import save_table
+
+
+def zone_totals(spark: SparkSession, source: str) -> DataFrame:
+    """The zones that carry sales, ranked by outlet base, with sales and buying outlets."""
+    t = Tables.read(spark, source)
+    return as_doubles(categories.zone_totals(t.lines, t.outlets))
+
+
+def category_zone_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Sales, share and outlet reach of every category in every selling zone."""
+    return as_doubles(Tables.read(spark, source).matrix.select(*categories.MATRIX_COLUMNS))
+
+
+def category_tail_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """The category by zone matrix with all but the 18 largest categories folded into one line."""
+    t = Tables.read(spark, source)
+    return as_doubles(categories.category_tail_rollup(t.matrix, t.sold))
+
+
+def category_whitespace(spark: SparkSession, source: str) -> DataFrame:
+    """The 24 most valuable gaps between a category's national share and its share of a zone."""
+    return as_doubles(categories.category_whitespace(Tables.read(spark, source).matrix))
+
+
+def category_by_outlet_type(spark: SparkSession, source: str) -> DataFrame:
+    """Sales of the eight largest categories in the seven most common outlet types."""
+    t = Tables.read(spark, source)
+    return as_doubles(categories.category_by_outlet_type(t.sold, t.outlets))
+
+
+def product_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Category, value, quantity and outlet reach of every product."""
+    return as_doubles(Tables.read(spark, source).product_sales)
+
+
+def product_rankings(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 best sellers, the 20 weakest and a catalogue of the best 250."""
+    return as_doubles(products.product_rankings(Tables.read(spark, source).product_sales))
+
+
+def catalogue_health(spark: SparkSession, source: str) -> DataFrame:
+    """The number of categories, of selling products and of products that bring in nothing."""
+    return products.catalogue_health(Tables.read(spark, source).sold)
+
+
+def division_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Sales per product division, ranked."""
+    return as_doubles(products.division_sales(Tables.read(spark, source).sold))
+
+
+def channel_category_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Sales by the outlet master's channel and by category."""
+    t = Tables.read(spark, source)
+    return as_doubles(products.channel_category_sales(t.sold, t.outlets))
+
+
+def approx_product_reach(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store a sketch of buying outlets per product and month, and estimate reach from those."""
+    sketches = estimates.reach_sketches(Tables.read(spark, source).sold)
+    return estimates.product_reach(save_table(sketches, "reach_sketches", output))
+
+
+def frequent_baskets(spark: SparkSession, source: str) -> DataFrame:
+    """The sets of products that are often ordered in the same visit, with their lift."""
+    return baskets.frequent_baskets(Tables.read(spark, source).sold)

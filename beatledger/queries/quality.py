@@ -1,0 +1,45 @@
+"""Queries that measure gaps in the exports and check them against one another."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators import quality
+from beatledger.operators.relational import as_doubles
+from beatledger.plans.intake_checks import warn_of_overlap
+from beatledger.plans.tables import Tables
+
+
+def data_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Untagged outlets, uncategorised lines, missing reasons and dead routes, in one row."""
+    t = Tables.read(spark, source)
+    visits = t.visits("reason")
+    return as_doubles(quality.data_quality(t.outlets, t.sold, t.roster, t.beat_coverage, visits))
+
+
+def export_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """Order numbers that are in more than one export file; their count is logged as a warning."""
+    return warn_of_overlap(Tables.read(spark, source).order_lines)
+
+
+def export_scope(spark: SparkSession, source: str) -> DataFrame:
+    """Per zone, how many reps and how much booked value the optional exports cover."""
+    t = Tables.read(spark, source)
+    visits = t.visits("rep", "zone_name")
+    return as_doubles(quality.export_scope(visits, t.pivot, t.repeated_visit_lines))
+
+
+def reconcile_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Visit sales against the order lines, and conversion against the application's counts."""
+    t = Tables.read(spark, source)
+    return quality.reconcile_totals(t.lines, t.visits(), t.productivity)
+
+
+def reconcile_rep_months(spark: SparkSession, source: str) -> DataFrame:
+    """For each rep and month, whether visits agree with the application's own call counts."""
+    t = Tables.read(spark, source)
+    return as_doubles(quality.reconcile_rep_months(t.visits("rep", "period_name"), t.productivity))
+
+
+def reconcile_upc(spark: SparkSession, source: str) -> DataFrame:
+    """Where the pivot disagrees with unique productive calls recounted from the visit lines."""
+    t = Tables.read(spark, source)
+    return as_doubles(quality.reconcile_upc(t.repeated_visit_lines, t.upc, t.pivot_months))

@@ -1,0 +1,91 @@
+"""Queries that publish the report, and that search, filter and export its tables."""
+
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.operators import retention, views
+from beatledger.operators.relational import as_doubles, stack
+from beatledger.plans import report
+from beatledger.plans.sections import build_sections
+from beatledger.plans.tables import Tables
+from beatledger.sinks.csv_export import export_csv, read_export
+from beatledger.workspace import new_folder
+
+WEST = MappingProxyType({"zone_name": "West"})
+CHURNED_IN_WEST = MappingProxyType({**WEST, "seg": "Churned", "period_name": ""})
+
+# The sections that follow the shared filters, each with the column that names its rows.
+_ROW_LABELS = {
+    "rep_scorecard": "rep",
+    "zone_coverage": "zone_name",
+    "category_whitespace": "category",
+    "monthly_trend": "period_name",
+    "rep_assortment": "rep",
+    "lapsed_worklist": "shop",
+}
+
+
+def refresh_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Sequence[str] = REPORTING_MONTHS,
+) -> DataFrame:
+    """Publish the whole report and return each section's block, row count and net total."""
+    output = output or new_folder(spark, "report")
+    return report.refresh_report(spark, source, output, months).contents()
+
+
+def report_json_document(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish the whole report and return the JSON document that the dashboard loads."""
+    return report.refresh_report(spark, source, output or new_folder(spark, "report")).document()
+
+
+def enrich_saved_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Save a core report, merge the optional sections into it and return its widened rep table."""
+    output = output or new_folder(spark, "report")
+    report.refresh_report(spark, source, output, only=("headline_kpis", "rep_scorecard"))
+    reps = report.enrich_report(spark, source, output).section("rep_scorecard")
+    if "manager" not in reps.columns:
+        reps = reps.selectExpr("*", "string(NULL) AS manager", "bigint(NULL) AS skus")
+    return reps.select("rep", "zone_name", "tc", "pc", "net", "manager", "skus")
+
+
+def table_view(
+    spark: SparkSession,
+    source: str,
+    search: str = "a",
+    facets: Mapping[str, str] = WEST,
+    sort_by: str = "net",
+) -> DataFrame:
+    """The rep scorecard searched by name, filtered by facets and sorted from the top down."""
+    scorecard = Tables.read(spark, source).rep_scorecard
+    view = views.table_view(scorecard, ["rep"], sort_by, search=search, facets=facets)
+    shown = ("rep", "rank_no", "tc", "pc", "conv", "net", "match_count", "table_count")
+    return as_doubles(view.select(*shown))
+
+
+def shared_filters(
+    spark: SparkSession, source: str, filters: Mapping[str, str | None] = CHURNED_IN_WEST
+) -> DataFrame:
+    """The rows of six report tables that remain under one set of shared filters."""
+    sections = build_sections(spark, Tables.read(spark, source), _ROW_LABELS)
+    labelled = (
+        rows.selectExpr(f"'{name}' AS section_name", f"{_ROW_LABELS[name]} AS row_label")
+        for name, rows in views.shared_filters(sections, filters).items()
+    )
+    return stack(*labelled)
+
+
+def export_worklist_csv(
+    spark: SparkSession, source: str, output: str | None = None, segment: str = "Churned"
+) -> DataFrame:
+    """Export one segment of the call list as CSV, in its order, and return what the files hold."""
+    output = output or new_folder(spark, "worklist")
+    worklist = as_doubles(retention.lapsed_worklist(Tables.read(spark, source).shops))
+    calls = worklist.where(views.matches(facets={"seg": segment})).drop("seg", "last_label")
+    export_csv(calls, output, "rank_no")
+    return read_export(spark, output, calls.schema)

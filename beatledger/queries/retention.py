@@ -1,0 +1,50 @@
+"""Queries about which shops keep ordering and which have gone quiet."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.operators import estimates, retention
+from beatledger.operators.relational import as_doubles
+from beatledger.plans.tables import Tables
+
+
+def outlet_rfm(spark: SparkSession, source: str) -> DataFrame:
+    """Recency, frequency and value of every shop: new, active, at risk or churned."""
+    return as_doubles(Tables.read(spark, source).shops)
+
+
+def rfm_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Size and value of the four retention segments."""
+    return as_doubles(retention.rfm_segments(Tables.read(spark, source).shops))
+
+
+def rfm_by_rep(spark: SparkSession, source: str) -> DataFrame:
+    """Lapsed shops and dormant value per owning rep."""
+    return as_doubles(retention.rfm_by_rep(Tables.read(spark, source).shops))
+
+
+def rfm_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Headline retention figures and the share of national sales that they cover."""
+    t = Tables.read(spark, source)
+    return as_doubles(retention.rfm_summary(t.shops, t.national))
+
+
+def lapsed_worklist(spark: SparkSession, source: str) -> DataFrame:
+    """The call list: every shop at risk or churned, the most valuable first."""
+    return as_doubles(retention.lapsed_worklist(Tables.read(spark, source).shops))
+
+
+def false_lapses(spark: SparkSession, source: str) -> DataFrame:
+    """Shops on the call list that ordered later from a rep outside the visit line export."""
+    t = Tables.read(spark, source)
+    visits = t.visits("outlet_id", "order_ts")
+    return as_doubles(retention.false_lapses(t.shops, t.visit_lines, visits))
+
+
+def segment_migration(spark: SparkSession, source: str) -> DataFrame:
+    """How shops moved between the retention segments from one month's end to the next."""
+    return as_doubles(retention.segment_migration(Tables.read(spark, source).visit_lines))
+
+
+def approx_reorder_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """The estimated median and 90th percentile of the days between orders, per distributor."""
+    return estimates.reorder_gaps(Tables.read(spark, source).repeated_visit_lines)

@@ -1,0 +1,77 @@
+"""The queries stated a second time, in DuckDB's SQL, to check the Spark plans against.
+
+Each file is named for what it computes. It reads the landed tables by name, and the files listed on
+its ``-- uses:`` line. ``text()``, ``label()``, ``number()``, ``moment()``, ``unwrapped()`` and
+``rounded()`` are the macros below, written out in place so that a statement needs no setup.
+"""
+
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+_SPACE = r"[\t-\r\x{85}\p{Z}]"
+_SCALED = "CAST(CAST({} AS DECIMAL(33,4)) * 10000 AS HUGEINT)"
+
+_MACROS = {
+    "text": lambda cell: f"regexp_replace(coalesce({cell}, ''), '^{_SPACE}+|{_SPACE}+$', '', 'g')",
+    "label": lambda cell, blank: f"coalesce(nullif(text({cell}), ''), {blank})",
+    "unwrapped": lambda cell: rf"""regexp_replace({cell}, '^{_SPACE}*="(.*)"{_SPACE}*$', '\1')""",
+    "number": lambda cell: (
+        rf"coalesce(CASE WHEN regexp_full_match({cell}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')"
+        f" THEN TRY_CAST(text({cell}) AS DECIMAL(18,4)) END, 0::DECIMAL(18,4))"
+    ),
+    "moment": lambda cell: (
+        f"CASE WHEN regexp_full_match(text({cell}),"
+        r" '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')"
+        f" AND text({cell}) >= '0001' THEN TRY_CAST(text({cell}) AS TIMESTAMP) END"
+    ),
+    # A quotient rounded half to even in whole numbers, then scaled back; 0 for a zero divisor.
+    "rounded": lambda dividend, divisor, digits: (
+        f"(nearest({_SCALED.format(dividend)} * {10 ** int(digits)}, {_SCALED.format(divisor)})"
+        f"::DOUBLE / {10 ** int(digits)})"
+    ),
+    "nearest": lambda n, m: (
+        f"coalesce(CASE WHEN {m} != 0 THEN sign({n}) * sign({m}) * ((2 * abs({n}) + abs({m}))"
+        f" // (2 * abs({m})) - (2 * abs({n}) % (4 * abs({m})) = abs({m}))::INT) END, 0)"
+    ),
+}
+_MACRO_CALL = re.compile(rf"\b({'|'.join(_MACROS)})\(")
+
+
+def _expanded(sql: str) -> str:
+    while call := _MACRO_CALL.search(sql):
+        arguments, depth, start = [], 0, call.end()
+        for position in range(start, len(sql)):
+            depth += {"(": 1, ")": -1}.get(sql[position], 0)
+            if depth < 0 or (depth == 0 and sql[position] == ","):
+                arguments.append(sql[start:position].strip())
+                start = position + 1
+            if depth < 0:
+                break
+        sql = sql[: call.start()] + _MACROS[call[1]](*arguments) + sql[start:]
+    return sql
+
+
+def _source(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _used_by(name: str) -> Iterator[str]:
+    """The statements that one builds on, each after those that it builds on itself."""
+    for line in re.findall(r"^-- uses: (.*)$", _source(name), re.MULTILINE):
+        for used in line.split(", "):
+            yield from _used_by(used)
+            yield used
+
+
+def names() -> list[str]:
+    """The names of all statements."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """One self-contained ``SELECT`` over the landed tables."""
+    steps = dict.fromkeys([*_used_by(name), name])
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{_expanded(_source(step))})" for step in steps)
+    return f"WITH {tables}\nSELECT * FROM {name}"

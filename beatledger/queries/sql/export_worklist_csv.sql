@@ -1,0 +1,2 @@
+-- uses: lapsed_worklist
+SELECT * EXCLUDE (seg, last_label) FROM lapsed_worklist WHERE seg = 'Churned'

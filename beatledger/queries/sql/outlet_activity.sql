@@ -1,0 +1,2 @@
+-- uses: flagged_outlets
+SELECT * FROM flagged_outlets WHERE outlet_id IS NOT NULL

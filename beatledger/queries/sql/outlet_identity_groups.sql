@@ -1,0 +1,14 @@
+WITH RECURSIVE links AS (
+    SELECT DISTINCT text(shop) AS shop, outlet_id
+    FROM visit_lines JOIN order_lines USING (visit_id)
+    WHERE text(shop) != '' AND outlet_id IS NOT NULL
+), reached (shop, outlet_id) AS (
+    FROM links
+    UNION
+    SELECT r.shop, b.outlet_id
+    FROM reached r JOIN links a ON a.outlet_id = r.outlet_id JOIN links b ON b.shop = a.shop
+)
+SELECT shop, min(outlet_id) AS group_id,
+    count(*) OVER (PARTITION BY min(outlet_id)) AS group_shops, count(*) AS group_outlets
+FROM reached
+GROUP BY shop

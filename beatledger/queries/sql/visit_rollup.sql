@@ -1,0 +1,2 @@
+-- uses: visits
+SELECT * REPLACE (net::DOUBLE AS net) FROM visits

@@ -1,0 +1,72 @@
+"""Queries that bring stored tables up to date, batch by batch or from a stream.
+
+Given the ``output`` of an earlier run, each takes in only what has arrived since.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from beatledger.operators.relational import as_doubles
+from beatledger.plans import incremental, merge
+from beatledger.plans.tables import Tables
+from beatledger.sinks.store import Store
+from beatledger.sources.layouts import EXPORT_FILES, ORDER_LINES, VISIT_LINES
+from beatledger.streaming import daily_sales, export_intake, shop_recency, visit_conversion
+from beatledger.streaming.runner import read_stream
+from beatledger.workspace import new_folder
+
+
+def _history_then_latest(spark: SparkSession, source: str) -> list[DataFrame]:
+    """The order lines in two batches: all earlier pulls, and the one with the greatest name."""
+    lines = Tables.read(spark, source).order_lines
+    is_latest = F.col("src_file") == lines.agg(F.max("src_file")).first()[0]
+    return [lines.where(~is_latest), lines.where(is_latest)]
+
+
+def merge_order_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Upsert the order exports into a stored table that keeps each visit's latest pull only."""
+    store = Store(spark, output or new_folder(spark, "merged_orders"))
+    for batch in _history_then_latest(spark, source):
+        merge.merge_order_exports(store, batch)
+    shown = ("src_file", "src_row", "visit_id", "period_name", "product", "qty", "net")
+    return store.read(merge.LINES).select(*shown)
+
+
+def incremental_month_refresh(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Store monthly rep figures for the earlier order exports, then apply the latest to them."""
+    store = Store(spark, output or new_folder(spark, "monthly_figures"))
+    for batch in _history_then_latest(spark, source):
+        incremental.apply_order_exports(store, batch)
+    return as_doubles(store.read(incremental.FIGURES).drop("conv"))
+
+
+def stream_export_intake(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Land each dropped order workbook exactly once and return the log of what arrived."""
+    files = read_stream(spark, source, EXPORT_FILES)
+    output = output or new_folder(spark, "export_intake")
+    return as_doubles(export_intake.stream_export_intake(files, output))
+
+
+def stream_visit_conversion(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Stream the order lines into stored visits and return conversion per month and zone."""
+    lines = read_stream(spark, source, ORDER_LINES.table)
+    output = output or new_folder(spark, "visit_conversion")
+    return as_doubles(visit_conversion.stream_visit_conversion(lines, output))
+
+
+def stream_daily_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Stream the order lines into stored sales per day, zone and category, and return those."""
+    lines = read_stream(spark, source, ORDER_LINES.table)
+    output = output or new_folder(spark, "daily_sales")
+    return as_doubles(daily_sales.stream_daily_sales(lines, output))
+
+
+def stream_shop_recency(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Stream the visit lines into a stored table of shops and their segments, and return it."""
+    lines = read_stream(spark, source, VISIT_LINES.table)
+    output = output or new_folder(spark, "shop_recency")
+    return as_doubles(shop_recency.stream_shop_recency(lines, output))

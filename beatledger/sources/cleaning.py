@@ -1,0 +1,215 @@
+"""Turn landed export rows into clean, typed tables.
+
+Each loader ignores extra columns, takes a missing optional column as blank and names any missing
+required column in its error. ``by`` lists columns, such as the drop folder, that keep independent
+sets of exports apart; they are carried through.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import REPORTING_MONTHS, month_in_file_name
+from beatledger.functions.cells import (
+    UNASSIGNED,
+    UNMAPPED,
+    UNTAGGED,
+    clean_text,
+    number_or_zero,
+    parse_day_first,
+    parse_flag,
+    parse_time,
+    unwrap_cell,
+)
+from beatledger.functions.expressions import literal, named
+from beatledger.functions.ordering import ROW_ORDER
+from beatledger.operators.relational import distinct_rows, fill_down, keep_first
+from beatledger.sources import layouts
+from beatledger.sources.landed import require_columns
+
+
+def conform(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> DataFrame:
+    """Exactly the layout's columns and the row order, still raw. All cells but ids are text."""
+    require_columns(raw, layout.table, (*layout.required, *ROW_ORDER))
+    cells = [
+        column
+        if column in layouts.ID_COLUMNS
+        else f"string({column if column in raw.columns else 'NULL'}) AS {column}"
+        for column in layout.headers
+    ]
+    return raw.selectExpr(*by, *ROW_ORDER, *cells)
+
+
+def load_order_lines(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The fact table: one row per product line, or per visit that sold nothing.
+
+    An order number repeats on each of its lines, so nothing is deduplicated.
+    """
+    return conform(raw, layouts.ORDER_LINES, by).select(
+        *by,
+        *ROW_ORDER,
+        "visit_id",
+        "outlet_id",
+        "period_name",
+        *named(
+            order_ts=parse_time("order_date"),
+            rep=clean_text("rep"),
+            rep_level=clean_text("rep_level"),
+            zone_name=clean_text("zone_name", UNMAPPED),
+            region_name=clean_text("region_name"),
+            outlet_type=clean_text("outlet_type", UNTAGGED),
+            product=clean_text("product"),
+            category=clean_text("category"),
+            division=clean_text("division"),
+            qty=number_or_zero("qty"),
+            net=number_or_zero("net"),
+            reason_cat=clean_text("reason_cat"),
+            reason=clean_text("reason"),
+        ),
+    )
+
+
+def load_outlets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The outlet base: the first row of each outlet id, all rows without an id counting as one."""
+    return keep_first(conform(raw, layouts.OUTLETS, by), *by, "outlet_id").select(
+        *by,
+        *ROW_ORDER,
+        "outlet_id",
+        *named(
+            zone_name=clean_text("zone_name", UNMAPPED),
+            region_name=clean_text("region_name"),
+            territory=clean_text("territory"),
+            outlet_type=clean_text("outlet_type", UNTAGGED),
+            channel=clean_text("channel"),
+        ),
+    )
+
+
+def _unwrapped(raw: DataFrame, layout: layouts.Layout, by: Sequence[str]) -> DataFrame:
+    cells = {column: unwrap_cell(column) for column in layout.headers}
+    return conform(raw, layout, by).select(*by, *ROW_ORDER, *named(**cells))
+
+
+def load_roster(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The staff roster, one row per employment; rehires and namesakes repeat a name."""
+    return _unwrapped(raw, layouts.ROSTER, by).select(
+        *by,
+        *ROW_ORDER,
+        *named(
+            rep=clean_text("rep"),
+            designation=clean_text("designation", UNASSIGNED),
+            rep_level=clean_text("rep_level", UNASSIGNED),
+            region_name=clean_text("region_name", UNMAPPED),
+            is_active=parse_flag("is_active"),
+            is_field=parse_flag("is_field"),
+            joined_ts=parse_time("joined_on"),
+        ),
+    )
+
+
+def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The route master."""
+    return _unwrapped(raw, layouts.BEATS, by).select(
+        *by,
+        *ROW_ORDER,
+        *named(
+            beat=clean_text("beat"),
+            is_active=parse_flag("is_active"),
+            mapped_outlets=number_or_zero("mapped_outlets"),
+        ),
+    )
+
+
+def load_productivity(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Calls and field days per employee and month. The month comes from the file name."""
+    counts = ("tc", "pc", "present_days", "absent_days", "retailing_days", "total_days")
+    return conform(raw, layouts.PRODUCTIVITY, by).select(
+        *by,
+        *ROW_ORDER,
+        *named(
+            period_name=month_in_file_name("src_file"),
+            rep=clean_text("rep"),
+            zone_name=clean_text("zone_name"),
+            region_name=clean_text("region_name"),
+            position_name=clean_text("position_name", UNASSIGNED),
+        ),
+        "user_status",
+        *named(**{column: number_or_zero(column) for column in counts}),
+    )
+
+
+def load_beat_coverage(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sales on planned calls, several rows per route. The route name is taken as written."""
+    return conform(raw, layouts.BEAT_COVERAGE, by).select(
+        *by,
+        *ROW_ORDER,
+        "beat",
+        *named(zone_name=clean_text("zone_name"), net=number_or_zero("net")),
+    )
+
+
+def load_pivot(
+    raw: DataFrame, months: Sequence[str] = REPORTING_MONTHS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The rep and product pivot with its blank keys filled down, still one row per pivot row.
+
+    ``by_month`` holds the unique productive calls of ``months`` in order, and ``total`` their sum.
+    """
+    keys, measures = layouts.PIVOT_KEYS, [layouts.pivot_column(month) for month in months]
+    require_columns(raw, layouts.UPC_PIVOT, (*keys, *measures, *ROW_ORDER))
+    cells = raw.selectExpr(*by, *ROW_ORDER, *(f"string({c}) AS {c}" for c in (*keys, *measures)))
+    rows = fill_down(cells, keys).select(
+        *by,
+        *ROW_ORDER,
+        *named(
+            manager=clean_text("manager", UNASSIGNED),
+            rep_code=clean_text("rep_code"),
+            rep=clean_text("rep"),
+            product=clean_text("product"),
+            **{column: number_or_zero(column) for column in measures},
+        ),
+    )
+    return rows.select(
+        *by,
+        *ROW_ORDER,
+        *keys,
+        *named(by_month=f"array({', '.join(measures)})", total=" + ".join(measures)),
+    )
+
+
+def load_upc(
+    raw: DataFrame, months: Sequence[str] = REPORTING_MONTHS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The pivot as a long table: one row per pivot row and month, zeros included."""
+    pairs = ", ".join(f"{literal(month)}, by_month[{i}]" for i, month in enumerate(months))
+    return (
+        load_pivot(raw, months, by)
+        .selectExpr("*", f"stack({len(months)}, {pairs}) AS (period_name, upc)")
+        .select(*by, *ROW_ORDER, "period_name", *layouts.PIVOT_KEYS, "upc")
+    )
+
+
+def clean_visit_lines(raw: DataFrame) -> DataFrame:
+    """Visit lines typed and cleaned one by one, repeats included."""
+    return raw.select(
+        *ROW_ORDER,
+        "visit_id",
+        *named(
+            visit_date=parse_day_first("visit_date"),
+            rep=clean_text("rep"),
+            distributor=clean_text("distributor", UNMAPPED),
+            beat=clean_text("beat"),
+            shop=clean_text("shop"),
+            product=clean_text("product"),
+            units=number_or_zero("units"),
+            net=number_or_zero("net"),
+        ),
+    )
+
+
+def load_visit_lines(raw: DataFrame) -> DataFrame:
+    """Product lines by shop and distributor, without the rows that overlapping pulls repeat.
+
+    Rows are compared before cleaning, so two that differ only by padding both stay.
+    """
+    return clean_visit_lines(distinct_rows(conform(raw, layouts.VISIT_LINES)))

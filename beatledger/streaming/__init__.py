@@ -1,0 +1,6 @@
+"""Structured Streaming jobs that keep stored tables current as exports arrive.
+
+No export is ever too late, so there is no watermark by which Spark could expire state. The state is
+therefore the stored table itself, filed by month, rather than a store on the executors that could
+only grow.
+"""

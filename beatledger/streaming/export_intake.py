@@ -1,0 +1,42 @@
+"""Land order workbooks as they are dropped, each exactly once, with a log of what arrived."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.expressions import named
+from beatledger.operators.relational import align
+from beatledger.plans.concurrent import concurrently
+from beatledger.sinks.store import Change
+from beatledger.sources import drops
+from beatledger.sources.layouts import ORDERS
+from beatledger.sources.sheets import unreadable_files
+from beatledger.streaming.runner import keep_current
+from beatledger.workspace import cached
+
+LINES = "order_lines"
+INTAKE_LOG = "intake_log"
+UNREADABLE = "unreadable_files"
+
+
+def _update(change: Change, files: DataFrame) -> None:
+    if INTAKE_LOG in change:
+        files = files.join(change.read(INTAKE_LOG), "file_path", "left_anti")
+    with cached(files), cached(drops.blocks_of_kind(files, ORDERS)) as blocks:
+        lines, unreadable = drops.stack_order_workbooks(blocks), unreadable_files(blocks)
+        counts = lines.groupBy("file_path").agg(*named(row_count="count(*)", net="sum(net)"))
+        log = align(["file_path"], files.select("file_path", "dropped_at"), counts, unreadable)
+        entries = log.fillna(0).select(
+            "file_path", "dropped_at", *named(readable="problem IS NULL"), "row_count", "net"
+        )
+        tables = {LINES: lines, UNREADABLE: unreadable, INTAKE_LOG: entries}
+        concurrently(change.spark, (partial(change.append, *table) for table in tables.items()))
+
+
+def stream_export_intake(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+    """Append the lines of each order workbook in a stream of files to the store in ``folder``.
+
+    Other files are ignored, and unreadable ones are set aside with the reason. Returns the log.
+    """
+    orders = files.where(f"{drops.KIND} = '{ORDERS.name}'")
+    return keep_current(orders, folder, _update, every).read(INTAKE_LOG)

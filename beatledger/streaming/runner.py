@@ -1,0 +1,62 @@
+"""Read landed exports as a stream and apply each batch to a store exactly once."""
+
+import posixpath
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatledger.sinks.store import Change, Store
+from beatledger.sources import layouts
+from beatledger.sources.landed import LandedExports
+
+Update = Callable[[Change, DataFrame], None]
+
+_LAST_BATCH = "last_batch"
+
+
+def _export_schema(layout: layouts.Layout) -> str:
+    cells = (f"{c} {'BIGINT' if c in layouts.ID_COLUMNS else 'STRING'}" for c in layout.headers)
+    return f"{', '.join(cells)}, src_file STRING, src_row BIGINT"
+
+
+STREAM_SCHEMAS = {
+    layouts.ORDER_LINES.table: _export_schema(layouts.ORDER_LINES),
+    layouts.VISIT_LINES.table: _export_schema(layouts.VISIT_LINES),
+    layouts.EXPORT_FILES: "file_path STRING, dropped_at TIMESTAMP_NTZ, file_bytes BINARY",
+}
+
+
+def read_stream(
+    spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A landed table as a stream of the Parquet files that it has and gains."""
+    folder, name = posixpath.split(LandedExports(spark, source).path(table))
+    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream reads a folder or a pattern; as a pattern, the name also matches a single file.
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
+def keep_current(stream: DataFrame, folder: str, update: Update, every: str | None = None) -> Store:
+    """Apply all that has arrived to the store in ``folder``, carrying on from any earlier run.
+
+    With ``every``, an interval such as ``"5 minutes"``, keep doing so until the query is stopped.
+    A batch's number commits with its effect, so a batch that Spark replays after a stop is skipped.
+    """
+    store = Store(stream.sparkSession, folder)
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        if number > store.notes.get(_LAST_BATCH, -1):
+            with store.change() as change:
+                update(change, batch)
+                change.notes[_LAST_BATCH] = number
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    writer.option("checkpointLocation", store.folder / "progress").start().awaitTermination()
+    if store.version == 0:
+        # Nothing has arrived yet; readers should find empty tables rather than none.
+        with store.change() as change:
+            update(change, store.spark.createDataFrame([], stream.schema))
+    return store

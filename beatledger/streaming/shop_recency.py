@@ -1,0 +1,81 @@
+"""Each shop's recency, value and segment, kept current from overlapping pulls of visit lines."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import year_month
+from beatledger.functions.cells import parse_day_first
+from beatledger.functions.expressions import named
+from beatledger.functions.measures import total
+from beatledger.operators.relational import attach, distinct_rows, lookup, stack
+from beatledger.operators.retention import MONTHLY_BANDS, Bands
+from beatledger.plans.batches import OrderNumbers, months_of
+from beatledger.plans.concurrent import concurrently
+from beatledger.sinks.store import Change
+from beatledger.sources.cleaning import clean_visit_lines, conform
+from beatledger.sources.layouts import VISIT_LINES
+from beatledger.streaming.runner import keep_current
+from beatledger.workspace import checkpointed
+
+SHOPS = "shops"
+SEEN_LINES = "seen_lines"
+
+_MONTH = f"coalesce({year_month(parse_day_first('visit_date'))}, 'Undated')"
+
+
+def _unseen(change: Change, batch: DataFrame) -> DataFrame:
+    """Raw rows that no batch has brought before. A copy has the same date, so the same month."""
+    rows = checkpointed(distinct_rows(batch))
+    if SEEN_LINES not in change:
+        return rows
+    seen = change.read(SEEN_LINES, months_of(rows, _MONTH)).select(*VISIT_LINES.headers)
+    return checkpointed(lookup(rows, seen, *VISIT_LINES.headers, how="left_anti"))
+
+
+def _new_visits(change: Change, lines: DataFrame) -> DataFrame:
+    """The shops' visits that these lines are the first to mention."""
+    visits = lines.where("visit_id IS NOT NULL").select("shop", "visit_id").distinct()
+    if SEEN_LINES not in change:
+        return visits
+    earlier = clean_visit_lines(OrderNumbers.of(lines).within(change.read(SEEN_LINES)))
+    return visits.join(earlier.select(*visits.columns).distinct(), visits.columns, "left_anti")
+
+
+def _update(change: Change, batch: DataFrame, bands: Bands) -> None:
+    fresh = _unseen(change, batch)
+    lines = clean_visit_lines(fresh)
+    history = lines.select("shop", *named(first_date="visit_date", last_date="visit_date"), "net")
+    if SHOPS in change:
+        history = stack(history, change.read(SHOPS).drop("as_of", "seg"))
+    shops = (
+        stack(history, _new_visits(change, lines).selectExpr("shop", "1L AS visits"))
+        .groupBy("shop")
+        .agg(
+            *named(
+                first_date="min(first_date)",
+                last_date="max(last_date)",
+                visits=total("visits"),
+                net="CAST(sum(net) AS DECIMAL(28,4))",
+            )
+        )
+    )
+    dated = attach(shops, history.agg(*named(as_of="max(last_date)")))
+    segmented = dated.select("*", *named(seg=bands.segment()))
+    writes = [
+        partial(change.replace, SHOPS, segmented),
+        partial(change.append, SEEN_LINES, fresh, _MONTH),
+    ]
+    concurrently(change.spark, writes)
+
+
+def stream_shop_recency(
+    raw: DataFrame, folder: str, every: str | None = None, bands: Bands = MONTHLY_BANDS
+) -> DataFrame:
+    """Fold a stream of raw visit lines into the shops stored in ``folder``, and return those.
+
+    A repeated row counts once, however far apart its copies arrive. Segments run back from the
+    latest date seen, so every batch renews them all; until there is a date, no shop is returned.
+    """
+    store = keep_current(conform(raw, VISIT_LINES), folder, partial(_update, bands=bands), every)
+    return store.read(SHOPS).where("as_of IS NOT NULL").drop("as_of")

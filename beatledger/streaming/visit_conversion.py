@@ -1,0 +1,22 @@
+"""Monthly visits, conversion and sales per zone, kept current as order lines arrive."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.plans.incremental import FIGURES, add_to_visits, visit_parts
+from beatledger.sources.cleaning import load_order_lines
+from beatledger.streaming.runner import keep_current
+
+
+def stream_visit_conversion(
+    raw: DataFrame, folder: str, every: str | None = None, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
+    """Fold a stream of raw order lines into the visits stored in ``folder``; return the figures.
+
+    A visit's lines may come in any batches and order, changing its value, its month or its zone.
+    """
+    parts = visit_parts(load_order_lines(raw), "zone_name", months)
+    return keep_current(parts, folder, partial(add_to_visits, by="zone_name"), every).read(FIGURES)
