@@ -35,33 +35,38 @@ def _purchases(lines: DataFrame) -> DataFrame:
     )
 
 
-def _selling_zones(zone_sales: DataFrame, outlets: DataFrame) -> DataFrame:
+def zone_sales(lines: DataFrame) -> DataFrame:
+    """Sales and buying outlets of every zone written on the order lines."""
+    return _purchases(lines).groupBy("zone_name").agg(*named(**_SALES))
+
+
+def sales_cube(lines: DataFrame) -> DataFrame:
+    """Sales and buying outlets per category and zone, and per either one, from one pass.
+
+    A null stands for all categories or all zones, so the rows without a category are
+    ``zone_sales``. The result is small and is read several times, and so is computed at once.
+    """
+    keys = ["category", "zone_name"]
+    per_outlet = _purchases(lines).groupBy(*keys, "outlet_id").agg(*named(net="sum(net)"))
+    sets = [keys, ["category"], ["zone_name"]]
+    return checkpointed(per_outlet.groupingSets(sets, *keys).agg(*named(**_SALES)))
+
+
+def zone_totals(sales: DataFrame, outlets: DataFrame) -> DataFrame:
+    """The ``zone_sales`` of the master's zones that booked value, ranked by outlet base."""
     mapped = value_counts(outlets.where(f"zone_name != '{UNMAPPED}'"), "zone_name")
-    selling = mapped.join(zone_sales.where("booked > 0"), "zone_name")
+    selling = mapped.join(sales.where("booked > 0"), "zone_name")
     ranked = rank_axis(selling, F.desc("n"), "zone_name", name="zone_rank")
     return ranked.select("zone_name", "zone_rank", "net", "outlets")
 
 
-def zone_totals(lines: DataFrame, outlets: DataFrame) -> DataFrame:
-    """The master's zones that booked value, ranked by outlet base, with sales and buying outlets."""
-    return _selling_zones(_purchases(lines).groupBy("zone_name").agg(*named(**_SALES)), outlets)
-
-
-def category_zone_matrix(lines: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Sales, share of the zone and outlet reach of every category in every selling zone.
+def category_zone_matrix(cube: DataFrame, outlets: DataFrame) -> DataFrame:
+    """From ``sales_cube``: sales, share and outlet reach of every category in every selling zone.
 
     Cells without sales are zeros. Category totals include zones that are off the axis. Besides
-    ``MATRIX_COLUMNS`` each row has ``zone_rank``, ``zone_net`` and ``national_net``. The lines are
-    read once: cells, both margins and the grand total come from one cube.
+    ``MATRIX_COLUMNS`` each row has ``zone_rank``, ``zone_net`` and ``national_net``.
     """
-    cube = checkpointed(
-        _purchases(lines)
-        .groupBy("category", "zone_name", "outlet_id")
-        .agg(*named(net="sum(net)"))
-        .groupingSets([["category", "zone_name"], ["category"], ["zone_name"]], "category", "zone_name")
-        .agg(*named(**_SALES))
-    )
-    zones = _selling_zones(cube.where("category IS NULL"), outlets).selectExpr(
+    zones = zone_totals(cube.where("category IS NULL"), outlets).selectExpr(
         "zone_name", "zone_rank", "net AS zone_net"
     )
     categories = cube.where("zone_name IS NULL AND category != ''").select(

@@ -10,7 +10,6 @@ from beatledger.functions.expressions import named
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import best_by
 from beatledger.operators.relational import align, top_n, with_totals
-from beatledger.workspace import checkpointed
 
 # The measures of reach, each with the column whose distinct values it counts.
 _COUNTED = {
@@ -23,22 +22,24 @@ _COUNTED = {
 }
 
 
+def _counts(measures: Sequence[str]) -> dict[str, str]:
+    return {name: f"count(DISTINCT {_COUNTED[name]})" for name in measures}
+
+
 def _reach(lines: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Distinct counts per key.
+    """Distinct counts per key, of things that the lines of a visit share.
 
-    Spark copies every row once per distinct count, so repeated combinations are dropped first.
+    Spark copies every row once per distinct count, so the lines are first reduced to about one per
+    visit.
     """
     combinations = lines.select(*keys, *(_COUNTED[name] for name in measures)).distinct()
-    counts = {name: f"count(DISTINCT {_COUNTED[name]})" for name in measures}
-    return combinations.groupBy(*keys).agg(*named(**counts))
+    return combinations.groupBy(*keys).agg(*named(**_counts(measures)))
 
 
-def _leaders(lines: DataFrame, keys: list[str], listed: int, *reach: str) -> DataFrame:
-    """The keys with the highest sales. Their reach is counted on their own lines only."""
-    sales = lines.groupBy(*keys).agg(*named(net="sum(net)", units="sum(units)"))
-    # At most ``listed`` rows.
-    leaders = F.broadcast(checkpointed(top_n(sales, listed, F.desc("net"), *keys)))
-    return _reach(lines.join(leaders, keys, "left_semi"), keys, *reach).join(leaders, keys)
+def _leaders(lines: DataFrame, keys: Sequence[str], listed: int, *reach: str) -> DataFrame:
+    """The keys with the highest sales, with their reach."""
+    sales = lines.groupBy(*keys).agg(*named(net="sum(net)", units="sum(units)", **_counts(reach)))
+    return top_n(sales, listed, F.desc("net"), *keys)
 
 
 def distributor_scorecard(lines: DataFrame) -> DataFrame:

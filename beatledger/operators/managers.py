@@ -12,13 +12,20 @@ from beatledger.operators.visits import CALLS
 FILTER_KEYS = ("zone_name", "period_name", "manager")
 
 
+def _tallies(pivot: DataFrame) -> DataFrame:
+    """Pivot rows counted per rep and manager, and apart from that per rep and product."""
+    sets = [["rep", "manager"], ["rep", "product"]]
+    return pivot.groupingSets(sets, "rep", "manager", "product").agg(
+        *named(n="count(*)", sold="max(total) > 0")
+    )
+
+
 def rep_manager(pivot: DataFrame) -> DataFrame:
     """Each rep's most frequent manager over their pivot rows, and how many products they sold."""
-    counted = pivot.groupingSets(
-        [["rep", "manager"], ["rep", "product"]], "rep", "manager", "product"
-    ).agg(*named(n="count(*)", sold="max(total) > 0"))
-    return counted.groupBy("rep").agg(
-        *named(manager=best_by("manager", "n"), skus="count(product) FILTER (WHERE sold)")
+    return (
+        _tallies(pivot)
+        .groupBy("rep")
+        .agg(*named(manager=best_by("manager", "n"), skus="count(product) FILTER (WHERE sold)"))
     )
 
 
@@ -52,7 +59,7 @@ def manager_scorecard(scorecard: DataFrame, managers: DataFrame, pivot: DataFram
             )
         )
     )
-    sold = pivot.where("total > 0").select("rep", "product").distinct()
+    sold = _tallies(pivot).where("sold AND product IS NOT NULL").select("rep", "product")
     ranges = (
         lookup(sold, managers, "rep")
         .groupBy("manager")

@@ -17,10 +17,21 @@ def product_lines(lines: DataFrame) -> DataFrame:
         {
             "category": F.expr(label_blank("category", UNCATEGORISED)),
             "division": F.expr(label_blank("division", UNASSIGNED)),
+            "line_count": F.expr("1L"),
         }
     )
 
 
+def condensed(sold: DataFrame) -> DataFrame:
+    """Product lines summed per file and kind of line, keeping the place of the first.
+
+    This small table can stand in for the lines wherever outlets, visits and zones do not matter.
+    """
+    return sold.groupBy("product", "category", "division", "outlet_type", "src_file").agg(
+        *named(src_row="min(src_row)", net="sum(net)", line_count="sum(line_count)")
+    )
+
+
 def purchases(lines: DataFrame) -> DataFrame:
     """Order lines on which a known outlet paid for a product."""
     return lines.where("outlet_id IS NOT NULL AND product != '' AND net > 0")
@@ -40,12 +51,12 @@ def product_categories(sold: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(sold: DataFrame) -> DataFrame:
-    """Category, value, quantity, outlet reach and line count of every product."""
+def product_sales(sold: DataFrame, categories: DataFrame) -> DataFrame:
+    """Value, quantity, outlet reach and line count of every product in ``product_categories``."""
     sales = sold.groupBy("product").agg(
         *named(**_VOLUME, outlets="count(DISTINCT outlet_id)", line_count="count(*)")
     )
-    return product_categories(sold).join(sales, "product")
+    return categories.join(sales, "product")
 
 
 def product_rankings(

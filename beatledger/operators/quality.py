@@ -42,7 +42,7 @@ def data_quality(
     return align(
         [],
         outlets.agg(*master),
-        sold.agg(*named(lines_uncategorised=f"count_if(category = '{UNCATEGORISED}')")),
+        sold.agg(*named(lines_uncategorised=total("line_count", f"category = '{UNCATEGORISED}'"))),
         roster.agg(*named(users_no_designation=f"count_if(designation = '{UNASSIGNED}')")),
         zero_sale_beats(beat_coverage),
         no_sale_visits(visits).agg(*named(reason_blank=f"count_if(reason = '{NOT_RECORDED}')")),

@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
 
 from beatledger.functions.expressions import literals, named
 from beatledger.functions.ordering import ROW_ORDER, from_first_row
@@ -98,9 +97,10 @@ def rank_all(rows: DataFrame, *order: Column | str, name: str = "rank_no") -> Da
     ranges are checkpointed because their bounds come from sampling and must be the same when they
     are counted as when they are numbered.
     """
-    placed = checkpointed(
-        rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ).selectExpr("*", f"shiftright(_id, {_ROW_BITS}) AS _range")
+    ranges = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    if ranges.rdd.getNumPartitions() <= 1:
+        return ranges.selectExpr("* EXCEPT (_id)", f"_id + 1 AS {name}")
+    placed = ranges.selectExpr("*", f"shiftright(_id, {_ROW_BITS}) AS _range")
     offsets = (
         placed.groupBy("_range")
         .agg(*named(_rows="count(*)"))
@@ -150,28 +150,29 @@ def fill_down(
     """Replace each null with the nearest value above it in the same file, column by column.
 
     A file is filled in blocks of rows, in parallel. What a block inherits is worked out from one
-    summary row per block, so no task sees a whole file.
+    summary row per block and put on top of it as a row without a number, so no task sees a whole
+    file.
     """
     blocked = rows.selectExpr("*", f"src_row div {block_rows} AS _block")
-    ends = blocked.groupBy("src_file", "_block").agg(
-        *named(**{c: f"max_by({c}, IF({c} IS NULL, NULL, src_row))" for c in columns})
+    earlier = "ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    inherited = (
+        blocked.groupBy("src_file", "_block")
+        .agg(*named(**{c: f"max_by({c}, IF({c} IS NULL, NULL, src_row))" for c in columns}))
+        .selectExpr(
+            "src_file",
+            "_block",
+            *(f"last({c}, true) OVER (PARTITION BY src_file {earlier}) AS {c}" for c in columns),
+        )
     )
-    earlier = "PARTITION BY src_file ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    inherited = {f"_above_{c}": f"last({c}, true) OVER ({earlier})" for c in columns}
-    above = "PARTITION BY src_file, _block ORDER BY src_row ROWS UNBOUNDED PRECEDING"
-    filled = {c: f"coalesce(last({c}, true) OVER ({above}), _above_{c})" for c in columns}
-    return blocked.join(
-        ends.select("src_file", "_block", *named(**inherited)), ["src_file", "_block"], "left"
-    ).select(*named(**{column: filled.get(column, column) for column in rows.columns}))
+    above = "PARTITION BY src_file, _block ORDER BY src_row NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    filled = [f"last({c}, true) OVER ({above}) AS {c}" if c in columns else c for c in rows.columns]
+    return stack(blocked, inherited).selectExpr(*filled).where("src_row IS NOT NULL")
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Exact decimals, alone or in arrays, as the floating-point numbers that readers expect."""
-    casts = {}
-    for field in rows.schema:
-        kind = field.dataType
-        if isinstance(kind, DecimalType):
-            casts[field.name] = F.expr(f"CAST(`{field.name}` AS DOUBLE)")
-        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, DecimalType):
-            casts[field.name] = F.expr(f"CAST(`{field.name}` AS ARRAY<DOUBLE>)")
-    return rows.withColumns(casts) if casts else rows
+    targets = {"decimal": "DOUBLE", "array<decimal": "ARRAY<DOUBLE>"}
+    casts = {column: targets.get(kind.partition("(")[0]) for column, kind in rows.dtypes}
+    return rows.selectExpr(
+        *(f"CAST(`{c}` AS {to}) AS `{c}`" if to else f"`{c}`" for c, to in casts.items())
+    )

@@ -65,7 +65,7 @@ def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop"
     # Apart from the rest, this count reads two columns and does not triple the wide rows.
     ranges = lines.groupBy(key).agg(*named(skus="count(DISTINCT product)"))
     as_of = lines.agg(*named(as_of="max(visit_date)"))
-    shops = attach(history.join(ranges, key), as_of).where("as_of IS NOT NULL")
+    shops = attach(history.join(ranges, key, "left"), as_of).where("as_of IS NOT NULL")
     return shops.select(
         key,
         "first_date",

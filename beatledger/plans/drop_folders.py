@@ -17,7 +17,7 @@ from beatledger.operators.products import channel_category_sales, product_lines
 from beatledger.operators.quality import NET_TOLERANCE
 from beatledger.operators.relational import align, as_doubles, in_months, lookup
 from beatledger.operators.visits import visit_rollup
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.plans.landing import FAULT, stage_chosen_blocks
 from beatledger.sinks.store import Store
 from beatledger.sources import cleaning, drops, layouts
@@ -35,13 +35,12 @@ _BY = ("folder",)
 _SUMMARIES = f"kind = '{layouts.PERFORMANCE.name}' AND needed AND layout = 'summary'"
 
 
-def _raw(blocks: DataFrame, layout: layouts.Layout) -> DataFrame:
-    kind = next(kind for kind in layouts.REQUIRED_KINDS if kind.layout is layout)
+def _raw(blocks: DataFrame, kind: layouts.ExportKind) -> DataFrame:
     return drops.raw_table(blocks, kind, keep=_BY)
 
 
 def _lines(blocks: DataFrame, months: Sequence[str]) -> DataFrame:
-    return in_months(cleaning.load_order_lines(_raw(blocks, layouts.ORDER_LINES), _BY), months)
+    return in_months(cleaning.load_order_lines(_raw(blocks, layouts.ORDERS), _BY), months)
 
 
 def folder_figures(files: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
@@ -55,13 +54,13 @@ def folder_figures(files: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -
     )
     kpis = headline_kpis(
         visit_rollup(_lines(blocks, months), ["outlet_id"], _BY),
-        cleaning.load_roster(_raw(blocks, layouts.ROSTER), _BY),
-        cleaning.load_outlets(_raw(blocks, layouts.OUTLETS), _BY),
-        cleaning.load_beats(_raw(blocks, layouts.BEATS), _BY),
-        in_months(cleaning.load_productivity(_raw(blocks, layouts.PRODUCTIVITY), _BY), months),
+        cleaning.load_roster(_raw(blocks, layouts.STAFF), _BY),
+        cleaning.load_outlets(_raw(blocks, layouts.OUTLET_MASTER), _BY),
+        cleaning.load_beats(_raw(blocks, layouts.ROUTE_MASTER), _BY),
+        in_months(cleaning.load_productivity(_raw(blocks, layouts.FIELD_DAYS), _BY), months),
         _BY,
     )
-    coverage = cleaning.load_beat_coverage(_raw(blocks, layouts.BEAT_COVERAGE), _BY)
+    coverage = cleaning.load_beat_coverage(_raw(blocks, layouts.ROUTE_SALES), _BY)
     summaries = blocks.where(_SUMMARIES).selectExpr(*_BY, "true AS has_summary")
     figures = {name: f"coalesce({name}, 0)" for name in FOLDER_FIGURES}
     figures["summary_present"] = "has_summary IS TRUE"
@@ -104,7 +103,8 @@ def reconcile_channel_summary(
 
     Folders without a summary are left out; of several summaries, the first by name is checked.
     """
-    blocks = stage_chosen_blocks(files)
+    kinds = (layouts.ORDERS, layouts.OUTLET_MASTER, layouts.PERFORMANCE)
+    blocks = stage_chosen_blocks(files, kinds)
     checked = blocks.where(_SUMMARIES).groupBy(*_BY).agg(*named(file_path="min(file_path)"))
     keys = [*_BY, "channel", "category"]
     stated = (
@@ -112,7 +112,7 @@ def reconcile_channel_summary(
         .groupBy(*keys)
         .agg(*named(summary_net="sum(net)"))
     )
-    outlets = cleaning.load_outlets(_raw(blocks, layouts.OUTLETS), _BY)
+    outlets = cleaning.load_outlets(_raw(blocks, layouts.OUTLET_MASTER), _BY)
     ordered = channel_category_sales(product_lines(_lines(blocks, months)), outlets, _BY)
     counted = lookup(ordered, checked, *_BY, how="left_semi").selectExpr(*keys, "net AS order_net")
     difference = "coalesce(summary_net, 0) - coalesce(order_net, 0)"

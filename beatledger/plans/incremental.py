@@ -11,7 +11,7 @@ from beatledger.functions.ordering import ROW_ORDER, from_first_row
 from beatledger.operators.relational import in_months, stack
 from beatledger.operators.visits import conversion
 from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change, Store
 from beatledger.workspace import checkpointed
 

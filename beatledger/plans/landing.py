@@ -1,6 +1,7 @@
 """Land dropped files as tables, decoding each file once."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from beatledger.errors import MissingColumnError, MissingInputError
 from beatledger.functions.calendar import MONTHS
 from beatledger.functions.expressions import literals, named
 from beatledger.functions.measures import total
-from beatledger.plans.concurrent import concurrently
+from beatledger.operators.relational import value_counts
+from beatledger.parallel import concurrently
 from beatledger.sinks.store import Store
 from beatledger.sources import drops, layouts, sheets
 from beatledger.workspace import cached, staged
 
+log = logging.getLogger(__name__)
+
 ROWS = "rows"
 UNREADABLE = "unreadable_files"
 FILE_COUNTS = "file_counts"
@@ -56,9 +60,11 @@ def land_order_workbooks(files: DataFrame, output: str) -> Store:
     return _land(blocks, output, **{ROWS: drops.stack_order_workbooks, FILE_COUNTS: _file_counts})
 
 
-def stage_chosen_blocks(files: DataFrame) -> DataFrame:
+def stage_chosen_blocks(
+    files: DataFrame, kinds: Sequence[layouts.ExportKind] = layouts.EXPORT_KINDS
+) -> DataFrame:
     """Decode the files that a refresh reads into a table from which each kind reads only its own."""
-    return staged(drops.chosen_blocks(files), "blocks", partition_by="kind")
+    return staged(drops.chosen_blocks(files, kinds), "blocks", partition_by="kind")
 
 
 def _require_exports(files: DataFrame, blocks: DataFrame, folder: str) -> None:
@@ -73,7 +79,7 @@ def _require_exports(files: DataFrame, blocks: DataFrame, folder: str) -> None:
         raise error(f"cannot use {folder}: {'; '.join(sorted(row.fault for row in faults))}")
 
 
-def _headers_found(blocks: DataFrame, known: list[str]) -> set[str]:
+def _headers_found(blocks: DataFrame, known: Iterable[str]) -> set[str]:
     """Those of the known headers that at least one of the files has."""
     found = blocks.where("needed").selectExpr(
         f"explode(array_intersect(header, array({literals(known)}))) AS header"
@@ -82,29 +88,28 @@ def _headers_found(blocks: DataFrame, known: list[str]) -> set[str]:
 
 
 def _present_columns(raw: DataFrame, layout: layouts.Layout, blocks: DataFrame) -> DataFrame:
-    found = _headers_found(blocks, list(layout.headers.values()))
+    found = _headers_found(blocks, layout.headers.values())
     return raw.drop(*(column for column, header in layout.headers.items() if header not in found))
 
 
-def land_drop_folder(spark: SparkSession, folder: str, output: str) -> None:
-    """Turn a real folder of exports into landed tables in ``output``, which must not hold any yet.
-
-    Stops with a named error if a required file, sheet or column is missing. A column that no file
-    has is left out, and so is the table of an optional export that was not dropped.
-    """
-    files = drops.scan_files(spark, folder)
-    blocks = stage_chosen_blocks(files)
-    _require_exports(files, blocks, folder)
-    tables = {
+def _required_tables(blocks: DataFrame) -> dict[str, DataFrame]:
+    return {
         kind.layout.table: _present_columns(
             drops.raw_table(blocks, kind), kind.layout, blocks.where(f"kind = '{kind.name}'")
         )
         for kind in layouts.REQUIRED_KINDS
     }
-    dropped = {row.layout for row in drops.classify_exports(blocks).select("layout").distinct().collect()}
+
+
+def _optional_tables(blocks: DataFrame) -> dict[str, DataFrame]:
+    blocks = blocks.where(f"kind = '{layouts.PERFORMANCE.name}'")
+    dropped = dict(value_counts(drops.classify_exports(blocks), "layout").collect())
+    if unusable := dropped.get("unreadable", 0) + dropped.get("unknown", 0):
+        log.warning("ignoring %d product exports that are unreadable or of no known layout", unusable)
+    tables = {}
     if "upc" in dropped:
         pivots = drops.pivot_blocks(blocks)
-        found = _headers_found(pivots, list(MONTHS))
+        found = _headers_found(pivots, MONTHS)
         tables[layouts.UPC_PIVOT] = drops.raw_pivot(pivots, [m for m in MONTHS if m in found])
     if "sku" in dropped:
         tables[layouts.VISIT_LINES.table] = _present_columns(
@@ -112,6 +117,24 @@ def land_drop_folder(spark: SparkSession, folder: str, output: str) -> None:
         )
     if "summary" in dropped:
         tables[layouts.CHANNEL_SUMMARY] = drops.channel_summaries(blocks)
+    return tables
+
+
+def land_drop_folder(
+    spark: SparkSession, folder: str, output: str, optional_only: bool = False
+) -> None:
+    """Turn a real folder of exports into landed tables in ``output``, which must not hold any yet.
+
+    Unless only the optional exports are wanted, a missing required file, sheet or column stops the
+    job with a named error. A column that no file has is left out, and so is the table of an
+    optional export that was not dropped.
+    """
+    files = drops.scan_files(spark, folder)
+    blocks = stage_chosen_blocks(files, [layouts.PERFORMANCE] if optional_only else layouts.EXPORT_KINDS)
+    tables = _optional_tables(blocks)
+    if not optional_only:
+        _require_exports(files, blocks, folder)
+        tables |= _required_tables(blocks)
     concurrently(
         spark,
         (partial(rows.write.parquet, f"{output}/{name}.parquet") for name, rows in tables.items()),

@@ -8,7 +8,7 @@ from beatledger.functions.calendar import MONTHS
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.relational import lookup, stack
 from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change, Store
 from beatledger.workspace import staged
 

@@ -15,7 +15,7 @@ from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.managers import with_managers
 from beatledger.operators.relational import as_doubles, spine, stack
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.plans.dashboard import dashboard_document
 from beatledger.plans.intake_checks import warn_of_files_without_month, warn_of_overlap
 from beatledger.plans.sections import Build, CoreFigures, core_sections, optional_blocks
@@ -152,7 +152,7 @@ def refresh_report(
     ``label`` names the reporting window on the dashboard. ``only`` limits the report to some core
     sections, to which ``enrich_report`` can add the optional ones later.
     """
-    tables = Tables.read(spark, source, months, reuse=True)
+    tables = Tables.read(spark, source, months, reuse=only is None)
     _check_required_exports(spark, tables)
     core = core_sections(tables)
     if only is None:

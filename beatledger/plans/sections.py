@@ -18,7 +18,7 @@ from beatledger.operators import (
     quality,
     retention,
 )
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.plans.tables import Tables
 from beatledger.sources import layouts
 
@@ -65,15 +65,17 @@ def core_sections(t: Tables) -> dict[str, Build]:
         ),
         "type_coverage": lambda: coverage.type_coverage(t.outlets, t.visits("outlet_id")),
         "zero_sale_beats": lambda: coverage.zero_sale_beats(t.beat_coverage),
-        "zone_totals": lambda: categories.zone_totals(t.lines, t.outlets),
+        "zone_totals": lambda: categories.zone_totals(t.zone_sales, t.outlets),
         "category_tail_rollup": lambda: categories.category_tail_rollup(t.matrix, t.sold),
         "category_whitespace": lambda: categories.category_whitespace(t.matrix),
         "product_rankings": lambda: products.product_rankings(t.product_sales),
-        "catalogue_health": lambda: products.catalogue_health(t.sold),
-        "division_sales": lambda: products.division_sales(t.sold),
-        "category_by_outlet_type": lambda: categories.category_by_outlet_type(t.sold, t.outlets),
+        "catalogue_health": lambda: products.catalogue_health(t.sold_overall),
+        "division_sales": lambda: products.division_sales(t.sold_overall),
+        "category_by_outlet_type": lambda: categories.category_by_outlet_type(
+            t.sold_overall, t.outlets
+        ),
         "data_quality": lambda: quality.data_quality(
-            t.outlets, t.sold, t.roster, t.beat_coverage, t.visits("reason")
+            t.outlets, t.sold_overall, t.roster, t.beat_coverage, t.visits("reason")
         ),
     }
 

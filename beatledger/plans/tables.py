@@ -78,6 +78,11 @@ class Tables:
         """Order lines of the reporting months that name a product."""
         return products.product_lines(self.lines)
 
+    @_table(shared=True)
+    def sold_overall(self) -> DataFrame:
+        """``sold`` for analyses that ignore outlets, visits and zones; condensed if reused."""
+        return products.condensed(self.sold) if self._reuse else self.sold
+
     @_table(shared=True)
     def all_visits(self) -> DataFrame:
         """Visits of the reporting months with every attribute."""
@@ -167,9 +172,19 @@ class Tables:
 
     @_table(shared=True)
     def product_sales(self) -> DataFrame:
-        return products.product_sales(self.sold)
+        return products.product_sales(self.sold, products.product_categories(self.sold_overall))
+
+    @_table()
+    def sales_cube(self) -> DataFrame:
+        return categories.sales_cube(self.lines)
+
+    @_table()
+    def zone_sales(self) -> DataFrame:
+        if self._reuse:
+            return self.sales_cube.where("category IS NULL")
+        return categories.zone_sales(self.lines)
 
     @_table(shared=True)
     def matrix(self) -> DataFrame:
         """The category by zone matrix."""
-        return categories.category_zone_matrix(self.lines, self.outlets)
+        return categories.category_zone_matrix(self.sales_cube, self.outlets)

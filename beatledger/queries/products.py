@@ -11,7 +11,7 @@ from beatledger.sinks.store import save_table
 def zone_totals(spark: SparkSession, source: str) -> DataFrame:
     """The zones that carry sales, ranked by outlet base, with sales and buying outlets."""
     t = Tables.read(spark, source)
-    return as_doubles(categories.zone_totals(t.lines, t.outlets))
+    return as_doubles(categories.zone_totals(t.zone_sales, t.outlets))
 
 
 def category_zone_matrix(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ import json
 import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,14 @@ from pyspark.sql import functions as F
 from beatledger.filesystem import Folder
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.relational import rank_all, stack
+from beatledger.parallel import concurrently
+from beatledger.workspace import checkpointed
 
 PART_RECORDS = 200_000
 
+# Spark plans a query again after each stage, so several small unions beat one wide one.
+_PIECES_PER_PLAN = 8
+
 
 def _inside(container: str) -> str:
     """The JSON text of an array or a struct without its outer brackets. Nulls are written."""
@@ -84,14 +90,19 @@ def document_parts(
     pieces: Sequence[Array | Members], part_records: int = PART_RECORDS
 ) -> DataFrame:
     """The document as ``(part_no, document)``. Pieces of one object must be listed together."""
-    marks = (
-        pieces[0]
-        .rows.sparkSession.range(0, 1, 1, 1)
-        .selectExpr(f"posexplode(array({literals(_punctuation(pieces))})) AS (piece, json)")
+    spark = pieces[0].rows.sparkSession
+    marks = spark.range(0, 1, 1, 1).selectExpr(
+        f"posexplode(array({literals(_punctuation(pieces))})) AS (piece, json)"
     )
-    records = stack(*(piece.fragments(index) for index, piece in enumerate(pieces)))
+
+    def serialise(start: int) -> DataFrame:
+        some = enumerate(pieces[start : start + _PIECES_PER_PLAN], start)
+        return checkpointed(reduce(DataFrame.union, (piece.fragments(n) for n, piece in some)))
+
+    plans = range(0, len(pieces), _PIECES_PER_PLAN)
+    records = concurrently(spark, (partial(serialise, start) for start in plans))
     # Punctuation has no number and so sorts before the records of its piece.
-    placed = rank_all(stack(records, marks), "piece", "number", "text", "json", name="place")
+    placed = rank_all(stack(*records, marks), "piece", "number", "text", "json", name="place")
     # One row per piece.
     starts = F.broadcast(placed.groupBy("piece").agg(*named(start="min(place)")))
     text = nest("place", "IF(place > start + 1, concat(',', json), json)")

@@ -133,22 +133,22 @@ class ExportKind:
 
 
 ORDERS = ExportKind("orders", "Secondary_Order_Dump*.xlsx", ORDER_LINES, stacked=True)
-REQUIRED_KINDS = (
-    ORDERS,
-    ExportKind("outlets", "Outlet_Dump_GeoHierarchy*.xlsx", OUTLETS, sheet="Details"),
-    ExportKind("roster", "*_Users*.csv", ROSTER),
-    ExportKind("beats", "*_Beats*.csv", BEATS),
-    ExportKind(
-        "productivity",
-        "Employee_Productivity_Report*.xlsx",
-        PRODUCTIVITY,
-        sheet="Employee Productivity Report",
-        stacked=True,
-        padded_headers=True,
-    ),
-    ExportKind("coverage", "Beat_Visit_Coverage*.xlsx", BEAT_COVERAGE, sheet="BVCR"),
+OUTLET_MASTER = ExportKind("outlets", "Outlet_Dump_GeoHierarchy*.xlsx", OUTLETS, sheet="Details")
+STAFF = ExportKind("roster", "*_Users*.csv", ROSTER)
+ROUTE_MASTER = ExportKind("beats", "*_Beats*.csv", BEATS)
+FIELD_DAYS = ExportKind(
+    "productivity",
+    "Employee_Productivity_Report*.xlsx",
+    PRODUCTIVITY,
+    sheet="Employee Productivity Report",
+    stacked=True,
+    padded_headers=True,
 )
+ROUTE_SALES = ExportKind("coverage", "Beat_Visit_Coverage*.xlsx", BEAT_COVERAGE, sheet="BVCR")
 PERFORMANCE = ExportKind("performance", "*ProductPerformance*.xlsx", stacked=True)
+
+# A file is of the first kind whose pattern matches its whole name.
+REQUIRED_KINDS = (ORDERS, OUTLET_MASTER, STAFF, ROUTE_MASTER, FIELD_DAYS, ROUTE_SALES)
 EXPORT_KINDS = (*REQUIRED_KINDS, PERFORMANCE)
 
 # The header that tells each layout of product performance export apart; the first match wins.

@@ -10,7 +10,7 @@ from beatledger.functions.ordering import ROW_ORDER
 from beatledger.operators.products import product_lines
 from beatledger.operators.relational import stack
 from beatledger.plans.batches import months_of
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change
 from beatledger.sources.cleaning import load_order_lines
 from beatledger.streaming.runner import keep_current

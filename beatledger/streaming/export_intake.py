@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import named
 from beatledger.operators.relational import align
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change
 from beatledger.sources import drops
 from beatledger.sources.layouts import ORDERS

@@ -11,7 +11,7 @@ from beatledger.functions.measures import total
 from beatledger.operators.relational import attach, distinct_rows, lookup, stack
 from beatledger.operators.retention import MONTHLY_BANDS, Bands
 from beatledger.plans.batches import OrderNumbers, months_of
-from beatledger.plans.concurrent import concurrently
+from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change
 from beatledger.sources.cleaning import clean_visit_lines, conform
 from beatledger.sources.layouts import VISIT_LINES
