@@ -130,8 +130,9 @@ def category_whitespace(
         .select("*", *named(national=quotient("100 * cat_net", "national_net")))
         .where(f"national >= {min_national_share} AND national > share_pct + {min_gap}")
     )
-    # Multiplying before dividing keeps an upside of exactly one half exact.
-    upside = round_even("zone_net * cat_net / national_net - zone_net * share_pct / 100")
+    # Multiplying before dividing keeps a tie exact, for as long as the product fits a decimal.
+    at_par = "coalesce(try_multiply(zone_net, cat_net) / national_net, zone_net * national / 100)"
+    upside = round_even(f"{at_par} - zone_net * share_pct / 100")
     valued = gaps.select("*", *named(upside=upside))
     return top_n(valued, listed, F.desc("upside"), "cat_rank", "zone_rank").select(
         "category",

@@ -29,11 +29,10 @@ def product_reach(sketches: DataFrame) -> DataFrame:
             sketch="hll_union_agg(sketch)",
         )
     )
+    # A sketch that was never merged estimates from the order of its input as well as its registers.
+    estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
     return sketches.unionByName(overall).select(
-        "product",
-        "period_name",
-        "line_count",
-        *named(outlets_estimate="hll_sketch_estimate(sketch)"),
+        "product", "period_name", "line_count", *named(outlets_estimate=estimate)
     )
 
 

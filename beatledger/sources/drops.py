@@ -56,19 +56,21 @@ def _per_kind(values: dict[str, str], otherwise: str = "NULL") -> str:
 
 def scan_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The workbooks and CSV files in a real folder, and with ``recursive`` in those below it."""
-    if not Folder(spark, folder).exists():
+    root = Folder(spark, folder)
+    if not root.exists():
         raise MissingInputError(f"drop folder {folder} does not exist")
-    return (
+    files = (
         spark.read.format("binaryFile")
-        .load(str(folder), pathGlobFilter="*.{xlsx,csv}", recursiveFileLookup=recursive)
-        .select(
-            *named(
-                file_path="path",
-                dropped_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
-                file_bytes="content",
-            )
+        .load(root.path, pathGlobFilter="*.{xlsx,csv}", recursiveFileLookup=recursive)
+        .selectExpr(
+            "path AS file_path",
+            "CAST(modificationTime AS TIMESTAMP_NTZ) AS dropped_at",
+            "content AS file_bytes",
         )
     )
+    if empty := [path for path in root.empty_files(recursive) if path.endswith((".xlsx", ".csv"))]:
+        return stack(files, spine(spark, "file_path", empty).selectExpr("*", "X'' AS file_bytes"))
+    return files
 
 
 def select_exports(files: DataFrame) -> DataFrame:
