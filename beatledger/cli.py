@@ -1,4 +1,4 @@
-"""The command line: ``python -m beatledger COMMAND ...``, or ``spark-submit`` with ``__main__.py``."""
+"""The command line, run as ``python -m beatledger`` or through ``spark-submit``."""
 
 import argparse
 import logging
@@ -35,7 +35,7 @@ _STREAMS = {
 
 def _land(spark: SparkSession, given: Arguments) -> str:
     """Turn a folder of exported workbooks and CSV files into Parquet tables."""
-    landing.land_drop_folder(spark, given.source, given.output)
+    landing.land_drop_folder(spark, given.source, given.output, missing=given.missing)
     return given.output
 
 
@@ -43,7 +43,7 @@ def _landed(spark: SparkSession, given: Arguments, optional_only: bool) -> str:
     if not given.from_files:
         return given.source
     landed = new_folder(spark, "landed")
-    landing.land_drop_folder(spark, given.source, landed, optional_only)
+    landing.land_drop_folder(spark, given.source, landed, optional_only, given.missing)
     return landed
 
 
@@ -102,14 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="beatledger", description="Field-sales analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[SparkSession, Arguments], str]) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable[[SparkSession, Arguments], str]
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("source", help="folder to read")
         added.add_argument("output", help="folder to write")
         added.set_defaults(run=run)
         return added
 
-    command("land", _land)
+    land = command("land", _land)
     refresh = command("refresh", _refresh)
     enrich = command("enrich", _enrich)
     folders = command("refresh-folders", _refresh_folders)
@@ -124,10 +126,14 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (refresh, enrich):
         each.add_argument("--from-files", action="store_true", help="the source holds raw exports")
+    for each in (land, refresh, enrich):
+        each.add_argument("--missing", nargs="+", default=[], help="cell texts that mean no value")
     refresh.add_argument("--label", help="the name of the reporting window on the dashboard")
     export.add_argument("--section", required=True)
     export.add_argument("--search", default="", help="text to find in any text column")
-    export.add_argument("--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"))
+    export.add_argument(
+        "--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE")
+    )
     export.add_argument("--sort-by", metavar="COLUMN")
     export.add_argument("--descending", action="store_true")
     stream.add_argument("--job", required=True, choices=_STREAMS)

@@ -51,10 +51,14 @@ def unwrap_cell(cell: str) -> str:
     return f"regexp_replace({cell}, {literal(_WRAPPED)}, '$1')"
 
 
+def parse_number(cell: str) -> str:
+    """Decimal text as an exact amount, so sums do not depend on partitioning; otherwise null."""
+    return f"IF({cell} RLIKE {literal(_NUMBER)}, try_cast({cell} AS {AMOUNT}), NULL)"
+
+
 def number_or_zero(cell: str) -> str:
-    """Decimal text as an exact amount, so sums do not depend on partitioning; otherwise 0."""
-    number = f"IF({cell} RLIKE {literal(_NUMBER)}, try_cast({cell} AS {AMOUNT}), NULL)"
-    return f"coalesce({number}, CAST(0 AS {AMOUNT}))"
+    """The cell's amount, with 0 for anything that is not a number."""
+    return f"coalesce({parse_number(cell)}, CAST(0 AS {AMOUNT}))"
 
 
 def parse_flag(cell: str) -> str:

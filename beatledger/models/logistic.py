@@ -25,7 +25,9 @@ def fit_probability(examples: DataFrame, features: Mapping[str, str], outcome: s
         return f"{(positive + 1) / (count + 2)}D"
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
     # Reweighted least squares needs only a handful of passes; the penalty weighs as one example.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / count, tol=1e-3).fit(vectors)
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=1 / count, tol=1e-3
+    ).fit(vectors)
     terms = [
         f"{weight:.{_DIGITS}f}D * ({feature})"
         for weight, feature in zip(model.coefficients, features.values())

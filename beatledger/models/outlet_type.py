@@ -43,11 +43,14 @@ def infer_outlet_types(
     )
     buyers = checkpointed(outlets.select("outlet_id", "outlet_type").join(ranges, "outlet_id"))
     # Every outlet also has the item '', which pairs it with every type and carries the prior.
-    items = buyers.selectExpr("* EXCEPT (products)", "explode(array_append(products, '')) AS product")
+    items = buyers.selectExpr(
+        "* EXCEPT (products)", "explode(array_append(products, '')) AS product"
+    )
     catalogue = items.agg(*named(catalogue="count(DISTINCT product) - 1"))
     counts = staged(attach(_type_counts(items), catalogue), "type_counts")
     own = "int(candidate = outlet_type)"
-    prior = f"ln(buyers - {own}) - skus * ln(type_purchases - {own} * skus + {smoothing} * catalogue)"
+    type_size = f"type_purchases - {own} * skus + {smoothing} * catalogue"
+    prior = f"ln(buyers - {own}) - skus * ln({type_size})"
     evidence = f"IF(product = '', {prior}, ln(1 + (buyers - {own}) / {smoothing}D))"
     # Scores are summed in millionths, since integer sums do not depend on their order.
     predicted = (

@@ -10,6 +10,7 @@ from beatledger.models.visit_conversion import TEST_MONTHS, TRAINING_MONTHS
 from beatledger.operators.products import purchases
 from beatledger.operators.relational import (
     densify,
+    flagged,
     in_months,
     lookup,
     rank_axis,
@@ -23,9 +24,10 @@ PRIOR_OUTLETS = 100
 
 def _profiles(bought: DataFrame) -> DataFrame:
     """Each outlet's peer group, its usual type and zone, and the distinct products that it buys."""
+    sets = [["outlet_id", "peers"], ["outlet_id", "product"]]
     return (
         bought.selectExpr("outlet_id", "product", "struct(outlet_type, zone_name) AS peers")
-        .groupingSets([["outlet_id", "peers"], ["outlet_id", "product"]], "outlet_id", "peers", "product")
+        .groupingSets(sets, "outlet_id", "peers", "product")
         .agg(*named(n="count(*)"))
         .groupBy("outlet_id")
         .agg(*named(peers=best_by("peers", "n"), products="collect_list(product)"))
@@ -49,11 +51,12 @@ def _peer_rankings(profiles: DataFrame, prior: float) -> DataFrame:
     in_type = "OVER (PARTITION BY product, peers.outlet_type)"
     national = f"sum(n) {everywhere} / sum(outlets) {everywhere}"
     of_type = f"(sum(n) {in_type} + {prior} * {national}) / (sum(outlets) {in_type} + {prior})"
+    of_peers = f"(n + {prior} * {of_type}) / (outlets + {prior})"
     place = "row_number() OVER (PARTITION BY peers ORDER BY score DESC, product)"
     return (
         grid.join(buyers, ["peers", "product"], "left")
         .fillna({"n": 0})
-        .select("peers", "product", *named(score=f"(n + {prior} * {of_type}) / (outlets + {prior})"))
+        .select("peers", "product", *named(score=of_peers))
         .select("*", *named(place=place))
     )
 
@@ -77,7 +80,7 @@ def sku_recommendations(
     )
     pair = ["outlet_id", "product"]
     owned = profiles.selectExpr("outlet_id", "explode(products) AS product")
-    later = in_months(bought, test_months).selectExpr(*pair, "true AS bought_later").distinct()
+    later = flagged(in_months(bought, test_months), pair, "bought_later")
     return (
         lookup(places, _peer_rankings(profiles, prior), "peers", "place", how="inner")
         .join(owned, pair, "left_anti")

@@ -38,7 +38,8 @@ def _with_odds(visits: DataFrame, records: DataFrame, rate: float) -> DataFrame:
     """Replace each factor by the log odds of its track record up to the visit's month."""
     counts = ["visits", "orders", "early_visits", "early_orders"]
     made, won = (f"coalesce(IF(scored, {n}, early_{n}), 0)" for n in ("visits", "orders"))
-    odds = f"ln({won} + {_PRIOR_VISITS * rate}D) - ln({made} - {won} + {_PRIOR_VISITS * (1 - rate)}D)"
+    prior_won, prior_lost = _PRIOR_VISITS * rate, _PRIOR_VISITS * (1 - rate)
+    odds = f"ln({won} + {prior_won}D) - ln({made} - {won} + {prior_lost}D)"
     for factor in _FACTORS:
         record = records.where(f"{factor} IS NOT NULL").select(factor, *counts)
         visits = lookup(visits, record, factor).selectExpr(
@@ -74,4 +75,6 @@ def visit_conversion(
     )
     features = {factor: f"{factor}_odds" for factor in _FACTORS}
     probability = fit_probability(examples.where("NOT scored"), features, "ordered")
-    return examples.where("scored").select("visit_id", "productive", *named(probability=probability))
+    return examples.where("scored").select(
+        "visit_id", "productive", *named(probability=probability)
+    )

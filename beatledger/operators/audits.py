@@ -1,0 +1,67 @@
+"""What the report's forgiving rules hide: junk read as zero, double counts and misspelt names."""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.cells import clean_text
+from beatledger.functions.expressions import literal, named
+from beatledger.functions.measures import pct, total
+from beatledger.operators.relational import lookup
+from beatledger.operators.visits import CALLS
+
+
+def junk_cells(
+    raw: DataFrame, table: str, parsers: Mapping[str, Callable[[str], str]]
+) -> DataFrame:
+    """Per typed column of a raw table: its cells, the blank ones and those its parser refuses.
+
+    Loading turns both kinds into 0 or null without a word, so a changed export format shows only
+    here. ``example`` is the smallest refused text.
+    """
+    counts = []
+    for column, parse in parsers.items():
+        blank = f"{clean_text(column)} = ''"
+        junk = f"IF({parse(column)} IS NULL AND NOT {blank}, {column}, NULL)"
+        counts.append(
+            f"struct({literal(column)} AS column_name, count(*) AS cells,"
+            f" count_if({blank}) AS blank, count({junk}) AS junk, min({junk}) AS example)"
+        )
+    per_column = raw.agg(*named(counts=f"array({', '.join(counts)})"))
+    return per_column.selectExpr(f"{literal(table)} AS table_name", "inline(counts)")
+
+
+def overlap_inflation(lines: DataFrame) -> DataFrame:
+    """Per month, how much of the visits' value is on lines that a later pull brought again.
+
+    This is the amount by which a refresh from merged exports would come out lower.
+    """
+    copies = (
+        lines.where("visit_id IS NOT NULL")
+        .groupBy("visit_id", "src_file", "period_name")
+        .agg(*named(net="sum(net)"))
+    )
+    repulled = (
+        copies.groupBy("visit_id")
+        .agg(*named(latest_file="max(src_file)", n="count(net)"))
+        .where("n > 1")
+    )
+    stale = "src_file < latest_file"
+    sums = named(
+        net="sum(net)", stale_copies=f"count_if({stale})", stale_net=total("net", where=stale)
+    )
+    months = lookup(copies, repulled, "visit_id").groupBy("period_name").agg(*sums)
+    return months.select("*", *named(stale_pct=pct("stale_net", "net")))
+
+
+def unmatched_rep_names(visits: DataFrame, productivity: DataFrame) -> DataFrame:
+    """Reps with visits whose name the productivity export lacks, so that they get no field days.
+
+    Visits need ``rep``. ``likely_name`` is the smallest name there that differs only in letter case
+    or spacing, if there is one.
+    """
+    spelling = named(spelling=r"regexp_replace(lower(rep), r'(?U)\s+', '')")
+    known = productivity.select("rep").distinct()
+    likely = known.groupBy(*spelling).agg(*named(likely_name="min(rep)"))
+    unknown = visits.groupBy("rep").agg(*named(**CALLS)).join(known, "rep", "left_anti")
+    return lookup(unknown.select("*", *spelling), likely, "spelling").drop("spelling")

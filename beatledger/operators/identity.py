@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import named
-from beatledger.operators.relational import lookup
+from beatledger.operators.relational import lookup, stack
 from beatledger.workspace import checkpointed
 
 
@@ -49,15 +49,15 @@ def _links(visit_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
     """
     names = visit_lines.where("shop != ''").select("visit_id", "shop")
     ids = order_lines.where("outlet_id IS NOT NULL").select("visit_id", "outlet_id")
-    names, ids = (side.where("visit_id IS NOT NULL").distinct() for side in (names, ids))
-    first_id = ids.groupBy("visit_id").agg(*named(outlet_id="min(outlet_id)"))
-    first_name = names.groupBy("visit_id").agg(*named(shop="min(shop)"))
-    return (
-        lookup(names, first_id, "visit_id", how="inner")
-        .unionByName(lookup(ids, first_name, "visit_id", how="inner"))
-        .select("shop", "outlet_id")
-        .distinct()
+    mentions = stack(names, ids).where("visit_id IS NOT NULL").distinct()
+    # Counting keeps the distinct step in this branch, so both branches read the same shuffle.
+    firsts = (
+        mentions.groupBy("visit_id")
+        .agg(*named(first_name="min(shop)", first_id="min(outlet_id)", n="count(*)"))
+        .where("n > 1 AND first_name IS NOT NULL AND first_id IS NOT NULL")
     )
+    pair = named(shop="coalesce(shop, first_name)", outlet_id="coalesce(outlet_id, first_id)")
+    return lookup(mentions, firsts, "visit_id", how="inner").select(*pair).distinct()
 
 
 def outlet_identity_groups(visit_lines: DataFrame, order_lines: DataFrame) -> DataFrame:

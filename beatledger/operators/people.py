@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from beatledger.functions.calendar import year_month
 from beatledger.functions.cells import UNASSIGNED, label_blank
 from beatledger.functions.expressions import named
-from beatledger.functions.measures import pct, ratio
+from beatledger.functions.measures import pct, ratio, total
 from beatledger.operators.relational import attach, breakdowns, lookup, stack, top_n, value_counts
-from beatledger.operators.visits import conversion
+from beatledger.operators.visits import CALLS
 
 
 def headcount_arc(productivity: DataFrame, has_status: bool = True) -> DataFrame:
@@ -44,7 +44,9 @@ def roster_breakdown(roster: DataFrame, regions: int = 14) -> DataFrame:
 
 def joiners_by_month(roster: DataFrame, months: int = 14) -> DataFrame:
     """How many people joined in each of the latest months in which anyone did."""
-    joined = roster.where("joined_ts IS NOT NULL").select(*named(join_month=year_month("joined_ts")))
+    joined = roster.where("joined_ts IS NOT NULL").select(
+        *named(join_month=year_month("joined_ts"))
+    )
     return value_counts(joined, "join_month").orderBy(F.desc("join_month")).limit(months)
 
 
@@ -52,13 +54,21 @@ def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
     """Visits, conversion, sales and output per field day of every rep who made a visit.
 
     Visits need ``rep``, ``zone_name``, ``rep_level`` and ``outlet_id``. Zone and level are those of
-    the rep's lowest order number; ids held as text are compared as numbers where they are numbers.
+    the rep's lowest order number.
     """
-    scores = conversion(
-        visits,
-        "rep",
-        outlets="count(DISTINCT outlet_id)",
-        earliest="min(struct(try_cast(visit_id AS BIGINT) AS n, visit_id, zone_name, rep_level))",
+    # Visits are first summed per outlet and, apart from that, per posting. That is a hash
+    # aggregate, whereas carrying text through a distinct count would make Spark sort every visit.
+    posting = ["rep", "zone_name", "rep_level"]
+    tallies = visits.groupingSets([posting, ["rep", "outlet_id"]], *posting, "outlet_id").agg(
+        *named(**CALLS, number="min(try_cast(visit_id AS BIGINT))", visit_id="min(visit_id)")
+    )
+    posted = "zone_name IS NOT NULL"
+    scores = tallies.groupBy("rep").agg(
+        *named(
+            **{name: total(name, where=posted) for name in CALLS},
+            outlets="count(outlet_id)",
+            earliest=f"min(IF({posted}, struct(number, visit_id, zone_name, rep_level), NULL))",
+        )
     )
     field_days = productivity.groupBy("rep").agg(*named(present_days="sum(present_days)"))
     worked = "greatest(present_days, 0)"
@@ -68,7 +78,7 @@ def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
         *named(rep_level=label_blank("earliest.rep_level", UNASSIGNED)),
         "tc",
         "pc",
-        "conv",
+        *named(conv=pct("pc", "tc")),
         "net",
         *named(
             present_days="coalesce(present_days, 0)",

@@ -1,5 +1,7 @@
 """What sells: products, divisions and channels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def division_sales(sold: DataFrame) -> DataFrame:
 
 
 def channel_category_sales(
-    sold: DataFrame, outlets: DataFrame, by: tuple[str, ...] = ()
+    sold: DataFrame, outlets: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Sales by the outlet's channel in the master and by category; unknown outlets are unmapped.
 

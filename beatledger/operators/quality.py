@@ -3,6 +3,8 @@
 A failed check is a row in a result, never an error.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from beatledger.functions.calendar import month_name
@@ -11,7 +13,7 @@ from beatledger.functions.expressions import first_match, named
 from beatledger.functions.measures import pct, rates_agree, total
 from beatledger.operators.coverage import zero_sale_beats
 from beatledger.operators.no_sale import no_sale_visits
-from beatledger.operators.relational import align, attach, in_months
+from beatledger.operators.relational import align, attach, flagged, in_months
 from beatledger.operators.visits import CALLS
 
 # How far two counts of the same thing may lie apart: in currency units, and in percentage points.
@@ -86,7 +88,8 @@ def reconcile_totals(
         f"coalesce(try_divide(double(100 * {prefix}pc), double({prefix}tc)), 0)"
         for prefix in ("", "reported_")
     )
-    net = f"double(net), double(line_net), double(net - line_net), abs(net - line_net) < {net_tolerance}"
+    gap = "net - line_net"
+    net = f"double(net), double(line_net), double({gap}), abs({gap}) < {net_tolerance}"
     conversion = f"{ours}, {theirs}, {ours} - {theirs}, {_conversions_agree(points)}"
     return figures.selectExpr(
         f"stack(2, 'net', {net}, 'conversion', {conversion}) AS (check_name, lhs, rhs, diff, ok)"
@@ -114,7 +117,7 @@ def reconcile_rep_months(
     return sides.select("*", *named(verdict=verdict))
 
 
-def reconcile_upc(visit_lines: DataFrame, upc: DataFrame, months: tuple[str, ...]) -> DataFrame:
+def reconcile_upc(visit_lines: DataFrame, upc: DataFrame, months: Sequence[str]) -> DataFrame:
     """Where unique productive calls recounted from visit lines differ from the long pivot."""
     keys = ["rep", "product", "period_name"]
     bought = visit_lines.where("net > 0").select(
@@ -134,16 +137,12 @@ def export_scope(visits: DataFrame, pivot: DataFrame, visit_lines: DataFrame) ->
     Those exports are often pulled with a filter on position, which makes every section built on
     them narrower than it looks. Visits need ``rep`` and ``zone_name``.
     """
-
-    def flagged(rows: DataFrame, key: str, flag: str) -> DataFrame:
-        return rows.select(key).distinct().selectExpr(key, f"true AS {flag}")
-
     return (
-        visits.join(flagged(visit_lines, "visit_id", "covered"), "visit_id", "left")
+        visits.join(flagged(visit_lines, ["visit_id"], "covered"), "visit_id", "left")
         .groupBy("zone_name", "rep")
         .agg(*named(net="sum(net)", net_covered=total("net", where="covered")))
-        .join(flagged(pivot, "rep", "in_pivot"), "rep", "left")
-        .join(flagged(visit_lines, "rep", "in_lines"), "rep", "left")
+        .join(flagged(pivot, ["rep"], "in_pivot"), "rep", "left")
+        .join(flagged(visit_lines, ["rep"], "in_lines"), "rep", "left")
         .groupBy("zone_name")
         .agg(
             *named(

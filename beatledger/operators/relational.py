@@ -70,6 +70,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
 
+def flagged(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """The distinct keys with a true ``flag``, which a left join turns into a membership test."""
+    return rows.select(*keys).distinct().selectExpr("*", f"true AS {flag}")
+
+
 def densify(rows: DataFrame, axis: DataFrame, rank: str) -> DataFrame:
     """Repeat each row for every entry of an axis whose column ``rank`` runs from 1 without gaps."""
     slots = (

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from beatledger.functions.calendar import date_label
 from beatledger.functions.expressions import first_match, named
 from beatledger.functions.measures import pct, ratio, round_even, total
-from beatledger.functions.ordering import from_last_row
-from beatledger.operators.relational import attach, lookup, rank_all, spine, stack
+from beatledger.functions.ordering import ORDER_NUMBER, from_last_row
+from beatledger.operators.relational import attach, flagged, lookup, rank_all, spine, stack
 from beatledger.workspace import checkpointed
 
 SEGMENTS = ("Active", "New", "At risk", "Churned")
@@ -174,11 +174,12 @@ def segment_migration(lines: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFra
         ),
     )
     covered = "filter(snapshots, day -> day >= last_date AND (day < next_order) IS NOT FALSE)"
+    previous = "lag(seg, 1, 'Unseen') OVER (PARTITION BY shop ORDER BY as_of)"
     return (
         attach(standing, snapshots)
         .select("*", *named(as_of=f"explode({covered})"))
         .select("*", *named(seg=bands.segment()))
-        .select("*", *named(prev_seg="lag(seg, 1, 'Unseen') OVER (PARTITION BY shop ORDER BY as_of)"))
+        .select("*", *named(prev_seg=previous))
         .groupBy("as_of", "prev_seg", "seg")
         .agg(*named(shops="count(*)", net="sum(net)"))
     )
@@ -216,20 +217,22 @@ def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataF
     Visits need ``outlet_id`` and ``order_ts``. A shop's outlet is that of its highest order number.
     """
     named_shops = lines.where("visit_id IS NOT NULL").select("visit_id", "shop").distinct()
-    matched = checkpointed(
-        lookup(named_shops, visits.where("outlet_id IS NOT NULL"), "visit_id", how="right")
-        .where("shop IS NOT NULL OR (productive AND order_ts IS NOT NULL)")
-        .select("shop", "visit_id", "outlet_id", "order_ts", "net")
+    exported = flagged(named_shops, ["visit_id"], "exported")
+    relevant = checkpointed(
+        visits.where("outlet_id IS NOT NULL")
+        .join(exported, "visit_id", "left")
+        .where("exported OR (productive AND order_ts IS NOT NULL)")
+        .select("visit_id", "outlet_id", "order_ts", "net", "exported")
     )
     outlets = (
-        matched.where("shop != ''")
+        lookup(named_shops, relevant.where("exported"), "visit_id", how="inner")
         .groupBy("shop")
-        .agg(*named(outlet_id="max_by(outlet_id, visit_id)"))
+        .agg(*named(outlet_id=f"max_by(outlet_id, {ORDER_NUMBER})"))
     )
     quiet = checkpointed(
-        shops.where(f"{LAPSED} AND last_date IS NOT NULL")
+        shops.where(f"{LAPSED} AND shop != '' AND last_date IS NOT NULL")
         .join(outlets, "shop")
         .select("shop", "outlet_id", "seg", "last_date")
     )
-    missed = _orders_after(matched.where("shop IS NULL"), quiet).where("missed_orders > 0")
+    missed = _orders_after(relevant.where("exported IS NULL"), quiet).where("missed_orders > 0")
     return lookup(quiet, missed, "outlet_id", "last_date", how="inner")

@@ -56,10 +56,10 @@ def visit_rollup(
     )
 
 
-def conversion(visits: DataFrame, *keys: str, **measures: str) -> DataFrame:
+def conversion(visits: DataFrame, *keys: str) -> DataFrame:
     """Visits ``tc``, productive visits ``pc``, their share ``conv`` and sales ``net`` per key."""
-    counted = visits.groupBy(*keys).agg(*named(**CALLS, **measures))
-    return counted.selectExpr(*keys, "tc", "pc", f"{pct('pc', 'tc')} AS conv", "net", *measures)
+    counted = visits.groupBy(*keys).agg(*named(**CALLS))
+    return counted.selectExpr(*keys, "tc", "pc", f"{pct('pc', 'tc')} AS conv", "net")
 
 
 def national_net(lines: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_ACTIONS = 8
+# Enough for every section of the report, since most of them start by waiting for a shared table.
+CONCURRENT_ACTIONS = 48
 
 Result = TypeVar("Result")
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results in order. If any action fails, the others finish and the first error is raised."""
+    """The results in order. If an action fails, its error is raised once the others end."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

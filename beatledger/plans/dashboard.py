@@ -137,7 +137,9 @@ def _category() -> list[_Figures | _Rows]:
         _Rows("category.whitespace", "category_whitespace", gap),
         _Rows("category.top_products", "product_rankings", product, where="list_name = 'top'"),
         _Rows("category.tail_products", "product_rankings", product, where="list_name = 'tail'"),
-        _Rows("category.all_products", "product_rankings", product, where="list_name = 'catalogue'"),
+        _Rows(
+            "category.all_products", "product_rankings", product, where="list_name = 'catalogue'"
+        ),
         _Rows("category.divisions", "division_sales", "struct(division AS name, net)"),
         _Rows("category.cat_by_type", grid, by_type, "cat_rank", per=("cat_rank", "category")),
         _Rows("category.types", grid, "outlet_type", "type_rank", per=types),
@@ -147,7 +149,8 @@ def _category() -> list[_Figures | _Rows]:
 
 def _quality(summary_present: bool) -> list[_Figures | _Rows]:
     flag = ", true AS channel_check" if summary_present else ""
-    return [_Figures("quality", "data_quality", f"* EXCEPT (mt_outlets), mt_outlets AS no_mt{flag}")]
+    gaps = f"* EXCEPT (mt_outlets), mt_outlets AS no_mt{flag}"
+    return [_Figures("quality", "data_quality", gaps)]
 
 
 def _assortment(month: str) -> list[_Figures | _Rows]:

@@ -5,7 +5,6 @@ number of Spark jobs does not grow with the number of folders.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +14,13 @@ from beatledger.operators.coverage import zero_sale_beats
 from beatledger.operators.overview import headline_kpis
 from beatledger.operators.products import channel_category_sales, product_lines
 from beatledger.operators.quality import NET_TOLERANCE
-from beatledger.operators.relational import align, as_doubles, in_months, lookup
+from beatledger.operators.relational import align, as_doubles, in_months, lookup, stack
 from beatledger.operators.visits import visit_rollup
-from beatledger.parallel import concurrently
 from beatledger.plans.landing import FAULT, stage_chosen_blocks
 from beatledger.sinks.store import Store
 from beatledger.sources import cleaning, drops, layouts
 
-FOLDERS = "folders"
+ACCEPTED = "accepted_folders"
 REJECTED = "rejected_folders"
 FIGURES = "figures.json"
 
@@ -43,15 +41,18 @@ def _lines(blocks: DataFrame, months: Sequence[str]) -> DataFrame:
     return in_months(cleaning.load_order_lines(_raw(blocks, layouts.ORDERS), _BY), months)
 
 
-def folder_figures(files: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
-    """One row per folder: its headline figures if it is ``accepted``, otherwise the ``reason``."""
-    blocks = stage_chosen_blocks(files)
-    faults = f"sort_array(collect_list(IF(verdict = 'ok', NULL, {FAULT})))"
-    verdicts = (
+def rejected_folders(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The folders that lack a required file, sheet or header, each with every ``reason``."""
+    return (
         drops.check_export_headers(files, blocks)
+        .where("verdict != 'ok'")
         .groupBy(*_BY)
-        .agg(*named(reason=f"nullif(array_join({faults}, '; '), '')"))
+        .agg(*named(reason=f"array_join(sort_array(collect_list({FAULT})), '; ')"))
     )
+
+
+def folder_figures(blocks: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
+    """The headline figures of each folder among the blocks."""
     kpis = headline_kpis(
         visit_rollup(_lines(blocks, months), ["outlet_id"], _BY),
         cleaning.load_roster(_raw(blocks, layouts.STAFF), _BY),
@@ -61,41 +62,37 @@ def folder_figures(files: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -
         _BY,
     )
     coverage = cleaning.load_beat_coverage(_raw(blocks, layouts.ROUTE_SALES), _BY)
-    summaries = blocks.where(_SUMMARIES).selectExpr(*_BY, "true AS has_summary")
-    figures = {name: f"coalesce({name}, 0)" for name in FOLDER_FIGURES}
-    figures["summary_present"] = "has_summary IS TRUE"
-    return align(_BY, verdicts, kpis, zero_sale_beats(coverage, _BY), summaries).select(
-        *_BY,
-        *named(
-            accepted="reason IS NULL",
-            **{name: f"IF(reason IS NULL, {value}, NULL)" for name, value in figures.items()},
-        ),
-        "reason",
-    )
+    folders = blocks.groupBy(*_BY).agg(*named(summary_present=f"count_if({_SUMMARIES}) > 0"))
+    figures = align(_BY, folders, kpis, zero_sale_beats(coverage, _BY))
+    return figures.select(*_BY, *FOLDER_FIGURES, "summary_present").fillna(0)
 
 
 def refresh_drop_folders(
     files: DataFrame, output: str, months: Sequence[str] = REPORTING_MONTHS
 ) -> Store:
-    """Publish every folder's figures in ``output``, in place of the earlier ones.
+    """Check every folder, then publish the figures of the sound ones in place of earlier ones.
 
-    The store holds a table of all folders, a table of the rejected ones with their reasons, and
-    one JSON record per accepted folder.
+    The store in ``output`` holds the rejected folders with their reasons, and the figures of the
+    others both as a table and as one JSON record per folder.
     """
+    blocks = stage_chosen_blocks(files)
     store = Store(files.sparkSession, output)
     with store.change(from_scratch=True) as change:
-        change.replace(FOLDERS, as_doubles(folder_figures(files, months)))
-        folders = change.read(FOLDERS)
-        rejected = folders.where("NOT accepted").select("folder", "reason")
-        accepted = folders.where("accepted").drop("accepted", "reason")
-        writes = [
-            partial(change.replace, REJECTED, rejected),
-            partial(accepted.write.json, change.replace_file(FIGURES)),
-        ]
-        concurrently(store.spark, writes)
+        change.replace(REJECTED, rejected_folders(files, blocks))
+        sound = lookup(blocks, change.read(REJECTED), *_BY, how="left_anti")
+        change.replace(ACCEPTED, as_doubles(folder_figures(sound, months)))
+        change.read(ACCEPTED).write.json(change.replace_file(FIGURES))
     return store
 
 
+def folder_outcomes(store: Store) -> DataFrame:
+    """Every folder of a refresh and whether it was ``accepted``; a rejected one has no figures."""
+    return stack(
+        store.read(REJECTED).selectExpr(*_BY, "false AS accepted"),
+        store.read(ACCEPTED).selectExpr("*", "true AS accepted"),
+    )
+
+
 def reconcile_channel_summary(
     files: DataFrame, months: Sequence[str] = REPORTING_MONTHS, tolerance: float = NET_TOLERANCE
 ) -> DataFrame:

@@ -20,8 +20,11 @@ def warn_of_overlap(order_lines: DataFrame) -> DataFrame:
     return overlap
 
 
-def warn_of_files_without_month(productivity: DataFrame) -> None:
-    """Log the productivity files whose name gives no month."""
+def warn_of_files_without_month(productivity: DataFrame) -> DataFrame:
+    """Log the productivity files whose name gives no month, and return them."""
     files = files_without_month(productivity)
-    if names := [row.src_file for row in files.orderBy("src_file").take(NAMED_IN_LOG)]:
-        log.warning("%d productivity files name no month, such as %s", files.count(), names)
+    names = [row.src_file for row in files.orderBy("src_file").take(NAMED_IN_LOG)]
+    if not names:
+        return files.limit(0)
+    log.warning("%d productivity files name no month, such as %s", files.count(), names)
+    return files

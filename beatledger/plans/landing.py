@@ -63,7 +63,7 @@ def land_order_workbooks(files: DataFrame, output: str) -> Store:
 def stage_chosen_blocks(
     files: DataFrame, kinds: Sequence[layouts.ExportKind] = layouts.EXPORT_KINDS
 ) -> DataFrame:
-    """Decode the files that a refresh reads into a table from which each kind reads only its own."""
+    """Decode the files that a refresh reads into a table that is partitioned by kind."""
     return staged(drops.chosen_blocks(files, kinds), "blocks", partition_by="kind")
 
 
@@ -105,7 +105,9 @@ def _optional_tables(blocks: DataFrame) -> dict[str, DataFrame]:
     blocks = blocks.where(f"kind = '{layouts.PERFORMANCE.name}'")
     dropped = dict(value_counts(drops.classify_exports(blocks), "layout").collect())
     if unusable := dropped.get("unreadable", 0) + dropped.get("unknown", 0):
-        log.warning("ignoring %d product exports that are unreadable or of no known layout", unusable)
+        log.warning(
+            "ignoring %d product exports that are unreadable or of no known layout", unusable
+        )
     tables = {}
     if "upc" in dropped:
         pivots = drops.pivot_blocks(blocks)
@@ -121,20 +123,28 @@ def _optional_tables(blocks: DataFrame) -> dict[str, DataFrame]:
 
 
 def land_drop_folder(
-    spark: SparkSession, folder: str, output: str, optional_only: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    optional_only: bool = False,
+    missing: Sequence[str] = (),
 ) -> None:
     """Turn a real folder of exports into landed tables in ``output``, which must not hold any yet.
 
     Unless only the optional exports are wanted, a missing required file, sheet or column stops the
     job with a named error. A column that no file has is left out, and so is the table of an
-    optional export that was not dropped.
+    optional export that was not dropped. Cells equal to a text in ``missing``, such as ``NA``, land
+    as null.
     """
     files = drops.scan_files(spark, folder)
-    blocks = stage_chosen_blocks(files, [layouts.PERFORMANCE] if optional_only else layouts.EXPORT_KINDS)
+    kinds = [layouts.PERFORMANCE] if optional_only else layouts.EXPORT_KINDS
+    blocks = stage_chosen_blocks(files, kinds)
     tables = _optional_tables(blocks)
     if not optional_only:
         _require_exports(files, blocks, folder)
         tables |= _required_tables(blocks)
+    if missing:
+        tables = {name: rows.replace(list(missing), None) for name, rows in tables.items()}
     concurrently(
         spark,
         (partial(rows.write.parquet, f"{output}/{name}.parquet") for name, rows in tables.items()),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from beatledger.functions.calendar import MONTHS
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.relational import lookup, stack
-from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
 from beatledger.parallel import concurrently
+from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
 from beatledger.sinks.store import Change, Store
 from beatledger.workspace import staged
 
@@ -18,32 +18,28 @@ _MONTH = f"IF(period_name IN ({literals(MONTHS)}), period_name, 'Other')"
 _COPY = ("visit_id", "src_file")
 
 
-def _copies(lines: DataFrame, stored_in: str) -> DataFrame:
-    return lines.where("visit_id IS NOT NULL").select(*_COPY, *named(stored_in=stored_in))
-
-
-def _superseded(change: Change, fresh: DataFrame) -> DataFrame:
-    """The copies of visits, stored or new, that a later file replaces.
+def _superseded(change: Change, arrived: DataFrame) -> DataFrame:
+    """The copies of visits, stored or newly ``arrived``, that a later file replaces.
 
     These are few, and written out so that Spark knows it: it can then drop their lines without
     shuffling the others.
     """
-    copies = _copies(fresh, "string(NULL)")
+    copies = arrived.where("visit_id IS NOT NULL").selectExpr(*_COPY, "string(NULL) AS stored_in")
     if LINES in change:
-        stored = OrderNumbers.of(fresh).within(change.read(LINES))
-        copies = stack(copies, _copies(stored, _MONTH))
-    copies = copies.distinct()
-    latest = (
+        stored = OrderNumbers.of(arrived).within(change.read(LINES))
+        pulled_again = lookup(stored, copies.select("visit_id"), "visit_id", how="left_semi")
+        copies = stack(copies, pulled_again.select(*_COPY, *named(stored_in=_MONTH)).distinct())
+    contested = (
         copies.groupBy("visit_id")
-        .agg(*named(latest_file="max(src_file)", first_file="min(src_file)"))
-        .where("first_file < latest_file")
+        .agg(*named(latest_file="max(src_file)", n="count(*)"))
+        .where("n > 1")
     )
-    older = lookup(copies, latest, "visit_id", how="inner").where("src_file < latest_file")
+    older = lookup(copies, contested, "visit_id", how="inner").where("src_file < latest_file")
     return staged(older.select(*_COPY, "stored_in"), "superseded")
 
 
-def _upsert(change: Change, fresh: DataFrame) -> None:
-    superseded = _superseded(change, fresh)
+def _upsert(change: Change, fresh: DataFrame, arrived: DataFrame) -> None:
+    superseded = _superseded(change, arrived)
     lines, rewritten = fresh, set()
     if LINES in change:
         rewritten = months_of(superseded, "stored_in")
@@ -61,4 +57,6 @@ def merge_order_exports(store: Store, order_lines: DataFrame) -> None:
     """
     with store.change() as change:
         fresh = unapplied(change, order_lines)
-        concurrently(store.spark, (partial(step, change, fresh) for step in (_upsert, mark_applied)))
+        arrived = staged(fresh.select(*_COPY).distinct(), "arrived")
+        writes = [partial(_upsert, change, fresh, arrived), partial(mark_applied, change, arrived)]
+        concurrently(store.spark, writes)

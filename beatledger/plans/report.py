@@ -147,7 +147,7 @@ def refresh_report(
     label: str | None = None,
     only: Collection[str] | None = None,
 ) -> Report:
-    """Compute the report from the exports landed in ``source``; it replaces all that ``output`` had.
+    """Compute the report from the exports landed in ``source``, replacing the one in ``output``.
 
     ``label`` names the reporting window on the dashboard. ``only`` limits the report to some core
     sections, to which ``enrich_report`` can add the optional ones later.

@@ -60,7 +60,7 @@ def refresh_drop_folders(spark: SparkSession, source: str, output: str | None =
     """Publish and return the headline figures of every drop folder, straight from its files."""
     output = output or new_folder(spark, "drop_folders")
     store = drop_folders.refresh_drop_folders(_files(spark, source), output)
-    return store.read(drop_folders.FOLDERS).drop("reason")
+    return drop_folders.folder_outcomes(store)
 
 
 def reconcile_channel_summary(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.plans.intake_checks import warn_of_files_without_month
 from beatledger.plans.tables import Tables
-from beatledger.sinks.store import save_table
+from beatledger.sinks.store import Store, save_table
+from beatledger.workspace import new_folder
 
 
 def load_order_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -28,10 +29,16 @@ def load_beats(spark: SparkSession, source: str, output: str | None = None) -> D
 
 
 def load_productivity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Calls and field days, tagged with the month in the file name; files without one are logged."""
-    rows = save_table(Tables.read(spark, source).all_productivity, "productivity", output)
-    warn_of_files_without_month(rows)
-    return rows
+    """Calls and field days, tagged with the month in the file name.
+
+    Files whose name gives no month are logged, and listed in the table ``files_without_month``.
+    """
+    store = Store(spark, output or new_folder(spark, "productivity"))
+    with store.change() as change:
+        change.replace("productivity", Tables.read(spark, source).all_productivity)
+        undated = warn_of_files_without_month(change.read("productivity"))
+        change.replace("files_without_month", undated)
+    return store.read("productivity")
 
 
 def load_beat_coverage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

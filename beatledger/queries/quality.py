@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.operators import quality
-from beatledger.operators.relational import as_doubles
+from beatledger.functions.cells import parse_day_first, parse_number, parse_time
+from beatledger.operators import audits, quality
+from beatledger.operators.relational import as_doubles, stack
 from beatledger.plans.intake_checks import warn_of_overlap
 from beatledger.plans.tables import Tables
+from beatledger.sources import layouts
+from beatledger.sources.cleaning import conform
+
+_TYPED_CELLS = (
+    (layouts.ORDER_LINES, dict(order_date=parse_time, qty=parse_number, net=parse_number)),
+    (layouts.PRODUCTIVITY, dict(tc=parse_number, pc=parse_number, present_days=parse_number)),
+    (layouts.BEAT_COVERAGE, dict(net=parse_number)),
+    (layouts.VISIT_LINES, dict(visit_date=parse_day_first, units=parse_number, net=parse_number)),
+)
 
 
 def data_quality(spark: SparkSession, source: str) -> DataFrame:
@@ -43,3 +53,26 @@ def reconcile_upc(spark: SparkSession, source: str) -> DataFrame:
     """Where the pivot disagrees with unique productive calls recounted from the visit lines."""
     t = Tables.read(spark, source)
     return as_doubles(quality.reconcile_upc(t.repeated_visit_lines, t.upc, t.pivot_months))
+
+
+def junk_cells(spark: SparkSession, source: str) -> DataFrame:
+    """For each number and date that the report rests on, how many cells are blank or junk."""
+    raw = Tables.read(spark, source).raw
+    return stack(
+        *(
+            audits.junk_cells(conform(raw[layout.table], layout), layout.table, parsers)
+            for layout, parsers in _TYPED_CELLS
+            if layout.table in raw
+        )
+    )
+
+
+def overlap_inflation(spark: SparkSession, source: str) -> DataFrame:
+    """Per month, the sales that the report counts twice because a visit was pulled again."""
+    return as_doubles(audits.overlap_inflation(Tables.read(spark, source).lines))
+
+
+def unmatched_rep_names(spark: SparkSession, source: str) -> DataFrame:
+    """Reps whose visits find no field days under their name, with the name likely meant."""
+    t = Tables.read(spark, source)
+    return as_doubles(audits.unmatched_rep_names(t.visits("rep"), t.productivity))

@@ -11,6 +11,7 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
+_NUMBER = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
 _SCALED = "CAST(CAST({} AS DECIMAL(33,4)) * 10000 AS HUGEINT)"
 
 _MACROS = {
@@ -18,7 +19,7 @@ _MACROS = {
     "label": lambda cell, blank: f"coalesce(nullif(text({cell}), ''), {blank})",
     "unwrapped": lambda cell: rf"""regexp_replace({cell}, '^{_SPACE}*="(.*)"{_SPACE}*$', '\1')""",
     "number": lambda cell: (
-        rf"coalesce(CASE WHEN regexp_full_match({cell}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')"
+        f"coalesce(CASE WHEN regexp_full_match({cell}, '{_NUMBER}')"
         f" THEN TRY_CAST(text({cell}) AS DECIMAL(18,4)) END, 0::DECIMAL(18,4))"
     ),
     "moment": lambda cell: (

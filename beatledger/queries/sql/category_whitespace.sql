@@ -1,5 +1,5 @@
 -- uses: category_zone_matrix
--- In whole numbers: amounts in ten-thousandths, shares in tenths of a point, the gap g / n likewise.
+-- In whole numbers: amounts in ten-thousandths, shares and the gap g / n in tenths of a point.
 WITH amounts AS (
     SELECT *,
         (cat_net::DECIMAL(24,4) * 10000)::HUGEINT AS c,

@@ -1,0 +1,11 @@
+-- uses: reporting_lines
+SELECT period_name, sum(net)::DOUBLE AS net,
+    count(DISTINCT (visit_id, src_file)) FILTER (stale) AS stale_copies,
+    sum(if(stale, net, 0))::DOUBLE AS stale_net,
+    rounded(100 * sum(if(stale, net, 0)), sum(net), 1) AS stale_pct
+FROM (
+    SELECT *, src_file < max(src_file) OVER (PARTITION BY visit_id) AS stale
+    FROM reporting_lines
+    WHERE visit_id IS NOT NULL
+)
+GROUP BY 1

@@ -7,7 +7,8 @@ SELECT rep, zone_name, label(rep_level, 'Unassigned') AS rep_level, tc, pc,
     CASE WHEN days > 0 THEN rounded(v.net, days, 0) ELSE 0 END AS spd,
     outlets
 FROM (
-    SELECT rep, arg_min(zone_name, visit_id) AS zone_name, arg_min(rep_level, visit_id) AS rep_level,
+    SELECT rep,
+        arg_min(zone_name, visit_id) AS zone_name, arg_min(rep_level, visit_id) AS rep_level,
         count(*) AS tc, count(*) FILTER (productive) AS pc, sum(net) AS net,
         count(DISTINCT outlet_id) AS outlets
     FROM visits GROUP BY 1

@@ -1,5 +1,6 @@
 -- uses: shops
-SELECT * EXCLUDE (lapsed_net), rounded(100 * (at_risk + churned), outlets, 1) AS lapsed_pct, lapsed_net
+SELECT * EXCLUDE (lapsed_net),
+    rounded(100 * (at_risk + churned), outlets, 1) AS lapsed_pct, lapsed_net
 FROM (
     SELECT rep, count(*) AS outlets,
         count(*) FILTER (seg IN ('Active', 'New')) AS active,

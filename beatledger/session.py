@@ -10,6 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The sections share most of their generated code, but the default cache holds only a few.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows plan building tenfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

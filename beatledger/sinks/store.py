@@ -98,7 +98,9 @@ class Change(_View):
         self._state["tables"].pop(table, None)
         self.append(table, rows, month)
 
-    def replace_months(self, table: str, months: Iterable[str], rows: DataFrame, month: str) -> None:
+    def replace_months(
+        self, table: str, months: Iterable[str], rows: DataFrame, month: str
+    ) -> None:
         """Put ``rows`` in place of the given months and leave the other months untouched."""
         if table in self:
             for key in months:
@@ -149,7 +151,7 @@ class Store(_View):
 
 
 def save_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Make ``rows`` the table ``name`` of the store in ``folder``, or of a new one; read it back."""
+    """Store rows as the table ``name`` in ``folder``, or in a new folder, and read them back."""
     store = Store(rows.sparkSession, folder or new_folder(rows.sparkSession, name))
     with store.change() as change:
         change.replace(name, rows)

@@ -13,7 +13,7 @@ from beatledger.filesystem import Folder
 from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.cells import UNCATEGORISED, clean_text, number_or_zero
 from beatledger.functions.expressions import first_match, literal, literals, named
-from beatledger.operators.relational import lookup, stack
+from beatledger.operators.relational import lookup, spine, stack
 from beatledger.sources import layouts
 from beatledger.sources.cleaning import load_order_lines, load_upc
 from beatledger.sources.sheets import (

@@ -43,38 +43,38 @@ def workbook_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
 
 def _csv_fields(record: str) -> str:
     quoted, rest = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {n})" for n in (1, 2))
-    unquoted = f"""IF(startswith(field, '"'), concat(replace({quoted}, '""', '"'), {rest}), field)"""
+    unquoted = f"""concat(replace({quoted}, '""', '"'), {rest})"""
     fields = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
-    return f"transform({fields}, field -> {unquoted})"
+    return f"""transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
 
 
 def csv_blocks(files: DataFrame) -> DataFrame:
-    """One block per ``.csv`` file, its data cells unwrapped.
+    """The blocks of the ``.csv`` files, each taken as one sheet, with their data cells unwrapped.
 
     Spark's CSV reader gives no record numbers and takes one header for all files, so records and
     fields are cut with built-in regular expressions instead.
     """
     body = "IF(substr(file_bytes, 1, 3) = X'EFBBBF', substr(file_bytes, 4), file_bytes)"
-    text = f"try_validate_utf8(string({body}))"
-    cells = f"transform({_csv_fields('record')}, cell -> IF(cell = '', NULL, {unwrap_cell('cell')}))"
+    lines = f"regexp_extract_all(try_validate_utf8(string({body})), {literal(_RECORD)}, 0)"
+    starts = f"sequence(1, greatest(size(records), 1), {xlsx.BLOCK_ROWS})"
+    block = f"struct(start, slice(records, start, {xlsx.BLOCK_ROWS}) AS texts)"
+    cell = f"IF(cell = '', NULL, {unwrap_cell('cell')})"
+    cells = f"transform({_csv_fields('text')}, cell -> {cell})"
+    row = f"struct(bigint(start + i) AS src_row, {cells} AS cells)"
+    problems = [("records IS NULL", "not UTF-8 text"), ("size(records) = 0", "empty file")]
     return (
         files.where("endswith(file_path, '.csv')")
-        .select(
+        .selectExpr("file_path", f"array_remove({lines}, '') AS records")
+        .selectExpr("*", "get(records, 0) AS top", f"{first_match(problems)} AS problem")
+        .selectExpr("file_path", "top", "problem", f"inline(transform({starts}, start -> {block}))")
+        .selectExpr(
             "file_path",
-            *named(records=f"array_remove(regexp_extract_all({text}, {literal(_RECORD)}, 0), '')"),
-        )
-        .select(
-            "file_path",
-            *named(
-                sheet_no="1",
-                sheet_name="string(NULL)",
-                header=_csv_fields("get(records, 0)"),
-                subheader="CAST(NULL AS ARRAY<STRING>)",
-                rows=f"transform(records, (record, i) -> struct(i + 1L AS src_row, {cells} AS cells))",
-                problem=first_match(
-                    [("records IS NULL", "not UTF-8 text"), ("size(records) = 0", "empty file")]
-                ),
-            ),
+            "1 AS sheet_no",
+            "string(NULL) AS sheet_name",
+            f"{_csv_fields('top')} AS header",
+            "CAST(NULL AS ARRAY<STRING>) AS subheader",
+            f"transform(texts, (text, i) -> {row}) AS rows",
+            "problem",
         )
     )
 
@@ -85,7 +85,7 @@ def unreadable_files(blocks: DataFrame) -> DataFrame:
 
 
 def block_rows(blocks: DataFrame, columns: Sequence[str], after: int = 0) -> DataFrame:
-    """One row per sheet row below row ``after``: the block's ``columns``, ``src_row``, ``cells``."""
+    """The block's ``columns`` with ``src_row`` and ``cells`` of each row below row ``after``."""
     # A plain ``inline`` would have Spark compute the rows twice, first to skip empty blocks.
     return blocks.selectExpr(*columns, "inline_outer(rows)").where(f"src_row > {after}")
 
@@ -100,7 +100,9 @@ def csv_cells(blocks: DataFrame) -> DataFrame:
     return (
         block_rows(blocks, ["file_path", "header"], after=1)
         .selectExpr("file_path", "src_row", "cells", "posexplode(header) AS (i, header_name)")
-        .selectExpr("file_path", "src_row", "i + 1 AS col_no", "header_name", "get(cells, i) AS cell")
+        .selectExpr(
+            "file_path", "src_row", "i + 1 AS col_no", "header_name", "get(cells, i) AS cell"
+        )
     )
 
 
@@ -113,7 +115,9 @@ def pick_columns(
     blocks: DataFrame, positions: Mapping[str, str], keep: Sequence[str], header_rows: int = 1
 ) -> DataFrame:
     """Data rows with one column per entry of ``positions``, each located once per block."""
-    located = blocks.select(*keep, "rows", *named(positions=f"array({', '.join(positions.values())})"))
+    located = blocks.select(
+        *keep, "rows", *named(positions=f"array({', '.join(positions.values())})")
+    )
     cells = {column: f"get(cells, positions[{i}] - 1)" for i, column in enumerate(positions)}
     rows = block_rows(located, [*keep, "positions"], after=header_rows)
     return rows.select(*keep, "src_row", *named(**cells))

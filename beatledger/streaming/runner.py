@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatledger.errors import MissingInputError
 from beatledger.sinks.store import Change, Store
 from beatledger.sources import layouts
 from beatledger.sources.landed import LandedExports
@@ -12,6 +13,7 @@ from beatledger.sources.landed import LandedExports
 Update = Callable[[Change, DataFrame], None]
 
 _LAST_BATCH = "last_batch"
+_PROGRESS = "progress"
 
 
 def _export_schema(layout: layouts.Layout) -> str:
@@ -45,6 +47,8 @@ def keep_current(stream: DataFrame, folder: str, update: Update, every: str | No
     A batch's number commits with its effect, so a batch that Spark replays after a stop is skipped.
     """
     store = Store(stream.sparkSession, folder)
+    if _LAST_BATCH in store.notes and not store.folder.exists(_PROGRESS):
+        raise MissingInputError(f"{folder} has lost its record of the files already read")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number > store.notes.get(_LAST_BATCH, -1):
@@ -54,7 +58,7 @@ def keep_current(stream: DataFrame, folder: str, update: Update, every: str | No
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    writer.option("checkpointLocation", store.folder / "progress").start().awaitTermination()
+    writer.option("checkpointLocation", store.folder / _PROGRESS).start().awaitTermination()
     if store.version == 0:
         # Nothing has arrived yet; readers should find empty tables rather than none.
         with store.change() as change:

@@ -61,7 +61,8 @@ class _Messy:
         return self.random.choice(options)
 
     def name(self, stem, variety):
-        name = f"{stem} {self.one(0, self.random.randrange(variety), self.random.randrange(variety))}"
+        number = self.one(0, self.random.randrange(variety), self.random.randrange(variety))
+        name = f"{stem} {number}"
         odd = (None, "", " ", f"\xa0{name}\t\n", name.upper(), f'{name}, "é"\nñ', "😀", "～")
         return name if self.random.random() < 0.85 else self.one(*odd)
 

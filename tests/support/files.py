@@ -44,11 +44,13 @@ def workbook(sheets, strings="", styles="", properties=""):
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
         data = rows if isinstance(rows, str) else sheet_xml(rows)
         target = f"worksheets/sheet{number}.xml"
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        body = f"<sheetData>{data}</sheetData>"
+        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}">{body}</worksheet>'
         links[f"r{number}"] = ("worksheet", target)
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="r{number}"/>'
     parts["xl/workbook.xml"] = (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{properties}<sheets>{tabs}</sheets></workbook>'
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f"{properties}<sheets>{tabs}</sheets></workbook>"
     )
     listed = "".join(
         f'<Relationship Id="{link}" Type="{_LINKS}/{kind}" Target="{target}"/>'
@@ -88,7 +90,9 @@ def pivot_file(rows):
 def drop_folder(folder, **rows):
     """The six required exports of one folder, by path, from dicts by kind of export."""
     return {
-        f"{folder}/{kind.pattern.replace('*', 'x01-04-25_to_')}": export_file(kind, rows.get(kind.name, []))
+        f"{folder}/{kind.pattern.replace('*', 'x01-04-25_to_')}": export_file(
+            kind, rows.get(kind.name, [])
+        )
         for kind in layouts.REQUIRED_KINDS
     }
 

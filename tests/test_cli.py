@@ -14,8 +14,18 @@ from tests.support.files import drop_folder, export_file, workbook, write_files
 from tests.support.frames import table
 
 ORDERS = [
-    dict(visit_id=n, period_name="May", rep=rep, zone_name=zone, product="P", net=10 * n, order_date="2025-05-02")
-    for n, (rep, zone) in enumerate([("Ana", "West"), ("Bo", "West"), ("Dan", "West"), ("Al", "East")], 1)
+    dict(
+        visit_id=n,
+        period_name="May",
+        rep=rep,
+        zone_name=zone,
+        product="P",
+        net=10 * n,
+        order_date="2025-05-02",
+    )
+    for n, (rep, zone) in enumerate(
+        [("Ana", "West"), ("Bo", "West"), ("Dan", "West"), ("Al", "East")], 1
+    )
 ]
 
 
@@ -31,21 +41,31 @@ def run(spark, capsys):
 def test_refresh_enrich_and_export(run, tmp_path):
     write_files(tmp_path, drop_folder("drop", orders=ORDERS))
     report = tmp_path / "report"
-    document = json.loads(run("refresh", tmp_path / "drop", report, "--from-files", "--months", "May").read_bytes())
+    document = json.loads(
+        run("refresh", tmp_path / "drop", report, "--from-files", "--months", "May").read_bytes()
+    )
     assert [(row["month"], row["net"]) for row in document["monthly"]] == [("May", 100)]
     assert "channel_check" not in document["quality"]
 
     lines = [dict(visit_id=1, visit_date="2/5/2025", shop="S", net=10)]
     extras = {
-        "ProductPerformance_1.xlsx": export_file(layouts.PERFORMANCE, lines, layout=layouts.VISIT_LINES),
+        "ProductPerformance_1.xlsx": export_file(
+            layouts.PERFORMANCE, lines, layout=layouts.VISIT_LINES
+        ),
         "ProductPerformance_2.xlsx": workbook({"S": [["Shop Channel"]]}),
     }
-    document = json.loads(run("enrich", write_files(tmp_path / "extras", extras), report, "--from-files").read_bytes())
+    document = json.loads(
+        run("enrich", write_files(tmp_path / "extras", extras), report, "--from-files").read_bytes()
+    )
     assert (document["rfm"]["scope_net_pct"], document["quality"]["channel_check"]) == (10, True)
 
     view = ["--where", "zone_name", "West", "--search", "AN", "--sort-by", "net", "--descending"]
-    (file,) = run("export", report, tmp_path / "csv", "--section", "rep_scorecard", *view).glob("part-*")
-    assert [line.split(",")[0] for line in file.read_text("utf-8-sig").splitlines()] == ["rep", "Dan", "Ana"]
+    (file,) = run(
+        "export", report, tmp_path / "csv", "--section", "rep_scorecard", *view
+    ).glob("part-*")
+    assert [
+        line.split(",")[0] for line in file.read_text("utf-8-sig").splitlines()
+    ] == ["rep", "Dan", "Ana"]
 
 
 def test_refresh_folders(spark, run, tmp_path):

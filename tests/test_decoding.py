@@ -16,7 +16,9 @@ def decoded(spark, content):
 
 
 def test_rows_keep_their_tab_number_and_gaps(spark):
-    content = workbook({"One & all": [["a"], [], [None, " b ", None, 5, ""], [""]], "Two": [[None] * 27 + [1]]})
+    content = workbook(
+        {"One & all": [["a"], [], [None, " b ", None, 5, ""], [""]], "Two": [[None] * 27 + [1]]}
+    )
     assert decoded(spark, content) == [
         (1, "One & all", 1, ["a"]),
         (1, "One & all", 3, [None, " b ", None, "5"]),
@@ -33,7 +35,8 @@ def test_every_kind_of_cell(spark):
         '<numFmts><numFmt numFmtId="164" formatCode="dd\\-mmm"/>'
         '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts>'
         '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
-        '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/>'
+        '<xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
     )
     cells = {
         '<c t="s"><v>0</v></c>': "Tom & Jo",
@@ -108,10 +111,18 @@ def test_random_csv_text_reads_as_in_the_standard_library(spark):
         header, *records = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
         for number, record in enumerate(records, 2):
             fields = zip(header, record + [""] * len(header))
-            expected += [(path, number, n, name, cell or None) for n, (name, cell) in enumerate(fields, 1)]
+            expected += [
+                (path, number, n, name, cell or None) for n, (name, cell) in enumerate(fields, 1)
+            ]
     assert csv_rows(spark, {path: text.encode() for path, text in texts.items()}) == expected
 
 
+def test_a_csv_file_of_several_blocks_comes_back_whole(spark):
+    numbers = range(1, 2 * xlsx.BLOCK_ROWS + 2)
+    rows = csv_rows(spark, {"f.csv": "\n".join(map(str, numbers)).encode()})
+    assert [(row[1], row[-1]) for row in rows] == [(n, str(n)) for n in numbers[1:]]
+
+
 def test_very_long_csv_fields_stay_whole(spark):
     note = 'say ""this"",\n' * 50_000
     rows = csv_rows(spark, {"f.csv": f'Note\n"{note}"\n'.encode()})
@@ -119,7 +130,12 @@ def test_very_long_csv_fields_stay_whole(spark):
 
 
 def test_empty_and_undecodable_csv_files_are_listed(spark, tmp_path):
-    contents = {"blank.csv": b"\xef\xbb\xbf\n", "empty.csv": b"", "latin.csv": b"A\ncaf\xe9", "ok.csv": b"A"}
+    contents = {
+        "blank.csv": b"\xef\xbb\xbf\n",
+        "empty.csv": b"",
+        "latin.csv": b"A\ncaf\xe9",
+        "ok.csv": b"A",
+    }
     store = landing.land_csv_files(files_table(spark, contents), tmp_path)
     assert store.read(landing.ROWS).isEmpty()
     assert table(store.read(landing.UNREADABLE)) == [

@@ -20,7 +20,12 @@ from tests.support.files import (
 from tests.support.frames import only_row, table
 
 ORDERS = "Secondary_Order_Dumpx01-04-25_to_.xlsx"
-SUMMARY = [["Totals"], ["Value", " Shop Channel ", "Category"], [10.4, "GT", "Tea"], [3, "MT", "Tea"]]
+SUMMARY = [
+    ["Totals"],
+    ["Value", " Shop Channel ", "Category"],
+    [10.4, "GT", "Tea"],
+    [3, "MT", "Tea"],
+]
 
 
 def order(visit_id, net, **cells):
@@ -53,8 +58,12 @@ def test_product_exports_are_told_apart_by_the_top_of_their_first_sheet(spark):
         ({"S": []}, "unknown"),
         ({"S": [["Visit Id"]], "T": "<row>"}, "unreadable"),
     ]
-    files = files_table(spark, {f"ProductPerformance{n}.xlsx": workbook(s) for n, (s, _) in enumerate(cases)})
-    found = drops.classify_exports(drops.blocks_of_kind(files, layouts.PERFORMANCE, with_rows=False))
+    files = files_table(
+        spark, {f"ProductPerformance{n}.xlsx": workbook(s) for n, (s, _) in enumerate(cases)}
+    )
+    found = drops.classify_exports(
+        drops.blocks_of_kind(files, layouts.PERFORMANCE, with_rows=False)
+    )
     assert [layout for _, layout in table(found)] == [layout for _, layout in cases]
 
 
@@ -95,7 +104,9 @@ def test_order_workbooks_stack_by_header(spark, tmp_path):
         "b/Secondary_Order_Dump_2.xlsx": b"",
     }
     store = landing.land_order_workbooks(files_table(spark, contents), tmp_path)
-    assert table(store.read(landing.ROWS), "src_row", "visit_id", "order_ts", "zone_name", "net") == [
+    assert table(
+        store.read(landing.ROWS), "src_row", "visit_id", "order_ts", "zone_name", "net"
+    ) == [
         (2, "007", None, "Unmapped", 7),
         (3, "8", datetime(2025, 4, 2), "Unmapped", 0),
     ]
@@ -110,9 +121,18 @@ def test_pivots_keep_only_their_own_upc_months(spark):
         ["M", "C", "R", "P", 99, 4, 99, 99, 99],
         [None, None, None, "Q", 99, "junk"],
     ]
-    headless = [[None] * 4 + ["June"], ["L2Position User", None, None, None, "UPC"], [None, None, "S"]]
-    contents = {f"{name}/ProductPerformance.xlsx": workbook({"S": rows}) for name, rows in (("a", merged), ("b", headless))}
-    long = drops.unpivot_upc_workbooks(drops.blocks_of_kind(files_table(spark, contents), layouts.PERFORMANCE))
+    headless = [
+        [None] * 4 + ["June"],
+        ["L2Position User", None, None, None, "UPC"],
+        [None, None, "S"],
+    ]
+    contents = {
+        f"{name}/ProductPerformance.xlsx": workbook({"S": rows})
+        for name, rows in (("a", merged), ("b", headless))
+    }
+    long = drops.unpivot_upc_workbooks(
+        drops.blocks_of_kind(files_table(spark, contents), layouts.PERFORMANCE)
+    )
     assert [row[1:] for row in table(long)] == [
         (3, "May", "M", "C", "R", "P", 4),
         (4, "May", "M", "C", "R", "Q", 0),
@@ -134,7 +154,7 @@ def test_folders_are_refreshed_apart_and_a_rerun_replaces_the_output(spark, tmp_
     broken = drop_folder("broken", orders=[order(1, 500)]) | {"broken/A_Users.csv": b"User Name"}
     files = files_table(spark, rich | broken | drop_folder("idle"))
     store = drop_folders.refresh_drop_folders(files, tmp_path)
-    assert table(store.read(drop_folders.FOLDERS).drop("reason")) == [
+    assert table(drop_folders.folder_outcomes(store)) == [
         ("broken", False, *[None] * 13),
         ("idle", True, *[0] * 12, False),
         ("rich", True, 1, 2, 1, 2, 1, 50, 20, 8, 2, 1, 50, 1, True),
@@ -144,7 +164,7 @@ def test_folders_are_refreshed_apart_and_a_rerun_replaces_the_output(spark, tmp_
     assert table(written, "folder", "net") == [("idle", 0), ("rich", 20)]
 
     store = drop_folders.refresh_drop_folders(files.limit(0), tmp_path)
-    assert store.read(drop_folders.FOLDERS).isEmpty()
+    assert drop_folders.folder_outcomes(store).isEmpty()
 
 
 def test_a_channel_summary_is_checked_cell_by_cell(spark):
@@ -154,7 +174,9 @@ def test_a_channel_summary_is_checked_cell_by_cell(spark):
     contents["a/ProductPerformance_1.xlsx"] = workbook({"S": SUMMARY})
     checked = drop_folders.reconcile_channel_summary(files_table(spark, contents))
     assert table(checked, "folder", "channel", "category", "verdict") == [
-        ("a", "GT", "Soap", "not_in_summary"), ("a", "GT", "Tea", "ok"), ("a", "MT", "Tea", "no_orders"),
+        ("a", "GT", "Soap", "not_in_summary"),
+        ("a", "GT", "Tea", "ok"),
+        ("a", "MT", "Tea", "no_orders"),
     ]
 
 
@@ -164,10 +186,14 @@ def test_real_files_land_as_the_tables_they_were_made_from(spark, tmp_path):
     names |= {"upc_pivot": "a ProductPerformance.xlsx", "visit_lines": "b ProductPerformance.xlsx"}
     # A file cannot tell an empty cell from a missing one, so the rows have only missing ones.
     rows = {
-        name: [{c: v for c, v in row.items() if v != ""} | {"src_file": names[name]} for row in made]
+        name: [
+            {c: v for c, v in row.items() if v != ""} | {"src_file": names[name]} for row in made
+        ]
         for name, made in awkward_exports(seed=2).items()
     }
-    contents = {names[k.layout.table]: export_file(k, rows[k.layout.table]) for k in layouts.REQUIRED_KINDS}
+    contents = {
+        names[k.layout.table]: export_file(k, rows[k.layout.table]) for k in layouts.REQUIRED_KINDS
+    }
     contents[names["upc_pivot"]] = pivot_file(rows["upc_pivot"])
     contents[names["visit_lines"]] = export_file(
         layouts.PERFORMANCE, rows["visit_lines"], layout=layouts.VISIT_LINES
@@ -175,7 +201,16 @@ def test_real_files_land_as_the_tables_they_were_made_from(spark, tmp_path):
     landing.land_drop_folder(spark, write_files(tmp_path / "drop", contents), tmp_path / "landed")
     landed, original = Tables.read(spark, tmp_path / "landed"), tables_of(spark, **rows)
     for name in ("rep_scorecard", "matrix", "shops", "upc", "roster", "beats", "beat_coverage"):
-        assert table(getattr(landed, name).drop("src_row")) == table(getattr(original, name).drop("src_row"))
+        assert table(getattr(landed, name).drop("src_row")) == table(
+            getattr(original, name).drop("src_row")
+        )
+
+
+def test_chosen_texts_can_land_as_missing_values(spark, tmp_path):
+    write_files(tmp_path, drop_folder("drop", orders=[order(1, 5, zone_name="NA", rep="Nan")]))
+    landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "landed", missing=["NA", "nan"])
+    lines = Tables.read(spark, tmp_path / "landed").lines
+    assert table(lines, "zone_name", "rep") == [("Unmapped", "Nan")]
 
 
 @pytest.mark.parametrize(

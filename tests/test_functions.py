@@ -53,13 +53,30 @@ def test_number_or_zero(spark):
 
 
 def test_parse_flag(spark):
-    expected = {"TRUE": True, "true": True, "true ": False, "true\n": False, "1": False, None: False}
+    expected = {
+        "TRUE": True,
+        "true": True,
+        "true ": False,
+        "true\n": False,
+        "1": False,
+        None: False,
+    }
     assert_gives(spark, cells.parse_flag("cell"), expected)
 
 
 def test_parse_time(spark):
-    times = {"2025-09-07": datetime(2025, 9, 7), " 2025-06-30 23:59:59\t": datetime(2025, 6, 30, 23, 59, 59)}
-    junk = ("2025-06-31", "2025-6-3", "2025-06-03T10:00:00", "2025-06-03 24:00:00", "0000-01-01", "now")
+    times = {
+        "2025-09-07": datetime(2025, 9, 7),
+        " 2025-06-30 23:59:59\t": datetime(2025, 6, 30, 23, 59, 59),
+    }
+    junk = (
+        "2025-06-31",
+        "2025-6-3",
+        "2025-06-03T10:00:00",
+        "2025-06-03 24:00:00",
+        "0000-01-01",
+        "now",
+    )
     assert_gives(spark, cells.parse_time("cell"), times | dict.fromkeys(junk))
 
 
@@ -93,7 +110,9 @@ def test_literals_keep_quotes_escapes_and_variables(spark):
 def test_percentages_take_ties_to_the_even_digit(spark):
     pairs = [(part, whole) for whole in (0, 3, 16, 80, -400, 2000) for part in range(-40, 120)]
     pairs += [(10**15 + 1, 16 * 10**3), (25_000_000_001, 10**13)]
-    rows = frame(spark, "part BIGINT, whole BIGINT", pairs).selectExpr(measures.pct("part", "whole"))
+    rows = frame(spark, "part BIGINT, whole BIGINT", pairs).selectExpr(
+        measures.pct("part", "whole")
+    )
     expected = [round(Fraction(100 * part, whole), 1) if whole else 0 for part, whole in pairs]
     assert [Fraction(row[0]) for row in rows.collect()] == expected
 

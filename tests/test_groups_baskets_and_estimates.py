@@ -38,8 +38,12 @@ def test_components_of_any_shape(spark, shape):
 def test_all_names_and_ids_of_one_visit_form_one_group(spark):
     t = tables_of(
         spark,
-        visit_lines=[dict(visit_id=v, shop=s) for v, s in ((1, "A"), (1, "B "), (2, ""), (None, "C"))],
-        order_lines=[dict(visit_id=v, outlet_id=o) for v, o in ((1, 5), (1, 4), (1, None), (2, 1), (None, 2))],
+        visit_lines=[
+            dict(visit_id=v, shop=s) for v, s in ((1, "A"), (1, "B "), (2, ""), (None, "C"))
+        ],
+        order_lines=[
+            dict(visit_id=v, outlet_id=o) for v, o in ((1, 5), (1, 4), (1, None), (2, 1), (None, 2))
+        ],
     )
     groups = identity.outlet_identity_groups(t.visit_lines, t.order_lines)
     assert table(groups) == [("A", 4, 2, 2), ("B", 4, 2, 2)]
@@ -49,7 +53,9 @@ def test_all_names_and_ids_of_one_visit_form_one_group(spark):
 def test_frequent_baskets_equal_counting_every_subset(spark, visits, share):
     draw = random.Random(visits)
     bought = [set(draw.choices("AaBCDÉFG", k=draw.randint(1, 7))) for _ in range(visits)]
-    lines = [dict(visit_id=n, product=p, net=1) for n, items in enumerate(bought) for p in items] * 2
+    lines = [
+        dict(visit_id=n, product=p, net=1) for n, items in enumerate(bought) for p in items
+    ] * 2
     lines += [dict(visit_id=n, product="sample", net=0) for n in range(visits + 5)]
     lines += [dict(visit_id=None, product=p, net=1) for p in "AB"]
     counts = Counter(
@@ -61,7 +67,9 @@ def test_frequent_baskets_equal_counting_every_subset(spark, visits, share):
         for subset, n in sorted(counts.items())
         if len(subset) > 1 and n >= needed
     ]
-    found = table(baskets.frequent_baskets(tables_of(spark, order_lines=lines).sold, min_share=share))
+    found = table(
+        baskets.frequent_baskets(tables_of(spark, order_lines=lines).sold, min_share=share)
+    )
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 

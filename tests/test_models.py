@@ -43,12 +43,16 @@ def bought_by_outlet(lines, months):
 
 
 def test_lapse_risk_ranks_the_shops_that_lapsed(spark, sample):
-    assert area_under_curve(table(predictions.lapse_risk_model(spark, sample), "lapsed", "risk")) > 0.65
+    assert area_under_curve(
+        table(predictions.lapse_risk_model(spark, sample), "lapsed", "risk")
+    ) > 0.65
 
 
 def test_lapse_risk_ignores_lines_after_the_cutoff(spark):
     def line(shop, days_back):
-        return dict(shop=shop, visit_date=f"{date(2025, 8, 12) - timedelta(days_back):%d/%m/%Y}", net=5)
+        return dict(
+            shop=shop, visit_date=f"{date(2025, 8, 12) - timedelta(days_back):%d/%m/%Y}", net=5
+        )
 
     def scored(*later):
         lines = tables_of(spark, visit_lines=[*history, *later]).visit_lines
@@ -66,7 +70,9 @@ def test_lapse_risk_ignores_lines_after_the_cutoff(spark):
 def test_visit_conversion_beats_the_overall_rate(spark, sample):
     rows = table(predictions.visit_conversion_model(spark, sample), "productive", "probability")
     visits = Tables.read(spark, sample).visits("period_name")
-    rate = only_row(visits.where(~visits.period_name.isin(*LATER)).selectExpr("avg(int(productive))"))[0]
+    rate = only_row(
+        visits.where(~visits.period_name.isin(*LATER)).selectExpr("avg(int(productive))")
+    )[0]
     assert area_under_curve(rows) > 0.62
     assert sum((hit - p) ** 2 for hit, p in rows) < sum((hit - rate) ** 2 for hit, _ in rows)
 
@@ -80,7 +86,9 @@ def test_visit_conversion_ignores_what_the_scored_months_sold(spark):
     visits = tables_of(spark, order_lines=lines).all_visits
     original = scored(lines)
     assert original == scored(with_later_months_changed(lines))
-    assert [row[:1] for row in original] == table(visits.where(visits.period_name.isin(*LATER)), "visit_id")
+    assert [row[:1] for row in original] == table(
+        visits.where(visits.period_name.isin(*LATER)), "visit_id"
+    )
     assert all(0 < probability < 1 for _, probability in original)
 
 
@@ -103,7 +111,9 @@ def test_every_outlet_gets_its_best_unbought_products_whatever_it_buys_later(spa
         return table(rows, "outlet_id", "rank_no", "product", "score")
 
     raw = awkward_exports(seed=4)["order_lines"]
-    bought = bought_by_outlet(tables_of(spark, order_lines=raw).lines, visit_conversion.TRAINING_MONTHS)
+    bought = bought_by_outlet(
+        tables_of(spark, order_lines=raw).lines, visit_conversion.TRAINING_MONTHS
+    )
     catalogue = set().union(*bought.values())
     bought[900] = set(sorted(catalogue)[2:])
     raw += [dict(outlet_id=900, product=p, net=1, period_name="May") for p in bought[900]]
@@ -135,7 +145,9 @@ def test_each_type_comes_from_a_model_trained_without_that_outlet(spark):
     def score(outlet, kind):
         peers = [ranges[n] for n in types if types[n] == kind and n != outlet]
         total = sum(map(len, peers)) + outlet_type.SMOOTHING * 8
-        shares = [(sum(p in r for r in peers) + outlet_type.SMOOTHING) / total for p in ranges[outlet]]
+        shares = [
+            (sum(p in r for r in peers) + outlet_type.SMOOTHING) / total for p in ranges[outlet]
+        ]
         return len(peers) * math.prod(shares)
 
     rows = table(outlet_type.infer_outlet_types(t.outlets, t.lines))
@@ -161,4 +173,6 @@ def test_models_answer_when_there_is_nothing_to_learn_from(spark):
 def test_visit_conversion_learns_the_overall_rate_from_a_single_month(spark):
     lines = [dict(visit_id=n, period_name="June", net=int(n < 2)) for n in range(8)]
     t = tables_of(spark, order_lines=[*lines, dict(visit_id=9, period_name="July", rep="New")])
-    assert only_row(visit_conversion.visit_conversion(t.order_lines)).probability == pytest.approx(0.25, abs=0.06)
+    assert only_row(
+        visit_conversion.visit_conversion(t.order_lines)
+    ).probability == pytest.approx(0.25, abs=0.06)

@@ -32,7 +32,12 @@ def test_whitespace_holds_for_very_large_sales(spark):
 
 
 def test_the_folded_line_counts_each_outlet_once_and_keeps_the_sales(spark):
-    lines = [sale("East", "A", 70), sale("East", "B", 20), sale("East", "C", 10), sale("", "C", 1, 2)]
+    lines = [
+        sale("East", "A", 70),
+        sale("East", "B", 20),
+        sale("East", "C", 10),
+        sale("", "C", 1, 2),
+    ]
     t = tables_of(spark, order_lines=lines, outlets=ZONES)
     assert table(categories.category_tail_rollup(t.matrix, t.sold, listed=1)) == [
         (1, "East", "A", 70, 1, 70, 70, 1),

@@ -36,7 +36,9 @@ def outcomes(request, spark, sample_data, awkward, tmp_path_factory):
         result = QUERIES[name](spark, sources[source])
         return (result.columns, result.collect()), run_sql(name, sources[source])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["source"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -39,7 +39,9 @@ def test_rank_all_numbers_rows_in_sort_order(spark, settings, count):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, how):
-    facts = spark.range(0, 30_000, 1, 8).selectExpr("IF(id < 27000, 0, id) AS k", "md5(string(id)) AS v")
+    facts = spark.range(0, 30_000, 1, 8).selectExpr(
+        "IF(id < 27000, 0, id) AS k", "md5(string(id)) AS v"
+    )
     sizes = facts.groupBy("k").count()
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -52,7 +54,13 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, how):
 
 
 def test_keep_first_keeps_whole_rows_and_one_for_null_keys(spark):
-    rows = [("b", 1, 7, "late"), ("a", 9, 7, None), ("a", 10, 7, "x"), ("a", 3, None, "y"), ("B", 8, None, "z")]
+    rows = [
+        ("b", 1, 7, "late"),
+        ("a", 9, 7, None),
+        ("a", 10, 7, "x"),
+        ("a", 3, None, "y"),
+        ("B", 8, None, "z"),
+    ]
     stored = frame(spark, "src_file STRING, src_row BIGINT, id INT, v STRING", rows)
     assert table(relational.keep_first(stored, "id"), "id", "v") == [(None, "z"), (7, None)]
 

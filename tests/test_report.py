@@ -32,7 +32,12 @@ def records(name, source):
 def test_every_section_and_its_line_in_the_contents_match_the_sql(published, awkward):
     contents = published.contents().collect()
     blocks = [row.block_name for row in contents]
-    assert {name: blocks.count(name) for name in blocks} == {"core": 24, "pivot": 7, "lines": 5, "rfm": 4}
+    assert {name: blocks.count(name) for name in blocks} == {
+        "core": 24,
+        "pivot": 7,
+        "lines": 5,
+        "rfm": 4,
+    }
     for name, _, row_count, net_total in contents:
         assert_matches_sql(published.section(name), name, awkward)
         rows = records(name, awkward)
@@ -48,7 +53,13 @@ def test_the_document_nests_the_sections_in_display_order(published, awkward):
         "assortment", "hierarchy", "distributors", "rfm",
     ]
     assert document["kpis"]["quarter"] == "Spring"
-    assert [row["month"] for row in document["monthly"]] == ["April", "May", "June", "July", "August"]
+    assert [row["month"] for row in document["monthly"]] == [
+        "April",
+        "May",
+        "June",
+        "July",
+        "August",
+    ]
     reps = sorted(records("rep_scorecard", awkward), key=lambda row: (-row["net"], row["rep"]))
     assert [row["user"] for row in document["users"]] == [row["rep"] for row in reps]
     calls = sorted(records("lapsed_worklist", awkward), key=lambda row: row["rank_no"])
@@ -110,7 +121,8 @@ def test_enrichment_adds_what_it_can_and_keeps_the_rest(spark, tmp_path):
 @pytest.mark.parametrize("measure", ["double('NaN')", "array(1D, double('-inf'))"])
 def test_a_figure_that_is_not_finite_is_never_published(spark, awkward, tmp_path, measure):
     before = document_of(refresh_report(spark, awkward, tmp_path, only=["zero_sale_beats"]))
-    with pytest.raises(InvalidReportError, match="bad"), Report(spark, tmp_path).store.change() as change:
+    store = Report(spark, tmp_path).store
+    with pytest.raises(InvalidReportError, match="bad"), store.change() as change:
         publish(change, {"core": {"bad": lambda: spark.sql(f"SELECT {measure} AS figure")}})
     report = Report(spark, tmp_path)
     assert (list(report.sections()), document_of(report)) == (["zero_sale_beats"], before)

@@ -14,7 +14,11 @@ def line(shop, days_back, **cells):
 
 
 def test_only_exact_raw_repeats_are_dropped(spark):
-    lines = [dict(shop="S", src_file="b"), dict(shop="S", src_file="a"), dict(shop="S ", src_file="c")]
+    lines = [
+        dict(shop="S", src_file="b"),
+        dict(shop="S", src_file="a"),
+        dict(shop="S ", src_file="c"),
+    ]
     kept = tables_of(spark, visit_lines=lines).visit_lines
     assert table(kept, "src_file", "shop") == [("a", "S"), ("c", "S")]
 
@@ -30,7 +34,9 @@ def test_segments_at_the_edges_of_the_bands(spark):
 
 
 def test_a_shop_belongs_to_the_rep_on_its_last_row_not_its_last_date(spark):
-    shop = only_row(tables_of(spark, visit_lines=[line("S", 0, rep="R1"), line("S", 90, rep="R2")]).shops)
+    shop = only_row(
+        tables_of(spark, visit_lines=[line("S", 0, rep="R1"), line("S", 90, rep="R2")]).shops
+    )
     assert (shop.rep, shop.last_date, shop.tenure_days) == ("R2", AS_OF, 90)
 
 
@@ -71,7 +77,9 @@ def test_a_quiet_shop_moves_through_the_segments_without_ordering(spark):
 
 def test_shops_that_share_an_outlet_each_count_its_later_orders(spark):
     def order(visit_id, days_back, net=10):
-        return dict(visit_id=visit_id, outlet_id=7, order_date=AS_OF - timedelta(days_back), net=net)
+        return dict(
+            visit_id=visit_id, outlet_id=7, order_date=AS_OF - timedelta(days_back), net=net
+        )
 
     t = tables_of(
         spark,

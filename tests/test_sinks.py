@@ -14,7 +14,19 @@ from tests.support.frames import frame, table
 from tests.support.settings import AS_ON_A_CLUSTER, spark_settings
 
 # Made-up names with everything that CSV and JSON have to escape.
-NAMES = ["", 'a,"b"', "two\nlines", "cr\r\nlf", "lone\rcr", "Ñandú ₹", " pad ", "#1", "back\\", '""', "null"]
+NAMES = [
+    "",
+    'a,"b"',
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    "Ñandú ₹",
+    " pad ",
+    "#1",
+    "back\\",
+    '""',
+    "null",
+]
 
 
 def test_a_change_that_stops_leaves_the_store_as_it_was(spark, tmp_path):
@@ -74,7 +86,10 @@ def test_csv_files_are_sorted_marked_and_read_back_unchanged(spark, tmp_path):
         with file.open(encoding="utf-8-sig", newline="") as text:
             records += list(csv.reader(text))[1:]
     assert [record[0] for record in records] == NAMES
-    assert [record[1:] for record in records[:2]] == [["0", "0", "12760030"], ["1", "", "12760030.25"]]
+    assert [record[1:] for record in records[:2]] == [
+        ["0", "0", "12760030"],
+        ["1", "", "12760030.25"],
+    ]
     assert table(read_export(spark, tmp_path, calls.schema)) == table(calls)
 
 

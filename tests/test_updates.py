@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from beatledger.filesystem import Folder
+from beatledger.operators.relational import as_doubles
 from beatledger.plans import incremental, merge
 from beatledger.plans.batches import APPLIED_FILES
 from beatledger.plans.tables import Tables
-from beatledger.operators.relational import as_doubles
 from beatledger.queries import updates
 from beatledger.sinks.store import Store
 from beatledger.sources import layouts
@@ -67,7 +67,10 @@ def test_batches_in_any_order_with_a_stop_and_a_replay(spark, awkward, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("name", "stored"), [("merge_order_exports", merge.LINES), ("incremental_month_refresh", incremental.VISITS)]
+    ("name", "stored"), [
+        ("merge_order_exports", merge.LINES),
+        ("incremental_month_refresh", incremental.VISITS),
+    ]
 )
 def test_only_the_affected_months_are_rewritten(spark, tmp_path, name, stored):
     rows = [("a", 1, "April"), ("a", 2, "May"), ("b", 2, "June"), ("b", 3, "June")]
@@ -116,7 +119,9 @@ def test_a_shop_lapses_without_receiving_a_row(spark, tmp_path):
     seen = []
     for shop, day in (("undated", None), ("old", "1/4/2025"), ("young", "15/5/2025")):
         pq.write_table(landed("visit_lines", [dict(shop=shop, visit_date=day)]), inbox / shop)
-        seen.append(table(updates.stream_shop_recency(spark, tmp_path, tmp_path / "store"), "shop", "seg"))
+        seen.append(
+            table(updates.stream_shop_recency(spark, tmp_path, tmp_path / "store"), "shop", "seg")
+        )
     assert seen == [
         [],
         [("old", "New"), ("undated", "Churned")],
@@ -139,9 +144,13 @@ def test_each_workbook_lands_once(spark, tmp_path, monkeypatch):
         stop_at_commit(patch, after=True)
         drop("monday", {first: sound, "a/notes.xlsx": sound})
     # The second drop brings the first file again, and a made-up damaged one.
-    log = drop("tuesday", {first: sound, second: export_file(layouts.ORDERS, []), broken: sound[:50]})
+    log = drop(
+        "tuesday", {first: sound, second: export_file(layouts.ORDERS, []), broken: sound[:50]}
+    )
     assert table(log) == [
-        (first, DROPPED_AT, True, 2, 5), (second, DROPPED_AT, True, 0, 0), (broken, DROPPED_AT, False, 0, 0),
+        (first, DROPPED_AT, True, 2, 5),
+        (second, DROPPED_AT, True, 0, 0),
+        (broken, DROPPED_AT, False, 0, 0),
     ]
     store = Store(spark, tmp_path / "store")
     assert store.read(export_intake.LINES).count() == 2

@@ -17,7 +17,9 @@ def test_a_visit_takes_text_from_its_first_line_and_ids_from_the_first_that_has_
     lines = [
         dict(visit_id=1, src_file="b", outlet_id=8, reason="Later", product="Tea", net=100),
         dict(visit_id=1, src_file="a", reason=" ", order_date="junk"),
-        dict(visit_id=1, src_file="a", outlet_id=7, order_date="2025-04-02", product="Tea", net=-100),
+        dict(
+            visit_id=1, src_file="a", outlet_id=7, order_date="2025-04-02", product="Tea", net=-100
+        ),
         dict(visit_id=1, src_file="A", period_name="March", outlet_id=9, net=5),
         dict(visit_id=None, product="Tea", net=50),
     ]
@@ -31,7 +33,9 @@ def test_headline_counts_outlets_outside_the_master_and_takes_ties_to_even(spark
     lines = [dict(visit_id=n, outlet_id=1 + n % 2) for n in range(14)]
     lines += [dict(visit_id=20, outlet_id=1, product="Tea", net=12.5), dict(visit_id=21, net=-2)]
     t = tables_of(spark, order_lines=lines, outlets=[dict(outlet_id=1)] * 2)
-    kpis = only_row(overview.headline_kpis(t.all_visits, t.roster, t.outlets, t.beats, t.productivity))
+    kpis = only_row(
+        overview.headline_kpis(t.all_visits, t.roster, t.outlets, t.beats, t.productivity)
+    )
     assert (kpis.tc, kpis.pc, kpis.conv, kpis.avg_order) == (16, 1, Decimal("6.2"), 10)
     assert (kpis.coverage_pct, kpis.billed_pct, kpis.visits_per_day) == (200, 100, 0)
 
@@ -66,7 +70,10 @@ def test_conversion_moves_in_points_and_sales_in_percent(spark):
         productivity=[dict(src_file=productivity_file(m), present_days=1) for m in (4, 5)],
     )
     moves = overview.kpi_trend(t.monthly_trend).where("metric IN ('conv', 'net')")
-    assert table(moves, "metric", "delta", "delta_unit") == [("conv", 50, "points"), ("net", 50, "percent")]
+    assert table(moves, "metric", "delta", "delta_unit") == [
+        ("conv", 50, "points"),
+        ("net", 50, "percent"),
+    ]
 
 
 def test_everyone_is_active_if_the_export_has_no_status_column(spark):
@@ -86,7 +93,9 @@ def test_a_reps_zone_is_that_of_the_lowest_order_number(spark, id_type):
 
 
 def test_idle_staff_are_counted_before_the_list_is_cut(spark):
-    staff = [dict(rep=name, is_active="true", is_field="true") for name in ("B", "B", "a", "A", "C")]
+    staff = [
+        dict(rep=name, is_active="true", is_field="true") for name in ("B", "B", "a", "A", "C")
+    ]
     t = tables_of(spark, roster=staff, order_lines=[dict(visit_id=1, rep="A")])
     assert table(people.idle_reps(t.roster, t.all_visits, listed=2)) == [(1, "B", 4), (2, "B", 4)]
 
