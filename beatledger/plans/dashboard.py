@@ -163,7 +163,10 @@ def _assortment(month: str) -> list[_Figures | _Rows]:
     totals = "struct(period_name AS month, upc, skus, reps, skus_per_rep, upc_per_rep)"
     sku = "struct(product AS name, total_upc AS total, * EXCEPT (product, total_upc, rank_no))"
     move = "struct(product AS name, first_upc AS first, last_upc AS last, delta)"
-    team = "struct(manager AS name, * EXCEPT (manager, mapped_reps, unmapped_reps))"
+    team = (
+        "struct(manager AS name, reps, tc, pc, conv, net, present_days AS days, outlets, skus, vpd,"
+        " spd, avg_order)"
+    )
     mapping = ", ".join(f"coalesce(max({n}), 0) AS {n}" for n in ("mapped_reps", "unmapped_reps"))
     return [
         _Rows("assortment.months", monthly, "period_name", month),

@@ -10,6 +10,7 @@ from beatledger import queries
 from beatledger.queries import sql
 from tests.support.exports import write_exports
 from tests.support.frames import bag, run_sql
+from tests.support.settings import AS_ON_A_CLUSTER, GENERATED_CODE
 
 MODULES = [
     importlib.import_module(f"{queries.__name__}.{module.name}")
@@ -31,9 +32,13 @@ def outcomes(request, spark, sample_data, awkward, tmp_path_factory):
         "awkward": awkward,
         "empty": write_exports(tmp_path_factory.mktemp("empty")),
     }
+    sessions = {source: spark.newSession() for source in sources}
+    for source, settings in (("sample", GENERATED_CODE), ("awkward", AS_ON_A_CLUSTER)):
+        for key, value in settings.items():
+            sessions[source].conf.set(key, value)
 
     def run(name, source):
-        result = QUERIES[name](spark, sources[source])
+        result = QUERIES[name](sessions[source], sources[source])
         return (result.columns, result.collect()), run_sql(name, sources[source])
 
     cases = [

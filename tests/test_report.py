@@ -1,6 +1,7 @@
 """Publishing and enriching the whole report."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -72,6 +73,13 @@ def test_the_document_nests_the_sections_in_display_order(published, awkward):
         assert [cell["type"] for cell in line["cells"]] == category["types"]
 
 
+def test_the_document_uses_the_dashboards_names_not_those_of_the_tables(published):
+    keys = set(re.findall(r'"(\w+)":', Path(published.document_path).read_text("utf-8")))
+    table_names = {"period_name", "zone_name", "present_days", "line_count", "rank_no", "product"}
+    assert {"month", "zone", "days", "lines", "name"} <= keys
+    assert not table_names & keys
+
+
 def test_the_parts_of_the_document_add_up(published):
     document = document_of(published)
     kpis, rfm = document["kpis"], document["rfm"]

@@ -1,12 +1,14 @@
 """Stored tables end up the same however their input is batched, repeated or interrupted."""
 
 import random
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from beatledger.errors import MissingInputError
 from beatledger.filesystem import Folder
 from beatledger.operators.relational import as_doubles
 from beatledger.plans import incremental, merge
@@ -105,6 +107,15 @@ def test_streams_survive_any_batching_and_stops(spark, awkward, tmp_path, monkey
     assert_matches_sql(result, name, awkward)
 
 
+def test_a_store_without_its_progress_record_is_refused(spark, awkward, tmp_path):
+    updates.stream_daily_sales(spark, awkward, tmp_path / "store")
+    shutil.copytree(
+        tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("progress")
+    )
+    with pytest.raises(MissingInputError, match="files already read"):
+        updates.stream_daily_sales(spark, awkward, tmp_path / "copy")
+
+
 def test_undated_product_lines_are_set_aside(spark, tmp_path):
     lines = [dict(product="P", order_date=day, net=3) for day in ("2025-04-01", "junk", "junk")]
     pq.write_table(landed("order_lines", [*lines, dict()]), tmp_path / "order_lines.parquet")
