@@ -5,8 +5,8 @@ A shuffle keeps no order, so every export row carries its own: file name, then r
 
 ROW_ORDER = ("src_file", "src_row")
 
-# Sorts order numbers as numbers even where a workbook gave them as text.
-ORDER_NUMBER = "struct(try_cast(visit_id AS BIGINT) AS number, visit_id)"
+# Fields that sort order numbers as numbers, even where a workbook gave them as text.
+ORDER_NUMBER = "try_cast(visit_id AS BIGINT) AS number, visit_id"
 
 
 def _fields(aggregate: str, columns: tuple[str, ...]) -> dict[str, str]:

@@ -74,7 +74,7 @@ def category_zone_matrix(cube: DataFrame, outlets: DataFrame) -> DataFrame:
     )
     ranked = rank_axis(categories, F.desc("cat_net"), "category", name="cat_rank")
     return (
-        densify(ranked, zones, "zone_rank")
+        densify(ranked, checkpointed(zones), "zone_rank")
         .join(cube.drop("booked"), ["category", "zone_name"], "left")
         .fillna(0, ["net", "outlets"])
         .select("*", *named(share_pct=pct("net", "zone_net")))
@@ -89,6 +89,7 @@ def category_tail_rollup(
     Distinct outlets do not add up, so the folded line's are counted again from the product lines
     ``sold``; its cells show none. Its shares are sums of the shares that it replaces.
     """
+    matrix = checkpointed(matrix)
     tail = matrix.where(f"cat_rank > {listed}")
     shown = matrix.where(f"cat_rank <= {listed}")
     # At most ``listed`` rows.

@@ -37,9 +37,15 @@ def _reach(lines: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
 
 
 def _leaders(lines: DataFrame, keys: Sequence[str], listed: int, *reach: str) -> DataFrame:
-    """The keys with the highest sales, with their reach."""
-    sales = lines.groupBy(*keys).agg(*named(net="sum(net)", units="sum(units)", **_counts(reach)))
-    return top_n(sales, listed, F.desc("net"), *keys)
+    """The keys with the highest sales. The costly distinct counts run on their lines alone."""
+    order = (F.desc("net"), *keys)
+    best = lines.groupBy(*keys).agg(*named(net="sum(net)")).orderBy(*order).limit(listed)
+    figures = (
+        lines.join(F.broadcast(best), list(keys), "left_semi")
+        .groupBy(*keys)
+        .agg(*named(net="sum(net)", units="sum(units)", **_counts(reach)))
+    )
+    return top_n(figures, listed, *order)
 
 
 def distributor_scorecard(lines: DataFrame) -> DataFrame:

@@ -12,21 +12,21 @@ from beatledger.operators.visits import CALLS
 FILTER_KEYS = ("zone_name", "period_name", "manager")
 
 
-def _tallies(pivot: DataFrame) -> DataFrame:
-    """Pivot rows counted per rep and manager, and apart from that per rep and product."""
+def _per_rep(pivot: DataFrame, **measures: str) -> DataFrame:
+    """Each rep's most frequent manager, and aggregates over the distinct products they sold."""
     sets = [["rep", "manager"], ["rep", "product"]]
-    return pivot.groupingSets(sets, "rep", "manager", "product").agg(
-        *named(n="count(*)", sold="max(total) > 0")
+    over_sold = {name: f"{measure} FILTER (WHERE sold)" for name, measure in measures.items()}
+    return (
+        pivot.groupingSets(sets, "rep", "manager", "product")
+        .agg(*named(n="count(*)", sold="max(total) > 0"))
+        .groupBy("rep")
+        .agg(*named(manager=best_by("manager", "n"), **over_sold))
     )
 
 
 def rep_manager(pivot: DataFrame) -> DataFrame:
     """Each rep's most frequent manager over their pivot rows, and how many products they sold."""
-    return (
-        _tallies(pivot)
-        .groupBy("rep")
-        .agg(*named(manager=best_by("manager", "n"), skus="count(product) FILTER (WHERE sold)"))
-    )
+    return _per_rep(pivot, skus="count(product)")
 
 
 def with_managers(scorecard: DataFrame, managers: DataFrame) -> DataFrame:
@@ -38,34 +38,34 @@ def with_managers(scorecard: DataFrame, managers: DataFrame) -> DataFrame:
     )
 
 
-def manager_scorecard(scorecard: DataFrame, managers: DataFrame, pivot: DataFrame) -> DataFrame:
-    """The rep scorecard summed per manager of ``rep_manager``, with rates taken from the sums.
+def _teams(scorecard: DataFrame, pivot: DataFrame) -> DataFrame:
+    """Sums over each manager's reps, and the distinct products of the whole team, in one pass.
 
-    An outlet that two reps share counts twice. ``skus`` is the range of the whole team, reps
-    without visits included.
+    A rep gets one row per product of their range, of which only the first counts in the sums.
     """
+    once = "coalesce(place, 0) = 0"
+    counts = {name: total(name, where=once) for name in ("tc", "pc", "outlets")}
     # A saved scorecard holds floating-point amounts; as decimals they add up exactly again.
-    teams = (
-        with_managers(scorecard, managers)
-        .groupBy("manager")
-        .agg(
-            *named(
-                reps="count(*)",
-                tc="sum(tc)",
-                pc="sum(pc)",
-                net="sum(CAST(net AS DECIMAL(28,4)))",
-                present_days="sum(CAST(present_days AS DECIMAL(28,4)))",
-                outlets="sum(outlets)",
-            )
-        )
-    )
-    sold = _tallies(pivot).where("sold AND product IS NOT NULL").select("rep", "product")
-    ranges = (
-        lookup(sold, managers, "rep")
+    amounts = {n: total(f"CAST({n} AS DECIMAL(28,4))", where=once) for n in ("net", "present_days")}
+    team = dict(reps=f"count(tc) FILTER (WHERE {once})", skus="count(DISTINCT product)")
+    return (
+        scorecard.select("rep", *counts, *amounts)
+        .join(_per_rep(pivot, products="collect_list(product)"), "rep", "full")
+        .fillna({"manager": UNMAPPED})
+        .selectExpr("* EXCEPT (products)", "posexplode_outer(products) AS (place, product)")
         .groupBy("manager")
-        .agg(*named(skus="count(DISTINCT product)"))
+        .agg(*named(**team, **counts, **amounts))
+        .where("reps > 0")
     )
-    scored = teams.join(ranges, "manager", "left").select(
+
+
+def manager_scorecard(scorecard: DataFrame, pivot: DataFrame) -> DataFrame:
+    """The rep scorecard summed per manager of ``rep_manager``, with rates taken from the sums.
+
+    An outlet that two reps share counts twice. ``skus`` is the range of the whole team, reps
+    without visits included.
+    """
+    scored = _teams(scorecard, pivot).select(
         "manager",
         "reps",
         "tc",
@@ -74,8 +74,8 @@ def manager_scorecard(scorecard: DataFrame, managers: DataFrame, pivot: DataFram
         "net",
         "present_days",
         "outlets",
+        "skus",
         *named(
-            skus="coalesce(skus, 0)",
             vpd=ratio("tc", "present_days", 1),
             spd=ratio("net", "present_days"),
             avg_order=ratio("net", "pc"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from beatledger.functions.calendar import year_month
 from beatledger.functions.cells import UNASSIGNED, label_blank
 from beatledger.functions.expressions import named
-from beatledger.functions.measures import pct, ratio, total
+from beatledger.functions.measures import pct, ratio
+from beatledger.functions.ordering import ORDER_NUMBER
 from beatledger.operators.relational import attach, breakdowns, lookup, stack, top_n, value_counts
 from beatledger.operators.visits import CALLS
 
@@ -56,18 +57,11 @@ def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
     Visits need ``rep``, ``zone_name``, ``rep_level`` and ``outlet_id``. Zone and level are those of
     the rep's lowest order number.
     """
-    # Visits are first summed per outlet and, apart from that, per posting. That is a hash
-    # aggregate, whereas carrying text through a distinct count would make Spark sort every visit.
-    posting = ["rep", "zone_name", "rep_level"]
-    tallies = visits.groupingSets([posting, ["rep", "outlet_id"]], *posting, "outlet_id").agg(
-        *named(**CALLS, number="min(try_cast(visit_id AS BIGINT))", visit_id="min(visit_id)")
-    )
-    posted = "zone_name IS NOT NULL"
-    scores = tallies.groupBy("rep").agg(
+    scores = visits.groupBy("rep").agg(
         *named(
-            **{name: total(name, where=posted) for name in CALLS},
-            outlets="count(outlet_id)",
-            earliest=f"min(IF({posted}, struct(number, visit_id, zone_name, rep_level), NULL))",
+            **CALLS,
+            outlets="count(DISTINCT outlet_id)",
+            earliest=f"min(struct({ORDER_NUMBER}, zone_name, rep_level))",
         )
     )
     field_days = productivity.groupBy("rep").agg(*named(present_days="sum(present_days)"))

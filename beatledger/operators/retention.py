@@ -227,7 +227,7 @@ def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataF
     outlets = (
         lookup(named_shops, relevant.where("exported"), "visit_id", how="inner")
         .groupBy("shop")
-        .agg(*named(outlet_id=f"max_by(outlet_id, {ORDER_NUMBER})"))
+        .agg(*named(outlet_id=f"max_by(outlet_id, struct({ORDER_NUMBER}))"))
     )
     quiet = checkpointed(
         shops.where(f"{LAPSED} AND shop != '' AND last_date IS NOT NULL")

@@ -90,9 +90,7 @@ def _pivot_sections(t: Tables, core: CoreFigures) -> dict[str, Build]:
         "sku_movers": lambda: assortment.sku_movers(t.pivot, t.pivot_months),
         "rep_assortment": lambda: assortment.rep_assortment(t.pivot, t.pivot_months),
         "rep_manager": lambda: t.rep_manager,
-        "manager_scorecard": lambda: managers.manager_scorecard(
-            core.rep_scorecard(), t.rep_manager, t.pivot
-        ),
+        "manager_scorecard": lambda: managers.manager_scorecard(core.rep_scorecard(), t.pivot),
     }
 
 

@@ -46,7 +46,7 @@ def rep_manager(spark: SparkSession, source: str) -> DataFrame:
 def manager_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """The rep scorecard rolled up to managers."""
     t = Tables.read(spark, source)
-    return as_doubles(managers.manager_scorecard(t.rep_scorecard, t.rep_manager, t.pivot))
+    return as_doubles(managers.manager_scorecard(t.rep_scorecard, t.pivot))
 
 
 def filter_cube(spark: SparkSession, source: str) -> DataFrame:

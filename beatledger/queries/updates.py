@@ -16,9 +16,8 @@ from beatledger.streaming.runner import read_stream
 from beatledger.workspace import new_folder
 
 
-def _history_then_latest(spark: SparkSession, source: str) -> list[DataFrame]:
+def _history_then_latest(lines: DataFrame) -> list[DataFrame]:
     """The order lines in two batches: all earlier pulls, and the one with the greatest name."""
-    lines = Tables.read(spark, source).order_lines
     is_latest = F.col("src_file") == lines.agg(F.max("src_file")).first()[0]
     return [lines.where(~is_latest), lines.where(is_latest)]
 
@@ -26,10 +25,10 @@ def _history_then_latest(spark: SparkSession, source: str) -> list[DataFrame]:
 def merge_order_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the order exports into a stored table that keeps each visit's latest pull only."""
     store = Store(spark, output or new_folder(spark, "merged_orders"))
-    for batch in _history_then_latest(spark, source):
+    kept = ("src_file", "src_row", "visit_id", "period_name", "product", "qty", "net")
+    for batch in _history_then_latest(Tables.read(spark, source).order_lines.select(*kept)):
         merge.merge_order_exports(store, batch)
-    shown = ("src_file", "src_row", "visit_id", "period_name", "product", "qty", "net")
-    return store.read(merge.LINES).select(*shown)
+    return store.read(merge.LINES)
 
 
 def incremental_month_refresh(
@@ -37,7 +36,7 @@ def incremental_month_refresh(
 ) -> DataFrame:
     """Store monthly rep figures for the earlier order exports, then apply the latest to them."""
     store = Store(spark, output or new_folder(spark, "monthly_figures"))
-    for batch in _history_then_latest(spark, source):
+    for batch in _history_then_latest(Tables.read(spark, source).order_lines):
         incremental.apply_order_exports(store, batch)
     return as_doubles(store.read(incremental.FIGURES).drop("conv"))
 

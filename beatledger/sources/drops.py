@@ -23,7 +23,7 @@ from beatledger.sources.sheets import (
     spread,
     workbook_blocks,
 )
-from beatledger.workspace import checkpointed
+from beatledger.workspace import checkpointed, staged
 
 FILE_NAME = "substring_index(file_path, '/', -1)"
 FOLDER = f"left(file_path, length(file_path) - length({FILE_NAME}) - 1)"
@@ -114,10 +114,18 @@ def chosen_blocks(
     kinds: Sequence[layouts.ExportKind] = layouts.EXPORT_KINDS,
     with_rows: bool = True,
 ) -> DataFrame:
-    """The described blocks of the files that a refresh reads. No other file is decoded."""
-    wanted = select_exports(files).where(f"chosen AND kind IN ({literals(k.name for k in kinds)})")
-    paths = checkpointed(wanted.select("file_path"))
-    chosen = spread(files).join(paths, "file_path", "left_semi")
+    """The described blocks of the files that a refresh reads. No other file is decoded.
+
+    The files passed over are few, and written out so that Spark knows it and can drop them without
+    shuffling the contents of the rest.
+    """
+    names = literals(kind.name for kind in kinds)
+    passed_over = select_exports(files).where(f"kind IN ({names}) AND NOT chosen")
+    chosen = (
+        spread(files)
+        .where(f"{KIND} IN ({names})")
+        .join(staged(passed_over.select("file_path"), "passed_over"), "file_path", "left_anti")
+    )
     return _describe(workbook_blocks(chosen, with_rows).unionByName(csv_blocks(chosen)))
 
 

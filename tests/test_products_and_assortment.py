@@ -107,7 +107,7 @@ def test_a_team_counts_shared_outlets_twice_and_products_of_reps_without_visits(
         order_lines=[dict(visit_id=n, rep=rep, outlet_id=1) for n, rep in enumerate("ABZ")],
         upc_pivot=[dict(manager="M", rep=r, product=p, may_upc=1) for r, p in ("AX", "BX", "CY")],
     )
-    teams = managers.manager_scorecard(t.rep_scorecard, t.rep_manager, t.pivot)
+    teams = managers.manager_scorecard(t.rep_scorecard, t.pivot)
     assert table(teams, "manager", "reps", "outlets", "skus", "mapped_reps", "unmapped_reps") == [
         ("M", 2, 2, 2, 2, 1),
         ("Unmapped", 1, 1, 0, 2, 1),
