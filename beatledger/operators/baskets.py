@@ -1,22 +1,86 @@
-"""Products that are often ordered in the same visit."""
+"""Products that are often ordered in the same visit.
+
+Sets grow one product at a time, since only a frequent set can be part of a larger frequent one. In
+each pass every task counts within its own baskets and Spark adds up the counts, so baskets are
+never shuffled by product and a best seller is no hot key (count distribution; Agrawal and Shafer,
+"Parallel Mining of Association Rules", 1996).
+
+Spark's own FP-growth is not used: it serialises its prefix trees recursively, and a single basket
+of a few hundred products overflows the executor's stack.
+"""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import named
-from beatledger.operators.relational import attach
+from beatledger.operators.relational import attach, stack, value_counts
 from beatledger.workspace import checkpointed
 
+# The counters that a task holds at once. More sets than fit are extended in several passes.
+MAX_COUNTERS = 10_000_000
+
+
+def _extensions(baskets: DataFrame, products: list[str], sets: list[list[int]]) -> DataFrame:
+    """How many ``baskets`` hold each set together with each product that follows its last one.
 
-def frequent_baskets(sold: DataFrame, min_baskets: int = 5, min_share: float = 0.002) -> DataFrame:
+    A set is an ascending list of places in ``products``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(sets), len(products)), np.int64)
+        for batch in batches:
+            places = pc.index_in(batch["items"].flatten(), pa.array(products))
+            # The extra last column takes the products that are too rare to be listed.
+            holds = np.zeros((batch.num_rows, len(products) + 1), bool)
+            holds[batch["items"].value_parent_indices(), places.fill_null(-1)] = True
+            held_by = np.ascontiguousarray(holds.T)
+            for members, row in zip(sets, counts):
+                later = members[-1] + 1
+                row[later:] += holds[held_by[members].all(axis=0), later:-1].sum(axis=0)
+        which, added = counts.nonzero()
+        columns = {"base": pa.array(sets).take(which), "added": added, "n": counts[which, added]}
+        yield pa.RecordBatch.from_pydict(columns)
+
+    return (
+        baskets.where(f"size(items) > {len(sets[0])}")
+        .mapInArrow(count, "base ARRAY<BIGINT>, added BIGINT, n BIGINT")
+        .groupBy(*named(members="array_append(base, added)"))
+        .agg(*named(baskets="sum(n)"))
+    )
+
+
+def _frequent_sets(
+    baskets: DataFrame, products: list[str], needed: int, counters: int
+) -> Iterator[DataFrame]:
+    """Tables of the sets in at least ``needed`` baskets, each table being extended in its turn."""
+    waiting = [([place] for place in range(len(products)))]
+    while waiting:
+        sets = waiting.pop()
+        while some := list(islice(sets, max(1, counters // max(1, len(products))))):
+            found = checkpointed(_extensions(baskets, products, some).where(f"baskets >= {needed}"))
+            waiting.append(_members(found))
+            yield found
+
+
+def _members(found: DataFrame) -> Iterator[list[int]]:
+    for row in found.toLocalIterator():
+        yield row.members
+
+
+def frequent_baskets(
+    sold: DataFrame, min_baskets: int = 5, min_share: float = 0.002, counters: int = MAX_COUNTERS
+) -> DataFrame:
     """Every set of two or more products that enough visits bought together, with its lift.
 
     A basket holds each product once, so it is bounded by the catalogue however many lines a visit
-    has. Parallel FP-growth finds the sets without listing the subsets of any basket. Lift is how
-    much more often a set occurs than it would if its products sold independently.
+    has. Lift is how much more often a set occurs than it would if its products sold independently.
     """
     baskets = checkpointed(
         sold.where("visit_id IS NOT NULL AND net > 0")
@@ -24,23 +88,20 @@ def frequent_baskets(sold: DataFrame, min_baskets: int = 5, min_share: float = 0
         .agg(*named(items="collect_set(product)"))
         .select("items")
     )
-    count = max(baskets.count(), 1)
+    count = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * count))
-    # FP-growth rounds its threshold up; aiming half a basket low keeps float error out of it.
-    support = min(1.0, (needed - 0.5) / count)
-    found = checkpointed(
-        FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(f"freq >= {needed}")
-    )
-    # A frequent product is in ``min_share`` of the baskets, so there are few of them.
-    shares = found.where("size(items) = 1").agg(
-        *named(shares=f"map_from_entries(collect_list(struct(items[0], freq / {count})))")
+    # These products number at most the mean basket size over ``min_share``, at any scale.
+    common = checkpointed(
+        value_counts(baskets.selectExpr("explode(items) AS product"), "product")
+        .where(f"n >= {needed}")
+        .agg(*named(common="sort_array(collect_list(struct(product, n)))"))
     )
-    sets = found.where("size(items) > 1").selectExpr("sort_array(items) AS products", "freq")
-    return attach(sets, shares).select(
-        "products",
-        *named(
-            set_size="size(products)",
-            baskets="freq",
-            lift=f"aggregate(products, freq / {count}, (lift, item) -> lift / shares[item])",
-        ),
+    products = [entry.product for entry in common.first().common]
+    none = baskets.limit(0).selectExpr("array(0L) AS members", "0L AS baskets")
+    sets = stack(none, *_frequent_sets(baskets, products, needed, counters))
+    lift = f"aggregate(members, baskets / {count}, (lift, i) -> lift * {count} / common[i].n)"
+    return attach(sets, common).select(
+        *named(products="transform(members, i -> common[i].product)", set_size="size(members)"),
+        "baskets",
+        *named(lift=lift),
     )

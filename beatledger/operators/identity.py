@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import named
 from beatledger.operators.relational import lookup, stack
-from beatledger.workspace import checkpointed
+from beatledger.workspace import staged
 
 
 def _hook_larger(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     the edges never grow in number, and no node's neighbours are gathered in one place.
     """
     while True:
-        edges = checkpointed(_hook_larger(_hook_smaller(edges)).distinct())
+        # A checkpoint would keep the size estimate, whose digits multiply with every pass.
+        edges = staged(_hook_larger(_hook_smaller(edges)).distinct(), "edges")
         if _are_stars(edges):
             return edges
 
@@ -66,10 +67,10 @@ def outlet_identity_groups(visit_lines: DataFrame, order_lines: DataFrame) -> Da
     A group with several names is a renamed shop, one with several ids a shared name. ``group_id``
     is the group's smallest outlet id.
     """
-    links = checkpointed(_links(visit_lines, order_lines))
+    links = staged(_links(visit_lines, order_lines), "links")
     anchors = links.groupBy("shop").agg(*named(low="min(outlet_id)"))
     edges = lookup(links, anchors, "shop").where("outlet_id != low")
-    roots = smallest_connected(checkpointed(edges.selectExpr("outlet_id AS high", "low")))
+    roots = smallest_connected(staged(edges.selectExpr("outlet_id AS high", "low"), "edges"))
     members = lookup(links, roots.selectExpr("high AS outlet_id", "low"), "outlet_id").select(
         "shop", "outlet_id", *named(group_id="coalesce(low, outlet_id)")
     )

@@ -56,16 +56,17 @@ def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop"
         *named(
             first_date="min(visit_date)",
             last_date="max(visit_date)",
-            visits="count(DISTINCT visit_id)",
             net="sum(net)",
             units="sum(units)",
             **from_last_row(*owners),
         )
     )
-    # Apart from the rest, this count reads two columns and does not triple the wide rows.
-    ranges = lines.groupBy(key).agg(*named(skus="count(DISTINCT product)"))
+    # Kept apart, the distinct counts read three columns and Spark skips removing repeats for them.
+    counts = lines.groupBy(key).agg(
+        *named(visits="count(DISTINCT visit_id)", skus="count(DISTINCT product)")
+    )
     as_of = lines.agg(*named(as_of="max(visit_date)"))
-    shops = attach(history.join(ranges, key, "left"), as_of).where("as_of IS NOT NULL")
+    shops = attach(history.join(counts, key, "left"), as_of).where("as_of IS NOT NULL")
     return shops.select(
         key,
         "first_date",

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from beatledger.sinks.store import Store
 
 EXPORT = "export.csv"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _DIALECT = {
     "header": True,

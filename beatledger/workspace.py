@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setting_up:
-        if context.getCheckpointDir() is None:
-            if not named and context.master.partition("[")[0] != "local":
+        in_use = context.getCheckpointDir() or ""
+        if named and urlparse(named).path.rstrip("/") + "/" not in in_use:
+            context.setCheckpointDir(named)
+        elif not in_use:
+            if context.master.partition("[")[0] != "local":
                 raise NoSharedFolderError(
                     f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
                 )
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="beatledger-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="beatledger-"))
     return named or context.getCheckpointDir()
 
 

@@ -17,6 +17,9 @@ COLUMNS = {
 
 APRIL_FILE = "Employee_Productivity_Report_01-04-25_to_30-04-25.xlsx"
 _DEFAULTS = {"order_lines": {"period_name": "April"}, "productivity": {"src_file": APRIL_FILE}}
+_NO_FILES = pa.schema(
+    {"file_path": pa.string(), "dropped_at": pa.timestamp("us"), "file_bytes": pa.binary()}
+).empty_table()
 
 
 def productivity_file(month):
@@ -48,6 +51,7 @@ def write_exports(folder, without=(), **rows):
     for name in set(COLUMNS) - set(without):
         stored = landed(name, rows.get(name, [])).sort_by([("src_row", "descending")])
         pq.write_table(stored, folder / f"{name}.parquet")
+    pq.write_table(_NO_FILES, folder / f"{layouts.EXPORT_FILES}.parquet")
     return str(folder)
 
 

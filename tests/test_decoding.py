@@ -93,7 +93,7 @@ def csv_rows(spark, contents):
 
 
 def test_csv_wrappers_quotes_and_ragged_records(spark):
-    text = '﻿A,"B,b"\r\n="x "y"", pad \n\n"=""p, q""",="",extra\r\n"two\r\nlines"\n"",a\rb'
+    text = '\ufeffA,"B,b"\r\n="x "y"", pad \n\n"=""p, q""",="",extra\r\n"two\r\nlines"\n"",a\rb'
     assert [row[1:] for row in csv_rows(spark, {"f.csv": text.encode()})] == [
         (2, 1, "A", 'x "y"'), (2, 2, "B,b", " pad "),
         (3, 1, "A", "p, q"), (3, 2, "B,b", ""),

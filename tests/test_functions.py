@@ -20,7 +20,7 @@ def assert_gives(spark, expression, expected):
 
 
 @few_examples
-@given(st.lists(st.text(cells.WHITE_SPACE + "a!~é​\x7f😀", max_size=5), min_size=40))
+@given(st.lists(st.text(cells.WHITE_SPACE + "a!~é\u200b\x7f😀", max_size=5), min_size=40))
 def test_clean_text_strips_exactly_white_space(spark, texts):
     cleaned = evaluate(spark, cells.clean_text("cell"), texts)
     assert cleaned == [text.strip(cells.WHITE_SPACE) for text in texts]

@@ -11,6 +11,7 @@ import pytest
 from beatledger.operators import baskets, estimates, identity
 from tests.support.exports import tables_of
 from tests.support.frames import frame, table
+from tests.support.settings import AS_ON_A_CLUSTER, spark_settings
 
 
 def smallest_by_search(edges):
@@ -35,6 +36,11 @@ def test_components_of_any_shape(spark, shape):
     assert table(identity.smallest_connected(edges)) == smallest_by_search(GRAPHS[shape])
 
 
+def test_a_chain_of_twenty_thousand_links(spark):
+    edges = spark.range(20_000).selectExpr("id + 1 AS high", "id AS low")
+    assert table(identity.smallest_connected(edges).groupBy("low").count()) == [(0, 20_000)]
+
+
 def test_all_names_and_ids_of_one_visit_form_one_group(spark):
     t = tables_of(
         spark,
@@ -49,8 +55,11 @@ def test_all_names_and_ids_of_one_visit_form_one_group(spark):
     assert table(groups) == [("A", 4, 2, 2), ("B", 4, 2, 2)]
 
 
-@pytest.mark.parametrize(("visits", "share"), [(0, 0.002), (4, 0.002), (90, 0.002), (100, 0.07)])
-def test_frequent_baskets_equal_counting_every_subset(spark, visits, share):
+@pytest.mark.parametrize(
+    ("visits", "share", "counters"),
+    [(0, 0.002, 10**6), (4, 0.002, 10**6), (90, 0.002, 10**6), (100, 0.07, 120)],
+)
+def test_frequent_baskets_equal_counting_every_subset(spark, visits, share, counters):
     draw = random.Random(visits)
     bought = [set(draw.choices("AaBCDÉFG", k=draw.randint(1, 7))) for _ in range(visits)]
     lines = [
@@ -67,13 +76,24 @@ def test_frequent_baskets_equal_counting_every_subset(spark, visits, share):
         for subset, n in sorted(counts.items())
         if len(subset) > 1 and n >= needed
     ]
-    found = table(
-        baskets.frequent_baskets(tables_of(spark, order_lines=lines).sold, min_share=share)
-    )
+    sold = tables_of(spark, order_lines=lines).sold
+    with spark_settings(
+        spark, AS_ON_A_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    ):
+        found = table(baskets.frequent_baskets(sold, min_share=share, counters=counters))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
 
+def test_a_basket_of_the_whole_catalogue_counts_like_any_other(spark):
+    # Each of 700 products is in six small baskets, but no pair is in more than one of those.
+    bought = [(n, (n + step) % 700) for n in range(700) for step in (1, 2, 3)]
+    bought += [range(700), *[(0, 699)] * 3]
+    lines = [dict(visit_id=v, product=f"P{n:03}", net=1) for v, ns in enumerate(bought) for n in ns]
+    found = baskets.frequent_baskets(tables_of(spark, order_lines=lines).sold)
+    assert table(found, "products", "baskets") == [(["P000", "P699"], 5)]
+
+
 def test_estimated_reach_is_close_and_ignores_repeats(spark):
     outlets = {"April": range(0, 9000), "May": range(6000, 12000)}
     lines = [dict(product="P", period_name=m, outlet_id=n) for m in outlets for n in outlets[m]]

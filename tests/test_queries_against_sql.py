@@ -1,6 +1,7 @@
-"""Every query that has a SQL statement gives the same rows as DuckDB does."""
+"""Every query runs on any tables, and gives the same rows as its SQL statement if it has one."""
 
 import importlib
+import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,13 +16,15 @@ from tests.support.settings import AS_ON_A_CLUSTER, GENERATED_CODE
 MODULES = [
     importlib.import_module(f"{queries.__name__}.{module.name}")
     for module in pkgutil.iter_modules(queries.__path__)
+    if not module.ispkg
 ]
 QUERIES = {
     name: member
     for module in MODULES
     for name, member in vars(module).items()
-    if name in sql.names() and getattr(member, "__module__", None) == module.__name__
+    if inspect.getmodule(member) is module and not name.startswith("_")
 }
+WITH_SQL = [name for name in QUERIES if name in sql.names()]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +42,8 @@ def outcomes(request, spark, sample_data, awkward, tmp_path_factory):
 
     def run(name, source):
         result = QUERIES[name](sessions[source], sources[source])
-        return (result.columns, result.collect()), run_sql(name, sources[source])
+        expected = run_sql(name, sources[source]) if name in WITH_SQL else None
+        return (result.columns, result.collect()), expected
 
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
@@ -49,9 +53,17 @@ def outcomes(request, spark, sample_data, awkward, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 def test_query_matches_its_sql(outcomes, name, source):
     (columns, rows), (expected_columns, expected_rows) = outcomes[name, source].result()
     assert columns == expected_columns
     assert bag(rows) == bag(expected_rows)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+@pytest.mark.parametrize("source", ["empty"])
+def test_query_without_sql_accepts_empty_tables(outcomes, name, source):
+    (_, rows), _ = outcomes[name, source].result()
+    always_listed = {"junk_cells": 10, "refresh_report": 24, "report_json_document": 1}
+    assert len(rows) == always_listed.get(name, 0)
