@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from beatledger.errors import BeatLedgerError
 from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS
+from beatledger.operators.retention import Bands
 from beatledger.operators.views import matches
 from beatledger.plans import drop_folders, incremental, landing, merge, report
 from beatledger.plans.tables import Tables
@@ -50,14 +51,16 @@ def _landed(spark: SparkSession, given: Arguments, optional_only: bool) -> str:
 def _refresh(spark: SparkSession, given: Arguments) -> str:
     """Compute the whole report and publish it in place of the earlier one."""
     source = _landed(spark, given, optional_only=False)
-    published = report.refresh_report(spark, source, given.output, given.months, given.label)
+    published = report.refresh_report(
+        spark, source, given.output, given.months, given.label, bands=Bands(*given.bands)
+    )
     return published.document_path
 
 
 def _enrich(spark: SparkSession, given: Arguments) -> str:
     """Merge the optional sections into a published report."""
     source = _landed(spark, given, optional_only=True)
-    return report.enrich_report(spark, source, given.output).document_path
+    return report.enrich_report(spark, source, given.output, Bands(*given.bands)).document_path
 
 
 def _refresh_folders(spark: SparkSession, given: Arguments) -> str:
@@ -98,6 +101,13 @@ def _stream(spark: SparkSession, given: Arguments) -> str:
     return given.output
 
 
+def _status(spark: SparkSession, given: Arguments) -> str:
+    """List where the current results in an output folder lie, and what may be expired."""
+    store = Store(spark, given.output)
+    places = {**store.current(), "(superseded)": store.superseded()}
+    return "\n".join(f"{name}\t{path}" for name, paths in places.items() for path in paths)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="beatledger", description="Field-sales analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -106,8 +116,9 @@ def _parser() -> argparse.ArgumentParser:
         name: str, run: Callable[[SparkSession, Arguments], str]
     ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("source", help="folder to read")
-        added.add_argument("output", help="folder to write")
+        if run is not _status:
+            added.add_argument("source", help="folder to read")
+        added.add_argument("output", help="folder of the results")
         added.set_defaults(run=run)
         return added
 
@@ -119,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge)
     update = command("update", _update)
     stream = command("stream", _stream)
+    command("status", _status)
 
     for each in (refresh, folders, update):
         each.add_argument(
@@ -126,6 +138,14 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (refresh, enrich):
         each.add_argument("--from-files", action="store_true", help="the source holds raw exports")
+        each.add_argument(
+            "--bands",
+            nargs=2,
+            type=int,
+            default=[],
+            metavar=("ACTIVE", "RISK"),
+            help="days without an order up to which a shop is active, and at risk",
+        )
     for each in (land, refresh, enrich):
         each.add_argument("--missing", nargs="+", default=[], help="cell texts that mean no value")
     refresh.add_argument("--label", help="the name of the reporting window on the dashboard")

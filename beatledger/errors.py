@@ -13,6 +13,10 @@ class MissingColumnError(BeatLedgerError):
     """An input lacks a required column."""
 
 
+class OutputExistsError(BeatLedgerError):
+    """A job that makes a new folder was given one that exists."""
+
+
 class InvalidReportError(BeatLedgerError):
     """A report holds a figure that must not be published."""
 

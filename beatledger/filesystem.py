@@ -1,17 +1,21 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from beatledger.errors import OutputExistsError
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._system = self._hadoop_path(str(path)).getFileSystem(settings)
 
@@ -55,3 +59,13 @@ class Folder:
         if self.exists(new_name):
             return False
         return self._system.rename(*(self._hadoop_path(self / n) for n in (name, new_name)))
+
+    @contextmanager
+    def drafted(self) -> Iterator["Folder"]:
+        """A new folder beside this one, which takes this one's name when the block ends well."""
+        draft = Folder(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        source, target = self._hadoop_path(draft.path), self._hadoop_path(self.path)
+        self._system.mkdirs(source)
+        yield draft
+        if self.exists() or not self._system.rename(source, target):
+            raise OutputExistsError(f"{self.path} exists already; the result is in {draft.path}")

@@ -30,6 +30,10 @@ class Bands:
     active: int = 30
     risk: int = 60
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.active <= self.risk:
+            raise ValueError(f"expected 0 <= active <= risk, got {self}")
+
     def segment(self) -> str:
         """The segment of a row with ``first_date``, ``last_date`` and ``as_of``."""
         return first_match(

@@ -1,12 +1,13 @@
 """Land dropped files as tables, decoding each file once."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.errors import MissingColumnError, MissingInputError
+from beatledger.errors import MissingColumnError, MissingInputError, OutputExistsError
+from beatledger.filesystem import Folder
 from beatledger.functions.calendar import MONTHS
 from beatledger.functions.expressions import literals, named
 from beatledger.functions.measures import total
@@ -29,7 +30,8 @@ FAULT = (
 )
 
 
-def _land(blocks: DataFrame, output: str, **tables: Callable[[DataFrame], DataFrame]) -> Store:
+def _land(blocks: DataFrame, output: str, tables: Mapping[str, Callable]) -> Store:
+    """Store the tables that some functions derive from the blocks, decoding these only once."""
     store = Store(blocks.sparkSession, output)
     with cached(blocks), store.change(from_scratch=True) as change:
         writes = (partial(change.replace, name, derive(blocks)) for name, derive in tables.items())
@@ -40,13 +42,13 @@ def _land(blocks: DataFrame, output: str, **tables: Callable[[DataFrame], DataFr
 def land_workbooks(files: DataFrame, output: str) -> Store:
     """Store every sheet row of every workbook, and a list of the unreadable files."""
     blocks = sheets.workbook_blocks(sheets.spread(files))
-    return _land(blocks, output, **{ROWS: sheets.sheet_rows, UNREADABLE: sheets.unreadable_files})
+    return _land(blocks, output, {ROWS: sheets.sheet_rows, UNREADABLE: sheets.unreadable_files})
 
 
 def land_csv_files(files: DataFrame, output: str) -> Store:
     """Store every cell of every CSV file, and a list of the empty or undecodable files."""
     blocks = sheets.csv_blocks(files)
-    return _land(blocks, output, **{ROWS: sheets.csv_cells, UNREADABLE: sheets.unreadable_files})
+    return _land(blocks, output, {ROWS: sheets.csv_cells, UNREADABLE: sheets.unreadable_files})
 
 
 def _file_counts(blocks: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def _file_counts(blocks: DataFrame) -> DataFrame:
 def land_order_workbooks(files: DataFrame, output: str) -> Store:
     """Store the clean lines of all order workbooks, and each file's row count or problem."""
     blocks = drops.blocks_of_kind(files, layouts.ORDERS)
-    return _land(blocks, output, **{ROWS: drops.stack_order_workbooks, FILE_COUNTS: _file_counts})
+    return _land(blocks, output, {ROWS: drops.stack_order_workbooks, FILE_COUNTS: _file_counts})
 
 
 def stage_chosen_blocks(
@@ -129,13 +131,16 @@ def land_drop_folder(
     optional_only: bool = False,
     missing: Sequence[str] = (),
 ) -> None:
-    """Turn a real folder of exports into landed tables in ``output``, which must not hold any yet.
+    """Turn a real folder of exports into landed tables in ``output``, a new folder.
 
     Unless only the optional exports are wanted, a missing required file, sheet or column stops the
     job with a named error. A column that no file has is left out, and so is the table of an
     optional export that was not dropped. Cells equal to a text in ``missing``, such as ``NA``, land
-    as null.
+    as null. The folder appears only once it is complete.
     """
+    target = Folder(spark, output)
+    if target.exists():
+        raise OutputExistsError(f"{output} exists already; land into a new folder")
     files = drops.scan_files(spark, folder)
     kinds = [layouts.PERFORMANCE] if optional_only else layouts.EXPORT_KINDS
     blocks = stage_chosen_blocks(files, kinds)
@@ -145,7 +150,6 @@ def land_drop_folder(
         tables |= _required_tables(blocks)
     if missing:
         tables = {name: rows.replace(list(missing), None) for name, rows in tables.items()}
-    concurrently(
-        spark,
-        (partial(rows.write.parquet, f"{output}/{name}.parquet") for name, rows in tables.items()),
-    )
+    with target.drafted() as draft:
+        paths = {draft / f"{name}.parquet": rows for name, rows in tables.items()}
+        concurrently(spark, (partial(rows.write.parquet, path) for path, rows in paths.items()))

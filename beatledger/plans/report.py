@@ -15,6 +15,7 @@ from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.managers import with_managers
 from beatledger.operators.relational import as_doubles, spine, stack
+from beatledger.operators.retention import MONTHLY_BANDS, Bands
 from beatledger.parallel import concurrently
 from beatledger.plans.dashboard import dashboard_document
 from beatledger.plans.intake_checks import warn_of_files_without_month, warn_of_overlap
@@ -146,13 +147,14 @@ def refresh_report(
     months: Sequence[str] = REPORTING_MONTHS,
     label: str | None = None,
     only: Collection[str] | None = None,
+    bands: Bands = MONTHLY_BANDS,
 ) -> Report:
     """Compute the report from the exports landed in ``source``, replacing the one in ``output``.
 
     ``label`` names the reporting window on the dashboard. ``only`` limits the report to some core
     sections, to which ``enrich_report`` can add the optional ones later.
     """
-    tables = Tables.read(spark, source, months, reuse=only is None)
+    tables = Tables.read(spark, source, months, reuse=only is None, bands=bands)
     _check_required_exports(spark, tables)
     core = core_sections(tables)
     if only is None:
@@ -177,14 +179,16 @@ def refresh_report(
     return Report(spark, output)
 
 
-def enrich_report(spark: SparkSession, source: str, saved: str) -> Report:
+def enrich_report(
+    spark: SparkSession, source: str, saved: str, bands: Bands = MONTHLY_BANDS
+) -> Report:
     """Add or replace the optional sections of a saved report without recomputing its core.
 
     Only the optional exports in ``source`` are read, and an absent one changes nothing. The saved
     report does not hold every product's category, so the SKU rows get none.
     """
     report = Report(spark, saved)
-    tables = Tables.read(spark, source, report.store.notes["months"], reuse=True)
+    tables = Tables.read(spark, source, report.store.notes["months"], reuse=True, bands=bands)
     figures = CoreFigures(
         rep_scorecard=lambda: report.section("rep_scorecard"),
         national=lambda: report.section("headline_kpis").selectExpr("net AS national_net"),

@@ -110,7 +110,7 @@ def _retention_sections(t: Tables, core: CoreFigures) -> dict[str, Build]:
     return {
         "rfm_segments": lambda: retention.rfm_segments(t.shops),
         "rfm_by_rep": lambda: retention.rfm_by_rep(t.shops),
-        "rfm_summary": lambda: retention.rfm_summary(t.shops, core.national()),
+        "rfm_summary": lambda: retention.rfm_summary(t.shops, core.national(), t.bands),
         "lapsed_worklist": lambda: retention.lapsed_worklist(t.shops),
     }
 

@@ -45,9 +45,11 @@ class Tables:
         raw: LandedExports | Mapping[str, DataFrame],
         months: Sequence[str] = REPORTING_MONTHS,
         reuse: bool = False,
+        bands: retention.Bands = retention.MONTHLY_BANDS,
     ):
         self.raw = raw
         self.months = reporting_months(months)
+        self.bands = bands
         self._reuse = reuse
         self._built: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
@@ -59,9 +61,10 @@ class Tables:
         source: str,
         months: Sequence[str] = REPORTING_MONTHS,
         reuse: bool = False,
+        bands: retention.Bands = retention.MONTHLY_BANDS,
     ) -> "Tables":
         """The tables of the exports landed in the folder ``source``."""
-        return cls(LandedExports(spark, source), months, reuse)
+        return cls(LandedExports(spark, source), months, reuse, bands)
 
     @_table()
     def order_lines(self) -> DataFrame:
@@ -155,7 +158,7 @@ class Tables:
     @_table(shared=True)
     def shops(self) -> DataFrame:
         """Recency, frequency, value and segment of every shop."""
-        return retention.outlet_rfm(self.visit_lines)
+        return retention.outlet_rfm(self.visit_lines, self.bands)
 
     @_table()
     def monthly_trend(self) -> DataFrame:

@@ -15,6 +15,7 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatledger.errors import OutputExistsError
 from beatledger.filesystem import Folder
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.relational import rank_all, stack
@@ -122,4 +123,4 @@ def write_document(parts: DataFrame, path: str) -> None:
     )
     written = [entry for entry in folder.names_in(draft) if entry.startswith("part-")]
     if not folder.rename(f"{draft}/{written[0]}" if len(written) == 1 else draft, name):
-        raise FileExistsError(path)
+        raise OutputExistsError(f"{path} exists already")

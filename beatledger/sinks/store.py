@@ -140,6 +140,11 @@ class Store(_View):
         self.version += 1
         self._state = state
 
+    def current(self) -> dict[str, list[str]]:
+        """Where each table and other output lies, for readers that do not use this library."""
+        tables = {name: self.locations(name) for name in self._state["tables"]}
+        return tables | {name: [self.file(name)] for name in self._state["files"]}
+
     def superseded(self) -> list[str]:
         """Data folders that the current state does not use: replaced, or left by a stopped job."""
         paths = list(self._state["files"].values())

@@ -52,7 +52,8 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     """The blocks of the ``.csv`` files, each taken as one sheet, with their data cells unwrapped.
 
     Spark's CSV reader gives no record numbers and takes one header for all files, so records and
-    fields are cut with built-in regular expressions instead.
+    fields are cut with built-in regular expressions instead. The blocks are dealt out in between,
+    so that the fields of a large file are cut in parallel.
     """
     body = "IF(substr(file_bytes, 1, 3) = X'EFBBBF', substr(file_bytes, 4), file_bytes)"
     lines = f"regexp_extract_all(try_validate_utf8(string({body})), {literal(_RECORD)}, 0)"
@@ -67,6 +68,7 @@ def csv_blocks(files: DataFrame) -> DataFrame:
         .selectExpr("file_path", f"array_remove({lines}, '') AS records")
         .selectExpr("*", "get(records, 0) AS top", f"{first_match(problems)} AS problem")
         .selectExpr("file_path", "top", "problem", f"inline(transform({starts}, start -> {block}))")
+        .repartition("file_path", "start")
         .selectExpr(
             "file_path",
             "1 AS sheet_no",

@@ -14,7 +14,8 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-BLOCK_ROWS = 2000
+# Small, because Spark reads a stored table of blocks several thousand blocks at a time.
+BLOCK_ROWS = 50
 
 _CELLS = pa.list_(pa.string())
 BLOCK_SCHEMA = pa.schema(
@@ -38,10 +39,15 @@ _MAX_COLUMNS = 16384
 
 def _text(string: ElementTree.Element) -> str:
     """A plain or rich string, without phonetic hints."""
-    prefix = string.tag[: string.tag.find("}") + 1]
-    runs = [string, *string.findall(prefix + "r")]
-    text = "".join(run.findtext(prefix + "t", "") for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    text = ""
+    for part in string:
+        if part.tag.endswith("t"):
+            text += part.text or ""
+        elif part.tag.endswith("r"):
+            text += part.findtext("{*}t", "")
+    if "_x" in text:
+        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return text
 
 
 def _column_index(letters: str) -> int:
@@ -102,7 +108,8 @@ class _Workbook:
     def _value(self, cell: ElementTree.Element, prefix: str) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(_text, cell.findall(prefix + "is")))
+            string = cell.find(prefix + "is")
+            return None if string is None else _text(string)
         stored = cell.findtext(prefix + "v")
         if not stored:
             return None

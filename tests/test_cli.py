@@ -54,9 +54,11 @@ def test_refresh_enrich_and_export(run, tmp_path):
         ),
         "ProductPerformance_2.xlsx": workbook({"S": [["Shop Channel"]]}),
     }
-    document = json.loads(
-        run("enrich", write_files(tmp_path / "extras", extras), report, "--from-files").read_bytes()
-    )
+    source = write_files(tmp_path / "extras", extras)
+    path = run("enrich", source, report, "--from-files", "--bands", 7, 14)
+    assert f"report.json\t{path}" in str(run("status", report)).splitlines()
+    document = json.loads(path.read_bytes())
+    assert document["rfm"]["bands"] == {"active": 7, "risk": 14}
     assert (document["rfm"]["scope_net_pct"], document["quality"]["channel_check"]) == (10, True)
 
     view = ["--where", "zone_name", "West", "--search", "AN", "--sort-by", "net", "--descending"]

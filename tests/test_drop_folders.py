@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from beatledger.errors import MissingColumnError, MissingInputError
+from beatledger.errors import MissingColumnError, MissingInputError, OutputExistsError
 from beatledger.plans import drop_folders, landing
 from beatledger.plans.tables import Tables
 from beatledger.sources import drops, layouts
@@ -213,6 +213,11 @@ def test_chosen_texts_can_land_as_missing_values(spark, tmp_path):
     assert table(lines, "zone_name", "rep") == [("Unmapped", "Nan")]
 
 
+def test_landing_never_writes_into_an_existing_folder(spark, tmp_path):
+    with pytest.raises(OutputExistsError):
+        landing.land_drop_folder(spark, tmp_path, tmp_path)
+
+
 @pytest.mark.parametrize(
     ("orders", "error", "message"),
     [
