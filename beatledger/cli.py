@@ -97,7 +97,8 @@ def _update(spark: SparkSession, given: Arguments) -> str:
 def _stream(spark: SparkSession, given: Arguments) -> str:
     """Keep a stored table current as Parquet files are added to a landed table."""
     table, job = _STREAMS[given.job]
-    job(read_stream(spark, given.source, table, given.files_per_batch), given.output, given.every)
+    rows = read_stream(spark, given.source, table, given.files_per_batch, given.text_ids)
+    job(rows, given.output, given.every)
     return given.output
 
 
@@ -159,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", required=True, choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--text-ids", action="store_true", help="ids are text, as land writes them")
     return parser
 
 

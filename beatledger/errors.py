@@ -25,5 +25,9 @@ class ConcurrentChangeError(BeatLedgerError):
     """Another job changed a store while this one was preparing its own change."""
 
 
+class ChangedSettingError(BeatLedgerError):
+    """A stored table was built with other settings, and cannot be continued with these."""
+
+
 class NoSharedFolderError(BeatLedgerError):
     """A cluster session names no folder that all executors can reach."""

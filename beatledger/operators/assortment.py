@@ -95,13 +95,12 @@ def sku_distribution(
     The rows have a category only if ``categories``, a table of product and category, is given.
     """
     skus = _distributed_skus(pivot, reps="count(DISTINCT rep)", by_month=_monthly_sums(months))
-    widest = top_n(with_totals(skus, sku_count="count(*)"), listed, F.desc("total_upc"), "product")
     columns = ["product", "rank_no", "total_upc", "reps", "by_month"]
-    if categories is None:
-        return widest.select(*columns, "sku_count")
-    return widest.join(categories, "product", "left").select(
-        *columns, *named(category=f"coalesce(category, '{UNCATEGORISED}')"), "sku_count"
-    )
+    if categories is not None:
+        skus = skus.join(categories, "product", "left").fillna({"category": UNCATEGORISED})
+        columns.append("category")
+    widest = top_n(with_totals(skus, sku_count="count(*)"), listed, F.desc("total_upc"), "product")
+    return widest.select(*columns, "sku_count")
 
 
 def sku_concentration(pivot: DataFrame, tops: Sequence[int] = (10, 25)) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from beatledger.errors import ChangedSettingError
 from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.expressions import named
 from beatledger.functions.ordering import ROW_ORDER, from_first_row
@@ -33,12 +34,16 @@ def _folded(parts: DataFrame, by: str) -> DataFrame:
     )
 
 
-def add_to_visits(change: Change, parts: DataFrame, by: str) -> None:
+def add_to_visits(change: Change, parts: DataFrame, by: str, months: Sequence[str]) -> None:
     """Add ``visit_parts`` to the stored visits and redo the figures of the months that they touch.
 
     A new line can move a known visit to another month, so a month is touched if a new line names it
-    or if it holds a visit that gets a new line. Other months are neither read nor written.
+    or if it holds a visit that gets a new line. Other months are not rewritten.
     """
+    # Lines of other months were left out of what is stored, so the list cannot change later.
+    built_for = {"by": by, "months": sorted(months)}
+    if change.notes.setdefault(VISITS, built_for) != built_for:
+        raise ChangedSettingError(f"the stored visits are for {change.notes[VISITS]}; start anew")
     visits, touched = _folded(parts, by), None
     if VISITS in change:
         arrived = checkpointed(visits)
@@ -60,5 +65,5 @@ def apply_order_exports(
     """
     with store.change() as change:
         fresh = unapplied(change, order_lines)
-        update = partial(add_to_visits, change, visit_parts(fresh, "rep", months), "rep")
+        update = partial(add_to_visits, change, visit_parts(fresh, "rep", months), "rep", months)
         concurrently(store.spark, [update, partial(mark_applied, change, fresh)])

@@ -34,8 +34,8 @@ def _land(blocks: DataFrame, output: str, tables: Mapping[str, Callable]) -> Sto
     """Store the tables that some functions derive from the blocks, decoding these only once."""
     store = Store(blocks.sparkSession, output)
     with cached(blocks), store.change(from_scratch=True) as change:
-        writes = (partial(change.replace, name, derive(blocks)) for name, derive in tables.items())
-        concurrently(store.spark, writes)
+        for name, derive in tables.items():
+            change.replace(name, derive(blocks))
     return store
 
 

@@ -159,6 +159,8 @@ def refresh_report(
     core = core_sections(tables)
     if only is None:
         blocks = _enriched(core, tables, CoreFigures.fresh(tables))
+    elif not only or not set(only) <= set(core):
+        raise ValueError(f"only must name some of the core sections {sorted(core)}")
     else:
         blocks = {"core": {name: core[name] for name in only}}
     with Store(spark, output).change(from_scratch=True) as change:

@@ -1,7 +1,7 @@
 """The clean and derived tables of one set of exports, which all analyses start from."""
 
-import threading
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +15,23 @@ from beatledger.workspace import staged
 
 
 def _table(shared: bool = False) -> Callable[[Callable], property]:
-    """A table built once, whichever thread asks first. ``shared`` ones may be written out."""
+    """A table built once, by whichever thread asks first. ``shared`` ones may be written out.
+
+    A failure is kept too, so that the sections waiting for a table do not each attempt it again.
+    """
 
     def declare(build: Callable[["Tables"], DataFrame]) -> property:
         name = build.__name__
 
         def get(self: "Tables") -> DataFrame:
-            with self._locks.setdefault(name, threading.Lock()):
-                if name not in self._built:
+            outcome = Future()
+            if self._built.setdefault(name, outcome) is outcome:
+                try:
                     rows = build(self)
-                    self._built[name] = staged(rows, name) if shared and self._reuse else rows
-            return self._built[name]
+                    outcome.set_result(staged(rows, name) if shared and self._reuse else rows)
+                except BaseException as error:
+                    outcome.set_exception(error)
+            return self._built[name].result()
 
         return property(get, doc=build.__doc__)
 
@@ -51,8 +57,7 @@ class Tables:
         self.months = reporting_months(months)
         self.bands = bands
         self._reuse = reuse
-        self._built: dict[str, DataFrame] = {}
-        self._locks: dict[str, threading.Lock] = {}
+        self._built: dict[str, Future] = {}
 
     @classmethod
     def read(

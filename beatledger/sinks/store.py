@@ -146,7 +146,10 @@ class Store(_View):
         return tables | {name: [self.file(name)] for name in self._state["files"]}
 
     def superseded(self) -> list[str]:
-        """Data folders that the current state does not use: replaced, or left by a stopped job."""
+        """Data folders that the current state does not use: replaced, or left by a stopped job.
+
+        Ask only while no job is writing, since its folders are not in use until it commits.
+        """
         paths = list(self._state["files"].values())
         for table in self._state["tables"].values():
             paths += [path for part in table["parts"].values() for path in part]

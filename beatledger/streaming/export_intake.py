@@ -1,12 +1,9 @@
 """Land order workbooks as they are dropped, each exactly once, with a log of what arrived."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import named
 from beatledger.operators.relational import align
-from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change
 from beatledger.sources import drops
 from beatledger.sources.layouts import ORDERS
@@ -29,8 +26,9 @@ def _update(change: Change, files: DataFrame) -> None:
         entries = log.fillna(0).select(
             "file_path", "dropped_at", *named(readable="problem IS NULL"), "row_count", "net"
         )
-        tables = {LINES: lines, UNREADABLE: unreadable, INTAKE_LOG: entries}
-        concurrently(change.spark, (partial(change.append, *table) for table in tables.items()))
+        change.append(LINES, lines)
+        change.append(UNREADABLE, unreadable)
+        change.append(INTAKE_LOG, entries)
 
 
 def stream_export_intake(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:

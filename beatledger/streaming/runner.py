@@ -16,24 +16,28 @@ _LAST_BATCH = "last_batch"
 _PROGRESS = "progress"
 
 
-def _export_schema(layout: layouts.Layout) -> str:
-    cells = (f"{c} {'BIGINT' if c in layouts.ID_COLUMNS else 'STRING'}" for c in layout.headers)
+def _declared_schema(table: str, text_ids: bool) -> str:
+    if table == layouts.EXPORT_FILES:
+        return "file_path STRING, dropped_at TIMESTAMP_NTZ, file_bytes BINARY"
+    layout = {each.table: each for each in (layouts.ORDER_LINES, layouts.VISIT_LINES)}[table]
+    numbers = () if text_ids else layouts.ID_COLUMNS
+    cells = (f"{column} {'BIGINT' if column in numbers else 'STRING'}" for column in layout.headers)
     return f"{', '.join(cells)}, src_file STRING, src_row BIGINT"
 
 
-STREAM_SCHEMAS = {
-    layouts.ORDER_LINES.table: _export_schema(layouts.ORDER_LINES),
-    layouts.VISIT_LINES.table: _export_schema(layouts.VISIT_LINES),
-    layouts.EXPORT_FILES: "file_path STRING, dropped_at TIMESTAMP_NTZ, file_bytes BINARY",
-}
-
-
 def read_stream(
-    spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    files_per_batch: int | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
-    """A landed table as a stream of the Parquet files that it has and gains."""
+    """A landed table as a stream of the Parquet files that it has and gains.
+
+    Tables that were landed from workbooks hold their ids as text, and need ``text_ids``.
+    """
     folder, name = posixpath.split(LandedExports(spark, source).path(table))
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
+    reader = spark.readStream.schema(_declared_schema(table, text_ids))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream reads a folder or a pattern; as a pattern, the name also matches a single file.

@@ -19,4 +19,5 @@ def stream_visit_conversion(
     A visit's lines may come in any batches and order, changing its value, its month or its zone.
     """
     parts = visit_parts(load_order_lines(raw), "zone_name", months)
-    return keep_current(parts, folder, partial(add_to_visits, by="zone_name"), every).read(FIGURES)
+    update = partial(add_to_visits, by="zone_name", months=months)
+    return keep_current(parts, folder, update, every).read(FIGURES)

@@ -9,7 +9,6 @@ from beatledger.cli import main
 from beatledger.sinks.store import Store
 from beatledger.sources import layouts
 from beatledger.streaming.daily_sales import DAILY_SALES
-from tests.support.exports import write_exports
 from tests.support.files import drop_folder, export_file, workbook, write_files
 from tests.support.frames import table
 
@@ -76,11 +75,14 @@ def test_refresh_folders(spark, run, tmp_path):
     assert table(figures, "tc") == [(0,), (4,)]
 
 
-def test_update_jobs(spark, run, tmp_path):
-    source = write_exports(tmp_path / "landed", order_lines=ORDERS)
+def test_update_jobs_run_on_freshly_landed_tables(spark, run, tmp_path):
+    write_files(tmp_path, drop_folder("drop", orders=ORDERS))
+    source = run("land", tmp_path / "drop", tmp_path / "landed")
     assert spark.read.parquet(str(run("merge", source, tmp_path / "merged"))).count() == 4
     assert spark.read.parquet(str(run("update", source, tmp_path / "figures"))).count() == 4
-    daily = Store(spark, run("stream", source, tmp_path / "daily", "--job", "daily-sales"))
+    daily = Store(
+        spark, run("stream", source, tmp_path / "daily", "--job", "daily-sales", "--text-ids")
+    )
     assert table(daily.read(DAILY_SALES), "zone_name", "net") == [("East", 40), ("West", 60)]
 
 

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from beatledger.errors import InvalidReportError, MissingColumnError, MissingInputError
+from beatledger.parallel import concurrently
 from beatledger.plans.report import Report, enrich_report, publish, refresh_report
-from tests.support.exports import landed, write_exports
+from beatledger.sources import cleaning
+from tests.support.exports import landed, tables_of, write_exports
 from tests.support.frames import assert_matches_sql, only_row, run_sql, table
 
 SMALL_CORE = ("headline_kpis", "rep_scorecard")
@@ -149,3 +151,17 @@ def test_missing_inputs_and_columns_are_named_before_anything_is_written(spark,
     with pytest.raises(MissingInputError, match="no report"):
         enrich_report(spark, source, output)
     assert not output.exists()
+
+
+def test_a_table_that_fails_is_attempted_once_however_many_sections_need_it(spark, monkeypatch):
+    attempts = []
+
+    def failing(raw):
+        attempts.append(raw)
+        raise InterruptedError
+
+    monkeypatch.setattr(cleaning, "load_outlets", failing)
+    tables = tables_of(spark)
+    with pytest.raises(InterruptedError):
+        concurrently(spark, [lambda: tables.outlets] * 5)
+    assert len(attempts) == 1

@@ -2,13 +2,15 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from beatledger.errors import MissingInputError
+from beatledger.errors import ChangedSettingError, MissingInputError
 from beatledger.filesystem import Folder
 from beatledger.operators.relational import as_doubles
 from beatledger.plans import incremental, merge
@@ -18,6 +20,7 @@ from beatledger.queries import updates
 from beatledger.sinks.store import Store
 from beatledger.sources import layouts
 from beatledger.streaming import daily_sales, export_intake
+from beatledger.streaming.runner import read_stream
 from tests.support.exports import landed, tables_of
 from tests.support.files import DROPPED_AT, export_file
 from tests.support.frames import assert_matches_sql, table
@@ -86,6 +89,13 @@ def test_only_the_affected_months_are_rewritten(spark, tmp_path, name, stored):
     assert store.locations(stored, ["May"]) != may
 
 
+def test_stored_figures_cannot_be_continued_for_other_months(spark, tmp_path):
+    lines, store = tables_of(spark).order_lines, Store(spark, tmp_path)
+    incremental.apply_order_exports(store, lines, ["April"])
+    with pytest.raises(ChangedSettingError, match="April"):
+        incremental.apply_order_exports(store, lines, ["April", "May"])
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_streams_survive_any_batching_and_stops(spark, awkward, tmp_path, monkeypatch, name):
     rows = pq.read_table(f"{awkward}/{STREAMS[name]}.parquet")
@@ -107,6 +117,24 @@ def test_streams_survive_any_batching_and_stops(spark, awkward, tmp_path, monkey
     assert_matches_sql(result, name, awkward)
 
 
+def test_a_stream_left_running_takes_in_new_files_one_by_one(spark, tmp_path):
+    inbox, output = tmp_path / "order_lines.parquet", tmp_path / "store"
+    inbox.mkdir()
+    stream = read_stream(spark, tmp_path, "order_lines", files_per_batch=1)
+    sale = landed("order_lines", [dict(product="P", order_date="2025-04-01", net=3)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(daily_sales.stream_daily_sales, stream, output, "100 milliseconds")
+        for name in ("first", "second"):
+            pq.write_table(sale, tmp_path / name)
+            (inbox / name).hardlink_to(tmp_path / name)
+        deadline = time.monotonic() + 120
+        while not (output / "progress/commits/1").exists() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert table(running.result(), "line_count", "net") == [(2, 6)]
+
+
 def test_a_store_without_its_progress_record_is_refused(spark, awkward, tmp_path):
     updates.stream_daily_sales(spark, awkward, tmp_path / "store")
     shutil.copytree(
