@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from beatledger.functions.cells import clean_text
 from beatledger.functions.expressions import literal, named
 from beatledger.functions.measures import pct, total
-from beatledger.operators.relational import lookup
+from beatledger.operators.relational import flagged, lookup
 from beatledger.operators.visits import CALLS
 
 
@@ -61,7 +61,14 @@ def unmatched_rep_names(visits: DataFrame, productivity: DataFrame) -> DataFrame
     or spacing, if there is one.
     """
     spelling = named(spelling=r"regexp_replace(lower(rep), r'(?U)\s+', '')")
-    known = productivity.select("rep").distinct()
+    known = flagged(productivity, ["rep"], "known")
     likely = known.groupBy(*spelling).agg(*named(likely_name="min(rep)"))
-    unknown = visits.groupBy("rep").agg(*named(**CALLS)).join(known, "rep", "left_anti")
-    return lookup(unknown.select("*", *spelling), likely, "spelling").drop("spelling")
+    # Spark would push an anti join below the aggregate, where a busy rep is still a hot key.
+    unknown = (
+        visits.groupBy("rep")
+        .agg(*named(**CALLS))
+        .join(known, "rep", "left")
+        .where("known IS NULL")
+        .select("rep", *CALLS, *spelling)
+    )
+    return lookup(unknown, likely, "spelling").drop("spelling")
