@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import literal, named
+from beatledger.functions.expressions import named
 from beatledger.llm.arrays import blocks, offsets_of, owners, ranges, sums, sums_by
 from beatledger.llm.corpus import PerWorker, texts_of
 
 UNDETERMINED = "und"
+HAS_LETTER = r"text RLIKE r'\p{L}'"
+# Shorter phrases than this mean that most of a text's letters are strange to every language.
+FITTING_PHRASE_LENGTH = 1.5
 
 # The model learns from at most so many documents and characters per language, and so many in all.
 SAMPLE_DOCS = 512
@@ -33,7 +36,6 @@ _PASSAGE_CHARS = 200
 _STRETCH = 512
 # The symbols of a language: no letter, a letter that it never uses, and then its own letters.
 _GAP, _FOREIGN, _FIRST_LETTER, _SYMBOLS = 0, 1, 2, 64
-_LETTER = r"\p{L}"
 
 
 def _lowest_ranks(rows: DataFrame, order: str, count: int) -> DataFrame:
@@ -55,7 +57,7 @@ def learn_languages(
     """
     labelled = (
         labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
-        .where(f"lang IS NOT NULL AND text RLIKE {literal(_LETTER)}")
+        .where(f"lang IS NOT NULL AND {HAS_LETTER}")
         .withColumn("lot", F.expr("xxhash64(text, lang)"))
     )
     drawn = _lowest_ranks(labelled.select("lang", "lot").distinct(), "lot", sample_docs)
@@ -67,9 +69,9 @@ def learn_languages(
     texts = labelled.join(F.broadcast(lots), "lot", "left_semi").distinct()
     cut = f"regexp_extract_all(text, '(?s).{{1,{_PASSAGE_CHARS}}}', 0)"
     passages = (
-        texts.selectExpr("lang", f"posexplode({cut}) AS (turn, passage)")
-        .where(f"passage RLIKE {literal(_LETTER)}")
-        .groupBy("lang", "passage")
+        texts.selectExpr("lang", f"posexplode({cut}) AS (turn, text)")
+        .where(HAS_LETTER)
+        .groupBy("lang", *named(passage="text"))
         .agg(*named(turn="min(turn)"))
     )
     filled = """sum(length(passage) + 1) OVER (PARTITION BY lang

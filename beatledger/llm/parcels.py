@@ -49,15 +49,16 @@ def pack(addresses: np.ndarray | int, *fields: np.ndarray, sender: int = 0) -> p
     """One row per address, with its records in the order given.
 
     Any 64-bit integers will do, but small positive ones take the least room. The first field is
-    stored as differences, so it should be the one that ascends.
+    stored as differences, with the sign in the lowest bit, so it should be one that changes slowly.
     """
     addresses = np.broadcast_to(np.int64(addresses), len(fields[0]))
     order = stable_order(addresses)
     bounds = runs(addresses[order])
     firsts = order[bounds[:-1]]
     records = np.empty((len(order), len(fields)), np.int64)
-    records[:, 0] = np.diff(fields[0][order], prepend=0)
-    records[bounds[:-1], 0] = fields[0][firsts]
+    steps = np.diff(fields[0][order], prepend=0)
+    steps[bounds[:-1]] = fields[0][firsts]
+    records[:, 0] = (steps << 1) ^ (steps >> 63)
     for number, field in enumerate(fields[1:], 1):
         records[:, number] = field[order]
     data, offsets = _encode(records.ravel().view(np.uint64))
@@ -75,7 +76,7 @@ def unpack(parcels: pa.Table) -> np.ndarray:
     """The records of one or more parcels in row order, as an array with one row per field."""
     counts = parcels["records"].to_numpy()
     fields = _decode(bytes_of(parcels["content"])[0]).reshape(counts.sum(), -1).T.copy()
-    running = offsets_of(fields[0])
+    running = offsets_of(((fields[0] >> 1) & (2**63 - 1)) ^ -(fields[0] & 1))
     fields[0] = running[1:] - np.repeat(running[offsets_of(counts)[:-1]], counts)
     return fields
 
