@@ -10,23 +10,36 @@ The work and the size of the plan depend on the capacity, not on the number of p
 """
 
 from collections import Counter
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
-# A step covers at most this share of the demand for any length.
-_STEP = 1 / 8
-# Covering a length's demand once divides its price by e to this power.
-_RATE = 0.05
-# Prices first settle for this many covers, whose configurations are not used.
-_WARM_UP = 1
-# Prices only fall, so a knapsack table stays an upper bound. It is renewed after so many steps.
-_STEPS_PER_TABLE = 128
-_SHARES = (1, 0.95, 0.85, 0.7, 0.5)
-
 Configuration = tuple[tuple[int, int], ...]
 
 
+class Schedule(NamedTuple):
+    """How the prices move.
+
+    A length starts at its power ``premium``, which saves short pieces for the last gaps. A step
+    covers at most the share ``step`` of any demand, and a whole cover divides a price by e to the
+    power ``rate``. Only the last of ``covers`` is used; the others let the prices settle. Since
+    prices only fall, a knapsack table stays an upper bound and serves for ``steps_per_table``.
+    """
+
+    premium: float
+    step: float
+    rate: float
+    covers: int
+    steps_per_table: int
+
+
+# Prices that stay near the lengths suit a corpus whose pieces can fill every sequence exactly.
+# Prices that move far suit one where some lengths lack partners.
+SCHEDULES = (Schedule(1.002, 1 / 2, 0.001, 1, 8), Schedule(1.1, 1 / 8, 0.05, 2, 64))
+_SHARES = (1, 0.95, 0.9, 0.8, 0.6)
+
+
 class Layout(NamedTuple):
     """So many sequences that each hold these ``(length, copies)``, in this order."""
 
@@ -58,22 +71,22 @@ def _dearest(prices: np.ndarray, best: np.ndarray, demand: np.ndarray) -> Config
     return tuple(sorted(chosen.items(), reverse=True))
 
 
-def solve_relaxation(demand: np.ndarray) -> Counter:
+def solve_relaxation(demand: np.ndarray, schedule: Schedule) -> Counter:
     """Fractions of configurations that cover the demand, which is given by length from 0."""
-    prices = np.where(demand > 0, np.arange(len(demand)), 0.0)
-    for _ in range(_WARM_UP + 1):
+    prices = np.where(demand > 0, np.arange(len(demand)) ** schedule.premium, 0.0)
+    for _ in range(schedule.covers):
         amounts, uncovered, steps = Counter(), demand.astype(float), 0
         open_prices = prices.copy()
         while open_prices.any():
-            if steps % _STEPS_PER_TABLE == 0:
+            if steps % schedule.steps_per_table == 0:
                 best = knapsack(open_prices)
             steps += 1
             configuration = _dearest(open_prices, best, demand)
-            amount = min(min(_STEP * demand[n], uncovered[n]) / k for n, k in configuration)
+            amount = min(min(schedule.step * demand[n], uncovered[n]) / k for n, k in configuration)
             amounts[configuration] += amount
             for length, copies in configuration:
                 uncovered[length] -= amount * copies
-                prices[length] *= np.exp(-_RATE * amount * copies / demand[length])
+                prices[length] *= np.exp(-schedule.rate * amount * copies / demand[length])
                 open_prices[length] = prices[length] * (uncovered[length] > 1e-9 * demand[length])
     return amounts
 
@@ -117,8 +130,16 @@ def plan_sequences(demand: np.ndarray) -> list[Layout]:
     Rounding all of the solution can leave only awkward lengths over. Smaller shares of it, with and
     without its loose configurations, are tried too, and the largest that packs best is taken.
     """
-    amounts = solve_relaxation(demand)
-    plans = (
-        _round(amounts, demand, share, slack) for share in _SHARES for slack in (len(demand), 0)
-    )
-    return min(plans, key=lambda plan: sum(layout.sequences for layout in plan))
+    capacity = len(demand) - 1
+    all_full = -(-int(demand @ np.arange(len(demand))) // capacity)
+    best, fewest = [], None
+    for schedule in SCHEDULES:
+        amounts = solve_relaxation(demand, schedule)
+        for share, slack in product(_SHARES, (capacity, 0)):
+            plan = _round(amounts, demand, share, slack)
+            sequences = sum(layout.sequences for layout in plan)
+            if sequences == all_full:
+                return plan
+            if fewest is None or sequences < fewest:
+                best, fewest = plan, sequences
+    return best
