@@ -51,6 +51,8 @@ class WordwiseEncoder:
             before, after = data[:-1], data[1:]
             is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
             cut[:-2] = is_space(before) & self._opens_word[after]
+            # What follows the last byte of a text is another text, not a word.
+            cut[offsets - 1] = False
             cut[1:-1] |= is_letter & ((after == ord(",")) | (after == ord(".")))
         cut[offsets] = True
         return np.flatnonzero(cut)
