@@ -149,8 +149,8 @@ def admit(
 
 def _in_id_order(texts: DataFrame, batches: int) -> Iterator[DataFrame]:
     """About equal batches of ascending ids. Where they are cut changes no result."""
-    shares = [number / batches for number in range(1, batches)]
-    cuts = sorted({int(cut) for cut in texts.approxQuantile("doc_id", shares, 0.01)})
+    shares = [number / batches for number in range(batches)]
+    cuts = sorted({int(cut) for cut in texts.approxQuantile("doc_id", shares, 0.01)[1:]})
     for low, high in pairwise([-(2**63) - 1, *cuts, 2**63]):
         yield texts.where(f"doc_id > {low} AND doc_id <= {high}")
 
