@@ -73,23 +73,32 @@ class PitmanYor:
     ) -> np.ndarray:
         """Draw each dish's tables anew, given its restaurant's other tables and its parent's odds.
 
-        A dish with many customers draws among every k-th count from its present one, for a random
-        k. That is a Gibbs step too, and costs the same however popular the dish is.
+        A dish with many customers first draws among every k-th count from its present one, and then
+        in ever finer steps within a window placed at random around the result. Each draw is a Gibbs
+        step, and their number grows only with the logarithm of the customers.
         """
-        coarse = -(-customers // _CHOICES)
-        stride = coarse + random.integers(coarse)
-        least = (tables - 1) % stride + 1
-        choices = (customers - least) // stride + 1
-        dish, firsts = owners(choices), offsets_of(choices)[:-1]
-        counts = least[dish] + stride[dish] * ranges(0, choices)
-        weights = (
-            self.log_stirling(customers[dish], counts)
-            + _log_gamma((self.strength / self.discount + other_tables)[dish] + counts)
-            + counts * np.log(self.discount * parent)[dish]
-            - np.log(random.standard_exponential(len(counts)))
-        )
-        drawn = weights == np.maximum.reduceat(weights, firsts)[dish]
-        return np.maximum.reduceat(counts * drawn, firsts)
+        tables, strides = tables.copy(), -(-customers // _CHOICES)
+        moving, first_draw = np.arange(len(tables)), True
+        while len(moving):
+            now, stride, seated = tables[moving], strides[moving], customers[moving]
+            below, above = (now - 1) // stride, (seated - now) // stride
+            if not first_draw:
+                place = random.integers(_CHOICES, size=len(moving))
+                below, above = np.minimum(below, place), np.minimum(above, _CHOICES - 1 - place)
+            choices = below + 1 + above
+            dish, firsts = owners(choices), offsets_of(choices)[:-1]
+            counts = now[dish] + stride[dish] * ranges(-below, choices)
+            weights = (
+                self.log_stirling(seated[dish], counts)
+                + _log_gamma((self.strength / self.discount + other_tables[moving])[dish] + counts)
+                + counts * np.log(self.discount * parent[moving])[dish]
+                - np.log(random.standard_exponential(len(counts)))
+            )
+            drawn = weights == np.maximum.reduceat(weights, firsts)[dish]
+            tables[moving] = np.maximum.reduceat(counts * drawn, firsts)
+            strides[moving] = -(-4 * stride // _CHOICES)
+            moving, first_draw = moving[stride > 1], False
+        return tables
 
     def predict(
         self,
