@@ -1,9 +1,9 @@
 """Products that are often ordered in the same visit.
 
-Sets grow one product at a time, since only a frequent set can be part of a larger frequent one. In
-each pass every task counts within its own baskets and Spark adds up the counts, so baskets are
-never shuffled by product and a best seller is no hot key (count distribution; Agrawal and Shafer,
-"Parallel Mining of Association Rules", 1996).
+Sets grow one product at a time, in order of name, since only a frequent set can be part of a larger
+frequent one. Each set has a *projection*: what follows its last product in the baskets that hold it,
+with equal remainders folded into one weighted row. All sets of one size grow in the same pass, and
+the rows of a projection lie anywhere, so a best seller's work is spread like any other.
 
 Spark's own FP-growth is not used: it serialises its prefix trees recursively, and a single basket
 of a few hundred products overflows the executor's stack.
@@ -12,96 +12,79 @@ of a few hundred products overflows the executor's stack.
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import named
-from beatledger.operators.relational import attach, stack, value_counts
-from beatledger.workspace import checkpointed
+from beatledger.functions.measures import total
+from beatledger.operators.relational import attach, salted_join, stack
+from beatledger.workspace import staged
 
-# The counters that a task holds at once. More sets than fit are extended in several passes.
-MAX_COUNTERS = 10_000_000
-
-
-def _extensions(baskets: DataFrame, products: list[str], sets: list[list[int]]) -> DataFrame:
-    """How many ``baskets`` hold each set together with each product that follows its last one.
-
-    A set is an ascending list of places in ``products``.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(sets), len(products)), np.int64)
-        for batch in batches:
-            places = pc.index_in(batch["items"].flatten(), pa.array(products))
-            # The extra last column takes the products that are too rare to be listed.
-            holds = np.zeros((batch.num_rows, len(products) + 1), bool)
-            holds[batch["items"].value_parent_indices(), places.fill_null(-1)] = True
-            held_by = np.ascontiguousarray(holds.T)
-            for members, row in zip(sets, counts):
-                later = members[-1] + 1
-                row[later:] += holds[held_by[members].all(axis=0), later:-1].sum(axis=0)
-        which, added = counts.nonzero()
-        columns = {"base": pa.array(sets).take(which), "added": added, "n": counts[which, added]}
-        yield pa.RecordBatch.from_pydict(columns)
 
+def _frequent_next(projections: DataFrame, needed: int) -> DataFrame:
+    """For each set, the products that enough baskets add to it, and how many baskets do."""
     return (
-        baskets.where(f"size(items) > {len(sets[0])}")
-        .mapInArrow(count, "base ARRAY<BIGINT>, added BIGINT, n BIGINT")
-        .groupBy(*named(members="array_append(base, added)"))
-        .agg(*named(baskets="sum(n)"))
+        projections.selectExpr("products", "explode(rest) AS added", "weight")
+        .groupBy("products", "added")
+        .agg(*named(baskets="sum(weight)"))
+        .where(f"baskets >= {needed}")
+        .groupBy("products")
+        .agg(*named(next="collect_list(struct(added, baskets))"))
     )
 
 
-def _frequent_sets(
-    baskets: DataFrame, products: list[str], needed: int, counters: int
-) -> Iterator[DataFrame]:
-    """Tables of the sets in at least ``needed`` baskets, each table being extended in its turn."""
-    waiting = [([place] for place in range(len(products)))]
-    while waiting:
-        sets = waiting.pop()
-        while some := list(islice(sets, max(1, counters // max(1, len(products))))):
-            found = checkpointed(_extensions(baskets, products, some).where(f"baskets >= {needed}"))
-            waiting.append(_members(found))
-            yield found
+def _grown(projections: DataFrame) -> DataFrame:
+    """The projections of the sets with one more product, unless nothing could follow that."""
+    return (
+        projections.where("size(rest) > 1")
+        .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (place, added)")
+        .groupBy(
+            *named(
+                products="array_append(products, added)", rest="slice(rest, place + 2, size(rest))"
+            )
+        )
+        .agg(*named(weight="sum(weight)"))
+    )
 
 
-def _members(found: DataFrame) -> Iterator[list[int]]:
-    for row in found.toLocalIterator():
-        yield row.members
+def _frequent_sets(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """``_frequent_next`` for the sets of one product, of two, and so on until none can grow."""
+    projections = baskets
+    while True:
+        projections = staged(_grown(projections), "projections")
+        frequent = staged(_frequent_next(projections, needed), "frequent_sets")
+        yield frequent
+        # A larger set needs two products that are both frequent with the same smaller one.
+        growing = frequent.where("size(next) > 1")
+        if growing.isEmpty():
+            return
+        projections = salted_join(projections, growing, "products", spread_by="rest").selectExpr(
+            "products", "array_intersect(rest, next.added) AS rest", "weight"
+        )
 
 
-def frequent_baskets(
-    sold: DataFrame, min_baskets: int = 5, min_share: float = 0.002, counters: int = MAX_COUNTERS
-) -> DataFrame:
+def frequent_baskets(sold: DataFrame, min_baskets: int = 5, min_share: float = 0.002) -> DataFrame:
     """Every set of two or more products that enough visits bought together, with its lift.
 
     A basket holds each product once, so it is bounded by the catalogue however many lines a visit
     has. Lift is how much more often a set occurs than it would if its products sold independently.
     """
-    baskets = checkpointed(
+    baskets = staged(
         sold.where("visit_id IS NOT NULL AND net > 0")
         .groupBy("visit_id")
-        .agg(*named(items="collect_set(product)"))
-        .select("items")
+        .agg(*named(rest="sort_array(collect_set(product))"))
+        .groupBy("rest")
+        .agg(*named(weight="count(*)", products="CAST(array() AS ARRAY<STRING>)")),
+        "baskets",
     )
-    count = baskets.count()
+    count = baskets.selectExpr(total("weight")).first()[0]
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * count))
+    sets = stack(*_frequent_sets(baskets, needed)).selectExpr("products", "inline(next)")
+    sets = sets.selectExpr("array_append(products, added) AS products", "baskets")
     # These products number at most the mean basket size over ``min_share``, at any scale.
-    common = checkpointed(
-        value_counts(baskets.selectExpr("explode(items) AS product"), "product")
-        .where(f"n >= {needed}")
-        .agg(*named(common="sort_array(collect_list(struct(product, n)))"))
-    )
-    products = [entry.product for entry in common.first().common]
-    none = baskets.limit(0).selectExpr("array(0L) AS members", "0L AS baskets")
-    sets = stack(none, *_frequent_sets(baskets, products, needed, counters))
-    lift = f"aggregate(members, baskets / {count}, (lift, i) -> lift * {count} / common[i].n)"
-    return attach(sets, common).select(
-        *named(products="transform(members, i -> common[i].product)", set_size="size(members)"),
-        "baskets",
-        *named(lift=lift),
+    alone = _frequent_next(baskets, needed).agg(*named(alone="first(next)"))
+    own = "alone[int(array_position(alone.added, product)) - 1].baskets"
+    lift = f"aggregate(products, baskets / {count}, (lift, product) -> lift * {count} / {own})"
+    return attach(sets, alone).select(
+        "products", *named(set_size="size(products)"), "baskets", *named(lift=lift)
     )

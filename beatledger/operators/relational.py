@@ -70,6 +70,18 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
 
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows to one row per key, evenly whatever Spark measures, though one key has most of them.
+
+    The rows are salted by the column ``spread_by``. A key's row is copied once for each salt that
+    the key really has, so rare keys cost nothing extra and a hot one goes to all partitions.
+    """
+    salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    copies = salted.select(key, "_salt").distinct().join(per_key, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def flagged(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """The distinct keys with a true ``flag``, which a left join turns into a membership test."""
     return rows.select(*keys).distinct().selectExpr("*", f"true AS {flag}")

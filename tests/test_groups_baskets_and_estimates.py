@@ -55,11 +55,8 @@ def test_all_names_and_ids_of_one_visit_form_one_group(spark):
     assert table(groups) == [("A", 4, 2, 2), ("B", 4, 2, 2)]
 
 
-@pytest.mark.parametrize(
-    ("visits", "share", "counters"),
-    [(0, 0.002, 10**6), (4, 0.002, 10**6), (90, 0.002, 10**6), (100, 0.07, 120)],
-)
-def test_frequent_baskets_equal_counting_every_subset(spark, visits, share, counters):
+@pytest.mark.parametrize(("visits", "share"), [(0, 0.002), (4, 0.002), (90, 0.002), (100, 0.07)])
+def test_frequent_baskets_equal_counting_every_subset(spark, visits, share):
     draw = random.Random(visits)
     bought = [set(draw.choices("AaBCDÉFG", k=draw.randint(1, 7))) for _ in range(visits)]
     lines = [
@@ -77,10 +74,8 @@ def test_frequent_baskets_equal_counting_every_subset(spark, visits, share, coun
         if len(subset) > 1 and n >= needed
     ]
     sold = tables_of(spark, order_lines=lines).sold
-    with spark_settings(
-        spark, AS_ON_A_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    ):
-        found = table(baskets.frequent_baskets(sold, min_share=share, counters=counters))
+    with spark_settings(spark, AS_ON_A_CLUSTER):
+        found = table(baskets.frequent_baskets(sold, min_share=share))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
@@ -94,6 +89,16 @@ def test_a_basket_of_the_whole_catalogue_counts_like_any_other(spark):
     assert table(found, "products", "baskets") == [(["P000", "P699"], 5)]
 
 
+def test_the_passes_follow_the_size_of_the_sets_and_not_their_number(spark, monkeypatch):
+    written, staged = [], baskets.staged
+    monkeypatch.setattr(baskets, "staged", lambda *given: written.append(given) or staged(*given))
+    lines = [dict(visit_id=v, product=f"P{n}", net=1) for v in range(10) for n in range(12)]
+    found = baskets.frequent_baskets(tables_of(spark, order_lines=lines).sold)
+    sizes = table(found.groupBy("set_size", "baskets", "lift").count())
+    assert sizes == [(size, 10, 1, math.comb(12, size)) for size in range(2, 13)]
+    assert len(written) == 1 + 2 * 11
+
+
 def test_estimated_reach_is_close_and_ignores_repeats(spark):
     outlets = {"April": range(0, 9000), "May": range(6000, 12000)}
     lines = [dict(product="P", period_name=m, outlet_id=n) for m in outlets for n in outlets[m]]
