@@ -21,7 +21,7 @@ def unapplied(change: Change, rows: DataFrame) -> DataFrame:
 
 def mark_applied(change: Change, rows: DataFrame) -> None:
     """Record the rows' files. This commits with their effect, so no file can count twice."""
-    change.append(APPLIED_FILES, rows.select("src_file").distinct())
+    change.extend(APPLIED_FILES, rows.select("src_file").distinct())
 
 
 def months_of(rows: DataFrame, month: str) -> set[str]:

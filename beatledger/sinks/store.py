@@ -9,7 +9,7 @@ deleted here; ``Store.superseded`` lists what a retention policy may expire.
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ _DATA = "data"
 _MONTH = "month"
 _WHOLE = ""
 
+# A table that is extended again and again merges so many folders of like size into one.
+MERGED_AT_ONCE = 8
+
 
 def _empty_state() -> dict:
     return {"tables": {}, "files": {}, "notes": {}}
@@ -93,6 +96,35 @@ class Change(_View):
         for key, location in written.items():
             parts.setdefault(key, []).append(location)
 
+    def extend(
+        self,
+        table: str,
+        rows: DataFrame,
+        month: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Append a batch, and merge the latest folders whenever a counter of the batches carries.
+
+        Both the live folders and the times that a row is rewritten grow only with the logarithm of
+        the number of batches. ``fold`` may combine the rows that are merged.
+        """
+        before = copy.deepcopy(self._state["tables"].get(table, {}).get("parts", {}))
+        self.append(table, rows, month)
+        entry = self._state["tables"][table]
+        batches = entry.setdefault("batches", {})
+        for key, paths in entry["parts"].items():
+            if paths == before.get(key):
+                continue
+            count, due = batches.get(key, 0) + 1, 1
+            batches[key] = count
+            while count % MERGED_AT_ONCE == 0:
+                count, due = count // MERGED_AT_ONCE, due + MERGED_AT_ONCE - 1
+            if due > 1:
+                latest = (self.folder / path for path in paths[-due:])
+                merged = self.spark.read.schema(rows.schema).parquet(*latest)
+                paths[-due:] = [self._new_path(table)]
+                (fold(merged) if fold else merged).write.parquet(self.folder / paths[-1])
+
     def replace(self, table: str, rows: DataFrame, month: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._state["tables"].pop(table, None)

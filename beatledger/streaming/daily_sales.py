@@ -41,7 +41,7 @@ def _update(change: Change, lines: DataFrame) -> None:
     summed = checkpointed(_summed(lines, *_KEYS, *ROW_ORDER))
     days = summed.where("order_day IS NOT NULL").drop(*ROW_ORDER)
     undated = summed.where("order_day IS NULL").drop("order_day", "line_count")
-    writes = [partial(_add_days, change, days), partial(change.append, UNDATED_LINES, undated)]
+    writes = [partial(_add_days, change, days), partial(change.extend, UNDATED_LINES, undated)]
     concurrently(change.spark, writes)
 
 

@@ -1,40 +1,74 @@
 """Land order workbooks as they are dropped, each exactly once, with a log of what arrived."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.expressions import named
-from beatledger.operators.relational import align
+from beatledger.operators.relational import align, flagged, stack
 from beatledger.sinks.store import Change
 from beatledger.sources import drops
 from beatledger.sources.layouts import ORDERS
 from beatledger.sources.sheets import unreadable_files
 from beatledger.streaming.runner import keep_current
-from beatledger.workspace import cached
+from beatledger.workspace import cached, staged
 
 LINES = "order_lines"
 INTAKE_LOG = "intake_log"
 UNREADABLE = "unreadable_files"
 
+# The most repeated paths of one batch that are broadcast. Beyond it, Spark chooses the join.
+BROADCAST_PATHS = 1_000_000
+
+
+def _arrivals(change: Change, files: DataFrame) -> DataFrame:
+    """Each path of a batch: its first drop, its ``copies`` and whether it has ``landed`` before."""
+    paths = files.groupBy("file_path").agg(*named(dropped_at="min(dropped_at)", copies="count(*)"))
+    if INTAKE_LOG not in change:
+        return staged(paths.selectExpr("*", "false AS landed"), "arrivals")
+    paths = staged(paths, "paths")
+    known = change.read(INTAKE_LOG).join(paths, "file_path", "left_semi")
+    marked = paths.join(flagged(known, ["file_path"], "landed"), "file_path", "left")
+    return staged(marked.fillna(False), "arrivals")
+
+
+def _new_files(files: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row for each path that has not landed yet. Of several, it is the one dropped first.
+
+    Only the contents of paths that the batch itself repeats are shuffled.
+    """
+    odd = arrivals.where("landed OR copies > 1")
+    if not (count := odd.count()):
+        return files
+    skipped, repeated = odd.select("file_path"), odd.where("NOT landed").select("file_path")
+    if count <= BROADCAST_PATHS:
+        skipped, repeated = F.broadcast(skipped), F.broadcast(repeated)
+    firsts = (
+        files.join(repeated, "file_path", "left_semi")
+        .groupBy("file_path")
+        .agg(*named(file_bytes="min(struct(dropped_at, file_bytes)).file_bytes"))
+    )
+    return stack(files.join(skipped, "file_path", "left_anti"), firsts)
+
 
 def _update(change: Change, files: DataFrame) -> None:
-    if INTAKE_LOG in change:
-        files = files.join(change.read(INTAKE_LOG), "file_path", "left_anti")
-    with cached(files), cached(drops.blocks_of_kind(files, ORDERS)) as blocks:
+    arrivals = _arrivals(change, files)
+    with cached(drops.blocks_of_kind(_new_files(files, arrivals), ORDERS)) as blocks:
         lines, unreadable = drops.stack_order_workbooks(blocks), unreadable_files(blocks)
         counts = lines.groupBy("file_path").agg(*named(row_count="count(*)", net="sum(net)"))
-        log = align(["file_path"], files.select("file_path", "dropped_at"), counts, unreadable)
+        log = align(["file_path"], arrivals.where("NOT landed"), counts, unreadable)
         entries = log.fillna(0).select(
             "file_path", "dropped_at", *named(readable="problem IS NULL"), "row_count", "net"
         )
-        change.append(LINES, lines)
-        change.append(UNREADABLE, unreadable)
-        change.append(INTAKE_LOG, entries)
+        change.extend(LINES, lines)
+        change.extend(UNREADABLE, unreadable)
+        change.extend(INTAKE_LOG, entries)
 
 
 def stream_export_intake(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append the lines of each order workbook in a stream of files to the store in ``folder``.
 
-    Other files are ignored, and unreadable ones are set aside with the reason. Returns the log.
+    Other files are ignored, and unreadable ones are set aside with the reason. A path lands once,
+    however often it is dropped. Returns the log.
     """
     orders = files.where(f"{drops.KIND} = '{ORDERS.name}'")
     return keep_current(orders, folder, _update, every).read(INTAKE_LOG)

@@ -12,6 +12,9 @@ from beatledger.sources.landed import LandedExports
 
 Update = Callable[[Change, DataFrame], None]
 
+# Unless a number of files is given, a backlog is worked off in batches of about this size.
+BYTES_PER_BATCH = 64 << 30
+
 _LAST_BATCH = "last_batch"
 _PROGRESS = "progress"
 
@@ -40,6 +43,8 @@ def read_stream(
     reader = spark.readStream.schema(_declared_schema(table, text_ids))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A stream reads a folder or a pattern; as a pattern, the name also matches a single file.
     return reader.parquet(f"{folder}/{{{name}}}")
 

@@ -1,4 +1,9 @@
-"""Each shop's recency, value and segment, kept current from overlapping pulls of visit lines."""
+"""Each shop's recency, value and segment, kept current from overlapping pulls of visit lines.
+
+A batch adds one row for each shop that it mentions, and a shop's rows are folded into one when they
+are read or merged. Segments depend on the latest date of all, so that date is stored once and they
+are derived on reading. A batch therefore never touches the shops that it does not mention.
+"""
 
 from functools import partial
 
@@ -8,11 +13,11 @@ from beatledger.functions.calendar import year_month
 from beatledger.functions.cells import parse_day_first
 from beatledger.functions.expressions import named
 from beatledger.functions.measures import total
-from beatledger.operators.relational import attach, distinct_rows, lookup, stack
+from beatledger.operators.relational import distinct_rows, lookup, stack
 from beatledger.operators.retention import MONTHLY_BANDS, Bands
 from beatledger.parallel import concurrently
 from beatledger.plans.batches import OrderNumbers, months_of
-from beatledger.sinks.store import Change
+from beatledger.sinks.store import Change, Store
 from beatledger.sources.cleaning import clean_visit_lines, conform
 from beatledger.sources.layouts import VISIT_LINES
 from beatledger.streaming.runner import keep_current
@@ -21,16 +26,24 @@ from beatledger.workspace import checkpointed
 SHOPS = "shops"
 SEEN_LINES = "seen_lines"
 
+_AS_OF = "as_of"
 _MONTH = f"coalesce({year_month(parse_day_first('visit_date'))}, 'Undated')"
 
 
 def _unseen(change: Change, batch: DataFrame) -> DataFrame:
-    """Raw rows that no batch has brought before. A copy has the same date, so the same month."""
+    """Raw rows that no batch has brought before.
+
+    A copy has the same date and the same order number, or none. Only stored lines of the batch's
+    months and order numbers are read, and only those that agree in both are compared in full.
+    """
     rows = checkpointed(distinct_rows(batch))
     if SEEN_LINES not in change:
         return rows
     seen = change.read(SEEN_LINES, months_of(rows, _MONTH)).select(*VISIT_LINES.headers)
-    return checkpointed(lookup(rows, seen, *VISIT_LINES.headers, how="left_anti"))
+    near = stack(OrderNumbers.of(rows).within(seen), seen.where("visit_id IS NULL"))
+    visits = rows.select("visit_id", "visit_date").distinct()
+    alike = lookup(near, visits, *visits.columns, how="left_semi")
+    return checkpointed(lookup(rows, alike, *VISIT_LINES.headers, how="left_anti"))
 
 
 def _new_visits(change: Change, lines: DataFrame) -> DataFrame:
@@ -42,31 +55,38 @@ def _new_visits(change: Change, lines: DataFrame) -> DataFrame:
     return visits.join(earlier.select(*visits.columns).distinct(), visits.columns, "left_anti")
 
 
-def _update(change: Change, batch: DataFrame, bands: Bands) -> None:
+def _folded(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("shop").agg(
+        *named(
+            first_date="min(first_date)",
+            last_date="max(last_date)",
+            visits=total("visits"),
+            net="CAST(sum(net) AS DECIMAL(28,4))",
+        )
+    )
+
+
+def _update(change: Change, batch: DataFrame) -> None:
     fresh = _unseen(change, batch)
     lines = clean_visit_lines(fresh)
-    history = lines.select("shop", *named(first_date="visit_date", last_date="visit_date"), "net")
-    if SHOPS in change:
-        history = stack(history, change.read(SHOPS).drop("as_of", "seg"))
-    shops = (
-        stack(history, _new_visits(change, lines).selectExpr("shop", "1L AS visits"))
-        .groupBy("shop")
-        .agg(
-            *named(
-                first_date="min(first_date)",
-                last_date="max(last_date)",
-                visits=total("visits"),
-                net="CAST(sum(net) AS DECIMAL(28,4))",
-            )
-        )
+    parts = stack(
+        lines.select("shop", *named(first_date="visit_date", last_date="visit_date"), "net"),
+        _new_visits(change, lines).selectExpr("shop", "1L AS visits"),
     )
-    dated = attach(shops, history.agg(*named(as_of="max(last_date)")))
-    segmented = dated.select("*", *named(seg=bands.segment()))
-    writes = [
-        partial(change.replace, SHOPS, segmented),
-        partial(change.append, SEEN_LINES, fresh, _MONTH),
+    steps = [
+        lines.selectExpr("coalesce(string(max(visit_date)), '') AS day").first,
+        partial(change.extend, SHOPS, _folded(parts), fold=_folded),
+        partial(change.extend, SEEN_LINES, fresh, _MONTH),
     ]
-    concurrently(change.spark, writes)
+    latest, _, _ = concurrently(change.spark, steps)
+    change.notes[_AS_OF] = max(change.notes.get(_AS_OF, ""), latest.day)
+
+
+def stored_shops(store: Store, bands: Bands = MONTHLY_BANDS) -> DataFrame:
+    """One row per shop of a store, with its segment. Until there is a date, there are no rows."""
+    shops = _folded(store.read(SHOPS))
+    dated = shops.selectExpr("*", f"try_cast('{store.notes[_AS_OF]}' AS DATE) AS as_of")
+    return dated.where("as_of IS NOT NULL").select(*shops.columns, *named(seg=bands.segment()))
 
 
 def stream_shop_recency(
@@ -75,7 +95,6 @@ def stream_shop_recency(
     """Fold a stream of raw visit lines into the shops stored in ``folder``, and return those.
 
     A repeated row counts once, however far apart its copies arrive. Segments run back from the
-    latest date seen, so every batch renews them all; until there is a date, no shop is returned.
+    latest date seen, so a shop can lapse without receiving a row.
     """
-    store = keep_current(conform(raw, VISIT_LINES), folder, partial(_update, bands=bands), every)
-    return store.read(SHOPS).where("as_of IS NOT NULL").drop("as_of")
+    return stored_shops(keep_current(conform(raw, VISIT_LINES), folder, _update, every), bands)

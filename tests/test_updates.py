@@ -4,6 +4,7 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,13 +18,15 @@ from beatledger.plans import incremental, merge
 from beatledger.plans.batches import APPLIED_FILES
 from beatledger.plans.tables import Tables
 from beatledger.queries import updates
+from beatledger.sinks import store as stores
 from beatledger.sinks.store import Store
 from beatledger.sources import layouts
-from beatledger.streaming import daily_sales, export_intake
+from beatledger.streaming import daily_sales, export_intake, shop_recency
 from beatledger.streaming.runner import read_stream
 from tests.support.exports import landed, tables_of
-from tests.support.files import DROPPED_AT, export_file
+from tests.support.files import DROPPED_AT, export_file, files_table
 from tests.support.frames import assert_matches_sql, table
+from tests.support.settings import AS_ON_A_CLUSTER, spark_settings
 
 BATCH_JOBS = {
     "merge_order_exports": (merge.merge_order_exports, lambda store: store.read(merge.LINES)),
@@ -194,3 +197,39 @@ def test_each_workbook_lands_once(spark, tmp_path, monkeypatch):
     store = Store(spark, tmp_path / "store")
     assert store.read(export_intake.LINES).count() == 2
     assert table(store.read(export_intake.UNREADABLE), "file_path") == [(broken,)]
+
+
+def test_a_path_that_comes_twice_in_one_batch_lands_once(spark, tmp_path):
+    path, later = "a/Secondary_Order_Dump.xlsx", DROPPED_AT + timedelta(hours=1)
+    first, amended = (export_file(layouts.ORDERS, [dict(net=net)]) for net in (7, 3))
+    drops = [(later, amended), (DROPPED_AT, first), (DROPPED_AT, first)]
+    rows = [dict(file_path=path, dropped_at=time, file_bytes=content) for time, content in drops]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "export_files.parquet")
+    log = updates.stream_export_intake(spark, tmp_path, tmp_path / "store")
+    assert table(log) == [(path, DROPPED_AT, True, 1, 7)]
+    assert table(Store(spark, tmp_path / "store").read(export_intake.LINES), "net") == [(7,)]
+
+
+def test_no_join_shuffles_the_contents_of_files(spark, tmp_path, capsys):
+    files = files_table(spark, {"known": b"1", "new": b"2"})
+    with spark_settings(spark, AS_ON_A_CLUSTER), Store(spark, tmp_path).change() as change:
+        change.append(export_intake.INTAKE_LOG, files.where("file_path = 'known'"))
+        fresh = export_intake._new_files(files, export_intake._arrivals(change, files))
+        assert table(fresh, "file_path") == [("new",)]
+        fresh.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join ") == plan.count("BroadcastHashJoin ") == 2
+
+
+def test_a_batch_writes_only_the_shops_that_it_mentions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MERGED_AT_ONCE", 3)
+    inbox, sizes = tmp_path / "visit_lines.parquet", []
+    inbox.mkdir()
+    for visit, shops in enumerate(["abcde", "a", "a"]):
+        lines = [dict(shop=shop, visit_id=visit, visit_date="1/4/2025", net=1) for shop in shops]
+        pq.write_table(landed("visit_lines", lines), inbox / str(visit))
+        result = updates.stream_shop_recency(spark, tmp_path, tmp_path / "store")
+        folders = Store(spark, tmp_path / "store").locations(shop_recency.SHOPS)
+        sizes.append([len(pq.read_table(folder)) for folder in folders])
+    assert sizes == [[5], [5, 1], [5]]
+    assert table(result, "shop", "visits", "net")[:2] == [("a", 3, 3), ("b", 1, 1)]
