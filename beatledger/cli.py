@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.errors import BeatLedgerError
-from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS
+from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS, reporting_months
 from beatledger.operators.retention import Bands
 from beatledger.operators.views import matches
 from beatledger.plans import drop_folders, incremental, landing, merge, report
@@ -36,7 +36,9 @@ _STREAMS = {
 
 def _land(spark: SparkSession, given: Arguments) -> str:
     """Turn a folder of exported workbooks and CSV files into Parquet tables."""
-    landing.land_drop_folder(spark, given.source, given.output, missing=given.missing)
+    landing.land_drop_folder(
+        spark, given.source, given.output, missing=given.missing, preferred=given.master
+    )
     return given.output
 
 
@@ -44,15 +46,32 @@ def _landed(spark: SparkSession, given: Arguments, optional_only: bool) -> str:
     if not given.from_files:
         return given.source
     landed = new_folder(spark, "landed")
-    landing.land_drop_folder(spark, given.source, landed, optional_only, given.missing)
+    landing.land_drop_folder(spark, given.source, landed, optional_only, given.missing, given.master)
     return landed
 
 
+def _report_options(given: Arguments) -> dict:
+    """What the command line says about a report's months, bands, label and dates."""
+    return {
+        "months": given.months,
+        "bands": Bands(*given.bands),
+        "label": given.label,
+        "date_formats": given.date_format,
+    }
+
+
 def _refresh(spark: SparkSession, given: Arguments) -> str:
     """Compute the whole report and publish it in place of the earlier one."""
     source = _landed(spark, given, optional_only=False)
-    published = report.refresh_report(
-        spark, source, given.output, given.months, given.label, bands=Bands(*given.bands)
+    published = report.refresh_report(spark, source, given.output, **_report_options(given))
+    return published.document_path
+
+
+def _refresh_all(spark: SparkSession, given: Arguments) -> str:
+    """Land every sound drop folder below the source and publish one report over them all."""
+    files = drops.scan_files(spark, given.source, recursive=True)
+    published, _ = drop_folders.refresh_from_files(
+        files, given.output, preferred=given.master, **_report_options(given)
     )
     return published.document_path
 
@@ -125,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     land = command("land", _land)
     refresh = command("refresh", _refresh)
+    refresh_all = command("refresh-all", _refresh_all)
     enrich = command("enrich", _enrich)
     folders = command("refresh-folders", _refresh_folders)
     export = command("export", _export)
@@ -133,12 +153,32 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     command("status", _status)
 
-    for each in (refresh, folders, update):
+    for each in (refresh, refresh_all):
+        each.add_argument(
+            "--months", nargs="+", default=REPORTING_MONTHS, help="all English names or all yyyy-MM"
+        )
+        each.add_argument("--label", help="the name of the reporting window on the dashboard")
+        each.add_argument(
+            "--date-format",
+            action="append",
+            default=[],
+            help="a further pattern of order and joining dates, such as dd-MMM-yyyy",
+        )
+    for each in (land, refresh, refresh_all):
+        each.add_argument(
+            "--master",
+            action="append",
+            default=[],
+            help="the version of a master file to read in place of the first by name",
+        )
+    enrich.set_defaults(master=[])
+    for each in (folders, update):
         each.add_argument(
             "--months", nargs="+", choices=MONTHS, default=REPORTING_MONTHS, metavar="MONTH"
         )
     for each in (refresh, enrich):
         each.add_argument("--from-files", action="store_true", help="the source holds raw exports")
+    for each in (refresh, refresh_all, enrich):
         each.add_argument(
             "--bands",
             nargs=2,
@@ -149,7 +189,6 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (land, refresh, enrich):
         each.add_argument("--missing", nargs="+", default=[], help="cell texts that mean no value")
-    refresh.add_argument("--label", help="the name of the reporting window on the dashboard")
     export.add_argument("--section", required=True)
     export.add_argument("--search", default="", help="text to find in any text column")
     export.add_argument(
@@ -168,6 +207,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print where its result lies."""
     parser = _parser()
     given = parser.parse_args(arguments)
+    try:
+        reporting_months(getattr(given, "months", REPORTING_MONTHS))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("beatledger").setLevel(logging.INFO)
     try:

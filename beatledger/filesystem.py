@@ -32,13 +32,6 @@ class Folder:
         entries = self._system.listStatus(self._hadoop_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def empty_files(self, recursive: bool) -> Iterator[str]:
-        """The full paths of the files of no length, which Spark's readers pass over in silence."""
-        entries = self._system.listFiles(self._hadoop_path(self.path), recursive)
-        while entries.hasNext():
-            if (entry := entries.next()).getLen() == 0:
-                yield entry.getPath().toString()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self / name))
         try:

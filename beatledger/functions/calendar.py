@@ -1,8 +1,14 @@
-"""Reporting months and date labels. The exports name a month in English and without its year."""
+"""Reporting months and date labels.
 
-from collections.abc import Iterable
+The exports name a month in English and without its year. A report over more than twelve months
+names them as ``yyyy-MM`` instead, and works the year out from dates.
+"""
 
-from beatledger.functions.expressions import literals
+import re
+from collections.abc import Iterable, Sequence
+
+from beatledger.functions.expressions import literals, position_in
+from beatledger.functions.ordering import without_folder
 
 MONTHS = (
     "January", "February", "March", "April", "May", "June",
@@ -13,22 +19,55 @@ MONTHS = (
 REPORTING_MONTHS = ("April", "May", "June", "July", "August")
 
 
+def have_years(months: Sequence[str]) -> bool:
+    return all(re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month) for month in months)
+
+
+def name_of(month: str) -> str:
+    """The English name of a reporting month of either form."""
+    return MONTHS[int(month[-2:]) - 1] if have_years([month]) else month
+
+
 def reporting_months(names: Iterable[str]) -> tuple[str, ...]:
     """Check a list of months. Its order is the report's order, so it may run over a year's end."""
     months = tuple(names)
-    if not months or len(set(months)) < len(months) or not set(months) <= set(MONTHS):
-        raise ValueError(f"expected distinct English month names, got {list(months)}")
+    well_formed = set(months) <= set(MONTHS) or have_years(months)
+    if not months or len(set(months)) < len(months) or not well_formed:
+        raise ValueError(
+            f"expected distinct English month names, or months as yyyy-MM, got {list(months)}"
+        )
     return months
 
 
+def window_label(months: Sequence[str]) -> str:
+    """The first and the last month, like ``Apr–Aug`` or ``2024-04–2025-08``."""
+    return "–".join(month if have_years(months) else month[:3] for month in (months[0], months[-1]))
+
+
 def month_name(number: str) -> str:
     """The name of month 1 to 12; null for any other number."""
     return f"get(array({literals(MONTHS)}), {number} - 1)"
 
 
-def month_in_file_name(name: str) -> str:
+def month_in_file_name(name: str, with_year: bool = False) -> str:
     """The month of the first ``dd-MM-yy_to_`` stamp in a file name; null without one."""
-    return month_name(rf"int(nullif(regexp_extract({name}, r'\d\d-(\d\d)-\d\d_to_', 1), ''))")
+    month, year = (
+        rf"nullif(regexp_extract({without_folder(name)}, r'\d\d-(\d\d)-(\d\d)_to_', {group}), '')"
+        for group in (1, 2)
+    )
+    if with_year:
+        return f"IF(int({month}) BETWEEN 1 AND 12, concat('20', {year}, '-', {month}), NULL)"
+    return month_name(f"int({month})")
+
+
+def months_until(name: str, day: str) -> str:
+    """The months, 0 to 11, from a date until the month with exactly this English name, or null."""
+    return f"int(pmod(nullif({position_in(name, MONTHS)}, 0) - month({day}), 12))"
+
+
+def booked_month(name: str, day: str) -> str:
+    """As ``yyyy-MM``, the first month of this name that is not before a date; or null."""
+    return year_month(f"add_months(CAST({day} AS DATE), {months_until(name, day)})")
 
 
 def date_label(day: str, pattern: str = "dd MMM yyyy") -> str:

@@ -1,5 +1,7 @@
 """Turn the text of an export cell into a clean value. Junk never raises."""
 
+from collections.abc import Sequence
+
 from beatledger.functions.expressions import literal
 
 AMOUNT = "DECIMAL(18,4)"
@@ -46,7 +48,8 @@ def label_blank(text: str, label: str) -> str:
 def unwrap_cell(cell: str) -> str:
     """The inside of a ``="..."`` wrapper, which exports add so spreadsheets leave a value alone.
 
-    A cell without the wrapper stays as it is, padding included.
+    A cell without the wrapper stays as it is, padding included. So does one with a line feed inside;
+    a lone carriage return is no line break here, just as it ends no CSV record.
     """
     return f"regexp_replace({cell}, {literal(_WRAPPED)}, '$1')"
 
@@ -66,10 +69,20 @@ def parse_flag(cell: str) -> str:
     return rf"coalesce({cell} RLIKE r'(?i)\Atrue\z', false)"
 
 
-def parse_time(cell: str) -> str:
-    """``yyyy-MM-dd`` with an optional ``HH:mm:ss`` as a time without a zone; otherwise null."""
+def _in_format(text: str, pattern: str) -> str:
+    """Read a time as if it were in UTC, where none falls into a gap, and then drop the zone."""
+    instant = f"try_to_timestamp(concat({text}, ' Z'), {literal(f'{pattern} X')})"
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01')"
+
+
+def parse_time(cell: str, formats: Sequence[str] = ()) -> str:
+    """``yyyy-MM-dd`` with an optional ``HH:mm:ss`` as a time without a zone; otherwise null.
+
+    ``formats`` are further datetime patterns of Spark to try in turn, such as ``dd-MMM-yyyy``.
+    """
     text = clean_text(cell)
-    return f"IF({text} RLIKE {literal(_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    standard = f"IF({text} RLIKE {literal(_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return f"coalesce({', '.join([standard, *(_in_format(text, each) for each in formats)])})"
 
 
 def parse_day_first(cell: str) -> str:

@@ -5,8 +5,23 @@ A shuffle keeps no order, so every export row carries its own: file name, then r
 
 ROW_ORDER = ("src_file", "src_row")
 
-# Fields that sort order numbers as numbers, even where a workbook gave them as text.
-ORDER_NUMBER = "try_cast(visit_id AS BIGINT) AS number, visit_id"
+# Fields that sort order numbers as numbers, even where a workbook gave them as very long text.
+ORDER_NUMBER = (
+    f"coalesce(try_cast(visit_id AS BIGINT), {2**63 - 1}) AS number,"
+    " IF(try_cast(visit_id AS BIGINT) IS NULL, lpad(visit_id, 64, '0'), NULL) AS digits, visit_id"
+)
+
+# No name holds this character, and it sorts before all others.
+_AFTER_FOLDER = r"'\u0000'"
+
+
+def with_folder(folder: str, name: str) -> str:
+    """A file name that sorts by its folder first, for tables that stack several folders."""
+    return f"concat({folder}, {_AFTER_FOLDER}, {name})"
+
+
+def without_folder(name: str) -> str:
+    return f"substring_index({name}, {_AFTER_FOLDER}, -1)"
 
 
 def _fields(aggregate: str, columns: tuple[str, ...]) -> dict[str, str]:

@@ -1,11 +1,12 @@
 """What the report's forgiving rules hide: junk read as zero, double counts and misspelt names."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.cells import clean_text
-from beatledger.functions.expressions import literal, named
+from beatledger.functions.expressions import literal, literals, named
 from beatledger.functions.measures import pct, total
 from beatledger.operators.relational import flagged, lookup
 from beatledger.operators.visits import CALLS
@@ -31,27 +32,30 @@ def junk_cells(
     return per_column.selectExpr(f"{literal(table)} AS table_name", "inline(counts)")
 
 
-def overlap_inflation(lines: DataFrame) -> DataFrame:
+def overlap_inflation(order_lines: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
     """Per month, how much of the visits' value is on lines that a later pull brought again.
 
-    This is the amount by which a refresh from merged exports would come out lower.
+    A later pull makes a copy stale whatever period it names. As in the report, a visit is worth its
+    lines of the reporting months and counts in the month of the first of those.
     """
+    reported = f"period_name IN ({literals(months)})"
+    first_line = f"IF({reported}, struct(src_file, src_row, period_name), NULL)"
     copies = (
-        lines.where("visit_id IS NOT NULL")
-        .groupBy("visit_id", "src_file", "period_name")
-        .agg(*named(net="sum(net)"))
+        order_lines.where("visit_id IS NOT NULL")
+        .groupBy("visit_id", "src_file")
+        .agg(*named(net=total("net", where=reported), first_line=f"min({first_line})"))
     )
-    repulled = (
-        copies.groupBy("visit_id")
-        .agg(*named(latest_file="max(src_file)", n="count(net)"))
-        .where("n > 1")
-    )
-    stale = "src_file < latest_file"
-    sums = named(
-        net="sum(net)", stale_copies=f"count_if({stale})", stale_net=total("net", where=stale)
+    visits = copies.groupBy("visit_id").agg(
+        *named(
+            period_name="min(first_line).period_name",
+            net="sum(net)",
+            stale_copies="count(first_line) - max_by(int(first_line IS NOT NULL), src_file)",
+            stale_net="sum(net) - max_by(net, src_file)",
+        )
     )
-    months = lookup(copies, repulled, "visit_id").groupBy("period_name").agg(*sums)
-    return months.select("*", *named(stale_pct=pct("stale_net", "net")))
+    sums = {column: f"sum({column})" for column in ("net", "stale_copies", "stale_net")}
+    monthly = visits.where("period_name IS NOT NULL").groupBy("period_name").agg(*named(**sums))
+    return monthly.select("*", *named(stale_pct=pct("stale_net", "net")))
 
 
 def unmatched_rep_names(visits: DataFrame, productivity: DataFrame) -> DataFrame:

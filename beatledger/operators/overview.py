@@ -15,6 +15,8 @@ TRENDED_METRICS = ("tc", "pc", "conv", "net", "vpd", "spd")
 # A month with fewer field days per rep than this share of the fullest month's was cut short.
 COMPLETE_MONTH_SHARE = 0.7
 
+_ATTENDANCE = {"users_present": "count_if(present_days > 0)", "present_days": "sum(present_days)"}
+
 
 def _activity(visits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Visit totals with distinct outlets. Summing per outlet first makes both counts plain ones."""
@@ -80,12 +82,11 @@ def monthly_trend(
 
     Visits need ``period_name``. Both inputs must already be limited to ``months``.
     """
-    attendance = named(users_present="count_if(present_days > 0)", present_days="sum(present_days)")
     figures = align(
         ["period_name"],
         spine(visits.sparkSession, "period_name", months),
         visits.groupBy("period_name").agg(*named(**CALLS)),
-        productivity.groupBy("period_name").agg(*attendance),
+        productivity.groupBy("period_name").agg(*named(**_ATTENDANCE)),
     ).fillna(0)
     return figures.select(
         "period_name",
@@ -99,6 +100,44 @@ def monthly_trend(
     )
 
 
+def _with_completeness(months: DataFrame, complete_share: float) -> DataFrame:
+    """Mark which months are ``complete``. The shares are multiplied out, so the limit is exact."""
+    days_per_rep = quotient("present_days", "users_present")
+    fullest = f"max(struct({days_per_rep}, present_days AS days, users_present AS reps)) OVER ()"
+    enough = f"present_days * fullest.reps >= {complete_share} * fullest.days * users_present"
+    return months.select("*", *named(fullest=fullest)).selectExpr(
+        "* EXCEPT (fullest)",
+        f"users_present > 0 AND IF(fullest.reps > 0, {enough}, present_days >= 0) AS complete",
+    )
+
+
+def partial_months(
+    productivity: DataFrame,
+    months: Sequence[str] = REPORTING_MONTHS,
+    complete_share: float = COMPLETE_MONTH_SHARE,
+) -> DataFrame:
+    """For every month, its field days per rep and whether they show it to be cut short.
+
+    ``trend_role`` names the two months that ``kpi_trend`` compares, if there are two.
+    """
+    attendance = align(
+        ["period_name"],
+        spine(productivity.sparkSession, "period_name", months),
+        productivity.groupBy("period_name").agg(*named(**_ATTENDANCE)),
+    ).fillna(0)
+    latest_first = f"PARTITION BY complete ORDER BY {position_in('period_name', months)} DESC"
+    role = f"get(array('current', 'previous'), row_number() OVER ({latest_first}) - 1)"
+    return _with_completeness(attendance, complete_share).select(
+        "period_name",
+        *_ATTENDANCE,
+        *named(
+            days_per_rep="coalesce(try_divide(double(present_days), users_present), 0)",
+            is_partial="NOT complete",
+            trend_role=f"IF(complete AND count_if(complete) OVER () > 1, {role}, NULL)",
+        ),
+    )
+
+
 def kpi_trend(
     trend: DataFrame,
     months: Sequence[str] = REPORTING_MONTHS,
@@ -110,13 +149,7 @@ def kpi_trend(
     but not of people, so field days per rep tell it apart. Conversion moves in points and the rest
     in percent. With fewer than two complete months there are no rows.
     """
-    days_per_rep = quotient("present_days", "users_present")
-    fullest = f"max(struct({days_per_rep}, present_days AS days, users_present AS reps)) OVER ()"
-    complete = (
-        trend.where("users_present > 0")
-        .select("*", *named(fullest=fullest))
-        .where(f"present_days * fullest.reps >= {complete_share} * fullest.days * users_present")
-    )
+    complete = _with_completeness(trend, complete_share).where("complete")
     figures = ", ".join(f"CAST({m} AS DECIMAL(30,4)) AS {m}" for m in TRENDED_METRICS)
     month = f"struct(period_name, {figures})"
     in_order = f"OVER (ORDER BY {position_in('period_name', months)})"

@@ -19,18 +19,21 @@ def product_lines(lines: DataFrame) -> DataFrame:
         {
             "category": F.expr(label_blank("category", UNCATEGORISED)),
             "division": F.expr(label_blank("division", UNASSIGNED)),
-            "line_count": F.expr("1L"),
+            "line_count": F.expr("line_count" if "line_count" in lines.columns else "1L"),
         }
     )
 
 
-def condensed(sold: DataFrame) -> DataFrame:
-    """Product lines summed per file and kind of line, keeping the place of the first.
+def condensed(lines: DataFrame) -> DataFrame:
+    """Two summaries of the order lines from one pass, each of which can stand in for the lines.
 
-    This small table can stand in for the lines wherever outlets, visits and zones do not matter.
+    Rows with a ``src_file`` are sums per file and kind of line, with the place of the first. They
+    serve where outlets and zones do not matter. The others are sums per outlet and product.
     """
-    return sold.groupBy("product", "category", "division", "outlet_type", "src_file").agg(
-        *named(src_row="min(src_row)", net="sum(net)", line_count="sum(line_count)")
+    per_file = ["product", "category", "division", "outlet_type", "src_file"]
+    per_outlet = ["product", "category", "zone_name", "outlet_id"]
+    return lines.groupingSets([per_file, per_outlet], *dict.fromkeys(per_file + per_outlet)).agg(
+        *named(src_row="min(src_row)", **_VOLUME, line_count="count(*)")
     )
 
 
@@ -56,7 +59,7 @@ def product_categories(sold: DataFrame) -> DataFrame:
 def product_sales(sold: DataFrame, categories: DataFrame) -> DataFrame:
     """Value, quantity, outlet reach and line count of every product in ``product_categories``."""
     sales = sold.groupBy("product").agg(
-        *named(**_VOLUME, outlets="count(DISTINCT outlet_id)", line_count="count(*)")
+        *named(**_VOLUME, outlets="count(DISTINCT outlet_id)", line_count="sum(line_count)")
     )
     return categories.join(sales, "product")
 

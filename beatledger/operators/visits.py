@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from beatledger.functions.calendar import booked_month, months_until, year_month
 from beatledger.functions.expressions import named
 from beatledger.functions.measures import pct, total
 from beatledger.functions.ordering import first_filled, from_first_row
@@ -62,6 +63,21 @@ def conversion(visits: DataFrame, *keys: str) -> DataFrame:
     return counted.selectExpr(*keys, "tc", "pc", f"{pct('pc', 'tc')} AS conv", "net")
 
 
+def booking_months(order_lines: DataFrame) -> DataFrame:
+    """Visits and sales of all periods by the month of booking and the month of the visit.
+
+    A period has no year, so it is taken as the first month of that name from the visit on. A month
+    that cannot be told is ``Unknown``.
+    """
+    visits = visit_rollup(order_lines, ["order_ts"], period_name=first_filled("period_name"))
+    months = named(
+        booked_month=f"coalesce({booked_month('period_name', 'order_ts')}, 'Unknown')",
+        order_month=f"coalesce({year_month('order_ts')}, 'Unknown')",
+        months_late=months_until("period_name", "order_ts"),
+    )
+    return visits.groupBy(*months).agg(*named(**CALLS))
+
+
 def national_net(lines: DataFrame) -> DataFrame:
     """One row with the value of all visits, taken from the lines without a shuffle by visit."""
     return lines.where("visit_id IS NOT NULL").agg(*named(national_net="sum(net)"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import literal, named, position_in
 from beatledger.operators.retention import SEGMENTS
-from beatledger.sinks.json_document import PART_RECORDS, Array, Members, document_parts, nest
+from beatledger.sinks.json_document import Array, Members, document_values, nest
 
 
 @dataclass(frozen=True)
@@ -223,7 +223,6 @@ def dashboard_document(
     months: Sequence[str],
     label: str,
     summary_present: bool = False,
-    part_records: int = PART_RECORDS,
 ) -> DataFrame:
     """The sections nested into the dashboard's document. An absent section leaves its keys out.
 
@@ -250,4 +249,4 @@ def dashboard_document(
         *_retention(),
     ]
     pieces = [entry.piece(tables[entry.section]) for entry in layout if entry.section in tables]
-    return document_parts(pieces, part_records)
+    return document_values(pieces)

@@ -1,28 +1,31 @@
-"""Refresh and check many drop folders, one per franchise area, in a single pass.
+"""Check, land and refresh many drop folders, one per franchise area, in a single pass.
 
 The folder is just another grouping key, so no folder's files can affect another's figures and the
 number of Spark jobs does not grow with the number of folders.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from beatledger.functions.calendar import REPORTING_MONTHS
-from beatledger.functions.expressions import first_match, named
+from beatledger.functions.calendar import REPORTING_MONTHS, name_of, reporting_months
+from beatledger.functions.expressions import named
+from beatledger.functions.ordering import ROW_ORDER
 from beatledger.operators.coverage import zero_sale_beats
 from beatledger.operators.overview import headline_kpis
-from beatledger.operators.products import channel_category_sales, product_lines
-from beatledger.operators.quality import NET_TOLERANCE
 from beatledger.operators.relational import align, as_doubles, in_months, lookup, stack
 from beatledger.operators.visits import visit_rollup
+from beatledger.parallel import concurrently
 from beatledger.plans.landing import FAULT, stage_chosen_blocks
+from beatledger.plans.report import Report, refresh_report
 from beatledger.sinks.store import Store
 from beatledger.sources import cleaning, drops, layouts
 
 ACCEPTED = "accepted_folders"
 REJECTED = "rejected_folders"
 FIGURES = "figures.json"
+LANDED = "landed"
 
 FOLDER_FIGURES = (
     "users_field", "outlets", "beats_active", "tc", "pc", "conv", "net", "present_days",
@@ -93,32 +96,61 @@ def folder_outcomes(store: Store) -> DataFrame:
     )
 
 
-def reconcile_channel_summary(
-    files: DataFrame, months: Sequence[str] = REPORTING_MONTHS, tolerance: float = NET_TOLERANCE
-) -> DataFrame:
-    """Each folder's channel by category summary against the same totals from its order lines.
+def _raw_tables(blocks: DataFrame, months: Sequence[str]) -> dict[str, DataFrame]:
+    optional = blocks.where(f"kind = '{layouts.PERFORMANCE.name}'")
+    names = list(dict.fromkeys(map(name_of, months)))
+    return {
+        **{kind.layout.table: _raw(blocks, kind) for kind in layouts.REQUIRED_KINDS},
+        layouts.UPC_PIVOT: drops.raw_pivot(drops.pivot_blocks(optional), names, _BY),
+        layouts.VISIT_LINES.table: drops.raw_visit_lines(optional, _BY),
+    }
 
-    Folders without a summary are left out; of several summaries, the first by name is checked.
+
+def land_drop_folders(
+    files: DataFrame,
+    output: str,
+    months: Sequence[str] = REPORTING_MONTHS,
+    preferred: Sequence[str] = (),
+) -> Store:
+    """Check every folder, and store the rows of the sound ones as the eight raw tables.
+
+    Each table also has ``folder``, and the pivot a column for each of ``months``. The store lists
+    the landed folders and, with their reasons, the rejected ones. It replaces whatever was in
+    ``output``, and a refresh can take it as its source.
     """
-    kinds = (layouts.ORDERS, layouts.OUTLET_MASTER, layouts.PERFORMANCE)
-    blocks = stage_chosen_blocks(files, kinds)
-    checked = blocks.where(_SUMMARIES).groupBy(*_BY).agg(*named(file_path="min(file_path)"))
-    keys = [*_BY, "channel", "category"]
-    stated = (
-        lookup(drops.channel_summaries(blocks), checked, *_BY, "file_path", how="left_semi")
-        .groupBy(*keys)
-        .agg(*named(summary_net="sum(net)"))
-    )
-    outlets = cleaning.load_outlets(_raw(blocks, layouts.OUTLET_MASTER), _BY)
-    ordered = channel_category_sales(product_lines(_lines(blocks, months)), outlets, _BY)
-    counted = lookup(ordered, checked, *_BY, how="left_semi").selectExpr(*keys, "net AS order_net")
-    difference = "coalesce(summary_net, 0) - coalesce(order_net, 0)"
-    verdict = first_match(
-        [
-            (f"abs({difference}) < {tolerance}", "ok"),
-            ("order_net IS NULL", "no_orders"),
-            ("summary_net IS NULL", "not_in_summary"),
-        ],
-        otherwise="differs",
-    )
-    return align(keys, stated, counted).select("*", *named(diff=difference, verdict=verdict))
+    blocks = stage_chosen_blocks(files, preferred=preferred)
+    store = Store(files.sparkSession, output)
+    with store.change(from_scratch=True) as change:
+        change.replace(REJECTED, rejected_folders(files, blocks))
+        sound = lookup(blocks, change.read(REJECTED), *_BY, how="left_anti")
+        tables = _raw_tables(sound, months) | {ACCEPTED: sound.select(*_BY).distinct()}
+        concurrently(store.spark, (partial(change.replace, *table) for table in tables.items()))
+    return store
+
+
+def landed_rows(store: Store) -> DataFrame:
+    """The rows of all eight tables of ``land_drop_folders``, each with its ``cells`` in order."""
+
+    def listed(name: str) -> DataFrame:
+        rows = store.read(name)
+        cells = f"array({', '.join(rows.drop(*_BY, *ROW_ORDER).columns)}) AS cells"
+        return rows.selectExpr(*_BY, f"'{name}' AS table_name", *ROW_ORDER, cells)
+
+    return stack(*map(listed, layouts.RAW_TABLES))
+
+
+def refresh_from_files(
+    files: DataFrame,
+    output: str,
+    months: Sequence[str] = REPORTING_MONTHS,
+    preferred: Sequence[str] = (),
+    **options,
+) -> tuple[Report, Store]:
+    """Land all sound folders below ``output`` and publish one report over them there.
+
+    Gives the report and the landed store. Equal ids or names in different folders mean the same
+    thing. If no folder is sound, the report is one of empty tables. ``options`` are those of
+    ``refresh_report``, such as ``date_formats``.
+    """
+    landed = land_drop_folders(files, f"{output}/{LANDED}", reporting_months(months), preferred)
+    return refresh_report(landed.spark, landed.folder.path, output, months, **options), landed

@@ -1,0 +1,145 @@
+"""Hold dropped files against one another: summaries against orders, and versions of a master."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.functions.expressions import first_match, literals, named
+from beatledger.operators.products import channel_category_sales, product_lines
+from beatledger.operators.quality import NET_TOLERANCE
+from beatledger.operators.relational import align, in_months, lookup, stack
+from beatledger.plans.landing import stage_chosen_blocks
+from beatledger.sources import cleaning, drops, layouts
+from beatledger.workspace import staged
+
+# The columns that sales by channel and category rest on.
+_SALES_COLUMNS = (
+    (layouts.ORDERS, ("period_name", "outlet_id", "product", "category", "net")),
+    (layouts.OUTLET_MASTER, ("outlet_id", "channel")),
+)
+_OUTLET_DETAILS = ("channel", "outlet_type", "region_name", "territory", "zone_name")
+
+
+def _sales_faults(blocks: DataFrame, folders: DataFrame) -> DataFrame:
+    """The ``problem`` of each of these folders whose sales cannot be worked out in full."""
+    per_file = (
+        drops.file_faults(
+            blocks.where(f"kind = '{kind.name}'"), [kind.layout.headers[name] for name in columns]
+        )
+        for kind, columns in _SALES_COLUMNS
+    )
+    kinds = literals(kind.name for kind, _ in _SALES_COLUMNS)
+    faults = "sort_array(collect_list(concat(kind, ': ', fault)))"
+    return (
+        stack(*per_file, folders.selectExpr("folder", f"explode(array({kinds})) AS kind"))
+        .groupBy("folder", "kind")
+        .agg(*named(fault="IF(count(file_path) = 0, 'no_file', min(fault))"))
+        .where("fault IS NOT NULL")
+        .groupBy("folder")
+        .agg(*named(problem=f"array_join({faults}, '; ')"))
+    )
+
+
+def _folder_sales(blocks: DataFrame, months: Sequence[str]) -> DataFrame:
+    by = ["folder"]
+    lines = cleaning.load_order_lines(drops.raw_table(blocks, layouts.ORDERS, by), by)
+    outlets = cleaning.load_outlets(drops.raw_table(blocks, layouts.OUTLET_MASTER, by), by)
+    sales = channel_category_sales(product_lines(in_months(lines, months)), outlets, by)
+    return sales.selectExpr(*by, "channel", "category", "net AS order_net")
+
+
+def reconcile_channel_summary(
+    files: DataFrame,
+    summary_files: DataFrame | None = None,
+    months: Sequence[str] = REPORTING_MONTHS,
+    tolerance: float = NET_TOLERANCE,
+) -> DataFrame:
+    """Every channel by category summary against the same totals from its folder's order lines.
+
+    The summaries are sought among ``summary_files``, or else among ``files``. A cell is ``ok`` only
+    if both sides state it and agree. Otherwise it is ``not_in_summary``, ``junk_value``,
+    ``no_orders`` or ``differs``.
+
+    A file that cannot be checked gets one row without a cell, with its ``problem``: it is an
+    ``unusable_summary``, as is any unreadable file that may be one, or has ``unusable_orders``. One
+    with no cell on either side is ``empty``.
+    """
+    candidates = files if summary_files is None else summary_files
+    summaries = drops.blocks_of_kind(candidates, layouts.PERFORMANCE)
+    summaries = staged(
+        summaries.where("problem IS NOT NULL OR (needed AND layout = 'summary')"), "summaries"
+    )
+    blocks = stage_chosen_blocks(files, [kind for kind, _ in _SALES_COLUMNS])
+    headed = stack(drops.summary_blocks(summaries), summaries.where("problem IS NOT NULL"))
+    listed = drops.file_faults(headed, drops.SUMMARY_HEADERS.values())
+    listed = lookup(listed, _sales_faults(blocks, listed.select("folder")), "folder")
+    listed = staged(listed.drop("kind"), "summary_files")
+    sound = listed.where("fault IS NULL AND problem IS NULL").select("folder", "file_path")
+
+    cell = ["file_path", "channel", "category"]
+    stated = (
+        lookup(drops.channel_summaries(summaries), sound, *sound.columns, how="left_semi")
+        .groupBy(*cell)
+        .agg(*named(summary_net="sum(net)", stated="bool_and(stated)"))
+    )
+    ordered = sound.join(_folder_sales(blocks, months), "folder").drop("folder")
+    verdict = first_match(
+        [
+            ("fault IS NOT NULL", "unusable_summary"),
+            ("problem IS NOT NULL", "unusable_orders"),
+            ("channel IS NULL", "empty"),
+            ("summary_net IS NULL", "not_in_summary"),
+            ("NOT stated", "junk_value"),
+            ("order_net IS NULL", "no_orders"),
+            (f"abs(summary_net - order_net) < {tolerance}", "ok"),
+        ],
+        otherwise="differs",
+    )
+    return listed.join(align(cell, stated, ordered), "file_path", "left").select(
+        "folder",
+        *cell,
+        "summary_net",
+        "order_net",
+        *named(diff="summary_net - order_net", verdict=verdict, problem="coalesce(fault, problem)"),
+    )
+
+
+def outlet_master_changes(files: DataFrame) -> DataFrame:
+    """How each passed-over version of a folder's outlet master differs from the chosen one.
+
+    An outlet is ``added``, ``removed`` or ``changed``, judged on each file's first row for it after
+    cleaning. If either file cannot be used, the pair gets one row that says ``unusable``.
+    """
+    kind = layouts.OUTLET_MASTER
+    masters = drops.select_exports(files).where(f"kind = '{kind.name}'")
+    chosen = masters.where("chosen").selectExpr("folder", "file_path AS chosen_path")
+    pair = ["file_path", "chosen_path"]
+    # These are few, and written out so that Spark knows it and decodes no other file.
+    pairs = staged(masters.where("NOT chosen").join(chosen, "folder").select(*pair), "versions")
+    sides = pairs.selectExpr(*pair, "explode(array(file_path, chosen_path)) AS side")
+    compared = files.join(sides.selectExpr("side AS file_path"), "file_path", "left_semi")
+    blocks = staged(drops.blocks_of_kind(compared, kind), "masters")
+
+    faults = drops.file_faults(blocks, kind.layout.required.values())
+    faulty = faults.where("fault IS NOT NULL").selectExpr("file_path AS side")
+    unusable = sides.join(faulty, "side", "left_semi").select(*pair).distinct()
+    outlets = cleaning.load_outlets(drops.raw_table(blocks, kind, ["file_path"]), ["file_path"])
+    outlets = outlets.where("outlet_id IS NOT NULL").selectExpr(
+        "file_path AS side", "outlet_id", f"array({', '.join(_OUTLET_DETAILS)}) AS details"
+    )
+    differing = f"filter(array({literals(_OUTLET_DETAILS)}), (name, i) -> ours[i] != theirs[i])"
+    kinds = first_match([("theirs IS NULL", "added"), ("ours IS NULL", "removed")], "changed")
+    changes = (
+        lookup(outlets, sides.join(unusable, pair, "left_anti"), "side", how="inner")
+        .groupBy(*pair, "outlet_id")
+        .agg(
+            *named(
+                ours="max(IF(side = file_path, details, NULL))",
+                theirs="max(IF(side = chosen_path, details, NULL))",
+            )
+        )
+        .where("ours IS DISTINCT FROM theirs")
+        .select(*pair, "outlet_id", *named(change_kind=kinds, changed_columns=differing))
+    )
+    return changes.union(unusable.selectExpr(*pair, "''", "'unusable'", "array()"))

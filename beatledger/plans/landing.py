@@ -63,10 +63,13 @@ def land_order_workbooks(files: DataFrame, output: str) -> Store:
 
 
 def stage_chosen_blocks(
-    files: DataFrame, kinds: Sequence[layouts.ExportKind] = layouts.EXPORT_KINDS
+    files: DataFrame,
+    kinds: Sequence[layouts.ExportKind] = layouts.EXPORT_KINDS,
+    preferred: Sequence[str] = (),
 ) -> DataFrame:
     """Decode the files that a refresh reads into a table that is partitioned by kind."""
-    return staged(drops.chosen_blocks(files, kinds), "blocks", partition_by="kind")
+    blocks = drops.chosen_blocks(files, kinds, preferred=preferred)
+    return staged(blocks, "blocks", partition_by="kind")
 
 
 def _require_exports(files: DataFrame, blocks: DataFrame, folder: str) -> None:
@@ -130,20 +133,22 @@ def land_drop_folder(
     output: str,
     optional_only: bool = False,
     missing: Sequence[str] = (),
+    preferred: Sequence[str] = (),
 ) -> None:
     """Turn a real folder of exports into landed tables in ``output``, a new folder.
 
     Unless only the optional exports are wanted, a missing required file, sheet or column stops the
     job with a named error. A column that no file has is left out, and so is the table of an
     optional export that was not dropped. Cells equal to a text in ``missing``, such as ``NA``, land
-    as null. The folder appears only once it is complete.
+    as null. ``preferred`` names versions of masters to read in place of the first by name. The
+    folder appears only once it is complete.
     """
     target = Folder(spark, output)
     if target.exists():
         raise OutputExistsError(f"{output} exists already; land into a new folder")
     files = drops.scan_files(spark, folder)
     kinds = [layouts.PERFORMANCE] if optional_only else layouts.EXPORT_KINDS
-    blocks = stage_chosen_blocks(files, kinds)
+    blocks = stage_chosen_blocks(files, kinds, preferred)
     tables = _optional_tables(blocks)
     if not optional_only:
         _require_exports(files, blocks, folder)

@@ -5,15 +5,16 @@ so readers see the earlier report or the new one and never a mixture.
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.errors import InvalidReportError, MissingInputError
-from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.functions.calendar import REPORTING_MONTHS, window_label
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.managers import with_managers
+from beatledger.operators.quality import export_overlap
 from beatledger.operators.relational import as_doubles, spine, stack
 from beatledger.operators.retention import MONTHLY_BANDS, Bands
 from beatledger.parallel import concurrently
@@ -21,7 +22,7 @@ from beatledger.plans.dashboard import dashboard_document
 from beatledger.plans.intake_checks import warn_of_files_without_month, warn_of_overlap
 from beatledger.plans.sections import Build, CoreFigures, core_sections, optional_blocks
 from beatledger.plans.tables import Tables
-from beatledger.sinks.json_document import write_document
+from beatledger.sinks.json_document import read_document, write_document
 from beatledger.sinks.store import Change, Store
 from beatledger.sources import layouts
 from beatledger.sources.cleaning import conform
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 
 CONTENTS = "contents"
 DOCUMENT = "report.json"
+DOCUMENT_VALUES = "document_values"
 
 
 class Report:
@@ -52,13 +54,16 @@ class Report:
 
     @property
     def document_path(self) -> str:
-        """The JSON file or, for a report too large for one, the folder of its consecutive parts."""
+        """The folder of the JSON document, whose ``part-*`` files are to be read end to end."""
         return self.store.file(DOCUMENT)
 
+    def document_text(self) -> Iterator[str]:
+        """The JSON document, one part at a time."""
+        return read_document(self.store.spark, self.document_path)
+
     def document(self) -> DataFrame:
-        """The JSON text as ``document``; a large report has several rows, in order of ``part``."""
-        text = self.store.spark.read.text(self.document_path, lineSep="\n")
-        return text.selectExpr("_metadata.file_name AS part", "value AS document")
+        """The document as one JSON value per row, with its ``path`` and ``position`` there."""
+        return self.store.read(DOCUMENT_VALUES).where("json IS NOT NULL").drop("fragment")
 
 
 def _sections(state: Store | Change) -> dict[str, DataFrame]:
@@ -102,8 +107,9 @@ def _write_contents(change: Change, sections: Mapping[str, DataFrame]) -> None:
 
 def _write_document(change: Change, sections: Mapping[str, DataFrame]) -> None:
     notes = change.notes
-    parts = dashboard_document(sections, notes["months"], notes["label"], notes["summary_present"])
-    write_document(parts, change.replace_file(DOCUMENT))
+    values = dashboard_document(sections, notes["months"], notes["label"], notes["summary_present"])
+    change.replace(DOCUMENT_VALUES, values)
+    write_document(change.read(DOCUMENT_VALUES), change.replace_file(DOCUMENT))
 
 
 def publish(change: Change, blocks: Mapping[str, Mapping[str, Build]]) -> None:
@@ -148,13 +154,15 @@ def refresh_report(
     label: str | None = None,
     only: Collection[str] | None = None,
     bands: Bands = MONTHLY_BANDS,
+    date_formats: Sequence[str] = (),
 ) -> Report:
     """Compute the report from the exports landed in ``source``, replacing the one in ``output``.
 
     ``label`` names the reporting window on the dashboard. ``only`` limits the report to some core
-    sections, to which ``enrich_report`` can add the optional ones later.
+    sections, to which ``enrich_report`` can add the optional ones later. ``date_formats`` are
+    further patterns for order and joining dates, such as ``dd-MMM-yyyy``.
     """
-    tables = Tables.read(spark, source, months, reuse=only is None, bands=bands)
+    tables = Tables.read(spark, source, months, only is None, bands, date_formats)
     _check_required_exports(spark, tables)
     core = core_sections(tables)
     if only is None:
@@ -166,14 +174,14 @@ def refresh_report(
     with Store(spark, output).change(from_scratch=True) as change:
         change.notes.update(
             months=list(tables.months),
-            label=label or f"{tables.months[0][:3]}–{tables.months[-1][:3]}",
+            label=label or window_label(tables.months),
             summary_present=layouts.CHANNEL_SUMMARY in tables.raw,
         )
         concurrently(
             spark,
             [
                 partial(publish, change, blocks),
-                partial(warn_of_overlap, tables.order_lines),
+                partial(warn_of_overlap, export_overlap(tables.order_lines)),
                 partial(warn_of_files_without_month, tables.all_productivity),
             ],
         )

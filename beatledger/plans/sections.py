@@ -66,7 +66,9 @@ def core_sections(t: Tables) -> dict[str, Build]:
         "type_coverage": lambda: coverage.type_coverage(t.outlets, t.visits("outlet_id")),
         "zero_sale_beats": lambda: coverage.zero_sale_beats(t.beat_coverage),
         "zone_totals": lambda: categories.zone_totals(t.zone_sales, t.outlets),
-        "category_tail_rollup": lambda: categories.category_tail_rollup(t.matrix, t.sold),
+        "category_tail_rollup": lambda: categories.category_tail_rollup(
+            t.matrix, t.sold_to_outlets
+        ),
         "category_whitespace": lambda: categories.category_whitespace(t.matrix),
         "product_rankings": lambda: products.product_rankings(t.product_sales),
         "catalogue_health": lambda: products.catalogue_health(t.sold_overall),

@@ -4,8 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
-
-from beatledger.functions.calendar import REPORTING_MONTHS, reporting_months
+from pyspark.sql import functions as F
+
+from beatledger.functions.calendar import (
+    REPORTING_MONTHS,
+    booked_month,
+    have_years,
+    reporting_months,
+)
 from beatledger.operators import categories, managers, overview, people, products, retention
 from beatledger.operators.relational import in_months
 from beatledger.operators.visits import national_net, visit_rollup
@@ -52,10 +58,12 @@ class Tables:
         months: Sequence[str] = REPORTING_MONTHS,
         reuse: bool = False,
         bands: retention.Bands = retention.MONTHLY_BANDS,
+        date_formats: Sequence[str] = (),
     ):
         self.raw = raw
         self.months = reporting_months(months)
         self.bands = bands
+        self.date_formats = tuple(date_formats)
         self._reuse = reuse
         self._built: dict[str, Future] = {}
 
@@ -67,14 +75,22 @@ class Tables:
         months: Sequence[str] = REPORTING_MONTHS,
         reuse: bool = False,
         bands: retention.Bands = retention.MONTHLY_BANDS,
+        date_formats: Sequence[str] = (),
     ) -> "Tables":
         """The tables of the exports landed in the folder ``source``."""
-        return cls(LandedExports(spark, source), months, reuse, bands)
+        return cls(LandedExports(spark, source), months, reuse, bands, date_formats)
 
     @_table()
     def order_lines(self) -> DataFrame:
-        """Clean order lines of all periods."""
-        return cleaning.load_order_lines(self.raw[layouts.ORDER_LINES.table])
+        """Clean order lines of all periods.
+
+        If the months have years, so have the periods; a line without a valid date then has none.
+        """
+        raw = self.raw[layouts.ORDER_LINES.table]
+        lines = cleaning.load_order_lines(raw, date_formats=self.date_formats)
+        if have_years(self.months):
+            return lines.withColumn("period_name", F.expr(booked_month("period_name", "order_ts")))
+        return lines
 
     @_table()
     def lines(self) -> DataFrame:
@@ -86,10 +102,25 @@ class Tables:
         """Order lines of the reporting months that name a product."""
         return products.product_lines(self.lines)
 
+    @_table(shared=True)
+    def condensed_lines(self) -> DataFrame:
+        return products.condensed(self.lines)
+
+    @_table()
+    def outlet_lines(self) -> DataFrame:
+        """``lines`` for analyses of what outlets and zones bought; condensed if reused."""
+        return self.condensed_lines.where("src_file IS NULL") if self._reuse else self.lines
+
+    @_table()
+    def sold_to_outlets(self) -> DataFrame:
+        return products.product_lines(self.outlet_lines)
+
     @_table(shared=True)
     def sold_overall(self) -> DataFrame:
         """``sold`` for analyses that ignore outlets, visits and zones; condensed if reused."""
-        return products.condensed(self.sold) if self._reuse else self.sold
+        if self._reuse:
+            return products.product_lines(self.condensed_lines.where("src_file IS NOT NULL"))
+        return self.sold
 
     @_table(shared=True)
     def all_visits(self) -> DataFrame:
@@ -111,7 +142,7 @@ class Tables:
 
     @_table()
     def roster(self) -> DataFrame:
-        return cleaning.load_roster(self.raw[layouts.ROSTER.table])
+        return cleaning.load_roster(self.raw[layouts.ROSTER.table], date_formats=self.date_formats)
 
     @_table()
     def beats(self) -> DataFrame:
@@ -124,7 +155,8 @@ class Tables:
     @_table()
     def all_productivity(self) -> DataFrame:
         """Clean productivity rows of all months, and of files without a month."""
-        return cleaning.load_productivity(self.raw[layouts.PRODUCTIVITY.table])
+        raw = self.raw[layouts.PRODUCTIVITY.table]
+        return cleaning.load_productivity(raw, with_year=have_years(self.months))
 
     @_table()
     def productivity(self) -> DataFrame:
@@ -137,9 +169,14 @@ class Tables:
 
     @property
     def pivot_months(self) -> tuple[str, ...]:
-        """The reporting months that the pivot has a column for; all of them if it has none."""
+        """The reporting months that the pivot has a column for; all of them if it has none.
+
+        The pivot states no year, so of months with one name only the last listed can be meant.
+        """
         columns = self.raw[layouts.UPC_PIVOT].columns
-        return tuple(m for m in self.months if layouts.pivot_column(m) in columns) or self.months
+        meant = {layouts.pivot_column(month): month for month in self.months}
+        months = tuple(month for month in self.months if month in meant.values())
+        return tuple(m for m in months if layouts.pivot_column(m) in columns) or months
 
     @_table(shared=True)
     def pivot(self) -> DataFrame:
@@ -180,11 +217,12 @@ class Tables:
 
     @_table(shared=True)
     def product_sales(self) -> DataFrame:
-        return products.product_sales(self.sold, products.product_categories(self.sold_overall))
+        first_categories = products.product_categories(self.sold_overall)
+        return products.product_sales(self.sold_to_outlets, first_categories)
 
     @_table()
     def sales_cube(self) -> DataFrame:
-        return categories.sales_cube(self.lines)
+        return categories.sales_cube(self.outlet_lines)
 
     @_table()
     def zone_sales(self) -> DataFrame:

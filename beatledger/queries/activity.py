@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.operators import no_sale, overview, people
+from beatledger.operators import visits as visit_figures
 from beatledger.operators.relational import as_doubles
 from beatledger.plans.tables import Tables
 
@@ -30,6 +31,17 @@ def kpi_trend(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(overview.kpi_trend(t.monthly_trend, t.months))
 
 
+def partial_months(spark: SparkSession, source: str) -> DataFrame:
+    """Which months the trend leaves out as cut short, and the field days per rep that show it."""
+    t = Tables.read(spark, source)
+    return as_doubles(overview.partial_months(t.productivity, t.months))
+
+
+def booking_months(spark: SparkSession, source: str) -> DataFrame:
+    """Sales by the year and month of booking and of the visit, which shows those booked late."""
+    return as_doubles(visit_figures.booking_months(Tables.read(spark, source).order_lines))
+
+
 def headcount_arc(spark: SparkSession, source: str) -> DataFrame:
     """Monthly headcount and calls as the productivity export reports them."""
     t = Tables.read(spark, source)

@@ -1,9 +1,12 @@
 """Queries over the dropped files: finding, checking, decoding and refreshing from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.operators.relational import as_doubles
-from beatledger.plans import drop_folders, landing
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.operators.relational import as_doubles, attach
+from beatledger.plans import drop_folders, file_audits, landing
 from beatledger.sinks.store import save_table
 from beatledger.sources import drops, layouts
 from beatledger.sources.landed import LandedExports
@@ -63,6 +66,39 @@ def refresh_drop_folders(spark: SparkSession, source: str, output: str | None =
     return drop_folders.folder_outcomes(store)
 
 
+def land_drop_folder(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the chosen files of all sound folders as the eight raw tables; return all their rows."""
+    output = output or new_folder(spark, "landed")
+    return drop_folders.landed_rows(drop_folders.land_drop_folders(_files(spark, source), output))
+
+
+def refresh_from_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Sequence[str] = REPORTING_MONTHS,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Publish one report over all sound folders and return its contents; none without a folder."""
+    output = output or new_folder(spark, "report")
+    report, landed = drop_folders.refresh_from_files(
+        _files(spark, source), output, months, date_formats=date_formats
+    )
+    folders = landed.read(drop_folders.ACCEPTED).selectExpr("count(*) AS folders")
+    return attach(report.contents(), folders).where("folders > 0")
+
+
 def reconcile_channel_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Each folder's channel by category summary, cell by cell against its order exports."""
-    return as_doubles(drop_folders.reconcile_channel_summary(_files(spark, source)))
+    """Every channel by category summary among the exports, cell by cell against the orders."""
+    return as_doubles(file_audits.reconcile_channel_summary(_files(spark, source)))
+
+
+def reconcile_later_summaries(spark: SparkSession, source: str) -> DataFrame:
+    """The same check for the summaries that were dropped into the folders after the exports."""
+    later = LandedExports(spark, source)[layouts.SUMMARY_FILES]
+    return as_doubles(file_audits.reconcile_channel_summary(_files(spark, source), later))
+
+
+def outlet_master_changes(spark: SparkSession, source: str) -> DataFrame:
+    """The outlets in which each passed-over outlet master differs from the one that is read."""
+    return file_audits.outlet_master_changes(_files(spark, source))

@@ -2,19 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatledger.functions.calendar import MONTHS
 from beatledger.functions.cells import parse_day_first, parse_number, parse_time
 from beatledger.operators import audits, quality
 from beatledger.operators.relational import as_doubles, stack
 from beatledger.plans.intake_checks import warn_of_overlap
 from beatledger.plans.tables import Tables
 from beatledger.sources import layouts
-from beatledger.sources.cleaning import conform
+from beatledger.sources.cleaning import PRODUCTIVITY_COUNTS, conform, unwrapped
+from beatledger.workspace import checkpointed
 
+# Every column that a loader parses, but for the pivot's months, and how its table is prepared.
 _TYPED_CELLS = (
-    (layouts.ORDER_LINES, dict(order_date=parse_time, qty=parse_number, net=parse_number)),
-    (layouts.PRODUCTIVITY, dict(tc=parse_number, pc=parse_number, present_days=parse_number)),
-    (layouts.BEAT_COVERAGE, dict(net=parse_number)),
-    (layouts.VISIT_LINES, dict(visit_date=parse_day_first, units=parse_number, net=parse_number)),
+    (layouts.ORDER_LINES, conform, dict(order_date=parse_time, qty=parse_number, net=parse_number)),
+    (layouts.ROSTER, unwrapped, dict(joined_on=parse_time)),
+    (layouts.BEATS, unwrapped, dict(mapped_outlets=parse_number)),
+    (layouts.PRODUCTIVITY, conform, dict.fromkeys(PRODUCTIVITY_COUNTS, parse_number)),
+    (layouts.BEAT_COVERAGE, conform, dict(net=parse_number)),
+    (
+        layouts.VISIT_LINES,
+        conform,
+        dict(visit_date=parse_day_first, units=parse_number, net=parse_number),
+    ),
 )
 
 
@@ -27,7 +36,9 @@ def data_quality(spark: SparkSession, source: str) -> DataFrame:
 
 def export_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Order numbers that are in more than one export file; their count is logged as a warning."""
-    return warn_of_overlap(Tables.read(spark, source).order_lines)
+    overlap = checkpointed(quality.export_overlap(Tables.read(spark, source).order_lines))
+    warn_of_overlap(overlap)
+    return overlap
 
 
 def export_scope(spark: SparkSession, source: str) -> DataFrame:
@@ -56,20 +67,25 @@ def reconcile_upc(spark: SparkSession, source: str) -> DataFrame:
 
 
 def junk_cells(spark: SparkSession, source: str) -> DataFrame:
-    """For each number and date that the report rests on, how many cells are blank or junk."""
+    """For every number and date column of the exports, how many cells are blank or junk."""
     raw = Tables.read(spark, source).raw
-    return stack(
-        *(
-            audits.junk_cells(conform(raw[layout.table], layout), layout.table, parsers)
-            for layout, parsers in _TYPED_CELLS
-            if layout.table in raw
-        )
-    )
+    counts = [
+        audits.junk_cells(prepare(raw[layout.table], layout), layout.table, parsers)
+        for layout, prepare, parsers in _TYPED_CELLS
+        if layout.table in raw
+    ]
+    if layouts.UPC_PIVOT in raw:
+        pivot = raw[layouts.UPC_PIVOT]
+        if months := [name for name in map(layouts.pivot_column, MONTHS) if name in pivot.columns]:
+            parsers = dict.fromkeys(months, parse_number)
+            counts.append(audits.junk_cells(pivot, layouts.UPC_PIVOT, parsers))
+    return stack(*counts)
 
 
 def overlap_inflation(spark: SparkSession, source: str) -> DataFrame:
     """Per month, the sales that the report counts twice because a visit was pulled again."""
-    return as_doubles(audits.overlap_inflation(Tables.read(spark, source).lines))
+    t = Tables.read(spark, source)
+    return as_doubles(audits.overlap_inflation(t.order_lines, t.months))
 
 
 def unmatched_rep_names(spark: SparkSession, source: str) -> DataFrame:

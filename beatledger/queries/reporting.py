@@ -40,7 +40,7 @@ def refresh_report(
 
 
 def report_json_document(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the whole report and return the JSON document that the dashboard loads."""
+    """Publish the whole report and return the dashboard's JSON document, value by value."""
     return report.refresh_report(spark, source, output or new_folder(spark, "report")).document()
 
 

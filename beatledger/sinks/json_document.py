@@ -1,21 +1,19 @@
 """Nest many tables into one compact JSON document without gathering them in one place.
 
 Each row is serialised where it lies. The rows, and the punctuation between tables, are then sorted
-in parallel and joined into consecutive parts of bounded size. Any report small enough for a browser
-is a single part; the parts of a larger one, end to end, are the same document.
+in parallel. The document has the same two forms at every size: a table of JSON values with their
+paths, and a folder of parts of bounded size that are the document when read end to end.
 """
 
 import json
-import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.errors import OutputExistsError
 from beatledger.filesystem import Folder
 from beatledger.functions.expressions import literals, named
 from beatledger.operators.relational import rank_all, stack
@@ -28,9 +26,13 @@ PART_RECORDS = 200_000
 _PIECES_PER_PLAN = 8
 
 
-def _inside(container: str) -> str:
-    """The JSON text of an array or a struct without its outer brackets. Nulls are written."""
-    text = f"to_json({container}, map('ignoreNullFields', 'false'))"
+def _as_json(container: str) -> str:
+    """The JSON text of an array or a struct. Nulls are written."""
+    return f"to_json({container}, map('ignoreNullFields', 'false'))"
+
+
+def _inside(text: str) -> str:
+    """JSON text without its outer brackets."""
     return rf"regexp_extract({text}, r'(?s)\A.(.*).\z', 1)"
 
 
@@ -54,7 +56,7 @@ class Array:
             f"{piece} AS piece",
             f"double({self.number}) AS number",
             f"{self.text} AS text",
-            f"{_inside(f'array({self.value})')} AS json",
+            f"{_inside(_as_json(f'array({self.value})'))} AS json",
         )
 
 
@@ -67,7 +69,7 @@ class Members:
     fields: str
 
     def fragments(self, piece: int) -> DataFrame:
-        json_text = _inside(f"struct({self.fields})")
+        json_text = _as_json(f"struct({self.fields})")
         return self.rows.selectExpr(
             f"{piece} AS piece", "0D AS number", "'' AS text", f"{json_text} AS json"
         )
@@ -87,13 +89,17 @@ def _punctuation(pieces: Sequence[Array | Members]) -> Iterator[str]:
     yield closing + "}" * (len(inside) + 1)
 
 
-def document_parts(
-    pieces: Sequence[Array | Members], part_records: int = PART_RECORDS
-) -> DataFrame:
-    """The document as ``(part_no, document)``. Pieces of one object must be listed together."""
+def document_values(pieces: Sequence[Array | Members]) -> DataFrame:
+    """The document as ``(place, path, position, json, fragment)``, in order of ``place``.
+
+    ``json`` is valid by itself. Without a position it is members of the object at ``path``, or the
+    empty array that starts there; with one it is that array's element. The fragments, end to end,
+    are the document; rows without ``json`` hold punctuation alone. Pieces of one object must be
+    listed together.
+    """
     spark = pieces[0].rows.sparkSession
     marks = spark.range(0, 1, 1, 1).selectExpr(
-        f"posexplode(array({literals(_punctuation(pieces))})) AS (piece, json)"
+        f"posexplode(array({literals(_punctuation(pieces))})) AS (piece, mark)"
     )
 
     def serialise(start: int) -> DataFrame:
@@ -106,21 +112,32 @@ def document_parts(
     placed = rank_all(stack(*records, marks), "piece", "number", "text", "json", name="place")
     # One row per piece.
     starts = F.broadcast(placed.groupBy("piece").agg(*named(start="min(place)")))
-    text = nest("place", "IF(place > start + 1, concat(',', json), json)")
-    return (
-        placed.join(starts, "piece")
-        .groupBy(*named(part_no=f"(place - 1) div {part_records} + 1"))
-        .agg(*named(document=f"array_join({text}, '')"))
+    paths = literals(piece.path for piece in pieces)
+    arrays = ", ".join(str(isinstance(piece, Array)) for piece in pieces)
+    in_array = f"get(array({arrays}), piece)"
+    element = "IF(place > start + 1, concat(',', json), json)"
+    return placed.join(starts, "piece").select(
+        "place",
+        *named(
+            path=f"get(array({paths}), piece)",
+            position=f"IF({in_array} AND mark IS NULL, place - start - 1, NULL)",
+            json=f"IF({in_array}, coalesce(json, '[]'), json)",
+            fragment=f"coalesce(mark, IF({in_array}, {element}, {_inside('json')}))",
+        ),
     )
 
 
-def write_document(parts: DataFrame, path: str) -> None:
-    """Write a document to an unused path: as one file, or as a folder of parts in name order."""
-    parent, name = posixpath.split(path)
-    folder, draft = Folder(parts.sparkSession, parent), f"{name}.parts"
-    parts.orderBy("part_no").select("document").write.option("maxRecordsPerFile", 1).text(
-        folder / draft
+def write_document(values: DataFrame, path: str, part_records: int = PART_RECORDS) -> None:
+    """Write ``document_values`` to a new folder, as parts whose names are in reading order."""
+    parts = values.groupBy(*named(part_no=f"(place - 1) div {part_records}")).agg(
+        *named(text=f"array_join({nest('place', 'fragment')}, '')")
     )
-    written = [entry for entry in folder.names_in(draft) if entry.startswith("part-")]
-    if not folder.rename(f"{draft}/{written[0]}" if len(written) == 1 else draft, name):
-        raise OutputExistsError(f"{path} exists already")
+    parts.orderBy("part_no").select("text").write.option("maxRecordsPerFile", 1).text(path)
+
+
+def read_document(spark: SparkSession, path: str) -> Iterator[str]:
+    """A written document's text, one part at a time, as a server would send it."""
+    folder = Folder(spark, path)
+    for name in folder.names_in(""):
+        if name.startswith("part-"):
+            yield folder.read_text(name).removesuffix("\n")

@@ -2,7 +2,8 @@
 
 Each loader ignores extra columns, takes a missing optional column as blank and names any missing
 required column in its error. ``by`` lists columns, such as the drop folder, that keep independent
-sets of exports apart; they are carried through.
+sets of exports apart; they are carried through. ``date_formats`` are further patterns for order and
+joining dates, as ``parse_time`` takes them.
 """
 
 from collections.abc import Sequence
@@ -27,6 +28,8 @@ from beatledger.operators.relational import distinct_rows, fill_down, keep_first
 from beatledger.sources import layouts
 from beatledger.sources.landed import require_columns
 
+PRODUCTIVITY_COUNTS = ("tc", "pc", "present_days", "absent_days", "retailing_days", "total_days")
+
 
 def conform(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> DataFrame:
     """Exactly the layout's columns and the row order, still raw. All cells but ids are text."""
@@ -40,7 +43,9 @@ def conform(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> D
     return raw.selectExpr(*by, *ROW_ORDER, *cells)
 
 
-def load_order_lines(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def load_order_lines(
+    raw: DataFrame, by: Sequence[str] = (), date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The fact table: one row per product line, or per visit that sold nothing.
 
     An order number repeats on each of its lines, so nothing is deduplicated.
@@ -52,7 +57,7 @@ def load_order_lines(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "outlet_id",
         "period_name",
         *named(
-            order_ts=parse_time("order_date"),
+            order_ts=parse_time("order_date", date_formats),
             rep=clean_text("rep"),
             rep_level=clean_text("rep_level"),
             zone_name=clean_text("zone_name", UNMAPPED),
@@ -85,14 +90,17 @@ def load_outlets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _unwrapped(raw: DataFrame, layout: layouts.Layout, by: Sequence[str]) -> DataFrame:
+def unwrapped(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> DataFrame:
+    """As ``conform``, for a CSV export: each cell without its ``="..."`` wrapper."""
     cells = {column: unwrap_cell(column) for column in layout.headers}
     return conform(raw, layout, by).select(*by, *ROW_ORDER, *named(**cells))
 
 
-def load_roster(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def load_roster(
+    raw: DataFrame, by: Sequence[str] = (), date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The staff roster, one row per employment; rehires and namesakes repeat a name."""
-    return _unwrapped(raw, layouts.ROSTER, by).select(
+    return unwrapped(raw, layouts.ROSTER, by).select(
         *by,
         *ROW_ORDER,
         *named(
@@ -102,14 +110,14 @@ def load_roster(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             region_name=clean_text("region_name", UNMAPPED),
             is_active=parse_flag("is_active"),
             is_field=parse_flag("is_field"),
-            joined_ts=parse_time("joined_on"),
+            joined_ts=parse_time("joined_on", date_formats),
         ),
     )
 
 
 def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The route master."""
-    return _unwrapped(raw, layouts.BEATS, by).select(
+    return unwrapped(raw, layouts.BEATS, by).select(
         *by,
         *ROW_ORDER,
         *named(
@@ -120,21 +128,20 @@ def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def load_productivity(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def load_productivity(raw: DataFrame, by: Sequence[str] = (), with_year: bool = False) -> DataFrame:
     """Calls and field days per employee and month. The month comes from the file name."""
-    counts = ("tc", "pc", "present_days", "absent_days", "retailing_days", "total_days")
     return conform(raw, layouts.PRODUCTIVITY, by).select(
         *by,
         *ROW_ORDER,
         *named(
-            period_name=month_in_file_name("src_file"),
+            period_name=month_in_file_name("src_file", with_year),
             rep=clean_text("rep"),
             zone_name=clean_text("zone_name"),
             region_name=clean_text("region_name"),
             position_name=clean_text("position_name", UNASSIGNED),
         ),
         "user_status",
-        *named(**{column: number_or_zero(column) for column in counts}),
+        *named(**{column: number_or_zero(column) for column in PRODUCTIVITY_COUNTS}),
     )
 
 

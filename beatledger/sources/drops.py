@@ -4,16 +4,18 @@
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.errors import MissingInputError
 from beatledger.filesystem import Folder
 from beatledger.functions.calendar import REPORTING_MONTHS
-from beatledger.functions.cells import UNCATEGORISED, clean_text, number_or_zero
+from beatledger.functions.cells import UNCATEGORISED, clean_text, number_or_zero, parse_number
 from beatledger.functions.expressions import first_match, literal, literals, named
-from beatledger.operators.relational import lookup, spine, stack
+from beatledger.operators.relational import lookup, stack
 from beatledger.sources import layouts
 from beatledger.sources.cleaning import load_order_lines, load_upc
 from beatledger.sources.sheets import (
@@ -29,7 +31,7 @@ FILE_NAME = "substring_index(file_path, '/', -1)"
 FOLDER = f"left(file_path, length(file_path) - length({FILE_NAME}) - 1)"
 
 # The columns of the channel summary, each with its header.
-_SUMMARY_HEADERS = {"channel": "Shop Channel", "category": "Category", "net": "Value"}
+SUMMARY_HEADERS = {"channel": "Shop Channel", "category": "Category", "net": "Value"}
 
 STACKED_ORDER_COLUMNS = (
     "file_path", "src_row", "visit_id", "outlet_id", "period_name", "order_ts", "rep",
@@ -54,8 +56,16 @@ def _per_kind(values: dict[str, str], otherwise: str = "NULL") -> str:
     return f"CASE kind {branches} ELSE {otherwise} END"
 
 
+def _as_scanned(uri: str) -> str:
+    """A listed file's address in the form that the file reader gives."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def scan_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The workbooks and CSV files in a real folder, and with ``recursive`` in those below it."""
+    """The workbooks and CSV files in a real folder, and with ``recursive`` in those below it.
+
+    Spark's reader passes over empty files in silence, so those are the listed ones that it lacks.
+    """
     root = Folder(spark, folder)
     if not root.exists():
         raise MissingInputError(f"drop folder {folder} does not exist")
@@ -68,15 +78,29 @@ def scan_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
             "content AS file_bytes",
         )
     )
-    if empty := [path for path in root.empty_files(recursive) if path.endswith((".xlsx", ".csv"))]:
-        return stack(files, spine(spark, "file_path", empty).selectExpr("*", "X'' AS file_bytes"))
-    return files
+    listed = pa.table({"file_path": pa.array(map(_as_scanned, files.inputFiles()), pa.string())})
+    empty = spark.createDataFrame(listed).join(files.select("file_path"), "file_path", "left_anti")
+    return stack(files, staged(empty, "empty_files").selectExpr("*", "X'' AS file_bytes"))
+
 
+def _is_at(path: str) -> str:
+    """Whether a file's path is this one, or ends in it."""
+    return f"endswith(concat('/', file_path), {literal('/' + str(path).lstrip('/'))})"
 
-def select_exports(files: DataFrame) -> DataFrame:
-    """Each file's ``folder``, its ``kind`` by name, and whether a refresh reads it (``chosen``)."""
+
+def select_exports(files: DataFrame, preferred: Sequence[str] = ()) -> DataFrame:
+    """Each file's ``folder``, its ``kind`` by name, and whether a refresh reads it (``chosen``).
+
+    Of a master's versions the first by name is chosen, unless ``preferred`` has the path or the name
+    of another.
+    """
     kinds = files.select("file_path", *named(folder=FOLDER, kind=KIND))
-    firsts = kinds.groupBy("folder", "kind").agg(*named(first_path="min(file_path)"))
+    for path in preferred:
+        if kinds.where(f"kind IS NOT NULL AND {_is_at(path)}").isEmpty():
+            raise MissingInputError(f"the preferred export {path} is not among the dropped files")
+    is_preferred = " OR ".join(map(_is_at, preferred)) or "false"
+    first_path = f"coalesce(min(IF({is_preferred}, file_path, NULL)), min(file_path))"
+    firsts = kinds.groupBy("folder", "kind").agg(*named(first_path=first_path))
     stacked = literals(kind.name for kind in layouts.EXPORT_KINDS if kind.stacked)
     chosen = f"kind IS NOT NULL AND (kind IN ({stacked}) OR file_path = first_path)"
     return lookup(kinds, firsts, "folder", "kind").select(*kinds.columns, *named(chosen=chosen))
@@ -113,6 +137,7 @@ def chosen_blocks(
     files: DataFrame,
     kinds: Sequence[layouts.ExportKind] = layouts.EXPORT_KINDS,
     with_rows: bool = True,
+    preferred: Sequence[str] = (),
 ) -> DataFrame:
     """The described blocks of the files that a refresh reads. No other file is decoded.
 
@@ -120,7 +145,7 @@ def chosen_blocks(
     shuffling the contents of the rest.
     """
     names = literals(kind.name for kind in kinds)
-    passed_over = select_exports(files).where(f"kind IN ({names}) AND NOT chosen")
+    passed_over = select_exports(files, preferred).where(f"kind IN ({names}) AND NOT chosen")
     chosen = (
         spread(files)
         .where(f"{KIND} IN ({names})")
@@ -179,6 +204,16 @@ def check_export_headers(files: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def file_faults(blocks: DataFrame, headers: Iterable[str]) -> DataFrame:
+    """For each file by itself, the ``fault`` that keeps these columns from being read, or null."""
+    found = "coalesce(max(IF(needed, header, NULL)), array())"
+    missing = f"array_except(array({literals(sorted(headers))}), {found})"
+    fault = f"""CASE WHEN count(problem) > 0 THEN 'unreadable'
+        WHEN NOT bool_or(needed) THEN 'no_sheet'
+        WHEN size({missing}) > 0 THEN concat('no_column (', array_join({missing}, ', '), ')') END"""
+    return blocks.groupBy("folder", "kind", "file_path").agg(*named(fault=fault))
+
+
 def _records(blocks: DataFrame, layout: layouts.Layout, keep: Sequence[str]) -> DataFrame:
     positions = {column: header_position(header) for column, header in layout.headers.items()}
     return pick_columns(blocks.where("needed"), positions, [*keep, "src_file"])
@@ -189,9 +224,9 @@ def raw_table(blocks: DataFrame, kind: layouts.ExportKind, keep: Sequence[str] =
     return _records(blocks.where(f"kind = '{kind.name}'"), kind.layout, keep)
 
 
-def raw_visit_lines(blocks: DataFrame) -> DataFrame:
+def raw_visit_lines(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The uncleaned rows of the product performance exports that list visit lines."""
-    return _records(blocks.where("layout = 'sku'"), layouts.VISIT_LINES, ())
+    return _records(blocks.where("layout = 'sku'"), layouts.VISIT_LINES, keep)
 
 
 def pivot_blocks(blocks: DataFrame) -> DataFrame:
@@ -234,20 +269,24 @@ def unpivot_upc_workbooks(blocks: DataFrame, months: Sequence[str] = REPORTING_M
     )
 
 
-def channel_summaries(blocks: DataFrame) -> DataFrame:
-    """The clean rows of the channel summaries, whose headers may stand below a title row."""
-    titled = f"array_position({_trimmed('header')}, {literal(_SUMMARY_HEADERS['channel'])}) = 0"
-    summaries = blocks.where("needed AND layout = 'summary'").select(
-        "folder",
-        "file_path",
-        "rows",
-        *named(
-            header_row=f"IF({titled}, 2, 1)", header=_trimmed(f"IF({titled}, subheader, header)")
-        ),
+def summary_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks of the channel summaries, with the trimmed ``header`` that may follow a title."""
+    titled = f"array_position({_trimmed('header')}, {literal(SUMMARY_HEADERS['channel'])}) = 0"
+    return blocks.where("needed AND layout = 'summary'").selectExpr(
+        "* EXCEPT (header)",
+        f"IF({titled}, 2, 1) AS header_row",
+        f"{_trimmed(f'IF({titled}, subheader, header)')} AS header",
     )
-    positions = {column: header_position(header) for column, header in _SUMMARY_HEADERS.items()}
+
+
+def channel_summaries(blocks: DataFrame) -> DataFrame:
+    """The clean rows of the channel summaries.
+
+    ``stated`` is false where the value is blank or junk, and so only counts as 0.
+    """
+    positions = {column: header_position(header) for column, header in SUMMARY_HEADERS.items()}
     return (
-        pick_columns(summaries, positions, ["folder", "file_path", "header_row"])
+        pick_columns(summary_blocks(blocks), positions, ["folder", "file_path", "header_row"])
         .where("src_row > header_row")
         .select(
             "folder",
@@ -256,6 +295,7 @@ def channel_summaries(blocks: DataFrame) -> DataFrame:
                 channel=clean_text("channel"),
                 category=clean_text("category", UNCATEGORISED),
                 net=number_or_zero("net"),
+                stated=f"{parse_number('net')} IS NOT NULL",
             ),
         )
     )

@@ -1,32 +1,53 @@
 """Landed exports: a folder with one Parquet table of uncleaned rows per kind of export."""
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.errors import MissingColumnError, MissingInputError
 from beatledger.filesystem import Folder
+from beatledger.functions.ordering import with_folder
+from beatledger.sinks.store import Store
 
 
 class LandedExports:
-    """The tables in a folder, by name. Each is ``<name>.parquet``, a file or a folder of files."""
+    """The tables in a folder, by name.
+
+    Each is ``<name>.parquet``, a file or a folder of files, or a table of the folder's store. A
+    stored table holds many drop folders, and its rows are ordered by folder before file.
+    """
 
     def __init__(self, spark: SparkSession, source: str):
         self._spark = spark
         self._folder = Folder(spark, source)
         self._opened: dict[str, DataFrame] = {}
 
-    def __contains__(self, table: str) -> bool:
+    @cached_property
+    def _store(self) -> Store:
+        return Store(self._spark, self._folder.path)
+
+    def _is_plain(self, table: str) -> bool:
         return self._folder.exists(f"{table}.parquet")
 
+    def _open(self, table: str) -> DataFrame:
+        if self._is_plain(table) or table not in self._store:
+            return self._spark.read.parquet(self.path(table))
+        name = F.expr(with_folder("folder", "src_file"))
+        return self._store.read(table).withColumn("src_file", name)
+
+    def __contains__(self, table: str) -> bool:
+        return self._is_plain(table) or table in self._store
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self._spark.read.parquet(self.path(table))
+            self._opened[table] = self._open(table)
         return self._opened[table]
 
     def path(self, table: str) -> str:
-        """Where a table lies; an error that names it if it is missing."""
-        if table not in self:
+        """Where a plain table lies; an error that names it if it is missing."""
+        if not self._is_plain(table):
             raise MissingInputError(f"required input {table} is missing from {self._folder.path}")
         return self._folder / f"{table}.parquet"
 

@@ -1,27 +1,29 @@
 """What the field-sales application exports: file names, sheets and column headers."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+from beatledger.functions.calendar import name_of
 
 ID_COLUMNS = ("visit_id", "outlet_id")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a landed table, each with its header in the export file."""
+    """The columns of a landed table in order, each with its header in the export file."""
 
     table: str
-    required: Mapping[str, str]
-    optional: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str]
+    optional: Collection[str] = ()
 
     @property
-    def headers(self) -> dict[str, str]:
-        return {**self.required, **self.optional}
+    def required(self) -> dict[str, str]:
+        return {name: header for name, header in self.headers.items() if name not in self.optional}
 
 
 ORDER_LINES = Layout(
     "order_lines",
-    required={
+    {
         "visit_id": "Order No",
         "order_date": "Order Date",
         "period_name": "Period",
@@ -29,67 +31,93 @@ ORDER_LINES = Layout(
         "rep_level": "User Position Level",
         "zone_name": "Zone",
         "region_name": "Region",
+        "beat": "Beat",
         "outlet_id": "Outlet Erp Id",
         "outlet_type": "Outlet Type",
+        "order_type": "Order Type",
         "product": "Product",
         "category": "PrimaryCategory",
+        "sub_category": "SecondaryCategory",
         "division": "ProductDivision",
         "qty": "Qty ( StdUnit )",
         "net": "NetValue",
         "reason_cat": "No Sales Reason Category",
         "reason": "No Sales Reason",
     },
-    optional={"beat": "Beat", "order_type": "Order Type", "sub_category": "SecondaryCategory"},
+    optional=("beat", "order_type", "sub_category"),
 )
 OUTLETS = Layout(
     "outlets",
-    required={
+    {
         "outlet_id": "Outlet Erp Id",
         "zone_name": "Zone",
+        "region_name": "Region",
+        "territory": "Territory",
         "outlet_type": "Outlets Type",
         "channel": "Outlets Channel",
     },
-    optional={"region_name": "Region", "territory": "Territory"},
+    optional=("region_name", "territory"),
 )
 ROSTER = Layout(
     "roster",
-    required={
+    {
         "rep": "User Name",
         "designation": "Designation",
         "rep_level": "Position Level",
+        "position_name": "Position",
         "region_name": "Region",
         "is_active": "is Active",
         "is_field": "is Field",
         "joined_on": "DOJ",
     },
-    optional={"position_name": "Position"},
+    optional=("position_name",),
 )
 BEATS = Layout(
     "beats",
-    required={"is_active": "is Active"},
-    optional={"beat": "Beat Name", "mapped_outlets": "Mapped Outlets"},
+    {
+        "beat": "Beat Name",
+        "is_active": "is Active",
+        "mapped_outlets": "Mapped Outlets",
+    },
+    optional=("beat", "mapped_outlets"),
 )
 PRODUCTIVITY = Layout(
     "productivity",
-    required={"rep": "User", "tc": "TC", "pc": "PC", "present_days": "Total Present"},
-    optional={
+    {
+        "rep": "User",
         "zone_name": "Zone",
         "region_name": "Region",
         "position_name": "Position of Employee",
         "user_status": "User Status",
+        "tc": "TC",
+        "pc": "PC",
+        "present_days": "Total Present",
         "absent_days": "Absent",
         "retailing_days": "Count Retailing Days",
         "total_days": "Count Total Days",
     },
+    optional=(
+        "zone_name",
+        "region_name",
+        "position_name",
+        "user_status",
+        "absent_days",
+        "retailing_days",
+        "total_days",
+    ),
 )
 BEAT_COVERAGE = Layout(
     "beat_coverage",
-    required={"beat": "Beats", "net": "Net Sale Value"},
-    optional={"zone_name": "Zone"},
+    {
+        "beat": "Beats",
+        "zone_name": "Zone",
+        "net": "Net Sale Value",
+    },
+    optional=("zone_name",),
 )
 VISIT_LINES = Layout(
     "visit_lines",
-    required={
+    {
         "visit_id": "Visit Id",
         "visit_date": "Date",
         "rep": "L1Position User",
@@ -110,11 +138,12 @@ PIVOT_MEASURE = "UPC"
 
 def pivot_column(month: str) -> str:
     """The column of the landed pivot that holds a month's unique productive calls."""
-    return f"{month.lower()}_upc"
+    return f"{name_of(month).lower()}_upc"
 
 
 CHANNEL_SUMMARY = "channel_summary"
 EXPORT_FILES = "export_files"
+SUMMARY_FILES = "summary_files"
 
 
 @dataclass(frozen=True)
@@ -150,6 +179,7 @@ PERFORMANCE = ExportKind("performance", "*ProductPerformance*.xlsx", stacked=Tru
 # A file is of the first kind whose pattern matches its whole name.
 REQUIRED_KINDS = (ORDERS, OUTLET_MASTER, STAFF, ROUTE_MASTER, FIELD_DAYS, ROUTE_SALES)
 EXPORT_KINDS = (*REQUIRED_KINDS, PERFORMANCE)
+RAW_TABLES = (*(kind.layout.table for kind in REQUIRED_KINDS), UPC_PIVOT, VISIT_LINES.table)
 
 # The header that tells each layout of product performance export apart; the first match wins.
 PERFORMANCE_MARKERS = {"upc": "L2Position User", "sku": "Visit Id", "summary": "Shop Channel"}

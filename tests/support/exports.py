@@ -51,7 +51,8 @@ def write_exports(folder, without=(), **rows):
     for name in set(COLUMNS) - set(without):
         stored = landed(name, rows.get(name, [])).sort_by([("src_row", "descending")])
         pq.write_table(stored, folder / f"{name}.parquet")
-    pq.write_table(_NO_FILES, folder / f"{layouts.EXPORT_FILES}.parquet")
+    for name in (layouts.EXPORT_FILES, layouts.SUMMARY_FILES):
+        pq.write_table(_NO_FILES, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -2,7 +2,8 @@
 
 from beatledger.operators import audits
 from beatledger.queries import quality
-from tests.support.exports import tables_of, write_exports
+from beatledger.sources import cleaning
+from tests.support.exports import COLUMNS, tables_of, write_exports
 from tests.support.frames import table
 
 
@@ -16,10 +17,54 @@ def test_junk_is_told_from_blanks_and_from_real_zeros(spark, tmp_path):
 def test_only_the_earlier_copies_of_a_visit_are_stale(spark):
     pulls = [("a", 1, 10), ("a", 1, 10), ("b", 1, 25), ("a", 2, 35), ("a", None, 99)]
     lines = [dict(src_file=file, visit_id=n, net=net) for file, n, net in pulls]
-    inflation = audits.overlap_inflation(tables_of(spark, order_lines=lines).lines)
+    inflation = audits.overlap_inflation(tables_of(spark, order_lines=lines).order_lines)
     assert table(inflation) == [("April", 80, 1, 20, 25)]
 
 
+def test_every_column_that_a_loader_parses_is_audited(spark, tmp_path, monkeypatch):
+    parsed, raw = [], tables_of(spark).raw
+    for parser in ("number_or_zero", "parse_time", "parse_day_first"):
+        monkeypatch.setattr(cleaning, parser, lambda cell, *_: parsed.append((name, cell)) or "0")
+    for name in COLUMNS:
+        getattr(cleaning, f"load_{name.removeprefix('upc_')}")(raw[name])
+    audited = quality.junk_cells(spark, write_exports(tmp_path))
+    assert table(audited, "table_name", "column_name") == sorted(parsed)
+
+
+def test_wrapped_cells_are_judged_by_their_inside(spark, tmp_path):
+    source = write_exports(
+        tmp_path,
+        roster=[dict(joined_on=cell) for cell in ('="2025-05-07"', '=""', '="soon"')],
+        beats=[dict(mapped_outlets='="12"')],
+        upc_pivot=[dict(may_upc="-")],
+    )
+    assert table(quality.junk_cells(spark, source).where("junk > 0")) == [
+        ("roster", "joined_on", 3, 1, 1, "soon"),
+        ("upc_pivot", "may_upc", 1, 0, 1, "-"),
+    ]
+
+
+def test_a_visit_pulled_again_under_another_period_is_stale_in_its_reported_month(spark):
+    pulls = [
+        ("a", 1, "August", 100),
+        ("b", 1, "September", 100),
+        ("a", 2, "April", 50),
+        ("b", 2, "May", 50),
+        ("a", 3, "March", 9),
+        ("b", 3, "June", 8),
+    ]
+    lines = [dict(src_file=f, visit_id=n, period_name=month, net=net) for f, n, month, net in pulls]
+    t = tables_of(spark, order_lines=lines)
+    inflation = audits.overlap_inflation(t.order_lines)
+    assert table(inflation) == [
+        ("April", 100, 1, 50, 50),
+        ("August", 100, 1, 100, 100),
+        ("June", 8, 0, 0, 0),
+    ]
+    reported = t.monthly_trend.where("tc > 0")
+    assert table(inflation, "period_name", "net") == table(reported, "period_name", "net")
+
+
 def test_an_unmatched_name_is_paired_with_its_likely_spelling(spark):
     t = tables_of(
         spark,

@@ -1,6 +1,5 @@
 """The command line, from made-up export files to a published report and a CSV file."""
 
-import json
 from pathlib import Path
 
 import pytest
@@ -9,6 +8,7 @@ from beatledger.cli import main
 from beatledger.sinks.store import Store
 from beatledger.sources import layouts
 from beatledger.streaming.daily_sales import DAILY_SALES
+from tests.support.documents import document_in
 from tests.support.files import drop_folder, export_file, workbook, write_files
 from tests.support.frames import table
 
@@ -40,8 +40,8 @@ def run(spark, capsys):
 def test_refresh_enrich_and_export(run, tmp_path):
     write_files(tmp_path, drop_folder("drop", orders=ORDERS))
     report = tmp_path / "report"
-    document = json.loads(
-        run("refresh", tmp_path / "drop", report, "--from-files", "--months", "May").read_bytes()
+    document = document_in(
+        run("refresh", tmp_path / "drop", report, "--from-files", "--months", "May")
     )
     assert [(row["month"], row["net"]) for row in document["monthly"]] == [("May", 100)]
     assert "channel_check" not in document["quality"]
@@ -56,7 +56,7 @@ def test_refresh_enrich_and_export(run, tmp_path):
     source = write_files(tmp_path / "extras", extras)
     path = run("enrich", source, report, "--from-files", "--bands", 7, 14)
     assert f"report.json\t{path}" in str(run("status", report)).splitlines()
-    document = json.loads(path.read_bytes())
+    document = document_in(path)
     assert document["rfm"]["bands"] == {"active": 7, "risk": 14}
     assert (document["rfm"]["scope_net_pct"], document["quality"]["channel_check"]) == (10, True)
 
@@ -75,6 +75,13 @@ def test_refresh_folders(spark, run, tmp_path):
     assert table(figures, "tc") == [(0,), (4,)]
 
 
+def test_refresh_all(run, tmp_path):
+    dated = [dict(ORDERS[0], visit_id=9, order_date="2 May 2025")]
+    areas = write_files(tmp_path / "in", drop_folder("a", orders=ORDERS) | drop_folder("b", orders=dated))
+    options = ["--months", "2025-05", "--date-format", "d MMM yyyy"]
+    assert document_in(run("refresh-all", areas, tmp_path / "out", *options))["kpis"]["tc"] == 5
+
+
 def test_update_jobs_run_on_freshly_landed_tables(spark, run, tmp_path):
     write_files(tmp_path, drop_folder("drop", orders=ORDERS))
     source = run("land", tmp_path / "drop", tmp_path / "landed")

@@ -167,16 +167,63 @@ def test_folders_are_refreshed_apart_and_a_rerun_replaces_the_output(spark, tmp_
     assert drop_folders.folder_outcomes(store).isEmpty()
 
 
-def test_a_channel_summary_is_checked_cell_by_cell(spark):
-    orders = [order(1, 10, category="Tea"), order(2, 6, category="Soap")]
-    contents = drop_folder("a", orders=orders, outlets=[dict(outlet_id=1, channel="GT")])
-    contents |= drop_folder("no summary", orders=orders)
-    contents["a/ProductPerformance_1.xlsx"] = workbook({"S": SUMMARY})
-    checked = drop_folders.reconcile_channel_summary(files_table(spark, contents))
-    assert table(checked, "folder", "channel", "category", "verdict") == [
-        ("a", "GT", "Soap", "not_in_summary"),
-        ("a", "GT", "Tea", "ok"),
-        ("a", "MT", "Tea", "no_orders"),
+def test_sound_folders_land_together_and_a_rerun_replaces_them(spark, tmp_path):
+    contents = drop_folder("a", beats=[dict(beat='=" B "', mapped_outlets=3)] * 2)
+    contents |= drop_folder("bad", beats=[dict(beat="X")]) | {"bad/A_Users.csv": b""}
+    contents["a/ProductPerformance_1.xlsx"] = pivot_file([dict(rep="R", may_upc=2), dict(product="P")])
+    contents["a/ProductPerformance_2.xlsx"] = workbook({"S": [["Shop", "Visit Id"], ["S", "07"]]})
+    contents["a/ProductPerformance_3.xlsx"] = workbook({"S": SUMMARY})
+    files = files_table(spark, contents)
+    store = drop_folders.land_drop_folders(files, tmp_path)
+    assert table(drop_folders.landed_rows(store).drop("src_file")) == [
+        ("a", "beats", 2, [" B ", None, "3"]),
+        ("a", "beats", 3, [" B ", None, "3"]),
+        ("a", "upc_pivot", 3, [None, None, "R", None, None, "2", None, None, None]),
+        ("a", "upc_pivot", 4, [None, None, None, "P", *[None] * 5]),
+        ("a", "visit_lines", 2, ["07", None, None, None, None, "S", None, None, None]),
+    ]
+    assert table(store.read(drop_folders.REJECTED)) == [("bad", "roster: unreadable")]
+    store = drop_folders.land_drop_folders(files.where("file_path LIKE 'bad/%'"), tmp_path)
+    assert drop_folders.landed_rows(store).isEmpty()
+
+
+def test_one_report_over_all_folders_takes_rows_in_order_of_folder(spark, tmp_path):
+    # As whole paths these folders would sort the other way round, and one names a month of its own.
+    later = "a 01-06-25_to_"
+    contents = drop_folder(
+        "a",
+        orders=[order(9, 10, rep="First", zone_name="W"), order(10, 1, rep="First", zone_name="E")],
+        roster=[dict(joined_on="07-May-2025")],
+    )
+    contents |= drop_folder(later, orders=[order(9, 5, rep="B")], productivity=[dict(present_days=2)])
+    contents["a/ProductPerformance.xlsx"] = export_file(
+        layouts.PERFORMANCE, [dict(visit_id=9, shop="S", net=4)], layout=layouts.VISIT_LINES
+    )
+    report, landed = drop_folders.refresh_from_files(
+        files_table(spark, contents), tmp_path, date_formats=["dd-MMM-yyyy"]
+    )
+    assert table(landed.read(drop_folders.ACCEPTED)) == [("a",), (later,)]
+    assert table(report.contents().groupBy("block_name").count()) == [("core", 24), ("lines", 5)]
+    assert table(report.section("rep_scorecard"), "rep", "zone_name", "net") == [("First", "W", 16)]
+    worked = report.section("monthly_trend").where("present_days > 0")
+    assert table(worked, "period_name") == [("April",)]
+    assert table(report.section("joiners_by_month")) == [("2025-05", 1)]
+
+
+def test_a_preferred_master_is_read_in_place_of_the_first(spark, tmp_path):
+    newer = export_file(layouts.ROUTE_MASTER, [dict(beat="newer")])
+    write_files(tmp_path, drop_folder("drop", beats=[dict(beat="first")]) | {"drop/z_Beats.csv": newer})
+    landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "out", preferred=["z_Beats.csv"])
+    assert table(Tables.read(spark, tmp_path / "out").beats, "beat") == [("newer",)]
+    with pytest.raises(MissingInputError, match="Beats.csv is not among"):
+        landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "no", preferred=["Beats.csv"])
+
+
+def test_empty_files_are_listed_once_whatever_their_names(spark, tmp_path):
+    contents = {"a b/é %20+.csv": b"x", "a b/é %41+#.xlsx": b"", "notes.txt": b""}
+    files = drops.scan_files(spark, write_files(tmp_path, contents), recursive=True)
+    assert table(files, "file_path", "file_bytes") == [
+        (f"file:{tmp_path}/{path}", content) for path, content in list(contents.items())[:2]
     ]
 
 

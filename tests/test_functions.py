@@ -38,6 +38,7 @@ def test_unwrap_cell(spark):
         '\xa0=" a "\n': " a ",
         '="say "hi""': 'say "hi"',
         '="a\nb"': '="a\nb"',
+        '="a\rb"': "a\rb",
         '="': '="',
         " bare ": " bare ",
         None: None,
@@ -80,6 +81,18 @@ def test_parse_time(spark):
     assert_gives(spark, cells.parse_time("cell"), times | dict.fromkeys(junk))
 
 
+def test_further_time_formats_are_tried_in_turn(spark):
+    expected = {
+        "2025-05-07": datetime(2025, 5, 7),
+        " 07-MAY-2025 ": datetime(2025, 5, 7),
+        # The session's time zone skips this hour.
+        "7/9/2025 00:30": datetime(2025, 9, 7, 0, 30),
+        "31-Jun-2025": None,
+        None: None,
+    }
+    assert_gives(spark, cells.parse_time("cell", ["dd-MMM-yyyy", "d/M/yyyy HH:mm"]), expected)
+
+
 def test_parse_day_first(spark):
     days = {"1/4/2026": date(2026, 4, 1), "07/05/2025": date(2025, 5, 7)}
     junk = ("31/06/2025", "7/5/25", "2025-05-07", "7/5/2025 ", "7/5/2025\n", "7/13/2025", None)
@@ -96,7 +109,9 @@ def test_month_in_file_name(spark):
     assert_gives(spark, calendar.month_in_file_name("cell"), expected)
 
 
-@pytest.mark.parametrize("months", [[], ["April", "April"], ["april"]])
+@pytest.mark.parametrize(
+    "months", [[], ["April", "April"], ["april"], ["2025-13"], ["2025-04", "May"]]
+)
 def test_reporting_months_must_be_distinct_names(months):
     with pytest.raises(ValueError, match="month names"):
         calendar.reporting_months(months)

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from beatledger.plans.report import refresh_report
 from beatledger.plans.sections import CoreFigures, core_sections, optional_blocks
 from beatledger.plans.tables import Tables
 from beatledger.queries import activity, distributors, products
+from beatledger.sources import cleaning
 
 
 def plan_of(rows):
@@ -51,3 +54,19 @@ def test_a_visit_carries_only_the_attributes_asked_for(spark, awkward, capsys):
 def test_repeats_are_not_removed_where_they_do_no_harm(spark, awkward, capsys):
     columns, _ = scans_of(distributors.repeat_purchase(spark, awkward), capsys)
     assert columns == [{"visit_id", "shop"}]
+
+
+def test_a_refresh_reads_the_order_lines_three_times(spark, awkward, tmp_path, monkeypatch):
+    load, rows_read = cleaning.load_order_lines, spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(rows):
+        rows_read.add(len(rows))
+        return rows.is_valid()
+
+    def load_counted(raw, **options):
+        return load(raw.where(counted.asNondeterministic()("src_row")), **options)
+
+    monkeypatch.setattr(cleaning, "load_order_lines", load_counted)
+    refresh_report(spark, awkward, tmp_path)
+    assert rows_read.value == 3 * Tables.read(spark, awkward).raw["order_lines"].count()

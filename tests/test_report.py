@@ -2,7 +2,6 @@
 
 import json
 import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +10,9 @@ from beatledger.errors import InvalidReportError, MissingColumnError, MissingInp
 from beatledger.parallel import concurrently
 from beatledger.plans.report import Report, enrich_report, publish, refresh_report
 from beatledger.sources import cleaning
+from tests.support.documents import document_in, nested
 from tests.support.exports import landed, tables_of, write_exports
-from tests.support.frames import assert_matches_sql, only_row, run_sql, table
+from tests.support.frames import assert_matches_sql, run_sql, table
 
 SMALL_CORE = ("headline_kpis", "rep_scorecard")
 OPTIONAL = ("upc_pivot", "visit_lines")
@@ -24,7 +24,7 @@ def published(spark, awkward, tmp_path_factory):
 
 
 def document_of(report):
-    return json.loads(Path(report.document_path).read_bytes())
+    return document_in(report.document_path)
 
 
 def records(name, source):
@@ -50,7 +50,7 @@ def test_every_section_and_its_line_in_the_contents_match_the_sql(published, awk
 
 def test_the_document_nests_the_sections_in_display_order(published, awkward):
     document = document_of(published)
-    assert json.loads(only_row(published.document()).document) == document
+    assert nested(published.document()) == json.loads("".join(published.document_text())) == document
     assert list(document) == [
         "kpis", "monthly", "arc", "people", "users", "nosale", "outlets", "category", "quality",
         "assortment", "hierarchy", "distributors", "rfm",
@@ -110,6 +110,23 @@ def test_a_rerun_without_optional_exports_replaces_the_whole_report(spark, awkwa
     assert list(document)[-1] == "quality"
 
 
+def test_months_with_years_keep_two_aprils_apart(spark, tmp_path):
+    orders = [("2024-04-02", 1), ("2025-03-31", 2), ("2025-04-02", 4), (None, 8)]
+    source = write_exports(
+        tmp_path / "source",
+        order_lines=[dict(visit_id=net, order_date=day, net=net) for day, net in orders],
+        productivity=[dict(present_days=3)],
+        upc_pivot=[dict(rep="R", product="P", april_upc=5)],
+    )
+    only = ["monthly_trend", *SMALL_CORE]
+    refresh_report(spark, source, tmp_path / "report", ["2024-04", "2025-04"], only=only)
+    document = document_of(enrich_report(spark, source, tmp_path / "report"))
+    monthly = [(row["month"], row["net"], row["days"]) for row in document["monthly"]]
+    assert monthly == [("2024-04", 1, 0), ("2025-04", 6, 3)]
+    assert document["kpis"]["quarter"] == "2024-04–2025-04"
+    assert document["assortment"]["months"] == ["2025-04"]
+
+
 def test_enrichment_adds_what_it_can_and_keeps_the_rest(spark, tmp_path):
     output = tmp_path / "report"
     core = write_exports(tmp_path / "core", order_lines=[dict(visit_id=1, rep="R", net=200)])

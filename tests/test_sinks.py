@@ -7,9 +7,17 @@ import pytest
 
 from beatledger import workspace
 from beatledger.errors import ConcurrentChangeError, MissingInputError, NoSharedFolderError
+from beatledger.sinks import store as stores
 from beatledger.sinks.csv_export import export_csv, read_export
-from beatledger.sinks.json_document import Array, Members, document_parts, write_document
+from beatledger.sinks.json_document import (
+    Array,
+    Members,
+    document_values,
+    read_document,
+    write_document,
+)
 from beatledger.sinks.store import Store, save_table
+from tests.support.documents import document_in, nested
 from tests.support.frames import frame, table
 from tests.support.settings import AS_ON_A_CLUSTER, spark_settings
 
@@ -54,6 +62,19 @@ def test_replacing_a_month_leaves_the_others_in_place(spark, tmp_path):
     assert store.read("t", ["June"]).isEmpty()
 
 
+def test_a_table_that_is_extended_many_times_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MERGED_AT_ONCE", 3)
+    folders = []
+    for batch in range(11):
+        with Store(spark, tmp_path).change() as change:
+            change.extend("t", spark.range(batch, batch + 1), "IF(id = 5, 'May', 'April')")
+            folders.append(len(change.locations("t", ["April"])))
+    assert folders == [1, 2, 1, 2, 3, 3, 2, 3, 4, 1, 2]
+    store = Store(spark, tmp_path)
+    assert table(store.read("t")) == [(batch,) for batch in range(11)]
+    assert table(store.read("t", ["May"])) == [(5,)]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(ConcurrentChangeError), Store(spark, tmp_path).change() as slower:
         slower.replace("t", spark.range(1))
@@ -113,10 +134,9 @@ def test_document_parts_join_into_compact_json(spark, tmp_path, part_records):
     }
     path = tmp_path / "doc.json"
     with spark_settings(spark, AS_ON_A_CLUSTER):
-        parts = document_parts(pieces, part_records)
-        write_document(parts, str(path))
+        values = document_values(pieces)
+        write_document(values, str(path), part_records)
     compact = json.dumps(expected, separators=(",", ":"), ensure_ascii=False)
-    assert "".join(text for _, text in table(parts)) == compact
-    assert path.is_file() == (part_records == 1000)
-    files = [path] if path.is_file() else sorted(path.glob("part-*"))
-    assert json.loads(b"".join(file.read_bytes() for file in files)) == expected
+    assert "".join(read_document(spark, str(path))) == compact
+    assert document_in(path) == nested(values.where("json IS NOT NULL")) == expected
+    assert len(list(path.glob("part-*"))) == -(-values.count() // part_records)
