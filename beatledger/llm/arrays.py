@@ -81,8 +81,34 @@ def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return found.fill_null(-1).to_numpy().astype(np.int64)
 
 
+class Directory:
+    """Distinct, evenly spread 64-bit keys, indexed by their top bits to be searched many times."""
+
+    def __init__(self, known: np.ndarray):
+        order = np.argsort(known)
+        self._keys = np.append(known[order], np.iinfo(np.int64).max)
+        self._places = np.append(order, -1)
+        self._bits = len(known).bit_length()
+        loads = np.bincount(self._slots(known), minlength=2 << self._bits)
+        self._firsts = offsets_of(loads).astype(np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> (63 - self._bits)) + (1 << self._bits)
+
+    def positions(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among the known ones, or -1."""
+        at = self._firsts[self._slots(keys)].astype(np.int64)
+        behind = np.flatnonzero(self._keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._keys[at[behind]] < keys[behind]]
+        return np.where(self._keys[at] == keys, self._places[at], -1)
+
+
 def stable_order(numbers: np.ndarray) -> np.ndarray:
-    """The order that sorts numbers below 2**31 and leaves equal ones as they stand."""
+    """The order that sorts numbers from 0 to 2**31 and leaves equal ones as they stand."""
+    if numbers.max(initial=0) < 1 << 16:
+        return np.argsort(numbers.astype(np.uint16), kind="stable")
     return np.sort((numbers << 32) | np.arange(len(numbers))) & 0xFFFFFFFF
 
 

@@ -17,17 +17,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.expressions import named
 from beatledger.llm.arrays import (
-    BLOCK_BYTES,
+    Directory,
     blocks,
     bucket_of,
     factorize,
+    mix,
     offsets_of,
     owners,
     positions_in,
@@ -44,13 +43,15 @@ from beatledger.llm.words import BYTES_PER_WORD, fingerprint_words
 
 # A word with at least one in so many tokens gets a short code, so there are at most so many.
 _FREQUENT_WORDS = 1 << 22
+# One document in so many shows which words are frequent. That sets the layout, but no count.
+_LAYOUT_SAMPLE = 8
 # At most so many cells with a hot pair are copied for scoring. Any more are scored unsplit.
 _CROWDED_CELLS = 1 << 16
 # The fingerprint of the end of a text, which is also the context of its first word.
 _END = 0
 _RARE = 1 << 60
-# Senders that are no shard: a cell's own pairs, its last seatings, and tokens to be scored.
-_PAIRS, _SEATINGS, _TOKENS = -1, -2, -3
+# Senders that are no shard: a cell's pairs, contexts and last seatings, and tokens to be scored.
+_PAIRS, _CONTEXTS, _SEATINGS, _TOKENS = -1, -2, -3, -4
 # Logarithms are summed as integers in these units, so the order of adding changes nothing.
 _BASE_UNIT, _SCORE_UNIT = 2**-32, 2**-20
 _SUMS = ("n_tokens", "n_known", "base_cost", "cost")
@@ -76,32 +77,29 @@ class Sampler:
             raise ValueError("there must be a round, and between one sample and one per sweep")
 
 
-class _Layout(NamedTuple):
-    """Where pairs live. ``frequent`` holds fingerprints by rank, and each one's number of cells."""
-
-    cells: int
-    frequent: Broadcast
+class _Codes:
+    """Names frequent words by their rank and others by their fingerprint, and places their pairs."""
 
-    @property
-    def shards(self) -> int:
-        return -(-self.cells // 3)
+    def __init__(self, frequent: np.ndarray, spans: np.ndarray, cells: int):
+        self._ranks, self._spans, self._cells = Directory(frequent), np.append(spans, 1), cells
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted codes of some texts' words; then each token's row, context and word."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's context and word, and the number of tokens in each text."""
         tokens, counts = _tokens(texts)
-        words = pc.dictionary_encode(pa.array(tokens))
-        fingerprints = words.dictionary.to_numpy()
-        ranks = positions_in(self.frequent.value[0], fingerprints)
-        codes, places = factorize(np.where(ranks < 0, fingerprints % _RARE + _RARE, ranks))
-        dishes = places[words.indices.to_numpy()]
-        return codes, owners(counts), np.roll(dishes, 1), dishes
-
-    def cell_of(self, codes: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+        ranks = self._ranks.positions(tokens)
+        dishes = np.where(ranks < 0, (tokens & (_RARE - 1)) | _RARE, ranks)
+        return np.roll(dishes, 1), dishes, counts
+
+    def cell_of(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
         """A restaurant lies in one cell, unless it is so large that its dishes are dealt out."""
-        spans = np.ones(len(codes), np.int64)
-        spans[codes < _RARE] = self.frequent.value[1][codes[codes < _RARE]]
-        steps = (bucket_of(~codes, 1 << 30)[dishes] * spans[contexts]) >> 30
-        return (bucket_of(codes, self.cells)[contexts] + steps) % self.cells
+        share = bucket_of(dishes, self._spans.take(contexts, mode="clip"))
+        return bucket_of(contexts + (share << 32), self._cells)
+
+
+class _Layout(NamedTuple):
+    cells: int
+    shards: int
+    codes: PerWorker
 
 
 class _Totals(NamedTuple):
@@ -126,9 +124,10 @@ class _Cell:
     """A cell's pairs with their seatings, and what the shards last said about their words."""
 
     def __init__(self, parcels: pa.Table, shards: int):
-        contexts, dishes, self.customers = unpack(_sent_by(parcels, _PAIRS))
-        self.context_codes, self.context = factorize(contexts)
-        self.dish_codes, self.dish = factorize(dishes)
+        dishes, self.context, self.customers = unpack(_sent_by(parcels, _PAIRS))
+        (self.context_codes,) = unpack(_sent_by(parcels, _CONTEXTS))
+        bounds = runs(dishes)
+        self.dish_codes, self.dish = dishes[bounds[:-1]], owners(np.diff(bounds))
         self._keys = np.concatenate([2 * self.dish_codes, 2 * self.context_codes + 1])
         self._shard = bucket_of(self._keys, shards)
         # A lone customer has a table of their own in every seating.
@@ -137,7 +136,9 @@ class _Cell:
 
         answers = parcels.filter(parcels["sender"].to_numpy() >= 0).sort_by("sender")
         if len(answers):
-            pooled = unpack(answers)[:, stable_order(stable_order(self._shard))]
+            asked_as = np.empty_like(self._shard)
+            asked_as[stable_order(self._shard)] = np.arange(len(asked_as))
+            pooled = unpack(answers).take(asked_as, axis=1)
             samples, words = len(pooled) // 2, len(self.dish_codes)
             self.word_counts, self._context_customers = np.split(pooled[-1], [words])
             self._parent_tables = pooled[:samples, :words]
@@ -181,68 +182,72 @@ class _Cell:
 
     def probabilities(self, process: PitmanYor, totals: _Totals) -> np.ndarray:
         """For each pair, the mean over the seatings of its word's chance after its context."""
-        whole = self._context_customers[self.context], self._context_tables[:, self.context]
-        parent = self._parent(process, totals)[:, self.dish]
+        whole = self._context_customers[self.context], self._context_tables.take(self.context, 1)
+        parent = self._parent(process, totals).take(self.dish, axis=1)
         return process.predict(self.customers, self.tables, *whole, parent).mean(axis=0)
 
     def find(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        width = len(self.dish_codes)
-        asked = positions_in(self.context_codes, contexts) * width
-        asked += positions_in(self.dish_codes, dishes)
-        return positions_in(self.context * width + self.dish, asked)
+        own = mix(self.context_codes)[self.context] + self.dish_codes[self.dish]
+        return positions_in(own, mix(contexts) + dishes)
 
 
 def _lay_out(texts: DataFrame, cell_tokens: int) -> _Layout:
-    """Count all words, to give the frequent ones short codes and as many cells as they need."""
+    """Give the frequent words short codes, and their restaurants as many cells as they need."""
     cells = text_bytes(texts) // (BYTES_PER_WORD * cell_tokens) + 1
 
     def count(batches: Batches) -> Batches:
-        for block in blocks(batches, size=2 * BLOCK_BYTES):
+        for block in blocks(batches):
             tokens = np.sort(_tokens(block["text"])[0])
             bounds = runs(tokens)
-            words = tokens[bounds[:-1]]
-            yield from pack(bucket_of(words, -(-cells // 3)), words, np.diff(bounds)).to_batches()
+            yield pa.record_batch({"word": tokens[bounds[:-1]], "uses": np.diff(bounds)})
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        words, counts = unpack(parcels)
-        words, places = factorize(words)
-        return pa.table({"word": words, "uses": sums_by(places, counts, len(words))})
-
-    counts = texts.mapInArrow(count, PARCELS).groupBy("address")
-    vocabulary = ScratchTable(counts.applyInArrow(add_up, "word BIGINT, uses BIGINT"), "words")
-    tokens = vocabulary.rows.selectExpr("coalesce(sum(uses), 0)").first()[0]
-    frequent = vocabulary.rows.where(f"uses > {tokens // _FREQUENT_WORDS}").toArrow()
-    vocabulary.discard()
+    sample = texts.where(f"pmod(xxhash64(doc_id), {_LAYOUT_SAMPLE}) = 0")
+    counts = sample.mapInArrow(count, "word BIGINT, uses BIGINT").groupBy("word")
+    vocabulary = stored(counts.agg(*named(uses="sum(uses)")).where("uses > 1"), "words")
+    tokens = vocabulary.selectExpr("coalesce(sum(uses), 0)").first()[0]
+    frequent = vocabulary.where(f"uses > {tokens // _FREQUENT_WORDS}").toArrow()
     frequent = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
-    spans = np.minimum(8 * frequent["uses"].to_numpy() // cell_tokens + 1, cells)
-    shared = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), spans))
-    return _Layout(cells, shared)
+    # A restaurant's share of a cell is an eighth at most, so that the cells come out even.
+    spans = 8 * _LAYOUT_SAMPLE * frequent["uses"].to_numpy() // cell_tokens + 1
+    codes = PerWorker(texts.sparkSession, _Codes, frequent["word"].to_numpy(), spans, cells)
+    return _Layout(cells, -(-cells // 3), codes)
 
 
 def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
-    """One row per cell. A pair that only held-out texts have is there too, without customers."""
+    """The cells' parcels. A pair that only held-out texts have is there too, without customers.
+
+    On its way, a pair's tally is twice its count, plus one if that is a count of training tokens.
+    """
 
     def count(batches: Batches) -> Batches:
-        for block in blocks(batches, size=2 * BLOCK_BYTES):
-            codes, rows, contexts, dishes = layout.pairs(block["text"])
-            trains = block["trains"].to_numpy(zero_copy_only=False)[rows]
-            tokens = np.sort((contexts << 32) | (dishes << 1) | trains)
-            bounds = runs(tokens >> 1)
-            contexts, dishes = tokens[bounds[:-1]] >> 32, (tokens[bounds[:-1]] & 0xFFFFFFFF) >> 1
-            counts = codes[contexts], codes[dishes], sums(tokens & 1, bounds), np.diff(bounds)
-            yield from pack(layout.cell_of(codes, contexts, dishes), *counts).to_batches()
+        codes = layout.codes.get()
+        for block in blocks(batches):
+            contexts, dishes, counts = codes.read(block["text"])
+            trains = block["trains"].to_numpy(zero_copy_only=False).repeat(counts)
+            # Only pairs of two frequent words can be hot, so only they are counted up here.
+            rare = (contexts | dishes) >= _RARE
+            tokens = np.sort(((contexts << 32) | (dishes << 1) | trains)[~rare])
+            bounds, rare = runs(tokens), np.flatnonzero(rare)
+            distinct = tokens[bounds[:-1]]
+            contexts = np.concatenate([distinct >> 32, contexts[rare]])
+            dishes = np.concatenate([(distinct & 0xFFFFFFFF) >> 1, dishes[rare]])
+            tallies = np.concatenate([2 * np.diff(bounds) + (distinct & 1), 2 + trains[rare]])
+            yield from pack(codes.cell_of(contexts, dishes), tallies, contexts, dishes).to_batches()
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        contexts, dishes, trained, seen = unpack(parcels)
-        keys = (factorize(contexts)[1] << 32) | factorize(dishes)[1]
-        order = np.argsort(keys)
-        bounds = runs(keys[order])
-        firsts, customers = order[bounds[:-1]], sums(trained[order], bounds)
+        tallies, contexts, dishes = unpack(parcels)
+        (context_codes, context), (dish_codes, dish) = factorize(contexts), factorize(dishes)
+        order = stable_order(context)
+        order = order[stable_order(dish[order])]
+        bounds = runs(dish[order], context[order])
+        firsts, customers = order[bounds[:-1]], sums(((tallies >> 1) * (tallies & 1))[order], bounds)
         cell = parcels["address"][0].as_py()
-        row = pack(cell, contexts[firsts], dishes[firsts], customers, sender=_PAIRS)
-        for name, counts in (("load", seen), ("once", customers == 1), ("twice", customers == 2)):
-            row = row.append_column(name, pa.array([counts.sum()]))
-        return row
+        pairs = pack(cell, dish_codes[dish[firsts]], context[firsts], customers, sender=_PAIRS)
+        rows = pa.concat_tables([pairs, pack(cell, context_codes, sender=_CONTEXTS)])
+        measures = {"load": tallies >> 1, "once": customers == 1, "twice": customers == 2}
+        for name, counts in measures.items():
+            rows = rows.append_column(name, pa.array([counts.sum(), 0]))
+        return rows
 
     dealt = texts.mapInArrow(count, PARCELS).groupBy("address")
     return dealt.applyInArrow(add_up, f"{PARCELS}, load BIGINT, once BIGINT, twice BIGINT")
@@ -271,7 +276,7 @@ def _pool(
         even = np.full(movable.sum(), 1 / (before.words + 1))
         tables[movable] = process.reseat(customers[movable], tables[movable], others, even, random)
     shard = parcels["address"][0].as_py()
-    answers = pack(senders(reports), *np.concatenate([tables, pooled])[:, places], sender=shard)
+    answers = pack(senders(reports), *(row[places] for row in (*tables, *pooled)), sender=shard)
     totals = [uses.sum(), np.count_nonzero(uses), *customers.sum(axis=1), *tables.sum(axis=1)]
     totals = pa.array([totals, *[None] * (len(answers) - 1)], pa.list_(pa.int64()))
     return pa.concat_tables([answers.append_column("totals", totals), passing])
@@ -352,12 +357,13 @@ def _score_wave(
     busy, lanes = crowded["address"].to_numpy(), np.append(crowded["lanes"].to_numpy(), 1)
 
     def send(batches: Batches) -> Batches:
-        for block in blocks(batches, size=2 * BLOCK_BYTES):
-            codes, rows, contexts, dishes = layout.pairs(block["text"])
-            cells = layout.cell_of(codes, contexts, dishes)
+        codes = layout.codes.get()
+        for block in blocks(batches):
+            contexts, dishes, counts = codes.read(block["text"])
+            cells = codes.cell_of(contexts, dishes)
             now = np.flatnonzero((cells >= wave.start) & (cells < wave.stop))
             doc_ids = block["doc_id"].to_numpy()
-            tokens = doc_ids[rows[now]], codes[contexts[now]], codes[dishes[now]]
+            tokens = doc_ids.repeat(counts)[now], contexts[now], dishes[now]
             sent = pack(cells[now], *tokens, sender=_TOKENS)
             lane = bucket_of(doc_ids[:1], lanes[positions_in(busy, sent["address"].to_numpy())])
             yield from sent.append_column("lane", pa.array(lane)).to_batches()
