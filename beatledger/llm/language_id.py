@@ -38,12 +38,6 @@ _STRETCH = 512
 _GAP, _FOREIGN, _FIRST_LETTER, _SYMBOLS = 0, 1, 2, 64
 
 
-def _lowest_ranks(rows: DataFrame, order: str, count: int) -> DataFrame:
-    """The first rows of each language. Spark cuts every partition down before it shuffles."""
-    place = F.expr(f"row_number() OVER (PARTITION BY lang ORDER BY {order})")
-    return rows.withColumn("place", place).where(f"place <= {count}")
-
-
 def learn_languages(
     labelled: DataFrame,
     sample_docs: int = SAMPLE_DOCS,
@@ -52,34 +46,34 @@ def learn_languages(
 ) -> dict[str, str]:
     """A bounded text for each value of ``lang``, the same however the rows are partitioned.
 
-    It is made of passages that are taken in turn from up to ``sample_docs`` distinct texts, so that
-    neither copies nor one long text can fill it. Rows without a label or a letter teach nothing.
+    Texts are dealt by hash into ``sample_docs`` urns per language, and one is drawn from each. Their
+    passages are then taken in turn, so that neither copies nor one long text can fill the sample.
+    Very many languages share ``model_chars`` evenly. Rows without a label or a letter teach nothing.
     """
     labelled = (
         labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
         .where(f"lang IS NOT NULL AND {HAS_LETTER}")
         .withColumn("lot", F.expr("xxhash64(text, lang)"))
     )
-    drawn = _lowest_ranks(labelled.select("lang", "lot").distinct(), "lot", sample_docs)
-    drawn = drawn.orderBy("place", "lot").limit(model_chars // 8).collect()
-    languages = {row.lang for row in drawn}
-    if not languages:
+    urns = labelled.groupBy("lang", *named(urn=f"pmod(lot, {sample_docs})"))
+    drawn = urns.agg(*named(lot="min(lot)")).orderBy("lot").limit(model_chars // 4).toArrow()
+    if not len(drawn):
         return {}
-    lots = labelled.sparkSession.createDataFrame(pa.table({"lot": [row.lot for row in drawn]}))
+    share = max(1, min(sample_chars, model_chars // len(drawn["lang"].unique())))
+    lots = labelled.sparkSession.createDataFrame(drawn.select(["lot"]))
     texts = labelled.join(F.broadcast(lots), "lot", "left_semi").distinct()
     cut = f"regexp_extract_all(text, '(?s).{{1,{_PASSAGE_CHARS}}}', 0)"
+    usable = f"slice(filter({cut}, text -> {HAS_LETTER}), 1, {share // _PASSAGE_CHARS + 1})"
     passages = (
-        texts.selectExpr("lang", f"posexplode({cut}) AS (turn, text)")
-        .where(HAS_LETTER)
-        .groupBy("lang", *named(passage="text"))
+        texts.selectExpr("lang", f"posexplode({usable}) AS (turn, passage)")
+        .groupBy("lang", "passage")
         .agg(*named(turn="min(turn)"))
     )
     filled = """sum(length(passage) + 1) OVER (PARTITION BY lang
         ORDER BY turn, xxhash64(passage), passage ROWS UNBOUNDED PRECEDING) - length(passage) - 1"""
-    share = max(1, min(sample_chars, model_chars // len(languages)))
-    chosen = passages.selectExpr("lang", f"{filled} AS filled", "passage").where(f"filled < {share}")
+    ordered = passages.selectExpr("lang", f"{filled} AS filled", "passage")
     samples: dict[str, list[str]] = {}
-    for language, _, passage in sorted(chosen.collect()):
+    for language, _, passage in sorted(ordered.where(f"filled < {share}").collect()):
         samples.setdefault(language, []).append(passage)
     return {language: " ".join(parts) for language, parts in samples.items()}
 
