@@ -9,8 +9,10 @@ Only the labelled text is a sample. Every document is parsed whole, without a sh
 """
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,35 @@ SAMPLE_CHARS = 32_000
 MODEL_CHARS = 512_000
 
 _PASSAGE_CHARS = 200
+_OFFERED_PER_CHOSEN = 8
 # Long texts are parsed as stretches of this length, side by side. A phrase ends with its stretch.
 _STRETCH = 512
 # The symbols of a language: no letter, a letter that it never uses, and then its own letters.
 _GAP, _FOREIGN, _FIRST_LETTER, _SYMBOLS = 0, 1, 2, 64
 
 
+def _choose_passages(offered: list[tuple[str, str]], share: int) -> dict[str, str]:
+    """Fill each language's share, leaving out wording that also stands under another label.
+
+    Boilerplate in a sample would match at great length and win every document that quotes it.
+    """
+
+    def wordings(passage: str) -> list[str]:
+        words = passage.lower().split()
+        return [" ".join(words[n : n + 6]) for n in range(len(words) - 5)]
+
+    labels = defaultdict(set)
+    for language, passage in offered:
+        for wording in wordings(passage):
+            labels[wording].add(language)
+    samples = {}
+    for language, own in groupby(offered, itemgetter(0)):
+        passages = [passage for _, passage in own]
+        telling = [p for p in passages if all(len(labels[w]) == 1 for w in wordings(p))]
+        samples[language] = " ".join(telling or passages)[: max(share, _PASSAGE_CHARS)]
+    return samples
+
+
 def learn_languages(
     labelled: DataFrame,
     sample_docs: int = SAMPLE_DOCS,
@@ -46,9 +71,10 @@ def learn_languages(
 ) -> dict[str, str]:
     """A bounded text for each value of ``lang``, the same however the rows are partitioned.
 
-    Texts are dealt by hash into ``sample_docs`` urns per language, and one is drawn from each. Their
-    passages are then taken in turn, so that neither copies nor one long text can fill the sample.
-    Very many languages share ``model_chars`` evenly. Rows without a label or a letter teach nothing.
+    Texts are dealt by hash into ``sample_docs`` urns per language, and one is drawn from each.
+    Their passages are then taken in turn, so that neither copies nor one long text can fill the
+    sample. Very many languages share ``model_chars`` evenly. Rows without a label or a letter teach
+    nothing.
     """
     labelled = (
         labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
@@ -72,10 +98,8 @@ def learn_languages(
     filled = """sum(length(passage) + 1) OVER (PARTITION BY lang
         ORDER BY turn, xxhash64(passage), passage ROWS UNBOUNDED PRECEDING) - length(passage) - 1"""
     ordered = passages.selectExpr("lang", f"{filled} AS filled", "passage")
-    samples: dict[str, list[str]] = {}
-    for language, _, passage in sorted(ordered.where(f"filled < {share}").collect()):
-        samples.setdefault(language, []).append(passage)
-    return {language: " ".join(parts) for language, parts in samples.items()}
+    offered = sorted(ordered.where(f"filled < {_OFFERED_PER_CHOSEN * share}").collect())
+    return _choose_passages([(row.lang, row.passage) for row in offered], share)
 
 
 def suffix_automaton(symbols: list[int]) -> np.ndarray:

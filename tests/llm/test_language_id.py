@@ -75,6 +75,14 @@ def test_odd_texts_and_unequal_samples(spark):
     assert identify_languages(with_stray_rows(docs), samples).count() == 4 * len(expected)
 
 
+def test_a_passage_that_stands_under_several_labels_is_not_learned(spark):
+    notice = prose(0, 12, "cc")
+    rows = [(lang, prose(n, 20, lang)) for lang in ("aa", "bb") for n in range(5)]
+    rows += [("aa", f"ka {notice}"), ("bb", f"{notice} ein")]
+    samples = learn_languages(frame(spark, "lang STRING, text STRING", rows))
+    assert [notice in sample for sample in samples.values()] == [False, False]
+
+
 def test_a_tie_goes_to_the_first_name_and_a_strange_script_fits_nothing(spark):
     samples = {"second": prose(1, 99), "first": prose(1, 99)}
     found = identify_languages(documents(spark, {1: "日本語のテキスト"}), samples)
