@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from beatledger.functions.expressions import named
 from beatledger.llm.arrays import blocks
 from beatledger.llm.corpus import texts_of
 from beatledger.llm.format_automata import ALPHABET, Automaton, learn_automaton
@@ -100,15 +100,15 @@ def label_credentials(docs: DataFrame) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, size: int) -> dict[str, list[str]]:
-    """Up to ``size`` distinct values per kind, chosen by hash and so alike in every run."""
+    """Deal each kind's values by hash into ``size`` urns, and draw one from each."""
     usable = labelled.where(
         f"kind IS NOT NULL AND length(value) BETWEEN 1 AND {EXAMPLE_CHARS}"
         f" AND translate(value, '{ALPHABET}', '') = ''"
     )
-    place = F.expr("row_number() OVER (PARTITION BY kind ORDER BY xxhash64(value), value)")
-    chosen = usable.select("kind", "value").distinct().withColumn("place", place)
+    urns = usable.groupBy("kind", *named(urn=f"pmod(xxhash64(value), {size})"))
+    drawn = urns.agg(*named(value="min_by(value, xxhash64(value))"))
     examples: dict[str, list[str]] = {}
-    for row in chosen.where(f"place <= {size}").take(size * MAX_KINDS + 1):
+    for row in drawn.take(size * MAX_KINDS + 1):
         examples.setdefault(row.kind, []).append(row.value)
     if len(examples) > MAX_KINDS:
         raise ValueError(f"credentials are labelled with more than {MAX_KINDS} kinds")
