@@ -6,8 +6,8 @@ pair by pair:
 
 1. Each set is stored under the most central set that shares such a token, and that one probes them.
    This connects most of every family in linear time.
-2. Every token whose sets still lie in several components is joined in full. Its largest component
-   is only stored; the other sets are stored and probe as well. So no link is missed.
+2. Every token whose sets still lie in several components is joined in full, so no link is missed.
+   Its largest component, the host, is only stored; the other sets, the guests, probe as well.
 
 A large meeting is cut into tiles of bounded size, and a tile reports only a spanning forest.
 """
@@ -69,10 +69,11 @@ def _links(roles: DataFrame, sets: DataFrame, threshold: Fraction, tile_tokens:
         *named(
             stored_tiles=f"sum(IF(probes, 0, load)) DIV {tile_tokens} + 1",
             probe_tiles=f"sum(IF(probes, load, 0)) DIV {tile_tokens} + 1",
+            two_sided="bool_or(probes) AND NOT bool_and(probes)",
         )
     )
     copies = (
-        salted_join(roles, tiles, "host")
+        salted_join(roles, tiles.where("two_sided"), "host")
         .join(sets.where("size(tokens) > 0").drop("prefix"), "doc_id")
         .selectExpr(
             "*",
@@ -90,32 +91,34 @@ def _links(roles: DataFrame, sets: DataFrame, threshold: Fraction, tile_tokens:
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(token, doc_id, load, centre)`` for the prefix tokens at which a set could find a partner.
+    """The prefix tokens at which each set could find a partner.
 
-    A set's credit at a token is the largest partner size that what remains of it can pay for. The
-    set with the most credit is the token's centre.
+    A set's ``credit`` at a token is the largest size of partner that what remains of it can pay
+    for. The set with the most credit is the token's ``centre``.
     """
     cost, gain = threshold.numerator, threshold.numerator + threshold.denominator
-    postings = sets.selectExpr(
-        "doc_id", "size", f"size(tokens) + {_SET_OVERHEAD} AS load", "prefix"
-    ).selectExpr("doc_id", "size", "load", "inline(prefix)")
-    postings = postings.selectExpr("*", f"({gain} * remaining - {cost} * size) DIV {cost} AS credit")
+    postings = (
+        sets.selectExpr("doc_id", "size", f"size(tokens) + {_SET_OVERHEAD} AS load", "prefix")
+        .selectExpr("doc_id", "size", "load", "inline(prefix)")
+        .select("*", *named(credit=f"({gain} * remaining - {cost} * size) DIV {cost}"))
+        .drop("remaining")
+    )
     tokens = postings.groupBy("token").agg(
         *named(
             holders="count(*)",
             smallest="min(size)",
-            centre="min(struct(-credit AS debit, doc_id AS id))",
+            centre="min(struct(-credit AS debit, doc_id, size))",
         )
     )
-    postings = salted_join(postings.drop("size", "remaining"), tokens.where("holders > 1"), "token")
-    return postings.where("credit >= smallest").select("token", "doc_id", "load", "centre")
+    postings = salted_join(postings, tokens.where("holders > 1"), "token")
+    return postings.where("credit >= smallest").drop("holders", "smallest")
 
 
 def _around_centres(postings: DataFrame) -> DataFrame:
     followers = (
-        postings.where("centre.id != doc_id")
+        postings.where("centre.doc_id != doc_id AND centre.size <= credit")
         .groupBy("doc_id", "load")
-        .agg(*named(host="min(centre).id"))
+        .agg(*named(host="min(centre).doc_id"))
     )
     # Each host has one probe, which needs no tiles however large it is.
     both = "stack(2, doc_id, false, load, host, true, 0) AS (doc_id, probes, load)"
@@ -128,7 +131,11 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _between_components(postings: DataFrame) -> DataFrame:
-    """Tokens with the same largest component share one meeting, so a set travels there only once."""
+    """Tokens with the same host share their meetings, so a set travels to each only once.
+
+    The smaller set of a similar pair is always *strong*: its credit reaches its own size. So strong
+    guests probe all sets in one meeting, and weak guests only the host's strong sets in another.
+    """
     hosts = (
         postings.groupBy("token", "label")
         .count()
@@ -136,9 +143,18 @@ def _between_components(postings: DataFrame) -> DataFrame:
         .agg(*named(components="count(*)", host="min(struct(-count, label)).label"))
         .where("components > 1")
     )
-    members = salted_join(postings, hosts, "token").select("host", "doc_id", "label", "load")
-    return members.distinct().selectExpr(
-        "*", "explode(IF(label = host, array(false), array(false, true))) AS probes"
+    parts = """stack(4,
+        1, false, true,
+        1, true, label != host AND strong,
+        2, false, label = host AND strong,
+        2, true, label != host AND NOT strong) AS (meeting, probes, takes_part)"""
+    return (
+        salted_join(postings, hosts, "token")
+        .groupBy("host", "doc_id", "label", "load")
+        .agg(*named(strong="bool_or(credit >= size)"))
+        .selectExpr("*", parts)
+        .where("takes_part")
+        .selectExpr("struct(host, meeting) AS host", "doc_id", "label", "probes", "load")
     )
 
 
