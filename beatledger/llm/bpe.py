@@ -62,7 +62,7 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
 
 
 def _byte_level_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary. Visible ones stand for themselves."""
+    """The byte behind each character of a byte-level vocabulary. A visible one is its own."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(0x100)) - set(visible))
     return {chr(b): b for b in visible} | {chr(0x100 + n): b for n, b in enumerate(hidden)}
@@ -149,9 +149,9 @@ class Codec:
 def encode(docs: DataFrame, tokenizer_json: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, as little-endian unsigned 32-bit integers, for every row.
 
-    ``with_decoded`` adds ``decoded``, what ``decode`` makes of the ids, in the same pass. No special
-    token is added, and nothing is cut or padded. A null or empty text has no ids. Repeated rows each
-    get their answer, and other columns are ignored.
+    ``with_decoded`` adds ``decoded``, what ``decode`` makes of the ids, in the same pass. No
+    special token is added, and nothing is cut or padded. A null or empty text has no ids. Repeated
+    rows each get their answer, and other columns are ignored.
     """
     codec = PerWorker(docs.sparkSession, Codec, _parse(tokenizer_json))
 
@@ -170,7 +170,8 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """``(doc_id, decoded)`` for rows as ``encode`` gives them.
 
     A byte-level vocabulary gives the text back; a file that names no decoder gives its tokens with
-    spaces between. Special tokens are kept, unknown ids are skipped, and null ids give an empty text.
+    spaces between. Special tokens are kept, unknown ids are skipped, and null ids give an empty
+    text.
     """
     codec = PerWorker(encoded.sparkSession, Codec, _parse(tokenizer_json))
 

@@ -2,7 +2,8 @@
 
 All operators treat odd rows alike:
 
-* A null text counts as an empty one. Texts of any length are processed whole.
+* A null text counts as an empty one, and a broken UTF-8 sequence does not stop a job. Texts of any
+  length are processed whole.
 * Only the columns that an operator names are read, so extra columns never clash with its own.
 * An empty table gives an empty result with the usual columns.
 * Operators that judge each row alone (personal data, secrets, language, tokenising) answer every
@@ -16,6 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.operators import relational
+
 # The most ids that are broadcast to spare the texts a shuffle. Beyond it, both sides are shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -25,8 +28,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and a ``text`` that is never null."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    """``doc_id`` and a ``text`` that is valid UTF-8 and never null."""
+    text = "make_valid_utf8(coalesce(string(text), '')) AS text"
+    return docs.selectExpr("bigint(doc_id) AS doc_id", text)
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -77,14 +81,8 @@ def text_bytes(texts: DataFrame) -> int:
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Join rows about documents to one row per key, though one key may hold most of them.
-
-    The rows are salted by ``doc_id``. A key's row is copied once for each salt that it really has,
-    so rare keys cost nothing extra and a hot one is spread over all partitions.
-    """
-    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64(doc_id), {shuffle_partitions(rows)})"))
-    copies = salted.select(key, "salt").distinct().join(per_key, key)
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    """Join rows about documents to one row per key, though one key may hold most of them."""
+    return relational.salted_join(rows, per_key, key, spread_by="doc_id")
 
 
 class PerWorker:

@@ -1,16 +1,16 @@
 """Learn the format of strings as a probabilistic automaton, by merging prefix-tree states.
 
-This is ALERGIA (Carrasco and Oncina, 1994). States move on by the class of a character but emit
-the characters themselves, so that a few hundred examples show both a fixed prefix and a random body.
+This is ALERGIA (Carrasco and Oncina, 1994). States move on by the class of a character but emit the
+characters themselves, so that a few hundred examples show both a fixed prefix and a random body.
 """
 
 import math
-import string
 from collections import Counter
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
-_CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:])
+_CLASSES = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
 _CLASS_OF = {sign: members for members in (*_CLASSES, *"+/_.=-") for sign in members}
 _END = ""
 # How many observations' weight a state gives to an even spread over all characters.
@@ -33,7 +33,7 @@ class _State:
 
 
 class Automaton(NamedTuple):
-    """For each state and character, its log probability and the next state. State 0 is the start."""
+    """For each state and character, its log probability and the next state. The start is 0."""
 
     steps: list[dict[str, tuple[float, int]]]
 

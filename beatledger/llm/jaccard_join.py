@@ -167,11 +167,11 @@ def similar_groups(
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each document.
 
-    Two documents are linked if the Jaccard similarity of their distinct shingles is ``threshold`` or
-    more, and ``component_id`` is the smallest id that links reach. Words are split at ASCII white
-    space, with A to Z in lower case. A text with too few words is one shingle; a null one or one
-    without words has none and is linked with nothing. Rows that repeat an id are one document; rows
-    without an id and other columns are ignored.
+    Two documents are linked if the Jaccard similarity of their distinct shingles is ``threshold``
+    or more, and ``component_id`` is the smallest id that links reach. Words are split at ASCII
+    white space, with A to Z in lower case. A text with too few words is one shingle; a null one or
+    one without words has none and is linked with nothing. Rows that repeat an id are one document;
+    rows without an id and other columns are ignored.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1:

@@ -25,8 +25,9 @@ from beatledger.llm.corpus import PerWorker, texts_of
 
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE r'\p{L}'"
-# Shorter phrases than this mean that most of a text's letters are strange to every language.
-FITTING_PHRASE_LENGTH = 1.5
+# A text is rejected if its language is more likely wrong than right, or if most of its letters
+# are strange to that language.
+REJECTED = "score < 0.5 OR phrase_length < 1.5"
 
 # The model learns from at most so many documents and characters per language, and so many in all.
 SAMPLE_DOCS = 512

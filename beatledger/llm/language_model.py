@@ -78,7 +78,7 @@ class Sampler:
 
 
 class _Codes:
-    """Names frequent words by their rank and others by their fingerprint, and places their pairs."""
+    """Names frequent words by rank and others by fingerprint, and places their pairs."""
 
     def __init__(self, frequent: np.ndarray, spans: np.ndarray, cells: int):
         self._ranks, self._spans, self._cells = Directory(frequent), np.append(spans, 1), cells
@@ -155,7 +155,7 @@ class _Cell:
     def sweep(
         self, process: PitmanYor, totals: _Totals, sampler: Sampler, random: np.random.Generator
     ) -> None:
-        """Carry the chain on from the last seating, and keep its last ``sampler.samples`` states."""
+        """Carry the chain on from the last seating, and keep its last few states."""
         customers, context = self.customers[self._movable], self.context[self._movable]
         parent = self._parent(process, totals)[-1, self.dish[self._movable]]
         chain, in_context = [self.tables[-1, self._movable]], self._context_tables[-1].copy()
@@ -240,8 +240,8 @@ def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
         order = stable_order(context)
         order = order[stable_order(dish[order])]
         bounds = runs(dish[order], context[order])
-        firsts, customers = order[bounds[:-1]], sums(((tallies >> 1) * (tallies & 1))[order], bounds)
-        cell = parcels["address"][0].as_py()
+        customers = sums(((tallies >> 1) * (tallies & 1))[order], bounds)
+        cell, firsts = parcels["address"][0].as_py(), order[bounds[:-1]]
         pairs = pack(cell, dish_codes[dish[firsts]], context[firsts], customers, sender=_PAIRS)
         rows = pa.concat_tables([pairs, pack(cell, context_codes, sender=_CONTEXTS)])
         measures = {"load": tallies >> 1, "once": customers == 1, "twice": customers == 2}
@@ -297,7 +297,8 @@ def _run_round(
 ) -> _Fit:
     """Sweep and pool once. Without an earlier fit, each dish gets one table to start from.
 
-    A task's random numbers depend only on the seed, the round and its cell, so a retry repeats them.
+    A task's random numbers depend only on the seed, the round and its cell, so a retry repeats
+    them.
     """
     before = fit and fit.totals
 
@@ -322,7 +323,9 @@ def _run_round(
     return _Fit(answers, _Totals(tokens, words, *np.reshape(parent, (2, -1))))
 
 
-def _score_cell(parcels: pa.Table, layout: _Layout, process: PitmanYor, totals: _Totals) -> pa.Table:
+def _score_cell(
+    parcels: pa.Table, layout: _Layout, process: PitmanYor, totals: _Totals
+) -> pa.Table:
     """What the tokens that were sent to a cell add to their documents' sums."""
     tokens = _sent_by(parcels, _TOKENS).drop_columns("lane")
     if not len(tokens):
@@ -331,10 +334,11 @@ def _score_cell(parcels: pa.Table, layout: _Layout, process: PitmanYor, totals:
     pairs = cell.find(contexts, dishes)
     words = cell.dish[pairs]
     base = (cell.word_counts + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
+    predicted = cell.probabilities(process, totals)
     per_token = [
         (cell.word_counts > 0)[words],
         np.rint(-np.log10(base) / _BASE_UNIT).astype(np.int64)[words],
-        np.rint(-np.log10(cell.probabilities(process, totals)) / _SCORE_UNIT).astype(np.int64)[pairs],
+        np.rint(-np.log10(predicted) / _SCORE_UNIT).astype(np.int64)[pairs],
     ]
     bounds = runs(doc_ids)
     doc_ids, added = doc_ids[bounds[:-1]], (sums(values, bounds) for values in per_token)
@@ -396,8 +400,8 @@ def score_documents(
 ) -> DataFrame:
     """Fit the model to the documents that meet the SQL condition ``trains``, and score them all.
 
-    A text's tokens are its words, split at ASCII white space with A to Z in lower case, and its end.
-    The result has ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (those seen in training),
+    A text's tokens are its words, split at ASCII white space with A to Z in lower case, and its
+    end. The result has ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (the log10 probability under word counts plus one half),
     ``score`` (that under the model) and ``perplexity``.
 
@@ -423,8 +427,8 @@ def score_documents(
         settings = sampler if turn == sampler.rounds else replace(sampler, samples=1)
         fit = _run_round(pairs, fit, layout.shards, process, settings, turn)
 
-    crowded = cells.rows.selectExpr("address", f"load DIV {cell_tokens} AS lanes").where("lanes > 1")
-    crowded = crowded.orderBy("lanes", ascending=False).limit(_CROWDED_CELLS).toArrow()
+    loads = cells.rows.selectExpr("address", f"load DIV {cell_tokens} AS lanes")
+    crowded = loads.where("lanes > 1").orderBy(F.desc("lanes")).limit(_CROWDED_CELLS).toArrow()
     model, step = fit.with_pairs(pairs), -(-layout.cells // waves)
     shares = [
         stored(_score_wave(texts, model, crowded, layout, process, fit.totals, wave), "scores")

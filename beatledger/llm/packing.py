@@ -103,9 +103,9 @@ def _numbered(pieces: DataFrame) -> DataFrame:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there. Offsets leave no gaps.
 
-    The pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Their other columns
-    are carried along, except for an earlier ``sequence_id`` or ``offset``. Pieces of equal length
-    are placed by their ids, so the same input and settings give the same packing.
+    The pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Their other
+    columns are carried along, except for an earlier ``sequence_id`` or ``offset``. Pieces of equal
+    length are placed by their ids, so the same input and settings give the same packing.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.expr(f"IF(length BETWEEN 1 AND {capacity}, length, 0)")
@@ -130,7 +130,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens and where its pieces start."""
+    """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens and its pieces' starts."""
     gathered = packed.groupBy("sequence_id").agg(
         *named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))")
     )

@@ -37,7 +37,7 @@ class Schedule(NamedTuple):
 # Prices that stay near the lengths suit a corpus whose pieces can fill every sequence exactly.
 # Prices that move far suit one where some lengths lack partners.
 SCHEDULES = (Schedule(1.002, 1 / 2, 0.001, 1, 8), Schedule(1.1, 1 / 8, 0.05, 2, 64))
-_SHARES = (1, 0.95, 0.9, 0.8, 0.6)
+_SHARES = (1, 0.95, 0.9, 0.8, 0.6, 0.3)
 
 
 class Layout(NamedTuple):

@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from beatledger.llm.arrays import factorize, offsets_of, owners
+from beatledger.llm.arrays import factorize, owners
 
 # Probes walk the trie together, as many as fit a token-by-probe table of this size.
 _TABLE_CELLS = 1 << 22
 
 
 class OrderedSet(NamedTuple):
-    """A set as ``shingle_sets`` gives it. Sets with the same ``label`` are known to be connected."""
+    """A set as ``shingle_sets`` gives it. Sets of one ``label`` are known to be connected."""
 
     label: int
     size: int
@@ -31,7 +31,7 @@ class OrderedSet(NamedTuple):
 
 
 class _Node:
-    """The sets ``first`` to ``last - 1`` of the sorted list, which agree up to the end of ``edge``."""
+    """The sets ``first`` to ``last - 1`` of the sorted list, alike up to the end of ``edge``."""
 
     def __init__(self, tree: "PrefixTree", first: int, last: int, depth: int):
         self._tree, self.first, self.last = tree, first, last
@@ -47,7 +47,8 @@ class _Node:
     def children(self) -> Iterator["_Node"]:
         first = self.first + len(self.ending)
         if first < self.last:
-            forks = first + 1 + np.flatnonzero(self._tree.common[first : self.last - 1] == self.depth)
+            parting = self._tree.common[first : self.last - 1] == self.depth
+            forks = first + 1 + np.flatnonzero(parting)
             for start, end in pairwise([first, *forks.tolist(), self.last]):
                 yield _Node(self._tree, start, end, self.depth)
 
@@ -79,7 +80,8 @@ class PrefixTree:
     ) -> None:
         """Give each probe and all stored sets that are similar to it one label, the least.
 
-        ``labels`` has those of the stored sets first, and those of these probes from ``first_probe``.
+        ``labels`` has those of the stored sets first, and those of these probes from
+        ``first_probe``.
         """
         held = np.zeros((len(self.weights), len(paths)), np.int32)
         ranks = np.concatenate(paths)

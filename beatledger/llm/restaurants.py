@@ -52,10 +52,12 @@ class PitmanYor:
         z, series, mean = self._tilted(saddles)
         rest = np.exp(saddles)
         spread = 2 * math.pi * tables * mean * np.maximum(rest * (1 - mean) + (1 - d) * z, 0)
-        even = tables * np.log(series) - customers * np.log(z) - (np.log(rest + spread) - saddles) / 2
+        width = (np.log(rest + spread) - saddles) / 2
+        even = tables * np.log(series) - customers * np.log(z) - width
         lopsided = np.log(tables * d) - (1 + d) * np.log(customers) - math.lgamma(1 - d)
         coefficient = np.where(tables < customers**d / 2, np.maximum(even, lopsided), even)
-        return coefficient + _log_gamma(customers + 1) - _log_gamma(tables + 1) - tables * math.log(d)
+        orders = _log_gamma(customers + 1) - _log_gamma(tables + 1)
+        return coefficient + orders - tables * math.log(d)
 
     def log_stirling(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         logs = self._stirling[np.minimum(customers, _TABULATED), np.minimum(tables, _TABULATED)]
@@ -108,6 +110,6 @@ class PitmanYor:
         all_tables: np.ndarray,
         parent: np.ndarray | float,
     ) -> np.ndarray:
-        """The chance that a restaurant's next customer eats a dish, at an old table or a new one."""
+        """The chance that a restaurant's next customer eats a dish, at an old or a new table."""
         new_table = (self.strength + self.discount * all_tables) * parent
         return (customers - self.discount * tables + new_table) / (self.strength + all_customers)

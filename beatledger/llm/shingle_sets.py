@@ -7,7 +7,6 @@ number. Shingles and tokens are told apart by fingerprints of 62 bits.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np

@@ -103,7 +103,8 @@ def _cut_stretches(batches: Batches) -> Batches:
 def _shared_stretches(texts: DataFrame, outlines: DataFrame) -> DataFrame:
     """The stretches whose lead is not unique, with their bytes.
 
-    It is the unique ones that are looked up, since an aggregate finds them and no hot key is joined.
+    It is the unique ones that are looked up, since an aggregate finds them and no hot key is
+    joined.
     """
     unique = (
         outlines.selectExpr("doc_id", "posexplode(stretches.lead) AS (number, lead)")
@@ -196,13 +197,13 @@ def _cut_out(batches: Batches) -> Batches:
 def remove_repeats(
     docs: DataFrame, width: int = WIDTH, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """``(doc_id, spans, kept)`` for each document: the removed runs and the UTF-8 bytes that remain.
+    """``(doc_id, spans, kept)`` per document: the removed runs and the UTF-8 bytes that remain.
 
-    A byte goes if it lies in a string of ``width`` bytes that also starts anywhere else, in the same
-    document or another, overlapping or not. All occurrences go, so there is no tie to break, and a
-    cut may fall inside a character. Null, empty and short texts lose nothing. Rows that repeat an id
-    are one document and so do not repeat each other; rows without an id and other columns are
-    ignored.
+    A byte goes if it lies in a string of ``width`` bytes that also starts anywhere else, in the
+    same document or another, overlapping or not. All occurrences go, so there is no tie to break,
+    and a cut may fall inside a character. Null, empty and short texts lose nothing. Rows that
+    repeat an id are one document and so do not repeat each other; rows without an id and other
+    columns are ignored.
     """
     texts = identified(texts_of(docs))
     spans = _repeated_spans(texts, width, bucket_bytes).groupBy("doc_id")

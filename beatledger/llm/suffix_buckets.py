@@ -75,7 +75,7 @@ def find_stretches(
 def find_twins(
     data: np.ndarray, stretches: Stretches, leads: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of an earlier and a later stretch with the same bytes, as in copies or periodic text."""
+    """Pairs of an earlier and a later stretch with equal bytes, as in copies or periodic text."""
     sizes = stretches.ends - stretches.starts
     order = np.lexsort((sizes, leads))
     earlier, later = order[:-1], order[1:]
@@ -135,12 +135,14 @@ def _flagged_windows(flags: np.ndarray, anchors: np.ndarray, width: int) -> Stre
     return Stretches(anchors - edges[1::2] + 1, anchors, anchors - edges[::2] + width)
 
 
-def compare_bucket(data: np.ndarray, stretches: Stretches, width: int) -> tuple[Stretches, Stretches]:
+def compare_bucket(
+    data: np.ndarray, stretches: Stretches, width: int
+) -> tuple[Stretches, Stretches]:
     """For one range of sorted suffixes, the windows that repeat in it, and those on its boundary.
 
     Two windows are equal if their texts agree far enough after the anchor and far enough before it,
-    which two suffix arrays tell. A window can have an equal in another range only if it agrees after
-    the anchor with this range's first or last suffix. One of each such kind is passed on.
+    which two suffix arrays tell. A window can have an equal in another range only if it agrees
+    after the anchor with this range's first or last suffix. One of each such kind is passed on.
     """
     starts, anchors, ends = stretches
     rank_after, common_after = _suffix_array(data, anchors, ends, width)

@@ -2,8 +2,8 @@
 
 The candidates are dealt into shards, and a task turns its shard into one posting list per term. For
 each term in turn, the queries that use it scatter their weight times its postings into dense score
-arrays. Partition selection finds each query's best in the shard, and Spark merges the shards' lists.
-Queries travel in blocks too, so nothing is broadcast and a task's memory is fixed.
+arrays. Partition selection finds each query's best in the shard, and Spark merges the shards'
+lists. Queries travel in blocks too, so nothing is broadcast and a task's memory is fixed.
 """
 
 from collections.abc import Iterator
@@ -58,7 +58,7 @@ def _peak(weights: np.ndarray) -> int:
 
 
 def _index(candidates: pa.Table) -> dict[int, tuple[np.ndarray | None, np.ndarray, int]]:
-    """Posting lists with their largest weight. A list of most rows is kept in full, without rows."""
+    """Posting lists with their largest weight. One of many rows is kept in full, without rows."""
     index = {}
     for term, (rows, weights) in _postings(candidates).items():
         if 4 * len(rows) >= len(candidates):

@@ -28,7 +28,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, null ones too, and those that fit no language of the labels.
+    """Drop texts without a letter, null ones too, and those not clearly in a labelled language.
 
     If no document has a label, there is nothing to hold a text against, and all with a letter stay.
     """
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not samples:
         return docs.where(language_id.HAS_LETTER)
     verdicts = language_id.identify_languages(docs, samples)
-    return _without(docs, verdicts.where(f"phrase_length < {language_id.FITTING_PHRASE_LENGTH}"))
+    return _without(docs, verdicts.where(language_id.REJECTED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder. A stage's table goes once the next is written."""
+    """Apply all stages to a folder's documents. A stage's table goes once the next is written."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         table = ScratchTable(stage(spark, docs, sf_dir), name)

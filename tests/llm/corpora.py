@@ -26,8 +26,8 @@ ODD_TEXTS = [
     "ONE",
     "Éa éa\xa0b c\x1cd\x85e",
     "a\x00b \x00",
-    "😀 é İSTANBUL ΟΔΟΣ ß ǅ ｆｕｌｌ 日本語 ١٢٣ ½",
-    "﻿It's <|endoftext|>they'LL  <|startoftext|> <|ENDOFTEXT|> a.,b ...  ",
+    "😀 e\u0301 İSTANBUL ΟΔΟΣ ß ǅ ｆｕｌｌ 日本語 ١٢٣ ½",
+    "\ufeffIt's <|endoftext|>they'LL  <|startoftext|> <|ENDOFTEXT|> a.,b ...  ",
     "12345 !!!",
     "x" * 3000,
     "ab " * 1500,
@@ -42,8 +42,8 @@ CLASHING = (
 
 
 def prose(seed, words, lang="aa"):
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    draw, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
 
 
 def words_of(text):

@@ -1,6 +1,5 @@
 import hashlib
 import json
-import random
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,9 @@ from beatledger.llm import bpe, queries, token_ids
 from beatledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from beatledger.llm.token_ids import WordwiseEncoder, read_tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, sample_texts, write_documents
-from tests.support.frames import frame, table
+from tests.support.frames import table
 
-FRAGMENTS = [*" \n\t\xa0　\x1c.,'sSAé1<Σ̸́😀", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u3000\x1c.,'sSAé1<Σ\u0301\u0338😀", "  ", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
 

@@ -48,6 +48,12 @@ def test_of_rows_with_one_id_the_greatest_text_stays(spark):
     assert table(corpus.identified(docs)) == [(None, 2, None), ("w", 3, "d"), ("z", 1, "b")]
 
 
+def test_a_broken_byte_sequence_becomes_a_replacement_character(spark):
+    # The text is corrupted on purpose, for this test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert corpus.texts_of(docs).toArrow()["text"].to_pylist() == ["a\ufffdb"]
+
+
 @pytest.mark.parametrize(("bound", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_ids_are_broadcast_only_within_their_bound(cluster, monkeypatch, capsys, bound, join):
     monkeypatch.setattr(corpus, "BROADCAST_IDS", bound)

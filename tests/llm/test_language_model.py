@@ -75,7 +75,8 @@ def test_predictions_sum_to_one_across_split_restaurants_and_crowded_cells(clust
     words.append("unknown")
     probes = ["", *words, *(f"{a} {b}" for a in words for b in words)]
     texts = dict(enumerate(made + ["w0 w1 " * 3] * 200)) | {-n: t for n, t in enumerate(probes, 1)}
-    found = by_id(score_documents(documents(cluster, texts), "doc_id >= 0", Sampler(samples=1), 200))
+    docs = documents(cluster, texts)
+    found = by_id(score_documents(docs, "doc_id >= 0", Sampler(samples=1), cell_tokens=200))
     chance = {text: 10 ** found[n].score for n, text in texts.items() if n < 0}
     # One more word multiplies a text's chance by a factor that its last word decides, so the
     # chances of all texts of any length form a geometric series of matrices.
@@ -89,13 +90,15 @@ def test_the_query_counts_exactly_and_the_model_beats_word_counts(spark, sample_
     held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 5 == 1}
     counts = Counter(token for n in texts.keys() - held_out for token in tokens_of(texts[n]))
     total = counts.total()
+    smoothed = total + 0.5 * (len(counts) + 1)
     found = by_id(queries.language_model_scores(spark, write_documents(tmp_path, texts)))
     assert found.keys() == texts.keys()
     for doc_id, row in found.items():
         tokens = tokens_of(texts[doc_id])
         known = sum(token in counts for token in tokens)
-        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens)
-        assert row[1:6] == (doc_id in held_out, len(tokens), known, total, pytest.approx(base, 1e-9))
+        base = sum(math.log10((counts[t] + 0.5) / smoothed) for t in tokens)
+        assert row[1:5] == (doc_id in held_out, len(tokens), known, total)
+        assert row.base_score == pytest.approx(base, rel=1e-9)
         assert -math.inf < row.score < 0
     assert sum(found[n].score - found[n].base_score for n in held_out) > 0
 
@@ -111,5 +114,6 @@ def test_scores_depend_on_word_order_but_not_on_partitions_or_stray_rows(spark):
 
 
 def test_with_nothing_to_learn_from_every_token_is_the_unknown_word(spark):
-    found = score_documents(documents(spark, {1: "a a b", 2: None}), "lang = 'xx'", Sampler(rounds=1))
+    docs = documents(spark, {1: "a a b", 2: None})
+    found = score_documents(docs, "lang = 'xx'", Sampler(rounds=1))
     assert table(found) == [(1, False, 4, 0, 0, 0, 0, 1), (2, False, 1, 0, 0, 0, 0, 1)]

@@ -71,7 +71,8 @@ def test_each_relaxation_covers_the_demand_and_the_plan_is_near_the_bound():
 def test_pieces_are_the_librarys_ids_and_fill_few_sequences(cluster, sample_data, tmp_path):
     library = Tokenizer.from_str(read_tokenizer(queries.BYTE_TOKENIZER))
     at_the_edge = [" a" * count for count in (2046, 2047, 2048, 4095, 4096)]
-    texts = numbered([*ODD_TEXTS, *at_the_edge, prose(1, 30_000), *sample_texts(sample_data).values()])
+    made = [*ODD_TEXTS, *at_the_edge, "ends blank\n\n", prose(1, 30_000)]
+    texts = numbered([*made, *sample_texts(sample_data).values()])
     expected = []
     for doc_id, text in sorted(texts.items()):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")

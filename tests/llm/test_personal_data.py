@@ -15,14 +15,14 @@ def digits(text):
 
 
 def passes_luhn(number):
-    terms = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(number)))
+    terms = (int(digit) * (1 + place % 2) for place, digit in enumerate(digits(number)[::-1]))
     return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(m)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 }
 FRAGMENTS = [
@@ -71,7 +71,7 @@ def test_validators_and_context_decide_what_is_redacted(spark):
         "4111111111111111 5555555555554444": "<CARD> <CARD>",
         "card 4111111111111112": None,
         "version 1.2.3.4": "version <IP>",
-        "﻿😀 x1.2.3.4@example.org﻿ é a@b.c": "﻿😀 <EMAIL>﻿ é <EMAIL>",
+        "\ufeff😀 x1.2.3.4@example.org\ufeff é a@b.c": "\ufeff😀 <EMAIL>\ufeff é <EMAIL>",
         **dict.fromkeys(ODD_TEXTS),
     }
     texts = numbered(list(cases))
@@ -92,7 +92,8 @@ def test_very_long_runs_and_very_many_spans(spark):
     docs = documents(spark, texts | {5: "é a@b.c" * 20_000})
     found = find_personal_data(docs).selectExpr("doc_id", "size(spans)", "array_max(spans.end)")
     assert table(found)[2:] == [(3, 0, None), (4, 1, 200_001), (5, 20_000, 140_000)]
-    assert table(redact_personal_data(docs.where("doc_id = 5")), "text") == [("é <EMAIL>" * 20_000,)]
+    redacted = redact_personal_data(docs.where("doc_id = 5"))
+    assert table(redacted, "text") == [("é <EMAIL>" * 20_000,)]
 
 
 def test_every_row_is_answered_without_python_or_a_shuffle(spark, capsys):

@@ -62,7 +62,8 @@ def test_small_buckets_give_the_same_as_counting_every_window(cluster, width, al
 
 
 def test_the_query_on_sample_and_borderline_texts(spark, sample_data, tmp_path):
-    short, exact, split, inner = (prose(seed, 200)[:n] for seed, n in enumerate([399, 400, 600, 400]))
+    sizes = (399, 400, 600, 400)
+    short, exact, split, inner = (prose(seed, 200)[:size] for seed, size in enumerate(sizes))
     long = prose(9, 40_000)
     borderline = [
         *(f"1{short}2", f"3{short}4", f"5{exact}6", f"7{exact}8", split, split[:300], split[300:]),

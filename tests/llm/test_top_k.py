@@ -16,16 +16,18 @@ def test_shards_and_blocks_give_the_same_as_scoring_every_pair(cluster):
         return dense + [draw.random() * (draw.random() < 0.1) for _ in range(draw.randint(0, 9))]
 
     usable = {n: vector() for n in range(-60, 140)} | {200: [], 210: [0.0], 220: [-1e-9]}
-    unusable = [(300, None), (310, [1.0, None]), (320, [math.nan]), (330, [-math.inf]), (None, [9.0])]
-    rows = with_clashing_columns(frame(cluster, VECTORS, [*usable.items()] * 2 + unusable))
+    unusable = {300: None, 310: [1.0, None], 320: [math.nan], 330: [-math.inf], None: [9.0]}
+    rows = with_clashing_columns(frame(cluster, VECTORS, [*(usable | unusable).items()] * 2))
     whole = {n: [math.floor(1024 * x) for x in xs] for n, xs in usable.items()}
+
+    def best_first(query):
+        others = whole.keys() - {query}
+        return sorted((-sum(map(math.prod, zip(whole[query], whole[n]))), n) for n in others)
+
     expected = [
         (query, rank, other, -loss)
         for query in sorted(n for n in whole if n % 10 == 0)
-        for rank, (loss, other) in enumerate(
-            sorted((-sum(map(math.prod, zip(whole[query], whole[n]))), n) for n in whole if n != query)[:7],
-            1,
-        )
+        for rank, (loss, other) in enumerate(best_first(query)[:7], 1)
     ]
     vectors = quantize(rows)
     found = top_k(vectors.where("vec_id % 10 = 0"), vectors, 7, shard_rows=50, query_block_rows=10)
