@@ -46,7 +46,9 @@ def _landed(spark: SparkSession, given: Arguments, optional_only: bool) -> str:
     if not given.from_files:
         return given.source
     landed = new_folder(spark, "landed")
-    landing.land_drop_folder(spark, given.source, landed, optional_only, given.missing, given.master)
+    landing.land_drop_folder(
+        spark, given.source, landed, optional_only, given.missing, given.master
+    )
     return landed
 
 

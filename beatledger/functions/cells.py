@@ -48,8 +48,8 @@ def label_blank(text: str, label: str) -> str:
 def unwrap_cell(cell: str) -> str:
     """The inside of a ``="..."`` wrapper, which exports add so spreadsheets leave a value alone.
 
-    A cell without the wrapper stays as it is, padding included. So does one with a line feed inside;
-    a lone carriage return is no line break here, just as it ends no CSV record.
+    A cell without the wrapper stays as it is, padding included. So does one with a line feed
+    inside; a lone carriage return is no line break here, just as it ends no CSV record.
     """
     return f"regexp_replace({cell}, {literal(_WRAPPED)}, '$1')"
 

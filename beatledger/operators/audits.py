@@ -32,7 +32,9 @@ def junk_cells(
     return per_column.selectExpr(f"{literal(table)} AS table_name", "inline(counts)")
 
 
-def overlap_inflation(order_lines: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
+def overlap_inflation(
+    order_lines: DataFrame, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Per month, how much of the visits' value is on lines that a later pull brought again.
 
     A later pull makes a copy stale whatever period it names. As in the report, a visit is worth its

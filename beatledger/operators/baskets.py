@@ -1,9 +1,9 @@
 """Products that are often ordered in the same visit.
 
 Sets grow one product at a time, in order of name, since only a frequent set can be part of a larger
-frequent one. Each set has a *projection*: what follows its last product in the baskets that hold it,
-with equal remainders folded into one weighted row. All sets of one size grow in the same pass, and
-the rows of a projection lie anywhere, so a best seller's work is spread like any other.
+frequent one. Each set has a *projection*: what follows its last product in the baskets that hold
+it, with equal remainders folded into one weighted row. All sets of one size grow in the same pass,
+and the rows of a projection lie anywhere, so a best seller's work is spread like any other.
 
 Spark's own FP-growth is not used: it serialises its prefix trees recursively, and a single basket
 of a few hundred products overflows the executor's stack.

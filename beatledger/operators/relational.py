@@ -71,7 +71,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join rows to one row per key, evenly whatever Spark measures, though one key has most of them.
+    """Join rows to one row per key in even tasks, though one key may have most of the rows.
 
     The rows are salted by the column ``spread_by``. A key's row is copied once for each salt that
     the key really has, so rare keys cost nothing extra and a hot one goes to all partitions.

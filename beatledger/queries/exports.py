@@ -67,7 +67,7 @@ def refresh_drop_folders(spark: SparkSession, source: str, output: str | None =
 
 
 def land_drop_folder(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the chosen files of all sound folders as the eight raw tables; return all their rows."""
+    """Store the chosen files of all sound folders as the eight raw tables; return their rows."""
     output = output or new_folder(spark, "landed")
     return drop_folders.landed_rows(drop_folders.land_drop_folders(_files(spark, source), output))
 

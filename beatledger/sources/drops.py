@@ -91,8 +91,8 @@ def _is_at(path: str) -> str:
 def select_exports(files: DataFrame, preferred: Sequence[str] = ()) -> DataFrame:
     """Each file's ``folder``, its ``kind`` by name, and whether a refresh reads it (``chosen``).
 
-    Of a master's versions the first by name is chosen, unless ``preferred`` has the path or the name
-    of another.
+    Of a master's versions the first by name is chosen, unless ``preferred`` has the path or the
+    name of another.
     """
     kinds = files.select("file_path", *named(folder=FOLDER, kind=KIND))
     for path in preferred:

@@ -77,7 +77,8 @@ def test_refresh_folders(spark, run, tmp_path):
 
 def test_refresh_all(run, tmp_path):
     dated = [dict(ORDERS[0], visit_id=9, order_date="2 May 2025")]
-    areas = write_files(tmp_path / "in", drop_folder("a", orders=ORDERS) | drop_folder("b", orders=dated))
+    contents = drop_folder("a", orders=ORDERS) | drop_folder("b", orders=dated)
+    areas = write_files(tmp_path / "areas", contents)
     options = ["--months", "2025-05", "--date-format", "d MMM yyyy"]
     assert document_in(run("refresh-all", areas, tmp_path / "out", *options))["kpis"]["tc"] == 5
 

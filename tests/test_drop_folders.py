@@ -170,7 +170,8 @@ def test_folders_are_refreshed_apart_and_a_rerun_replaces_the_output(spark, tmp_
 def test_sound_folders_land_together_and_a_rerun_replaces_them(spark, tmp_path):
     contents = drop_folder("a", beats=[dict(beat='=" B "', mapped_outlets=3)] * 2)
     contents |= drop_folder("bad", beats=[dict(beat="X")]) | {"bad/A_Users.csv": b""}
-    contents["a/ProductPerformance_1.xlsx"] = pivot_file([dict(rep="R", may_upc=2), dict(product="P")])
+    pivot = [dict(rep="R", may_upc=2), dict(product="P")]
+    contents["a/ProductPerformance_1.xlsx"] = pivot_file(pivot)
     contents["a/ProductPerformance_2.xlsx"] = workbook({"S": [["Shop", "Visit Id"], ["S", "07"]]})
     contents["a/ProductPerformance_3.xlsx"] = workbook({"S": SUMMARY})
     files = files_table(spark, contents)
@@ -195,7 +196,9 @@ def test_one_report_over_all_folders_takes_rows_in_order_of_folder(spark, tmp_pa
         orders=[order(9, 10, rep="First", zone_name="W"), order(10, 1, rep="First", zone_name="E")],
         roster=[dict(joined_on="07-May-2025")],
     )
-    contents |= drop_folder(later, orders=[order(9, 5, rep="B")], productivity=[dict(present_days=2)])
+    contents |= drop_folder(
+        later, orders=[order(9, 5, rep="B")], productivity=[dict(present_days=2)]
+    )
     contents["a/ProductPerformance.xlsx"] = export_file(
         layouts.PERFORMANCE, [dict(visit_id=9, shop="S", net=4)], layout=layouts.VISIT_LINES
     )
@@ -211,8 +214,8 @@ def test_one_report_over_all_folders_takes_rows_in_order_of_folder(spark, tmp_pa
 
 
 def test_a_preferred_master_is_read_in_place_of_the_first(spark, tmp_path):
-    newer = export_file(layouts.ROUTE_MASTER, [dict(beat="newer")])
-    write_files(tmp_path, drop_folder("drop", beats=[dict(beat="first")]) | {"drop/z_Beats.csv": newer})
+    newer = {"drop/z_Beats.csv": export_file(layouts.ROUTE_MASTER, [dict(beat="newer")])}
+    write_files(tmp_path, drop_folder("drop", beats=[dict(beat="first")]) | newer)
     landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "out", preferred=["z_Beats.csv"])
     assert table(Tables.read(spark, tmp_path / "out").beats, "beat") == [("newer",)]
     with pytest.raises(MissingInputError, match="Beats.csv is not among"):

@@ -24,10 +24,11 @@ def area(name, *summaries):
 
 def test_every_summary_is_checked_cell_by_cell_and_ok_needs_both_sides(spark):
     first = [["Totals"], HEADERS, [10.4, "GT", "Tea"], [3, "MT", "Tea"], [0, "MT", "Soap"]]
-    second = [HEADERS, [999, "GT", "Tea"], [2, "GT", "Soap"], [4, "GT", "Soap"], ["-", "GT", "Salt"]]
+    second = [HEADERS, [999, "GT", "Tea"], [2, "GT", "Soap"], [4, "GT", "Soap"]]
+    second += [["-", "GT", "Salt"]]
     files = files_table(spark, area("a", first, second) | area("no summary"))
-    checked = file_audits.reconcile_channel_summary(files)
-    assert [(path[-6], *cell) for path, *cell in table(checked.drop("folder", "problem", "diff"))] == [
+    checked = file_audits.reconcile_channel_summary(files).drop("folder", "problem", "diff")
+    assert [(path[-6], *cell) for path, *cell in table(checked)] == [
         ("1", "GT", "Salt", None, 0, "not_in_summary"),
         ("1", "GT", "Soap", None, 6, "not_in_summary"),
         ("1", "GT", "Tea", Decimal("10.4"), 10, "ok"),
@@ -76,7 +77,8 @@ def test_passed_over_masters_are_compared_after_cleaning(spark):
         return export_file(layouts.OUTLET_MASTER, [dict(zip(columns, r)) for r in rows], without)
 
     chosen = master((1, "W"), (2, None), (3, "W", "GT", "T"), (4, "W"), (None, "W"))
-    other = master((1, " W "), (1, "E"), (2, "Unmapped"), (3, "w", "GT"), ("04",), without=["territory"])
+    amended = [(1, " W "), (1, "E"), (2, "Unmapped"), (3, "w", "GT"), ("04",)]
+    other = master(*amended, without=["territory"])
     versions = {
         "a/{}1": chosen,
         "a/{}2": other,

@@ -50,7 +50,8 @@ def test_every_section_and_its_line_in_the_contents_match_the_sql(published, awk
 
 def test_the_document_nests_the_sections_in_display_order(published, awkward):
     document = document_of(published)
-    assert nested(published.document()) == json.loads("".join(published.document_text())) == document
+    assert nested(published.document()) == document
+    assert json.loads("".join(published.document_text())) == document
     assert list(document) == [
         "kpis", "monthly", "arc", "people", "users", "nosale", "outlets", "category", "quality",
         "assortment", "hierarchy", "distributors", "rfm",

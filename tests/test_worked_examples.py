@@ -169,7 +169,11 @@ def test_divisions_of_equal_sales_are_ranked_by_name(answer):
 
 @pytest.mark.parametrize(
     ("counts", "expected"),
-    [([5, *[1] * 27, 0, -3], (28, 32, 43.8, 90.6)), ([2, 1], (2, 3, 100, 100)), ([0], (0, 0, 0, 0))],
+    [
+        ([5, *[1] * 27, 0, -3], (28, 32, 43.8, 90.6)),
+        ([2, 1], (2, 3, 100, 100)),
+        ([0], (0, 0, 0, 0)),
+    ],
 )
 def test_concentration_counts_only_distributed_products(answer, counts, expected):
     pivot = [dict(rep="R", product=f"P{n}", may_upc=upc) for n, upc in enumerate(counts)]
@@ -181,7 +185,10 @@ def test_the_filter_cube_counts_an_outlet_once_in_every_cell(answer):
     pivot = [dict(manager="M", rep="R")]
     by_manager = [("", 2, 1, 50, 5, 1), ("M", 1, 1, 100, 6, 1), ("Unmapped", 1, 0, 0, -1, 1)]
     assert answer(assortment.filter_cube, order_lines=lines, upc_pivot=pivot) == [
-        (zone, month, *figures) for zone in ("", "W") for month in ("", "April") for figures in by_manager
+        (zone, month, *figures)
+        for zone in ("", "W")
+        for month in ("", "April")
+        for figures in by_manager
     ]
 
 
@@ -235,7 +242,8 @@ def test_a_distributors_best_product_goes_by_summed_sales_and_then_by_name(answe
 
 def test_the_sixtieth_route_is_decided_by_its_distributor(answer):
     lines = [dict(beat=f"B{n:02}", distributor="D", net=1) for n in range(59)]
-    lines += rows("beat distributor net shop visit_id", ("B58", "C", 1), *(("Z", None, 1, s, 7) for s in "ST"))
+    lines += [dict(beat="B58", distributor="C", net=1)]
+    lines += [dict(beat="Z", net=1, shop=shop, visit_id=7) for shop in "ST"]
     assert answer(distributors.beat_performance, visit_lines=lines) == [
         *((f"B{n:02}", "D", n + 2, 1, 1, 0, 1) for n in range(58)),
         ("B58", "C", 60, 1, 1, 0, 1),
@@ -292,8 +300,8 @@ def test_a_reps_month_agrees_up_to_exactly_one_point(answer):
 
 
 def test_a_shop_that_buys_twice_in_a_month_is_one_unique_call(answer):
-    bought = [("S", "1/4/2025", 1), ("S", "2/4/2024", 1), ("T", "3/4/2025", 0), ("S", "1/5/2025", 1)]
-    lines = rows("shop visit_date net", *bought, ("S", "1/3/2025", 1), ("U", None, 1))
+    bought = [("S", day, 1) for day in ("1/4/2025", "2/4/2024", "1/5/2025", "1/3/2025")]
+    lines = rows("shop visit_date net", *bought, ("T", "3/4/2025", 0), ("U", None, 1))
     found = answer(
         quality.reconcile_upc,
         visit_lines=[dict(rep="R", product="P", **line) for line in lines],
@@ -312,7 +320,8 @@ def test_a_month_at_exactly_seven_tenths_is_complete(answer):
         ("June", 2, 28, 14, False, "current"),
         ("May", 1, 13.5, 13.5, True, None),
     ]
-    alone = answer(activity.partial_months, "is_partial", "trend_role", productivity=productivity[:1])
+    april = productivity[:1]
+    alone = answer(activity.partial_months, "is_partial", "trend_role", productivity=april)
     assert alone == [(False, None), *[(True, None)] * 4]
 
 
