@@ -25,8 +25,8 @@ from beatledger.llm.corpus import PerWorker, texts_of
 
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE r'\p{L}'"
-# Such short phrases mean that a text has no letters, or mostly ones strange to every language. A low
-# score is no reason to reject: it marks a short text, or one between two known languages.
+# Such short phrases mean that a text has no letters, or mostly ones strange to every language.
+# A low score is no reason to reject: it marks a short text, or one between two known languages.
 REJECTED = "phrase_length < 1.5"
 
 # The model learns from at most so many documents and characters per language, and so many in all.
