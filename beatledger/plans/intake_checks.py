@@ -4,17 +4,23 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from beatledger.operators.quality import files_without_month
+from beatledger.operators.quality import export_overlap, files_without_month
+from beatledger.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
 NAMED_IN_LOG = 10
 
 
-def warn_of_overlap(overlap: DataFrame) -> None:
-    """Log how many order numbers ``export_overlap`` found in more than one export file."""
+def warn_of_overlap(order_lines: DataFrame, keep: bool = False) -> DataFrame:
+    """Log how many order numbers are in more than one export file, and return them.
+
+    Counting them takes one pass. With ``keep``, they are first computed in full for later reading.
+    """
+    overlap = checkpointed(export_overlap(order_lines)) if keep else export_overlap(order_lines)
     if count := overlap.count():
         log.warning("%d order numbers are in more than one export file and count twice", count)
+    return overlap
 
 
 def warn_of_files_without_month(productivity: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from beatledger.plans.intake_checks import warn_of_overlap
 from beatledger.plans.tables import Tables
 from beatledger.sources import layouts
 from beatledger.sources.cleaning import PRODUCTIVITY_COUNTS, conform, unwrapped
-from beatledger.workspace import checkpointed
 
 # Every column that a loader parses, but for the pivot's months, and how its table is prepared.
 _TYPED_CELLS = (
@@ -36,9 +35,7 @@ def data_quality(spark: SparkSession, source: str) -> DataFrame:
 
 def export_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Order numbers that are in more than one export file; their count is logged as a warning."""
-    overlap = checkpointed(quality.export_overlap(Tables.read(spark, source).order_lines))
-    warn_of_overlap(overlap)
-    return overlap
+    return warn_of_overlap(Tables.read(spark, source).order_lines, keep=True)
 
 
 def export_scope(spark: SparkSession, source: str) -> DataFrame:
