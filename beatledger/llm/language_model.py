@@ -36,7 +36,15 @@ from beatledger.llm.arrays import (
     sums_by,
 )
 from beatledger.llm.corpus import PerWorker, identified, text_bytes
-from beatledger.llm.parcels import PARCELS, document_bucket, pack, senders, unpack
+from beatledger.llm.parcels import (
+    PARCEL_COLUMNS,
+    PARCELS,
+    delivered,
+    document_bucket,
+    pack,
+    senders,
+    unpack,
+)
 from beatledger.llm.restaurants import PitmanYor
 from beatledger.llm.scratch import ScratchTable, stored
 from beatledger.llm.words import BYTES_PER_WORD, fingerprint_words
@@ -117,7 +125,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sent_by(parcels: pa.Table, sender: int) -> pa.Table:
-    return parcels.filter(parcels["sender"].to_numpy() == sender)
+    return parcels.select(PARCEL_COLUMNS).filter(parcels["sender"].to_numpy() == sender)
 
 
 class _Cell:
@@ -249,7 +257,7 @@ def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
             rows = rows.append_column(name, pa.array([counts.sum(), 0]))
         return rows
 
-    dealt = texts.mapInArrow(count, PARCELS).groupBy("address")
+    dealt = delivered(texts.mapInArrow(count, PARCELS), layout.cells)
     return dealt.applyInArrow(add_up, f"{PARCELS}, load BIGINT, once BIGINT, twice BIGINT")
 
 
@@ -293,7 +301,12 @@ class _Fit(NamedTuple):
 
 
 def _run_round(
-    pairs: DataFrame, fit: _Fit | None, shards: int, process: PerWorker, sampler: Sampler, turn: int
+    pairs: DataFrame,
+    fit: _Fit | None,
+    layout: _Layout,
+    process: PerWorker,
+    sampler: Sampler,
+    turn: int,
 ) -> _Fit:
     """Sweep and pool once. Without an earlier fit, each dish gets one table to start from.
 
@@ -303,7 +316,7 @@ def _run_round(
     before = fit and fit.totals
 
     def sweep(parcels: pa.Table) -> pa.Table:
-        address, cell = parcels["address"][0].as_py(), _Cell(parcels, shards)
+        address, cell = parcels["address"][0].as_py(), _Cell(parcels, layout.shards)
         if before is not None:
             random = np.random.default_rng([sampler.seed, turn, 0, address])
             cell.sweep(process.get(), before, sampler, random)
@@ -313,8 +326,8 @@ def _run_round(
         random = np.random.default_rng([sampler.seed, turn, 1, parcels["address"][0].as_py()])
         return _pool(parcels, process.get(), before, random)
 
-    cells = (fit.with_pairs(pairs) if fit else pairs).groupBy("address")
-    reports = cells.applyInArrow(sweep, PARCELS).groupBy("address")
+    cells = delivered(fit.with_pairs(pairs) if fit else pairs, layout.cells)
+    reports = delivered(cells.applyInArrow(sweep, PARCELS), layout.shards)
     answers = ScratchTable(reports.applyInArrow(pool, f"{PARCELS}, totals ARRAY<BIGINT>"), "tables")
     if fit:
         fit.answers.discard()
@@ -327,7 +340,7 @@ def _score_cell(
     parcels: pa.Table, layout: _Layout, process: PitmanYor, totals: _Totals
 ) -> pa.Table:
     """What the tokens that were sent to a cell add to their documents' sums."""
-    tokens = _sent_by(parcels, _TOKENS).drop_columns("lane")
+    tokens = _sent_by(parcels, _TOKENS)
     if not len(tokens):
         return tokens
     cell, (doc_ids, contexts, dishes) = _Cell(parcels, layout.shards), unpack(tokens)
@@ -386,9 +399,11 @@ def _score_wave(
         .join(F.broadcast(texts.sparkSession.createDataFrame(crowded)), "address", "left")
         .selectExpr("* EXCEPT (lanes)", "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane")
     )
-    met = texts.mapInArrow(send, f"{PARCELS}, lane BIGINT").union(copies).groupBy("address", "lane")
+    met = texts.mapInArrow(send, f"{PARCELS}, lane BIGINT").union(copies)
+    met = delivered(met.selectExpr("*", "address + lane AS turn"), len(wave), "turn", "address")
+    added = delivered(met.applyInArrow(score, PARCELS), layout.shards)
     schema = ", ".join(f"{name} BIGINT" for name in ("doc_id", *_SUMS))
-    return met.applyInArrow(score, PARCELS).groupBy("address").applyInArrow(add_up, schema)
+    return added.applyInArrow(add_up, schema)
 
 
 def score_documents(
@@ -425,7 +440,7 @@ def score_documents(
     fit = None
     for turn in range(sampler.rounds + 1):
         settings = sampler if turn == sampler.rounds else replace(sampler, samples=1)
-        fit = _run_round(pairs, fit, layout.shards, process, settings, turn)
+        fit = _run_round(pairs, fit, layout, process, settings, turn)
 
     loads = cells.rows.selectExpr("address", f"load DIV {cell_tokens} AS lanes")
     crowded = loads.where("lanes > 1").orderBy(F.desc("lanes")).limit(_CROWDED_CELLS).toArrow()

@@ -7,10 +7,14 @@ those rows by address. ``sender`` says where a reply should go.
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from beatledger.llm.arrays import binaries, bucket_of, bytes_of, offsets_of, runs, stable_order
 
 PARCELS = "address BIGINT, sender BIGINT, records BIGINT, content BINARY"
+PARCEL_COLUMNS = [column.split()[0] for column in PARCELS.split(",")]
+
+_ADDRESSES_PER_TASK = 4
 
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +90,19 @@ def senders(parcels: pa.Table) -> np.ndarray:
     return np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())
 
 
+def delivered(parcels: DataFrame, addresses: int, *keys: str) -> GroupedData:
+    """Group parcels by their address, or by some ``keys`` of which the first is dealt out.
+
+    Consecutive values go round the tasks in turn, which hashing would load unevenly. A task gets a
+    few of the ``addresses``, however large the corpus is.
+    """
+    keys = keys or ("address",)
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-addresses // _ADDRESSES_PER_TASK), min(addresses, cores))
+    dealt = parcels.selectExpr("*", f"int({keys[0]} % {tasks}) AS task")
+    return dealt.repartitionById(tasks, "task").groupBy("task", *keys)
+
+
 def document_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
     """An address per document. A few neighbouring ids stay together, so their differences pack."""
     return bucket_of(doc_ids >> 3, buckets)

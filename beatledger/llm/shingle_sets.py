@@ -27,7 +27,7 @@ from beatledger.llm.arrays import (
     sums_by,
 )
 from beatledger.llm.corpus import bucket_count, text_bytes
-from beatledger.llm.parcels import PARCELS, document_bucket, pack, unpack
+from beatledger.llm.parcels import PARCELS, delivered, document_bucket, pack, unpack
 from beatledger.llm.words import BYTES_PER_WORD, fingerprint_words
 
 # At most so many very common shingles are spread over all buckets. Any more are counted as usual.
@@ -163,5 +163,5 @@ def ordered_sets(
         return _assemble(parcels, threshold)
 
     dealt = texts.mapInArrow(deal, PARCELS)
-    named = dealt.groupBy("address").applyInArrow(name_tokens, PARCELS)
-    return named.groupBy("address").applyInArrow(assemble, _SETS)
+    named = delivered(dealt, buckets).applyInArrow(name_tokens, PARCELS)
+    return delivered(named, buckets).applyInArrow(assemble, _SETS)
