@@ -1,24 +1,31 @@
 """Intermediate tables in the cluster's shared folder, which outlive the loss of an executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatledger.llm.arrays import BLOCK_BYTES
 from beatledger.workspace import new_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Free the shuffle files when the table is complete, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work block by block, so a larger batch would only sit in memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES),
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 class ScratchTable:
@@ -27,7 +34,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, purpose: str):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, purpose)
-        with _releasing_shuffles(self._spark):
+        with _settings(self._spark, _WHILE_WRITING):
             rows.write.parquet(self._folder, mode="errorifexists", compression="zstd")
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
