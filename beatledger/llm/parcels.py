@@ -14,7 +14,7 @@ from beatledger.llm.arrays import binaries, bucket_of, bytes_of, offsets_of, run
 PARCELS = "address BIGINT, sender BIGINT, records BIGINT, content BINARY"
 PARCEL_COLUMNS = [column.split()[0] for column in PARCELS.split(",")]
 
-_ADDRESSES_PER_TASK = 4
+_ADDRESSES_PER_TASK = 8
 
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
