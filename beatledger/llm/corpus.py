@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a ``text`` that is valid UTF-8 and never null."""
-    text = "make_valid_utf8(coalesce(string(text), '')) AS text"
+    text = "coalesce(make_valid_utf8(string(text)), '') AS text"
     return docs.selectExpr("bigint(doc_id) AS doc_id", text)
 
 
