@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from beatledger.functions.expressions import named
-from beatledger.operators.relational import lookup, stack
+from beatledger.operators.relational import lookup, salted_join, stack
 from beatledger.workspace import staged
 
 
@@ -71,10 +71,14 @@ def outlet_identity_groups(visit_lines: DataFrame, order_lines: DataFrame) -> Da
     anchors = links.groupBy("shop").agg(*named(low="min(outlet_id)"))
     edges = lookup(links, anchors, "shop").where("outlet_id != low")
     roots = smallest_connected(staged(edges.selectExpr("outlet_id AS high", "low"), "edges"))
-    members = lookup(links, roots.selectExpr("high AS outlet_id", "low"), "outlet_id").select(
+    roots = roots.selectExpr("high AS outlet_id", "low")
+    members = salted_join(links, roots, "outlet_id", spread_by="shop", how="left").select(
         "shop", "outlet_id", *named(group_id="coalesce(low, outlet_id)")
     )
+    members = staged(members, "members")
     sizes = members.groupBy("group_id").agg(
         *named(group_shops="count(DISTINCT shop)", group_outlets="count(DISTINCT outlet_id)")
     )
-    return lookup(members.select("shop", "group_id").distinct(), sizes, "group_id")
+    shops = members.select("shop", "group_id").distinct()
+    sized = salted_join(shops, sizes, "group_id", spread_by="shop")
+    return sized.select("shop", *sizes.columns)

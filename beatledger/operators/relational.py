@@ -70,7 +70,9 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join rows to one row per key in even tasks, though one key may have most of the rows.
 
     The rows are salted by the column ``spread_by``. A key's row is copied once for each salt that
@@ -79,7 +81,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -
     salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
     copies = salted.select(key, "_salt").distinct().join(per_key, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def flagged(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
