@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from beatledger.llm.arrays import binaries, blocks, bytes_of, lists, offsets_of
@@ -180,5 +181,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
             decoded = codec.get().decode(block["ids"])
             yield pa.record_batch({"doc_id": block["doc_id"], "decoded": decoded})
 
-    ids = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
+    ids = encoded.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("ids", F.lit(b"")).alias("ids")
+    )
     return ids.mapInArrow(decode_blocks, "doc_id BIGINT, decoded STRING")

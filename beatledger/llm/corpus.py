@@ -17,20 +17,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.operators import relational
-
 # The most ids that are broadcast to spare the texts a shuffle. Beyond it, both sides are shuffled.
 BROADCAST_IDS = 1_000_000
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
-
-
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a ``text`` that is valid UTF-8 and never null."""
-    text = "coalesce(make_valid_utf8(string(text)), '') AS text"
-    return docs.selectExpr("bigint(doc_id) AS doc_id", text)
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -39,50 +33,40 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     Of rows that share an id, the one with the greatest content stays, so a null yields to a value.
     Only the ids are shuffled to find them.
     """
-    rows = rows.where(f"{key} IS NOT NULL")
-    repeated = rows.select(key).groupBy(key).count().where("count > 1").select(key)
+    rows = rows.where(F.col(key).isNotNull())
+    repeated = rows.select(key).groupBy(key).count().where(F.col("count") > 1).select(key)
     count = repeated.count()
     if not count:
         return rows
-    repeated = _hinted(repeated, count)
-    whole = rows.join(repeated, key, "left_semi").selectExpr("struct(*) AS whole")
-    chosen = whole.groupBy(f"whole.{key}").agg(
-        F.expr(f"max_by(whole, struct(whole.{content}, to_json(whole))) AS whole")
-    )
+    if count <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    whole = rows.join(repeated, key, "left_semi").select(F.struct("*").alias("whole"))
+    precedence = F.struct(f"whole.{content}", F.to_json("whole"))
+    chosen = whole.groupBy(f"whole.{key}").agg(F.max_by("whole", precedence).alias("whole"))
     return rows.limit(0).unionByName(
         rows.join(repeated, key, "left_anti").unionByName(chosen.select("whole.*"))
     )
 
 
-def _hinted(ids: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
-
-
 def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents whose ``doc_id`` is listed, and the others, both with unchanged columns."""
-    ids = _hinted(listed.select("doc_id"), listed.count()).alias("listed")
-    same = F.expr("docs.doc_id = listed.doc_id")
+    ids = listed.select("doc_id").alias("listed")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    same = F.col("docs.doc_id") == F.col("listed.doc_id")
     docs = docs.alias("docs")
     return docs.join(ids, same, "left_semi"), docs.join(ids, same, "left_anti")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def bucket_count(rows: DataFrame, records: int, per_bucket: int) -> int:
     """Enough buckets that each holds about ``per_bucket`` records at most, and no task idles."""
-    return max(-(-records // per_bucket), min(shuffle_partitions(rows), records // 1024 + 1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(-(-records // per_bucket), min(partitions, records // 1024 + 1))
 
 
 def text_bytes(texts: DataFrame) -> int:
     """The size of all texts, counting each one's end as a byte."""
-    return texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 0)").first()[0]
-
-
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Join rows about documents to one row per key, though one key may hold most of them."""
-    return relational.salted_join(rows, per_key, key, spread_by="doc_id")
+    return texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 0
 
 
 class PerWorker:

@@ -18,23 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import literal, named
-from beatledger.llm.corpus import (
-    bucket_count,
-    identified,
-    read_table,
-    salted_join,
-    split_by_ids,
-    texts_of,
-)
+from beatledger.llm.corpus import bucket_count, identified, split_by_ids, texts_of
 from beatledger.llm.fuse_filter import FuseFilter, build_filter
-from beatledger.llm.scratch import stored
+from beatledger.llm.scratch import ScratchTable
+from beatledger.operators.relational import salted_join
 
 KEYS_PER_FILTER = 500_000
 
 # Single spaces, by far the most common run, need no replacing.
 _SPACING = r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]"
-_NORMALISED = f"regexp_replace(text, {literal(_SPACING)}, ' ')"
 _FILTERS = "shard BIGINT, seed BIGINT, segment_length BIGINT, slots BINARY"
 
 
@@ -60,9 +52,9 @@ class Snapshot:
     @classmethod
     def read(cls, folder: str, docs: DataFrame) -> "Snapshot":
         """A written snapshot, given the documents of its batch."""
-        buckets = read_table(docs.sparkSession, folder, "buckets")
-        filters = read_table(docs.sparkSession, folder, "filters")
-        shards = filters.selectExpr("coalesce(max(shards), 1)").first()[0]
+        buckets = docs.sparkSession.read.parquet(f"{folder}/buckets.parquet")
+        filters = docs.sparkSession.read.parquet(f"{folder}/filters.parquet")
+        shards = filters.select(F.coalesce(F.max("shards"), F.lit(1))).first()[0]
         return cls(identified(texts_of(docs)), buckets, filters.drop("shards"), shards)
 
 
@@ -83,9 +75,9 @@ def _screen_shard(groups: pa.Table, filters: pa.Table) -> pa.Table:
 def _freeze(texts: DataFrame, new: DataFrame, keys_per_filter: int) -> Snapshot:
     buckets = new.select("key", "digest", "doc_id")
     shards = bucket_count(buckets, buckets.count(), keys_per_filter)
-    keys = buckets.selectExpr(f"pmod(key, {shards}) AS shard", "key")
+    keys = buckets.select(F.pmod("key", shards).alias("shard"), "key")
     filters = keys.groupBy("shard").applyInArrow(_build_shard, _FILTERS)
-    return Snapshot(texts, buckets, stored(filters, "fuse-filters"), shards)
+    return Snapshot(texts, buckets, ScratchTable(filters, "fuse-filters").rows, shards)
 
 
 def _positives(groups: DataFrame, snapshot: Snapshot, keys_per_filter: int) -> DataFrame:
@@ -94,12 +86,16 @@ def _positives(groups: DataFrame, snapshot: Snapshot, keys_per_filter: int) -> D
     A batch much larger than the snapshot is split into lanes, each with a copy of its filter.
     """
     lanes = -(-bucket_count(groups, groups.count(), keys_per_filter) // snapshot.shards)
-    incoming = groups.selectExpr(
-        f"pmod(key, {snapshot.shards}) AS shard",
-        f"pmod(xxhash64(doc_id), {lanes}) AS lane",
-        *("key", "digest", "doc_id"),
+    incoming = groups.select(
+        F.pmod("key", snapshot.shards).alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), lanes).alias("lane"),
+        "key",
+        "digest",
+        "doc_id",
+    )
+    filters = snapshot.filters.withColumn(
+        "lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
     )
-    filters = snapshot.filters.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
     paired = incoming.groupBy("shard", "lane").cogroup(filters.groupBy("shard", "lane"))
     return paired.applyInArrow(_screen_shard, "key BIGINT, digest BINARY, doc_id BIGINT")
 
@@ -108,13 +104,16 @@ def _confirmed(texts: DataFrame, positives: DataFrame, snapshot: Snapshot) -> Da
     """``(doc_id, earlier_id)`` for the positives whose text really stands in the snapshot."""
     earlier = snapshot.buckets.withColumnRenamed("doc_id", "earlier_id")
     pairs = positives.join(earlier, ["key", "digest"]).select("doc_id", "earlier_id")
-    pairs = stored(pairs, "digest-matches")
+    pairs = ScratchTable(pairs, "digest-matches").rows
+    spaced = F.regexp_replace("text", _SPACING, " ")
     new, _ = split_by_ids(texts, pairs)
-    old, _ = split_by_ids(snapshot.docs, pairs.selectExpr("earlier_id AS doc_id"))
+    old, _ = split_by_ids(snapshot.docs, pairs.select(F.col("earlier_id").alias("doc_id")))
     return (
-        pairs.join(new.select("doc_id", *named(new_text=_NORMALISED)), "doc_id")
-        .join(old.select(*named(earlier_id="doc_id", old_text=_NORMALISED)), "earlier_id")
-        .where("binary(new_text) = binary(old_text)")
+        pairs.join(new.select("doc_id", spaced.alias("new_text")), "doc_id")
+        .join(
+            old.select(F.col("doc_id").alias("earlier_id"), spaced.alias("old_text")), "earlier_id"
+        )
+        .where(F.col("new_text").cast("binary") == F.col("old_text").cast("binary"))
         .select("doc_id", "earlier_id")
     )
 
@@ -128,31 +127,37 @@ def admit(
     is already known keeps its earlier document; otherwise the batch's smallest id stays.
     """
     texts = identified(texts_of(batch))
-    digests = texts.select("doc_id", *named(digest=f"unhex(sha2({_NORMALISED}, 256))"))
-    digests = stored(digests, "digests")
-    groups = digests.groupBy("digest").agg(*named(doc_id="min(doc_id)", key="xxhash64(digest)"))
-    groups = stored(groups, "digest-groups")
+    spaced = F.regexp_replace("text", _SPACING, " ")
+    digests = texts.select("doc_id", F.unhex(F.sha2(spaced, 256)).alias("digest"))
+    digests = ScratchTable(digests, "digests").rows
+    groups = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.xxhash64("digest").alias("key")
+    )
+    groups = ScratchTable(groups, "digest-groups").rows
     found = [
         _confirmed(texts, _positives(groups, snapshot, keys_per_filter), snapshot)
         for snapshot in snapshots
     ]
     if found:
         known = reduce(DataFrame.union, found).groupBy("doc_id")
-        known = known.agg(*named(earlier_id="min(earlier_id)"))
-        groups = stored(groups.join(known, "doc_id", "left"), "screened-groups")
+        known = known.agg(F.min("earlier_id").alias("earlier_id"))
+        groups = ScratchTable(groups.join(known, "doc_id", "left"), "screened-groups").rows
     else:
-        groups = groups.withColumn("earlier_id", F.expr("bigint(NULL)"))
-    keepers = groups.selectExpr("digest", "coalesce(earlier_id, doc_id) AS keep_id")
-    decisions = salted_join(digests, keepers, "digest").select("doc_id", "keep_id", "digest")
-    return decisions, _freeze(texts, groups.where("earlier_id IS NULL"), keys_per_filter)
+        groups = groups.withColumn("earlier_id", F.lit(None).cast("long"))
+    keepers = groups.select("digest", F.coalesce("earlier_id", "doc_id").alias("keep_id"))
+    decisions = salted_join(digests, keepers, "digest", spread_by="doc_id").select(
+        "doc_id", "keep_id", "digest"
+    )
+    return decisions, _freeze(texts, groups.where(F.col("earlier_id").isNull()), keys_per_filter)
 
 
 def _in_id_order(texts: DataFrame, batches: int) -> Iterator[DataFrame]:
     """About equal batches of ascending ids. Where they are cut changes no result."""
     shares = [number / batches for number in range(batches)]
     cuts = sorted({int(cut) for cut in texts.approxQuantile("doc_id", shares, 0.01)[1:]})
-    for low, high in pairwise([-(2**63) - 1, *cuts, 2**63]):
-        yield texts.where(f"doc_id > {low} AND doc_id <= {high}")
+    for low, high in pairwise([None, *cuts, None]):
+        batch = texts if low is None else texts.where(F.col("doc_id") > low)
+        yield batch if high is None else batch.where(F.col("doc_id") <= high)
 
 
 def deduplicate(
@@ -169,8 +174,12 @@ def deduplicate(
         decisions, snapshot = admit(batch, snapshots, keys_per_filter)
         decided.append(decisions)
         snapshots.append(snapshot)
-    decisions = stored(reduce(DataFrame.union, decided), "copies")
-    sizes = decisions.groupBy("keep_id").agg(*named(group_size="count(*)"))
-    return salted_join(decisions, sizes, "keep_id").selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest"
+    decisions = ScratchTable(reduce(DataFrame.union, decided), "copies").rows
+    sizes = decisions.groupBy("keep_id").agg(F.count("*").alias("group_size"))
+    return salted_join(decisions, sizes, "keep_id", spread_by="doc_id").select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "digest",
     )

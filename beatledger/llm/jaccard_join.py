@@ -21,14 +21,15 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.llm.arrays import offsets_of
-from beatledger.llm.corpus import identified, salted_join, texts_of
+from beatledger.llm.corpus import identified, texts_of
 from beatledger.llm.prefix_tree import OrderedSet, join_sets
-from beatledger.llm.scratch import stored
+from beatledger.llm.scratch import ScratchTable
 from beatledger.llm.shingle_sets import ordered_sets
 from beatledger.operators.identity import smallest_connected
+from beatledger.operators.relational import salted_join
 
 WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.75
@@ -64,30 +65,35 @@ def _links(roles: DataFrame, sets: DataFrame, threshold: Fraction, tile_tokens:
 
     ``roles`` has ``(host, doc_id, label, probes, load)``.
     """
-    roles = stored(roles, "roles")
+    roles = ScratchTable(roles, "roles").rows
+    probes, load = F.col("probes"), F.col("load")
+    stored_load = F.sum(F.when(probes, 0).otherwise(load))
+    probe_load = F.sum(F.when(probes, load).otherwise(0))
     tiles = roles.groupBy("host").agg(
-        *named(
-            stored_tiles=f"sum(IF(probes, 0, load)) DIV {tile_tokens} + 1",
-            probe_tiles=f"sum(IF(probes, load, 0)) DIV {tile_tokens} + 1",
-            two_sided="bool_or(probes) AND NOT bool_and(probes)",
-        )
+        (F.floor(stored_load / tile_tokens) + 1).alias("stored_tiles"),
+        (F.floor(probe_load / tile_tokens) + 1).alias("probe_tiles"),
+        (F.bool_or(probes) & ~F.bool_and(probes)).alias("two_sided"),
     )
+
+    # A set lies in one tile of its own side, and is copied to meet every tile of the other.
+    own_tiles = F.when(probes, F.col("probe_tiles")).otherwise(F.col("stored_tiles"))
+    other_tiles = F.when(probes, F.col("stored_tiles")).otherwise(F.col("probe_tiles"))
     copies = (
-        salted_join(roles, tiles.where("two_sided"), "host")
-        .join(sets.where("size(tokens) > 0").drop("prefix"), "doc_id")
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(doc_id, host), IF(probes, probe_tiles, stored_tiles)) AS own",
-            "explode(sequence(0L, IF(probes, stored_tiles, probe_tiles) - 1)) AS other",
-        )
+        salted_join(roles, tiles.where(F.col("two_sided")), "host", spread_by="doc_id")
+        .join(sets.where(F.size("tokens") > 0).drop("prefix"), "doc_id")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id", "host"), own_tiles))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), other_tiles - 1)))
         .select(
-            *("host", "probes", *OrderedSet._fields),
-            *named(stored_tile="IF(probes, other, own)", probe_tile="IF(probes, own, other)"),
+            "host",
+            "probes",
+            *OrderedSet._fields,
+            F.when(probes, F.col("other")).otherwise(F.col("own")).alias("stored_tile"),
+            F.when(probes, F.col("own")).otherwise(F.col("other")).alias("probe_tile"),
         )
     )
     tiled = copies.repartition(*_TILE).sortWithinPartitions(*_TILE)
     edges = tiled.mapInArrow(partial(_join_tiles, threshold=threshold), "high BIGINT, low BIGINT")
-    return stored(edges, "links")
+    return ScratchTable(edges, "links").rows
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -98,36 +104,42 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     cost, gain = threshold.numerator, threshold.numerator + threshold.denominator
     postings = (
-        sets.selectExpr("doc_id", "size", f"size(tokens) + {_SET_OVERHEAD} AS load", "prefix")
-        .selectExpr("doc_id", "size", "load", "inline(prefix)")
-        .select("*", *named(credit=f"({gain} * remaining - {cost} * size) DIV {cost}"))
+        sets.select("doc_id", "size", (F.size("tokens") + _SET_OVERHEAD).alias("load"), "prefix")
+        .select("doc_id", "size", "load", F.inline("prefix"))
+        .withColumn("credit", F.floor((gain * F.col("remaining") - cost * F.col("size")) / cost))
         .drop("remaining")
     )
     tokens = postings.groupBy("token").agg(
-        *named(
-            holders="count(*)",
-            smallest="min(size)",
-            centre="min(struct(-credit AS debit, doc_id, size))",
-        )
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        F.min(F.struct((-F.col("credit")).alias("debit"), "doc_id", "size")).alias("centre"),
+    )
+    postings = salted_join(
+        postings, tokens.where(F.col("holders") > 1), "token", spread_by="doc_id"
     )
-    postings = salted_join(postings, tokens.where("holders > 1"), "token")
-    return postings.where("credit >= smallest").drop("holders", "smallest")
+    return postings.where(F.col("credit") >= F.col("smallest")).drop("holders", "smallest")
 
 
 def _around_centres(postings: DataFrame) -> DataFrame:
     followers = (
-        postings.where("centre.doc_id != doc_id AND centre.size <= credit")
+        postings.where(
+            (F.col("centre.doc_id") != F.col("doc_id")) & (F.col("centre.size") <= F.col("credit"))
+        )
         .groupBy("doc_id", "load")
-        .agg(*named(host="min(centre).doc_id"))
+        .agg(F.min("centre")["doc_id"].alias("host"))
     )
     # Each host has one probe, which needs no tiles however large it is.
-    both = "stack(2, doc_id, false, load, host, true, 0) AS (doc_id, probes, load)"
-    return followers.selectExpr("host", both).distinct().selectExpr("*", "doc_id AS label")
+    follower = F.struct("doc_id", F.lit(False).alias("probes"), "load")
+    probe = F.struct(
+        F.col("host").alias("doc_id"), F.lit(True).alias("probes"), F.lit(0).alias("load")
+    )
+    both = F.inline(F.array(follower, probe))
+    return followers.select("host", both).distinct().withColumn("label", F.col("doc_id"))
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     rows = rows.join(roots.withColumnRenamed("high", "doc_id"), "doc_id", "left")
-    return rows.selectExpr("* EXCEPT (low)", "coalesce(low, doc_id) AS label")
+    return rows.withColumn("label", F.coalesce("low", "doc_id")).drop("low")
 
 
 def _between_components(postings: DataFrame) -> DataFrame:
@@ -140,21 +152,34 @@ def _between_components(postings: DataFrame) -> DataFrame:
         postings.groupBy("token", "label")
         .count()
         .groupBy("token")
-        .agg(*named(components="count(*)", host="min(struct(-count, label)).label"))
-        .where("components > 1")
+        .agg(
+            F.count("*").alias("components"),
+            F.min(F.struct(-F.col("count"), "label"))["label"].alias("host"),
+        )
+        .where(F.col("components") > 1)
     )
-    parts = """stack(4,
-        1, false, true,
-        1, true, label != host AND strong,
-        2, false, label = host AND strong,
-        2, true, label != host AND NOT strong) AS (meeting, probes, takes_part)"""
+    guest, strong = F.col("label") != F.col("host"), F.col("strong")
+    seats = [
+        (1, False, F.lit(True)),
+        (1, True, guest & strong),
+        (2, False, ~guest & strong),
+        (2, True, guest & ~strong),
+    ]
+    parts = [
+        F.struct(
+            F.lit(meeting).alias("meeting"),
+            F.lit(probes).alias("probes"),
+            takes_part.alias("takes_part"),
+        )
+        for meeting, probes, takes_part in seats
+    ]
     return (
-        salted_join(postings, hosts, "token")
+        salted_join(postings, hosts, "token", spread_by="doc_id")
         .groupBy("host", "doc_id", "label", "load")
-        .agg(*named(strong="bool_or(credit >= size)"))
-        .selectExpr("*", parts)
-        .where("takes_part")
-        .selectExpr("struct(host, meeting) AS host", "doc_id", "label", "probes", "load")
+        .agg(F.bool_or(F.col("credit") >= F.col("size")).alias("strong"))
+        .select("*", F.inline(F.array(*parts)))
+        .where(F.col("takes_part"))
+        .select(F.struct("host", "meeting").alias("host"), "doc_id", "label", "probes", "load")
     )
 
 
@@ -177,15 +202,16 @@ def similar_groups(
     if not 0 < ratio <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = identified(texts_of(docs))
-    sets = stored(ordered_sets(texts, words_per_shingle, ratio, bucket_shingles), "shingle-sets")
-    postings = stored(_postings(sets, ratio), "prefixes")
+    sets = ordered_sets(texts, words_per_shingle, ratio, bucket_shingles)
+    sets = ScratchTable(sets, "shingle-sets").rows
+    postings = ScratchTable(_postings(sets, ratio), "prefixes").rows
 
     # With a single probe, small tiles cost no extra copies of the stored sets.
     edges = _links(_around_centres(postings), sets, ratio, max(1, tile_tokens // 16))
     roots = smallest_connected(edges)
-    postings = stored(_labelled(postings.drop("centre"), roots), "labelled-prefixes")
+    postings = ScratchTable(_labelled(postings.drop("centre"), roots), "labelled-prefixes").rows
     edges = _links(_between_components(postings), sets, ratio, tile_tokens)
     if not edges.isEmpty():
         roots = smallest_connected(roots.union(edges))
-    sizes = sets.selectExpr("doc_id", "size AS n_shingles")
+    sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
     return _labelled(sizes, roots).withColumnRenamed("label", "component_id")

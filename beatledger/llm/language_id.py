@@ -16,18 +16,17 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.llm.arrays import blocks, offsets_of, owners, ranges, sums, sums_by
 from beatledger.llm.corpus import PerWorker, texts_of
 
 UNDETERMINED = "und"
-HAS_LETTER = r"text RLIKE r'\p{L}'"
-# Such short phrases mean that a text has no letters, or mostly ones strange to every language.
+LETTER = r"\p{L}"
+# Shorter phrases mean that a text has no letters, or mostly ones strange to every language.
 # A low score is no reason to reject: it marks a short text, or one between two known languages.
-REJECTED = "phrase_length < 1.5"
+MIN_PHRASE_LENGTH = 1.5
 
 # The model learns from at most so many documents and characters per language, and so many in all.
 SAMPLE_DOCS = 512
@@ -78,28 +77,35 @@ def learn_languages(
     nothing.
     """
     labelled = (
-        labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
-        .where(f"lang IS NOT NULL AND {HAS_LETTER}")
-        .withColumn("lot", F.expr("xxhash64(text, lang)"))
+        labelled.select(
+            F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")
+        )
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+        .withColumn("lot", F.xxhash64("text", "lang"))
     )
-    urns = labelled.groupBy("lang", *named(urn=f"pmod(lot, {sample_docs})"))
-    drawn = urns.agg(*named(lot="min(lot)")).orderBy("lot").limit(model_chars // 4).toArrow()
+    urns = labelled.groupBy("lang", F.pmod("lot", sample_docs).alias("urn"))
+    drawn = urns.agg(F.min("lot").alias("lot")).orderBy("lot").limit(model_chars // 4).toArrow()
     if not len(drawn):
         return {}
     share = max(1, min(sample_chars, model_chars // len(drawn["lang"].unique())))
     lots = labelled.sparkSession.createDataFrame(drawn.select(["lot"]))
     texts = labelled.join(F.broadcast(lots), "lot", "left_semi").distinct()
-    cut = f"regexp_extract_all(text, '(?s).{{1,{_PASSAGE_CHARS}}}', 0)"
-    usable = f"slice(filter({cut}, text -> {HAS_LETTER}), 1, {share // _PASSAGE_CHARS + 1})"
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
+    usable = F.slice(F.filter(cut, lambda text: text.rlike(LETTER)), 1, share // _PASSAGE_CHARS + 1)
     passages = (
-        texts.selectExpr("lang", f"posexplode({usable}) AS (turn, passage)")
+        texts.select("lang", F.posexplode(usable).alias("turn", "passage"))
         .groupBy("lang", "passage")
-        .agg(*named(turn="min(turn)"))
+        .agg(F.min("turn").alias("turn"))
+    )
+    in_turn = (
+        Window.partitionBy("lang")
+        .orderBy("turn", F.xxhash64("passage"), "passage")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    filled = """sum(length(passage) + 1) OVER (PARTITION BY lang
-        ORDER BY turn, xxhash64(passage), passage ROWS UNBOUNDED PRECEDING) - length(passage) - 1"""
-    ordered = passages.selectExpr("lang", f"{filled} AS filled", "passage")
-    offered = sorted(ordered.where(f"filled < {_OFFERED_PER_CHOSEN * share}").collect())
+    room = F.length("passage") + 1
+    filled = F.sum(room).over(in_turn) - room
+    ordered = passages.select("lang", filled.alias("filled"), "passage")
+    offered = sorted(ordered.where(F.col("filled") < _OFFERED_PER_CHOSEN * share).collect())
     return _choose_passages([(row.lang, row.passage) for row in offered], share)
 
 

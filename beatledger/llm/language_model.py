@@ -17,10 +17,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.llm.arrays import (
     Directory,
     blocks,
@@ -46,7 +45,7 @@ from beatledger.llm.parcels import (
     unpack,
 )
 from beatledger.llm.restaurants import PitmanYor
-from beatledger.llm.scratch import ScratchTable, stored
+from beatledger.llm.scratch import ScratchTable
 from beatledger.llm.words import BYTES_PER_WORD, fingerprint_words
 
 # A word with at least one in so many tokens gets a short code, so there are at most so many.
@@ -209,11 +208,12 @@ def _lay_out(texts: DataFrame, cell_tokens: int) -> _Layout:
             bounds = runs(tokens)
             yield pa.record_batch({"word": tokens[bounds[:-1]], "uses": np.diff(bounds)})
 
-    sample = texts.where(f"pmod(xxhash64(doc_id), {_LAYOUT_SAMPLE}) = 0")
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), _LAYOUT_SAMPLE) == 0)
     counts = sample.mapInArrow(count, "word BIGINT, uses BIGINT").groupBy("word")
-    vocabulary = stored(counts.agg(*named(uses="sum(uses)")).where("uses > 1"), "words")
-    tokens = vocabulary.selectExpr("coalesce(sum(uses), 0)").first()[0]
-    frequent = vocabulary.where(f"uses > {tokens // _FREQUENT_WORDS}").toArrow()
+    repeated = counts.agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
+    vocabulary = ScratchTable(repeated, "words").rows
+    tokens = vocabulary.select(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
+    frequent = vocabulary.where(F.col("uses") > tokens // _FREQUENT_WORDS).toArrow()
     frequent = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
     # A restaurant's share of a cell is an eighth at most, so that the cells come out even.
     spans = 8 * _LAYOUT_SAMPLE * frequent["uses"].to_numpy() // cell_tokens + 1
@@ -331,7 +331,7 @@ def _run_round(
     answers = ScratchTable(reports.applyInArrow(pool, f"{PARCELS}, totals ARRAY<BIGINT>"), "tables")
     if fit:
         fit.answers.discard()
-    parts = answers.rows.selectExpr("posexplode(totals)").groupBy("pos").sum("col").collect()
+    parts = answers.rows.select(F.posexplode("totals")).groupBy("pos").sum("col").collect()
     tokens, words, *parent = [total for _, total in sorted(parts)] or [0, 0, 0, 0]
     return _Fit(answers, _Totals(tokens, words, *np.reshape(parent, (2, -1))))
 
@@ -395,12 +395,17 @@ def _score_wave(
         return pa.table([doc_ids, *columns], ["doc_id", *_SUMS])
 
     copies = (
-        model.where(f"address >= {wave.start} AND address < {wave.stop}")
+        model.where((F.col("address") >= wave.start) & (F.col("address") < wave.stop))
         .join(F.broadcast(texts.sparkSession.createDataFrame(crowded)), "address", "left")
-        .selectExpr("* EXCEPT (lanes)", "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane")
+        .withColumn(
+            "lane", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("lanes", F.lit(1)) - 1))
+        )
+        .drop("lanes")
     )
     met = texts.mapInArrow(send, f"{PARCELS}, lane BIGINT").union(copies)
-    met = delivered(met.selectExpr("*", "address + lane AS turn"), len(wave), "turn", "address")
+    met = delivered(
+        met.withColumn("turn", F.col("address") + F.col("lane")), len(wave), "turn", "address"
+    )
     added = delivered(met.applyInArrow(score, PARCELS), layout.shards)
     schema = ", ".join(f"{name} BIGINT" for name in ("doc_id", *_SUMS))
     return added.applyInArrow(add_up, schema)
@@ -408,12 +413,12 @@ def _score_wave(
 
 def score_documents(
     docs: DataFrame,
-    trains: str = "true",
+    trains: Column | bool = True,
     sampler: Sampler = Sampler(),
     cell_tokens: int = 400_000,
     waves: int = 2,
 ) -> DataFrame:
-    """Fit the model to the documents that meet the SQL condition ``trains``, and score them all.
+    """Fit the model to the documents that meet the condition ``trains``, and score them all.
 
     A text's tokens are its words, split at ASCII white space with A to Z in lower case, and its
     end. The result has ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (those seen in training),
@@ -425,16 +430,19 @@ def score_documents(
     scores 0. Rows that repeat an id are one document; rows without an id are left out, and a null
     condition counts as false. Other columns are read only by the condition.
     """
-    texts = identified(docs).selectExpr(
-        "bigint(doc_id) AS doc_id",
-        "coalesce(string(text), '') AS text",
-        f"coalesce({trains}, false) AS trains",
+    texts = identified(docs).select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.coalesce(F.lit(trains), F.lit(False)).alias("trains"),
     )
     layout = _lay_out(texts, cell_tokens)
     cells = ScratchTable(_count_pairs(texts, layout), "pairs")
     pairs = cells.rows.drop("load", "once", "twice")
-    estimate = "least(0.95D, greatest(0.1D, (sum(once) + 1) / (sum(once) + 2 * sum(twice) + 2)))"
-    discount = sampler.discount or cells.rows.selectExpr(estimate).first()[0]
+    estimate = F.least(
+        F.lit(0.95),
+        F.greatest(F.lit(0.1), (F.sum("once") + 1) / (F.sum("once") + 2 * F.sum("twice") + 2)),
+    )
+    discount = sampler.discount or cells.rows.select(estimate).first()[0]
     process = PerWorker(docs.sparkSession, PitmanYor, discount, sampler.strength)
 
     fit = None
@@ -442,11 +450,15 @@ def score_documents(
         settings = sampler if turn == sampler.rounds else replace(sampler, samples=1)
         fit = _run_round(pairs, fit, layout, process, settings, turn)
 
-    loads = cells.rows.selectExpr("address", f"load DIV {cell_tokens} AS lanes")
-    crowded = loads.where("lanes > 1").orderBy(F.desc("lanes")).limit(_CROWDED_CELLS).toArrow()
+    loads = cells.rows.select("address", F.floor(F.col("load") / cell_tokens).alias("lanes"))
+    crowded = (
+        loads.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).limit(_CROWDED_CELLS).toArrow()
+    )
     model, step = fit.with_pairs(pairs), -(-layout.cells // waves)
     shares = [
-        stored(_score_wave(texts, model, crowded, layout, process, fit.totals, wave), "scores")
+        ScratchTable(
+            _score_wave(texts, model, crowded, layout, process, fit.totals, wave), "scores"
+        ).rows
         for wave in (range(first, first + step) for first in range(0, layout.cells, step))
     ]
     cells.discard()
@@ -454,13 +466,16 @@ def score_documents(
     return (
         reduce(DataFrame.union, shares)
         .groupBy("doc_id")
-        .agg(*named(**{name: f"sum({name})" for name in _SUMS}))
-        .join(texts.selectExpr("doc_id", "trains AS trained"), "doc_id")
-        .selectExpr(
-            *("doc_id", "trained", "n_tokens", "n_known"),
-            f"{fit.totals.tokens}L AS train_tokens",
-            f"-base_cost * {_BASE_UNIT}D AS base_score",
-            f"-cost * {_SCORE_UNIT}D AS score",
-            f"pow(10, cost * {_SCORE_UNIT}D / n_tokens) AS perplexity",
+        .agg(*[F.sum(name).alias(name) for name in _SUMS])
+        .join(texts.select("doc_id", F.col("trains").alias("trained")), "doc_id")
+        .select(
+            "doc_id",
+            "trained",
+            "n_tokens",
+            "n_known",
+            F.lit(fit.totals.tokens).cast("long").alias("train_tokens"),
+            (-F.col("base_cost") * _BASE_UNIT).alias("base_score"),
+            (-F.col("cost") * _SCORE_UNIT).alias("score"),
+            F.pow(10, F.col("cost") * _SCORE_UNIT / F.col("n_tokens")).alias("perplexity"),
         )
     )

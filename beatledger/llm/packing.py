@@ -9,15 +9,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatledger.functions.expressions import named
 from beatledger.llm.arrays import binaries, blocks, offsets_of, owners, ranges
-from beatledger.llm.corpus import PerWorker, identified, shuffle_partitions, texts_of
+from beatledger.llm.corpus import PerWorker, identified, texts_of
 from beatledger.llm.packing_plan import Layout, plan_sequences
-from beatledger.llm.scratch import stored
+from beatledger.llm.scratch import ScratchTable
 from beatledger.llm.token_ids import WordwiseEncoder
 
 CAPACITY = 2048
@@ -88,15 +87,20 @@ def _slots(plan: Sequence[Layout], capacity: int) -> pa.Table:
 
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in lanes, since one length may have most of them."""
-    lanes = shuffle_partitions(pieces)
-    laned = pieces.selectExpr(
-        "struct(*) AS piece", "length", f"pmod(xxhash64(doc_id, piece), {lanes}) AS lane"
+    lanes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laned = pieces.select(
+        F.struct("*").alias("piece"),
+        "length",
+        F.pmod(F.xxhash64("doc_id", "piece"), lanes).alias("lane"),
     )
-    before = "sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS before"
-    starts = laned.groupBy("length", "lane").count().selectExpr("length", "lane", before)
-    place = "row_number() OVER (PARTITION BY length, lane ORDER BY piece.doc_id, piece.piece)"
-    return laned.join(starts, ["length", "lane"]).selectExpr(
-        "piece", "length", f"before + {place} - 1 AS number"
+    by_lane = Window.partitionBy("length").orderBy("lane")
+    before = F.sum("count").over(by_lane) - F.col("count")
+    starts = (
+        laned.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    )
+    in_lane = Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.piece")
+    return laned.join(starts, ["length", "lane"]).select(
+        "piece", "length", (F.col("before") + F.row_number().over(in_lane) - 1).alias("number")
     )
 
 
@@ -107,24 +111,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     columns are carried along, except for an earlier ``sequence_id`` or ``offset``. Pieces of equal
     length are placed by their ids, so the same input and settings give the same packing.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    fitting = F.expr(f"IF(length BETWEEN 1 AND {capacity}, length, 0)")
+    pieces = ScratchTable(pieces.drop("sequence_id", "offset"), "pieces").rows
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy(fitting).count().collect():
         demand[length] = count
     if demand[0]:
         raise ValueError(f"{demand[0]} pieces do not have a length from 1 to {capacity}")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(demand), capacity))
+    nth, copies = F.col("number") - F.col("first"), F.col("copies")
     return (
         _numbered(pieces)
         .join(F.broadcast(slots), "length")
-        .where("number >= first AND number < first + count")
+        .where((nth >= 0) & (nth < F.col("count")))
         .select(
             "piece.*",
-            *named(
-                sequence_id="first_sequence + (number - first) DIV copies",
-                offset="first_offset + (number - first) % copies * length",
-            ),
+            (F.col("first_sequence") + F.floor(nth / copies)).alias("sequence_id"),
+            (F.col("first_offset") + nth % copies * F.col("length")).alias("offset"),
         )
     )
 
@@ -132,11 +135,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens and its pieces' starts."""
     gathered = packed.groupBy("sequence_id").agg(
-        *named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))")
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     )
-    return gathered.selectExpr(
+    return gathered.select(
         "sequence_id",
-        "aggregate(parts.ids, X'', (so_far, ids) -> concat(so_far, ids)) AS ids",
-        "parts.doc_id AS doc_ids",
-        "parts.offset AS offsets",
+        F.aggregate(
+            "parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)
+        ).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.offset").alias("offsets"),
     )

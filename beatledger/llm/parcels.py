@@ -8,6 +8,7 @@ those rows by address. ``sender`` says where a reply should go.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from beatledger.llm.arrays import binaries, bucket_of, bytes_of, offsets_of, runs, stable_order
 
@@ -99,7 +100,7 @@ def delivered(parcels: DataFrame, addresses: int, *keys: str) -> GroupedData:
     keys = keys or ("address",)
     cores = parcels.sparkSession.sparkContext.defaultParallelism
     tasks = max(-(-addresses // _ADDRESSES_PER_TASK), min(addresses, cores))
-    dealt = parcels.selectExpr("*", f"int({keys[0]} % {tasks}) AS task")
+    dealt = parcels.withColumn("task", (F.col(keys[0]) % tasks).cast("int"))
     return dealt.repartitionById(tasks, "task").groupBy("task", *keys)
 
 

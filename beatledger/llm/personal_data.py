@@ -1,4 +1,4 @@
-"""Find and redact personal data, with Spark SQL expressions alone.
+"""Find and redact personal data, with built-in column expressions alone.
 
 A regular expression proposes each span, a validator such as the Luhn or mod-97 checksum confirms
 it, and words nearby raise or lower its score. Everything happens within the row, so nothing is
@@ -6,13 +6,14 @@ shuffled. The patterns are possessive and start only where a run starts, so long
 digits take linear time and no stack.
 """
 
-from collections.abc import Sequence
+import codecs
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import literal
 from beatledger.llm.corpus import texts_of
 
 THRESHOLD = 0.5
@@ -20,38 +21,62 @@ CONTEXT_WEIGHT = 0.3
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 
 
-def _let(name: str, value: str, body: str) -> str:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often the loops in ``body`` mention it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return F.transform(F.array(value), body)[0]
 
 
-_DIGITS = "regexp_replace(found, '[^0-9]+', '')"
-_LUHN = f"""aggregate(
-    transform(split(reverse({_DIGITS}), ''), (digit, place) -> int(digit) * (1 + place % 2)),
-    0, (total, term) -> total + IF(term > 9, term - 9, term)) % 10 = 0"""
-_MOD_97 = """aggregate(
-    split(replace(concat(substr(found, 5), left(found, 4)), ' '), ''), 0,
-    (rest, sign) -> IF(sign > '9', rest * 100 + ascii(sign) - 55, rest * 10 + ascii(sign) - 48) % 97
-    ) = 1"""
-_OCTETS = "forall(split(found, '[.]'), part -> coalesce(try_cast(part AS INT) <= 255, false))"
-_HEXTETS = """CASE regexp_count(found, '(?=::)')
-    WHEN 0 THEN regexp_count(found, '[^:]+') = 8
-    WHEN 1 THEN regexp_count(found, '[^:]+') BETWEEN 3 AND 7
-    ELSE false END"""
+def _digits(found: Column) -> Column:
+    return F.regexp_replace(found, "[^0-9]+", "")
+
+
+def _passes_luhn(found: Column) -> Column:
+    """Double every second digit from the right; the digits of all terms must add up to tens."""
+    digits = F.split(F.reverse(_digits(found)), "")
+    terms = F.transform(digits, lambda digit, place: digit.cast("int") * (1 + place % 2))
+    checksum = F.aggregate(
+        terms, F.lit(0), lambda so_far, term: so_far + F.when(term > 9, term - 9).otherwise(term)
+    )
+    return checksum % 10 == 0
+
+
+def _is_card(found: Column) -> Column:
+    return F.when(F.length(_digits(found)) <= 19, _passes_luhn(found)).otherwise(False)
+
+
+def _is_iban(found: Column) -> Column:
+    """Move the first four signs to the end and read A to Z as 10 to 35; mod 97 must leave 1."""
+
+    def take_in(rest: Column, sign: Column) -> Column:
+        as_letter, as_digit = rest * 100 + F.ascii(sign) - 55, rest * 10 + F.ascii(sign) - 48
+        return F.when(sign > "9", as_letter).otherwise(as_digit) % 97
+
+    rotated = F.replace(F.concat(F.substr(found, F.lit(5)), F.left(found, F.lit(4))), F.lit(" "))
+    return (F.length(rotated) >= 15) & (F.aggregate(F.split(rotated, ""), F.lit(0), take_in) == 1)
+
+
+def _is_ipv4(found: Column) -> Column:
+    parts = F.split(found, "[.]")
+    return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
+
+
+def _is_ipv6(found: Column) -> Column:
+    gaps, groups = F.regexp_count(found, F.lit("(?=::)")), F.regexp_count(found, F.lit("[^:]+"))
+    return F.when(gaps == 0, groups == 8).when(gaps == 1, groups.between(3, 7)).otherwise(False)
 
 
 @dataclass(frozen=True)
 class Recognizer:
     """One way to spot one kind of data.
 
-    ``valid`` is a SQL condition on the matched text, ``found``. ``signs`` and ``doubts`` are words
-    that raise and lower the score when they stand near. The spans of a ``base`` recognizer are
-    reported whatever their score.
+    ``valid`` checks the matched text, unless the pattern is enough. ``signs`` and ``doubts`` are
+    words that raise and lower the score when they stand near. The spans of a ``base`` recognizer
+    are reported whatever their score.
     """
 
     kind: str
     pattern: str
-    valid: str
+    valid: Callable[[Column], Column] | None
     score: float
     signs: str
     doubts: str = "order|invoice|serial|sku|isbn|tracking"
@@ -66,7 +91,7 @@ RECOGNIZERS = (
     Recognizer(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        valid="true",
+        valid=None,
         score=0.7,
         signs="email|mail|contact|write|kontakt|courriel|correo",
         doubts="git|ssh|scp",
@@ -75,7 +100,7 @@ RECOGNIZERS = (
     Recognizer(
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-        valid=_OCTETS,
+        valid=_is_ipv4,
         score=0.6,
         signs=_IP_SIGNS,
         doubts="version|release|build|section",
@@ -84,7 +109,7 @@ RECOGNIZERS = (
     Recognizer(
         "card",
         r"[0-9](?:[ -]?[0-9]){11,}+",
-        valid=f"IF(length({_DIGITS}) <= 19, {_LUHN}, false)",
+        valid=_is_card,
         score=0.7,
         signs=_CARD_SIGNS,
         base=True,
@@ -92,7 +117,7 @@ RECOGNIZERS = (
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        valid=f"length({_DIGITS}) BETWEEN 9 AND 15",
+        valid=lambda found: F.length(_digits(found)).between(9, 15),
         score=0.6,
         signs=_PHONE_SIGNS,
         base=True,
@@ -101,7 +126,7 @@ RECOGNIZERS = (
     Recognizer(
         "card",
         r"[2-6](?<![0-9A-Za-z.].)(?:[0-9]{14,15}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
-        valid=_LUHN,
+        valid=_passes_luhn,
         score=0.6,
         signs=_CARD_SIGNS,
     ),
@@ -109,7 +134,7 @@ RECOGNIZERS = (
     Recognizer(
         "phone",
         r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-        valid="true",
+        valid=None,
         score=0.55,
         signs=_PHONE_SIGNS,
     ),
@@ -117,7 +142,7 @@ RECOGNIZERS = (
     Recognizer(
         "phone",
         r"[0-9](?<![0-9A-Za-z+].)[0-9]{1,4}+(?:[ ./-][0-9]{2,8}+){1,4}+(?![0-9A-Za-z])",
-        valid=f"length({_DIGITS}) BETWEEN 9 AND 12",
+        valid=lambda found: F.length(_digits(found)).between(9, 12),
         score=0.3,
         signs=_PHONE_SIGNS,
     ),
@@ -125,89 +150,147 @@ RECOGNIZERS = (
         "iban",
         r"[A-Z](?<![0-9A-Za-z].)[A-Z][0-9]{2}"
         r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)(?![0-9A-Za-z])",
-        valid=f"length(replace(found, ' ')) >= 15 AND {_MOD_97}",
+        valid=_is_iban,
         score=0.8,
         signs="iban|account|bank|transfer|konto|compte|cuenta",
     ),
     Recognizer(
         "ssn",
         r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        valid="NOT found RLIKE '^(000|666|9)|-00-|0000$'",
+        valid=lambda found: ~found.rlike("^(000|666|9)|-00-|0000$"),
         score=0.4,
         signs="ssn|social security|taxpayer",
     ),
     Recognizer(
         "ipv6",
         r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?![0-9A-Za-z:])",
-        valid=_HEXTETS,
+        valid=_is_ipv6,
         score=0.6,
         signs=_IP_SIGNS,
     ),
 )
 
 
-def _running(values: str, combine: str) -> str:
-    """The running totals of a non-empty array of counts under ``combine``, a template of two terms.
+def _running(counts: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of a non-empty array of counts under ``combine``.
 
     Appending to an array copies it, so the totals are formed in blocks of square-root length.
     """
 
-    def totals(items: str) -> str:
-        step = combine.format("element_at(so_far, -1)", "item")
-        return f"aggregate({items}, array(0), (so_far, item) -> concat(so_far, array({step})))"
+    def extended(so_far: Column, item: Column) -> Column:
+        return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), item)))
+
+    def totals(items: Column) -> Column:
+        return F.aggregate(items, F.array(F.lit(0)), extended)
+
+    def in_blocks(values: Column) -> Column:
+        width = F.sqrt(F.size(values)).cast("int") + 1
+        heads = F.sequence(F.lit(1), F.size(values), width)
+        return F.transform(heads, lambda head: totals(F.slice(values, head, width)))
+
+    def carried(block: Column, carry: Column) -> Column:
+        return F.transform(F.slice(block, 2, F.size(block)), lambda own: combine(carry, own))
 
-    width = f"(int(sqrt(size({values}))) + 1)"
-    parts = f"""transform(sequence(1, size({values}), {width}),
-        head -> {totals(f"slice({values}, head, {width})")})"""
-    carries = totals("transform(parts, part -> element_at(part, -1))")
-    carried = f"transform(slice(part, 2, {width}), total -> {combine.format('carry', 'total')})"
-    joined = f"zip_with(parts, slice({carries}, 1, size(parts)), (part, carry) -> {carried})"
-    return _let("parts", parts, f"flatten({joined})")
+    def joined(blocks: Column) -> Column:
+        carries = totals(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return F.flatten(F.zip_with(blocks, F.slice(carries, 1, F.size(blocks)), carried))
 
+    return _let(_let(counts, in_blocks), joined)
 
-def _matches(recognizer: Recognizer) -> str:
+
+def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
+    """A match's score given the text around it, in decimals so that a threshold is met exactly."""
+    context = F.concat(
+        F.right(before, F.lit(CONTEXT_BEFORE)), F.lit(" "), F.left(after, F.lit(CONTEXT_AFTER))
+    )
+    signs, doubts = (
+        context.rlike(f"(?iu)(?<![a-z])(?:{words})(?![a-z])").cast("int")
+        for words in (recognizer.signs, recognizer.doubts)
+    )
+    score = (signs - doubts) * Decimal(str(CONTEXT_WEIGHT)) + Decimal(str(recognizer.score))
+    return F.greatest(F.lit(0), F.least(F.lit(1), score)).cast("double")
+
+
+def _matches(recognizer: Recognizer) -> Column:
     """Each match's length, its end's distance from the last match's, and its score if it is valid.
 
     Splitting by the pattern gives the text between matches, and so both positions and context.
     """
-    pattern = literal(recognizer.pattern)
-    context = f"concat(right(gaps[i], {CONTEXT_BEFORE}), ' ', left(gaps[i + 1], {CONTEXT_AFTER}))"
-    signs, doubts = (
-        f"int({context} RLIKE {literal(f'(?iu)(?<![a-z])(?:{words})(?![a-z])')})"
-        for words in (recognizer.signs, recognizer.doubts)
+
+    def measure(found: Column, before: Column, after: Column) -> Column:
+        score = _score(recognizer, before, after)
+        if recognizer.valid:
+            score = F.when(recognizer.valid(found), score)
+        return F.struct(
+            F.length(found).alias("length"),
+            (F.length(before) + F.length(found)).alias("step"),
+            score.alias("score"),
+        )
+
+    def measure_all(proposed: Column) -> Column:
+        measured = _let(
+            F.split("text", recognizer.pattern),
+            lambda gaps: F.transform(
+                proposed, lambda found, i: measure(found, gaps[i], gaps[i + 1])
+            ),
+        )
+        return F.when(F.size(proposed) > 0, measured)
+
+    return _let(F.regexp_extract_all("text", F.lit(recognizer.pattern), 0), measure_all)
+
+
+def _placed(finding: Column) -> Column:
+    """One recognizer's matches with their positions, as structs that sort in reporting order."""
+    hits = finding["hits"]
+    ends = _running(hits["step"], lambda so_far, step: so_far + step)
+    return F.zip_with(
+        hits,
+        ends,
+        lambda hit, end: F.struct(
+            (end - hit["length"]).alias("start"),
+            finding["rank"].alias("rank"),
+            (~finding["base"]).alias("added"),
+            end.alias("end"),
+            finding["kind"].alias("kind"),
+            hit["score"].alias("score"),
+        ),
     )
-    score = f"{recognizer.score} + {CONTEXT_WEIGHT} * ({signs} - {doubts})"
-    measured = f"""transform(proposed, (found, i) -> named_struct(
-        'length', length(found),
-        'step', length(gaps[i]) + length(found),
-        'score', IF({recognizer.valid}, double(greatest(0, least(1, {score}))), NULL)))"""
-    described = _let("gaps", f"split(text, {pattern}, -1)", measured)
-    proposed = f"regexp_extract_all(text, {pattern}, 0)"
-    return _let("proposed", proposed, f"IF(size(proposed) > 0, {described}, NULL)")
 
 
-def _spans(recognizers: Sequence[Recognizer], threshold: float) -> str:
+def _distinct(ordered: Column) -> Column:
+    """Leave out an added span that lies within the one before it, if that is of the same kind."""
+
+    def is_new(span: Column, i: Column) -> Column:
+        previous = F.get(ordered, i - 1)
+        repeats = (previous["kind"] == span["kind"]) & (previous["end"] >= span["end"])
+        return ~(span["added"] & (i > 0) & repeats)
+
+    def reported(span: Column) -> Column:
+        fields = [span[name].alias(name) for name in ("kind", "start", "end", "score")]
+        return F.struct(*fields, (~span["added"]).alias("base"))
+
+    return F.transform(F.filter(ordered, is_new), reported)
+
+
+def _spans(recognizers: Sequence[Recognizer], threshold: float) -> Column:
     """The spans in the column ``text``, by start and then by kind as the recognizers list them."""
     kinds = [recognizer.kind for recognizer in recognizers]
-    findings = ", ".join(
-        f"""named_struct('kind', {literal(recognizer.kind)}, 'rank', {kinds.index(recognizer.kind)},
-            'base', {recognizer.base}, 'hits', {_matches(recognizer)})"""
+    findings = [
+        F.struct(
+            F.lit(recognizer.kind).alias("kind"),
+            F.lit(kinds.index(recognizer.kind)).alias("rank"),
+            F.lit(recognizer.base).alias("base"),
+            _matches(recognizer).alias("hits"),
+        )
         for recognizer in recognizers
+    ]
+    with_hits = F.filter(F.array(*findings), lambda finding: finding["hits"].isNotNull())
+    confirmed = F.filter(
+        F.flatten(F.transform(with_hits, _placed)),
+        lambda span: span["score"] >= F.when(span["added"], threshold).otherwise(0),
     )
-    ends = _let("steps", "finding.hits.step", _running("steps", "{} + {}"))
-    placed = f"""zip_with(finding.hits, {ends}, (hit, stop) -> named_struct(
-        'start', stop - hit.length, 'rank', finding.rank, 'added', NOT finding.base,
-        'end', stop, 'kind', finding.kind, 'score', hit.score))"""
-    ordered = f"""sort_array(filter(
-        flatten(transform(
-            filter(array({findings}), finding -> finding.hits IS NOT NULL), finding -> {placed})),
-        span -> span.score >= IF(span.added, {threshold}, 0)))"""
-    repeats = "get(ordered, i - 1).kind = span.kind AND get(ordered, i - 1).end >= span.end"
-    distinct = f"""transform(
-        filter(ordered, (span, i) -> NOT (span.added AND i > 0 AND {repeats})),
-        span -> named_struct('kind', span.kind, 'start', span.start, 'end', span.end,
-            'score', span.score, 'base', NOT span.added))"""
-    return f"IF(text RLIKE '[0-9@]', {_let('ordered', ordered, distinct)}, array())"
+    spans = _let(F.sort_array(confirmed), _distinct)
+    return F.when(F.col("text").rlike("[0-9@]"), spans).otherwise(F.array())
 
 
 def find_personal_data(
@@ -220,7 +303,7 @@ def find_personal_data(
     a digit nor an ``@``, null and empty ones among them, have no spans. Repeated rows each get
     their answer, and other columns are ignored.
     """
-    return texts_of(docs).select("doc_id", F.expr(_spans(recognizers, threshold)).alias("spans"))
+    return texts_of(docs).select("doc_id", _spans(recognizers, threshold).alias("spans"))
 
 
 def redact_personal_data(
@@ -233,15 +316,27 @@ def redact_personal_data(
     """
 
     # In UTF-32 a position is found without reading up to it. The decoder eats one byte order mark.
-    def between(start: str, end: str) -> str:
-        piece = f"substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
-        return f"decode(concat(X'0000FEFF', {piece}), 'UTF-32')"
-
-    covered = "coalesce(get(reach, i - 1), 0)"
-    tagged = f"""transform(spans, (span, i) -> IF(span.start < {covered}, '',
-        concat({between(covered, "span.start")}, '<', upper(span.kind), '>')))"""
-    rest = between("element_at(reach, -1)", "int(length(wide) / 4)")
-    rebuilt = _let("wide", "encode(text, 'UTF-32')", f"concat(array_join({tagged}, ''), {rest})")
-    reach = _let("stops", "spans.end", _running("stops", "greatest({}, {})"))
-    redacted = f"IF(size(spans) = 0, text, {_let('reach', reach, rebuilt)})"
-    return docs.withColumn("text", F.expr(_let("spans", _spans(recognizers, threshold), redacted)))
+    def between(wide: Column, start: Column, end: Column) -> Column:
+        piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+    def rebuild(wide: Column, spans: Column, reach: Column) -> Column:
+        def tag(span: Column, i: Column) -> Column:
+            covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            lead = between(wide, covered, span["start"])
+            tagged = F.concat(lead, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start"] < covered, "").otherwise(tagged)
+
+        rest = between(wide, F.element_at(reach, -1), (F.length(wide) / 4).cast("int"))
+        return F.concat(F.array_join(F.transform(spans, tag), ""), rest)
+
+    def redact(spans: Column) -> Column:
+        redacted = _let(
+            _running(spans["end"], F.greatest),
+            lambda reach: _let(
+                F.encode("text", "UTF-32"), lambda wide: rebuild(wide, spans, reach)
+            ),
+        )
+        return F.when(F.size(spans) == 0, F.col("text")).otherwise(redacted)
+
+    return docs.withColumn("text", _let(_spans(recognizers, threshold), redact))

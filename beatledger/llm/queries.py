@@ -4,7 +4,8 @@ Each returns a compact account of the operator's result: counts, and digests in
 and token lists. Call the operator itself for those.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.llm import (
     bpe,
@@ -18,7 +19,6 @@ from beatledger.llm import (
     substring_dedup,
     top_k,
 )
-from beatledger.llm.corpus import read_table
 from beatledger.llm.token_ids import ID_TYPE, read_tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -52,100 +52,105 @@ QUALIFY rank <= 10
 """
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents")
-
-
-def _in_fold(fold: int) -> str:
+def _in_fold(fold: int) -> Column:
     """Whether a document lies in one of five folds, which depend on its id alone."""
-    return f"coalesce(crc32(string(doc_id)) % 5 = {fold}, false)"
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == fold, F.lit(False))
 
 
 def _span_report(found: DataFrame, *kinds: str) -> DataFrame:
     """The number of base spans of each kind, their digest, and all spans as ``kind:start:end``."""
 
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long")
 
-    return found.selectExpr(
+    return found.select(
         "doc_id",
-        *(
-            f"bigint(size(filter(spans, s -> s.base AND s.kind = '{kind}'))) AS n_{kind}"
-            for kind in kinds
-        ),
-        f"sha2({listed('filter(spans, s -> s.base)')}, 256) AS base_sha256",
-        f"{listed('spans')} AS spans",
+        *(count_of(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(F.filter("spans", lambda s: s["base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each text holds e-mail or IP addresses, card or phone numbers, and the like."""
-    found = personal_data.find_personal_data(_documents(spark, folder))
-    return _span_report(found, "email", "ip", "card", "phone")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return _span_report(personal_data.find_personal_data(docs), "email", "ip", "card", "phone")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each text is under a model of the corpus, of which a fifth is held out."""
-    scores = language_model.score_documents(_documents(spark, folder), f"NOT {_in_fold(1)}")
-    return scores.selectExpr("doc_id", "NOT trained AS held_out", "* EXCEPT (doc_id, trained)")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    scores = language_model.score_documents(docs, trains=~_in_fold(1))
+    figures = scores.drop("doc_id", "trained").columns
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), *figures)
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each text lies in 400-byte strings that occur twice, and a digest of the rest."""
-    removed = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
-    return substring_dedup.remove_repeats(_documents(spark, folder)).selectExpr(
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return substring_dedup.remove_repeats(docs).select(
         "doc_id",
-        f"length(kept) + {removed} AS n_bytes",
-        f"{removed} AS n_removed",
-        "bigint(size(spans)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document, or of each piece of a long one, in sequences of 2048 tokens."""
-    pieces = packing.cut_pieces(_documents(spark, folder), read_tokenizer(BYTE_TOKENIZER))
-    return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = packing.cut_pieces(docs, read_tokenizer(BYTE_TOKENIZER))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each text holds credentials, with formats learned from those that patterns find."""
-    docs = _documents(spark, folder)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     formats = secret_scan.learn_formats(secret_scan.label_credentials(docs), docs)
     return _span_report(secret_scan.scan_secrets(docs, formats), "assign", "access", "hex")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that share three quarters of their five-word shingles."""
-    return jaccard_join.similar_groups(_documents(spark, folder))
+    return jaccard_join.similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each text, learned from the labels of all but a held-out fifth."""
-    docs = _documents(spark, folder)
-    samples = language_id.learn_languages(docs.where(f"NOT {_in_fold(0)}"))
-    predictions = language_id.identify_languages(docs, samples)
-    return predictions.selectExpr("doc_id", f"{_in_fold(0)} AS held_out", "* EXCEPT (doc_id)")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    samples = language_id.learn_languages(docs.where(~_in_fold(0)))
+    return language_id.identify_languages(docs, samples).select(
+        "doc_id", _in_fold(0).alias("held_out"), "lang_pred", "score", "phrase_length"
+    )
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's number of tokens, with digests of their ids and of what they decode to."""
-    docs, tokenizer = _documents(spark, folder), read_tokenizer(WORD_TOKENIZER)
-    return bpe.encode(docs, tokenizer, with_decoded=True).selectExpr(
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    tokenizer = read_tokenizer(WORD_TOKENIZER)
+    return bpe.encode(docs, tokenizer, with_decoded=True).select(
         "doc_id",
-        f"length(ids) DIV {ID_TYPE.itemsize} AS n_tokens",
-        "sha2(ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        F.floor(F.length("ids") / ID_TYPE.itemsize).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays among those with the same text but for spacing."""
-    decisions = exact_dedup.deduplicate(_documents(spark, folder))
-    return decisions.selectExpr("* EXCEPT (digest)", "lower(hex(digest)) AS text_sha256")
+    decisions = exact_dedup.deduplicate(spark.read.parquet(f"{folder}/documents.parquet"))
+    return decisions.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector whose id is divisible by 100, the ten others of highest inner product."""
-    vectors = top_k.quantize(read_table(spark, folder, "embeddings"))
-    return top_k.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+    vectors = top_k.quantize(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)

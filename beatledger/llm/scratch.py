@@ -43,8 +43,3 @@ class ScratchTable:
         context = self._spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """A scratch table that a returned plan may still read, and that therefore stays."""
-    return ScratchTable(rows, purpose).rows

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from beatledger.functions.expressions import named
 from beatledger.llm.arrays import blocks
 from beatledger.llm.corpus import texts_of
 from beatledger.llm.format_automata import ALPHABET, Automaton, learn_automaton
@@ -102,11 +102,12 @@ def label_credentials(docs: DataFrame) -> DataFrame:
 def _sample(labelled: DataFrame, size: int) -> dict[str, list[str]]:
     """Deal each kind's values by hash into ``size`` urns, and draw one from each."""
     usable = labelled.where(
-        f"kind IS NOT NULL AND length(value) BETWEEN 1 AND {EXAMPLE_CHARS}"
-        f" AND translate(value, '{ALPHABET}', '') = ''"
+        F.col("kind").isNotNull()
+        & F.length("value").between(1, EXAMPLE_CHARS)
+        & (F.translate("value", ALPHABET, "") == "")
     )
-    urns = usable.groupBy("kind", *named(urn=f"pmod(xxhash64(value), {size})"))
-    drawn = urns.agg(*named(value="min_by(value, xxhash64(value))"))
+    urns = usable.groupBy("kind", F.pmod(F.xxhash64("value"), size).alias("urn"))
+    drawn = urns.agg(F.min_by("value", F.xxhash64("value")).alias("value"))
     examples: dict[str, list[str]] = {}
     for row in drawn.take(size * MAX_KINDS + 1):
         examples.setdefault(row.kind, []).append(row.value)
@@ -123,9 +124,10 @@ def learn_formats(
     At most ``sample_size`` values of each kind reach the model, and as many words, for which each
     text offers the one in its middle. Null, overlong and otherwise unusable labels teach nothing.
     """
-    middle = f"substring(text, length(text) DIV 2, {EXAMPLE_CHARS})"
-    words = texts_of(docs).selectExpr(
-        "'word' AS kind", f"lower(regexp_extract({middle}, ' ([A-Za-z_/-]{{3,}}) ')) AS value"
+    middle = F.substring("text", F.floor(F.length("text") / 2), EXAMPLE_CHARS)
+    words = texts_of(docs).select(
+        F.lit("word").alias("kind"),
+        F.lower(F.regexp_extract(middle, " ([A-Za-z_/-]{3,}) ", 1)).alias("value"),
     )
     examples = _sample(credentials, sample_size)
     return Formats(

@@ -12,6 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.llm.arrays import (
     blocks,
@@ -75,9 +76,9 @@ def _common_shingles(texts: DataFrame, words_per_shingle: int, crowd: int) -> np
         for block in blocks(batches):
             yield pa.record_batch({"shingle": _shingles(block["text"], words_per_shingle)[1]})
 
-    sample = texts.where(f"pmod(xxhash64(doc_id), {one_in}) = 0")
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0)
     counted = sample.mapInArrow(spell_out, "shingle BIGINT").groupBy("shingle").count()
-    common = counted.where(f"count * {one_in} >= {crowd}").orderBy("count", ascending=False)
+    common = counted.where(F.col("count") * one_in >= crowd).orderBy("count", ascending=False)
     found = common.limit(MAX_COMMON_SHINGLES).toArrow()
     return np.stack([found["shingle"].to_numpy(), found["count"].to_numpy() * one_in])
 

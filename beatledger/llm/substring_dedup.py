@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.llm.arrays import blocks, bytes_of, lists, offsets_of
-from beatledger.llm.corpus import bucket_count, identified, salted_join, split_by_ids, texts_of
-from beatledger.llm.scratch import ScratchTable, stored
+from beatledger.llm.corpus import bucket_count, identified, split_by_ids, texts_of
+from beatledger.llm.scratch import ScratchTable
 from beatledger.llm.suffix_buckets import (
     Stretches,
     compare_bucket,
@@ -32,6 +31,7 @@ from beatledger.llm.suffix_buckets import (
     lead_length,
     merge_spans,
 )
+from beatledger.operators.relational import salted_join
 
 WIDTH = 400
 BUCKET_BYTES = 12 << 20
@@ -107,21 +107,30 @@ def _shared_stretches(texts: DataFrame, outlines: DataFrame) -> DataFrame:
     joined.
     """
     unique = (
-        outlines.selectExpr("doc_id", "posexplode(stretches.lead) AS (number, lead)")
+        outlines.select("doc_id", F.posexplode("stretches.lead").alias("number", "lead"))
         .groupBy("lead")
-        .agg(*named(uses="count(*)", doc_id="min(doc_id)", number="min(number)"))
-        .where("uses = 1")
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("doc_id").alias("doc_id"),
+            F.min("number").alias("number"),
+        )
+        .where(F.col("uses") == 1)
         .groupBy("doc_id")
-        .agg(*named(unique_ones="collect_list(number)"))
+        .agg(F.collect_list("number").alias("unique_ones"))
+    )
+    others = F.array_except(
+        F.sequence(F.lit(0), F.size("stretches") - 1), F.coalesce("unique_ones", F.array())
     )
-    others = "array_except(sequence(0, size(stretches) - 1), coalesce(unique_ones, array()))"
     shared = (
-        outlines.where("size(stretches) > 0")
+        outlines.where(F.size("stretches") > 0)
         .join(unique, "doc_id", "left")
-        .where("unique_ones IS NULL OR size(unique_ones) < size(stretches)")
-        .selectExpr("doc_id", f"transform({others}, number -> stretches[number]) AS stretches")
+        .where(F.col("unique_ones").isNull() | (F.size("unique_ones") < F.size("stretches")))
+        .select(
+            "doc_id",
+            F.transform(others, lambda number: F.col("stretches")[number]).alias("stretches"),
+        )
     )
-    shared = stored(shared, "shared-stretches")
+    shared = ScratchTable(shared, "shared-stretches").rows
     wanted, _ = split_by_ids(texts, shared)
     return wanted.join(shared, "doc_id").mapInArrow(_cut_stretches, _STRETCHES)
 
@@ -152,34 +161,40 @@ def _sort_bucket(batches: Batches, width: int) -> Batches:
 
 def _sweep(stretches: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     buckets = bucket_count(stretches, stretches.count(), max(1, bucket_bytes // (2 * width)))
-    suffix = F.expr("substring(bytes, anchor - start + 1)")
+    suffix = F.substr("bytes", F.col("anchor") - F.col("start") + 1)
     ranged = stretches.repartitionByRange(buckets, suffix, "doc_id", "start")
-    return stored(ranged.mapInArrow(partial(_sort_bucket, width=width), _STRETCHES), "suffixes")
+    compared = ranged.mapInArrow(partial(_sort_bucket, width=width), _STRETCHES)
+    return ScratchTable(compared, "suffixes").rows
 
 
 def _across_boundaries(stretches: DataFrame, width: int) -> DataFrame:
-    windows = stretches.selectExpr("*", f"explode(sequence(start, end - {width})) AS place")
-    windows = windows.selectExpr(
-        "doc_id", "place", f"substring(bytes, place - start + 1, {width}) AS content"
+    windows = stretches.withColumn("place", F.explode(F.sequence("start", F.col("end") - width)))
+    windows = windows.select(
+        "doc_id",
+        "place",
+        F.substring("bytes", F.col("place") - F.col("start") + 1, width).alias("content"),
     )
-    repeated = windows.groupBy("content").count().where("count > 1")
-    return salted_join(windows, repeated, "content").selectExpr(
-        "doc_id", "place AS start", f"place + {width} AS end"
+    repeated = windows.groupBy("content").count().where(F.col("count") > 1)
+    return salted_join(windows, repeated, "content", spread_by="doc_id").select(
+        "doc_id", F.col("place").alias("start"), (F.col("place") + width).alias("end")
     )
 
 
 def _repeated_spans(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     """``(doc_id, start, end)``; the spans may overlap."""
-    outlines = stored(texts.mapInArrow(partial(_outline, width=width), _OUTLINES), "outlines")
+    outlines = texts.mapInArrow(partial(_outline, width=width), _OUTLINES)
+    outlines = ScratchTable(outlines, "outlines").rows
     shared = ScratchTable(_shared_stretches(texts, outlines), "stretches")
     forwards = _sweep(shared.rows, width, bucket_bytes)
     shared.discard()
-    backwards = _sweep(forwards.where("bytes IS NOT NULL"), width, bucket_bytes)
+    backwards = _sweep(forwards.where(F.col("bytes").isNotNull()), width, bucket_bytes)
     parts = [
-        outlines.selectExpr("doc_id", "inline(twins)"),
-        forwards.where("bytes IS NULL").select("doc_id", "start", "end"),
-        backwards.where("bytes IS NULL").selectExpr("doc_id", "-end", "-start"),
-        _across_boundaries(backwards.where("bytes IS NOT NULL"), width),
+        outlines.select("doc_id", F.inline("twins")),
+        forwards.where(F.col("bytes").isNull()).select("doc_id", "start", "end"),
+        backwards.where(F.col("bytes").isNull()).select(
+            "doc_id", (-F.col("end")).alias("start"), (-F.col("start")).alias("end")
+        ),
+        _across_boundaries(backwards.where(F.col("bytes").isNotNull()), width),
     ]
     return reduce(DataFrame.union, parts)
 
@@ -207,8 +222,13 @@ def remove_repeats(
     """
     texts = identified(texts_of(docs))
     spans = _repeated_spans(texts, width, bucket_bytes).groupBy("doc_id")
-    spans = stored(spans.agg(*named(spans="collect_list(struct(start, end))")), "repeats")
+    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = ScratchTable(spans, "repeats").rows
     touched, untouched = split_by_ids(texts, spans)
     schema = f"doc_id BIGINT, spans {_SPANS}, kept BINARY"
     shortened = touched.join(spans, "doc_id").mapInArrow(_cut_out, schema)
-    return shortened.union(untouched.selectExpr("doc_id", "array()", "binary(text)"))
+    return shortened.union(
+        untouched.select(
+            "doc_id", F.array().alias("spans"), F.col("text").cast("binary").alias("kept")
+        )
+    )

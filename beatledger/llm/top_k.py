@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.llm.arrays import owners, ranges, runs, stable_order
@@ -33,13 +33,14 @@ def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     Vectors that are null or hold a null, NaN or infinite component take no part. Neither do rows
     without an id, and rows that repeat one count once. Other columns are ignored.
     """
-    doubles = vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding"
+    doubles = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.col("embedding").cast("array<double>").alias("embedding"),
     )
     return (
         identified(doubles, "vec_id", "embedding")
-        .where("forall(embedding, x -> coalesce(abs(x) < double('inf'), false))")
-        .selectExpr("vec_id", f"transform(embedding, x -> floor({scale} * x)) AS weights")
+        .where(F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))))
+        .select("vec_id", F.transform("embedding", lambda x: F.floor(scale * x)).alias("weights"))
     )
 
 
@@ -125,12 +126,15 @@ def top_k(
     query_blocks = queries.count() // query_block_rows + 1
 
     def dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int):
-        return vectors.selectExpr(
-            f"pmod(xxhash64(vec_id), {parts}) AS {own}",
-            f"explode(sequence(0L, {copies - 1}L)) AS {other}",
-            "vec_id AS vec_id",
-            "weights AS weights",
-        ).groupBy("block", "shard")
+        return (
+            vectors.select(
+                F.pmod(F.xxhash64("vec_id"), parts).alias(own),
+                F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))).alias(other),
+                F.col("vec_id").alias("vec_id"),
+                F.col("weights").alias("weights"),
+            )
+            .groupBy("block", "shard")
+        )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_shard(block, shard, k), _HITS)
@@ -140,5 +144,6 @@ def top_k(
         .cogroup(dealt(candidates, "shard", shards, "block", query_blocks))
         .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")
     )
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank")
-    return hits.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

@@ -16,17 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.llm import exact_dedup, jaccard_join, language_id, packing, personal_data
-from beatledger.llm.corpus import identified, read_table, split_by_ids
+from beatledger.llm.corpus import identified, split_by_ids
 from beatledger.llm.queries import BYTE_TOKENIZER
-from beatledger.llm.scratch import ScratchTable, stored
+from beatledger.llm.scratch import ScratchTable
 from beatledger.llm.token_ids import read_tokenizer
 from beatledger.session import build_session
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return split_by_ids(docs, stored(rejected.select("doc_id"), "rejected"))[1]
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, null ones too, and those that fit no language of the labels.
 
@@ -35,21 +31,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     docs = identified(docs)
     samples = language_id.learn_languages(docs)
     if not samples:
-        return docs.where(language_id.HAS_LETTER)
+        return docs.where(F.col("text").rlike(language_id.LETTER))
     verdicts = language_id.identify_languages(docs, samples)
-    return _without(docs, verdicts.where(language_id.REJECTED))
+    rejected = verdicts.where(F.col("phrase_length") < language_id.MIN_PHRASE_LENGTH)
+    _, kept = split_by_ids(docs, ScratchTable(rejected.select("doc_id"), "rejected").rows)
+    return kept
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in spacing, keep the smallest id. Null and empty ones are equal."""
     docs = identified(docs)
-    return _without(docs, exact_dedup.deduplicate(docs).where("NOT kept"))
+    copies = exact_dedup.deduplicate(docs).where(~F.col("kept"))
+    _, kept = split_by_ids(docs, ScratchTable(copies.select("doc_id"), "rejected").rows)
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar texts, keep the smallest id. Texts without words all stay."""
     docs = identified(docs)
-    return _without(docs, jaccard_join.similar_groups(docs).where("component_id != doc_id"))
+    copies = jaccard_join.similar_groups(docs).where(F.col("component_id") != F.col("doc_id"))
+    _, kept = split_by_ids(docs, ScratchTable(copies.select("doc_id"), "rejected").rows)
+    return kept
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,14 +59,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     redacted = personal_data.redact_personal_data(identified(docs))
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.expr("coalesce(length(text), n_chars)"))
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place. ``packing.sequences`` joins them up."""
     pieces = packing.cut_pieces(docs, read_tokenizer(BYTE_TOKENIZER))
-    packed = packing.pack(pieces.selectExpr("*", "crc32(ids) AS ids_crc32"))
-    return packed.selectExpr("* EXCEPT (ids)", "ids")
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -78,7 +80,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. A stage's table goes once the next is written."""
-    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    docs, earlier = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
         table = ScratchTable(stage(spark, docs, sf_dir), name)
         if earlier:

@@ -13,6 +13,7 @@ from beatledger.llm.arrays import blocks
 from beatledger.llm.parcels import pack, unpack
 from beatledger.llm.scratch import ScratchTable
 from beatledger.llm.words import fingerprint_words
+from beatledger.operators.relational import salted_join
 from tests.llm.corpora import words_of
 from tests.support.frames import frame, table
 
@@ -66,7 +67,7 @@ def test_ids_are_broadcast_only_within_their_bound(cluster, monkeypatch, capsys,
 
 def test_a_salted_join_spreads_a_hot_key(cluster):
     rows = cluster.range(4000).selectExpr("id AS doc_id", "IF(id < 3990, 0, id) AS key")
-    joined = corpus.salted_join(rows, rows.groupBy("key").count(), "key")
+    joined = salted_join(rows, rows.groupBy("key").count(), "key", spread_by="doc_id")
     assert table(joined.groupBy("count").count()) == [(1, 10), (3990, 3990)]
     loads = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(load for _, load in table(loads)) < 2500

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from beatledger.llm import queries
 from beatledger.llm.language_model import Sampler, score_documents
@@ -60,7 +61,9 @@ def test_with_one_customer_per_dish_the_scores_can_be_worked_out(cluster):
     # No pair and no word but the end of "a b c" occurs twice, so there is only one seating.
     texts = {1: "a B c", 2: "a c zzz", 3: None}
     sampler = Sampler(discount=0.5, strength=1.0)
-    found = by_id(score_documents(documents(cluster, texts), "doc_id = 1", sampler, cell_tokens=1))
+    found = by_id(
+        score_documents(documents(cluster, texts), F.col("doc_id") == 1, sampler, cell_tokens=1)
+    )
     unknown = (1 + 0.5 * 4) / 5 / (1 + 4)
     known = (1 - 0.5) / (1 + 4) + unknown
     seen, unseen = (0.5 + 1.5 * known) / 2, 1.5 * known / 2
@@ -76,7 +79,7 @@ def test_predictions_sum_to_one_across_split_restaurants_and_crowded_cells(clust
     probes = ["", *words, *(f"{a} {b}" for a in words for b in words)]
     texts = dict(enumerate(made + ["w0 w1 " * 3] * 200)) | {-n: t for n, t in enumerate(probes, 1)}
     docs = documents(cluster, texts)
-    found = by_id(score_documents(docs, "doc_id >= 0", Sampler(samples=1), cell_tokens=200))
+    found = by_id(score_documents(docs, F.col("doc_id") >= 0, Sampler(samples=1), cell_tokens=200))
     chance = {text: 10 ** found[n].score for n, text in texts.items() if n < 0}
     # One more word multiplies a text's chance by a factor that its last word decides, so the
     # chances of all texts of any length form a geometric series of matrices.
@@ -107,13 +110,13 @@ def test_scores_depend_on_word_order_but_not_on_partitions_or_stray_rows(spark):
     phrase = prose(1, 30)
     texts = dict(enumerate([phrase] * 6 + [" ".join(reversed(phrase.split()))]))
     docs, sampler = documents(spark, texts), Sampler(rounds=1)
-    found = table(score_documents(docs, "doc_id < 5", sampler), "doc_id", "score")
+    found = table(score_documents(docs, F.col("doc_id") < 5, sampler), "doc_id", "score")
     assert found[5][1] > found[6][1] + 10
-    strays = score_documents(with_stray_rows(docs), "doc_id < 5", sampler)
+    strays = score_documents(with_stray_rows(docs), F.col("doc_id") < 5, sampler)
     assert table(strays, "doc_id", "score") == found
 
 
 def test_with_nothing_to_learn_from_every_token_is_the_unknown_word(spark):
     docs = documents(spark, {1: "a a b", 2: None})
-    found = score_documents(docs, "lang = 'xx'", Sampler(rounds=1))
+    found = score_documents(docs, F.col("lang") == "xx", Sampler(rounds=1))
     assert table(found) == [(1, False, 4, 0, 0, 0, 0, 1), (2, False, 1, 0, 0, 0, 0, 1)]
