@@ -1,5 +1 @@
-"""Scalar and aggregate expressions, all made of Spark built-ins.
-
-The helpers take and return Spark SQL text, so they nest freely and go straight into ``where``,
-``selectExpr`` or ``named``. A formula then reaches the JVM in one call instead of one per operator.
-"""
+"""Column expressions that many jobs share: cell parsing, months, ratios and row order."""

@@ -7,7 +7,9 @@ names them as ``yyyy-MM`` instead, and works the year out from dates.
 import re
 from collections.abc import Iterable, Sequence
 
-from beatledger.functions.expressions import literals, position_in
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from beatledger.functions.ordering import without_folder
 
 MONTHS = (
@@ -44,37 +46,37 @@ def window_label(months: Sequence[str]) -> str:
     return "–".join(month if have_years(months) else month[:3] for month in (months[0], months[-1]))
 
 
-def month_name(number: str) -> str:
+def month_name(number: Column) -> Column:
     """The name of month 1 to 12; null for any other number."""
-    return f"get(array({literals(MONTHS)}), {number} - 1)"
+    return F.get(F.lit(list(MONTHS)), number - 1)
 
 
-def month_in_file_name(name: str, with_year: bool = False) -> str:
+def month_in_file_name(name: str, with_year: bool = False) -> Column:
     """The month of the first ``dd-MM-yy_to_`` stamp in a file name; null without one."""
-    month, year = (
-        rf"nullif(regexp_extract({without_folder(name)}, r'\d\d-(\d\d)-(\d\d)_to_', {group}), '')"
-        for group in (1, 2)
-    )
+    stamp = r"\d\d-(\d\d)-(\d\d)_to_"
+    month = F.nullif(F.regexp_extract(without_folder(name), stamp, 1), F.lit(""))
     if with_year:
-        return f"IF(int({month}) BETWEEN 1 AND 12, concat('20', {year}, '-', {month}), NULL)"
-    return month_name(f"int({month})")
+        year = F.concat(F.lit("20"), F.regexp_extract(without_folder(name), stamp, 2))
+        return F.when(month.cast("int").between(1, 12), F.concat_ws("-", year, month))
+    return month_name(month.cast("int"))
 
 
-def months_until(name: str, day: str) -> str:
+def months_until(name: str, day: str) -> Column:
     """The months, 0 to 11, from a date until the month with exactly this English name, or null."""
-    return f"int(pmod(nullif({position_in(name, MONTHS)}, 0) - month({day}), 12))"
+    number = F.nullif(F.array_position(F.lit(list(MONTHS)), F.col(name)), F.lit(0))
+    return F.pmod(number - F.month(day), 12).cast("int")
 
 
-def booked_month(name: str, day: str) -> str:
+def booked_month(name: str, day: str) -> Column:
     """As ``yyyy-MM``, the first month of this name that is not before a date; or null."""
-    return year_month(f"add_months(CAST({day} AS DATE), {months_until(name, day)})")
+    return year_month(F.add_months(F.to_date(day), months_until(name, day)))
 
 
-def date_label(day: str, pattern: str = "dd MMM yyyy") -> str:
+def date_label(day: Column | str, pattern: str = "dd MMM yyyy") -> Column:
     """A date or time as display text, like ``07 May 2025``, in any session time zone."""
-    return f"date_format(CAST({day} AS DATE), '{pattern}')"
+    return F.date_format(F.to_date(day), pattern)
 
 
-def year_month(day: str) -> str:
+def year_month(day: Column | str) -> Column:
     """A date or time as ``yyyy-MM``."""
     return date_label(day, "yyyy-MM")

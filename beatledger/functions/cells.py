@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from beatledger.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 AMOUNT = "DECIMAL(18,4)"
 
@@ -26,69 +27,71 @@ _DAY_FIRST = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 _WRAPPED = r'(?U)\A\s*+="([^\n]*)"\s*+\z'
 
 
-def clean_text(cell: str, blank: str = "") -> str:
+def clean_text(cell: Column | str, blank: str = "") -> Column:
     """The cell without surrounding white space; null or empty text becomes ``blank``.
 
     Trimming by a set of characters is several times slower than reading the cell, so cells whose
     first and last byte are visible ASCII, nearly all of them, skip it.
     """
-    last_byte = f"substr(binary({cell}), -1)"
-    tidy = f"{cell} >= '!' AND {cell} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
-    trimmed = f"btrim({cell}, {literal(WHITE_SPACE)})"
+    cell = F.col(cell) if isinstance(cell, str) else cell
+    last_byte = F.substr(cell.cast("binary"), F.lit(-1))
+    tidy = cell.between("!", "~") & last_byte.between(b"!", b"~")
+    trimmed = F.btrim(cell, F.lit(WHITE_SPACE))
     if blank:
-        trimmed = f"nullif({trimmed}, '')"
-    return f"coalesce(IF({tidy}, {cell}, {trimmed}), {literal(blank)})"
+        trimmed = F.nullif(trimmed, F.lit(""))
+    return F.coalesce(F.when(tidy, cell), trimmed, F.lit(blank))
 
 
-def label_blank(text: str, label: str) -> str:
+def label_blank(text: Column, label: str) -> Column:
     """Text that is already clean, with ``label`` in place of null or empty text."""
-    return f"coalesce(nullif({text}, ''), {literal(label)})"
+    return F.coalesce(F.nullif(text, F.lit("")), F.lit(label))
 
 
-def unwrap_cell(cell: str) -> str:
+def unwrap_cell(cell: Column | str) -> Column:
     """The inside of a ``="..."`` wrapper, which exports add so spreadsheets leave a value alone.
 
     A cell without the wrapper stays as it is, padding included. So does one with a line feed
     inside; a lone carriage return is no line break here, just as it ends no CSV record.
     """
-    return f"regexp_replace({cell}, {literal(_WRAPPED)}, '$1')"
+    return F.regexp_replace(cell, _WRAPPED, "$1")
 
 
-def parse_number(cell: str) -> str:
+def parse_number(cell: str) -> Column:
     """Decimal text as an exact amount, so sums do not depend on partitioning; otherwise null."""
-    return f"IF({cell} RLIKE {literal(_NUMBER)}, try_cast({cell} AS {AMOUNT}), NULL)"
+    return F.when(F.col(cell).rlike(_NUMBER), F.col(cell).try_cast(AMOUNT))
 
 
-def number_or_zero(cell: str) -> str:
+def number_or_zero(cell: str) -> Column:
     """The cell's amount, with 0 for anything that is not a number."""
-    return f"coalesce({parse_number(cell)}, CAST(0 AS {AMOUNT}))"
+    return F.coalesce(parse_number(cell), F.lit(0).cast(AMOUNT))
 
 
-def parse_flag(cell: str) -> str:
+def parse_flag(cell: str) -> Column:
     """True only for the untrimmed word ``true`` in any letter case."""
-    return rf"coalesce({cell} RLIKE r'(?i)\Atrue\z', false)"
+    return F.coalesce(F.col(cell).rlike(r"(?i)\Atrue\z"), F.lit(False))
 
 
-def _in_format(text: str, pattern: str) -> str:
+def _in_format(text: Column, pattern: str) -> Column:
     """Read a time as if it were in UTC, where none falls into a gap, and then drop the zone."""
-    instant = f"try_to_timestamp(concat({text}, ' Z'), {literal(f'{pattern} X')})"
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01')"
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
-def parse_time(cell: str, formats: Sequence[str] = ()) -> str:
+def parse_time(cell: str, formats: Sequence[str] = ()) -> Column:
     """``yyyy-MM-dd`` with an optional ``HH:mm:ss`` as a time without a zone; otherwise null.
 
     ``formats`` are further datetime patterns of Spark to try in turn, such as ``dd-MMM-yyyy``.
     """
     text = clean_text(cell)
-    standard = f"IF({text} RLIKE {literal(_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
-    return f"coalesce({', '.join([standard, *(_in_format(text, each) for each in formats)])})"
+    standard = F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return F.coalesce(standard, *(_in_format(text, pattern) for pattern in formats))
 
 
-def parse_day_first(cell: str) -> str:
+def parse_day_first(cell: str) -> Column:
     """Day/month/year with a four-digit year as a date; otherwise null."""
-    day = f"substring_index({cell}, '/', 1)"
-    month = f"substring_index(substring_index({cell}, '/', 2), '/', -1)"
-    year = f"substring_index({cell}, '/', -1)"
-    date = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS DATE)"
-    return f"IF({cell} RLIKE {literal(_DAY_FIRST)}, {date}, NULL)"
+    day = F.substring_index(cell, "/", 1)
+    month = F.substring_index(F.substring_index(cell, "/", 2), "/", -1)
+    year = F.substring_index(cell, "/", -1)
+    date = F.concat_ws("-", year, month, day).try_cast("date")
+    return F.when(F.col(cell).rlike(_DAY_FIRST), date)

@@ -1,37 +1,38 @@
 """Ratios and rounding, in decimal arithmetic so that a tie is seen as a tie."""
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Two operands of this type divide to 14 decimal places.
 _OPERAND = "DECIMAL(24,4)"
 
 
-def quotient(dividend: str, divisor: str) -> str:
+def quotient(dividend: Column | str, divisor: Column | str) -> Column:
     """The unrounded quotient, or 0 if the divisor is zero or either side is null."""
-    division = f"try_divide(CAST({dividend} AS {_OPERAND}), CAST({divisor} AS {_OPERAND}))"
-    return f"coalesce({division}, 0)"
-
-
-def round_even(value: str, digits: int = 0) -> str:
-    """The value rounded half to even."""
-    return f"bround({value}, {digits})"
+    dividend, divisor = (F.col(c) if isinstance(c, str) else c for c in (dividend, divisor))
+    return F.coalesce(F.try_divide(dividend.cast(_OPERAND), divisor.cast(_OPERAND)), F.lit(0))
 
 
-def ratio(dividend: str, divisor: str, digits: int = 0) -> str:
+def ratio(dividend: Column | str, divisor: Column | str, digits: int = 0) -> Column:
     """The quotient rounded half to even, or 0 for a zero divisor."""
-    return round_even(quotient(dividend, divisor), digits)
+    return F.bround(quotient(dividend, divisor), digits)
 
 
-def pct(part: str, whole: str) -> str:
+def pct(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole`` to one decimal, or 0 for a zero whole."""
-    return ratio(f"100 * ({part})", whole, 1)
+    part = F.col(part) if isinstance(part, str) else part
+    return ratio(100 * part, whole, 1)
 
 
-def total(value: str, where: str | None = None) -> str:
+def total(value: Column | str, where: Column | None = None) -> Column:
     """A sum that is 0 rather than null when no row contributes."""
-    only = f" FILTER (WHERE {where})" if where else ""
-    return f"coalesce(sum({value}){only}, 0)"
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
-def rates_agree(left: tuple[str, str], right: tuple[str, str], points: float) -> str:
+def rates_agree(left: tuple[str, str], right: tuple[str, str], points: float) -> Column:
     """Whether two ``(part, whole)`` rates lie within so many percentage points of each other.
 
     The rates are multiplied out rather than divided, which keeps the boundary exact. A rate with a
@@ -39,9 +40,9 @@ def rates_agree(left: tuple[str, str], right: tuple[str, str], points: float) ->
     """
     (a, b), (c, d) = (
         (
-            f"CAST(IF({whole} = 0, 0, {part}) AS {_OPERAND})",
-            f"CAST(IF({whole} = 0, 1, {whole}) AS {_OPERAND})",
+            F.when(F.col(whole) == 0, 0).otherwise(F.col(part)).cast(_OPERAND),
+            F.when(F.col(whole) == 0, 1).otherwise(F.col(whole)).cast(_OPERAND),
         )
         for part, whole in (left, right)
     )
-    return f"100 * abs({a} * {d} - {c} * {b}) <= {points} * abs({b} * {d})"
+    return 100 * F.abs(a * d - c * b) <= Decimal(str(points)) * F.abs(b * d)

@@ -3,47 +3,48 @@
 A shuffle keeps no order, so every export row carries its own: file name, then row number.
 """
 
-ROW_ORDER = ("src_file", "src_row")
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Fields that sort order numbers as numbers, even where a workbook gave them as very long text.
-ORDER_NUMBER = (
-    f"coalesce(try_cast(visit_id AS BIGINT), {2**63 - 1}) AS number,"
-    " IF(try_cast(visit_id AS BIGINT) IS NULL, lpad(visit_id, 64, '0'), NULL) AS digits, visit_id"
-)
+ROW_ORDER = ("src_file", "src_row")
 
 # No name holds this character, and it sorts before all others.
-_AFTER_FOLDER = r"'\u0000'"
+_AFTER_FOLDER = "\0"
 
 
-def with_folder(folder: str, name: str) -> str:
-    """A file name that sorts by its folder first, for tables that stack several folders."""
-    return f"concat({folder}, {_AFTER_FOLDER}, {name})"
+def order_number() -> Column:
+    """A key that sorts ``visit_id`` as a number, even where a workbook gave it as long text."""
+    number = F.col("visit_id").try_cast("long")
+    long_digits = F.when(number.isNull(), F.lpad("visit_id", 64, "0"))
+    return F.struct(F.coalesce(number, F.lit(2**63 - 1)), long_digits, "visit_id")
 
 
-def without_folder(name: str) -> str:
-    return f"substring_index({name}, {_AFTER_FOLDER}, -1)"
+def with_folder(folder: str, name: str) -> Column:
+    """A file name that sorts by its folder first, for tables that stack several folders."""
+    return F.concat(folder, F.lit(_AFTER_FOLDER), name)
 
 
-def _fields(aggregate: str, columns: tuple[str, ...]) -> dict[str, str]:
-    row = ", ".join(dict.fromkeys((*ROW_ORDER, *columns)))
-    return {column: f"{aggregate}(struct({row})).{column}" for column in columns}
+def without_folder(name: str) -> Column:
+    return F.substring_index(name, _AFTER_FOLDER, -1)
 
 
-def from_first_row(*columns: str) -> dict[str, str]:
-    """Aggregates, by column name, that read a group's first row. Spark keeps one buffer for all."""
-    return _fields("min", columns)
+def from_first_row(*columns: str) -> list[Column]:
+    """Aggregates that read these columns of a group's first row. Spark keeps one buffer for all."""
+    first = F.min(F.struct(*dict.fromkeys((*ROW_ORDER, *columns))))
+    return [first[column].alias(column) for column in columns]
 
 
-def from_last_row(*columns: str) -> dict[str, str]:
-    """Aggregates, by column name, that read a group's last row."""
-    return _fields("max", columns)
+def from_last_row(*columns: str) -> list[Column]:
+    """Aggregates that read these columns of a group's last row."""
+    last = F.max(F.struct(*dict.fromkeys((*ROW_ORDER, *columns))))
+    return [last[column].alias(column) for column in columns]
 
 
-def first_filled(column: str) -> str:
+def first_filled(column: str) -> Column:
     """The first value of a group that is not null."""
-    return f"min_by({column}, IF({column} IS NULL, NULL, struct({', '.join(ROW_ORDER)})))"
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(*ROW_ORDER))).alias(column)
 
 
-def best_by(label: str, score: str) -> str:
+def best_by(label: str, score: str) -> Column:
     """The non-null label with the highest score in a group; a tie goes to the smallest label."""
-    return f"min(IF({label} IS NULL, NULL, struct(-({score}), {label} AS label))).label"
+    return F.min(F.when(F.col(label).isNotNull(), F.struct(-F.col(score), label)))[label]

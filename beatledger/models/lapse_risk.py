@@ -1,47 +1,37 @@
 """Which shops will go a whole reorder cycle without an order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import total
 from beatledger.models.logistic import fit_probability
 from beatledger.operators.relational import attach
 from beatledger.operators.retention import MONTHLY_BANDS
 from beatledger.workspace import checkpointed
 
-_FEATURES = {
-    "recency": "ln(1 + days_since)",
-    "tenure": "ln(1 + tenure_days)",
-    "frequency": "ln(order_days)",
-    "recent_frequency": "ln(1 + recent_days)",
-    "value": "ln(1 + greatest(net, 0))",
-}
-
 
 def _histories(lines: DataFrame, horizon: int) -> DataFrame:
     """Each shop as it stood one and two horizons (``back``) before the latest date.
 
     ``lapsed`` says whether it then went a horizon without an order; no other column looks ahead.
     """
-    dated = lines.where("visit_date IS NOT NULL")
-    days = dated.groupBy("shop", "visit_date").agg(*named(net="sum(net)"))
+    dated = lines.where(F.col("visit_date").isNotNull())
+    days = dated.groupBy("shop", "visit_date").agg(F.sum("net").alias("net"))
     return (
-        attach(days, dated.agg(*named(latest="max(visit_date)")))
-        .selectExpr("*", "explode(array(1, 2)) AS back")
-        .select("*", *named(age=f"datediff(latest, visit_date) - back * {horizon}"))
-        .where(f"age >= -{horizon}")
+        attach(days, dated.agg(F.max("visit_date").alias("latest")))
+        .withColumn("back", F.explode(F.lit([1, 2])))
+        .withColumn("age", F.datediff("latest", "visit_date") - F.col("back") * horizon)
+        .where(F.col("age") >= -horizon)
         .groupBy("shop", "back")
         .agg(
-            *named(
-                days_since="min(age) FILTER (WHERE age >= 0)",
-                tenure_days="max(age)",
-                order_days="count_if(age >= 0)",
-                recent_days=f"count_if(age >= 0 AND age < {horizon})",
-                net=total("net", where="age >= 0"),
-                lapsed="min(age) >= 0",
-            )
+            F.min(F.when(F.col("age") >= 0, F.col("age"))).alias("days_since"),
+            F.max("age").alias("tenure_days"),
+            F.count_if(F.col("age") >= 0).alias("order_days"),
+            F.count_if((F.col("age") >= 0) & (F.col("age") < horizon)).alias("recent_days"),
+            total("net", where=F.col("age") >= 0).alias("net"),
+            (F.min("age") >= 0).alias("lapsed"),
         )
-        .where("order_days > 0")
+        .where(F.col("order_days") > 0)
     )
 
 
@@ -52,5 +42,14 @@ def lapse_risk(lines: DataFrame, horizon: int = MONTHLY_BANDS.active) -> DataFra
     nor its labels touch the days that it is tested against.
     """
     histories = checkpointed(_histories(lines, horizon))
-    risk = fit_probability(histories.where("back = 2"), _FEATURES, "lapsed")
-    return histories.where("back = 1").select("shop", "days_since", "lapsed", *named(risk=risk))
+    features = {
+        "recency": F.ln(1 + F.col("days_since")),
+        "tenure": F.ln(1 + F.col("tenure_days")),
+        "frequency": F.ln("order_days"),
+        "recent_frequency": F.ln(1 + F.col("recent_days")),
+        "value": F.ln(1 + F.greatest("net", F.lit(0))),
+    }
+    risk = fit_probability(histories.where(F.col("back") == 2), features, "lapsed")
+    return histories.where(F.col("back") == 1).select(
+        "shop", "days_since", "lapsed", risk.alias("risk")
+    )

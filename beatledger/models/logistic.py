@@ -4,32 +4,34 @@ from collections.abc import Mapping
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.workspace import checkpointed
 
 # Coefficients are rounded so that the order in which tasks finish does not show in a score.
 _DIGITS = 6
 
 
-def fit_probability(examples: DataFrame, features: Mapping[str, str], outcome: str) -> str:
+def fit_probability(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> Column:
     """Learn the chance of ``outcome`` and return it as an expression over the same columns.
 
-    ``features`` and ``outcome`` are expressions that are never null. Without examples of both
+    The features and the column ``outcome`` must never be null. Without examples of both
     outcomes there is nothing to fit, and the result is the smoothed share of the outcome.
     """
-    table = checkpointed(examples.select(*named(**features, label=f"double({outcome})")))
-    count, positive = table.selectExpr("count(*)", "count_if(label = 1)").first()
+    inputs = [feature.alias(name) for name, feature in features.items()]
+    table = checkpointed(examples.select(*inputs, F.col(outcome).cast("double").alias("label")))
+    count, positive = table.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, count):
-        return f"{(positive + 1) / (count + 2)}D"
+        return F.lit((positive + 1) / (count + 2))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
     # Reweighted least squares needs only a handful of passes; the penalty weighs as one example.
     model = GeneralizedLinearRegression(
         family="binomial", regParam=1 / count, tol=1e-3
     ).fit(vectors)
     terms = [
-        f"{weight:.{_DIGITS}f}D * ({feature})"
+        feature * round(float(weight), _DIGITS)
         for weight, feature in zip(model.coefficients, features.values())
     ]
-    return f"1 / (1 + exp(-({model.intercept:.{_DIGITS}f}D + {' + '.join(terms)})))"
+    log_odds = sum(terms, F.lit(round(model.intercept, _DIGITS)))
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,9 +1,9 @@
 """An outlet's type, learned from what it buys, to fill the untagged part of the master."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from beatledger.functions.cells import UNTAGGED
-from beatledger.functions.expressions import named
 from beatledger.functions.ordering import best_by
 from beatledger.operators.products import purchases
 from beatledger.operators.relational import attach, lookup
@@ -15,12 +15,15 @@ SMOOTHING = 0.5
 
 def _type_counts(items: DataFrame) -> DataFrame:
     """How many tagged outlets of each ``candidate`` type have each item, and the type's totals."""
-    of_type = "OVER (PARTITION BY candidate)"
+    of_type = Window.partitionBy("candidate")
     return (
-        items.where(f"outlet_type != '{UNTAGGED}'")
-        .groupBy("product", *named(candidate="outlet_type"))
-        .agg(*named(buyers="count(*)"))
-        .select("*", *named(type_purchases=f"sum(IF(product = '', 0, buyers)) {of_type}"))
+        items.where(F.col("outlet_type") != UNTAGGED)
+        .groupBy("product", F.col("outlet_type").alias("candidate"))
+        .agg(F.count("*").alias("buyers"))
+        .withColumn(
+            "type_purchases",
+            F.sum(F.when(F.col("product") == "", 0).otherwise(F.col("buyers"))).over(of_type),
+        )
     )
 
 
@@ -39,26 +42,26 @@ def infer_outlet_types(
         .select("outlet_id", "product")
         .distinct()
         .groupBy("outlet_id")
-        .agg(*named(products="collect_list(product)", skus="count(*)"))
+        .agg(F.collect_list("product").alias("products"), F.count("*").alias("skus"))
     )
     buyers = checkpointed(outlets.select("outlet_id", "outlet_type").join(ranges, "outlet_id"))
     # Every outlet also has the item '', which pairs it with every type and carries the prior.
-    items = buyers.selectExpr(
-        "* EXCEPT (products)", "explode(array_append(products, '')) AS product"
-    )
-    catalogue = items.agg(*named(catalogue="count(DISTINCT product) - 1"))
+    items = buyers.withColumn("product", F.explode(F.array_append("products", ""))).drop("products")
+    catalogue = items.agg((F.count_distinct("product") - 1).alias("catalogue"))
     counts = staged(attach(_type_counts(items), catalogue), "type_counts")
-    own = "int(candidate = outlet_type)"
-    type_size = f"type_purchases - {own} * skus + {smoothing} * catalogue"
-    prior = f"ln(buyers - {own}) - skus * ln({type_size})"
-    evidence = f"IF(product = '', {prior}, ln(1 + (buyers - {own}) / {smoothing}D))"
+    own = (F.col("candidate") == F.col("outlet_type")).cast("int")
+    type_size = F.col("type_purchases") - own * F.col("skus") + smoothing * F.col("catalogue")
+    prior = F.ln(F.col("buyers") - own) - F.col("skus") * F.ln(type_size)
+    evidence = F.when(F.col("product") == "", prior).otherwise(
+        F.ln(1 + (F.col("buyers") - own) / smoothing)
+    )
     # Scores are summed in millionths, since integer sums do not depend on their order.
     predicted = (
         lookup(items, counts, "product", how="inner")
-        .where(f"buyers > {own}")
+        .where(F.col("buyers") > own)
         .groupBy("outlet_id", "candidate")
-        .agg(*named(score=f"sum(bigint(1e6 * {evidence}))"))
+        .agg(F.sum((1e6 * evidence).cast("long")).alias("score"))
         .groupBy("outlet_id")
-        .agg(*named(predicted_type=best_by("candidate", "score")))
+        .agg(best_by("candidate", "score").alias("predicted_type"))
     )
     return buyers.drop("products").join(predicted, "outlet_id", "left")

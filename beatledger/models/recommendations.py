@@ -2,20 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.functions.ordering import best_by
 from beatledger.models.visit_conversion import TEST_MONTHS, TRAINING_MONTHS
 from beatledger.operators.products import purchases
-from beatledger.operators.relational import (
-    densify,
-    flagged,
-    in_months,
-    lookup,
-    rank_axis,
-    value_counts,
-)
+from beatledger.operators.relational import densify, lookup, rank_axis
 from beatledger.workspace import checkpointed
 
 # A group's taste starts from that of the wider group, with the weight of this many outlets.
@@ -26,11 +19,11 @@ def _profiles(bought: DataFrame) -> DataFrame:
     """Each outlet's peer group, its usual type and zone, and the distinct products that it buys."""
     sets = [["outlet_id", "peers"], ["outlet_id", "product"]]
     return (
-        bought.selectExpr("outlet_id", "product", "struct(outlet_type, zone_name) AS peers")
+        bought.select("outlet_id", "product", F.struct("outlet_type", "zone_name").alias("peers"))
         .groupingSets(sets, "outlet_id", "peers", "product")
-        .agg(*named(n="count(*)"))
+        .agg(F.count("*").alias("n"))
         .groupBy("outlet_id")
-        .agg(*named(peers=best_by("peers", "n"), products="collect_list(product)"))
+        .agg(best_by("peers", "n").alias("peers"), F.collect_list("product").alias("products"))
     )
 
 
@@ -40,24 +33,28 @@ def _peer_rankings(profiles: DataFrame, prior: float) -> DataFrame:
     The score is the share of the group's outlets that buy the product, shrunk towards the share in
     outlets of that type, which in turn is shrunk towards the national share.
     """
-    buyers = value_counts(
-        profiles.selectExpr("peers", "explode(products) AS product"), "peers", "product"
+    buyers = (
+        profiles.select("peers", F.explode("products").alias("product"))
+        .groupBy("peers", "product")
+        .agg(F.count("*").alias("n"))
     )
-    sizes = profiles.groupBy("peers").agg(*named(outlets="count(*)"))
+    sizes = profiles.groupBy("peers").agg(F.count("*").alias("outlets"))
     grid = densify(
         buyers.select("product").distinct(), rank_axis(sizes, "peers", name="group_no"), "group_no"
     )
-    everywhere = "OVER (PARTITION BY product)"
-    in_type = "OVER (PARTITION BY product, peers.outlet_type)"
-    national = f"sum(n) {everywhere} / sum(outlets) {everywhere}"
-    of_type = f"(sum(n) {in_type} + {prior} * {national}) / (sum(outlets) {in_type} + {prior})"
-    of_peers = f"(n + {prior} * {of_type}) / (outlets + {prior})"
-    place = "row_number() OVER (PARTITION BY peers ORDER BY score DESC, product)"
+    everywhere = Window.partitionBy("product")
+    in_type = Window.partitionBy("product", "peers.outlet_type")
+    national = F.sum("n").over(everywhere) / F.sum("outlets").over(everywhere)
+    of_type = (
+        (F.sum("n").over(in_type) + prior * national) / (F.sum("outlets").over(in_type) + prior)
+    )
+    of_peers = (F.col("n") + prior * of_type) / (F.col("outlets") + prior)
+    place = F.row_number().over(Window.partitionBy("peers").orderBy(F.desc("score"), "product"))
     return (
         grid.join(buyers, ["peers", "product"], "left")
         .fillna({"n": 0})
-        .select("peers", "product", *named(score=of_peers))
-        .select("*", *named(place=place))
+        .select("peers", "product", of_peers.alias("score"))
+        .withColumn("place", place)
     )
 
 
@@ -74,24 +71,32 @@ def sku_recommendations(
     places of its peers' ranking, so the first k + ``offers`` places are sure to hold its best.
     """
     bought = purchases(order_lines)
-    profiles = checkpointed(_profiles(in_months(bought, training_months)))
-    places = profiles.selectExpr(
-        "outlet_id", "peers", f"explode(sequence(1, size(products) + {offers})) AS place"
+    profiles = checkpointed(_profiles(bought.where(F.col("period_name").isin(*training_months))))
+    places = profiles.select(
+        "outlet_id",
+        "peers",
+        F.explode(F.sequence(F.lit(1), F.size("products") + offers)).alias("place"),
     )
     pair = ["outlet_id", "product"]
-    owned = profiles.selectExpr("outlet_id", "explode(products) AS product")
-    later = flagged(in_months(bought, test_months), pair, "bought_later")
+    owned = profiles.select("outlet_id", F.explode("products").alias("product"))
+    best_first = Window.partitionBy("outlet_id").orderBy("place")
+    later = (
+        bought.where(F.col("period_name").isin(*test_months))
+        .select(*pair)
+        .distinct()
+        .withColumn("bought_later", F.lit(True))
+    )
     return (
         lookup(places, _peer_rankings(profiles, prior), "peers", "place", how="inner")
         .join(owned, pair, "left_anti")
-        .select("*", *named(rank_no="row_number() OVER (PARTITION BY outlet_id ORDER BY place)"))
-        .where(f"rank_no <= {offers}")
+        .withColumn("rank_no", F.row_number().over(best_first))
+        .where(F.col("rank_no") <= offers)
         .join(later, pair, "left")
-        .selectExpr(
+        .select(
             "outlet_id",
-            "bigint(rank_no) AS rank_no",
+            F.col("rank_no").cast("long").alias("rank_no"),
             "product",
             "score",
-            "bought_later IS TRUE AS bought_later",
+            F.coalesce("bought_later", F.lit(False)).alias("bought_later"),
         )
     )

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import literal, literals, named
 from beatledger.functions.measures import total
 from beatledger.models.logistic import fit_probability
-from beatledger.operators.relational import in_months, lookup
+from beatledger.operators.relational import lookup
 from beatledger.operators.visits import visit_rollup
 from beatledger.workspace import checkpointed, staged
 
@@ -23,27 +23,30 @@ _PRIOR_VISITS = 5
 
 def _track_records(past: DataFrame, last_month: str) -> DataFrame:
     """Visits and orders per value of each factor: in all, and before the last training month."""
-    early = f"period_name != {literal(last_month)}"
+    early = F.col("period_name") != last_month
     return past.groupingSets([[factor] for factor in _FACTORS], *_FACTORS).agg(
-        *named(
-            visits="count(*)",
-            orders="count_if(ordered)",
-            early_visits=f"count_if({early})",
-            early_orders=f"count_if({early} AND ordered)",
-        )
+        F.count("*").alias("visits"),
+        F.count_if("ordered").alias("orders"),
+        F.count_if(early).alias("early_visits"),
+        F.count_if(early & F.col("ordered")).alias("early_orders"),
     )
 
 
 def _with_odds(visits: DataFrame, records: DataFrame, rate: float) -> DataFrame:
     """Replace each factor by the log odds of its track record up to the visit's month."""
     counts = ["visits", "orders", "early_visits", "early_orders"]
-    made, won = (f"coalesce(IF(scored, {n}, early_{n}), 0)" for n in ("visits", "orders"))
+    made = F.coalesce(
+        F.when(F.col("scored"), F.col("visits")).otherwise(F.col("early_visits")), F.lit(0)
+    )
+    won = F.coalesce(
+        F.when(F.col("scored"), F.col("orders")).otherwise(F.col("early_orders")), F.lit(0)
+    )
     prior_won, prior_lost = _PRIOR_VISITS * rate, _PRIOR_VISITS * (1 - rate)
-    odds = f"ln({won} + {prior_won}D) - ln({made} - {won} + {prior_lost}D)"
+    odds = F.ln(won + prior_won) - F.ln(made - won + prior_lost)
     for factor in _FACTORS:
-        record = records.where(f"{factor} IS NOT NULL").select(factor, *counts)
-        visits = lookup(visits, record, factor).selectExpr(
-            f"* EXCEPT ({factor}, {', '.join(counts)})", f"{odds} AS {factor}_odds"
+        record = records.where(F.col(factor).isNotNull()).select(factor, *counts)
+        visits = (
+            lookup(visits, record, factor).withColumn(f"{factor}_odds", odds).drop(factor, *counts)
         )
     return visits
 
@@ -59,22 +62,29 @@ def visit_conversion(
     weekday. It learns the weights by predicting the last training month from the earlier ones, so
     no visit is part of its own track record. Only values booked in the training months are used.
     """
-    training = f"period_name IN ({literals(training_months)})"
+    training = F.col("period_name").isin(*training_months)
     rolled = visit_rollup(
-        in_months(order_lines, [*training_months, *test_months]),
+        order_lines.where(F.col("period_name").isin(*training_months, *test_months)),
         ["period_name", "order_ts", "outlet_id", "rep", "outlet_type", "zone_name"],
-        ordered=f"{total('net', where=training)} > 0",
+        measures=[(total("net", where=training) > 0).alias("ordered")],
     )
-    known = named(weekday="coalesce(weekday(CAST(order_ts AS DATE)), -1)", scored=f"NOT {training}")
+    known = [
+        F.coalesce(F.weekday(F.col("order_ts").cast("date")), F.lit(-1)).alias("weekday"),
+        (~training).alias("scored"),
+    ]
     visits = staged(rolled.select("*", *known).drop("order_ts", "net", "line_count"), "visits")
-    records = staged(_track_records(visits.where("NOT scored"), training_months[-1]), "records")
-    overall = records.where("weekday IS NOT NULL")
-    rate = overall.selectExpr(f"({total('orders')} + 1) / ({total('visits')} + 2)").first()[0]
+    records = staged(_track_records(visits.where(~F.col("scored")), training_months[-1]), "records")
+    overall = records.where(F.col("weekday").isNotNull())
+    rate = overall.select((total("orders") + 1) / (total("visits") + 2)).first()[0]
     examples = checkpointed(
-        _with_odds(in_months(visits, [training_months[-1], *test_months]), records, rate)
+        _with_odds(
+            visits.where(F.col("period_name").isin(training_months[-1], *test_months)),
+            records,
+            rate,
+        )
     )
-    features = {factor: f"{factor}_odds" for factor in _FACTORS}
-    probability = fit_probability(examples.where("NOT scored"), features, "ordered")
-    return examples.where("scored").select(
-        "visit_id", "productive", *named(probability=probability)
+    features = {factor: F.col(f"{factor}_odds") for factor in _FACTORS}
+    probability = fit_probability(examples.where(~F.col("scored")), features, "ordered")
+    return examples.where(F.col("scored")).select(
+        "visit_id", "productive", probability.alias("probability")
     )

@@ -5,83 +5,87 @@ One UPC is one outlet buying one product within one month. The operators take th
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.cells import UNCATEGORISED
-from beatledger.functions.expressions import literal, literals, named, position_in
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import best_by, from_first_row
-from beatledger.operators.relational import align, attach, spine, stack, top_n, with_totals
+from beatledger.operators.relational import align, attach, spine, top_n, with_totals
 
 # A final month with less than this share of the previous month's UPC was cut short.
 COMPLETE_MONTH_SHARE = 0.7
 
 
-def _last_complete(monthly_upc: Sequence[str], complete_share: float) -> str:
+def _last_complete(monthly_upc: Sequence[Column], complete_share: float) -> Column:
     """The place, from 1, of the last complete month, given an expression for each month's UPC."""
     if len(monthly_upc) == 1:
-        return "1"
+        return F.lit(1)
     *_, previous, final = monthly_upc
-    return f"{len(monthly_upc)} - int({final} < {complete_share} * {previous})"
+    return len(monthly_upc) - (final < Decimal(str(complete_share)) * previous).cast("int")
 
 
 def _with_last_complete(
     rows: DataFrame, pivot: DataFrame, months: Sequence[str], complete_share: float
 ) -> DataFrame:
-    sums = [total(f"by_month[{i}]") for i in range(len(months))]
-    return attach(rows, pivot.agg(*named(last_complete=_last_complete(sums, complete_share))))
+    sums = [total(F.col("by_month")[i]) for i in range(len(months))]
+    return attach(rows, pivot.agg(_last_complete(sums, complete_share).alias("last_complete")))
 
 
 def assortment_by_month(
     pivot: DataFrame, months: Sequence[str], complete_share: float = COMPLETE_MONTH_SHARE
 ) -> DataFrame:
     """UPC, products and reps of every month, marking a final month that was cut short."""
-    cells = pivot.selectExpr(
-        "rep",
-        "product",
-        f"inline(arrays_zip(array({literals(months)}), by_month)) AS (period_name, upc)",
-    ).where("upc != 0")
+    cells = (
+        pivot.select(
+            "rep",
+            "product",
+            F.inline(F.arrays_zip(F.lit(list(months)), "by_month")).alias("period_name", "upc"),
+        )
+        .where(F.col("upc") != 0)
+    )
     pairs = cells.groupBy("period_name", "rep", "product").agg(
-        *named(upc="sum(upc)", live="max(upc) > 0")
+        F.sum("upc").alias("upc"), (F.max("upc") > 0).alias("live")
     )
     counts = (
-        stack(pairs, spine(pivot.sparkSession, "period_name", months))
+        pairs.unionByName(
+            spine(pivot.sparkSession, "period_name", months), allowMissingColumns=True
+        )
         .groupBy("period_name")
         .agg(
-            *named(
-                upc=total("upc"),
-                skus="count(DISTINCT IF(live, product, NULL))",
-                reps="count(DISTINCT IF(live, rep, NULL))",
-                pairs="count_if(live)",
-            )
+            total("upc").alias("upc"),
+            F.count_distinct(F.when(F.col("live"), F.col("product"))).alias("skus"),
+            F.count_distinct(F.when(F.col("live"), F.col("rep"))).alias("reps"),
+            F.count_if("live").alias("pairs"),
         )
     )
-    sums = [f"sum(IF(period_name = {literal(month)}, upc, 0)) OVER ()" for month in months]
-    place = position_in("period_name", months)
-    return counts.select("*", *named(last_complete=_last_complete(sums, complete_share))).select(
+    sums = [
+        F.sum(F.when(F.col("period_name") == month, F.col("upc"))).over(Window.partitionBy())
+        for month in months
+    ]
+    place = F.array_position(F.lit(list(months)), F.col("period_name"))
+    return counts.withColumn("last_complete", _last_complete(sums, complete_share)).select(
         "period_name",
         "upc",
         "skus",
         "reps",
-        *named(
-            skus_per_rep=ratio("pairs", "reps", 1),
-            upc_per_rep=ratio("upc", "reps"),
-            is_partial=f"{place} > last_complete",
-            is_last_complete=f"{place} = last_complete",
-        ),
+        ratio("pairs", "reps", 1).alias("skus_per_rep"),
+        ratio("upc", "reps").alias("upc_per_rep"),
+        (place > F.col("last_complete")).alias("is_partial"),
+        (place == F.col("last_complete")).alias("is_last_complete"),
     )
 
 
-def _distributed_skus(pivot: DataFrame, **measures: str) -> DataFrame:
+def _distributed_skus(pivot: DataFrame, *measures: Column) -> DataFrame:
     """Products whose UPC over all months is above zero."""
-    totals = pivot.groupBy("product").agg(*named(total_upc="sum(total)", **measures))
-    return totals.where("total_upc > 0")
+    totals = pivot.groupBy("product").agg(F.sum("total").alias("total_upc"), *measures)
+    return totals.where(F.col("total_upc") > 0)
 
 
-def _monthly_sums(months: Sequence[str]) -> str:
-    return f"array({', '.join(f'sum(by_month[{i}])' for i in range(len(months)))})"
+def _monthly_sums(months: Sequence[str]) -> Column:
+    return F.array(*(F.sum(F.col("by_month")[i]) for i in range(len(months)))).alias("by_month")
 
 
 def sku_distribution(
@@ -94,12 +98,14 @@ def sku_distribution(
 
     The rows have a category only if ``categories``, a table of product and category, is given.
     """
-    skus = _distributed_skus(pivot, reps="count(DISTINCT rep)", by_month=_monthly_sums(months))
+    skus = _distributed_skus(pivot, F.count_distinct("rep").alias("reps"), _monthly_sums(months))
     columns = ["product", "rank_no", "total_upc", "reps", "by_month"]
     if categories is not None:
         skus = skus.join(categories, "product", "left").fillna({"category": UNCATEGORISED})
         columns.append("category")
-    widest = top_n(with_totals(skus, sku_count="count(*)"), listed, F.desc("total_upc"), "product")
+    widest = top_n(
+        with_totals(skus, F.count("*").alias("sku_count")), listed, F.desc("total_upc"), "product"
+    )
     return widest.select(*columns, "sku_count")
 
 
@@ -107,11 +113,11 @@ def sku_concentration(pivot: DataFrame, tops: Sequence[int] = (10, 25)) -> DataF
     """The share of all UPC that the leading products hold; 100 if there are no others."""
     skus = _distributed_skus(pivot)
     leaders = top_n(skus, max(tops), F.desc("total_upc")).agg(
-        *named(**{f"top{n}": total("total_upc", where=f"rank_no <= {n}") for n in tops})
+        *[total("total_upc", where=F.col("rank_no") <= n).alias(f"top{n}") for n in tops]
     )
-    overall = skus.agg(*named(sku_count="count(*)", total_upc=total("total_upc")))
-    shares = {f"top{n}_share": pct(f"top{n}", "total_upc") for n in tops}
-    return align([], overall, leaders).select("sku_count", "total_upc", *named(**shares))
+    overall = skus.agg(F.count("*").alias("sku_count"), total("total_upc").alias("total_upc"))
+    shares = [pct(f"top{n}", "total_upc").alias(f"top{n}_share") for n in tops]
+    return align([], overall, leaders).select("sku_count", "total_upc", *shares)
 
 
 def sku_movers(
@@ -121,24 +127,31 @@ def sku_movers(
     complete_share: float = COMPLETE_MONTH_SHARE,
 ) -> DataFrame:
     """The products that gained and lost the most UPC from the first to the last complete month."""
-    skus = _distributed_skus(pivot, by_month=_monthly_sums(months))
+    skus = _distributed_skus(pivot, _monthly_sums(months))
     moves = (
         _with_last_complete(skus, pivot, months, complete_share)
         .select(
             "product",
-            *named(first_upc="by_month[0]", last_upc="element_at(by_month, last_complete)"),
+            F.col("by_month")[0].alias("first_upc"),
+            F.element_at("by_month", F.col("last_complete")).alias("last_upc"),
         )
-        .select("*", *named(delta="last_upc - first_upc"))
-        .where("delta != 0")
-        .select("*", *named(direction="IF(delta > 0, 'gaining', 'fading')"))
+        .withColumn("delta", F.col("last_upc") - F.col("first_upc"))
+        .where(F.col("delta") != 0)
+        .withColumn("direction", F.when(F.col("delta") > 0, "gaining").otherwise("fading"))
     )
     # Spark applies a limit on a row number within each task before it shuffles.
-    place = "row_number() OVER (PARTITION BY direction ORDER BY abs(delta) DESC, product)"
+    largest_first = Window.partitionBy("direction").orderBy(F.abs("delta").desc(), "product")
+    place = F.row_number().over(largest_first)
     return (
-        moves.select("*", *named(place=place))
-        .where(f"place <= {listed}")
-        .selectExpr(
-            "direction", "bigint(place) AS rank_no", "product", "first_upc", "last_upc", "delta"
+        moves.withColumn("place", place)
+        .where(F.col("place") <= listed)
+        .select(
+            "direction",
+            F.col("place").cast("long").alias("rank_no"),
+            "product",
+            "first_upc",
+            "last_upc",
+            "delta",
         )
     )
 
@@ -154,25 +167,21 @@ def rep_assortment(
         _with_last_complete(pivot, pivot, months, complete_share)
         .groupBy("rep", "product")
         .agg(
-            *named(
-                **from_first_row("src_file", "src_row", "manager"),
-                upc="sum(total) FILTER (WHERE total > 0)",
-                best_row="max(total)",
-                sold_lately="bool_or(element_at(by_month, last_complete) > 0)",
-            )
+            *from_first_row("src_file", "src_row", "manager"),
+            F.sum(F.when(F.col("total") > 0, F.col("total"))).alias("upc"),
+            F.max("total").alias("best_row"),
+            F.bool_or(F.element_at("by_month", F.col("last_complete")) > 0).alias("sold_lately"),
         )
     )
     return (
         per_product.groupBy("rep")
         .agg(
-            *named(
-                **from_first_row("manager"),
-                skus="count(upc)",
-                skus_last="count_if(sold_lately)",
-                upc="sum(upc)",
-                top_sku=best_by("product", "best_row"),
-                top_share=pct("max(best_row)", "sum(upc)"),
-            )
+            *from_first_row("manager"),
+            F.count("upc").alias("skus"),
+            F.count_if("sold_lately").alias("skus_last"),
+            F.sum("upc").alias("upc"),
+            best_by("product", "best_row").alias("top_sku"),
+            pct(F.max("best_row"), F.sum("upc")).alias("top_share"),
         )
-        .where("skus > 0")
+        .where(F.col("skus") > 0)
     )

@@ -2,18 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.cells import clean_text
-from beatledger.functions.expressions import literal, literals, named
 from beatledger.functions.measures import pct, total
-from beatledger.operators.relational import flagged, lookup
-from beatledger.operators.visits import CALLS
+from beatledger.operators.relational import lookup
 
 
 def junk_cells(
-    raw: DataFrame, table: str, parsers: Mapping[str, Callable[[str], str]]
+    raw: DataFrame, table: str, parsers: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
     """Per typed column of a raw table: its cells, the blank ones and those its parser refuses.
 
@@ -22,14 +21,19 @@ def junk_cells(
     """
     counts = []
     for column, parse in parsers.items():
-        blank = f"{clean_text(column)} = ''"
-        junk = f"IF({parse(column)} IS NULL AND NOT {blank}, {column}, NULL)"
+        blank = clean_text(column) == ""
+        junk = F.when(parse(column).isNull() & ~blank, F.col(column))
         counts.append(
-            f"struct({literal(column)} AS column_name, count(*) AS cells,"
-            f" count_if({blank}) AS blank, count({junk}) AS junk, min({junk}) AS example)"
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("cells"),
+                F.count_if(blank).alias("blank"),
+                F.count(junk).alias("junk"),
+                F.min(junk).alias("example"),
+            )
         )
-    per_column = raw.agg(*named(counts=f"array({', '.join(counts)})"))
-    return per_column.selectExpr(f"{literal(table)} AS table_name", "inline(counts)")
+    per_column = raw.agg(F.array(*counts).alias("counts"))
+    return per_column.select(F.lit(table).alias("table_name"), F.inline("counts"))
 
 
 def overlap_inflation(
@@ -40,24 +44,25 @@ def overlap_inflation(
     A later pull makes a copy stale whatever period it names. As in the report, a visit is worth its
     lines of the reporting months and counts in the month of the first of those.
     """
-    reported = f"period_name IN ({literals(months)})"
-    first_line = f"IF({reported}, struct(src_file, src_row, period_name), NULL)"
+    reported = F.col("period_name").isin(*months)
+    first_line = F.when(reported, F.struct("src_file", "src_row", "period_name"))
     copies = (
-        order_lines.where("visit_id IS NOT NULL")
+        order_lines.where(F.col("visit_id").isNotNull())
         .groupBy("visit_id", "src_file")
-        .agg(*named(net=total("net", where=reported), first_line=f"min({first_line})"))
+        .agg(total("net", where=reported).alias("net"), F.min(first_line).alias("first_line"))
     )
     visits = copies.groupBy("visit_id").agg(
-        *named(
-            period_name="min(first_line).period_name",
-            net="sum(net)",
-            stale_copies="count(first_line) - max_by(int(first_line IS NOT NULL), src_file)",
-            stale_net="sum(net) - max_by(net, src_file)",
-        )
+        F.min("first_line")["period_name"].alias("period_name"),
+        F.sum("net").alias("net"),
+        (
+            F.count("first_line")
+            - F.max_by(F.col("first_line").isNotNull().cast("int"), "src_file")
+        ).alias("stale_copies"),
+        (F.sum("net") - F.max_by("net", "src_file")).alias("stale_net"),
     )
-    sums = {column: f"sum({column})" for column in ("net", "stale_copies", "stale_net")}
-    monthly = visits.where("period_name IS NOT NULL").groupBy("period_name").agg(*named(**sums))
-    return monthly.select("*", *named(stale_pct=pct("stale_net", "net")))
+    sums = [F.sum(column).alias(column) for column in ("net", "stale_copies", "stale_net")]
+    monthly = visits.where(F.col("period_name").isNotNull()).groupBy("period_name").agg(*sums)
+    return monthly.withColumn("stale_pct", pct("stale_net", "net"))
 
 
 def unmatched_rep_names(visits: DataFrame, productivity: DataFrame) -> DataFrame:
@@ -66,15 +71,19 @@ def unmatched_rep_names(visits: DataFrame, productivity: DataFrame) -> DataFrame
     Visits need ``rep``. ``likely_name`` is the smallest name there that differs only in letter case
     or spacing, if there is one.
     """
-    spelling = named(spelling=r"regexp_replace(lower(rep), r'(?U)\s+', '')")
-    known = flagged(productivity, ["rep"], "known")
-    likely = known.groupBy(*spelling).agg(*named(likely_name="min(rep)"))
+    spelling = [F.regexp_replace(F.lower("rep"), r"(?U)\s+", "").alias("spelling")]
+    known = productivity.select("rep").distinct().withColumn("known", F.lit(True))
+    likely = known.groupBy(*spelling).agg(F.min("rep").alias("likely_name"))
     # Spark would push an anti join below the aggregate, where a busy rep is still a hot key.
     unknown = (
         visits.groupBy("rep")
-        .agg(*named(**CALLS))
+        .agg(
+            F.count("*").alias("tc"),
+            F.count_if("productive").alias("pc"),
+            total("net").alias("net"),
+        )
         .join(known, "rep", "left")
-        .where("known IS NULL")
-        .select("rep", *CALLS, *spelling)
+        .where(F.col("known").isNull())
+        .select("rep", "tc", "pc", "net", *spelling)
     )
     return lookup(unknown, likely, "spelling").drop("spelling")

@@ -12,38 +12,38 @@ of a few hundred products overflows the executor's stack.
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import total
-from beatledger.operators.relational import attach, salted_join, stack
+from beatledger.operators.relational import attach, salted_join
 from beatledger.workspace import staged
 
 
 def _frequent_next(projections: DataFrame, needed: int) -> DataFrame:
     """For each set, the products that enough baskets add to it, and how many baskets do."""
     return (
-        projections.selectExpr("products", "explode(rest) AS added", "weight")
+        projections.select("products", F.explode("rest").alias("added"), "weight")
         .groupBy("products", "added")
-        .agg(*named(baskets="sum(weight)"))
-        .where(f"baskets >= {needed}")
+        .agg(F.sum("weight").alias("baskets"))
+        .where(F.col("baskets") >= needed)
         .groupBy("products")
-        .agg(*named(next="collect_list(struct(added, baskets))"))
+        .agg(F.collect_list(F.struct("added", "baskets")).alias("next"))
     )
 
 
 def _grown(projections: DataFrame) -> DataFrame:
     """The projections of the sets with one more product, unless nothing could follow that."""
     return (
-        projections.where("size(rest) > 1")
-        .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (place, added)")
+        projections.where(F.size("rest") > 1)
+        .select("*", F.posexplode(F.slice("rest", 1, F.size("rest") - 1)).alias("place", "added"))
         .groupBy(
-            *named(
-                products="array_append(products, added)", rest="slice(rest, place + 2, size(rest))"
-            )
+            F.array_append("products", F.col("added")).alias("products"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
-        .agg(*named(weight="sum(weight)"))
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
@@ -55,11 +55,11 @@ def _frequent_sets(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
         frequent = staged(_frequent_next(projections, needed), "frequent_sets")
         yield frequent
         # A larger set needs two products that are both frequent with the same smaller one.
-        growing = frequent.where("size(next) > 1")
+        growing = frequent.where(F.size("next") > 1)
         if growing.isEmpty():
             return
-        projections = salted_join(projections, growing, "products", spread_by="rest").selectExpr(
-            "products", "array_intersect(rest, next.added) AS rest", "weight"
+        projections = salted_join(projections, growing, "products", spread_by="rest").select(
+            "products", F.array_intersect("rest", "next.added").alias("rest"), "weight"
         )
 
 
@@ -70,21 +70,27 @@ def frequent_baskets(sold: DataFrame, min_baskets: int = 5, min_share: float = 0
     has. Lift is how much more often a set occurs than it would if its products sold independently.
     """
     baskets = staged(
-        sold.where("visit_id IS NOT NULL AND net > 0")
+        sold.where(F.col("visit_id").isNotNull() & (F.col("net") > 0))
         .groupBy("visit_id")
-        .agg(*named(rest="sort_array(collect_set(product))"))
+        .agg(F.sort_array(F.collect_set("product")).alias("rest"))
         .groupBy("rest")
-        .agg(*named(weight="count(*)", products="CAST(array() AS ARRAY<STRING>)")),
+        .agg(F.count("*").alias("weight"), F.array().cast("array<string>").alias("products")),
         "baskets",
     )
-    count = baskets.selectExpr(total("weight")).first()[0]
+    count = baskets.select(total("weight")).first()[0]
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * count))
-    sets = stack(*_frequent_sets(baskets, needed)).selectExpr("products", "inline(next)")
-    sets = sets.selectExpr("array_append(products, added) AS products", "baskets")
+    sets = reduce(DataFrame.unionByName, _frequent_sets(baskets, needed)).select(
+        "products", F.inline("next")
+    )
+    sets = sets.select(F.array_append("products", F.col("added")).alias("products"), "baskets")
     # These products number at most the mean basket size over ``min_share``, at any scale.
-    alone = _frequent_next(baskets, needed).agg(*named(alone="first(next)"))
-    own = "alone[int(array_position(alone.added, product)) - 1].baskets"
-    lift = f"aggregate(products, baskets / {count}, (lift, product) -> lift * {count} / {own})"
+    alone = _frequent_next(baskets, needed).agg(F.first("next").alias("alone"))
+
+    def over_own_share(so_far: Column, product: Column) -> Column:
+        place = F.array_position("alone.added", product).cast("int")
+        return so_far * count / F.element_at("alone.baskets", place)
+
+    lift = F.aggregate("products", F.col("baskets") / count, over_own_share)
     return attach(sets, alone).select(
-        "products", *named(set_size="size(products)"), "baskets", *named(lift=lift)
+        "products", F.size("products").alias("set_size"), "baskets", lift.alias("lift")
     )

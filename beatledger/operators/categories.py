@@ -1,12 +1,13 @@
 """Where each category sells, and where it sells less than it should."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.cells import UNCATEGORISED, UNMAPPED, label_blank
-from beatledger.functions.expressions import named
-from beatledger.functions.measures import pct, quotient, round_even, total
-from beatledger.operators.relational import attach, densify, rank_axis, top_n, value_counts
+from beatledger.functions.measures import pct, quotient, total
+from beatledger.operators.relational import attach, densify, rank_axis, top_n
 from beatledger.workspace import checkpointed
 
 # Categories past this rank are folded into one line and are not searched for gaps.
@@ -15,12 +16,14 @@ LISTED_CATEGORIES = 18
 _CELL = ("cat_net", "cat_outlets", "net", "share_pct", "outlets")
 MATRIX_COLUMNS = ("category", "zone_name", "cat_rank", *_CELL)
 
-# Sales and buying outlets count product lines only; ``booked`` also counts lines without one.
-_SALES = {
-    "booked": "sum(net)",
-    "net": total("net", where="category != ''"),
-    "outlets": "count(DISTINCT outlet_id)",
-}
+
+def _sales_measures() -> list[Column]:
+    """Sales and buying outlets of product lines; ``booked`` also counts lines without a product."""
+    return [
+        F.sum("net").alias("booked"),
+        total("net", where=F.col("category") != "").alias("net"),
+        F.count_distinct("outlet_id").alias("outlets"),
+    ]
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
@@ -28,16 +31,16 @@ def _purchases(lines: DataFrame) -> DataFrame:
     return lines.select(
         "zone_name",
         "net",
-        *named(
-            category=f"IF(product = '', '', {label_blank('category', UNCATEGORISED)})",
-            outlet_id="IF(product = '', NULL, outlet_id)",
-        ),
+        F.when(F.col("product") == "", "")
+        .otherwise(label_blank(F.col("category"), UNCATEGORISED))
+        .alias("category"),
+        F.when(F.col("product") == "", None).otherwise(F.col("outlet_id")).alias("outlet_id"),
     )
 
 
 def zone_sales(lines: DataFrame) -> DataFrame:
     """Sales and buying outlets of every zone written on the order lines."""
-    return _purchases(lines).groupBy("zone_name").agg(*named(**_SALES))
+    return _purchases(lines).groupBy("zone_name").agg(*_sales_measures())
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
@@ -47,15 +50,19 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     ``zone_sales``. The result is small and is read several times, and so is computed at once.
     """
     keys = ["category", "zone_name"]
-    per_outlet = _purchases(lines).groupBy(*keys, "outlet_id").agg(*named(net="sum(net)"))
+    per_outlet = _purchases(lines).groupBy(*keys, "outlet_id").agg(F.sum("net").alias("net"))
     sets = [keys, ["category"], ["zone_name"]]
-    return checkpointed(per_outlet.groupingSets(sets, *keys).agg(*named(**_SALES)))
+    return checkpointed(per_outlet.groupingSets(sets, *keys).agg(*_sales_measures()))
 
 
 def zone_totals(sales: DataFrame, outlets: DataFrame) -> DataFrame:
     """The ``zone_sales`` of the master's zones that booked value, ranked by outlet base."""
-    mapped = value_counts(outlets.where(f"zone_name != '{UNMAPPED}'"), "zone_name")
-    selling = mapped.join(sales.where("booked > 0"), "zone_name")
+    mapped = (
+        outlets.where(F.col("zone_name") != UNMAPPED)
+        .groupBy("zone_name")
+        .agg(F.count("*").alias("n"))
+    )
+    selling = mapped.join(sales.where(F.col("booked") > 0), "zone_name")
     ranked = rank_axis(selling, F.desc("n"), "zone_name", name="zone_rank")
     return ranked.select("zone_name", "zone_rank", "net", "outlets")
 
@@ -66,18 +73,21 @@ def category_zone_matrix(cube: DataFrame, outlets: DataFrame) -> DataFrame:
     Cells without sales are zeros. Category totals include zones that are off the axis. Besides
     ``MATRIX_COLUMNS`` each row has ``zone_rank``, ``zone_net`` and ``national_net``.
     """
-    zones = zone_totals(cube.where("category IS NULL"), outlets).selectExpr(
-        "zone_name", "zone_rank", "net AS zone_net"
+    zones = zone_totals(cube.where(F.col("category").isNull()), outlets).select(
+        "zone_name", "zone_rank", F.col("net").alias("zone_net")
     )
-    categories = cube.where("zone_name IS NULL AND category != ''").select(
-        "category", *named(cat_net="net", cat_outlets="outlets", national_net="sum(net) OVER ()")
+    categories = cube.where(F.col("zone_name").isNull() & (F.col("category") != "")).select(
+        "category",
+        F.col("net").alias("cat_net"),
+        F.col("outlets").alias("cat_outlets"),
+        F.sum("net").over(Window.partitionBy()).alias("national_net"),
     )
     ranked = rank_axis(categories, F.desc("cat_net"), "category", name="cat_rank")
     return (
         densify(ranked, checkpointed(zones), "zone_rank")
         .join(cube.drop("booked"), ["category", "zone_name"], "left")
         .fillna(0, ["net", "outlets"])
-        .select("*", *named(share_pct=pct("net", "zone_net")))
+        .withColumn("share_pct", pct("net", "zone_net"))
     )
 
 
@@ -90,22 +100,20 @@ def category_tail_rollup(
     ``sold``; its cells show none. Its shares are sums of the shares that it replaces.
     """
     matrix = checkpointed(matrix)
-    tail = matrix.where(f"cat_rank > {listed}")
-    shown = matrix.where(f"cat_rank <= {listed}")
+    tail = matrix.where(F.col("cat_rank") > listed)
+    shown = matrix.where(F.col("cat_rank") <= listed)
     # At most ``listed`` rows.
-    names = F.broadcast(shown.where("zone_rank = 1").select("category"))
+    names = F.broadcast(shown.where(F.col("zone_rank") == 1).select("category"))
     reach = sold.join(names, "category", "left_anti").agg(
-        *named(cat_outlets="count(DISTINCT outlet_id)")
+        F.count_distinct("outlet_id").alias("cat_outlets")
     )
     folded = tail.groupBy("zone_name").agg(
-        *named(
-            cat_rank=f"{listed + 1}L",
-            category="concat('All other categories (', count(*), ')')",
-            cat_net="sum(cat_net)",
-            net="sum(net)",
-            share_pct="sum(share_pct)",
-            outlets="0L",
-        )
+        F.lit(listed + 1).cast("long").alias("cat_rank"),
+        F.concat(F.lit("All other categories ("), F.count("*"), F.lit(")")).alias("category"),
+        F.sum("cat_net").alias("cat_net"),
+        F.sum("net").alias("net"),
+        F.sum("share_pct").alias("share_pct"),
+        F.lit(0).cast("long").alias("outlets"),
     )
     return shown.select("cat_rank", "zone_name", "category", *_CELL).unionByName(
         attach(folded, reach)
@@ -126,24 +134,28 @@ def category_whitespace(
     a forecast. The gap is the exact national share less the zone share as shown in the matrix.
     """
     gaps = (
-        matrix.where(f"cat_rank <= {categories} AND national_net != 0")
-        .where(f"{quotient('100 * zone_net', 'national_net')} >= {min_zone_share}")
-        .select("*", *named(national=quotient("100 * cat_net", "national_net")))
-        .where(f"national >= {min_national_share} AND national > share_pct + {min_gap}")
+        matrix.where((F.col("cat_rank") <= categories) & (F.col("national_net") != 0))
+        .where(quotient(100 * F.col("zone_net"), "national_net") >= Decimal(str(min_zone_share)))
+        .withColumn("national", quotient(100 * F.col("cat_net"), "national_net"))
+        .where(
+            (F.col("national") >= Decimal(str(min_national_share)))
+            & (F.col("national") > F.col("share_pct") + Decimal(str(min_gap)))
+        )
     )
     # Multiplying before dividing keeps a tie exact, for as long as the product fits a decimal.
-    at_par = "coalesce(try_multiply(zone_net, cat_net) / national_net, zone_net * national / 100)"
-    upside = round_even(f"{at_par} - zone_net * share_pct / 100")
-    valued = gaps.select("*", *named(upside=upside))
+    at_par = F.coalesce(
+        F.try_multiply("zone_net", "cat_net") / F.col("national_net"),
+        F.col("zone_net") * F.col("national") / 100,
+    )
+    upside = F.bround(at_par - F.col("zone_net") * F.col("share_pct") / 100)
+    valued = gaps.withColumn("upside", upside)
     return top_n(valued, listed, F.desc("upside"), "cat_rank", "zone_rank").select(
         "category",
         "zone_name",
         "rank_no",
-        *named(
-            zone_share="share_pct",
-            national_share=round_even("national", 1),
-            gap=round_even("national - share_pct", 1),
-        ),
+        F.col("share_pct").alias("zone_share"),
+        F.bround("national", 1).alias("national_share"),
+        F.bround(F.col("national") - F.col("share_pct"), 1).alias("gap"),
         "net",
         "outlets",
         "upside",
@@ -157,13 +169,19 @@ def category_by_outlet_type(
 
     A line counts under the outlet type written on it.
     """
-    cells = sold.groupBy("category", "outlet_type").agg(*named(net="sum(net)"))
-    sizes = cells.groupBy("category").agg(*named(size="sum(net)"))
+    cells = sold.groupBy("category", "outlet_type").agg(F.sum("net").alias("net"))
+    sizes = cells.groupBy("category").agg(F.sum("net").alias("size"))
     largest = top_n(sizes, categories, F.desc("size"), "category", name="cat_rank")
-    base = value_counts(outlets, "outlet_type")
+    base = outlets.groupBy("outlet_type").agg(F.count("*").alias("n"))
     commonest = top_n(base, types, F.desc("n"), "outlet_type", name="type_rank")
     return (
         densify(largest, commonest, "type_rank")
         .join(cells, ["category", "outlet_type"], "left")
-        .select("category", "outlet_type", "cat_rank", "type_rank", *named(net="coalesce(net, 0)"))
+        .select(
+            "category",
+            "outlet_type",
+            "cat_rank",
+            "type_rank",
+            F.coalesce("net", F.lit(0)).alias("net"),
+        )
     )

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.cells import UNTAGGED
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import pct
 from beatledger.operators.relational import breakdowns
 from beatledger.workspace import checkpointed
@@ -16,7 +16,7 @@ def outlet_mix(outlets: DataFrame) -> DataFrame:
     return breakdowns(
         outlets,
         labels={"type": "outlet_type", "zone": "zone_name", "channel": "channel"},
-        totals={"all": "true", "untagged": f"outlet_type = '{UNTAGGED}'"},
+        totals={"all": F.lit(True), "untagged": F.col("outlet_type") == UNTAGGED},
     )
 
 
@@ -25,12 +25,13 @@ def outlet_activity(outlets: DataFrame, visits: DataFrame) -> DataFrame:
 
     Visits are reduced to one row per outlet before the join, so a catch-all outlet is no hot key.
     """
-    reached = visits.groupBy("outlet_id").agg(*named(bought="bool_or(productive)"))
+    reached = visits.groupBy("outlet_id").agg(F.bool_or("productive").alias("bought"))
     return outlets.join(reached, "outlet_id", "left").select(
         "outlet_id",
         "zone_name",
         "outlet_type",
-        *named(visited="bought IS NOT NULL", ordered="bought IS TRUE"),
+        F.col("bought").isNotNull().alias("visited"),
+        F.coalesce("bought", F.lit(False)).alias("ordered"),
     )
 
 
@@ -42,22 +43,24 @@ def zone_coverage(outlets: DataFrame, visits: DataFrame) -> DataFrame:
     """
     calls = checkpointed(
         visits.groupBy("outlet_id", "zone_name").agg(
-            *named(productive="bool_or(productive)", net="sum(net)")
+            F.bool_or("productive").alias("productive"), F.sum("net").alias("net")
         )
     )
     reach = (
         outlet_activity(outlets, calls)
         .groupBy("zone_name")
-        .agg(*named(outlets="count(*)", visited="count_if(visited)", ordered="count_if(ordered)"))
+        .agg(
+            F.count("*").alias("outlets"),
+            F.count_if("visited").alias("visited"),
+            F.count_if("ordered").alias("ordered"),
+        )
     )
-    sales = calls.groupBy("zone_name").agg(*named(net="sum(net)"))
+    sales = calls.groupBy("zone_name").agg(F.sum("net").alias("net"))
     return reach.join(sales, "zone_name", "left").select(
         *reach.columns,
-        *named(
-            visited_pct=pct("visited", "outlets"),
-            ordered_pct=pct("ordered", "outlets"),
-            net="coalesce(net, 0)",
-        ),
+        pct("visited", "outlets").alias("visited_pct"),
+        pct("ordered", "outlets").alias("ordered_pct"),
+        F.coalesce("net", F.lit(0)).alias("net"),
     )
 
 
@@ -66,17 +69,17 @@ def type_coverage(outlets: DataFrame, visits: DataFrame) -> DataFrame:
     return (
         outlet_activity(outlets, visits)
         .groupBy("outlet_type")
-        .agg(*named(outlets="count(*)", ordered="count_if(ordered)"))
-        .select("*", *named(ordered_pct=pct("ordered", "outlets")))
+        .agg(F.count("*").alias("outlets"), F.count_if("ordered").alias("ordered"))
+        .withColumn("ordered_pct", pct("ordered", "outlets"))
     )
 
 
 def zero_sale_beats(beat_coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of routes, and of those whose sales add up to nothing or less."""
     return (
-        beat_coverage.where("beat IS NOT NULL")
+        beat_coverage.where(F.col("beat").isNotNull())
         .groupBy(*by, "beat")
-        .agg(*named(net="sum(net)"))
+        .agg(F.sum("net").alias("net"))
         .groupBy(*by)
-        .agg(*named(beats_total="count(*)", beats_zero="count_if(net <= 0)"))
+        .agg(F.count("*").alias("beats_total"), F.count_if(F.col("net") <= 0).alias("beats_zero"))
     )

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import date_label
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import best_by
 from beatledger.operators.relational import align, top_n, with_totals
@@ -22,8 +21,8 @@ _COUNTED = {
 }
 
 
-def _counts(measures: Sequence[str]) -> dict[str, str]:
-    return {name: f"count(DISTINCT {_COUNTED[name]})" for name in measures}
+def _counts(measures: Sequence[str]) -> list[Column]:
+    return [F.count_distinct(_COUNTED[name]).alias(name) for name in measures]
 
 
 def _reach(lines: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -33,17 +32,17 @@ def _reach(lines: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     visit.
     """
     combinations = lines.select(*keys, *(_COUNTED[name] for name in measures)).distinct()
-    return combinations.groupBy(*keys).agg(*named(**_counts(measures)))
+    return combinations.groupBy(*keys).agg(*_counts(measures))
 
 
 def _leaders(lines: DataFrame, keys: Sequence[str], listed: int, *reach: str) -> DataFrame:
     """The keys with the highest sales. The costly distinct counts run on their lines alone."""
     order = (F.desc("net"), *keys)
-    best = lines.groupBy(*keys).agg(*named(net="sum(net)")).orderBy(*order).limit(listed)
+    best = lines.groupBy(*keys).agg(F.sum("net").alias("net")).orderBy(*order).limit(listed)
     figures = (
         lines.join(F.broadcast(best), list(keys), "left_semi")
         .groupBy(*keys)
-        .agg(*named(net="sum(net)", units="sum(units)", **_counts(reach)))
+        .agg(F.sum("net").alias("net"), F.sum("units").alias("units"), *_counts(reach))
     )
     return top_n(figures, listed, *order)
 
@@ -52,19 +51,17 @@ def distributor_scorecard(lines: DataFrame) -> DataFrame:
     """Sales, reach, share of all sales and best-selling product of every distributor."""
     sales = (
         lines.groupBy("distributor", "product")
-        .agg(*named(net="sum(net)", units="sum(units)"))
+        .agg(F.sum("net").alias("net"), F.sum("units").alias("units"))
         .groupBy("distributor")
         .agg(
-            *named(
-                net="sum(net)",
-                units="sum(units)",
-                skus="count(*)",
-                top_sku=best_by("product", "net"),
-            )
+            F.sum("net").alias("net"),
+            F.sum("units").alias("units"),
+            F.count("*").alias("skus"),
+            best_by("product", "net").alias("top_sku"),
         )
     )
     reach = _reach(lines, ["distributor"], "visits", "outlets", "beats", "reps")
-    return with_totals(sales.join(reach, "distributor"), all_net="sum(net)").select(
+    return with_totals(sales.join(reach, "distributor"), F.sum("net").alias("all_net")).select(
         "distributor",
         "net",
         "units",
@@ -73,11 +70,9 @@ def distributor_scorecard(lines: DataFrame) -> DataFrame:
         "beats",
         "skus",
         "reps",
-        *named(
-            avg_order=ratio("net", "visits"),
-            per_outlet=ratio("net", "outlets"),
-            share_pct=pct("net", "all_net"),
-        ),
+        ratio("net", "visits").alias("avg_order"),
+        ratio("net", "outlets").alias("per_outlet"),
+        pct("net", "all_net").alias("share_pct"),
         "top_sku",
     )
 
@@ -89,19 +84,22 @@ def distributor_summary(
 
     The share of the top n is 0 while there are fewer than n distributors.
     """
-    sales = lines.groupBy("distributor").agg(*named(net="sum(net)"))
-    leading = {
-        f"top{n}": f"IF(count(*) >= {n}, {total('net', where=f'rank_no <= {n}')}, 0)" for n in tops
-    }
-    span = named(
-        date_from=f"coalesce({date_label('min(visit_date)')}, '')",
-        date_to=f"coalesce({date_label('max(visit_date)')}, '')",
-        skus="count(DISTINCT product)",
-    )
+    sales = lines.groupBy("distributor").agg(F.sum("net").alias("net"))
+    leading = [
+        F.when(F.count("*") >= n, total("net", where=F.col("rank_no") <= n))
+        .otherwise(0)
+        .alias(f"top{n}")
+        for n in tops
+    ]
+    span = [
+        F.coalesce(date_label(F.min("visit_date")), F.lit("")).alias("date_from"),
+        F.coalesce(date_label(F.max("visit_date")), F.lit("")).alias("date_to"),
+        F.count_distinct("product").alias("skus"),
+    ]
     figures = align(
         [],
-        sales.agg(*named(distributors="count(*)", net=total("net"))),
-        top_n(sales, max(tops), F.desc("net")).agg(*named(**leading)),
+        sales.agg(F.count("*").alias("distributors"), total("net").alias("net")),
+        top_n(sales, max(tops), F.desc("net")).agg(*leading),
         _reach(lines, [], "outlets", "visits", "beats", "reps"),
         lines.agg(*span),
         national,
@@ -116,25 +114,23 @@ def distributor_summary(
         "net",
         "date_from",
         "date_to",
-        *named(
-            **{f"top{n}_share": pct(f"top{n}", "net") for n in tops},
-            coverage_of_national=f"IF(national_net != 0, {pct('net', 'national_net')}, NULL)",
-        ),
+        *[pct(f"top{n}", "net").alias(f"top{n}_share") for n in tops],
+        F.when(
+            F.col("national_net") != 0, pct("net", "national_net")
+        ).alias("coverage_of_national"),
     )
 
 
 def repeat_purchase(lines: DataFrame) -> DataFrame:
     """How many shops ordered on one, on two and on more visits."""
-    per_shop = lines.groupBy("shop").agg(*named(visits="count(DISTINCT visit_id)"))
+    per_shop = lines.groupBy("shop").agg(F.count_distinct("visit_id").alias("visits"))
     counts = per_shop.agg(
-        *named(
-            once="count_if(visits = 1)",
-            twice="count_if(visits = 2)",
-            thrice_plus="count_if(visits >= 3)",
-            shops="count(*)",
-        )
+        F.count_if(F.col("visits") == 1).alias("once"),
+        F.count_if(F.col("visits") == 2).alias("twice"),
+        F.count_if(F.col("visits") >= 3).alias("thrice_plus"),
+        F.count("*").alias("shops"),
     )
-    return counts.select("*", *named(repeat_pct=pct("shops - once", "shops")))
+    return counts.withColumn("repeat_pct", pct(F.col("shops") - F.col("once"), "shops"))
 
 
 def beat_performance(lines: DataFrame, listed: int = 60) -> DataFrame:
@@ -152,5 +148,5 @@ def sku_velocity(lines: DataFrame, listed: int = 40) -> DataFrame:
         "units",
         "outlets",
         "distributors",
-        *named(per_outlet=ratio("units", "outlets", 1)),
+        ratio("units", "outlets", 1).alias("per_outlet"),
     )

@@ -1,8 +1,7 @@
 """Estimates from summaries of bounded size, for figures that are costly to keep exact."""
 
-from pyspark.sql import DataFrame
-
-from beatledger.functions.expressions import named
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 ALL_MONTHS = "All"
 
@@ -16,23 +15,21 @@ QUANTILE_ACCURACY = 1000
 def reach_sketches(sold: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """A HyperLogLog sketch of the buying outlets, and the line count, per product and month."""
     return sold.groupBy("product", "period_name").agg(
-        *named(line_count="count(*)", sketch=f"hll_sketch_agg(outlet_id, {bits})")
+        F.count("*").alias("line_count"), F.hll_sketch_agg("outlet_id", bits).alias("sketch")
     )
 
 
 def product_reach(sketches: DataFrame) -> DataFrame:
     """Estimated outlets per product and month, and over all months by merging the sketches."""
     overall = sketches.groupBy("product").agg(
-        *named(
-            period_name=f"'{ALL_MONTHS}'",
-            line_count="sum(line_count)",
-            sketch="hll_union_agg(sketch)",
-        )
+        F.lit(ALL_MONTHS).alias("period_name"),
+        F.sum("line_count").alias("line_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
     # A sketch that was never merged estimates from the order of its input as well as its registers.
-    estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return sketches.unionByName(overall).select(
-        "product", "period_name", "line_count", *named(outlets_estimate=estimate)
+        "product", "period_name", "line_count", estimate.alias("outlets_estimate")
     )
 
 
@@ -41,21 +38,20 @@ def reorder_gaps(lines: DataFrame, cycle_days: int = 30) -> DataFrame:
 
     A shop is reduced to its distinct order dates first, so its window is bounded by the calendar.
     """
-    previous = "lag(visit_date) OVER (PARTITION BY distributor, shop ORDER BY visit_date)"
-    quantiles = f"percentile_approx(gap, array(0.5, 0.9), {QUANTILE_ACCURACY})"
+    by_date = Window.partitionBy("distributor", "shop").orderBy("visit_date")
+    previous = F.lag("visit_date").over(by_date)
+    quantiles = F.percentile_approx("gap", F.lit([0.5, 0.9]), QUANTILE_ACCURACY)
     return (
-        lines.where("visit_date IS NOT NULL AND shop != ''")
+        lines.where(F.col("visit_date").isNotNull() & (F.col("shop") != ""))
         .select("distributor", "shop", "visit_date")
         .distinct()
-        .select("distributor", *named(gap=f"datediff(visit_date, {previous})"))
-        .where("gap IS NOT NULL")
+        .select("distributor", F.datediff("visit_date", previous).alias("gap"))
+        .where(F.col("gap").isNotNull())
         .groupBy("distributor")
         .agg(
-            *named(
-                gaps="count(*)",
-                **{f"gaps_over_{cycle_days}": f"count_if(gap > {cycle_days})"},
-                p50_days=f"{quantiles}[0]",
-                p90_days=f"{quantiles}[1]",
-            )
+            F.count("*").alias("gaps"),
+            *[F.count_if(F.col("gap") > cycle_days).alias(f"gaps_over_{cycle_days}")],
+            quantiles[0].alias("p50_days"),
+            quantiles[1].alias("p90_days"),
         )
     )

@@ -1,63 +1,40 @@
 """Link the shop names used for retention with the outlet ids used for coverage."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
-from beatledger.operators.relational import lookup, salted_join, stack
+from beatledger.operators.components import smallest_connected
+from beatledger.operators.relational import lookup, salted_join
 from beatledger.workspace import staged
 
 
-def _hook_larger(edges: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the smallest node around it."""
-    lowest = edges.groupBy(*named(low="high")).agg(*named(lowest="min(low)"))
-    return lookup(edges, lowest, "low").select("high", *named(low="coalesce(lowest, low)"))
-
-
-def _hook_smaller(edges: DataFrame) -> DataFrame:
-    """Point each node, and its smaller neighbours, at the smallest of them."""
-    lowest = edges.groupBy("high").agg(*named(lowest="min(low)"))
-    return lookup(edges, lowest, "high").select(
-        *named(high="IF(low = lowest, high, low)", low="lowest")
-    )
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at another has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    tangled = ends.groupBy("node").agg(*named(tangled="bool_or(points) AND count(*) > 1"))
-    return tangled.where("tangled").isEmpty()
-
-
-def smallest_connected(edges: DataFrame) -> DataFrame:
-    """For edges ``(high, low)`` with high > low, point each node at the smallest in its component.
-
-    This is the alternating large-star and small-star method (Kiveris et al., "Connected Components
-    in MapReduce and Beyond", 2014). The passes needed grow with the logarithm of the longest chain,
-    the edges never grow in number, and no node's neighbours are gathered in one place.
-    """
-    while True:
-        # A checkpoint would keep the size estimate, whose digits multiply with every pass.
-        edges = staged(_hook_larger(_hook_smaller(edges)).distinct(), "edges")
-        if _are_stars(edges):
-            return edges
-
-
 def _links(visit_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Pairs of shop name and outlet id that connect all names and ids sharing a visit.
 
     Each name is tied to the visit's smallest id and each id to its smallest name. That connects the
     same things as pairing every name with every id, but grows only with the lines.
     """
-    names = visit_lines.where("shop != ''").select("visit_id", "shop")
-    ids = order_lines.where("outlet_id IS NOT NULL").select("visit_id", "outlet_id")
-    mentions = stack(names, ids).where("visit_id IS NOT NULL").distinct()
+    names = visit_lines.where(F.col("shop") != "").select("visit_id", "shop")
+    ids = order_lines.where(F.col("outlet_id").isNotNull()).select("visit_id", "outlet_id")
+    mentions = (
+        names.unionByName(ids, allowMissingColumns=True)
+        .where(F.col("visit_id").isNotNull())
+        .distinct()
+    )
     # Counting keeps the distinct step in this branch, so both branches read the same shuffle.
     firsts = (
         mentions.groupBy("visit_id")
-        .agg(*named(first_name="min(shop)", first_id="min(outlet_id)", n="count(*)"))
-        .where("n > 1 AND first_name IS NOT NULL AND first_id IS NOT NULL")
+        .agg(
+            F.min("shop").alias("first_name"),
+            F.min("outlet_id").alias("first_id"),
+            F.count("*").alias("n"),
+        )
+        .where((F.col("n") > 1) & F.col("first_name").isNotNull() & F.col("first_id").isNotNull())
     )
-    pair = named(shop="coalesce(shop, first_name)", outlet_id="coalesce(outlet_id, first_id)")
+    pair = [
+        F.coalesce("shop", "first_name").alias("shop"),
+        F.coalesce("outlet_id", "first_id").alias("outlet_id"),
+    ]
     return lookup(mentions, firsts, "visit_id", how="inner").select(*pair).distinct()
 
 
@@ -68,16 +45,19 @@ def outlet_identity_groups(visit_lines: DataFrame, order_lines: DataFrame) -> Da
     is the group's smallest outlet id.
     """
     links = staged(_links(visit_lines, order_lines), "links")
-    anchors = links.groupBy("shop").agg(*named(low="min(outlet_id)"))
-    edges = lookup(links, anchors, "shop").where("outlet_id != low")
-    roots = smallest_connected(staged(edges.selectExpr("outlet_id AS high", "low"), "edges"))
-    roots = roots.selectExpr("high AS outlet_id", "low")
+    anchors = links.groupBy("shop").agg(F.min("outlet_id").alias("low"))
+    edges = lookup(links, anchors, "shop").where(F.col("outlet_id") != F.col("low"))
+    roots = smallest_connected(
+        staged(edges.select(F.col("outlet_id").alias("high"), "low"), "edges")
+    )
+    roots = roots.select(F.col("high").alias("outlet_id"), "low")
     members = salted_join(links, roots, "outlet_id", spread_by="shop", how="left").select(
-        "shop", "outlet_id", *named(group_id="coalesce(low, outlet_id)")
+        "shop", "outlet_id", F.coalesce("low", "outlet_id").alias("group_id")
     )
     members = staged(members, "members")
     sizes = members.groupBy("group_id").agg(
-        *named(group_shops="count(DISTINCT shop)", group_outlets="count(DISTINCT outlet_id)")
+        F.count_distinct("shop").alias("group_shops"),
+        F.count_distinct("outlet_id").alias("group_outlets"),
     )
     shops = members.select("shop", "group_id").distinct()
     sized = salted_join(shops, sizes, "group_id", spread_by="shop")

@@ -1,32 +1,31 @@
 """The reporting line, which only the pivot states, and figures rolled up along it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.cells import UNMAPPED
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import best_by
 from beatledger.operators.relational import lookup, with_totals
-from beatledger.operators.visits import CALLS
 
 FILTER_KEYS = ("zone_name", "period_name", "manager")
 
 
-def _per_rep(pivot: DataFrame, **measures: str) -> DataFrame:
-    """Each rep's most frequent manager, and aggregates over the distinct products they sold."""
+def _per_rep(pivot: DataFrame, over_products: Column) -> DataFrame:
+    """Each rep's most frequent manager, and an aggregate over each distinct ``sold_product``."""
     sets = [["rep", "manager"], ["rep", "product"]]
-    over_sold = {name: f"{measure} FILTER (WHERE sold)" for name, measure in measures.items()}
     return (
         pivot.groupingSets(sets, "rep", "manager", "product")
-        .agg(*named(n="count(*)", sold="max(total) > 0"))
+        .agg(F.count("*").alias("n"), (F.max("total") > 0).alias("sold"))
+        .withColumn("sold_product", F.when(F.col("sold"), F.col("product")))
         .groupBy("rep")
-        .agg(*named(manager=best_by("manager", "n"), **over_sold))
+        .agg(best_by("manager", "n").alias("manager"), over_products)
     )
 
 
 def rep_manager(pivot: DataFrame) -> DataFrame:
     """Each rep's most frequent manager over their pivot rows, and how many products they sold."""
-    return _per_rep(pivot, skus="count(product)")
+    return _per_rep(pivot, F.count("sold_product").alias("skus"))
 
 
 def with_managers(scorecard: DataFrame, managers: DataFrame) -> DataFrame:
@@ -43,19 +42,26 @@ def _teams(scorecard: DataFrame, pivot: DataFrame) -> DataFrame:
 
     A rep gets one row per product of their range, of which only the first counts in the sums.
     """
-    once = "coalesce(place, 0) = 0"
-    counts = {name: total(name, where=once) for name in ("tc", "pc", "outlets")}
+    once = F.coalesce("place", F.lit(0)) == 0
+    counts = [total(name, where=once).alias(name) for name in ("tc", "pc", "outlets")]
     # A saved scorecard holds floating-point amounts; as decimals they add up exactly again.
-    amounts = {n: total(f"CAST({n} AS DECIMAL(28,4))", where=once) for n in ("net", "present_days")}
-    team = dict(reps=f"count(tc) FILTER (WHERE {once})", skus="count(DISTINCT product)")
+    amounts = [
+        total(F.col(name).cast("decimal(28,4)"), where=once).alias(name)
+        for name in ("net", "present_days")
+    ]
     return (
-        scorecard.select("rep", *counts, *amounts)
-        .join(_per_rep(pivot, products="collect_list(product)"), "rep", "full")
+        scorecard.select("rep", "tc", "pc", "outlets", "net", "present_days")
+        .join(_per_rep(pivot, F.collect_list("sold_product").alias("products")), "rep", "full")
         .fillna({"manager": UNMAPPED})
-        .selectExpr("* EXCEPT (products)", "posexplode_outer(products) AS (place, product)")
+        .select("*", F.posexplode_outer("products").alias("place", "product"))
         .groupBy("manager")
-        .agg(*named(**team, **counts, **amounts))
-        .where("reps > 0")
+        .agg(
+            F.count_if(once & F.col("tc").isNotNull()).alias("reps"),
+            F.count_distinct("product").alias("skus"),
+            *counts,
+            *amounts,
+        )
+        .where(F.col("reps") > 0)
     )
 
 
@@ -70,21 +76,19 @@ def manager_scorecard(scorecard: DataFrame, pivot: DataFrame) -> DataFrame:
         "reps",
         "tc",
         "pc",
-        *named(conv=pct("pc", "tc")),
+        pct("pc", "tc").alias("conv"),
         "net",
         "present_days",
         "outlets",
         "skus",
-        *named(
-            vpd=ratio("tc", "present_days", 1),
-            spd=ratio("net", "present_days"),
-            avg_order=ratio("net", "pc"),
-        ),
+        ratio("tc", "present_days", 1).alias("vpd"),
+        ratio("net", "present_days").alias("spd"),
+        ratio("net", "pc").alias("avg_order"),
     )
     return with_totals(
         scored,
-        mapped_reps=total("reps", where=f"manager != '{UNMAPPED}'"),
-        unmapped_reps=total("reps", where=f"manager = '{UNMAPPED}'"),
+        total("reps", where=F.col("manager") != UNMAPPED).alias("mapped_reps"),
+        total("reps", where=F.col("manager") == UNMAPPED).alias("unmapped_reps"),
     )
 
 
@@ -98,13 +102,17 @@ def filter_cube(visits: DataFrame, managers: DataFrame) -> DataFrame:
         lookup(visits, managers.select("rep", "manager"), "rep")
         .fillna({"manager": UNMAPPED})
         .groupBy(*FILTER_KEYS, "outlet_id")
-        .agg(*named(**CALLS))
-    )
-    figures = named(
-        tc="sum(tc)",
-        pc="sum(pc)",
-        conv=pct("sum(pc)", "sum(tc)"),
-        net="sum(net)",
-        outlets="count(DISTINCT outlet_id)",
+        .agg(
+            F.count("*").alias("tc"),
+            F.count_if("productive").alias("pc"),
+            total("net").alias("net"),
+        )
     )
+    figures = [
+        F.sum("tc").alias("tc"),
+        F.sum("pc").alias("pc"),
+        pct(F.sum("pc"), F.sum("tc")).alias("conv"),
+        F.sum("net").alias("net"),
+        F.count_distinct("outlet_id").alias("outlets"),
+    ]
     return per_outlet.cube(*FILTER_KEYS).agg(*figures).fillna("", list(FILTER_KEYS))

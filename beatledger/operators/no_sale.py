@@ -1,48 +1,49 @@
 """Why and where visits end without an order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.cells import NOT_RECORDED, label_blank
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import pct, ratio
 from beatledger.functions.ordering import best_by
-from beatledger.operators.relational import attach, top_n, value_counts
+from beatledger.operators.relational import attach, top_n
 from beatledger.operators.visits import conversion
 
 
 def no_sale_visits(visits: DataFrame) -> DataFrame:
     """Visits worth nothing or less, returns included, with a label for blank reasons."""
     labels = {
-        column: F.expr(label_blank(column, NOT_RECORDED))
+        column: label_blank(column, NOT_RECORDED)
         for column in ("reason_cat", "reason")
         if column in visits.columns
     }
-    return visits.where("NOT productive").withColumns(labels)
+    return visits.where(~F.col("productive")).withColumns(labels)
 
 
 def no_sale_by_category(visits: DataFrame) -> DataFrame:
     """No-sale visits per ``reason_cat``, each row with the count over all categories."""
-    counts = value_counts(no_sale_visits(visits), "reason_cat")
-    return attach(counts, counts.agg(*named(no_sale_total="sum(n)")))
+    counts = no_sale_visits(visits).groupBy("reason_cat").agg(F.count("*").alias("n"))
+    return attach(counts, counts.agg(F.sum("n").alias("no_sale_total")))
 
 
 def no_sale_by_zone(visits: DataFrame) -> DataFrame:
     """The share of visits without an order in each ``zone_name`` that has one."""
     return (
         visits.groupBy("zone_name")
-        .agg(*named(n="count_if(NOT productive)", tc="count(*)"))
-        .where("n > 0")
-        .select("*", *named(pct=pct("n", "tc")))
+        .agg(F.count_if(~F.col("productive")).alias("n"), F.count("*").alias("tc"))
+        .where(F.col("n") > 0)
+        .withColumn("pct", pct("n", "tc"))
     )
 
 
 def no_sale_reasons(visits: DataFrame, listed: int = 14) -> DataFrame:
     """The most frequent values of ``reason``, each with its most frequent ``reason_cat``."""
     reasons = (
-        value_counts(no_sale_visits(visits), "reason", "reason_cat")
+        no_sale_visits(visits)
+        .groupBy("reason", "reason_cat")
+        .agg(F.count("*").alias("n"))
         .groupBy("reason")
-        .agg(*named(n="sum(n)", reason_cat=best_by("reason_cat", "n")))
+        .agg(F.sum("n").alias("n"), best_by("reason_cat", "n").alias("reason_cat"))
     )
     ranked = top_n(reasons, listed, F.desc("n"), "reason")
     return ranked.select("reason", "rank_no", "n", "reason_cat")
@@ -50,23 +51,27 @@ def no_sale_reasons(visits: DataFrame, listed: int = 14) -> DataFrame:
 
 def top_reasons_by_zone(visits: DataFrame, per_zone: int = 3) -> DataFrame:
     """The main values of ``reason`` per ``zone_name``; zones rank by the visits these explain."""
-    within_zone = "row_number() OVER (PARTITION BY zone_name ORDER BY n DESC, reason)"
+    zone = Window.partitionBy("zone_name")
+    within_zone = F.row_number().over(zone.orderBy(F.desc("n"), "reason"))
+    most_explained = Window.orderBy(F.desc("explained"), "zone_name")
     return (
-        value_counts(no_sale_visits(visits), "zone_name", "reason")
-        .select("*", *named(rank_no=within_zone))
-        .where(f"rank_no <= {per_zone}")
-        .select("*", *named(explained="sum(n) OVER (PARTITION BY zone_name)"))
-        .selectExpr(
+        no_sale_visits(visits)
+        .groupBy("zone_name", "reason")
+        .agg(F.count("*").alias("n"))
+        .withColumn("rank_no", within_zone)
+        .where(F.col("rank_no") <= per_zone)
+        .withColumn("explained", F.sum("n").over(zone))
+        .select(
             "zone_name",
-            "bigint(rank_no) AS rank_no",
+            F.col("rank_no").cast("long").alias("rank_no"),
             "reason",
             "n",
-            "bigint(dense_rank() OVER (ORDER BY explained DESC, zone_name)) AS zone_rank",
+            F.dense_rank().over(most_explained).cast("long").alias("zone_rank"),
         )
     )
 
 
 def outlet_type_conversion(visits: DataFrame) -> DataFrame:
     """Conversion and average order value by the ``outlet_type`` written on the visit."""
-    average = ratio("net", "greatest(pc, 1)")
-    return conversion(visits, "outlet_type").select("*", *named(avg_order=average))
+    average = ratio("net", F.greatest("pc", F.lit(1)))
+    return conversion(visits, "outlet_type").withColumn("avg_order", average)

@@ -1,39 +1,35 @@
 """The report's front page: headline figures and how they move from month to month."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS
-from beatledger.functions.expressions import named, position_in
-from beatledger.functions.measures import pct, quotient, ratio
+from beatledger.functions.measures import pct, quotient, ratio, total
 from beatledger.operators.relational import align, spine
-from beatledger.operators.visits import CALLS
 
 TRENDED_METRICS = ("tc", "pc", "conv", "net", "vpd", "spd")
 
 # A month with fewer field days per rep than this share of the fullest month's was cut short.
 COMPLETE_MONTH_SHARE = 0.7
 
-_ATTENDANCE = {"users_present": "count_if(present_days > 0)", "present_days": "sum(present_days)"}
-
 
 def _activity(visits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Visit totals with distinct outlets. Summing per outlet first makes both counts plain ones."""
     per_outlet = visits.groupBy(*by, "outlet_id").agg(
-        *named(
-            **CALLS,
-            line_count="sum(line_count)",
-            ordered_lines="sum(IF(productive, line_count, 0))",
-        )
+        F.count("*").alias("tc"),
+        F.count_if("productive").alias("pc"),
+        total("net").alias("net"),
+        F.sum("line_count").alias("line_count"),
+        F.sum(F.when(F.col("productive"), F.col("line_count")).otherwise(0)).alias("ordered_lines"),
     )
-    sums = {name: f"sum({name})" for name in (*CALLS, "line_count", "ordered_lines")}
+    sums = [F.sum(name).alias(name) for name in ("tc", "pc", "net", "line_count", "ordered_lines")]
     return per_outlet.groupBy(*by).agg(
-        *named(
-            **sums,
-            outlets_visited="count(outlet_id)",
-            outlets_ordered="count(outlet_id) FILTER (WHERE pc > 0)",
-        )
+        *sums,
+        F.count("outlet_id").alias("outlets_visited"),
+        F.count(F.when(F.col("pc") > 0, F.col("outlet_id"))).alias("outlets_ordered"),
     )
 
 
@@ -50,28 +46,33 @@ def headline_kpis(
     Visits need ``outlet_id``. Outlets missing from the master count as visited, so coverage can
     pass 100. Per-day figures divide by field days, never by calendar days.
     """
-    staff = named(
-        users_total="count(*)",
-        users_active="count_if(is_active)",
-        users_field="count_if(is_active AND is_field)",
-    )
-    counts = align(
-        by,
-        roster.groupBy(*by).agg(*staff),
-        outlets.groupBy(*by).agg(*named(outlets="count(*)")),
-        beats.groupBy(*by).agg(*named(beats="count(*)", beats_active="count_if(is_active)")),
-        productivity.groupBy(*by).agg(*named(present_days="sum(present_days)")),
-        _activity(visits, by),
-    ).fillna(0)
-    rates = named(
-        conv=pct("pc", "tc"),
-        visits_per_day=ratio("tc", "present_days", 1),
-        coverage_pct=pct("outlets_visited", "outlets"),
-        billed_pct=pct("outlets_ordered", "outlets"),
-        avg_order=ratio("net", "pc"),
-        sales_per_day=ratio("net", "present_days"),
-        lines_per_pc=ratio("ordered_lines", "pc", 2),
+    staff = [
+        F.count("*").alias("users_total"),
+        F.count_if("is_active").alias("users_active"),
+        F.count_if(F.col("is_active") & F.col("is_field")).alias("users_field"),
+    ]
+    counts = (
+        align(
+            by,
+            roster.groupBy(*by).agg(*staff),
+            outlets.groupBy(*by).agg(F.count("*").alias("outlets")),
+            beats.groupBy(*by).agg(
+                F.count("*").alias("beats"), F.count_if("is_active").alias("beats_active")
+            ),
+            productivity.groupBy(*by).agg(F.sum("present_days").alias("present_days")),
+            _activity(visits, by),
+        )
+        .fillna(0)
     )
+    rates = [
+        pct("pc", "tc").alias("conv"),
+        ratio("tc", "present_days", 1).alias("visits_per_day"),
+        pct("outlets_visited", "outlets").alias("coverage_pct"),
+        pct("outlets_ordered", "outlets").alias("billed_pct"),
+        ratio("net", "pc").alias("avg_order"),
+        ratio("net", "present_days").alias("sales_per_day"),
+        ratio("ordered_lines", "pc", 2).alias("lines_per_pc"),
+    ]
     return counts.select("*", *rates).drop("ordered_lines")
 
 
@@ -82,32 +83,60 @@ def monthly_trend(
 
     Visits need ``period_name``. Both inputs must already be limited to ``months``.
     """
-    figures = align(
-        ["period_name"],
-        spine(visits.sparkSession, "period_name", months),
-        visits.groupBy("period_name").agg(*named(**CALLS)),
-        productivity.groupBy("period_name").agg(*named(**_ATTENDANCE)),
-    ).fillna(0)
+    figures = (
+        align(
+            ["period_name"],
+            spine(visits.sparkSession, "period_name", months),
+            visits.groupBy("period_name").agg(
+                F.count("*").alias("tc"),
+                F.count_if("productive").alias("pc"),
+                total("net").alias("net"),
+            ),
+            productivity.groupBy("period_name").agg(
+                F.count_if(F.col("present_days") > 0).alias("users_present"),
+                F.sum("present_days").alias("present_days"),
+            ),
+        )
+        .fillna(0)
+    )
     return figures.select(
         "period_name",
         "tc",
         "pc",
-        *named(conv=pct("pc", "tc")),
+        pct("pc", "tc").alias("conv"),
         "net",
         "users_present",
         "present_days",
-        *named(vpd=ratio("tc", "present_days", 1), spd=ratio("net", "present_days")),
+        ratio("tc", "present_days", 1).alias("vpd"),
+        ratio("net", "present_days").alias("spd"),
     )
 
 
 def _with_completeness(months: DataFrame, complete_share: float) -> DataFrame:
     """Mark which months are ``complete``. The shares are multiplied out, so the limit is exact."""
     days_per_rep = quotient("present_days", "users_present")
-    fullest = f"max(struct({days_per_rep}, present_days AS days, users_present AS reps)) OVER ()"
-    enough = f"present_days * fullest.reps >= {complete_share} * fullest.days * users_present"
-    return months.select("*", *named(fullest=fullest)).selectExpr(
-        "* EXCEPT (fullest)",
-        f"users_present > 0 AND IF(fullest.reps > 0, {enough}, present_days >= 0) AS complete",
+    fullest = (
+        F.max(
+            F.struct(
+                days_per_rep,
+                F.col("present_days").alias("days"),
+                F.col("users_present").alias("reps"),
+            )
+        )
+        .over(Window.partitionBy())
+    )
+    enough = (
+        F.col("present_days") * F.col("fullest.reps")
+        >= Decimal(str(complete_share)) * F.col("fullest.days") * F.col("users_present")
+    )
+    return (
+        months.withColumn("fullest", fullest)
+        .withColumn(
+            "complete",
+            (F.col("users_present") > 0)
+            & F.when(F.col("fullest.reps") > 0, enough).otherwise(F.col("present_days") >= 0),
+        )
+        .drop("fullest")
     )
 
 
@@ -120,21 +149,29 @@ def partial_months(
 
     ``trend_role`` names the two months that ``kpi_trend`` compares, if there are two.
     """
-    attendance = align(
-        ["period_name"],
-        spine(productivity.sparkSession, "period_name", months),
-        productivity.groupBy("period_name").agg(*named(**_ATTENDANCE)),
-    ).fillna(0)
-    latest_first = f"PARTITION BY complete ORDER BY {position_in('period_name', months)} DESC"
-    role = f"get(array('current', 'previous'), row_number() OVER ({latest_first}) - 1)"
+    attendance = (
+        align(
+            ["period_name"],
+            spine(productivity.sparkSession, "period_name", months),
+            productivity.groupBy("period_name").agg(
+                F.count_if(F.col("present_days") > 0).alias("users_present"),
+                F.sum("present_days").alias("present_days"),
+            ),
+        )
+        .fillna(0)
+    )
+    days_per_rep = F.try_divide(F.col("present_days").cast("double"), "users_present")
+    place = F.array_position(F.lit(list(months)), F.col("period_name"))
+    latest_first = Window.partitionBy("complete").orderBy(place.desc())
+    role = F.get(F.lit(["current", "previous"]), F.row_number().over(latest_first) - 1)
+    compared = F.col("complete") & (F.count_if("complete").over(Window.partitionBy()) > 1)
     return _with_completeness(attendance, complete_share).select(
         "period_name",
-        *_ATTENDANCE,
-        *named(
-            days_per_rep="coalesce(try_divide(double(present_days), users_present), 0)",
-            is_partial="NOT complete",
-            trend_role=f"IF(complete AND count_if(complete) OVER () > 1, {role}, NULL)",
-        ),
+        "users_present",
+        "present_days",
+        F.coalesce(days_per_rep, F.lit(0)).alias("days_per_rep"),
+        (~F.col("complete")).alias("is_partial"),
+        F.when(compared, role).alias("trend_role"),
     )
 
 
@@ -149,24 +186,33 @@ def kpi_trend(
     but not of people, so field days per rep tell it apart. Conversion moves in points and the rest
     in percent. With fewer than two complete months there are no rows.
     """
-    complete = _with_completeness(trend, complete_share).where("complete")
-    figures = ", ".join(f"CAST({m} AS DECIMAL(30,4)) AS {m}" for m in TRENDED_METRICS)
-    month = f"struct(period_name, {figures})"
-    in_order = f"OVER (ORDER BY {position_in('period_name', months)})"
-    latest = complete.select(
-        *named(cur=month, prev=f"lag({month}) {in_order}", later=f"lead(period_name) {in_order}")
-    ).where("prev IS NOT NULL AND later IS NULL")
-    rows = ", ".join(
-        f"'{m}', prev.period_name, cur.period_name, prev.{m}, cur.{m}" for m in TRENDED_METRICS
+    complete = _with_completeness(trend, complete_share).where(F.col("complete"))
+    figures = [F.col(metric).cast("decimal(30,4)").alias(metric) for metric in TRENDED_METRICS]
+    month = F.struct("period_name", *figures)
+    in_order = Window.orderBy(F.array_position(F.lit(list(months)), F.col("period_name")))
+    latest = (
+        complete.select(
+            month.alias("cur"),
+            F.lag(month).over(in_order).alias("prev"),
+            F.lead("period_name").over(in_order).alias("later"),
+        )
+        .where(F.col("prev").isNotNull() & F.col("later").isNull())
     )
-    change = "cur_value - prev_value"
-    return latest.selectExpr(
-        f"stack({len(TRENDED_METRICS)}, {rows})"
-        " AS (metric, prev_month, cur_month, prev_value, cur_value)"
-    ).select(
+    rows = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.col("prev.period_name").alias("prev_month"),
+            F.col("cur.period_name").alias("cur_month"),
+            F.col("prev")[metric].alias("prev_value"),
+            F.col("cur")[metric].alias("cur_value"),
+        )
+        for metric in TRENDED_METRICS
+    ]
+    change = F.col("cur_value") - F.col("prev_value")
+    return latest.select(F.inline(F.array(*rows))).select(
         "*",
-        *named(
-            delta=f"IF(metric = 'conv', {change}, {pct(change, 'prev_value')})",
-            delta_unit="IF(metric = 'conv', 'points', 'percent')",
-        ),
+        F.when(F.col("metric") == "conv", change)
+        .otherwise(pct(change, "prev_value"))
+        .alias("delta"),
+        F.when(F.col("metric") == "conv", "points").otherwise("percent").alias("delta_unit"),
     )

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import year_month
 from beatledger.functions.cells import UNASSIGNED, label_blank
-from beatledger.functions.expressions import named
-from beatledger.functions.measures import pct, ratio
-from beatledger.functions.ordering import ORDER_NUMBER
-from beatledger.operators.relational import attach, breakdowns, lookup, stack, top_n, value_counts
-from beatledger.operators.visits import CALLS
+from beatledger.functions.measures import pct, ratio, total
+from beatledger.functions.ordering import order_number
+from beatledger.operators.relational import attach, breakdowns, lookup, top_n
 
 
 def headcount_arc(productivity: DataFrame, has_status: bool = True) -> DataFrame:
@@ -17,14 +15,13 @@ def headcount_arc(productivity: DataFrame, has_status: bool = True) -> DataFrame
 
     Where the export has no status column at all (``has_status``), everyone counts as active.
     """
+    active = F.col("user_status") == "Active" if has_status else F.lit(True)
     return productivity.groupBy("period_name").agg(
-        *named(
-            roster_rows="count(*)",
-            active_rows="count_if(user_status = 'Active')" if has_status else "count(*)",
-            tc="sum(tc) div 1",
-            pc="sum(pc) div 1",
-            conv=pct("sum(pc)", "sum(tc)"),
-        )
+        F.count("*").alias("roster_rows"),
+        F.count_if(active).alias("active_rows"),
+        F.sum("tc").cast("long").alias("tc"),
+        F.sum("pc").cast("long").alias("pc"),
+        pct(F.sum("pc"), F.sum("tc")).alias("conv"),
     )
 
 
@@ -33,22 +30,35 @@ def roster_breakdown(roster: DataFrame, regions: int = 14) -> DataFrame:
     counts = breakdowns(
         roster,
         labels={"designation": "designation", "level": "rep_level"},
-        totals={"active": "is_active", "inactive": "NOT is_active", "field": "is_field"},
+        totals={
+            "active": F.col("is_active"),
+            "inactive": ~F.col("is_active"),
+            "field": F.col("is_field"),
+        },
     )
     largest = (
-        value_counts(roster.where("is_active"), "region_name")
+        roster.where(F.col("is_active"))
+        .groupBy("region_name")
+        .agg(F.count("*").alias("n"))
         .orderBy(F.desc("n"), "region_name")
         .limit(regions)
     )
-    return stack(counts, largest.selectExpr("'region' AS breakdown", "region_name AS label", "n"))
+    return counts.unionByName(
+        largest.select(F.lit("region").alias("breakdown"), F.col("region_name").alias("label"), "n")
+    )
 
 
 def joiners_by_month(roster: DataFrame, months: int = 14) -> DataFrame:
     """How many people joined in each of the latest months in which anyone did."""
-    joined = roster.where("joined_ts IS NOT NULL").select(
-        *named(join_month=year_month("joined_ts"))
+    joined = roster.where(F.col("joined_ts").isNotNull()).select(
+        year_month("joined_ts").alias("join_month")
+    )
+    return (
+        joined.groupBy("join_month")
+        .agg(F.count("*").alias("n"))
+        .orderBy(F.desc("join_month"))
+        .limit(months)
     )
-    return value_counts(joined, "join_month").orderBy(F.desc("join_month")).limit(months)
 
 
 def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
@@ -58,34 +68,32 @@ def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
     the rep's lowest order number.
     """
     scores = visits.groupBy("rep").agg(
-        *named(
-            **CALLS,
-            outlets="count(DISTINCT outlet_id)",
-            earliest=f"min(struct({ORDER_NUMBER}, zone_name, rep_level))",
-        )
+        F.count("*").alias("tc"),
+        F.count_if("productive").alias("pc"),
+        total("net").alias("net"),
+        F.count_distinct("outlet_id").alias("outlets"),
+        F.min(F.struct(order_number(), "zone_name", "rep_level")).alias("earliest"),
     )
-    field_days = productivity.groupBy("rep").agg(*named(present_days="sum(present_days)"))
-    worked = "greatest(present_days, 0)"
+    field_days = productivity.groupBy("rep").agg(F.sum("present_days").alias("present_days"))
+    worked = F.greatest("present_days", F.lit(0))
     return scores.join(field_days, "rep", "left").select(
         "rep",
         "earliest.zone_name",
-        *named(rep_level=label_blank("earliest.rep_level", UNASSIGNED)),
+        label_blank(F.col("earliest.rep_level"), UNASSIGNED).alias("rep_level"),
         "tc",
         "pc",
-        *named(conv=pct("pc", "tc")),
+        pct("pc", "tc").alias("conv"),
         "net",
-        *named(
-            present_days="coalesce(present_days, 0)",
-            vpd=ratio("tc", worked, 1),
-            spd=ratio("net", worked),
-        ),
+        F.coalesce("present_days", F.lit(0)).alias("present_days"),
+        ratio("tc", worked, 1).alias("vpd"),
+        ratio("net", worked).alias("spd"),
         "outlets",
     )
 
 
 def idle_reps(roster: DataFrame, visits: DataFrame, listed: int = 40) -> DataFrame:
     """The first names of active field staff without a visit, and how many there are in all."""
-    field_staff = roster.where("is_active AND is_field").select("rep")
+    field_staff = roster.where(F.col("is_active") & F.col("is_field")).select("rep")
     idle = lookup(field_staff, visits.select("rep").distinct(), "rep", how="left_anti")
     names = top_n(idle, listed, "rep").select("rank_no", "rep")
-    return attach(names, idle.agg(*named(idle_total="count(*)")))
+    return attach(names, idle.agg(F.count("*").alias("idle_total")))

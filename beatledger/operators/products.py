@@ -1,25 +1,24 @@
 """What sells: products, divisions and channels."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.cells import UNASSIGNED, UNCATEGORISED, UNMAPPED, label_blank
-from beatledger.functions.expressions import named
 from beatledger.functions.ordering import from_first_row
-from beatledger.operators.relational import lookup, rank_axis, stack, top_n
-
-_VOLUME = {"net": "sum(net)", "qty": "sum(qty)"}
+from beatledger.operators.relational import lookup, rank_axis, top_n
 
 
 def product_lines(lines: DataFrame) -> DataFrame:
     """Order lines that name a product, samples and returns included, with blanks labelled."""
-    return lines.where("product != ''").withColumns(
+    line_count = F.col("line_count") if "line_count" in lines.columns else F.lit(1).cast("long")
+    return lines.where(F.col("product") != "").withColumns(
         {
-            "category": F.expr(label_blank("category", UNCATEGORISED)),
-            "division": F.expr(label_blank("division", UNASSIGNED)),
-            "line_count": F.expr("line_count" if "line_count" in lines.columns else "1L"),
+            "category": label_blank(F.col("category"), UNCATEGORISED),
+            "division": label_blank(F.col("division"), UNASSIGNED),
+            "line_count": line_count,
         }
     )
 
@@ -33,13 +32,18 @@ def condensed(lines: DataFrame) -> DataFrame:
     per_file = ["product", "category", "division", "outlet_type", "src_file"]
     per_outlet = ["product", "category", "zone_name", "outlet_id"]
     return lines.groupingSets([per_file, per_outlet], *dict.fromkeys(per_file + per_outlet)).agg(
-        *named(src_row="min(src_row)", **_VOLUME, line_count="count(*)")
+        F.min("src_row").alias("src_row"),
+        F.sum("net").alias("net"),
+        F.sum("qty").alias("qty"),
+        F.count("*").alias("line_count"),
     )
 
 
 def purchases(lines: DataFrame) -> DataFrame:
     """Order lines on which a known outlet paid for a product."""
-    return lines.where("outlet_id IS NOT NULL AND product != '' AND net > 0")
+    return lines.where(
+        F.col("outlet_id").isNotNull() & (F.col("product") != "") & (F.col("net") > 0)
+    )
 
 
 def product_categories(sold: DataFrame) -> DataFrame:
@@ -50,16 +54,19 @@ def product_categories(sold: DataFrame) -> DataFrame:
     """
     return (
         sold.groupBy("product", "category", "src_file")
-        .agg(*named(src_row="min(src_row)"))
+        .agg(F.min("src_row").alias("src_row"))
         .groupBy("product")
-        .agg(*named(**from_first_row("category")))
+        .agg(*from_first_row("category"))
     )
 
 
 def product_sales(sold: DataFrame, categories: DataFrame) -> DataFrame:
     """Value, quantity, outlet reach and line count of every product in ``product_categories``."""
     sales = sold.groupBy("product").agg(
-        *named(**_VOLUME, outlets="count(DISTINCT outlet_id)", line_count="sum(line_count)")
+        F.sum("net").alias("net"),
+        F.sum("qty").alias("qty"),
+        F.count_distinct("outlet_id").alias("outlets"),
+        F.sum("line_count").alias("line_count"),
     )
     return categories.join(sales, "product")
 
@@ -68,37 +75,34 @@ def product_rankings(
     sales: DataFrame, top: int = 20, tail: int = 20, catalogue: int = 250
 ) -> DataFrame:
     """Lists from ``product_sales``: the best sellers, the weakest that still sell, a catalogue."""
-    selling = sales.where("net > 0")
+    selling = sales.where(F.col("net") > 0)
     lists = {
         "top": top_n(sales, top, F.desc("net"), "product"),
         "tail": top_n(selling, tail, "net", "product"),
         "catalogue": top_n(selling, catalogue, F.desc("net"), "product"),
     }
-    return stack(
-        *(
-            rows.selectExpr(f"'{name}' AS list_name", "rank_no", *sales.columns)
-            for name, rows in lists.items()
-        )
-    )
+    labelled = [
+        rows.select(F.lit(name).alias("list_name"), "rank_no", *sales.columns)
+        for name, rows in lists.items()
+    ]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def catalogue_health(sold: DataFrame) -> DataFrame:
     """The number of categories, of products that sell and of products that bring in nothing."""
     sums = sold.groupingSets([["category"], ["product"]], "category", "product").agg(
-        *named(net="sum(net)")
+        F.sum("net").alias("net")
     )
     return sums.agg(
-        *named(
-            cat_count="count(category)",
-            sku_selling="count(product) FILTER (WHERE net > 0)",
-            sku_dead="count(product) FILTER (WHERE net <= 0)",
-        )
+        F.count("category").alias("cat_count"),
+        F.count(F.when(F.col("net") > 0, F.col("product"))).alias("sku_selling"),
+        F.count(F.when(F.col("net") <= 0, F.col("product"))).alias("sku_dead"),
     )
 
 
 def division_sales(sold: DataFrame) -> DataFrame:
     """Sales per product division, ranked."""
-    sales = sold.groupBy("division").agg(*named(net="sum(net)"))
+    sales = sold.groupBy("division").agg(F.sum("net").alias("net"))
     return rank_axis(sales, F.desc("net"), "division").select("division", "rank_no", "net")
 
 
@@ -110,12 +114,17 @@ def channel_category_sales(
     Lines are summed per outlet and category before the join, so a catch-all outlet is no hot key.
     """
     per_outlet = sold.groupBy(*by, "outlet_id", "category").agg(
-        *named(**_VOLUME, line_count="count(*)")
+        F.sum("net").alias("net"), F.sum("qty").alias("qty"), F.count("*").alias("line_count")
     )
-    channels = outlets.where("outlet_id IS NOT NULL").select(*by, "outlet_id", "channel")
+    channels = outlets.where(F.col("outlet_id").isNotNull()).select(*by, "outlet_id", "channel")
     return (
         lookup(per_outlet, channels, *by, "outlet_id")
         .fillna({"channel": UNMAPPED})
         .groupBy(*by, "channel", "category")
-        .agg(*named(**_VOLUME, line_count="sum(line_count)", outlets="count(outlet_id)"))
+        .agg(
+            F.sum("net").alias("net"),
+            F.sum("qty").alias("qty"),
+            F.sum("line_count").alias("line_count"),
+            F.count("outlet_id").alias("outlets"),
+        )
     )

@@ -4,26 +4,24 @@ A failed check is a row in a result, never an error.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import month_name
 from beatledger.functions.cells import NOT_RECORDED, UNASSIGNED, UNCATEGORISED, UNTAGGED
-from beatledger.functions.expressions import first_match, named
 from beatledger.functions.measures import pct, rates_agree, total
 from beatledger.operators.coverage import zero_sale_beats
 from beatledger.operators.no_sale import no_sale_visits
-from beatledger.operators.relational import align, attach, flagged, in_months
-from beatledger.operators.visits import CALLS
+from beatledger.operators.relational import align, attach
 
 # How far two counts of the same thing may lie apart: in currency units, and in percentage points.
 NET_TOLERANCE = 1
 CONVERSION_TOLERANCE = 1
 
-_REPORTED_CALLS = {"reported_tc": total("tc"), "reported_pc": total("pc")}
 
-
-def _conversions_agree(points: float) -> str:
+def _conversions_agree(points: float) -> Column:
     return rates_agree(("pc", "tc"), ("reported_pc", "reported_tc"), points)
 
 
@@ -35,39 +33,51 @@ def data_quality(
     visits: DataFrame,
 ) -> DataFrame:
     """One row counting the blanks that weaken the report. Visits need ``reason``."""
-    untagged = f"count_if(outlet_type = '{UNTAGGED}')"
-    master = named(
-        outlets_untagged=untagged,
-        outlets_untagged_pct=pct(untagged, "count(*)"),
-        mt_outlets="count_if(channel = 'MT')",
-    )
+    untagged = F.count_if(F.col("outlet_type") == UNTAGGED)
+    master = [
+        untagged.alias("outlets_untagged"),
+        pct(untagged, F.count("*")).alias("outlets_untagged_pct"),
+        F.count_if(F.col("channel") == "MT").alias("mt_outlets"),
+    ]
     return align(
         [],
         outlets.agg(*master),
-        sold.agg(*named(lines_uncategorised=total("line_count", f"category = '{UNCATEGORISED}'"))),
-        roster.agg(*named(users_no_designation=f"count_if(designation = '{UNASSIGNED}')")),
+        sold.agg(
+            total("line_count", F.col("category") == UNCATEGORISED).alias("lines_uncategorised")
+        ),
+        roster.agg(F.count_if(F.col("designation") == UNASSIGNED).alias("users_no_designation")),
         zero_sale_beats(beat_coverage),
-        no_sale_visits(visits).agg(*named(reason_blank=f"count_if(reason = '{NOT_RECORDED}')")),
+        no_sale_visits(visits).agg(
+            F.count_if(F.col("reason") == NOT_RECORDED).alias("reason_blank")
+        ),
     )
 
 
 def export_overlap(order_lines: DataFrame) -> DataFrame:
     """Order numbers found in more than one export file, which a refresh counts twice."""
     shared = (
-        order_lines.where("visit_id IS NOT NULL")
+        order_lines.where(F.col("visit_id").isNotNull())
         .select("visit_id", "src_file")
         .distinct()
         .groupBy("visit_id")
-        .agg(*named(n_files="count(*)", first_file="min(src_file)", last_file="max(src_file)"))
-        .where("n_files > 1")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.min("src_file").alias("first_file"),
+            F.max("src_file").alias("last_file"),
+        )
+        .where(F.col("n_files") > 1)
+    )
+    files = order_lines.agg(F.count_distinct("src_file").alias("files"))
+    return (
+        attach(shared, files)
+        .withColumn("in_all_files", F.col("n_files") == F.col("files"))
+        .drop("files")
     )
-    files = order_lines.agg(*named(files="count(DISTINCT src_file)"))
-    return attach(shared, files).selectExpr("* EXCEPT (files)", "n_files = files AS in_all_files")
 
 
 def files_without_month(productivity: DataFrame) -> DataFrame:
     """Productivity files whose name gives no month, so that their field days count nowhere."""
-    return productivity.where("period_name IS NULL").select("src_file").distinct()
+    return productivity.where(F.col("period_name").isNull()).select("src_file").distinct()
 
 
 def reconcile_totals(
@@ -80,20 +90,34 @@ def reconcile_totals(
     """Visit sales against the order lines, and conversion against the application's own counts."""
     figures = align(
         [],
-        visits.agg(*named(**CALLS)),
-        lines.agg(*named(line_net=total("net"))),
-        productivity.agg(*named(**_REPORTED_CALLS)),
+        visits.agg(
+            F.count("*").alias("tc"),
+            F.count_if("productive").alias("pc"),
+            total("net").alias("net"),
+        ),
+        lines.agg(total("net").alias("line_net")),
+        productivity.agg(total("tc").alias("reported_tc"), total("pc").alias("reported_pc")),
+    )
+    ours = F.coalesce(F.try_divide((100 * F.col("pc")).cast("double"), "tc"), F.lit(0))
+    theirs = F.coalesce(
+        F.try_divide((100 * F.col("reported_pc")).cast("double"), "reported_tc"), F.lit(0)
     )
-    ours, theirs = (
-        f"coalesce(try_divide(double(100 * {prefix}pc), double({prefix}tc)), 0)"
-        for prefix in ("", "reported_")
+    gap = F.col("net") - F.col("line_net")
+    net = F.struct(
+        F.lit("net").alias("check_name"),
+        F.col("net").cast("double").alias("lhs"),
+        F.col("line_net").cast("double").alias("rhs"),
+        gap.cast("double").alias("diff"),
+        (F.abs(gap) < Decimal(str(net_tolerance))).alias("ok"),
     )
-    gap = "net - line_net"
-    net = f"double(net), double(line_net), double({gap}), abs({gap}) < {net_tolerance}"
-    conversion = f"{ours}, {theirs}, {ours} - {theirs}, {_conversions_agree(points)}"
-    return figures.selectExpr(
-        f"stack(2, 'net', {net}, 'conversion', {conversion}) AS (check_name, lhs, rhs, diff, ok)"
+    conversion = F.struct(
+        F.lit("conversion").alias("check_name"),
+        ours.alias("lhs"),
+        theirs.alias("rhs"),
+        (ours - theirs).alias("diff"),
+        _conversions_agree(points).alias("ok"),
     )
+    return figures.select(F.inline(F.array(net, conversion)))
 
 
 def reconcile_rep_months(
@@ -103,32 +127,39 @@ def reconcile_rep_months(
     keys = ["rep", "period_name"]
     sides = align(
         keys,
-        visits.groupBy(*keys).agg(*named(tc=CALLS["tc"], pc=CALLS["pc"])),
-        productivity.groupBy(*keys).agg(*named(**_REPORTED_CALLS)),
+        visits.groupBy(*keys).agg(F.count("*").alias("tc"), F.count_if("productive").alias("pc")),
+        productivity.groupBy(*keys).agg(
+            total("tc").alias("reported_tc"), total("pc").alias("reported_pc")
+        ),
     )
-    verdict = first_match(
-        [
-            ("tc IS NULL", "no_visits"),
-            ("reported_tc IS NULL", "not_reported"),
-            (_conversions_agree(points), "ok"),
-        ],
-        otherwise="differs",
+    verdict = (
+        F.when(F.col("tc").isNull(), "no_visits")
+        .when(F.col("reported_tc").isNull(), "not_reported")
+        .when(_conversions_agree(points), "ok")
+        .otherwise("differs")
     )
-    return sides.select("*", *named(verdict=verdict))
+    return sides.withColumn("verdict", verdict)
 
 
 def reconcile_upc(visit_lines: DataFrame, upc: DataFrame, months: Sequence[str]) -> DataFrame:
     """Where unique productive calls recounted from visit lines differ from the long pivot."""
     keys = ["rep", "product", "period_name"]
-    bought = visit_lines.where("net > 0").select(
-        "rep", "product", "shop", *named(period_name=month_name("month(visit_date)"))
+    bought = visit_lines.where(F.col("net") > 0).select(
+        "rep", "product", "shop", month_name(F.month("visit_date")).alias("period_name")
+    )
+    sides = (
+        align(
+            keys,
+            bought.where(F.col("period_name").isin(*months))
+            .groupBy(*keys)
+            .agg(F.count_distinct("shop").alias("counted_upc")),
+            upc.where(F.col("upc") != 0).groupBy(*keys).agg(F.sum("upc").alias("pivot_upc")),
+        )
+        .fillna(0)
+    )
+    return sides.withColumn("diff", F.col("pivot_upc") - F.col("counted_upc")).where(
+        F.col("diff") != 0
     )
-    sides = align(
-        keys,
-        in_months(bought, months).groupBy(*keys).agg(*named(counted_upc="count(DISTINCT shop)")),
-        upc.where("upc != 0").groupBy(*keys).agg(*named(pivot_upc="sum(upc)")),
-    ).fillna(0)
-    return sides.select("*", *named(diff="pivot_upc - counted_upc")).where("diff != 0")
 
 
 def export_scope(visits: DataFrame, pivot: DataFrame, visit_lines: DataFrame) -> DataFrame:
@@ -138,20 +169,24 @@ def export_scope(visits: DataFrame, pivot: DataFrame, visit_lines: DataFrame) ->
     them narrower than it looks. Visits need ``rep`` and ``zone_name``.
     """
     return (
-        visits.join(flagged(visit_lines, ["visit_id"], "covered"), "visit_id", "left")
+        visits.join(
+            visit_lines.select("visit_id").distinct().withColumn("covered", F.lit(True)),
+            "visit_id",
+            "left",
+        )
         .groupBy("zone_name", "rep")
-        .agg(*named(net="sum(net)", net_covered=total("net", where="covered")))
-        .join(flagged(pivot, ["rep"], "in_pivot"), "rep", "left")
-        .join(flagged(visit_lines, ["rep"], "in_lines"), "rep", "left")
+        .agg(F.sum("net").alias("net"), total("net", where=F.col("covered")).alias("net_covered"))
+        .join(pivot.select("rep").distinct().withColumn("in_pivot", F.lit(True)), "rep", "left")
+        .join(
+            visit_lines.select("rep").distinct().withColumn("in_lines", F.lit(True)), "rep", "left"
+        )
         .groupBy("zone_name")
         .agg(
-            *named(
-                reps="count(*)",
-                reps_in_pivot="count(in_pivot)",
-                reps_in_lines="count(in_lines)",
-                net="sum(net)",
-                net_covered="sum(net_covered)",
-                covered_pct=pct("sum(net_covered)", "sum(net)"),
-            )
+            F.count("*").alias("reps"),
+            F.count("in_pivot").alias("reps_in_pivot"),
+            F.count("in_lines").alias("reps_in_lines"),
+            F.sum("net").alias("net"),
+            F.sum("net_covered").alias("net_covered"),
+            pct(F.sum("net_covered"), F.sum("net")).alias("covered_pct"),
         )
     )

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import literals, named
 from beatledger.functions.ordering import ROW_ORDER, from_first_row
 from beatledger.workspace import checkpointed
 
@@ -21,19 +20,9 @@ FILL_BLOCK_ROWS = 20_000
 _ROW_BITS = 33
 
 
-def in_months(rows: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Rows booked in the given months. The period as written decides, not a date on the row."""
-    return rows.where(f"period_name IN ({literals(months)})")
-
-
 def spine(spark: SparkSession, column: str, labels: Iterable[str]) -> DataFrame:
     """A table of fixed labels, for results that show every label even without data."""
-    return spark.range(0, 1, 1, 1).selectExpr(f"explode(array({literals(labels)})) AS {column}")
-
-
-def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, matching columns by name; a column that a table lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(labels))).alias(column))
 
 
 def align(keys: Sequence[str], *aggregates: DataFrame) -> DataFrame:
@@ -41,21 +30,21 @@ def align(keys: Sequence[str], *aggregates: DataFrame) -> DataFrame:
 
     This is a full outer join of any number of tables in one shuffle, and also works without keys.
     """
-    stacked = stack(*aggregates)
-    measures = {column: f"max({column})" for column in stacked.columns if column not in keys}
-    return stacked.groupBy(*keys).agg(*named(**measures))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aggregates)
+    measures = [F.max(column).alias(column) for column in stacked.columns if column not in keys]
+    return stacked.groupBy(*keys).agg(*measures)
 
 
 def attach(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Give every row the columns of a one-row aggregate, as a scalar subquery."""
-    packed = one_row.selectExpr("struct(*)").scalar()
-    return rows.withColumn("_attached", packed).selectExpr("* EXCEPT (_attached)", "_attached.*")
+    packed = one_row.select(F.struct("*")).scalar()
+    return rows.withColumn("_attached", packed).select("*", "_attached.*").drop("_attached")
 
 
-def with_totals(rows: DataFrame, **totals: str) -> DataFrame:
+def with_totals(rows: DataFrame, *totals: Column) -> DataFrame:
     """Give every row of an aggregate some totals over all its rows, computing it only once."""
     rows = checkpointed(rows)
-    return attach(rows, rows.agg(*named(**totals)))
+    return attach(rows, rows.agg(*totals))
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -66,7 +55,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     its partitioning is reused; comparing keys null-safely gives it a shuffle of its own.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    match = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    match = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
 
@@ -78,22 +67,20 @@ def salted_join(
     The rows are salted by the column ``spread_by``. A key's row is copied once for each salt that
     the key really has, so rare keys cost nothing extra and a hot one goes to all partitions.
     """
-    salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(key, "_salt").distinct().join(per_key, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def flagged(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """The distinct keys with a true ``flag``, which a left join turns into a membership test."""
-    return rows.select(*keys).distinct().selectExpr("*", f"true AS {flag}")
-
-
 def densify(rows: DataFrame, axis: DataFrame, rank: str) -> DataFrame:
     """Repeat each row for every entry of an axis whose column ``rank`` runs from 1 without gaps."""
     slots = (
-        attach(rows, axis.agg(*named(_slots="count(*)")))
-        .selectExpr("*", f"explode(IF(_slots > 0, sequence(1L, _slots), NULL)) AS {rank}")
+        attach(rows, axis.agg(F.count("*").alias("_slots")))
+        .withColumn(
+            rank,
+            F.explode(F.when(F.col("_slots") > 0, F.sequence(F.lit(1).cast("long"), "_slots"))),
+        )
         .drop("_slots")
     )
     return slots.join(axis, rank)
@@ -118,44 +105,50 @@ def rank_all(rows: DataFrame, *order: Column | str, name: str = "rank_no") -> Da
     """
     ranges = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     if ranges.rdd.getNumPartitions() <= 1:
-        return ranges.selectExpr("* EXCEPT (_id)", f"_id + 1 AS {name}")
-    placed = ranges.selectExpr("*", f"shiftright(_id, {_ROW_BITS}) AS _range")
+        return ranges.withColumn(name, F.col("_id") + 1).drop("_id")
+    placed = ranges.withColumn("_range", F.shiftright("_id", _ROW_BITS))
     offsets = (
         placed.groupBy("_range")
-        .agg(*named(_rows="count(*)"))
-        .selectExpr("_range", "sum(_rows) OVER (ORDER BY _range) - _rows AS _before")
+        .agg(F.count("*").alias("_rows"))
+        .select(
+            "_range",
+            (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_before"),
+        )
     )
     # One row per shuffle partition, whatever the size of the data.
-    return placed.join(F.broadcast(offsets), "_range").selectExpr(
-        "* EXCEPT (_id, _range, _before)",
-        f"_before + _id - shiftleft(_range, {_ROW_BITS}) + 1 AS {name}",
+    return (
+        placed.join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_before") + F.col("_id") - F.shiftleft("_range", _ROW_BITS) + 1)
+        .drop("_id", "_range", "_before")
     )
 
 
-def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
-    """How often each value, or combination of values, occurs, as column ``n``."""
-    return rows.groupBy(*columns).agg(*named(n="count(*)"))
-
-
-def breakdowns(rows: DataFrame, labels: dict[str, str], totals: dict[str, str]) -> DataFrame:
+def breakdowns(rows: DataFrame, labels: dict[str, str], totals: dict[str, Column]) -> DataFrame:
     """Several frequency tables from one pass, as ``(breakdown, label, n)``.
 
-    ``labels`` gives each breakdown's label expression; a null label leaves the row out of it. The
+    ``labels`` gives each breakdown's label column; a null label leaves the row out of it. The
     breakdown ``total`` has a row for each condition in ``totals``, even if nothing meets it.
     """
-    cells = [f"'{name}', {label}" for name, label in labels.items()]
-    cells += [f"'total', IF({condition}, '{label}', NULL)" for label, condition in totals.items()]
-    marks = rows.selectExpr(
-        f"stack({len(cells)}, {', '.join(cells)}) AS (breakdown, label)", "1 AS n"
-    ).where("label IS NOT NULL")
-    zeros = spine(rows.sparkSession, "label", totals).selectExpr("'total' AS breakdown", "label")
-    return stack(marks, zeros).groupBy("breakdown", "label").agg(*named(n="count(n)"))
+    labelled = [(name, F.col(column)) for name, column in labels.items()]
+    labelled += [("total", F.when(condition, label)) for label, condition in totals.items()]
+    cells = [
+        F.struct(F.lit(name).alias("breakdown"), label.alias("label")) for name, label in labelled
+    ]
+    marks = rows.select(F.inline(F.array(*cells)), F.lit(1).alias("n")).where(
+        F.col("label").isNotNull()
+    )
+    zeros = spine(rows.sparkSession, "label", totals).withColumn("breakdown", F.lit("total"))
+    return (
+        marks.unionByName(zeros, allowMissingColumns=True)
+        .groupBy("breakdown", "label")
+        .agg(F.count("n").alias("n"))
+    )
 
 
 def keep_first(rows: DataFrame, *keys: str) -> DataFrame:
     """The whole first row of each key, in row order. Each task reduces its own rows first."""
     others = [column for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(*named(**from_first_row(*others)))
+    return rows.groupBy(*keys).agg(*from_first_row(*others))
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -172,26 +165,33 @@ def fill_down(
     summary row per block and put on top of it as a row without a number, so no task sees a whole
     file.
     """
-    blocked = rows.selectExpr("*", f"src_row div {block_rows} AS _block")
-    earlier = "ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    blocked = rows.withColumn("_block", F.floor(F.col("src_row") / block_rows))
+    last_filled = [
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("src_row"))).alias(c) for c in columns
+    ]
+    earlier = (
+        Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
     inherited = (
         blocked.groupBy("src_file", "_block")
-        .agg(*named(**{c: f"max_by({c}, IF({c} IS NULL, NULL, src_row))" for c in columns}))
-        .selectExpr(
-            "src_file",
-            "_block",
-            *(f"last({c}, true) OVER (PARTITION BY src_file {earlier}) AS {c}" for c in columns),
-        )
+        .agg(*last_filled)
+        .withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in columns})
+    )
+    above = (
+        Window.partitionBy("src_file", "_block")
+        .orderBy(F.asc_nulls_first("src_row"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        blocked.unionByName(inherited, allowMissingColumns=True)
+        .withColumns({c: F.last(c, ignorenulls=True).over(above) for c in columns})
+        .where(F.col("src_row").isNotNull())
+        .drop("_block")
     )
-    above = "PARTITION BY src_file, _block ORDER BY src_row NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    filled = [f"last({c}, true) OVER ({above}) AS {c}" if c in columns else c for c in rows.columns]
-    return stack(blocked, inherited).selectExpr(*filled).where("src_row IS NOT NULL")
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Exact decimals, alone or in arrays, as the floating-point numbers that readers expect."""
     targets = {"decimal": "DOUBLE", "array<decimal": "ARRAY<DOUBLE>"}
     casts = {column: targets.get(kind.partition("(")[0]) for column, kind in rows.dtypes}
-    return rows.selectExpr(
-        *(f"CAST(`{c}` AS {to}) AS `{c}`" if to else f"`{c}`" for c, to in casts.items())
-    )
+    return rows.withColumns({c: F.col(c).cast(to) for c, to in casts.items() if to})

@@ -6,18 +6,17 @@ and its shops must not lapse merely because it lies on disk.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import date_label
-from beatledger.functions.expressions import first_match, named
-from beatledger.functions.measures import pct, ratio, round_even, total
-from beatledger.functions.ordering import ORDER_NUMBER, from_last_row
-from beatledger.operators.relational import attach, flagged, lookup, rank_all, spine, stack
+from beatledger.functions.measures import pct, ratio, total
+from beatledger.functions.ordering import from_last_row, order_number
+from beatledger.operators.relational import attach, lookup, rank_all, spine
 from beatledger.workspace import checkpointed
 
 SEGMENTS = ("Active", "New", "At risk", "Churned")
-LAPSED = "seg IN ('At risk', 'Churned')"
+LAPSED = ("At risk", "Churned")
 
 
 @dataclass(frozen=True)
@@ -34,15 +33,13 @@ class Bands:
         if not 0 <= self.active <= self.risk:
             raise ValueError(f"expected 0 <= active <= risk, got {self}")
 
-    def segment(self) -> str:
+    def segment(self) -> Column:
         """The segment of a row with ``first_date``, ``last_date`` and ``as_of``."""
-        return first_match(
-            [
-                (f"datediff(as_of, first_date) <= {self.active}", "New"),
-                (f"datediff(as_of, last_date) <= {self.active}", "Active"),
-                (f"datediff(as_of, last_date) <= {self.risk}", "At risk"),
-            ],
-            otherwise="Churned",
+        return (
+            F.when(F.datediff("as_of", "first_date") <= self.active, "New")
+            .when(F.datediff("as_of", "last_date") <= self.active, "Active")
+            .when(F.datediff("as_of", "last_date") <= self.risk, "At risk")
+            .otherwise("Churned")
         )
 
 
@@ -57,86 +54,90 @@ def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop"
     """
     owners = ("rep", "distributor", "beat")
     history = lines.groupBy(key).agg(
-        *named(
-            first_date="min(visit_date)",
-            last_date="max(visit_date)",
-            net="sum(net)",
-            units="sum(units)",
-            **from_last_row(*owners),
-        )
+        F.min("visit_date").alias("first_date"),
+        F.max("visit_date").alias("last_date"),
+        F.sum("net").alias("net"),
+        F.sum("units").alias("units"),
+        *from_last_row(*owners),
     )
     # Kept apart, the distinct counts read three columns and Spark skips removing repeats for them.
     counts = lines.groupBy(key).agg(
-        *named(visits="count(DISTINCT visit_id)", skus="count(DISTINCT product)")
+        F.count_distinct("visit_id").alias("visits"), F.count_distinct("product").alias("skus")
     )
-    as_of = lines.agg(*named(as_of="max(visit_date)"))
-    shops = attach(history.join(counts, key, "left"), as_of).where("as_of IS NOT NULL")
+    as_of = lines.agg(F.max("visit_date").alias("as_of"))
+    shops = attach(history.join(counts, key, "left"), as_of).where(F.col("as_of").isNotNull())
     return shops.select(
         key,
         "first_date",
         "last_date",
-        *named(tenure_days="datediff(as_of, first_date)", days_since="datediff(as_of, last_date)"),
+        F.datediff("as_of", "first_date").alias("tenure_days"),
+        F.datediff("as_of", "last_date").alias("days_since"),
         "visits",
         "skus",
         "net",
         "units",
         *owners,
-        *named(seg=bands.segment()),
+        bands.segment().alias("seg"),
     )
 
 
 def rfm_segments(shops: DataFrame) -> DataFrame:
     """Size and value of all four segments of ``outlet_rfm``; no rows without shops."""
     sizes = (
-        stack(shops.select("seg", "net"), spine(shops.sparkSession, "seg", SEGMENTS))
+        shops.select("seg", "net")
+        .unionByName(spine(shops.sparkSession, "seg", SEGMENTS), allowMissingColumns=True)
         .groupBy("seg")
-        .agg(*named(n="count(net)", net=total("net")))
-        .select("*", *named(all_shops="sum(n) OVER ()", all_net="sum(net) OVER ()"))
-    )
-    shares = named(
-        pct=pct("n", "all_shops"), share_net=pct("net", "all_net"), avg_net=ratio("net", "n")
+        .agg(F.count("net").alias("n"), total("net").alias("net"))
+        .select(
+            "*",
+            F.sum("n").over(Window.partitionBy()).alias("all_shops"),
+            F.sum("net").over(Window.partitionBy()).alias("all_net"),
+        )
     )
-    return sizes.where("all_shops > 0").select("seg", "n", "net", *shares)
+    shares = [
+        pct("n", "all_shops").alias("pct"),
+        pct("net", "all_net").alias("share_net"),
+        ratio("net", "n").alias("avg_net"),
+    ]
+    return sizes.where(F.col("all_shops") > 0).select("seg", "n", "net", *shares)
 
 
 def rfm_by_rep(shops: DataFrame) -> DataFrame:
     """Each rep's lapsed shops and their dormant value: what they billed while they still bought."""
+    lapsed = F.col("seg").isin(*LAPSED)
     return shops.groupBy("rep").agg(
-        *named(
-            outlets="count(*)",
-            active=f"count_if(NOT {LAPSED})",
-            at_risk="count_if(seg = 'At risk')",
-            churned="count_if(seg = 'Churned')",
-            lapsed_pct=pct(f"count_if({LAPSED})", "count(*)"),
-            lapsed_net=total("net", where=LAPSED),
-        )
+        F.count("*").alias("outlets"),
+        F.count_if(~lapsed).alias("active"),
+        F.count_if(F.col("seg") == "At risk").alias("at_risk"),
+        F.count_if(F.col("seg") == "Churned").alias("churned"),
+        pct(F.count_if(lapsed), F.count("*")).alias("lapsed_pct"),
+        total("net", where=lapsed).alias("lapsed_net"),
     )
 
 
 def rfm_summary(shops: DataFrame, national: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFrame:
     """Headline retention figures, and what share of ``national_net`` the shops stand for."""
-    figures = shops.agg(
-        *named(
-            as_of=date_label("max(last_date)"),
-            band_active=str(bands.active),
-            band_risk=str(bands.risk),
-            outlets="count(*)",
-            reps="count(DISTINCT rep)",
-            churn_net=total("net", where="seg = 'Churned'"),
-            risk_net=total("net", where="seg = 'At risk'"),
-            repeat_pct=pct("count_if(visits > 1)", "count(*)"),
-            net="sum(net)",
+    figures = (
+        shops.agg(
+            date_label(F.max("last_date")).alias("as_of"),
+            F.lit(bands.active).alias("band_active"),
+            F.lit(bands.risk).alias("band_risk"),
+            F.count("*").alias("outlets"),
+            F.count_distinct("rep").alias("reps"),
+            total("net", where=F.col("seg") == "Churned").alias("churn_net"),
+            total("net", where=F.col("seg") == "At risk").alias("risk_net"),
+            pct(F.count_if(F.col("visits") > 1), F.count("*")).alias("repeat_pct"),
+            F.sum("net").alias("net"),
         )
-    ).where("outlets > 0")
-    scope = f"IF(national_net != 0, {pct('net', 'national_net')}, NULL)"
-    return attach(figures, national).selectExpr(
-        "* EXCEPT (net, national_net)", f"{scope} AS scope_net_pct"
+        .where(F.col("outlets") > 0)
     )
+    scope = F.when(F.col("national_net") != 0, pct("net", "national_net"))
+    return attach(figures, national).withColumn("scope_net_pct", scope).drop("net", "national_net")
 
 
 def lapsed_worklist(shops: DataFrame) -> DataFrame:
     """The call list: every shop at risk or churned, numbered from the most valuable down."""
-    return rank_all(shops.where(LAPSED), F.desc("net"), "shop").select(
+    return rank_all(shops.where(F.col("seg").isin(*LAPSED)), F.desc("net"), "shop").select(
         "shop",
         "rank_no",
         "rep",
@@ -145,9 +146,9 @@ def lapsed_worklist(shops: DataFrame) -> DataFrame:
         "seg",
         "days_since",
         "visits",
-        *named(net=round_even("net")),
+        F.bround("net").alias("net"),
         "skus",
-        *named(last_label=date_label("last_date", "dd MMM")),
+        date_label("last_date", "dd MMM").alias("last_label"),
     )
 
 
@@ -158,35 +159,42 @@ def segment_migration(lines: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFra
     then stands for every snapshot up to the shop's next order.
     """
     monthly = checkpointed(
-        lines.where("visit_date IS NOT NULL")
-        .groupBy("shop", *named(month="trunc(visit_date, 'MM')"))
-        .agg(*named(opened="min(visit_date)", last_date="max(visit_date)", net="sum(net)"))
+        lines.where(F.col("visit_date").isNotNull())
+        .groupBy("shop", F.trunc("visit_date", "MM").alias("month"))
+        .agg(
+            F.min("visit_date").alias("opened"),
+            F.max("visit_date").alias("last_date"),
+            F.sum("net").alias("net"),
+        )
     )
     # One date per calendar month.
     snapshots = (
         monthly.groupBy("month")
-        .agg(*named(as_of="max(last_date)"))
-        .agg(*named(snapshots="collect_list(as_of)"))
+        .agg(F.max("last_date").alias("as_of"))
+        .agg(F.collect_list("as_of").alias("snapshots"))
     )
-    so_far = "OVER (PARTITION BY shop ORDER BY month)"
+    so_far = Window.partitionBy("shop").orderBy("month")
     standing = monthly.select(
         "shop",
         "last_date",
-        *named(
-            first_date=f"min(opened) {so_far}",
-            net=f"sum(net) {so_far}",
-            next_order=f"lead(opened) {so_far}",
+        F.min("opened").over(so_far).alias("first_date"),
+        F.sum("net").over(so_far).alias("net"),
+        F.lead("opened").over(so_far).alias("next_order"),
+    )
+    covered = F.filter(
+        "snapshots",
+        lambda day: (
+            (day >= F.col("last_date")) & F.coalesce(day < F.col("next_order"), F.lit(True))
         ),
     )
-    covered = "filter(snapshots, day -> day >= last_date AND (day < next_order) IS NOT FALSE)"
-    previous = "lag(seg, 1, 'Unseen') OVER (PARTITION BY shop ORDER BY as_of)"
+    previous = F.lag("seg", 1, "Unseen").over(Window.partitionBy("shop").orderBy("as_of"))
     return (
         attach(standing, snapshots)
-        .select("*", *named(as_of=f"explode({covered})"))
-        .select("*", *named(seg=bands.segment()))
-        .select("*", *named(prev_seg=previous))
+        .withColumn("as_of", F.explode(covered))
+        .withColumn("seg", bands.segment())
+        .withColumn("prev_seg", previous)
         .groupBy("as_of", "prev_seg", "seg")
-        .agg(*named(shops="count(*)", net="sum(net)"))
+        .agg(F.count("*").alias("shops"), F.sum("net").alias("net"))
     )
 
 
@@ -197,23 +205,33 @@ def _orders_after(orders: DataFrame, marks: DataFrame) -> DataFrame:
     window holds no more rows than the calendar has days.
     """
     days = (
-        stack(
-            orders.selectExpr("outlet_id", "CAST(order_ts AS DATE) AS last_date", "net"),
-            marks.selectExpr("outlet_id", "last_date", "true AS marked"),
+        orders.select("outlet_id", F.col("order_ts").cast("date").alias("last_date"), "net")
+        .unionByName(
+            marks.select("outlet_id", "last_date", F.lit(True).alias("marked")),
+            allowMissingColumns=True,
         )
         .groupBy("outlet_id", "last_date")
-        .agg(*named(orders="count(net)", net="sum(net)", marked="max(marked)"))
+        .agg(
+            F.count("net").alias("orders"),
+            F.sum("net").alias("net"),
+            F.max("marked").alias("marked"),
+        )
     )
     later = (
-        "OVER (PARTITION BY outlet_id ORDER BY last_date DESC"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        Window.partitionBy("outlet_id")
+        .orderBy(F.desc("last_date"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    totals = named(
-        missed_orders=f"sum(orders) {later}",
-        missed_net=f"sum(net) {later}",
-        latest_date=f"max(IF(orders > 0, last_date, NULL)) {later}",
+    totals = [
+        F.sum("orders").over(later).alias("missed_orders"),
+        F.sum("net").over(later).alias("missed_net"),
+        F.max(F.when(F.col("orders") > 0, F.col("last_date"))).over(later).alias("latest_date"),
+    ]
+    return (
+        days.select("outlet_id", "last_date", "marked", *totals)
+        .where(F.col("marked"))
+        .drop("marked")
     )
-    return days.select("outlet_id", "last_date", "marked", *totals).where("marked").drop("marked")
 
 
 def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataFrame:
@@ -221,23 +239,26 @@ def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataF
 
     Visits need ``outlet_id`` and ``order_ts``. A shop's outlet is that of its highest order number.
     """
-    named_shops = lines.where("visit_id IS NOT NULL").select("visit_id", "shop").distinct()
-    exported = flagged(named_shops, ["visit_id"], "exported")
+    named_shops = lines.where(F.col("visit_id").isNotNull()).select("visit_id", "shop").distinct()
+    exported = named_shops.select("visit_id").distinct().withColumn("exported", F.lit(True))
     relevant = checkpointed(
-        visits.where("outlet_id IS NOT NULL")
+        visits.where(F.col("outlet_id").isNotNull())
         .join(exported, "visit_id", "left")
-        .where("exported OR (productive AND order_ts IS NOT NULL)")
+        .where(F.col("exported") | F.col("productive") & F.col("order_ts").isNotNull())
         .select("visit_id", "outlet_id", "order_ts", "net", "exported")
     )
     outlets = (
-        lookup(named_shops, relevant.where("exported"), "visit_id", how="inner")
+        lookup(named_shops, relevant.where(F.col("exported")), "visit_id", how="inner")
         .groupBy("shop")
-        .agg(*named(outlet_id=f"max_by(outlet_id, struct({ORDER_NUMBER}))"))
+        .agg(F.max_by("outlet_id", order_number()).alias("outlet_id"))
     )
+    lapsed = F.col("seg").isin(*LAPSED)
     quiet = checkpointed(
-        shops.where(f"{LAPSED} AND shop != '' AND last_date IS NOT NULL")
+        shops.where(lapsed & (F.col("shop") != "") & F.col("last_date").isNotNull())
         .join(outlets, "shop")
         .select("shop", "outlet_id", "seg", "last_date")
     )
-    missed = _orders_after(relevant.where("exported IS NULL"), quiet).where("missed_orders > 0")
+    missed = _orders_after(relevant.where(F.col("exported").isNull()), quiet).where(
+        F.col("missed_orders") > 0
+    )
     return lookup(quiet, missed, "outlet_id", "last_date", how="inner")

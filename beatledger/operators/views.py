@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.operators.relational import attach, rank_all
 from beatledger.workspace import checkpointed
 
@@ -45,9 +44,11 @@ def table_view(
     match = matches(search, key if search_in is None else search_in, facets)
     marked = checkpointed(table.withColumn("_match", match))
     order = F.desc(sort_by) if descending else F.asc_nulls_last(sort_by)
-    ranked = rank_all(marked.where("_match"), order, *key, name="_place")
+    ranked = rank_all(marked.where(F.col("_match")), order, *key, name="_place")
     renumbered = ranked.drop("_match", "rank_no").withColumnRenamed("_place", "rank_no")
-    counts = marked.agg(*named(match_count="count_if(_match)", table_count="count(*)"))
+    counts = marked.agg(
+        F.count_if("_match").alias("match_count"), F.count("*").alias("table_count")
+    )
     return attach(renumbered, counts)
 
 

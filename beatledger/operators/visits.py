@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import booked_month, months_until, year_month
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import pct, total
 from beatledger.functions.ordering import first_filled, from_first_row
 
@@ -23,15 +23,12 @@ VISIT_ATTRIBUTES = (
 )
 _NULLABLE = ("outlet_id", "order_ts")
 
-# Total calls, productive calls and sales of a group of visits.
-CALLS = {"tc": "count(*)", "pc": "count_if(productive)", "net": total("net")}
-
 
 def visit_rollup(
     lines: DataFrame,
     attributes: Sequence[str] = VISIT_ATTRIBUTES,
     by: Sequence[str] = (),
-    **measures: str,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per order number, with its value and whether that is above zero (``productive``).
 
@@ -40,27 +37,28 @@ def visit_rollup(
     prune inside that line. Lines without an order number belong to no visit. ``measures`` are
     further aggregates over a visit's lines.
     """
-    first_line = from_first_row(*(name for name in attributes if name not in _NULLABLE))
-    firsts = {name: first_line.get(name) or first_filled(name) for name in attributes}
+    texts = [name for name in attributes if name not in _NULLABLE]
+    first_line = dict(zip(texts, from_first_row(*texts)))
+    firsts = [first_line[name] if name in texts else first_filled(name) for name in attributes]
     return (
-        lines.where("visit_id IS NOT NULL")
+        lines.where(F.col("visit_id").isNotNull())
         .groupBy("visit_id", *by)
         .agg(
-            *named(
-                **firsts,
-                net="sum(net)",
-                line_count="count_if(product != '')",
-                productive="sum(net) > 0",
-                **measures,
-            )
+            *firsts,
+            F.sum("net").alias("net"),
+            F.count_if(F.col("product") != "").alias("line_count"),
+            (F.sum("net") > 0).alias("productive"),
+            *measures,
         )
     )
 
 
 def conversion(visits: DataFrame, *keys: str) -> DataFrame:
     """Visits ``tc``, productive visits ``pc``, their share ``conv`` and sales ``net`` per key."""
-    counted = visits.groupBy(*keys).agg(*named(**CALLS))
-    return counted.selectExpr(*keys, "tc", "pc", f"{pct('pc', 'tc')} AS conv", "net")
+    counted = visits.groupBy(*keys).agg(
+        F.count("*").alias("tc"), F.count_if("productive").alias("pc"), total("net").alias("net")
+    )
+    return counted.select(*keys, "tc", "pc", pct("pc", "tc").alias("conv"), "net")
 
 
 def booking_months(order_lines: DataFrame) -> DataFrame:
@@ -69,15 +67,17 @@ def booking_months(order_lines: DataFrame) -> DataFrame:
     A period has no year, so it is taken as the first month of that name from the visit on. A month
     that cannot be told is ``Unknown``.
     """
-    visits = visit_rollup(order_lines, ["order_ts"], period_name=first_filled("period_name"))
-    months = named(
-        booked_month=f"coalesce({booked_month('period_name', 'order_ts')}, 'Unknown')",
-        order_month=f"coalesce({year_month('order_ts')}, 'Unknown')",
-        months_late=months_until("period_name", "order_ts"),
+    visits = visit_rollup(order_lines, ["order_ts"], measures=[first_filled("period_name")])
+    months = [
+        F.coalesce(booked_month("period_name", "order_ts"), F.lit("Unknown")).alias("booked_month"),
+        F.coalesce(year_month("order_ts"), F.lit("Unknown")).alias("order_month"),
+        months_until("period_name", "order_ts").alias("months_late"),
+    ]
+    return visits.groupBy(*months).agg(
+        F.count("*").alias("tc"), F.count_if("productive").alias("pc"), total("net").alias("net")
     )
-    return visits.groupBy(*months).agg(*named(**CALLS))
 
 
 def national_net(lines: DataFrame) -> DataFrame:
     """One row with the value of all visits, taken from the lines without a shuffle by visit."""
-    return lines.where("visit_id IS NOT NULL").agg(*named(national_net="sum(net)"))
+    return lines.where(F.col("visit_id").isNotNull()).agg(F.sum("net").alias("national_net"))

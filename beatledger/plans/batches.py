@@ -2,10 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
 from beatledger.operators.relational import lookup
 from beatledger.sinks.store import Change
 
@@ -24,9 +23,9 @@ def mark_applied(change: Change, rows: DataFrame) -> None:
     change.extend(APPLIED_FILES, rows.select("src_file").distinct())
 
 
-def months_of(rows: DataFrame, month: str) -> set[str]:
+def months_of(rows: DataFrame, month: Column | str) -> set[str]:
     """The values of a month expression among the rows; the calendar bounds their number."""
-    return set(rows.agg(*named(months=f"collect_set({month})")).first().months)
+    return set(rows.agg(F.collect_set(month).alias("months")).first().months)
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class OrderNumbers:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "OrderNumbers":
-        return cls(*rows.selectExpr("min(visit_id)", "max(visit_id)").first())
+        return cls(*rows.select(F.min("visit_id"), F.max("visit_id")).first())
 
     def within(self, stored: DataFrame) -> DataFrame:
         return stored.where(F.col("visit_id").between(self.lowest, self.highest))

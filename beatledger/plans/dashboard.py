@@ -1,221 +1,222 @@
 """The layout of the JSON document that the dashboard loads: its keys, nesting and row order."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import literal, named, position_in
+from beatledger.functions.measures import total
 from beatledger.operators.retention import SEGMENTS
 from beatledger.sinks.json_document import Array, Members, document_values, nest
 
+Sections = Mapping[str, DataFrame]
+Pieces = Iterator[Array | Members]
 
-@dataclass(frozen=True)
-class _Figures:
-    """Single figures of a section, placed in the object at ``path``."""
 
-    path: str
-    section: str
-    fields: str
+def _record(rows: DataFrame, *left_out: str, **renamed: str) -> Column:
+    """A row as an object: first the columns that are given another key, and then the rest."""
+    keyed = [F.col(column).alias(key) for key, column in renamed.items()]
+    return F.struct(*keyed, *(c for c in rows.columns if c not in (*left_out, *renamed.values())))
 
-    def piece(self, rows: DataFrame) -> Members:
-        return Members(self.path, rows, self.fields)
 
-
-@dataclass(frozen=True)
-class _Rows:
-    """A section's rows as the array at ``path``, ordered by a number and then by a text.
-
-    With ``per``, the rows of each group form one element and ``value`` is an aggregate.
-    """
-
-    path: str
-    section: str
-    value: str
-    number: str = "rank_no"
-    text: str = "''"
-    where: str | None = None
-    per: Sequence[str] = ()
-
-    def piece(self, rows: DataFrame) -> Array:
-        if self.where:
-            rows = rows.where(self.where)
-        if not self.per:
-            return Array(self.path, rows, self.value, self.number, self.text)
-        grouped = rows.groupBy(*self.per).agg(*named(element=self.value))
-        return Array(self.path, grouped, "element", self.number, self.text)
-
-
-def _total(label: str, key: str) -> str:
-    return f"max(IF(breakdown = 'total' AND label = '{label}', n, NULL)) AS {key}"
-
-
-def _counts(path: str, section: str, breakdown: str, key: str = "name") -> _Rows:
-    where = f"breakdown = '{breakdown}'"
-    return _Rows(path, section, f"struct(label AS {key}, n)", "-n", "label", where)
-
-
-def _overview(month: str, label: str) -> list[_Figures | _Rows]:
-    kpis = f"{literal(label)} AS quarter, * EXCEPT (line_count), line_count AS lines"
-    monthly = (
-        "struct(period_name AS month, tc, pc, conv, net, users_present AS users,"
-        " present_days AS days, vpd, spd)"
-    )
-    arc = "struct(period_name AS month, roster_rows AS roster, active_rows AS active, tc, pc, conv)"
-    return [
-        _Figures("kpis", "headline_kpis", kpis),
-        _Rows("monthly", "monthly_trend", monthly, month),
-        _Rows("arc", "headcount_arc", arc, month),
-    ]
-
-
-def _people() -> list[_Figures | _Rows]:
-    totals = ", ".join(_total(label, label) for label in ("active", "inactive", "field"))
-    joiner = "struct(join_month AS month, n)"
-    user = (
-        "struct(rep AS user, zone_name AS zone, rep_level AS level, present_days AS days,"
-        " * EXCEPT (rep, zone_name, rep_level, present_days))"
-    )
-    return [
-        _counts("people.by_designation", "roster_breakdown", "designation"),
-        _counts("people.by_level", "roster_breakdown", "level"),
-        _counts("people.by_region", "roster_breakdown", "region"),
-        _Figures("people", "roster_breakdown", totals),
-        _Rows("people.joiners", "joiners_by_month", joiner, "0", "join_month"),
-        _Figures("people", "idle_reps", "coalesce(max(idle_total), 0) AS idle"),
-        _Rows("people.idle_names", "idle_reps", "rep"),
-        _Rows("users", "rep_scorecard", user, "-net", "rep"),
-    ]
-
-
-def _no_sale() -> list[_Figures | _Rows]:
-    category = "struct(reason_cat AS name, n)"
-    reason = "struct(reason AS name, n, reason_cat AS cat)"
-    zone = "struct(zone_name AS zone, n, tc, pct)"
-    kind = "struct(outlet_type AS type, tc, pc, conv, net, avg_order AS avg)"
-    top = f"struct(zone_name AS zone, {nest('rank_no', 'struct(reason AS name, n)')} AS top)"
-    zones = ("zone_rank", "zone_name")
-    return [
-        _Figures("nosale", "no_sale_by_category", "coalesce(sum(n), 0) AS total"),
-        _Rows("nosale.by_category", "no_sale_by_category", category, "-n", "reason_cat"),
-        _Rows("nosale.by_reason", "no_sale_reasons", reason),
-        _Rows("nosale.by_zone", "no_sale_by_zone", zone, "-tc", "zone_name"),
-        _Rows("nosale.by_type", "outlet_type_conversion", kind, "-tc", "outlet_type"),
-        _Rows("nosale.reason_by_zone", "top_reasons_by_zone", top, "zone_rank", per=zones),
-    ]
-
-
-def _outlets() -> list[_Figures | _Rows]:
-    totals = f"{_total('all', 'total')}, {_total('untagged', 'untagged')}"
-    zone = "struct(zone_name AS zone, * EXCEPT (zone_name))"
-    kind = "struct(outlet_type AS type, * EXCEPT (outlet_type))"
-    return [
-        _Figures("outlets", "outlet_mix", totals),
-        _counts("outlets.by_type", "outlet_mix", "type", key="type"),
-        _counts("outlets.by_zone", "outlet_mix", "zone", key="zone"),
-        _counts("outlets.channels", "outlet_mix", "channel"),
-        _Rows("outlets.zone_coverage", "zone_coverage", zone, "-outlets", "zone_name"),
-        _Rows("outlets.type_coverage", "type_coverage", kind, "-outlets", "outlet_type"),
-        _Figures("outlets", "zero_sale_beats", "*"),
-    ]
-
-
-def _category() -> list[_Figures | _Rows]:
-    zone = "struct(zone_name AS zone, net, outlets)"
-    cells = nest("zone_rank", "struct(zone_name AS zone, net, share_pct AS share, outlets)")
-    line = f"struct(category AS cat, cat_net AS total, cat_outlets AS outlets, {cells} AS cells)"
-    lines = ("cat_rank", "category", "cat_net", "cat_outlets")
-    gap = "struct(category AS cat, zone_name AS zone, * EXCEPT (category, zone_name, rank_no))"
-    product = "struct(product AS name, category AS cat, net, qty, outlets, line_count AS lines)"
-    type_cells = nest("type_rank", "struct(outlet_type AS type, net)")
-    by_type = f"struct(category AS cat, {type_cells} AS cells)"
-    grid, types = "category_by_outlet_type", ("type_rank", "outlet_type")
-    return [
-        _Rows("category.zones", "zone_totals", "zone_name", "zone_rank"),
-        _Rows("category.zone_totals", "zone_totals", zone, "zone_rank"),
-        _Rows("category.matrix", "ranked_matrix", line, "cat_rank", per=lines),
-        _Rows("category.whitespace", "category_whitespace", gap),
-        _Rows("category.top_products", "product_rankings", product, where="list_name = 'top'"),
-        _Rows("category.tail_products", "product_rankings", product, where="list_name = 'tail'"),
-        _Rows(
-            "category.all_products", "product_rankings", product, where="list_name = 'catalogue'"
-        ),
-        _Rows("category.divisions", "division_sales", "struct(division AS name, net)"),
-        _Rows("category.cat_by_type", grid, by_type, "cat_rank", per=("cat_rank", "category")),
-        _Rows("category.types", grid, "outlet_type", "type_rank", per=types),
-        _Figures("category", "catalogue_health", "*"),
-    ]
-
-
-def _quality(summary_present: bool) -> list[_Figures | _Rows]:
-    flag = ", true AS channel_check" if summary_present else ""
-    gaps = f"* EXCEPT (mt_outlets), mt_outlets AS no_mt{flag}"
-    return [_Figures("quality", "data_quality", gaps)]
-
-
-def _assortment(month: str) -> list[_Figures | _Rows]:
-    monthly = "assortment_by_month"
-    span = (
-        "max(IF(is_partial, period_name, NULL)) AS partial_month,"
-        f" min_by(period_name, {month}) AS first_month,"
-        " max(IF(is_last_complete, period_name, NULL)) AS last_month"
-    )
-    totals = "struct(period_name AS month, upc, skus, reps, skus_per_rep, upc_per_rep)"
-    sku = "struct(product AS name, total_upc AS total, * EXCEPT (product, total_upc, rank_no))"
-    move = "struct(product AS name, first_upc AS first, last_upc AS last, delta)"
-    team = (
-        "struct(manager AS name, reps, tc, pc, conv, net, present_days AS days, outlets, skus, vpd,"
-        " spd, avg_order)"
-    )
-    mapping = ", ".join(f"coalesce(max({n}), 0) AS {n}" for n in ("mapped_reps", "unmapped_reps"))
-    return [
-        _Rows("assortment.months", monthly, "period_name", month),
-        _Rows("assortment.full_months", monthly, "period_name", month, where="NOT is_partial"),
-        _Figures("assortment", monthly, span),
-        _Rows("assortment.totals", monthly, totals, month),
-        _Rows("assortment.skus", "listed_skus", sku),
-        _Figures("assortment", "sku_concentration", "* EXCEPT (total_upc)"),
-        _Rows("assortment.reps", "rep_assortment", "struct(*)", "-upc", "rep"),
-        _Rows("assortment.gaining", "sku_movers", move, where="direction = 'gaining'"),
-        _Rows("assortment.fading", "sku_movers", move, where="direction = 'fading'"),
-        _Rows("hierarchy.managers", "manager_scorecard", team, "-net", "manager"),
-        _Figures("hierarchy", "manager_scorecard", mapping),
-    ]
-
-
-def _distributors() -> list[_Figures | _Rows]:
-    row = "struct(distributor AS name, * EXCEPT (distributor, share_pct), share_pct AS share)"
-    summary = (
-        "distributors AS count, date_from AS `from`, date_to AS `to`,"
-        " * EXCEPT (distributors, date_from, date_to)"
-    )
-    velocity = "struct(product AS name, net, units, outlets, distributors AS dists, per_outlet)"
-    return [
-        _Rows("distributors.rows", "distributor_scorecard", row, "-net", "distributor"),
-        _Figures("distributors", "distributor_summary", summary),
-        _Figures("distributors.repeat", "repeat_purchase", "* EXCEPT (shops), shops AS total"),
-        _Rows("distributors.beat_rows", "beat_performance", "struct(* EXCEPT (rank_no))"),
-        _Rows("distributors.velocity", "sku_velocity", velocity),
-    ]
-
-
-def _retention() -> list[_Figures | _Rows]:
-    summary = (
-        "* EXCEPT (band_active, band_risk),"
-        " struct(band_active AS active, band_risk AS risk) AS bands"
-    )
-    segment = "struct(* EXCEPT (avg_net), avg_net AS avg)"
-    call = (
-        "struct(shop, rep, distributor AS dist, beat, seg, days_since AS days, visits, net, skus,"
-        " last_label AS last)"
-    )
-    rep = "struct(rep, outlets, active, at_risk AS risk, churned, lapsed_pct, lapsed_net)"
-    return [
-        _Figures("rfm", "rfm_summary", summary),
-        _Rows("rfm.segments", "rfm_segments", segment, position_in("seg", SEGMENTS)),
-        _Rows("rfm.rows", "lapsed_worklist", call),
-        _Rows("rfm.by_rep", "rfm_by_rep", rep, "-lapsed_net", "rep"),
+def _totals(breakdowns: DataFrame, **labels: str) -> DataFrame:
+    """One row with the count of each labelled total, under its key."""
+    counts = [
+        F.max(F.when(F.col("label") == label, F.col("n"))).alias(key)
+        for key, label in labels.items()
     ]
+    return breakdowns.where(F.col("breakdown") == "total").agg(*counts)
+
+
+def _counts(path: str, breakdowns: DataFrame, breakdown: str, key: str = "name") -> Array:
+    rows = breakdowns.where(F.col("breakdown") == breakdown)
+    return Array(path, rows, F.struct(F.col("label").alias(key), "n"), -F.col("n"), "label")
+
+
+def _overview(sections: Sections, month: Column, label: str) -> Pieces:
+    if rows := sections.get("headline_kpis"):
+        kpis = rows.select(F.lit(label).alias("quarter"), "*", F.col("line_count").alias("lines"))
+        yield Members("kpis", kpis.drop("line_count"))
+    if rows := sections.get("monthly_trend"):
+        rows = rows.withColumnsRenamed({"users_present": "users", "present_days": "days"})
+        yield Array("monthly", rows, _record(rows, month="period_name"), month)
+    if rows := sections.get("headcount_arc"):
+        rows = rows.withColumnsRenamed({"roster_rows": "roster", "active_rows": "active"})
+        yield Array("arc", rows, _record(rows, month="period_name"), month)
+
+
+def _people(sections: Sections) -> Pieces:
+    if rows := sections.get("roster_breakdown"):
+        yield _counts("people.by_designation", rows, "designation")
+        yield _counts("people.by_level", rows, "level")
+        yield _counts("people.by_region", rows, "region")
+        yield Members("people", _totals(rows, active="active", inactive="inactive", field="field"))
+    if rows := sections.get("joiners_by_month"):
+        yield Array("people.joiners", rows, _record(rows, month="join_month"), text="join_month")
+    if rows := sections.get("idle_reps"):
+        yield Members("people", rows.agg(F.coalesce(F.max("idle_total"), F.lit(0)).alias("idle")))
+        yield Array("people.idle_names", rows, "rep", F.col("rank_no"))
+    if rows := sections.get("rep_scorecard"):
+        user = _record(rows, user="rep", zone="zone_name", level="rep_level", days="present_days")
+        yield Array("users", rows, user, -F.col("net"), "rep")
+
+
+def _no_sale(sections: Sections) -> Pieces:
+    if rows := sections.get("no_sale_by_category"):
+        category = F.struct(F.col("reason_cat").alias("name"), "n")
+        yield Members("nosale", rows.agg(total("n").alias("total")))
+        yield Array("nosale.by_category", rows, category, -F.col("n"), "reason_cat")
+    if rows := sections.get("no_sale_reasons"):
+        reason = F.struct(F.col("reason").alias("name"), "n", F.col("reason_cat").alias("cat"))
+        yield Array("nosale.by_reason", rows, reason, F.col("rank_no"))
+    if rows := sections.get("no_sale_by_zone"):
+        zone = _record(rows, zone="zone_name")
+        yield Array("nosale.by_zone", rows, zone, -F.col("tc"), "zone_name")
+    if rows := sections.get("outlet_type_conversion"):
+        rows = rows.withColumnRenamed("avg_order", "avg")
+        kind = _record(rows, type="outlet_type")
+        yield Array("nosale.by_type", rows, kind, -F.col("tc"), "outlet_type")
+    if rows := sections.get("top_reasons_by_zone"):
+        reasons = nest("rank_no", F.struct(F.col("reason").alias("name"), "n"))
+        zones = rows.groupBy("zone_rank", "zone_name").agg(reasons.alias("top"))
+        zone = F.struct(F.col("zone_name").alias("zone"), "top")
+        yield Array("nosale.reason_by_zone", zones, zone, F.col("zone_rank"))
+
+
+def _outlets(sections: Sections) -> Pieces:
+    if rows := sections.get("outlet_mix"):
+        yield Members("outlets", _totals(rows, total="all", untagged="untagged"))
+        yield _counts("outlets.by_type", rows, "type", key="type")
+        yield _counts("outlets.by_zone", rows, "zone", key="zone")
+        yield _counts("outlets.channels", rows, "channel")
+    if rows := sections.get("zone_coverage"):
+        zone = _record(rows, zone="zone_name")
+        yield Array("outlets.zone_coverage", rows, zone, -F.col("outlets"), "zone_name")
+    if rows := sections.get("type_coverage"):
+        kind = _record(rows, type="outlet_type")
+        yield Array("outlets.type_coverage", rows, kind, -F.col("outlets"), "outlet_type")
+    if rows := sections.get("zero_sale_beats"):
+        yield Members("outlets", rows)
+
+
+def _category(sections: Sections) -> Pieces:
+    if zones := sections.get("zone_totals"):
+        zone = _record(zones, "zone_rank", zone="zone_name")
+        yield Array("category.zones", zones, "zone_name", F.col("zone_rank"))
+        yield Array("category.zone_totals", zones, zone, F.col("zone_rank"))
+    if zones and (rows := sections.get("category_tail_rollup")):
+        cell = F.struct(
+            F.col("zone_name").alias("zone"), "net", F.col("share_pct").alias("share"), "outlets"
+        )
+        lines = (
+            rows.join(zones.select("zone_name", "zone_rank"), "zone_name")
+            .groupBy("cat_rank", "category", "cat_net", "cat_outlets")
+            .agg(nest("zone_rank", cell).alias("cells"))
+        )
+        line = _record(lines, "cat_rank", cat="category", total="cat_net", outlets="cat_outlets")
+        yield Array("category.matrix", lines, line, F.col("cat_rank"))
+    if rows := sections.get("category_whitespace"):
+        gap = _record(rows, "rank_no", cat="category", zone="zone_name")
+        yield Array("category.whitespace", rows, gap, F.col("rank_no"))
+    if rows := sections.get("product_rankings"):
+        rows = rows.withColumnRenamed("line_count", "lines")
+        product = _record(rows, "list_name", "rank_no", name="product", cat="category")
+        for key, list_name in (("top", "top"), ("tail", "tail"), ("all", "catalogue")):
+            listed = rows.where(F.col("list_name") == list_name)
+            yield Array(f"category.{key}_products", listed, product, F.col("rank_no"))
+    if rows := sections.get("division_sales"):
+        division = _record(rows, "rank_no", name="division")
+        yield Array("category.divisions", rows, division, F.col("rank_no"))
+    if rows := sections.get("category_by_outlet_type"):
+        cells = nest("type_rank", F.struct(F.col("outlet_type").alias("type"), "net"))
+        lines = rows.groupBy("cat_rank", "category").agg(cells.alias("cells"))
+        line = _record(lines, "cat_rank", cat="category")
+        yield Array("category.cat_by_type", lines, line, F.col("cat_rank"))
+        types = rows.select("type_rank", "outlet_type").distinct()
+        yield Array("category.types", types, "outlet_type", F.col("type_rank"))
+    if rows := sections.get("catalogue_health"):
+        yield Members("category", rows)
+
+
+def _quality(sections: Sections, summary_present: bool) -> Pieces:
+    if rows := sections.get("data_quality"):
+        gaps = rows.withColumn("no_mt", F.col("mt_outlets")).drop("mt_outlets")
+        if summary_present:
+            gaps = gaps.withColumn("channel_check", F.lit(True))
+        yield Members("quality", gaps)
+
+
+def _assortment(sections: Sections, month: Column) -> Pieces:
+    if rows := sections.get("assortment_by_month"):
+        complete = rows.where(~F.col("is_partial"))
+        span = rows.agg(
+            F.max(F.when(F.col("is_partial"), F.col("period_name"))).alias("partial_month"),
+            F.min_by("period_name", month).alias("first_month"),
+            F.max(F.when(F.col("is_last_complete"), F.col("period_name"))).alias("last_month"),
+        )
+        totals = _record(rows, "is_partial", "is_last_complete", month="period_name")
+        yield Array("assortment.months", rows, "period_name", month)
+        yield Array("assortment.full_months", complete, "period_name", month)
+        yield Members("assortment", span)
+        yield Array("assortment.totals", rows, totals, month)
+    if rows := sections.get("sku_distribution"):
+        rows = rows.withColumnRenamed("category", "cat")
+        sku = _record(rows, "rank_no", "sku_count", name="product", total="total_upc")
+        yield Array("assortment.skus", rows, sku, F.col("rank_no"))
+    if rows := sections.get("sku_concentration"):
+        yield Members("assortment", rows.drop("total_upc"))
+    if rows := sections.get("rep_assortment"):
+        yield Array("assortment.reps", rows, _record(rows), -F.col("upc"), "rep")
+    if rows := sections.get("sku_movers"):
+        move = _record(
+            rows, "direction", "rank_no", name="product", first="first_upc", last="last_upc"
+        )
+        for direction in ("gaining", "fading"):
+            moves = rows.where(F.col("direction") == direction)
+            yield Array(f"assortment.{direction}", moves, move, F.col("rank_no"))
+    if rows := sections.get("manager_scorecard"):
+        rows = rows.withColumnRenamed("present_days", "days")
+        counts = ("mapped_reps", "unmapped_reps")
+        team = _record(rows, *counts, name="manager")
+        mapping = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counts]
+        yield Array("hierarchy.managers", rows, team, -F.col("net"), "manager")
+        yield Members("hierarchy", rows.agg(*mapping))
+
+
+def _distributors(sections: Sections) -> Pieces:
+    if rows := sections.get("distributor_scorecard"):
+        rows = rows.withColumn("share", F.col("share_pct"))
+        row = _record(rows, "share_pct", name="distributor")
+        yield Array("distributors.rows", rows, row, -F.col("net"), "distributor")
+    if rows := sections.get("distributor_summary"):
+        keys = {"count": "distributors", "from": "date_from", "to": "date_to"}
+        summary = rows.select(_record(rows, **keys).alias("summary"))
+        yield Members("distributors", summary.select("summary.*"))
+    if rows := sections.get("repeat_purchase"):
+        yield Members("distributors.repeat", rows.withColumn("total", F.col("shops")).drop("shops"))
+    if rows := sections.get("beat_performance"):
+        yield Array("distributors.beat_rows", rows, _record(rows, "rank_no"), F.col("rank_no"))
+    if rows := sections.get("sku_velocity"):
+        rows = rows.withColumnRenamed("distributors", "dists")
+        velocity = _record(rows, "rank_no", name="product")
+        yield Array("distributors.velocity", rows, velocity, F.col("rank_no"))
+
+
+def _retention(sections: Sections) -> Pieces:
+    if rows := sections.get("rfm_summary"):
+        bands = F.struct(F.col("band_active").alias("active"), F.col("band_risk").alias("risk"))
+        yield Members("rfm", rows.withColumn("bands", bands).drop("band_active", "band_risk"))
+    if rows := sections.get("rfm_segments"):
+        rows = rows.withColumnRenamed("avg_net", "avg")
+        place = F.array_position(F.lit(list(SEGMENTS)), F.col("seg"))
+        yield Array("rfm.segments", rows, _record(rows), place)
+    if rows := sections.get("lapsed_worklist"):
+        keys = {"distributor": "dist", "days_since": "days", "last_label": "last"}
+        rows = rows.withColumnsRenamed(keys)
+        yield Array("rfm.rows", rows, _record(rows, "rank_no"), F.col("rank_no"))
+    if rows := sections.get("rfm_by_rep"):
+        rows = rows.withColumnRenamed("at_risk", "risk")
+        yield Array("rfm.by_rep", rows, _record(rows), -F.col("lapsed_net"), "rep")
 
 
 def dashboard_document(
@@ -229,24 +230,16 @@ def dashboard_document(
     ``label`` names the reporting window, and ``summary_present`` records that a channel summary was
     dropped with the exports.
     """
-    tables = dict(sections)
-    if {"category_tail_rollup", "zone_totals"} <= set(tables):
-        ranks = tables["zone_totals"].select("zone_name", "zone_rank")
-        tables["ranked_matrix"] = tables["category_tail_rollup"].join(ranks, "zone_name")
-    if "sku_distribution" in tables:
-        skus = tables["sku_distribution"].drop("sku_count")
-        tables["listed_skus"] = skus.withColumnRenamed("category", "cat")
-    month = position_in("period_name", months)
-    layout = [
-        *_overview(month, label),
-        *_people(),
-        *_no_sale(),
-        *_outlets(),
-        *_category(),
-        *_quality(summary_present),
-        *_assortment(month),
-        *_distributors(),
-        *_retention(),
+    month = F.array_position(F.lit(list(months)), F.col("period_name"))
+    pieces = [
+        *_overview(sections, month, label),
+        *_people(sections),
+        *_no_sale(sections),
+        *_outlets(sections),
+        *_category(sections),
+        *_quality(sections, summary_present),
+        *_assortment(sections, month),
+        *_distributors(sections),
+        *_retention(sections),
     ]
-    pieces = [entry.piece(tables[entry.section]) for entry in layout if entry.section in tables]
     return document_values(pieces)

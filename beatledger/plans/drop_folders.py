@@ -5,19 +5,19 @@ number of Spark jobs does not grow with the number of folders.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS, name_of, reporting_months
-from beatledger.functions.expressions import named
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.operators.coverage import zero_sale_beats
 from beatledger.operators.overview import headline_kpis
-from beatledger.operators.relational import align, as_doubles, in_months, lookup, stack
+from beatledger.operators.relational import align, as_doubles, lookup
 from beatledger.operators.visits import visit_rollup
 from beatledger.parallel import concurrently
-from beatledger.plans.landing import FAULT, stage_chosen_blocks
+from beatledger.plans.landing import export_fault, stage_chosen_blocks
 from beatledger.plans.report import Report, refresh_report
 from beatledger.sinks.store import Store
 from beatledger.sources import cleaning, drops, layouts
@@ -33,7 +33,6 @@ FOLDER_FIGURES = (
 )
 
 _BY = ("folder",)
-_SUMMARIES = f"kind = '{layouts.PERFORMANCE.name}' AND needed AND layout = 'summary'"
 
 
 def _raw(blocks: DataFrame, kind: layouts.ExportKind) -> DataFrame:
@@ -41,16 +40,18 @@ def _raw(blocks: DataFrame, kind: layouts.ExportKind) -> DataFrame:
 
 
 def _lines(blocks: DataFrame, months: Sequence[str]) -> DataFrame:
-    return in_months(cleaning.load_order_lines(_raw(blocks, layouts.ORDERS), _BY), months)
+    return cleaning.load_order_lines(_raw(blocks, layouts.ORDERS), _BY).where(
+        F.col("period_name").isin(*months)
+    )
 
 
 def rejected_folders(files: DataFrame, blocks: DataFrame) -> DataFrame:
     """The folders that lack a required file, sheet or header, each with every ``reason``."""
     return (
         drops.check_export_headers(files, blocks)
-        .where("verdict != 'ok'")
+        .where(F.col("verdict") != "ok")
         .groupBy(*_BY)
-        .agg(*named(reason=f"array_join(sort_array(collect_list({FAULT})), '; ')"))
+        .agg(F.array_join(F.sort_array(F.collect_list(export_fault())), "; ").alias("reason"))
     )
 
 
@@ -61,11 +62,18 @@ def folder_figures(blocks: DataFrame, months: Sequence[str] = REPORTING_MONTHS)
         cleaning.load_roster(_raw(blocks, layouts.STAFF), _BY),
         cleaning.load_outlets(_raw(blocks, layouts.OUTLET_MASTER), _BY),
         cleaning.load_beats(_raw(blocks, layouts.ROUTE_MASTER), _BY),
-        in_months(cleaning.load_productivity(_raw(blocks, layouts.FIELD_DAYS), _BY), months),
+        cleaning.load_productivity(_raw(blocks, layouts.FIELD_DAYS), _BY).where(
+            F.col("period_name").isin(*months)
+        ),
         _BY,
     )
     coverage = cleaning.load_beat_coverage(_raw(blocks, layouts.ROUTE_SALES), _BY)
-    folders = blocks.groupBy(*_BY).agg(*named(summary_present=f"count_if({_SUMMARIES}) > 0"))
+    is_summary = (
+        (F.col("kind") == layouts.PERFORMANCE.name)
+        & F.col("needed")
+        & (F.col("layout") == "summary")
+    )
+    folders = blocks.groupBy(*_BY).agg((F.count_if(is_summary) > 0).alias("summary_present"))
     figures = align(_BY, folders, kpis, zero_sale_beats(coverage, _BY))
     return figures.select(*_BY, *FOLDER_FIGURES, "summary_present").fillna(0)
 
@@ -90,14 +98,17 @@ def refresh_drop_folders(
 
 def folder_outcomes(store: Store) -> DataFrame:
     """Every folder of a refresh and whether it was ``accepted``; a rejected one has no figures."""
-    return stack(
-        store.read(REJECTED).selectExpr(*_BY, "false AS accepted"),
-        store.read(ACCEPTED).selectExpr("*", "true AS accepted"),
+    return (
+        store.read(REJECTED)
+        .select(*_BY, F.lit(False).alias("accepted"))
+        .unionByName(
+            store.read(ACCEPTED).withColumn("accepted", F.lit(True)), allowMissingColumns=True
+        )
     )
 
 
 def _raw_tables(blocks: DataFrame, months: Sequence[str]) -> dict[str, DataFrame]:
-    optional = blocks.where(f"kind = '{layouts.PERFORMANCE.name}'")
+    optional = blocks.where(F.col("kind") == layouts.PERFORMANCE.name)
     names = list(dict.fromkeys(map(name_of, months)))
     return {
         **{kind.layout.table: _raw(blocks, kind) for kind in layouts.REQUIRED_KINDS},
@@ -133,10 +144,10 @@ def landed_rows(store: Store) -> DataFrame:
 
     def listed(name: str) -> DataFrame:
         rows = store.read(name)
-        cells = f"array({', '.join(rows.drop(*_BY, *ROW_ORDER).columns)}) AS cells"
-        return rows.selectExpr(*_BY, f"'{name}' AS table_name", *ROW_ORDER, cells)
+        cells = F.array(*rows.drop(*_BY, *ROW_ORDER).columns).alias("cells")
+        return rows.select(*_BY, F.lit(name).alias("table_name"), *ROW_ORDER, cells)
 
-    return stack(*map(listed, layouts.RAW_TABLES))
+    return reduce(DataFrame.unionByName, map(listed, layouts.RAW_TABLES))
 
 
 def refresh_from_files(

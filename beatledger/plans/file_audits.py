@@ -1,14 +1,16 @@
 """Hold dropped files against one another: summaries against orders, and versions of a master."""
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS
-from beatledger.functions.expressions import first_match, literals, named
 from beatledger.operators.products import channel_category_sales, product_lines
 from beatledger.operators.quality import NET_TOLERANCE
-from beatledger.operators.relational import align, in_months, lookup, stack
+from beatledger.operators.relational import align, lookup
 from beatledger.plans.landing import stage_chosen_blocks
 from beatledger.sources import cleaning, drops, layouts
 from beatledger.workspace import staged
@@ -25,19 +27,24 @@ def _sales_faults(blocks: DataFrame, folders: DataFrame) -> DataFrame:
     """The ``problem`` of each of these folders whose sales cannot be worked out in full."""
     per_file = (
         drops.file_faults(
-            blocks.where(f"kind = '{kind.name}'"), [kind.layout.headers[name] for name in columns]
+            blocks.where(F.col("kind") == kind.name),
+            [kind.layout.headers[name] for name in columns],
         )
         for kind, columns in _SALES_COLUMNS
     )
-    kinds = literals(kind.name for kind, _ in _SALES_COLUMNS)
-    faults = "sort_array(collect_list(concat(kind, ': ', fault)))"
+    kinds = [kind.name for kind, _ in _SALES_COLUMNS]
+    faults = F.sort_array(F.collect_list(F.concat("kind", F.lit(": "), "fault")))
     return (
-        stack(*per_file, folders.selectExpr("folder", f"explode(array({kinds})) AS kind"))
+        reduce(DataFrame.unionByName, per_file)
+        .unionByName(
+            folders.select("folder", F.explode(F.lit(kinds)).alias("kind")),
+            allowMissingColumns=True,
+        )
         .groupBy("folder", "kind")
-        .agg(*named(fault="IF(count(file_path) = 0, 'no_file', min(fault))"))
-        .where("fault IS NOT NULL")
+        .agg(F.when(F.count("file_path") == 0, "no_file").otherwise(F.min("fault")).alias("fault"))
+        .where(F.col("fault").isNotNull())
         .groupBy("folder")
-        .agg(*named(problem=f"array_join({faults}, '; ')"))
+        .agg(F.array_join(faults, "; ").alias("problem"))
     )
 
 
@@ -45,8 +52,10 @@ def _folder_sales(blocks: DataFrame, months: Sequence[str]) -> DataFrame:
     by = ["folder"]
     lines = cleaning.load_order_lines(drops.raw_table(blocks, layouts.ORDERS, by), by)
     outlets = cleaning.load_outlets(drops.raw_table(blocks, layouts.OUTLET_MASTER, by), by)
-    sales = channel_category_sales(product_lines(in_months(lines, months)), outlets, by)
-    return sales.selectExpr(*by, "channel", "category", "net AS order_net")
+    sales = channel_category_sales(
+        product_lines(lines.where(F.col("period_name").isin(*months))), outlets, by
+    )
+    return sales.select(*by, "channel", "category", F.col("net").alias("order_net"))
 
 
 def reconcile_channel_summary(
@@ -68,40 +77,47 @@ def reconcile_channel_summary(
     candidates = files if summary_files is None else summary_files
     summaries = drops.blocks_of_kind(candidates, layouts.PERFORMANCE)
     summaries = staged(
-        summaries.where("problem IS NOT NULL OR (needed AND layout = 'summary')"), "summaries"
+        summaries.where(
+            F.col("problem").isNotNull() | F.col("needed") & (F.col("layout") == "summary")
+        ),
+        "summaries",
     )
     blocks = stage_chosen_blocks(files, [kind for kind, _ in _SALES_COLUMNS])
-    headed = stack(drops.summary_blocks(summaries), summaries.where("problem IS NOT NULL"))
+    headed = drops.summary_blocks(summaries).unionByName(
+        summaries.where(F.col("problem").isNotNull()), allowMissingColumns=True
+    )
     listed = drops.file_faults(headed, drops.SUMMARY_HEADERS.values())
     listed = lookup(listed, _sales_faults(blocks, listed.select("folder")), "folder")
     listed = staged(listed.drop("kind"), "summary_files")
-    sound = listed.where("fault IS NULL AND problem IS NULL").select("folder", "file_path")
+    sound = listed.where(F.col("fault").isNull() & F.col("problem").isNull()).select(
+        "folder", "file_path"
+    )
 
     cell = ["file_path", "channel", "category"]
     stated = (
         lookup(drops.channel_summaries(summaries), sound, *sound.columns, how="left_semi")
         .groupBy(*cell)
-        .agg(*named(summary_net="sum(net)", stated="bool_and(stated)"))
+        .agg(F.sum("net").alias("summary_net"), F.bool_and("stated").alias("stated"))
     )
     ordered = sound.join(_folder_sales(blocks, months), "folder").drop("folder")
-    verdict = first_match(
-        [
-            ("fault IS NOT NULL", "unusable_summary"),
-            ("problem IS NOT NULL", "unusable_orders"),
-            ("channel IS NULL", "empty"),
-            ("summary_net IS NULL", "not_in_summary"),
-            ("NOT stated", "junk_value"),
-            ("order_net IS NULL", "no_orders"),
-            (f"abs(summary_net - order_net) < {tolerance}", "ok"),
-        ],
-        otherwise="differs",
+    verdict = (
+        F.when(F.col("fault").isNotNull(), "unusable_summary")
+        .when(F.col("problem").isNotNull(), "unusable_orders")
+        .when(F.col("channel").isNull(), "empty")
+        .when(F.col("summary_net").isNull(), "not_in_summary")
+        .when(~F.col("stated"), "junk_value")
+        .when(F.col("order_net").isNull(), "no_orders")
+        .when(F.abs(F.col("summary_net") - F.col("order_net")) < Decimal(str(tolerance)), "ok")
+        .otherwise("differs")
     )
     return listed.join(align(cell, stated, ordered), "file_path", "left").select(
         "folder",
         *cell,
         "summary_net",
         "order_net",
-        *named(diff="summary_net - order_net", verdict=verdict, problem="coalesce(fault, problem)"),
+        (F.col("summary_net") - F.col("order_net")).alias("diff"),
+        verdict.alias("verdict"),
+        F.coalesce("fault", "problem").alias("problem"),
     )
 
 
@@ -112,34 +128,40 @@ def outlet_master_changes(files: DataFrame) -> DataFrame:
     cleaning. If either file cannot be used, the pair gets one row that says ``unusable``.
     """
     kind = layouts.OUTLET_MASTER
-    masters = drops.select_exports(files).where(f"kind = '{kind.name}'")
-    chosen = masters.where("chosen").selectExpr("folder", "file_path AS chosen_path")
+    masters = drops.select_exports(files).where(F.col("kind") == kind.name)
+    chosen = masters.where(F.col("chosen")).select(
+        "folder", F.col("file_path").alias("chosen_path")
+    )
     pair = ["file_path", "chosen_path"]
     # These are few, and written out so that Spark knows it and decodes no other file.
-    pairs = staged(masters.where("NOT chosen").join(chosen, "folder").select(*pair), "versions")
-    sides = pairs.selectExpr(*pair, "explode(array(file_path, chosen_path)) AS side")
-    compared = files.join(sides.selectExpr("side AS file_path"), "file_path", "left_semi")
+    pairs = staged(masters.where(~F.col("chosen")).join(chosen, "folder").select(*pair), "versions")
+    sides = pairs.select(*pair, F.explode(F.array("file_path", "chosen_path")).alias("side"))
+    compared = files.join(sides.select(F.col("side").alias("file_path")), "file_path", "left_semi")
     blocks = staged(drops.blocks_of_kind(compared, kind), "masters")
 
     faults = drops.file_faults(blocks, kind.layout.required.values())
-    faulty = faults.where("fault IS NOT NULL").selectExpr("file_path AS side")
+    faulty = faults.where(F.col("fault").isNotNull()).select(F.col("file_path").alias("side"))
     unusable = sides.join(faulty, "side", "left_semi").select(*pair).distinct()
     outlets = cleaning.load_outlets(drops.raw_table(blocks, kind, ["file_path"]), ["file_path"])
-    outlets = outlets.where("outlet_id IS NOT NULL").selectExpr(
-        "file_path AS side", "outlet_id", f"array({', '.join(_OUTLET_DETAILS)}) AS details"
+    outlets = outlets.where(F.col("outlet_id").isNotNull()).select(
+        F.col("file_path").alias("side"), "outlet_id", F.array(*_OUTLET_DETAILS).alias("details")
+    )
+    differing = F.filter(
+        F.lit(list(_OUTLET_DETAILS)), lambda name, i: F.col("ours")[i] != F.col("theirs")[i]
+    )
+    kinds = (
+        F.when(F.col("theirs").isNull(), "added")
+        .when(F.col("ours").isNull(), "removed")
+        .otherwise("changed")
     )
-    differing = f"filter(array({literals(_OUTLET_DETAILS)}), (name, i) -> ours[i] != theirs[i])"
-    kinds = first_match([("theirs IS NULL", "added"), ("ours IS NULL", "removed")], "changed")
     changes = (
         lookup(outlets, sides.join(unusable, pair, "left_anti"), "side", how="inner")
         .groupBy(*pair, "outlet_id")
         .agg(
-            *named(
-                ours="max(IF(side = file_path, details, NULL))",
-                theirs="max(IF(side = chosen_path, details, NULL))",
-            )
+            F.max(F.when(F.col("side") == F.col("file_path"), F.col("details"))).alias("ours"),
+            F.max(F.when(F.col("side") == F.col("chosen_path"), F.col("details"))).alias("theirs"),
         )
-        .where("ours IS DISTINCT FROM theirs")
-        .select(*pair, "outlet_id", *named(change_kind=kinds, changed_columns=differing))
+        .where(~F.col("ours").eqNullSafe(F.col("theirs")))
+        .select(*pair, "outlet_id", kinds.alias("change_kind"), differing.alias("changed_columns"))
     )
-    return changes.union(unusable.selectExpr(*pair, "''", "'unusable'", "array()"))
+    return changes.union(unusable.select(*pair, F.lit(""), F.lit("unusable"), F.array()))

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.errors import ChangedSettingError
 from beatledger.functions.calendar import REPORTING_MONTHS
-from beatledger.functions.expressions import named
 from beatledger.functions.ordering import ROW_ORDER, from_first_row
-from beatledger.operators.relational import in_months, stack
 from beatledger.operators.visits import conversion
 from beatledger.parallel import concurrently
 from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
@@ -22,7 +21,9 @@ FIGURES = "figures"
 
 def visit_parts(order_lines: DataFrame, by: str, months: Sequence[str]) -> DataFrame:
     """The lines and columns that go into stored visits whose figures are kept per ``by``."""
-    lines = in_months(order_lines, months).where("visit_id IS NOT NULL")
+    lines = order_lines.where(F.col("period_name").isin(*months)).where(
+        F.col("visit_id").isNotNull()
+    )
     return lines.select("visit_id", *ROW_ORDER, "period_name", by, "net")
 
 
@@ -30,7 +31,9 @@ def _folded(parts: DataFrame, by: str) -> DataFrame:
     """One row per visit. It keeps its first line's place, so it can be folded with later lines."""
     first_line = from_first_row(*ROW_ORDER, "period_name", by)
     return parts.groupBy("visit_id").agg(
-        *named(**first_line, net="CAST(sum(net) AS DECIMAL(28,4))", productive="sum(net) > 0")
+        *first_line,
+        F.sum("net").cast("decimal(28,4)").alias("net"),
+        (F.sum("net") > 0).alias("productive"),
     )
 
 
@@ -49,11 +52,13 @@ def add_to_visits(change: Change, parts: DataFrame, by: str, months: Sequence[st
         arrived = checkpointed(visits)
         candidates = OrderNumbers.of(arrived).within(change.read(VISITS))
         known = candidates.join(arrived, "visit_id", "left_semi")
-        touched = months_of(stack(arrived, known), "period_name")
-        visits = _folded(stack(change.read(VISITS, touched), arrived), by)
-    change.replace_months(VISITS, touched or (), visits, "period_name")
+        touched = months_of(arrived.unionByName(known, allowMissingColumns=True), "period_name")
+        visits = _folded(
+            change.read(VISITS, touched).unionByName(arrived, allowMissingColumns=True), by
+        )
+    change.replace_months(VISITS, touched or (), visits, F.col("period_name"))
     figures = conversion(change.read(VISITS, touched), "period_name", by)
-    change.replace_months(FIGURES, touched or (), figures, "period_name")
+    change.replace_months(FIGURES, touched or (), figures, F.col("period_name"))
 
 
 def apply_order_exports(

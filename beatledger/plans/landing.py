@@ -4,14 +4,13 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.errors import MissingColumnError, MissingInputError, OutputExistsError
 from beatledger.filesystem import Folder
 from beatledger.functions.calendar import MONTHS
-from beatledger.functions.expressions import literals, named
 from beatledger.functions.measures import total
-from beatledger.operators.relational import value_counts
 from beatledger.parallel import concurrently
 from beatledger.sinks.store import Store
 from beatledger.sources import drops, layouts, sheets
@@ -23,11 +22,12 @@ ROWS = "rows"
 UNREADABLE = "unreadable_files"
 FILE_COUNTS = "file_counts"
 
-# What is wrong with an export, from a row of ``check_export_headers``.
-FAULT = (
-    "concat(kind, ': ', verdict,"
-    " IF(size(missing_headers) > 0, concat(' (', array_join(missing_headers, ', '), ')'), ''))"
-)
+
+def export_fault() -> Column:
+    """What is wrong with an export, from a row of ``check_export_headers``."""
+    missing = F.concat(F.lit(" ("), F.array_join("missing_headers", ", "), F.lit(")"))
+    details = F.when(F.size("missing_headers") > 0, missing).otherwise("")
+    return F.concat("kind", F.lit(": "), "verdict", details)
 
 
 def _land(blocks: DataFrame, output: str, tables: Mapping[str, Callable]) -> Store:
@@ -52,8 +52,12 @@ def land_csv_files(files: DataFrame, output: str) -> Store:
 
 
 def _file_counts(blocks: DataFrame) -> DataFrame:
-    data_rows = total("size(filter(rows, row -> row.src_row > 1))", where="needed")
-    return blocks.groupBy("file_path").agg(*named(row_count=data_rows, problem="max(problem)"))
+    data_rows = total(
+        F.size(F.filter("rows", lambda row: row["src_row"] > 1)), where=F.col("needed")
+    )
+    return blocks.groupBy("file_path").agg(
+        data_rows.alias("row_count"), F.max("problem").alias("problem")
+    )
 
 
 def land_order_workbooks(files: DataFrame, output: str) -> Store:
@@ -73,7 +77,9 @@ def stage_chosen_blocks(
 
 
 def _require_exports(files: DataFrame, blocks: DataFrame, folder: str) -> None:
-    checks = drops.check_export_headers(files, blocks).select("verdict", *named(fault=FAULT))
+    checks = drops.check_export_headers(files, blocks).select(
+        "verdict", export_fault().alias("fault")
+    )
     verdicts = checks.collect()
     faults = [row for row in verdicts if row.verdict != "ok"]
     if not verdicts:
@@ -86,8 +92,8 @@ def _require_exports(files: DataFrame, blocks: DataFrame, folder: str) -> None:
 
 def _headers_found(blocks: DataFrame, known: Iterable[str]) -> set[str]:
     """Those of the known headers that at least one of the files has."""
-    found = blocks.where("needed").selectExpr(
-        f"explode(array_intersect(header, array({literals(known)}))) AS header"
+    found = blocks.where(F.col("needed")).select(
+        F.explode(F.array_intersect("header", F.lit(list(known)))).alias("header")
     )
     return {row.header for row in found.distinct().collect()}
 
@@ -100,15 +106,17 @@ def _present_columns(raw: DataFrame, layout: layouts.Layout, blocks: DataFrame)
 def _required_tables(blocks: DataFrame) -> dict[str, DataFrame]:
     return {
         kind.layout.table: _present_columns(
-            drops.raw_table(blocks, kind), kind.layout, blocks.where(f"kind = '{kind.name}'")
+            drops.raw_table(blocks, kind), kind.layout, blocks.where(F.col("kind") == kind.name)
         )
         for kind in layouts.REQUIRED_KINDS
     }
 
 
 def _optional_tables(blocks: DataFrame) -> dict[str, DataFrame]:
-    blocks = blocks.where(f"kind = '{layouts.PERFORMANCE.name}'")
-    dropped = dict(value_counts(drops.classify_exports(blocks), "layout").collect())
+    blocks = blocks.where(F.col("kind") == layouts.PERFORMANCE.name)
+    dropped = dict(
+        drops.classify_exports(blocks).groupBy("layout").agg(F.count("*").alias("n")).collect()
+    )
     if unusable := dropped.get("unreadable", 0) + dropped.get("unknown", 0):
         log.warning(
             "ignoring %d product exports that are unreadable or of no known layout", unusable
@@ -120,7 +128,9 @@ def _optional_tables(blocks: DataFrame) -> dict[str, DataFrame]:
         tables[layouts.UPC_PIVOT] = drops.raw_pivot(pivots, [m for m in MONTHS if m in found])
     if "sku" in dropped:
         tables[layouts.VISIT_LINES.table] = _present_columns(
-            drops.raw_visit_lines(blocks), layouts.VISIT_LINES, blocks.where("layout = 'sku'")
+            drops.raw_visit_lines(blocks),
+            layouts.VISIT_LINES,
+            blocks.where(F.col("layout") == "sku"),
         )
     if "summary" in dropped:
         tables[layouts.CHANNEL_SUMMARY] = drops.channel_summaries(blocks)

@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import MONTHS
-from beatledger.functions.expressions import literals, named
-from beatledger.operators.relational import lookup, stack
+from beatledger.operators.relational import lookup
 from beatledger.parallel import concurrently
 from beatledger.plans.batches import OrderNumbers, mark_applied, months_of, unapplied
 from beatledger.sinks.store import Change, Store
@@ -14,27 +14,38 @@ from beatledger.workspace import staged
 
 LINES = "order_lines"
 
-_MONTH = f"IF(period_name IN ({literals(MONTHS)}), period_name, 'Other')"
 _COPY = ("visit_id", "src_file")
 
 
+def _filing_month() -> Column:
+    """The month that a line is stored under. Periods that name none share one folder."""
+    return F.when(F.col("period_name").isin(*MONTHS), F.col("period_name")).otherwise("Other")
+
+
 def _superseded(change: Change, arrived: DataFrame) -> DataFrame:
     """The copies of visits, stored or newly ``arrived``, that a later file replaces.
 
     These are few, and written out so that Spark knows it: it can then drop their lines without
     shuffling the others.
     """
-    copies = arrived.where("visit_id IS NOT NULL").selectExpr(*_COPY, "string(NULL) AS stored_in")
+    copies = arrived.where(F.col("visit_id").isNotNull()).select(
+        *_COPY, F.lit(None).cast("string").alias("stored_in")
+    )
     if LINES in change:
         stored = OrderNumbers.of(arrived).within(change.read(LINES))
         pulled_again = lookup(stored, copies.select("visit_id"), "visit_id", how="left_semi")
-        copies = stack(copies, pulled_again.select(*_COPY, *named(stored_in=_MONTH)).distinct())
+        copies = copies.unionByName(
+            pulled_again.select(*_COPY, _filing_month().alias("stored_in")).distinct(),
+            allowMissingColumns=True,
+        )
     contested = (
         copies.groupBy("visit_id")
-        .agg(*named(latest_file="max(src_file)", n="count(*)"))
-        .where("n > 1")
+        .agg(F.max("src_file").alias("latest_file"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    older = lookup(copies, contested, "visit_id", how="inner").where(
+        F.col("src_file") < F.col("latest_file")
     )
-    older = lookup(copies, contested, "visit_id", how="inner").where("src_file < latest_file")
     return staged(older.select(*_COPY, "stored_in"), "superseded")
 
 
@@ -43,9 +54,9 @@ def _upsert(change: Change, fresh: DataFrame, arrived: DataFrame) -> None:
     lines, rewritten = fresh, set()
     if LINES in change:
         rewritten = months_of(superseded, "stored_in")
-        lines = stack(fresh, change.read(LINES, rewritten))
+        lines = fresh.unionByName(change.read(LINES, rewritten), allowMissingColumns=True)
     kept = lookup(lines, superseded.select(*_COPY), *_COPY, how="left_anti")
-    change.replace_months(LINES, rewritten, kept, _MONTH)
+    change.replace_months(LINES, rewritten, kept, _filing_month())
 
 
 def merge_order_exports(store: Store, order_lines: DataFrame) -> None:

@@ -6,15 +6,15 @@ so readers see the earlier report or the new one and never a mixture.
 
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.errors import InvalidReportError, MissingInputError
 from beatledger.functions.calendar import REPORTING_MONTHS, window_label
-from beatledger.functions.expressions import literals, named
 from beatledger.operators.managers import with_managers
-from beatledger.operators.relational import as_doubles, spine, stack
+from beatledger.operators.relational import as_doubles, spine
 from beatledger.operators.retention import MONTHLY_BANDS, Bands
 from beatledger.parallel import concurrently
 from beatledger.plans.dashboard import dashboard_document
@@ -62,7 +62,7 @@ class Report:
 
     def document(self) -> DataFrame:
         """The document as one JSON value per row, with its ``path`` and ``position`` there."""
-        return self.store.read(DOCUMENT_VALUES).where("json IS NOT NULL").drop("fragment")
+        return self.store.read(DOCUMENT_VALUES).where(F.col("json").isNotNull()).drop("fragment")
 
 
 def _sections(state: Store | Change) -> dict[str, DataFrame]:
@@ -71,35 +71,40 @@ def _sections(state: Store | Change) -> dict[str, DataFrame]:
 
 def _measured(name: str, rows: DataFrame) -> DataFrame:
     """Each row of a section as its net value and whether one of its measures is not finite."""
-    measures = [f"array({column})" for column, kind in rows.dtypes if kind == "double"]
-    measures += [column for column, kind in rows.dtypes if kind == "array<double>"]
-    broken = [f"exists({values}, v -> isnan(v) OR abs(v) = double('inf'))" for values in measures]
-    return rows.selectExpr(
-        f"'{name}' AS section_name",
-        f"try_cast({'net' if 'net' in rows.columns else 'NULL'} AS DECIMAL(28,4)) AS net",
-        f"({' OR '.join(broken) or 'false'}) IS TRUE AS broken",
+    measures = [F.array(column) for column, kind in rows.dtypes if kind == "double"]
+    measures += [F.col(column) for column, kind in rows.dtypes if kind == "array<double>"]
+    broken = F.lit(False)
+    if measures:
+        values = F.flatten(F.array_compact(F.array(*measures)))
+        broken = F.exists(values, lambda value: F.isnan(value) | (F.abs(value) == float("inf")))
+    net = F.col("net") if "net" in rows.columns else F.lit(None)
+    return rows.select(
+        F.lit(name).alias("section_name"),
+        net.try_cast("decimal(28,4)").alias("net"),
+        F.coalesce(broken, F.lit(False)).alias("broken"),
     )
 
 
 def _write_contents(change: Change, sections: Mapping[str, DataFrame]) -> None:
     """List the sections as they were written, and stop if one holds NaN or an infinity."""
     blocks = change.notes["blocks"]
-    block_of = f"map_from_arrays(array({literals(blocks)}), array({literals(blocks.values())}))"
+    block_of = F.map_from_arrays(F.lit(list(blocks)), F.lit(list(blocks.values())))
     measured = [_measured(name, rows) for name, rows in sections.items()]
     contents = (
-        stack(*measured, spine(change.spark, "section_name", sections))
+        reduce(DataFrame.unionByName, measured)
+        .unionByName(spine(change.spark, "section_name", sections), allowMissingColumns=True)
         .groupBy("section_name")
         .agg(
-            *named(
-                block_name=f"{block_of}[section_name]",
-                row_count="count(broken)",
-                net_total="double(sum(net))",
-                finite="count_if(broken) = 0",
-            )
+            block_of[F.col("section_name")].alias("block_name"),
+            F.count("broken").alias("row_count"),
+            F.sum("net").cast("double").alias("net_total"),
+            (F.count_if("broken") == 0).alias("finite"),
         )
     )
     change.replace(CONTENTS, contents)
-    broken = sorted(row.section_name for row in change.read(CONTENTS).where("NOT finite").collect())
+    broken = sorted(
+        row.section_name for row in change.read(CONTENTS).where(~F.col("finite")).collect()
+    )
     if broken:
         raise InvalidReportError(f"NaN or infinite measures in sections: {', '.join(broken)}")
 
@@ -200,7 +205,7 @@ def enrich_report(
     tables = Tables.read(spark, source, report.store.notes["months"], reuse=True, bands=bands)
     figures = CoreFigures(
         rep_scorecard=lambda: report.section("rep_scorecard"),
-        national=lambda: report.section("headline_kpis").selectExpr("net AS national_net"),
+        national=lambda: report.section("headline_kpis").select(F.col("net").alias("national_net")),
         product_categories=lambda: None,
     )
     blocks = _enriched({}, tables, figures)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.operators import (
     assortment,
@@ -128,7 +129,7 @@ def optional_blocks(tables: Tables, core: CoreFigures) -> dict[str, dict[str, Bu
         blocks["pivot"] = _pivot_sections(tables, core)
     if has_rows(layouts.VISIT_LINES.table):
         blocks["lines"] = _line_sections(tables, core)
-        if not tables.repeated_visit_lines.where("visit_date IS NOT NULL").isEmpty():
+        if not tables.repeated_visit_lines.where(F.col("visit_date").isNotNull()).isEmpty():
             blocks["rfm"] = _retention_sections(tables, core)
     return blocks
 

@@ -13,7 +13,6 @@ from beatledger.functions.calendar import (
     reporting_months,
 )
 from beatledger.operators import categories, managers, overview, people, products, retention
-from beatledger.operators.relational import in_months
 from beatledger.operators.visits import national_net, visit_rollup
 from beatledger.sources import cleaning, layouts
 from beatledger.sources.landed import LandedExports
@@ -89,13 +88,13 @@ class Tables:
         raw = self.raw[layouts.ORDER_LINES.table]
         lines = cleaning.load_order_lines(raw, date_formats=self.date_formats)
         if have_years(self.months):
-            return lines.withColumn("period_name", F.expr(booked_month("period_name", "order_ts")))
+            return lines.withColumn("period_name", booked_month("period_name", "order_ts"))
         return lines
 
     @_table()
     def lines(self) -> DataFrame:
         """Order lines of the reporting months."""
-        return in_months(self.order_lines, self.months)
+        return self.order_lines.where(F.col("period_name").isin(*self.months))
 
     @_table()
     def sold(self) -> DataFrame:
@@ -109,7 +108,7 @@ class Tables:
     @_table()
     def outlet_lines(self) -> DataFrame:
         """``lines`` for analyses of what outlets and zones bought; condensed if reused."""
-        return self.condensed_lines.where("src_file IS NULL") if self._reuse else self.lines
+        return self.condensed_lines.where(F.col("src_file").isNull()) if self._reuse else self.lines
 
     @_table()
     def sold_to_outlets(self) -> DataFrame:
@@ -119,7 +118,7 @@ class Tables:
     def sold_overall(self) -> DataFrame:
         """``sold`` for analyses that ignore outlets, visits and zones; condensed if reused."""
         if self._reuse:
-            return products.product_lines(self.condensed_lines.where("src_file IS NOT NULL"))
+            return products.product_lines(self.condensed_lines.where(F.col("src_file").isNotNull()))
         return self.sold
 
     @_table(shared=True)
@@ -161,7 +160,7 @@ class Tables:
     @_table()
     def productivity(self) -> DataFrame:
         """Productivity rows of the reporting months."""
-        return in_months(self.all_productivity, self.months)
+        return self.all_productivity.where(F.col("period_name").isin(*self.months))
 
     @property
     def has_user_status(self) -> bool:
@@ -227,7 +226,7 @@ class Tables:
     @_table()
     def zone_sales(self) -> DataFrame:
         if self._reuse:
-            return self.sales_cube.where("category IS NULL")
+            return self.sales_cube.where(F.col("category").isNull())
         return categories.zone_sales(self.lines)
 
     @_table(shared=True)

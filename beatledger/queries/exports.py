@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.operators.relational import as_doubles, attach
@@ -84,8 +85,8 @@ def refresh_from_files(
     report, landed = drop_folders.refresh_from_files(
         _files(spark, source), output, months, date_formats=date_formats
     )
-    folders = landed.read(drop_folders.ACCEPTED).selectExpr("count(*) AS folders")
-    return attach(report.contents(), folders).where("folders > 0")
+    folders = landed.read(drop_folders.ACCEPTED).select(F.count("*").alias("folders"))
+    return attach(report.contents(), folders).where(F.col("folders") > 0)
 
 
 def reconcile_channel_summary(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries about the outlet base and the routes that cover it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.operators import coverage, identity
 from beatledger.operators.relational import as_doubles
@@ -15,7 +16,9 @@ def outlet_mix(spark: SparkSession, source: str) -> DataFrame:
 def outlet_activity(spark: SparkSession, source: str) -> DataFrame:
     """Every master outlet with an id, flagged as visited and as having ordered."""
     t = Tables.read(spark, source)
-    return coverage.outlet_activity(t.outlets.where("outlet_id IS NOT NULL"), t.visits("outlet_id"))
+    return coverage.outlet_activity(
+        t.outlets.where(F.col("outlet_id").isNotNull()), t.visits("outlet_id")
+    )
 
 
 def zone_coverage(spark: SparkSession, source: str) -> DataFrame:

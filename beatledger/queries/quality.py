@@ -1,11 +1,13 @@
 """Queries that measure gaps in the exports and check them against one another."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.functions.calendar import MONTHS
 from beatledger.functions.cells import parse_day_first, parse_number, parse_time
 from beatledger.operators import audits, quality
-from beatledger.operators.relational import as_doubles, stack
+from beatledger.operators.relational import as_doubles
 from beatledger.plans.intake_checks import warn_of_overlap
 from beatledger.plans.tables import Tables
 from beatledger.sources import layouts
@@ -76,7 +78,7 @@ def junk_cells(spark: SparkSession, source: str) -> DataFrame:
         if months := [name for name in map(layouts.pivot_column, MONTHS) if name in pivot.columns]:
             parsers = dict.fromkeys(months, parse_number)
             counts.append(audits.junk_cells(pivot, layouts.UPC_PIVOT, parsers))
-    return stack(*counts)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def overlap_inflation(spark: SparkSession, source: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Queries that publish the report, and that search, filter and export its tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.operators import retention, views
-from beatledger.operators.relational import as_doubles, stack
+from beatledger.operators.relational import as_doubles
 from beatledger.plans import report
 from beatledger.plans.sections import build_sections
 from beatledger.plans.tables import Tables
@@ -50,7 +52,9 @@ def enrich_saved_report(spark: SparkSession, source: str, output: str | None = N
     report.refresh_report(spark, source, output, only=("headline_kpis", "rep_scorecard"))
     reps = report.enrich_report(spark, source, output).section("rep_scorecard")
     if "manager" not in reps.columns:
-        reps = reps.selectExpr("*", "string(NULL) AS manager", "bigint(NULL) AS skus")
+        reps = reps.select(
+            "*", F.lit(None).cast("string").alias("manager"), F.lit(None).cast("long").alias("skus")
+        )
     return reps.select("rep", "zone_name", "tc", "pc", "net", "manager", "skus")
 
 
@@ -74,10 +78,10 @@ def shared_filters(
     """The rows of six report tables that remain under one set of shared filters."""
     sections = build_sections(spark, Tables.read(spark, source), _ROW_LABELS)
     labelled = (
-        rows.selectExpr(f"'{name}' AS section_name", f"{_ROW_LABELS[name]} AS row_label")
+        rows.select(F.lit(name).alias("section_name"), F.col(_ROW_LABELS[name]).alias("row_label"))
         for name, rows in views.shared_filters(sections, filters).items()
     )
-    return stack(*labelled)
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def export_worklist_csv(

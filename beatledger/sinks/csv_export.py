@@ -1,6 +1,7 @@
 """Report tables as CSV that a spreadsheet opens correctly."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatledger.sinks.store import Store
@@ -17,12 +18,12 @@ _DIALECT = {
 }
 
 
-def _plain(column: str, kind: str) -> str:
+def _plain(value: Column, kind: str) -> Column:
     """A column as it should land in a cell: numbers in full, without exponent or padding zeros."""
     if kind != "double":
-        return f"`{column}`"
-    digits = f"format_number(CAST(`{column}` AS DECIMAL(38,10)), '0.##########')"
-    return f"IF(abs(`{column}`) < 1e27, {digits}, string(`{column}`))"
+        return value
+    digits = F.call_function("format_number", value.cast("decimal(38,10)"), F.lit("0.##########"))
+    return F.when(F.abs(value) < 1e27, digits).otherwise(value.cast("string"))
 
 
 def export_csv(rows: DataFrame, folder: str, *order: Column | str) -> str:
@@ -32,12 +33,12 @@ def export_csv(rows: DataFrame, folder: str, *order: Column | str) -> str:
     which a spreadsheet knows that it is UTF-8.
     """
     cells = [
-        f"{_plain(column, kind)} AS `{BYTE_ORDER_MARK if place == 0 else ''}{column}`"
+        _plain(rows[column], kind).alias(BYTE_ORDER_MARK + column if place == 0 else column)
         for place, (column, kind) in enumerate(rows.dtypes)
     ]
     store = Store(rows.sparkSession, folder)
     with store.change() as change:
-        writer = rows.orderBy(*order).selectExpr(*cells).write.options(**_DIALECT)
+        writer = rows.orderBy(*order).select(*cells).write.options(**_DIALECT)
         writer.csv(change.replace_file(EXPORT))
     return store.file(EXPORT)
 

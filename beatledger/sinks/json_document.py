@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.filesystem import Folder
-from beatledger.functions.expressions import literals, named
-from beatledger.operators.relational import rank_all, stack
+from beatledger.operators.relational import rank_all
 from beatledger.parallel import concurrently
 from beatledger.workspace import checkpointed
 
@@ -25,20 +24,17 @@ PART_RECORDS = 200_000
 # Spark plans a query again after each stage, so several small unions beat one wide one.
 _PIECES_PER_PLAN = 8
 
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
-def _as_json(container: str) -> str:
-    """The JSON text of an array or a struct. Nulls are written."""
-    return f"to_json({container}, map('ignoreNullFields', 'false'))"
 
-
-def _inside(text: str) -> str:
+def _inside(text: Column | str) -> Column:
     """JSON text without its outer brackets."""
-    return rf"regexp_extract({text}, r'(?s)\A.(.*).\z', 1)"
+    return F.regexp_extract(text, r"(?s)\A.(.*).\z", 1)
 
 
-def nest(order: str, value: str) -> str:
+def nest(order: str, value: Column) -> Column:
     """An aggregate that gathers a group of bounded size into an array, in the given order."""
-    return f"sort_array(collect_list(struct({order}, {value} AS value))).value"
+    return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
 
 
 @dataclass(frozen=True)
@@ -47,31 +43,32 @@ class Array:
 
     path: str
     rows: DataFrame
-    value: str
-    number: str = "0"
-    text: str = "''"
+    value: Column | str
+    number: Column | int = 0
+    text: str | None = None
 
     def fragments(self, piece: int) -> DataFrame:
-        return self.rows.selectExpr(
-            f"{piece} AS piece",
-            f"double({self.number}) AS number",
-            f"{self.text} AS text",
-            f"{_inside(_as_json(f'array({self.value})'))} AS json",
+        return self.rows.select(
+            F.lit(piece).alias("piece"),
+            F.lit(self.number).cast("double").alias("number"),
+            (F.col(self.text) if self.text else F.lit("")).alias("text"),
+            _inside(F.to_json(F.array(self.value), _WITH_NULLS)).alias("json"),
         )
 
 
 @dataclass(frozen=True)
 class Members:
-    """Members of the object at a dotted ``path``: ``fields`` of, or aggregated to, a single row."""
+    """Members of the object at a dotted ``path``: the columns of a single row."""
 
     path: str
     rows: DataFrame
-    fields: str
 
     def fragments(self, piece: int) -> DataFrame:
-        json_text = _as_json(f"struct({self.fields})")
-        return self.rows.selectExpr(
-            f"{piece} AS piece", "0D AS number", "'' AS text", f"{json_text} AS json"
+        return self.rows.select(
+            F.lit(piece).alias("piece"),
+            F.lit(0.0).alias("number"),
+            F.lit("").alias("text"),
+            F.to_json(F.struct("*"), _WITH_NULLS).alias("json"),
         )
 
 
@@ -98,8 +95,8 @@ def document_values(pieces: Sequence[Array | Members]) -> DataFrame:
     listed together.
     """
     spark = pieces[0].rows.sparkSession
-    marks = spark.range(0, 1, 1, 1).selectExpr(
-        f"posexplode(array({literals(_punctuation(pieces))})) AS (piece, mark)"
+    marks = spark.range(0, 1, 1, 1).select(
+        F.posexplode(F.lit(list(_punctuation(pieces)))).alias("piece", "mark")
     )
 
     def serialise(start: int) -> DataFrame:
@@ -109,28 +106,31 @@ def document_values(pieces: Sequence[Array | Members]) -> DataFrame:
     plans = range(0, len(pieces), _PIECES_PER_PLAN)
     records = concurrently(spark, (partial(serialise, start) for start in plans))
     # Punctuation has no number and so sorts before the records of its piece.
-    placed = rank_all(stack(*records, marks), "piece", "number", "text", "json", name="place")
+    rows = reduce(DataFrame.union, records).unionByName(marks, allowMissingColumns=True)
+    placed = rank_all(rows, "piece", "number", "text", "json", name="place")
     # One row per piece.
-    starts = F.broadcast(placed.groupBy("piece").agg(*named(start="min(place)")))
-    paths = literals(piece.path for piece in pieces)
-    arrays = ", ".join(str(isinstance(piece, Array)) for piece in pieces)
-    in_array = f"get(array({arrays}), piece)"
-    element = "IF(place > start + 1, concat(',', json), json)"
+    starts = F.broadcast(placed.groupBy("piece").agg(F.min("place").alias("start")))
+    paths = [piece.path for piece in pieces]
+    arrays = [isinstance(piece, Array) for piece in pieces]
+    in_array = F.get(F.lit(arrays), F.col("piece"))
+    element = F.when(F.col("place") > F.col("start") + 1, F.concat(F.lit(","), "json")).otherwise(
+        F.col("json")
+    )
     return placed.join(starts, "piece").select(
         "place",
-        *named(
-            path=f"get(array({paths}), piece)",
-            position=f"IF({in_array} AND mark IS NULL, place - start - 1, NULL)",
-            json=f"IF({in_array}, coalesce(json, '[]'), json)",
-            fragment=f"coalesce(mark, IF({in_array}, {element}, {_inside('json')}))",
-        ),
+        F.get(F.lit(paths), F.col("piece")).alias("path"),
+        F.when(
+            in_array & F.col("mark").isNull(), F.col("place") - F.col("start") - 1
+        ).alias("position"),
+        F.when(in_array, F.coalesce("json", F.lit("[]"))).otherwise(F.col("json")).alias("json"),
+        F.coalesce("mark", F.when(in_array, element).otherwise(_inside("json"))).alias("fragment"),
     )
 
 
 def write_document(values: DataFrame, path: str, part_records: int = PART_RECORDS) -> None:
     """Write ``document_values`` to a new folder, as parts whose names are in reading order."""
-    parts = values.groupBy(*named(part_no=f"(place - 1) div {part_records}")).agg(
-        *named(text=f"array_join({nest('place', 'fragment')}, '')")
+    parts = values.groupBy(F.floor((F.col("place") - 1) / part_records).alias("part_no")).agg(
+        F.array_join(nest("place", F.col("fragment")), "").alias("text")
     )
     parts.orderBy("part_no").select("text").write.option("maxRecordsPerFile", 1).text(path)
 

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatledger.errors import ConcurrentChangeError, MissingInputError
@@ -80,14 +80,14 @@ class Change(_View):
     def _new_path(self, name: str) -> str:
         return f"{_DATA}/{name}-{uuid.uuid4().hex}"
 
-    def append(self, table: str, rows: DataFrame, month: str | None = None) -> None:
-        """Add rows to a table, filed under the value of the SQL expression ``month`` if given."""
+    def append(self, table: str, rows: DataFrame, month: Column | None = None) -> None:
+        """Add rows to a table, filed under the value of ``month`` if given."""
         path = self._new_path(table)
         if month is None:
             rows.write.parquet(self.folder / path)
             written = {_WHOLE: path}
         else:
-            filed = rows.selectExpr("*", f"{month} AS {_MONTH}")
+            filed = rows.withColumn(_MONTH, month)
             filed.write.partitionBy(_MONTH).parquet(self.folder / path)
             names = [name for name in self.folder.names_in(path) if name.startswith(f"{_MONTH}=")]
             written = {name.partition("=")[2]: f"{path}/{name}" for name in names}
@@ -100,7 +100,7 @@ class Change(_View):
         self,
         table: str,
         rows: DataFrame,
-        month: str | None = None,
+        month: Column | None = None,
         fold: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Append a batch, and merge the latest folders whenever a counter of the batches carries.
@@ -125,13 +125,13 @@ class Change(_View):
                 paths[-due:] = [self._new_path(table)]
                 (fold(merged) if fold else merged).write.parquet(self.folder / paths[-1])
 
-    def replace(self, table: str, rows: DataFrame, month: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, month: Column | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._state["tables"].pop(table, None)
         self.append(table, rows, month)
 
     def replace_months(
-        self, table: str, months: Iterable[str], rows: DataFrame, month: str
+        self, table: str, months: Iterable[str], rows: DataFrame, month: Column
     ) -> None:
         """Put ``rows`` in place of the given months and leave the other months untouched."""
         if table in self:

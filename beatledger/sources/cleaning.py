@@ -7,8 +7,11 @@ joining dates, as ``parse_time`` takes them.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS, month_in_file_name
 from beatledger.functions.cells import (
@@ -22,7 +25,6 @@ from beatledger.functions.cells import (
     parse_time,
     unwrap_cell,
 )
-from beatledger.functions.expressions import literal, named
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.operators.relational import distinct_rows, fill_down, keep_first
 from beatledger.sources import layouts
@@ -37,10 +39,10 @@ def conform(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> D
     cells = [
         column
         if column in layouts.ID_COLUMNS
-        else f"string({column if column in raw.columns else 'NULL'}) AS {column}"
+        else (F.col(column) if column in raw.columns else F.lit(None)).cast("string").alias(column)
         for column in layout.headers
     ]
-    return raw.selectExpr(*by, *ROW_ORDER, *cells)
+    return raw.select(*by, *ROW_ORDER, *cells)
 
 
 def load_order_lines(
@@ -56,21 +58,19 @@ def load_order_lines(
         "visit_id",
         "outlet_id",
         "period_name",
-        *named(
-            order_ts=parse_time("order_date", date_formats),
-            rep=clean_text("rep"),
-            rep_level=clean_text("rep_level"),
-            zone_name=clean_text("zone_name", UNMAPPED),
-            region_name=clean_text("region_name"),
-            outlet_type=clean_text("outlet_type", UNTAGGED),
-            product=clean_text("product"),
-            category=clean_text("category"),
-            division=clean_text("division"),
-            qty=number_or_zero("qty"),
-            net=number_or_zero("net"),
-            reason_cat=clean_text("reason_cat"),
-            reason=clean_text("reason"),
-        ),
+        parse_time("order_date", date_formats).alias("order_ts"),
+        clean_text("rep").alias("rep"),
+        clean_text("rep_level").alias("rep_level"),
+        clean_text("zone_name", UNMAPPED).alias("zone_name"),
+        clean_text("region_name").alias("region_name"),
+        clean_text("outlet_type", UNTAGGED).alias("outlet_type"),
+        clean_text("product").alias("product"),
+        clean_text("category").alias("category"),
+        clean_text("division").alias("division"),
+        number_or_zero("qty").alias("qty"),
+        number_or_zero("net").alias("net"),
+        clean_text("reason_cat").alias("reason_cat"),
+        clean_text("reason").alias("reason"),
     )
 
 
@@ -80,20 +80,18 @@ def load_outlets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by,
         *ROW_ORDER,
         "outlet_id",
-        *named(
-            zone_name=clean_text("zone_name", UNMAPPED),
-            region_name=clean_text("region_name"),
-            territory=clean_text("territory"),
-            outlet_type=clean_text("outlet_type", UNTAGGED),
-            channel=clean_text("channel"),
-        ),
+        clean_text("zone_name", UNMAPPED).alias("zone_name"),
+        clean_text("region_name").alias("region_name"),
+        clean_text("territory").alias("territory"),
+        clean_text("outlet_type", UNTAGGED).alias("outlet_type"),
+        clean_text("channel").alias("channel"),
     )
 
 
 def unwrapped(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> DataFrame:
     """As ``conform``, for a CSV export: each cell without its ``="..."`` wrapper."""
-    cells = {column: unwrap_cell(column) for column in layout.headers}
-    return conform(raw, layout, by).select(*by, *ROW_ORDER, *named(**cells))
+    cells = [unwrap_cell(column).alias(column) for column in layout.headers]
+    return conform(raw, layout, by).select(*by, *ROW_ORDER, *cells)
 
 
 def load_roster(
@@ -103,15 +101,13 @@ def load_roster(
     return unwrapped(raw, layouts.ROSTER, by).select(
         *by,
         *ROW_ORDER,
-        *named(
-            rep=clean_text("rep"),
-            designation=clean_text("designation", UNASSIGNED),
-            rep_level=clean_text("rep_level", UNASSIGNED),
-            region_name=clean_text("region_name", UNMAPPED),
-            is_active=parse_flag("is_active"),
-            is_field=parse_flag("is_field"),
-            joined_ts=parse_time("joined_on", date_formats),
-        ),
+        clean_text("rep").alias("rep"),
+        clean_text("designation", UNASSIGNED).alias("designation"),
+        clean_text("rep_level", UNASSIGNED).alias("rep_level"),
+        clean_text("region_name", UNMAPPED).alias("region_name"),
+        parse_flag("is_active").alias("is_active"),
+        parse_flag("is_field").alias("is_field"),
+        parse_time("joined_on", date_formats).alias("joined_ts"),
     )
 
 
@@ -120,11 +116,9 @@ def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return unwrapped(raw, layouts.BEATS, by).select(
         *by,
         *ROW_ORDER,
-        *named(
-            beat=clean_text("beat"),
-            is_active=parse_flag("is_active"),
-            mapped_outlets=number_or_zero("mapped_outlets"),
-        ),
+        clean_text("beat").alias("beat"),
+        parse_flag("is_active").alias("is_active"),
+        number_or_zero("mapped_outlets").alias("mapped_outlets"),
     )
 
 
@@ -133,15 +127,13 @@ def load_productivity(raw: DataFrame, by: Sequence[str] = (), with_year: bool =
     return conform(raw, layouts.PRODUCTIVITY, by).select(
         *by,
         *ROW_ORDER,
-        *named(
-            period_name=month_in_file_name("src_file", with_year),
-            rep=clean_text("rep"),
-            zone_name=clean_text("zone_name"),
-            region_name=clean_text("region_name"),
-            position_name=clean_text("position_name", UNASSIGNED),
-        ),
+        month_in_file_name("src_file", with_year).alias("period_name"),
+        clean_text("rep").alias("rep"),
+        clean_text("zone_name").alias("zone_name"),
+        clean_text("region_name").alias("region_name"),
+        clean_text("position_name", UNASSIGNED).alias("position_name"),
         "user_status",
-        *named(**{column: number_or_zero(column) for column in PRODUCTIVITY_COUNTS}),
+        *[number_or_zero(column).alias(column) for column in PRODUCTIVITY_COUNTS],
     )
 
 
@@ -151,7 +143,8 @@ def load_beat_coverage(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by,
         *ROW_ORDER,
         "beat",
-        *named(zone_name=clean_text("zone_name"), net=number_or_zero("net")),
+        clean_text("zone_name").alias("zone_name"),
+        number_or_zero("net").alias("net"),
     )
 
 
@@ -164,23 +157,24 @@ def load_pivot(
     """
     keys, measures = layouts.PIVOT_KEYS, [layouts.pivot_column(month) for month in months]
     require_columns(raw, layouts.UPC_PIVOT, (*keys, *measures, *ROW_ORDER))
-    cells = raw.selectExpr(*by, *ROW_ORDER, *(f"string({c}) AS {c}" for c in (*keys, *measures)))
+    cells = raw.select(
+        *by, *ROW_ORDER, *(F.col(c).cast("string").alias(c) for c in (*keys, *measures))
+    )
     rows = fill_down(cells, keys).select(
         *by,
         *ROW_ORDER,
-        *named(
-            manager=clean_text("manager", UNASSIGNED),
-            rep_code=clean_text("rep_code"),
-            rep=clean_text("rep"),
-            product=clean_text("product"),
-            **{column: number_or_zero(column) for column in measures},
-        ),
+        clean_text("manager", UNASSIGNED).alias("manager"),
+        clean_text("rep_code").alias("rep_code"),
+        clean_text("rep").alias("rep"),
+        clean_text("product").alias("product"),
+        *[number_or_zero(column).alias(column) for column in measures],
     )
     return rows.select(
         *by,
         *ROW_ORDER,
         *keys,
-        *named(by_month=f"array({', '.join(measures)})", total=" + ".join(measures)),
+        F.array(*measures).alias("by_month"),
+        reduce(add, map(F.col, measures)).alias("total"),
     )
 
 
@@ -188,10 +182,10 @@ def load_upc(
     raw: DataFrame, months: Sequence[str] = REPORTING_MONTHS, by: Sequence[str] = ()
 ) -> DataFrame:
     """The pivot as a long table: one row per pivot row and month, zeros included."""
-    pairs = ", ".join(f"{literal(month)}, by_month[{i}]" for i, month in enumerate(months))
+    pairs = F.arrays_zip(F.lit(list(months)), "by_month")
     return (
         load_pivot(raw, months, by)
-        .selectExpr("*", f"stack({len(months)}, {pairs}) AS (period_name, upc)")
+        .select("*", F.inline(pairs).alias("period_name", "upc"))
         .select(*by, *ROW_ORDER, "period_name", *layouts.PIVOT_KEYS, "upc")
     )
 
@@ -201,16 +195,14 @@ def clean_visit_lines(raw: DataFrame) -> DataFrame:
     return raw.select(
         *ROW_ORDER,
         "visit_id",
-        *named(
-            visit_date=parse_day_first("visit_date"),
-            rep=clean_text("rep"),
-            distributor=clean_text("distributor", UNMAPPED),
-            beat=clean_text("beat"),
-            shop=clean_text("shop"),
-            product=clean_text("product"),
-            units=number_or_zero("units"),
-            net=number_or_zero("net"),
-        ),
+        parse_day_first("visit_date").alias("visit_date"),
+        clean_text("rep").alias("rep"),
+        clean_text("distributor", UNMAPPED).alias("distributor"),
+        clean_text("beat").alias("beat"),
+        clean_text("shop").alias("shop"),
+        clean_text("product").alias("product"),
+        number_or_zero("units").alias("units"),
+        number_or_zero("net").alias("net"),
     )
 
 

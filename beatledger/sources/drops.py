@@ -5,17 +5,19 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.errors import MissingInputError
 from beatledger.filesystem import Folder
 from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.cells import UNCATEGORISED, clean_text, number_or_zero, parse_number
-from beatledger.functions.expressions import first_match, literal, literals, named
-from beatledger.operators.relational import lookup, stack
+from beatledger.operators.relational import lookup
 from beatledger.sources import layouts
 from beatledger.sources.cleaning import load_order_lines, load_upc
 from beatledger.sources.sheets import (
@@ -27,9 +29,6 @@ from beatledger.sources.sheets import (
 )
 from beatledger.workspace import checkpointed, staged
 
-FILE_NAME = "substring_index(file_path, '/', -1)"
-FOLDER = f"left(file_path, length(file_path) - length({FILE_NAME}) - 1)"
-
 # The columns of the channel summary, each with its header.
 SUMMARY_HEADERS = {"channel": "Shop Channel", "category": "Category", "net": "Value"}
 
@@ -39,21 +38,29 @@ STACKED_ORDER_COLUMNS = (
 )
 
 
-def _named_like(pattern: str) -> str:
-    whole_name = ".*".join(map(re.escape, pattern.split("*")))
-    return f"{FILE_NAME} RLIKE " + literal(rf"(?s)\A{whole_name}\z")
+def _folder() -> Column:
+    """All of ``file_path`` before its last slash."""
+    name = F.substring_index("file_path", "/", -1)
+    return F.left("file_path", F.length("file_path") - F.length(name) - 1)
 
 
-KIND = first_match((_named_like(kind.pattern), kind.name) for kind in layouts.EXPORT_KINDS)
+def export_kind() -> Column:
+    """The first kind of export whose pattern matches the name in ``file_path``, or null."""
+    name, kinds = F.substring_index("file_path", "/", -1), []
+    for kind in layouts.EXPORT_KINDS:
+        whole_name = ".*".join(map(re.escape, kind.pattern.split("*")))
+        kinds.append(F.when(name.rlike(rf"(?s)\A{whole_name}\z"), kind.name))
+    return F.coalesce(*kinds)
 
 
-def _trimmed(cells: str) -> str:
-    return f"transform({cells}, cell -> {clean_text('cell')})"
+def _trimmed(cells: Column | str) -> Column:
+    return F.transform(cells, lambda cell: clean_text(cell))
 
 
-def _per_kind(values: dict[str, str], otherwise: str = "NULL") -> str:
-    branches = " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in values.items())
-    return f"CASE kind {branches} ELSE {otherwise} END"
+def _per_kind(values: dict[str, Column], otherwise: Column | None = None) -> Column:
+    for kind, value in values.items():
+        otherwise = F.when(F.col("kind") == kind, value).otherwise(otherwise)
+    return otherwise
 
 
 def _as_scanned(uri: str) -> str:
@@ -72,20 +79,22 @@ def scan_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     files = (
         spark.read.format("binaryFile")
         .load(root.path, pathGlobFilter="*.{xlsx,csv}", recursiveFileLookup=recursive)
-        .selectExpr(
-            "path AS file_path",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS dropped_at",
-            "content AS file_bytes",
+        .select(
+            F.col("path").alias("file_path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("dropped_at"),
+            F.col("content").alias("file_bytes"),
         )
     )
     listed = pa.table({"file_path": pa.array(map(_as_scanned, files.inputFiles()), pa.string())})
     empty = spark.createDataFrame(listed).join(files.select("file_path"), "file_path", "left_anti")
-    return stack(files, staged(empty, "empty_files").selectExpr("*", "X'' AS file_bytes"))
+    return files.unionByName(
+        staged(empty, "empty_files").withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True
+    )
 
 
-def _is_at(path: str) -> str:
+def _is_at(path: str) -> Column:
     """Whether a file's path is this one, or ends in it."""
-    return f"endswith(concat('/', file_path), {literal('/' + str(path).lstrip('/'))})"
+    return F.concat(F.lit("/"), "file_path").endswith("/" + str(path).lstrip("/"))
 
 
 def select_exports(files: DataFrame, preferred: Sequence[str] = ()) -> DataFrame:
@@ -94,16 +103,19 @@ def select_exports(files: DataFrame, preferred: Sequence[str] = ()) -> DataFrame
     Of a master's versions the first by name is chosen, unless ``preferred`` has the path or the
     name of another.
     """
-    kinds = files.select("file_path", *named(folder=FOLDER, kind=KIND))
+    kinds = files.select("file_path", _folder().alias("folder"), export_kind().alias("kind"))
     for path in preferred:
-        if kinds.where(f"kind IS NOT NULL AND {_is_at(path)}").isEmpty():
+        if kinds.where(F.col("kind").isNotNull() & _is_at(path)).isEmpty():
             raise MissingInputError(f"the preferred export {path} is not among the dropped files")
-    is_preferred = " OR ".join(map(_is_at, preferred)) or "false"
-    first_path = f"coalesce(min(IF({is_preferred}, file_path, NULL)), min(file_path))"
-    firsts = kinds.groupBy("folder", "kind").agg(*named(first_path=first_path))
-    stacked = literals(kind.name for kind in layouts.EXPORT_KINDS if kind.stacked)
-    chosen = f"kind IS NOT NULL AND (kind IN ({stacked}) OR file_path = first_path)"
-    return lookup(kinds, firsts, "folder", "kind").select(*kinds.columns, *named(chosen=chosen))
+    is_preferred = reduce(or_, map(_is_at, preferred), F.lit(False))
+    first_path = F.coalesce(F.min(F.when(is_preferred, F.col("file_path"))), F.min("file_path"))
+    firsts = kinds.groupBy("folder", "kind").agg(first_path.alias("first_path"))
+    stacked = [kind.name for kind in layouts.EXPORT_KINDS if kind.stacked]
+    chosen = (
+        F.col("kind").isNotNull()
+        & (F.col("kind").isin(stacked) | (F.col("file_path") == F.col("first_path")))
+    )
+    return lookup(kinds, firsts, "folder", "kind").select(*kinds.columns, chosen.alias("chosen"))
 
 
 def _describe(blocks: DataFrame) -> DataFrame:
@@ -112,25 +124,27 @@ def _describe(blocks: DataFrame) -> DataFrame:
     ``needed`` marks the one sheet that a kind is read from, and ``layout`` tells the product
     performance exports apart, which all share a name pattern.
     """
-    sheets = {k.name: f"sheet_name = {literal(k.sheet)}" for k in layouts.EXPORT_KINDS if k.sheet}
-    padded = {k.name: _trimmed("header") for k in layouts.EXPORT_KINDS if k.padded_headers}
-    top_cells = _trimmed("concat(header, subheader)")
-    markers = [
-        (f"array_contains({top_cells}, {literal(marker)})", layout)
-        for layout, marker in layouts.PERFORMANCE_MARKERS.items()
-    ]
-    layout = first_match([("problem IS NOT NULL", "unreadable"), *markers], otherwise="unknown")
-    return blocks.select("*", *named(folder=FOLDER, src_file=FILE_NAME, kind=KIND)).selectExpr(
-        "* EXCEPT (header)",
-        f"{_per_kind(padded, 'header')} AS header",
-        f"({_per_kind(sheets, 'sheet_no = 1')}) IS TRUE AS needed",
-        f"IF(kind = '{layouts.PERFORMANCE.name}', {layout}, NULL) AS layout",
+    kinds = layouts.EXPORT_KINDS
+    sheets = {kind.name: F.col("sheet_name") == kind.sheet for kind in kinds if kind.sheet}
+    padded = {kind.name: _trimmed("header") for kind in kinds if kind.padded_headers}
+    top_cells = _trimmed(F.concat("header", "subheader"))
+    layout = F.when(F.col("problem").isNotNull(), "unreadable")
+    for name, marker in layouts.PERFORMANCE_MARKERS.items():
+        layout = layout.when(F.array_contains(top_cells, marker), name)
+    is_performance = F.col("kind") == layouts.PERFORMANCE.name
+    return (
+        blocks.withColumn("folder", _folder())
+        .withColumn("src_file", F.substring_index("file_path", "/", -1))
+        .withColumn("kind", export_kind())
+        .withColumn("needed", F.coalesce(_per_kind(sheets, F.col("sheet_no") == 1), F.lit(False)))
+        .withColumn("layout", F.when(is_performance, layout.otherwise("unknown")))
+        .withColumn("header", _per_kind(padded, F.col("header")))
     )
 
 
 def blocks_of_kind(files: DataFrame, kind: layouts.ExportKind, with_rows: bool = True) -> DataFrame:
     """The described blocks of every workbook of one kind."""
-    return _describe(workbook_blocks(spread(files).where(f"{KIND} = '{kind.name}'"), with_rows))
+    return _describe(workbook_blocks(spread(files).where(export_kind() == kind.name), with_rows))
 
 
 def chosen_blocks(
@@ -144,11 +158,13 @@ def chosen_blocks(
     The files passed over are few, and written out so that Spark knows it and can drop them without
     shuffling the contents of the rest.
     """
-    names = literals(kind.name for kind in kinds)
-    passed_over = select_exports(files, preferred).where(f"kind IN ({names}) AND NOT chosen")
+    names = [kind.name for kind in kinds]
+    passed_over = select_exports(files, preferred).where(
+        F.col("kind").isin(names) & ~F.col("chosen")
+    )
     chosen = (
         spread(files)
-        .where(f"{KIND} IN ({names})")
+        .where(export_kind().isin(names))
         .join(staged(passed_over.select("file_path"), "passed_over"), "file_path", "left_anti")
     )
     return _describe(workbook_blocks(chosen, with_rows).unionByName(csv_blocks(chosen)))
@@ -156,7 +172,9 @@ def chosen_blocks(
 
 def classify_exports(blocks: DataFrame) -> DataFrame:
     """The layout of each product performance export, from the top of its first sheet."""
-    first_sheets = blocks.where("layout IS NOT NULL AND (needed OR problem IS NOT NULL)")
+    first_sheets = blocks.where(
+        F.col("layout").isNotNull() & (F.col("needed") | F.col("problem").isNotNull())
+    )
     return first_sheets.select("file_path", "layout").distinct()
 
 
@@ -167,66 +185,76 @@ def check_export_headers(files: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     required = _per_kind(
         {
-            kind.name: f"array({literals(sorted(kind.layout.required.values()))})"
+            kind.name: F.lit(sorted(kind.layout.required.values()))
             for kind in layouts.REQUIRED_KINDS
         }
     )
-    kinds = literals(kind.name for kind in layouts.REQUIRED_KINDS)
+    kinds = [kind.name for kind in layouts.REQUIRED_KINDS]
     per_file = (
-        blocks.where(f"kind IN ({kinds})")
+        blocks.where(F.col("kind").isin(kinds))
         .groupBy("folder", "kind", "file_path")
         .agg(
-            *named(
-                unreadable="count(problem) > 0",
-                has_sheet="bool_or(needed)",
-                found=f"max(IF(needed, array_intersect({required}, header), NULL))",
-            )
+            (F.count("problem") > 0).alias("unreadable"),
+            F.bool_or("needed").alias("has_sheet"),
+            F.max(F.when(F.col("needed"), F.array_intersect(required, "header"))).alias("found"),
         )
     )
-    folders = files.select(*named(folder=FOLDER)).distinct()
-    missing = f"array_except({required}, flatten(collect_set(found)))"
-    verdict = first_match(
-        [
-            ("count(file_path) = 0", "no_file"),
-            ("bool_or(unreadable)", "unreadable"),
-            ("NOT bool_and(has_sheet)", "no_sheet"),
-            (f"size({missing}) > 0", "no_column"),
-        ],
-        otherwise="ok",
+    folders = files.select(_folder().alias("folder")).distinct()
+    missing = F.array_except(required, F.flatten(F.collect_set("found")))
+    verdict = (
+        F.when(F.count("file_path") == 0, "no_file")
+        .when(F.bool_or("unreadable"), "unreadable")
+        .when(~F.bool_and("has_sheet"), "no_sheet")
+        .when(F.size(missing) > 0, "no_column")
+        .otherwise("ok")
     )
     return (
-        stack(per_file, folders.selectExpr("folder", f"explode(array({kinds})) AS kind"))
+        per_file.unionByName(
+            folders.select("folder", F.explode(F.lit(kinds)).alias("kind")),
+            allowMissingColumns=True,
+        )
         .groupBy("folder", "kind")
-        .agg(*named(n_files="count(file_path)", verdict=verdict, missing=missing))
-        .selectExpr(
-            "* EXCEPT (missing)", "IF(verdict = 'no_column', missing, array()) AS missing_headers"
+        .agg(
+            F.count("file_path").alias("n_files"),
+            verdict.alias("verdict"),
+            missing.alias("missing"),
+        )
+        .withColumn(
+            "missing_headers",
+            F.when(F.col("verdict") == "no_column", F.col("missing")).otherwise(F.array()),
         )
+        .drop("missing")
     )
 
 
 def file_faults(blocks: DataFrame, headers: Iterable[str]) -> DataFrame:
     """For each file by itself, the ``fault`` that keeps these columns from being read, or null."""
-    found = "coalesce(max(IF(needed, header, NULL)), array())"
-    missing = f"array_except(array({literals(sorted(headers))}), {found})"
-    fault = f"""CASE WHEN count(problem) > 0 THEN 'unreadable'
-        WHEN NOT bool_or(needed) THEN 'no_sheet'
-        WHEN size({missing}) > 0 THEN concat('no_column (', array_join({missing}, ', '), ')') END"""
-    return blocks.groupBy("folder", "kind", "file_path").agg(*named(fault=fault))
+    found = F.coalesce(F.max(F.when(F.col("needed"), F.col("header"))), F.array())
+    missing = F.array_except(F.lit(sorted(headers)), found)
+    fault = (
+        F.when(F.count("problem") > 0, "unreadable")
+        .when(~F.bool_or("needed"), "no_sheet")
+        .when(
+            F.size(missing) > 0,
+            F.concat(F.lit("no_column ("), F.array_join(missing, ", "), F.lit(")")),
+        )
+    )
+    return blocks.groupBy("folder", "kind", "file_path").agg(fault.alias("fault"))
 
 
 def _records(blocks: DataFrame, layout: layouts.Layout, keep: Sequence[str]) -> DataFrame:
     positions = {column: header_position(header) for column, header in layout.headers.items()}
-    return pick_columns(blocks.where("needed"), positions, [*keep, "src_file"])
+    return pick_columns(blocks.where(F.col("needed")), positions, [*keep, "src_file"])
 
 
 def raw_table(blocks: DataFrame, kind: layouts.ExportKind, keep: Sequence[str] = ()) -> DataFrame:
     """The uncleaned rows of a required export, stacked over files by header, not by position."""
-    return _records(blocks.where(f"kind = '{kind.name}'"), kind.layout, keep)
+    return _records(blocks.where(F.col("kind") == kind.name), kind.layout, keep)
 
 
 def raw_visit_lines(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The uncleaned rows of the product performance exports that list visit lines."""
-    return _records(blocks.where("layout = 'sku'"), layouts.VISIT_LINES, keep)
+    return _records(blocks.where(F.col("layout") == "sku"), layouts.VISIT_LINES, keep)
 
 
 def pivot_blocks(blocks: DataFrame) -> DataFrame:
@@ -234,17 +262,19 @@ def pivot_blocks(blocks: DataFrame) -> DataFrame:
 
     A month is written once over all of its measures, so it carries on to the right.
     """
-    month_above = "try_element_at(array_compact(slice(header, 1, i + 1)), -1)"
-    is_upc = f"i >= {len(layouts.PIVOT_KEYS)} AND cell = '{layouts.PIVOT_MEASURE}'"
-    return blocks.where("needed AND layout = 'upc'").selectExpr(
-        "* EXCEPT (header)",
-        f"transform(subheader, (cell, i) -> IF({is_upc}, {month_above}, NULL)) AS header",
-    )
+
+    def month_of(measure: Column, i: Column) -> Column:
+        month_above = F.try_element_at(F.array_compact(F.slice("header", 1, i + 1)), F.lit(-1))
+        is_upc = (i >= len(layouts.PIVOT_KEYS)) & (measure == layouts.PIVOT_MEASURE)
+        return F.when(is_upc, month_above)
+
+    pivots = blocks.where(F.col("needed") & (F.col("layout") == "upc"))
+    return pivots.withColumn("header", F.transform("subheader", month_of))
 
 
 def raw_pivot(pivots: DataFrame, months: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The uncleaned rows of ``pivot_blocks``, with one column per month."""
-    positions = {key: str(place) for place, key in enumerate(layouts.PIVOT_KEYS, 1)}
+    positions = {key: F.lit(place) for place, key in enumerate(layouts.PIVOT_KEYS, 1)}
     positions |= {layouts.pivot_column(month): header_position(month) for month in months}
     return pick_columns(pivots, positions, [*keep, "src_file"], header_rows=2)
 
@@ -257,13 +287,16 @@ def stack_order_workbooks(blocks: DataFrame) -> DataFrame:
 
 def unpivot_upc_workbooks(blocks: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
     """All pivot workbooks as one long table, each with the months that it has a column for."""
-    pivots = pivot_blocks(blocks).selectExpr(
-        "file_path AS src_file", "header", "rows", "array_compact(header) AS months"
+    pivots = pivot_blocks(blocks).select(
+        F.col("file_path").alias("src_file"),
+        "header",
+        "rows",
+        F.array_compact("header").alias("months"),
     )
     raw = checkpointed(raw_pivot(pivots, months, keep=["months"]))
     return (
         load_upc(raw, months, by=["months"])
-        .where("array_contains(months, period_name)")
+        .where(F.array_contains("months", F.col("period_name")))
         .drop("months")
         .withColumnRenamed("src_file", "file_path")
     )
@@ -271,11 +304,12 @@ def unpivot_upc_workbooks(blocks: DataFrame, months: Sequence[str] = REPORTING_M
 
 def summary_blocks(blocks: DataFrame) -> DataFrame:
     """The blocks of the channel summaries, with the trimmed ``header`` that may follow a title."""
-    titled = f"array_position({_trimmed('header')}, {literal(SUMMARY_HEADERS['channel'])}) = 0"
-    return blocks.where("needed AND layout = 'summary'").selectExpr(
-        "* EXCEPT (header)",
-        f"IF({titled}, 2, 1) AS header_row",
-        f"{_trimmed(f'IF({titled}, subheader, header)')} AS header",
+    titled = F.array_position(_trimmed("header"), SUMMARY_HEADERS["channel"]) == 0
+    header = F.when(titled, F.col("subheader")).otherwise(F.col("header"))
+    return (
+        blocks.where(F.col("needed") & (F.col("layout") == "summary"))
+        .withColumn("header_row", F.when(titled, 2).otherwise(1))
+        .withColumn("header", _trimmed(header))
     )
 
 
@@ -287,15 +321,13 @@ def channel_summaries(blocks: DataFrame) -> DataFrame:
     positions = {column: header_position(header) for column, header in SUMMARY_HEADERS.items()}
     return (
         pick_columns(summary_blocks(blocks), positions, ["folder", "file_path", "header_row"])
-        .where("src_row > header_row")
+        .where(F.col("src_row") > F.col("header_row"))
         .select(
             "folder",
             "file_path",
-            *named(
-                channel=clean_text("channel"),
-                category=clean_text("category", UNCATEGORISED),
-                net=number_or_zero("net"),
-                stated=f"{parse_number('net')} IS NOT NULL",
-            ),
+            clean_text("channel").alias("channel"),
+            clean_text("category", UNCATEGORISED).alias("category"),
+            number_or_zero("net").alias("net"),
+            parse_number("net").isNotNull().alias("stated"),
         )
     )

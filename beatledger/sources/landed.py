@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatledger.errors import MissingColumnError, MissingInputError
 from beatledger.filesystem import Folder
@@ -34,7 +33,7 @@ class LandedExports:
     def _open(self, table: str) -> DataFrame:
         if self._is_plain(table) or table not in self._store:
             return self._spark.read.parquet(self.path(table))
-        name = F.expr(with_folder("folder", "src_file"))
+        name = with_folder("folder", "src_file")
         return self._store.read(table).withColumn("src_file", name)
 
     def __contains__(self, table: str) -> bool:

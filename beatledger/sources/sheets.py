@@ -6,15 +6,16 @@ every block, columns are matched by name without joining or shuffling the rows.
 least one block, and a file that cannot be read gives exactly one, with a ``problem``.
 """
 
+import codecs
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatledger.functions.cells import unwrap_cell
-from beatledger.functions.expressions import first_match, literal, named
 from beatledger.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -35,17 +36,20 @@ def spread(files: DataFrame) -> DataFrame:
 def workbook_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """The blocks of all sheets of the ``.xlsx`` files. Without rows, a sheet is one empty block."""
     return (
-        files.where("endswith(file_path, '.xlsx')")
+        files.where(F.col("file_path").endswith(".xlsx"))
         .select("file_path", "file_bytes")
         .mapInArrow(partial(xlsx.decode, with_rows=with_rows), from_arrow_schema(xlsx.BLOCK_SCHEMA))
     )
 
 
-def _csv_fields(record: str) -> str:
-    quoted, rest = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {n})" for n in (1, 2))
-    unquoted = f"""concat(replace({quoted}, '""', '"'), {rest})"""
-    fields = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
-    return f"""transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
+def _csv_fields(record: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        quoted, rest = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, unquote)
 
 
 def csv_blocks(files: DataFrame) -> DataFrame:
@@ -55,27 +59,35 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     fields are cut with built-in regular expressions instead. The blocks are dealt out in between,
     so that the fields of a large file are cut in parallel.
     """
-    body = "IF(substr(file_bytes, 1, 3) = X'EFBBBF', substr(file_bytes, 4), file_bytes)"
-    lines = f"regexp_extract_all(try_validate_utf8(string({body})), {literal(_RECORD)}, 0)"
-    starts = f"sequence(1, greatest(size(records), 1), {xlsx.BLOCK_ROWS})"
-    block = f"struct(start, slice(records, start, {xlsx.BLOCK_ROWS}) AS texts)"
-    cell = f"IF(cell = '', NULL, {unwrap_cell('cell')})"
-    cells = f"transform({_csv_fields('text')}, cell -> {cell})"
-    row = f"struct(bigint(start + i) AS src_row, {cells} AS cells)"
-    problems = [("records IS NULL", "not UTF-8 text"), ("size(records) = 0", "empty file")]
+
+    def block(start: Column) -> Column:
+        texts = F.slice("records", start, xlsx.BLOCK_ROWS)
+        return F.struct(start.alias("start"), texts.alias("texts"))
+
+    def row(text: Column, i: Column) -> Column:
+        cells = F.transform(_csv_fields(text), lambda cell: F.when(cell != "", unwrap_cell(cell)))
+        return F.struct((F.col("start") + i).cast("long").alias("src_row"), cells.alias("cells"))
+
+    marked = F.substring("file_bytes", 1, 3) == codecs.BOM_UTF8
+    body = F.when(marked, F.substr("file_bytes", F.lit(4))).otherwise(F.col("file_bytes"))
+    lines = F.regexp_extract_all(F.try_validate_utf8(body.cast("string")), F.lit(_RECORD), 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(xlsx.BLOCK_ROWS))
+    problem = F.when(F.col("records").isNull(), "not UTF-8 text").when(
+        F.size("records") == 0, "empty file"
+    )
     return (
-        files.where("endswith(file_path, '.csv')")
-        .selectExpr("file_path", f"array_remove({lines}, '') AS records")
-        .selectExpr("*", "get(records, 0) AS top", f"{first_match(problems)} AS problem")
-        .selectExpr("file_path", "top", "problem", f"inline(transform({starts}, start -> {block}))")
+        files.where(F.col("file_path").endswith(".csv"))
+        .select("file_path", F.array_remove(lines, "").alias("records"))
+        .withColumns({"top": F.get("records", 0), "problem": problem})
+        .select("file_path", "top", "problem", F.inline(F.transform(starts, block)))
         .repartition("file_path", "start")
-        .selectExpr(
+        .select(
             "file_path",
-            "1 AS sheet_no",
-            "string(NULL) AS sheet_name",
-            f"{_csv_fields('top')} AS header",
-            "CAST(NULL AS ARRAY<STRING>) AS subheader",
-            f"transform(texts, (text, i) -> {row}) AS rows",
+            F.lit(1).alias("sheet_no"),
+            F.lit(None).cast("string").alias("sheet_name"),
+            _csv_fields(F.col("top")).alias("header"),
+            F.lit(None).cast("array<string>").alias("subheader"),
+            F.transform("texts", row).alias("rows"),
             "problem",
         )
     )
@@ -83,13 +95,13 @@ def csv_blocks(files: DataFrame) -> DataFrame:
 
 def unreadable_files(blocks: DataFrame) -> DataFrame:
     """The files that could not be decoded, each with the reason."""
-    return blocks.where("problem IS NOT NULL").select("file_path", "problem")
+    return blocks.where(F.col("problem").isNotNull()).select("file_path", "problem")
 
 
 def block_rows(blocks: DataFrame, columns: Sequence[str], after: int = 0) -> DataFrame:
     """The block's ``columns`` with ``src_row`` and ``cells`` of each row below row ``after``."""
     # A plain ``inline`` would have Spark compute the rows twice, first to skip empty blocks.
-    return blocks.selectExpr(*columns, "inline_outer(rows)").where(f"src_row > {after}")
+    return blocks.select(*columns, F.inline_outer("rows")).where(F.col("src_row") > after)
 
 
 def sheet_rows(blocks: DataFrame) -> DataFrame:
@@ -101,25 +113,30 @@ def csv_cells(blocks: DataFrame) -> DataFrame:
     """One row per data record and header column. Absent fields are null, surplus ones ignored."""
     return (
         block_rows(blocks, ["file_path", "header"], after=1)
-        .selectExpr("file_path", "src_row", "cells", "posexplode(header) AS (i, header_name)")
-        .selectExpr(
-            "file_path", "src_row", "i + 1 AS col_no", "header_name", "get(cells, i) AS cell"
+        .select("file_path", "src_row", "cells", F.posexplode("header").alias("i", "header_name"))
+        .select(
+            "file_path",
+            "src_row",
+            (F.col("i") + 1).alias("col_no"),
+            "header_name",
+            F.get("cells", F.col("i")).alias("cell"),
         )
     )
 
 
-def header_position(header: str) -> str:
+def header_position(header: str) -> Column:
     """The column, from 1, of the leftmost header with exactly this text; 0 if there is none."""
-    return f"int(array_position(header, {literal(header)}))"
+    return F.array_position("header", header).cast("int")
 
 
 def pick_columns(
-    blocks: DataFrame, positions: Mapping[str, str], keep: Sequence[str], header_rows: int = 1
+    blocks: DataFrame, positions: Mapping[str, Column], keep: Sequence[str], header_rows: int = 1
 ) -> DataFrame:
     """Data rows with one column per entry of ``positions``, each located once per block."""
-    located = blocks.select(
-        *keep, "rows", *named(positions=f"array({', '.join(positions.values())})")
-    )
-    cells = {column: f"get(cells, positions[{i}] - 1)" for i, column in enumerate(positions)}
+    located = blocks.select(*keep, "rows", F.array(*positions.values()).alias("positions"))
+    cells = [
+        F.get("cells", F.col("positions")[i] - 1).alias(column)
+        for i, column in enumerate(positions)
+    ]
     rows = block_rows(located, [*keep, "positions"], after=header_rows)
-    return rows.select(*keep, "src_row", *named(**cells))
+    return rows.select(*keep, "src_row", *cells)

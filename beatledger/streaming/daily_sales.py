@@ -3,12 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import year_month
-from beatledger.functions.expressions import named
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.operators.products import product_lines
-from beatledger.operators.relational import stack
 from beatledger.parallel import concurrently
 from beatledger.plans.batches import months_of
 from beatledger.sinks.store import Change
@@ -20,27 +19,28 @@ DAILY_SALES = "daily_sales"
 UNDATED_LINES = "undated_lines"
 
 _KEYS = ("order_day", "zone_name", "category")
-_MONTH = year_month("order_day")
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    amounts = {column: f"CAST(sum({column}) AS DECIMAL(28,4))" for column in ("qty", "net")}
-    return rows.groupBy(*keys).agg(*named(line_count="sum(line_count)", **amounts))
+    amounts = [F.sum(column).cast("decimal(28,4)").alias(column) for column in ("qty", "net")]
+    return rows.groupBy(*keys).agg(F.sum("line_count").alias("line_count"), *amounts)
 
 
 def _add_days(change: Change, days: DataFrame) -> None:
     touched = set()
     if DAILY_SALES in change:
-        touched = months_of(days, _MONTH)
-        days = _summed(stack(change.read(DAILY_SALES, touched), days), *_KEYS)
-    change.replace_months(DAILY_SALES, touched, days, _MONTH)
+        touched = months_of(days, year_month("order_day"))
+        days = _summed(
+            change.read(DAILY_SALES, touched).unionByName(days, allowMissingColumns=True), *_KEYS
+        )
+    change.replace_months(DAILY_SALES, touched, days, year_month("order_day"))
 
 
 def _update(change: Change, lines: DataFrame) -> None:
     # Only undated lines keep their place in the export, so one pass both sums and sets aside.
     summed = checkpointed(_summed(lines, *_KEYS, *ROW_ORDER))
-    days = summed.where("order_day IS NOT NULL").drop(*ROW_ORDER)
-    undated = summed.where("order_day IS NULL").drop("order_day", "line_count")
+    days = summed.where(F.col("order_day").isNotNull()).drop(*ROW_ORDER)
+    undated = summed.where(F.col("order_day").isNull()).drop("order_day", "line_count")
     writes = [partial(_add_days, change, days), partial(change.extend, UNDATED_LINES, undated)]
     concurrently(change.spark, writes)
 
@@ -50,9 +50,13 @@ def stream_daily_sales(raw: DataFrame, folder: str, every: str | None = None) ->
 
     A late line corrects its own day. Product lines without a valid time go to ``UNDATED_LINES``.
     """
-    places = {column: f"IF(order_ts IS NULL, {column}, NULL)" for column in ROW_ORDER}
+    places = [
+        F.when(F.col("order_ts").isNull(), F.col(column)).alias(column) for column in ROW_ORDER
+    ]
     lines = product_lines(load_order_lines(raw)).select(
-        *named(order_day="CAST(order_ts AS DATE)", line_count="1L", **places),
+        F.col("order_ts").cast("date").alias("order_day"),
+        F.lit(1).cast("long").alias("line_count"),
+        *places,
         "zone_name",
         "category",
         "qty",

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.expressions import named
-from beatledger.operators.relational import align, flagged, stack
+from beatledger.operators.relational import align
 from beatledger.sinks.store import Change
 from beatledger.sources import drops
 from beatledger.sources.layouts import ORDERS
@@ -22,12 +21,16 @@ BROADCAST_PATHS = 1_000_000
 
 def _arrivals(change: Change, files: DataFrame) -> DataFrame:
     """Each path of a batch: its first drop, its ``copies`` and whether it has ``landed`` before."""
-    paths = files.groupBy("file_path").agg(*named(dropped_at="min(dropped_at)", copies="count(*)"))
+    paths = files.groupBy("file_path").agg(
+        F.min("dropped_at").alias("dropped_at"), F.count("*").alias("copies")
+    )
     if INTAKE_LOG not in change:
-        return staged(paths.selectExpr("*", "false AS landed"), "arrivals")
+        return staged(paths.withColumn("landed", F.lit(False)), "arrivals")
     paths = staged(paths, "paths")
     known = change.read(INTAKE_LOG).join(paths, "file_path", "left_semi")
-    marked = paths.join(flagged(known, ["file_path"], "landed"), "file_path", "left")
+    marked = paths.join(
+        known.select("file_path").distinct().withColumn("landed", F.lit(True)), "file_path", "left"
+    )
     return staged(marked.fillna(False), "arrivals")
 
 
@@ -36,28 +39,36 @@ def _new_files(files: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     Only the contents of paths that the batch itself repeats are shuffled.
     """
-    odd = arrivals.where("landed OR copies > 1")
+    odd = arrivals.where(F.col("landed") | (F.col("copies") > 1))
     if not (count := odd.count()):
         return files
-    skipped, repeated = odd.select("file_path"), odd.where("NOT landed").select("file_path")
+    skipped, repeated = odd.select("file_path"), odd.where(~F.col("landed")).select("file_path")
     if count <= BROADCAST_PATHS:
         skipped, repeated = F.broadcast(skipped), F.broadcast(repeated)
     firsts = (
         files.join(repeated, "file_path", "left_semi")
         .groupBy("file_path")
-        .agg(*named(file_bytes="min(struct(dropped_at, file_bytes)).file_bytes"))
+        .agg(F.min(F.struct("dropped_at", "file_bytes"))["file_bytes"].alias("file_bytes"))
+    )
+    return files.join(skipped, "file_path", "left_anti").unionByName(
+        firsts, allowMissingColumns=True
     )
-    return stack(files.join(skipped, "file_path", "left_anti"), firsts)
 
 
 def _update(change: Change, files: DataFrame) -> None:
     arrivals = _arrivals(change, files)
     with cached(drops.blocks_of_kind(_new_files(files, arrivals), ORDERS)) as blocks:
         lines, unreadable = drops.stack_order_workbooks(blocks), unreadable_files(blocks)
-        counts = lines.groupBy("file_path").agg(*named(row_count="count(*)", net="sum(net)"))
-        log = align(["file_path"], arrivals.where("NOT landed"), counts, unreadable)
+        counts = lines.groupBy("file_path").agg(
+            F.count("*").alias("row_count"), F.sum("net").alias("net")
+        )
+        log = align(["file_path"], arrivals.where(~F.col("landed")), counts, unreadable)
         entries = log.fillna(0).select(
-            "file_path", "dropped_at", *named(readable="problem IS NULL"), "row_count", "net"
+            "file_path",
+            "dropped_at",
+            F.col("problem").isNull().alias("readable"),
+            "row_count",
+            "net",
         )
         change.extend(LINES, lines)
         change.extend(UNREADABLE, unreadable)
@@ -70,5 +81,5 @@ def stream_export_intake(files: DataFrame, folder: str, every: str | None = None
     Other files are ignored, and unreadable ones are set aside with the reason. A path lands once,
     however often it is dropped. Returns the log.
     """
-    orders = files.where(f"{drops.KIND} = '{ORDERS.name}'")
+    orders = files.where(drops.export_kind() == ORDERS.name)
     return keep_current(orders, folder, _update, every).read(INTAKE_LOG)

@@ -7,13 +7,13 @@ are derived on reading. A batch therefore never touches the shops that it does n
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import year_month
 from beatledger.functions.cells import parse_day_first
-from beatledger.functions.expressions import named
 from beatledger.functions.measures import total
-from beatledger.operators.relational import distinct_rows, lookup, stack
+from beatledger.operators.relational import distinct_rows, lookup
 from beatledger.operators.retention import MONTHLY_BANDS, Bands
 from beatledger.parallel import concurrently
 from beatledger.plans.batches import OrderNumbers, months_of
@@ -27,7 +27,11 @@ SHOPS = "shops"
 SEEN_LINES = "seen_lines"
 
 _AS_OF = "as_of"
-_MONTH = f"coalesce({year_month(parse_day_first('visit_date'))}, 'Undated')"
+
+
+def _visit_month() -> Column:
+    """The month that a raw visit line is stored under."""
+    return F.coalesce(year_month(parse_day_first("visit_date")), F.lit("Undated"))
 
 
 def _unseen(change: Change, batch: DataFrame) -> DataFrame:
@@ -39,8 +43,12 @@ def _unseen(change: Change, batch: DataFrame) -> DataFrame:
     rows = checkpointed(distinct_rows(batch))
     if SEEN_LINES not in change:
         return rows
-    seen = change.read(SEEN_LINES, months_of(rows, _MONTH)).select(*VISIT_LINES.headers)
-    near = stack(OrderNumbers.of(rows).within(seen), seen.where("visit_id IS NULL"))
+    seen = change.read(SEEN_LINES, months_of(rows, _visit_month())).select(*VISIT_LINES.headers)
+    near = (
+        OrderNumbers.of(rows)
+        .within(seen)
+        .unionByName(seen.where(F.col("visit_id").isNull()), allowMissingColumns=True)
+    )
     visits = rows.select("visit_id", "visit_date").distinct()
     alike = lookup(near, visits, *visits.columns, how="left_semi")
     return checkpointed(lookup(rows, alike, *VISIT_LINES.headers, how="left_anti"))
@@ -48,7 +56,7 @@ def _unseen(change: Change, batch: DataFrame) -> DataFrame:
 
 def _new_visits(change: Change, lines: DataFrame) -> DataFrame:
     """The shops' visits that these lines are the first to mention."""
-    visits = lines.where("visit_id IS NOT NULL").select("shop", "visit_id").distinct()
+    visits = lines.where(F.col("visit_id").isNotNull()).select("shop", "visit_id").distinct()
     if SEEN_LINES not in change:
         return visits
     earlier = clean_visit_lines(OrderNumbers.of(lines).within(change.read(SEEN_LINES)))
@@ -57,26 +65,32 @@ def _new_visits(change: Change, lines: DataFrame) -> DataFrame:
 
 def _folded(parts: DataFrame) -> DataFrame:
     return parts.groupBy("shop").agg(
-        *named(
-            first_date="min(first_date)",
-            last_date="max(last_date)",
-            visits=total("visits"),
-            net="CAST(sum(net) AS DECIMAL(28,4))",
-        )
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        total("visits").alias("visits"),
+        F.sum("net").cast("decimal(28,4)").alias("net"),
     )
 
 
 def _update(change: Change, batch: DataFrame) -> None:
     fresh = _unseen(change, batch)
     lines = clean_visit_lines(fresh)
-    parts = stack(
-        lines.select("shop", *named(first_date="visit_date", last_date="visit_date"), "net"),
-        _new_visits(change, lines).selectExpr("shop", "1L AS visits"),
+    parts = (
+        lines.select(
+            "shop",
+            F.col("visit_date").alias("first_date"),
+            F.col("visit_date").alias("last_date"),
+            "net",
+        )
+        .unionByName(
+            _new_visits(change, lines).select("shop", F.lit(1).cast("long").alias("visits")),
+            allowMissingColumns=True,
+        )
     )
     steps = [
-        lines.selectExpr("coalesce(string(max(visit_date)), '') AS day").first,
+        lines.select(F.coalesce(F.max("visit_date").cast("string"), F.lit("")).alias("day")).first,
         partial(change.extend, SHOPS, _folded(parts), fold=_folded),
-        partial(change.extend, SEEN_LINES, fresh, _MONTH),
+        partial(change.extend, SEEN_LINES, fresh, _visit_month()),
     ]
     latest, _, _ = concurrently(change.spark, steps)
     change.notes[_AS_OF] = max(change.notes.get(_AS_OF, ""), latest.day)
@@ -85,8 +99,10 @@ def _update(change: Change, batch: DataFrame) -> None:
 def stored_shops(store: Store, bands: Bands = MONTHLY_BANDS) -> DataFrame:
     """One row per shop of a store, with its segment. Until there is a date, there are no rows."""
     shops = _folded(store.read(SHOPS))
-    dated = shops.selectExpr("*", f"try_cast('{store.notes[_AS_OF]}' AS DATE) AS as_of")
-    return dated.where("as_of IS NOT NULL").select(*shops.columns, *named(seg=bands.segment()))
+    dated = shops.withColumn("as_of", F.lit(store.notes[_AS_OF]).try_cast("date"))
+    return dated.where(F.col("as_of").isNotNull()).select(
+        *shops.columns, bands.segment().alias("seg")
+    )
 
 
 def stream_shop_recency(

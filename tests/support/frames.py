@@ -19,8 +19,8 @@ def frame(spark, schema, rows):
 
 
 def evaluate(spark, expression, cells):
-    """The value of a SQL expression over ``cell`` for each text in turn."""
-    rows = frame(spark, "cell STRING", [(cell,) for cell in cells]).selectExpr(expression)
+    """The value of an expression over ``cell`` for each text in turn."""
+    rows = frame(spark, "cell STRING", [(cell,) for cell in cells]).select(expression)
     return [row[0] for row in rows.collect()]
 
 

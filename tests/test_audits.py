@@ -1,5 +1,7 @@
 """Audits of the exports. The junk cells and misspelt names are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from beatledger.operators import audits
 from beatledger.queries import quality
 from beatledger.sources import cleaning
@@ -24,7 +26,9 @@ def test_only_the_earlier_copies_of_a_visit_are_stale(spark):
 def test_every_column_that_a_loader_parses_is_audited(spark, tmp_path, monkeypatch):
     parsed, raw = [], tables_of(spark).raw
     for parser in ("number_or_zero", "parse_time", "parse_day_first"):
-        monkeypatch.setattr(cleaning, parser, lambda cell, *_: parsed.append((name, cell)) or "0")
+        monkeypatch.setattr(
+            cleaning, parser, lambda cell, *_: parsed.append((name, cell)) or F.lit(0)
+        )
     for name in COLUMNS:
         getattr(cleaning, f"load_{name.removeprefix('upc_')}")(raw[name])
     audited = quality.junk_cells(spark, write_exports(tmp_path))

@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beatledger.functions import calendar, cells, measures
-from beatledger.functions.expressions import literal
 from tests.support.frames import evaluate, frame
 
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None)
@@ -117,15 +116,15 @@ def test_reporting_months_must_be_distinct_names(months):
         calendar.reporting_months(months)
 
 
-def test_literals_keep_quotes_escapes_and_variables(spark):
+def test_labels_keep_quotes_escapes_and_variables(spark):
     text = "it's \\n ${spark.app.name} $1"
-    assert evaluate(spark, literal(text), [None]) == [text]
+    assert evaluate(spark, cells.clean_text("cell", blank=text), [None]) == [text]
 
 
 def test_percentages_take_ties_to_the_even_digit(spark):
     pairs = [(part, whole) for whole in (0, 3, 16, 80, -400, 2000) for part in range(-40, 120)]
     pairs += [(10**15 + 1, 16 * 10**3), (25_000_000_001, 10**13)]
-    rows = frame(spark, "part BIGINT, whole BIGINT", pairs).selectExpr(
+    rows = frame(spark, "part BIGINT, whole BIGINT", pairs).select(
         measures.pct("part", "whole")
     )
     expected = [round(Fraction(100 * part, whole), 1) if whole else 0 for part, whole in pairs]
@@ -135,5 +134,5 @@ def test_percentages_take_ties_to_the_even_digit(spark):
 def test_rates_one_point_apart_agree_and_no_further(spark):
     cases = [(1, 3, 103, 300), (1, 3, 10301, 30000), (1, 100, 5, 0), (2, 100, 5, 0)]
     agree = measures.rates_agree(("a", "b"), ("c", "d"), 1)
-    rows = frame(spark, "a INT, b INT, c INT, d INT", cases).selectExpr(agree)
+    rows = frame(spark, "a INT, b INT, c INT, d INT", cases).select(agree)
     assert [row[0] for row in rows.collect()] == [True, False, True, False]

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatledger import workspace
 from beatledger.errors import ConcurrentChangeError, MissingInputError, NoSharedFolderError
@@ -53,10 +54,12 @@ def test_a_change_that_stops_leaves_the_store_as_it_was(spark, tmp_path):
 def test_replacing_a_month_leaves_the_others_in_place(spark, tmp_path):
     store = Store(spark, tmp_path)
     with store.change() as change:
-        change.append("t", frame(spark, "m STRING", [("April",), ("May",), ("June",)]), "m")
+        change.append("t", frame(spark, "m STRING", [("April",), ("May",), ("June",)]), F.col("m"))
     april = store.locations("t", ["April"])
     with store.change() as change:
-        change.replace_months("t", ["May", "June"], frame(spark, "m STRING", [("May",)] * 2), "m")
+        change.replace_months(
+            "t", ["May", "June"], frame(spark, "m STRING", [("May",)] * 2), F.col("m")
+        )
     assert table(store.read("t")) == [("April",), ("May",), ("May",)]
     assert store.locations("t", ["April"]) == april
     assert store.read("t", ["June"]).isEmpty()
@@ -67,7 +70,11 @@ def test_a_table_that_is_extended_many_times_keeps_few_folders(spark, tmp_path,
     folders = []
     for batch in range(11):
         with Store(spark, tmp_path).change() as change:
-            change.extend("t", spark.range(batch, batch + 1), "IF(id = 5, 'May', 'April')")
+            change.extend(
+                "t",
+                spark.range(batch, batch + 1),
+                F.when(F.col("id") == 5, "May").otherwise("April"),
+            )
             folders.append(len(change.locations("t", ["April"])))
     assert folders == [1, 2, 1, 2, 3, 3, 2, 3, 4, 1, 2]
     store = Store(spark, tmp_path)
@@ -123,10 +130,10 @@ def test_an_empty_export_still_has_its_header(spark, tmp_path):
 def test_document_parts_join_into_compact_json(spark, tmp_path, part_records):
     names = frame(spark, "n INT, name STRING", list(enumerate(NAMES)))
     pieces = [
-        Array("a.b.names", names, "name", "-n"),
-        Members("a", names, "count(*) AS count, string(NULL) AS nothing"),
+        Array("a.b.names", names, "name", -F.col("n")),
+        Members("a", names.groupBy().count().withColumn("nothing", F.lit(None).cast("string"))),
         Array("a.none", names.limit(0), "n"),
-        Array("rows", names.where("n < 2"), "struct(*)", text="name"),
+        Array("rows", names.where("n < 2"), F.struct("*"), text="name"),
     ]
     expected = {
         "a": {"b": {"names": NAMES[::-1]}, "count": len(NAMES), "nothing": None, "none": []},
