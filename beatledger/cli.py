@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from beatledger.errors import BeatLedgerError
 from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS, reporting_months
-from beatledger.operators.retention import Bands
-from beatledger.operators.views import matches
-from beatledger.plans import drop_folders, incremental, landing, merge, report
+from beatledger.jobs import exports, reporting, updates
+from beatledger.jobs.reporting import matches
+from beatledger.jobs.retention import Bands
+from beatledger.jobs.streams import (
+    read_stream,
+    stream_daily_sales,
+    stream_export_intake,
+    stream_shop_recency,
+    stream_visit_conversion,
+)
 from beatledger.plans.tables import Tables
 from beatledger.session import build_session
 from beatledger.sinks.csv_export import export_csv
 from beatledger.sinks.store import Store
 from beatledger.sources import drops, layouts
-from beatledger.streaming.daily_sales import stream_daily_sales
-from beatledger.streaming.export_intake import stream_export_intake
-from beatledger.streaming.runner import read_stream
-from beatledger.streaming.shop_recency import stream_shop_recency
-from beatledger.streaming.visit_conversion import stream_visit_conversion
 from beatledger.workspace import new_folder
 
 Arguments = argparse.Namespace
@@ -36,7 +38,7 @@ _STREAMS = {
 
 def _land(spark: SparkSession, given: Arguments) -> str:
     """Turn a folder of exported workbooks and CSV files into Parquet tables."""
-    landing.land_drop_folder(
+    exports.land_drop_folder(
         spark, given.source, given.output, missing=given.missing, preferred=given.master
     )
     return given.output
@@ -46,7 +48,7 @@ def _landed(spark: SparkSession, given: Arguments, optional_only: bool) -> str:
     if not given.from_files:
         return given.source
     landed = new_folder(spark, "landed")
-    landing.land_drop_folder(
+    exports.land_drop_folder(
         spark, given.source, landed, optional_only, given.missing, given.master
     )
     return landed
@@ -65,14 +67,14 @@ def _report_options(given: Arguments) -> dict:
 def _refresh(spark: SparkSession, given: Arguments) -> str:
     """Compute the whole report and publish it in place of the earlier one."""
     source = _landed(spark, given, optional_only=False)
-    published = report.refresh_report(spark, source, given.output, **_report_options(given))
+    published = reporting.refresh_report(spark, source, given.output, **_report_options(given))
     return published.document_path
 
 
 def _refresh_all(spark: SparkSession, given: Arguments) -> str:
     """Land every sound drop folder below the source and publish one report over them all."""
     files = drops.scan_files(spark, given.source, recursive=True)
-    published, _ = drop_folders.refresh_from_files(
+    published, _ = exports.refresh_from_files(
         files, given.output, preferred=given.master, **_report_options(given)
     )
     return published.document_path
@@ -81,19 +83,19 @@ def _refresh_all(spark: SparkSession, given: Arguments) -> str:
 def _enrich(spark: SparkSession, given: Arguments) -> str:
     """Merge the optional sections into a published report."""
     source = _landed(spark, given, optional_only=True)
-    return report.enrich_report(spark, source, given.output, Bands(*given.bands)).document_path
+    return reporting.enrich_report(spark, source, given.output, Bands(*given.bands)).document_path
 
 
 def _refresh_folders(spark: SparkSession, given: Arguments) -> str:
     """Publish headline figures for each drop folder below the source."""
     files = drops.scan_files(spark, given.source, recursive=True)
-    store = drop_folders.refresh_drop_folders(files, given.output, given.months)
-    return store.file(drop_folders.FIGURES)
+    store = exports.refresh_drop_folders(files, given.output, given.months)
+    return store.file(exports.FIGURES)
 
 
 def _export(spark: SparkSession, given: Arguments) -> str:
     """Write the matching rows of a published section as CSV."""
-    rows = report.Report(spark, given.source).section(given.section)
+    rows = reporting.Report(spark, given.source).section(given.section)
     texts = [column for column, kind in rows.dtypes if kind == "string"]
     chosen = rows.where(matches(given.search, texts, dict(given.where)))
     first = given.sort_by or ("rank_no" if "rank_no" in rows.columns else rows.columns[0])
@@ -103,16 +105,16 @@ def _export(spark: SparkSession, given: Arguments) -> str:
 def _merge(spark: SparkSession, given: Arguments) -> str:
     """Upsert the order exports that a stored table of order lines has not seen yet."""
     store = Store(spark, given.output)
-    merge.merge_order_exports(store, Tables.read(spark, given.source).order_lines)
-    return "\n".join(store.locations(merge.LINES))
+    updates.merge_order_exports(store, Tables.read(spark, given.source).order_lines)
+    return "\n".join(store.locations(updates.LINES))
 
 
 def _update(spark: SparkSession, given: Arguments) -> str:
     """Apply new order exports to the stored monthly rep figures."""
     store = Store(spark, given.output)
     lines = Tables.read(spark, given.source).order_lines
-    incremental.apply_order_exports(store, lines, given.months)
-    return "\n".join(store.locations(incremental.FIGURES))
+    updates.apply_order_exports(store, lines, given.months)
+    return "\n".join(store.locations(updates.FIGURES))
 
 
 def _stream(spark: SparkSession, given: Arguments) -> str:

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.calendar import date_label
+from beatledger.functions.calendar import REPORTING_MONTHS, date_label
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import best_by
-from beatledger.operators.relational import align, top_n, with_totals
+from beatledger.jobs.activity import national_net
+from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines, load_visit_lines
+from beatledger.operators.relational import align, as_doubles, top_n, with_totals
+from beatledger.sources import layouts
 
 # The measures of reach, each with the column whose distinct values it counts.
 _COUNTED = {
@@ -77,6 +80,12 @@ def distributor_scorecard(lines: DataFrame) -> DataFrame:
     )
 
 
+def run_distributor_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Sales, reach and best product of every distributor."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    return as_doubles(distributor_scorecard(visit_lines))
+
+
 def distributor_summary(
     lines: DataFrame, national: DataFrame, tops: Sequence[int] = (5, 10)
 ) -> DataFrame:
@@ -121,6 +130,15 @@ def distributor_summary(
     )
 
 
+def run_distributor_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Totals, date range and concentration of the network, and its share of national sales."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    national = national_net(lines)
+    return as_doubles(distributor_summary(visit_lines, national))
+
+
 def repeat_purchase(lines: DataFrame) -> DataFrame:
     """How many shops ordered on one, on two and on more visits."""
     per_shop = lines.groupBy("shop").agg(F.count_distinct("visit_id").alias("visits"))
@@ -133,12 +151,26 @@ def repeat_purchase(lines: DataFrame) -> DataFrame:
     return counts.withColumn("repeat_pct", pct(F.col("shops") - F.col("once"), "shops"))
 
 
+def run_repeat_purchase(spark: SparkSession, source: str) -> DataFrame:
+    """How many shops ordered once, twice and more often."""
+    # Repeated visit lines do no harm here, and leaving them in spares a shuffle.
+    raw_lines = conform(spark.read.parquet(f"{source}/visit_lines.parquet"), layouts.VISIT_LINES)
+    visit_lines = clean_visit_lines(raw_lines)
+    return as_doubles(repeat_purchase(visit_lines))
+
+
 def beat_performance(lines: DataFrame, listed: int = 60) -> DataFrame:
     """The best-selling pairs of route and distributor, with their reach."""
     best = _leaders(lines, ["beat", "distributor"], listed, "outlets", "visits", "skus")
     return best.select("beat", "distributor", "rank_no", "net", "outlets", "visits", "skus")
 
 
+def run_beat_performance(spark: SparkSession, source: str) -> DataFrame:
+    """The 60 best-selling pairs of route and distributor."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    return as_doubles(beat_performance(visit_lines))
+
+
 def sku_velocity(lines: DataFrame, listed: int = 40) -> DataFrame:
     """Units sold per buying shop, for the products with the highest sales."""
     return _leaders(lines, ["product"], listed, "outlets", "distributors").select(
@@ -150,3 +182,9 @@ def sku_velocity(lines: DataFrame, listed: int = 40) -> DataFrame:
         "distributors",
         ratio("units", "outlets", 1).alias("per_outlet"),
     )
+
+
+def run_sku_velocity(spark: SparkSession, source: str) -> DataFrame:
+    """Units sold per shop for the 40 products with the highest sales through distributors."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    return as_doubles(sku_velocity(visit_lines))

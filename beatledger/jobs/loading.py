@@ -6,11 +6,12 @@ sets of exports apart; they are carried through. ``date_formats`` are further pa
 joining dates, as ``parse_time`` takes them.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions.calendar import REPORTING_MONTHS, month_in_file_name
@@ -27,11 +28,17 @@ from beatledger.functions.cells import (
 )
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.operators.relational import distinct_rows, fill_down, keep_first
+from beatledger.sinks.store import Store, save_table
 from beatledger.sources import layouts
 from beatledger.sources.landed import require_columns
+from beatledger.workspace import new_folder
+
+log = logging.getLogger(__name__)
 
 PRODUCTIVITY_COUNTS = ("tc", "pc", "present_days", "absent_days", "retailing_days", "total_days")
 
+NAMED_IN_LOG = 10
+
 
 def conform(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> DataFrame:
     """Exactly the layout's columns and the row order, still raw. All cells but ids are text."""
@@ -74,6 +81,12 @@ def load_order_lines(
     )
 
 
+def run_load_order_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The report's fact table: every order line, trimmed and typed."""
+    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    return save_table(order_lines, "order_lines", output)
+
+
 def load_outlets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The outlet base: the first row of each outlet id, all rows without an id counting as one."""
     return keep_first(conform(raw, layouts.OUTLETS, by), *by, "outlet_id").select(
@@ -88,6 +101,12 @@ def load_outlets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def run_load_outlets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The outlet base: the master's first row for each outlet id."""
+    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    return save_table(outlets, "outlets", output)
+
+
 def unwrapped(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> DataFrame:
     """As ``conform``, for a CSV export: each cell without its ``="..."`` wrapper."""
     cells = [unwrap_cell(column).alias(column) for column in layout.headers]
@@ -111,6 +130,12 @@ def load_roster(
     )
 
 
+def run_load_roster(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The staff roster, unwrapped and typed."""
+    roster = load_roster(spark.read.parquet(f"{source}/roster.parquet"))
+    return save_table(roster, "roster", output)
+
+
 def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The route master."""
     return unwrapped(raw, layouts.BEATS, by).select(
@@ -122,6 +147,27 @@ def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def run_load_beats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The route master, unwrapped and typed."""
+    beats = load_beats(spark.read.parquet(f"{source}/beats.parquet"))
+    return save_table(beats, "beats", output)
+
+
+def files_without_month(productivity: DataFrame) -> DataFrame:
+    """Productivity files whose name gives no month, so that their field days count nowhere."""
+    return productivity.where(F.col("period_name").isNull()).select("src_file").distinct()
+
+
+def warn_of_files_without_month(productivity: DataFrame) -> DataFrame:
+    """Log the productivity files whose name gives no month, and return them."""
+    files = files_without_month(productivity)
+    names = [row.src_file for row in files.orderBy("src_file").take(NAMED_IN_LOG)]
+    if not names:
+        return files.limit(0)
+    log.warning("%d productivity files name no month, such as %s", files.count(), names)
+    return files
+
+
 def load_productivity(raw: DataFrame, by: Sequence[str] = (), with_year: bool = False) -> DataFrame:
     """Calls and field days per employee and month. The month comes from the file name."""
     return conform(raw, layouts.PRODUCTIVITY, by).select(
@@ -137,6 +183,20 @@ def load_productivity(raw: DataFrame, by: Sequence[str] = (), with_year: bool =
     )
 
 
+def run_load_productivity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Calls and field days, tagged with the month in the file name.
+
+    Files whose name gives no month are logged, and listed in the table ``files_without_month``.
+    """
+    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
+    store = Store(spark, output or new_folder(spark, "productivity"))
+    with store.change() as change:
+        change.replace("productivity", productivity)
+        undated = warn_of_files_without_month(change.read("productivity"))
+        change.replace("files_without_month", undated)
+    return store.read("productivity")
+
+
 def load_beat_coverage(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales on planned calls, several rows per route. The route name is taken as written."""
     return conform(raw, layouts.BEAT_COVERAGE, by).select(
@@ -148,6 +208,24 @@ def load_beat_coverage(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def run_load_beat_coverage(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Sales per route and planned call, typed."""
+    beat_coverage = load_beat_coverage(spark.read.parquet(f"{source}/beat_coverage.parquet"))
+    return save_table(beat_coverage, "beat_coverage", output)
+
+
+def pivot_months(raw: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> tuple[str, ...]:
+    """The reporting months that the pivot has a column for; all of them if it has none.
+
+    The pivot states no year, so of months with one name only the last listed can be meant.
+    """
+    meant = {layouts.pivot_column(month): month for month in months}
+    months = tuple(month for month in months if month in meant.values())
+    return tuple(month for month in months if layouts.pivot_column(month) in raw.columns) or months
+
+
 def load_pivot(
     raw: DataFrame, months: Sequence[str] = REPORTING_MONTHS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -190,6 +268,14 @@ def load_upc(
     )
 
 
+def run_load_upc(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The rep and product pivot with its keys filled down and its months turned into rows."""
+    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
+    months = pivot_months(raw_pivot)
+    upc = load_upc(raw_pivot, months)
+    return save_table(upc, "upc", output)
+
+
 def clean_visit_lines(raw: DataFrame) -> DataFrame:
     """Visit lines typed and cleaned one by one, repeats included."""
     return raw.select(
@@ -212,3 +298,9 @@ def load_visit_lines(raw: DataFrame) -> DataFrame:
     Rows are compared before cleaning, so two that differ only by padding both stay.
     """
     return clean_visit_lines(distinct_rows(conform(raw, layouts.VISIT_LINES)))
+
+
+def run_load_visit_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Visit lines, typed and without the rows that overlapping pulls repeat."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    return save_table(visit_lines, "visit_lines", output)

@@ -1,30 +1,48 @@
-"""Publish the report: one table per section, a table of contents and one JSON document.
+"""Publish the report, and search, filter and export its tables.
 
-A refresh or an enrichment becomes visible in a single commit, after every figure has been checked,
-so readers see the earlier report or the new one and never a mixture.
+The report is one table per section, a table of contents and one JSON document. A refresh or an
+enrichment becomes visible in a single commit, after every figure has been checked, so readers see
+the earlier report or the new one and never a mixture.
 """
 
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial, reduce
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.errors import InvalidReportError, MissingInputError
 from beatledger.functions.calendar import REPORTING_MONTHS, window_label
-from beatledger.operators.managers import with_managers
-from beatledger.operators.relational import as_doubles, spine
-from beatledger.operators.retention import MONTHLY_BANDS, Bands
+from beatledger.jobs import retention
+from beatledger.jobs.activity import rep_scorecard, visit_rollup
+from beatledger.jobs.assortment import with_managers
+from beatledger.jobs.loading import (
+    conform,
+    load_order_lines,
+    load_productivity,
+    load_visit_lines,
+    warn_of_files_without_month,
+)
+from beatledger.jobs.quality import warn_of_overlap
+from beatledger.jobs.retention import MONTHLY_BANDS, Bands, outlet_rfm
+from beatledger.operators.relational import as_doubles, attach, rank_all, spine
 from beatledger.parallel import concurrently
 from beatledger.plans.dashboard import dashboard_document
-from beatledger.plans.intake_checks import warn_of_files_without_month, warn_of_overlap
-from beatledger.plans.sections import Build, CoreFigures, core_sections, optional_blocks
+from beatledger.plans.sections import (
+    Build,
+    CoreFigures,
+    build_sections,
+    core_sections,
+    optional_blocks,
+)
 from beatledger.plans.tables import Tables
+from beatledger.sinks.csv_export import export_csv, read_export
 from beatledger.sinks.json_document import read_document, write_document
 from beatledger.sinks.store import Change, Store
 from beatledger.sources import layouts
-from beatledger.sources.cleaning import conform
+from beatledger.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +50,21 @@ CONTENTS = "contents"
 DOCUMENT = "report.json"
 DOCUMENT_VALUES = "document_values"
 
+SHARED_FILTER_KEYS = ("zone_name", "period_name", "manager", "seg")
+
+WEST = MappingProxyType({"zone_name": "West"})
+CHURNED_IN_WEST = MappingProxyType({**WEST, "seg": "Churned", "period_name": ""})
+
+# The sections that follow the shared filters, each with the column that names its rows.
+_ROW_LABELS = {
+    "rep_scorecard": "rep",
+    "zone_coverage": "zone_name",
+    "category_whitespace": "category",
+    "monthly_trend": "period_name",
+    "rep_assortment": "rep",
+    "lapsed_worklist": "shop",
+}
+
 
 class Report:
     """The report that is currently published in a folder."""
@@ -193,6 +226,24 @@ def refresh_report(
     return Report(spark, output)
 
 
+def run_refresh_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Sequence[str] = REPORTING_MONTHS,
+) -> DataFrame:
+    """Publish the whole report and return each section's block, row count and net total."""
+    output = output or new_folder(spark, "report")
+    return refresh_report(spark, source, output, months).contents()
+
+
+def run_report_json_document(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Publish the whole report and return the dashboard's JSON document, value by value."""
+    return refresh_report(spark, source, output or new_folder(spark, "report")).document()
+
+
 def enrich_report(
     spark: SparkSession, source: str, saved: str, bands: Bands = MONTHLY_BANDS
 ) -> Report:
@@ -215,3 +266,118 @@ def enrich_report(
             change.notes["summary_present"] |= has_summary
             publish(change, blocks)
     return report
+
+
+def run_enrich_saved_report(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Save a core report, merge the optional sections into it and return its widened rep table."""
+    output = output or new_folder(spark, "report")
+    refresh_report(spark, source, output, only=("headline_kpis", "rep_scorecard"))
+    reps = enrich_report(spark, source, output).section("rep_scorecard")
+    if "manager" not in reps.columns:
+        reps = reps.select(
+            "*", F.lit(None).cast("string").alias("manager"), F.lit(None).cast("long").alias("skus")
+        )
+    return reps.select("rep", "zone_name", "tc", "pc", "net", "manager", "skus")
+
+
+def matches(
+    search: str = "", search_in: Sequence[str] = (), facets: Mapping[str, object] | None = None
+) -> Column:
+    """Whether a row has the search text in one of ``search_in`` and equals every facet.
+
+    The text is taken literally, ignoring letter case but not accents. An empty search, and a facet
+    that is empty or None, keep everything.
+    """
+    condition = F.lit(not search)
+    for column in search_in if search else ():
+        condition |= F.contains(F.lower(column), F.lower(F.lit(search)))
+    for column, value in (facets or {}).items():
+        if value not in (None, ""):
+            condition &= F.col(column).eqNullSafe(value)
+    return condition
+
+
+def table_view(
+    table: DataFrame,
+    key: Sequence[str],
+    sort_by: str,
+    descending: bool = True,
+    search: str = "",
+    search_in: Sequence[str] | None = None,
+    facets: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """All matching rows, numbered in sort order, with the counts of matching and of all rows.
+
+    The ``key`` columns break ties, and are the ones searched unless ``search_in`` names others.
+    """
+    match = matches(search, key if search_in is None else search_in, facets)
+    marked = checkpointed(table.withColumn("_match", match))
+    order = F.desc(sort_by) if descending else F.asc_nulls_last(sort_by)
+    ranked = rank_all(marked.where(F.col("_match")), order, *key, name="_place")
+    renumbered = ranked.drop("_match", "rank_no").withColumnRenamed("_place", "rank_no")
+    counts = marked.agg(
+        F.count_if("_match").alias("match_count"), F.count("*").alias("table_count")
+    )
+    return attach(renumbered, counts)
+
+
+def run_table_view(
+    spark: SparkSession,
+    source: str,
+    search: str = "a",
+    facets: Mapping[str, str] = WEST,
+    sort_by: str = "net",
+) -> DataFrame:
+    """The rep scorecard searched by name, filtered by facets and sorted from the top down."""
+    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    visits = visit_rollup(lines, ["rep", "zone_name", "rep_level", "outlet_id"])
+    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
+    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    scorecard = rep_scorecard(visits, productivity)
+    view = table_view(scorecard, ["rep"], sort_by, search=search, facets=facets)
+    shown = ("rep", "rank_no", "tc", "pc", "conv", "net", "match_count", "table_count")
+    return as_doubles(view.select(*shown))
+
+
+def shared_filters(
+    sections: Mapping[str, DataFrame], filters: Mapping[str, str | None]
+) -> dict[str, DataFrame]:
+    """Apply one set of zone, month, manager and segment filters to every section with the column.
+
+    ``filters`` is the whole state: what it omits or leaves empty is unfiltered, never inherited.
+    """
+    unknown = sorted(set(filters) - set(SHARED_FILTER_KEYS))
+    if unknown:
+        raise ValueError(f"cannot share filters on {unknown}; choose from {SHARED_FILTER_KEYS}")
+    return {
+        name: rows.where(matches(facets={k: v for k, v in filters.items() if k in rows.columns}))
+        for name, rows in sections.items()
+    }
+
+
+def run_shared_filters(
+    spark: SparkSession, source: str, filters: Mapping[str, str | None] = CHURNED_IN_WEST
+) -> DataFrame:
+    """The rows of six report tables that remain under one set of shared filters."""
+    sections = build_sections(spark, Tables.read(spark, source), _ROW_LABELS)
+    labelled = (
+        rows.select(F.lit(name).alias("section_name"), F.col(_ROW_LABELS[name]).alias("row_label"))
+        for name, rows in shared_filters(sections, filters).items()
+    )
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def run_export_worklist_csv(
+    spark: SparkSession, source: str, output: str | None = None, segment: str = "Churned"
+) -> DataFrame:
+    """Export one segment of the call list as CSV, in its order, and return what the files hold."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    shops = outlet_rfm(visit_lines)
+    output = output or new_folder(spark, "worklist")
+    worklist = as_doubles(retention.lapsed_worklist(shops))
+    calls = worklist.where(matches(facets={"seg": segment})).drop("seg", "last_label")
+    export_csv(calls, output, "rank_no")
+    return read_export(spark, output, calls.schema)

@@ -6,18 +6,24 @@ and its shops must not lapse merely because it lies on disk.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.calendar import date_label
+from beatledger.functions.calendar import REPORTING_MONTHS, date_label
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import from_last_row, order_number
-from beatledger.operators.relational import attach, lookup, rank_all, spine
+from beatledger.jobs.activity import national_net, visit_rollup
+from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines, load_visit_lines
+from beatledger.operators.relational import as_doubles, attach, lookup, rank_all, spine
+from beatledger.sources import layouts
 from beatledger.workspace import checkpointed
 
 SEGMENTS = ("Active", "New", "At risk", "Churned")
 LAPSED = ("At risk", "Churned")
 
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 1000
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -81,6 +87,13 @@ def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop"
     )
 
 
+def run_outlet_rfm(spark: SparkSession, source: str) -> DataFrame:
+    """Recency, frequency and value of every shop: new, active, at risk or churned."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    shops = outlet_rfm(visit_lines)
+    return as_doubles(shops)
+
+
 def rfm_segments(shops: DataFrame) -> DataFrame:
     """Size and value of all four segments of ``outlet_rfm``; no rows without shops."""
     sizes = (
@@ -102,6 +115,13 @@ def rfm_segments(shops: DataFrame) -> DataFrame:
     return sizes.where(F.col("all_shops") > 0).select("seg", "n", "net", *shares)
 
 
+def run_rfm_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Size and value of the four retention segments."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    shops = outlet_rfm(visit_lines)
+    return as_doubles(rfm_segments(shops))
+
+
 def rfm_by_rep(shops: DataFrame) -> DataFrame:
     """Each rep's lapsed shops and their dormant value: what they billed while they still bought."""
     lapsed = F.col("seg").isin(*LAPSED)
@@ -115,6 +135,13 @@ def rfm_by_rep(shops: DataFrame) -> DataFrame:
     )
 
 
+def run_rfm_by_rep(spark: SparkSession, source: str) -> DataFrame:
+    """Lapsed shops and dormant value per owning rep."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    shops = outlet_rfm(visit_lines)
+    return as_doubles(rfm_by_rep(shops))
+
+
 def rfm_summary(shops: DataFrame, national: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFrame:
     """Headline retention figures, and what share of ``national_net`` the shops stand for."""
     figures = (
@@ -135,6 +162,16 @@ def rfm_summary(shops: DataFrame, national: DataFrame, bands: Bands = MONTHLY_BA
     return attach(figures, national).withColumn("scope_net_pct", scope).drop("net", "national_net")
 
 
+def run_rfm_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Headline retention figures and the share of national sales that they cover."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    shops = outlet_rfm(visit_lines)
+    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    national = national_net(lines)
+    return as_doubles(rfm_summary(shops, national))
+
+
 def lapsed_worklist(shops: DataFrame) -> DataFrame:
     """The call list: every shop at risk or churned, numbered from the most valuable down."""
     return rank_all(shops.where(F.col("seg").isin(*LAPSED)), F.desc("net"), "shop").select(
@@ -152,6 +189,13 @@ def lapsed_worklist(shops: DataFrame) -> DataFrame:
     )
 
 
+def run_lapsed_worklist(spark: SparkSession, source: str) -> DataFrame:
+    """The call list: every shop at risk or churned, the most valuable first."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    shops = outlet_rfm(visit_lines)
+    return as_doubles(lapsed_worklist(shops))
+
+
 def segment_migration(lines: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFrame:
     """Replay the segments at each month's last date and count how shops move between them.
 
@@ -198,6 +242,12 @@ def segment_migration(lines: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFra
     )
 
 
+def run_segment_migration(spark: SparkSession, source: str) -> DataFrame:
+    """How shops moved between the retention segments from one month's end to the next."""
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    return as_doubles(segment_migration(visit_lines))
+
+
 def _orders_after(orders: DataFrame, marks: DataFrame) -> DataFrame:
     """For each distinct ``(outlet_id, last_date)`` in ``marks``, the outlet's later orders.
 
@@ -262,3 +312,45 @@ def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataF
         F.col("missed_orders") > 0
     )
     return lookup(quiet, missed, "outlet_id", "last_date", how="inner")
+
+
+def run_false_lapses(spark: SparkSession, source: str) -> DataFrame:
+    """Shops on the call list that ordered later from a rep outside the visit line export."""
+    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    visits = visit_rollup(lines, ["outlet_id", "order_ts"])
+    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    shops = outlet_rfm(visit_lines)
+    return as_doubles(false_lapses(shops, visit_lines, visits))
+
+
+def reorder_gaps(lines: DataFrame, cycle_days: int = 30) -> DataFrame:
+    """The usual days between a shop's orders per distributor, to test the retention bands.
+
+    A shop is reduced to its distinct order dates first, so its window is bounded by the calendar.
+    """
+    by_date = Window.partitionBy("distributor", "shop").orderBy("visit_date")
+    previous = F.lag("visit_date").over(by_date)
+    quantiles = F.percentile_approx("gap", F.lit([0.5, 0.9]), QUANTILE_ACCURACY)
+    return (
+        lines.where(F.col("visit_date").isNotNull() & (F.col("shop") != ""))
+        .select("distributor", "shop", "visit_date")
+        .distinct()
+        .select("distributor", F.datediff("visit_date", previous).alias("gap"))
+        .where(F.col("gap").isNotNull())
+        .groupBy("distributor")
+        .agg(
+            F.count("*").alias("gaps"),
+            *[F.count_if(F.col("gap") > cycle_days).alias(f"gaps_over_{cycle_days}")],
+            quantiles[0].alias("p50_days"),
+            quantiles[1].alias("p90_days"),
+        )
+    )
+
+
+def run_approx_reorder_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """The estimated median and 90th percentile of the days between orders, per distributor."""
+    # Repeated visit lines do no harm here, and leaving them in spares a shuffle.
+    raw_lines = conform(spark.read.parquet(f"{source}/visit_lines.parquet"), layouts.VISIT_LINES)
+    visit_lines = clean_visit_lines(raw_lines)
+    return reorder_gaps(visit_lines)

@@ -1,6 +1 @@
-"""The analyses, as functions from DataFrames to DataFrames.
-
-Amounts and ratios stay exact decimals so that operators compose without drift;
-``relational.as_doubles`` converts them where a result leaves the library. Operators are lazy,
-except that one which reads an aggregate more than once computes it into the shared folder first.
-"""
+"""Table algorithms that several jobs need, written so that no key has to fit in one task."""

@@ -1 +1 @@
-"""Jobs that put sources, operators and sinks together: landing, refreshing and updating."""
+"""What the report consists of: its shared tables, its sections and its JSON document."""

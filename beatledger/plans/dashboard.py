@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.measures import total
-from beatledger.operators.retention import SEGMENTS
+from beatledger.jobs.retention import SEGMENTS
 from beatledger.sinks.json_document import Array, Members, document_values, nest
 
 Sections = Mapping[str, DataFrame]

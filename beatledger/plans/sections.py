@@ -6,15 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.operators import (
+from beatledger.jobs import (
+    activity,
     assortment,
-    categories,
-    coverage,
     distributors,
-    managers,
-    no_sale,
-    overview,
-    people,
+    outlets,
     products,
     quality,
     retention,
@@ -46,35 +42,35 @@ class CoreFigures:
 def core_sections(t: Tables) -> dict[str, Build]:
     """The sections that the six required exports give."""
     return {
-        "headline_kpis": lambda: overview.headline_kpis(
+        "headline_kpis": lambda: activity.headline_kpis(
             t.visits("outlet_id"), t.roster, t.outlets, t.beats, t.productivity
         ),
         "monthly_trend": lambda: t.monthly_trend,
-        "headcount_arc": lambda: people.headcount_arc(t.productivity, t.has_user_status),
-        "roster_breakdown": lambda: people.roster_breakdown(t.roster),
-        "joiners_by_month": lambda: people.joiners_by_month(t.roster),
-        "idle_reps": lambda: people.idle_reps(t.roster, t.visits("rep")),
+        "headcount_arc": lambda: activity.headcount_arc(t.productivity, t.has_user_status),
+        "roster_breakdown": lambda: activity.roster_breakdown(t.roster),
+        "joiners_by_month": lambda: activity.joiners_by_month(t.roster),
+        "idle_reps": lambda: activity.idle_reps(t.roster, t.visits("rep")),
         "rep_scorecard": lambda: t.rep_scorecard,
-        "no_sale_by_category": lambda: no_sale.no_sale_by_category(t.visits("reason_cat")),
-        "no_sale_by_zone": lambda: no_sale.no_sale_by_zone(t.visits("zone_name")),
-        "no_sale_reasons": lambda: no_sale.no_sale_reasons(t.visits("reason", "reason_cat")),
-        "top_reasons_by_zone": lambda: no_sale.top_reasons_by_zone(t.visits("zone_name", "reason")),
-        "outlet_type_conversion": lambda: no_sale.outlet_type_conversion(t.visits("outlet_type")),
-        "outlet_mix": lambda: coverage.outlet_mix(t.outlets),
-        "zone_coverage": lambda: coverage.zone_coverage(
-            t.outlets, t.visits("outlet_id", "zone_name")
+        "no_sale_by_category": lambda: activity.no_sale_by_category(t.visits("reason_cat")),
+        "no_sale_by_zone": lambda: activity.no_sale_by_zone(t.visits("zone_name")),
+        "no_sale_reasons": lambda: activity.no_sale_reasons(t.visits("reason", "reason_cat")),
+        "top_reasons_by_zone": lambda: activity.top_reasons_by_zone(
+            t.visits("zone_name", "reason")
         ),
-        "type_coverage": lambda: coverage.type_coverage(t.outlets, t.visits("outlet_id")),
-        "zero_sale_beats": lambda: coverage.zero_sale_beats(t.beat_coverage),
-        "zone_totals": lambda: categories.zone_totals(t.zone_sales, t.outlets),
-        "category_tail_rollup": lambda: categories.category_tail_rollup(
-            t.matrix, t.sold_to_outlets
+        "outlet_type_conversion": lambda: activity.outlet_type_conversion(t.visits("outlet_type")),
+        "outlet_mix": lambda: outlets.outlet_mix(t.outlets),
+        "zone_coverage": lambda: outlets.zone_coverage(
+            t.outlets, t.visits("outlet_id", "zone_name")
         ),
-        "category_whitespace": lambda: categories.category_whitespace(t.matrix),
+        "type_coverage": lambda: outlets.type_coverage(t.outlets, t.visits("outlet_id")),
+        "zero_sale_beats": lambda: outlets.zero_sale_beats(t.beat_coverage),
+        "zone_totals": lambda: products.zone_totals(t.zone_sales, t.outlets),
+        "category_tail_rollup": lambda: products.category_tail_rollup(t.matrix, t.sold_to_outlets),
+        "category_whitespace": lambda: products.category_whitespace(t.matrix),
         "product_rankings": lambda: products.product_rankings(t.product_sales),
         "catalogue_health": lambda: products.catalogue_health(t.sold_overall),
         "division_sales": lambda: products.division_sales(t.sold_overall),
-        "category_by_outlet_type": lambda: categories.category_by_outlet_type(
+        "category_by_outlet_type": lambda: products.category_by_outlet_type(
             t.sold_overall, t.outlets
         ),
         "data_quality": lambda: quality.data_quality(
@@ -93,7 +89,7 @@ def _pivot_sections(t: Tables, core: CoreFigures) -> dict[str, Build]:
         "sku_movers": lambda: assortment.sku_movers(t.pivot, t.pivot_months),
         "rep_assortment": lambda: assortment.rep_assortment(t.pivot, t.pivot_months),
         "rep_manager": lambda: t.rep_manager,
-        "manager_scorecard": lambda: managers.manager_scorecard(core.rep_scorecard(), t.pivot),
+        "manager_scorecard": lambda: assortment.manager_scorecard(core.rep_scorecard(), t.pivot),
     }
 
 

@@ -1,4 +1,4 @@
-"""The clean and derived tables of one set of exports, which all analyses start from."""
+"""The clean and derived tables of one set of exports, which the report's sections share."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
@@ -12,9 +12,9 @@ from beatledger.functions.calendar import (
     have_years,
     reporting_months,
 )
-from beatledger.operators import categories, managers, overview, people, products, retention
-from beatledger.operators.visits import national_net, visit_rollup
-from beatledger.sources import cleaning, layouts
+from beatledger.jobs import activity, assortment, loading, products, retention
+from beatledger.jobs.activity import national_net, visit_rollup
+from beatledger.sources import layouts
 from beatledger.sources.landed import LandedExports
 from beatledger.workspace import staged
 
@@ -86,7 +86,7 @@ class Tables:
         If the months have years, so have the periods; a line without a valid date then has none.
         """
         raw = self.raw[layouts.ORDER_LINES.table]
-        lines = cleaning.load_order_lines(raw, date_formats=self.date_formats)
+        lines = loading.load_order_lines(raw, date_formats=self.date_formats)
         if have_years(self.months):
             return lines.withColumn("period_name", booked_month("period_name", "order_ts"))
         return lines
@@ -137,25 +137,25 @@ class Tables:
 
     @_table(shared=True)
     def outlets(self) -> DataFrame:
-        return cleaning.load_outlets(self.raw[layouts.OUTLETS.table])
+        return loading.load_outlets(self.raw[layouts.OUTLETS.table])
 
     @_table()
     def roster(self) -> DataFrame:
-        return cleaning.load_roster(self.raw[layouts.ROSTER.table], date_formats=self.date_formats)
+        return loading.load_roster(self.raw[layouts.ROSTER.table], date_formats=self.date_formats)
 
     @_table()
     def beats(self) -> DataFrame:
-        return cleaning.load_beats(self.raw[layouts.BEATS.table])
+        return loading.load_beats(self.raw[layouts.BEATS.table])
 
     @_table()
     def beat_coverage(self) -> DataFrame:
-        return cleaning.load_beat_coverage(self.raw[layouts.BEAT_COVERAGE.table])
+        return loading.load_beat_coverage(self.raw[layouts.BEAT_COVERAGE.table])
 
     @_table()
     def all_productivity(self) -> DataFrame:
         """Clean productivity rows of all months, and of files without a month."""
         raw = self.raw[layouts.PRODUCTIVITY.table]
-        return cleaning.load_productivity(raw, with_year=have_years(self.months))
+        return loading.load_productivity(raw, with_year=have_years(self.months))
 
     @_table()
     def productivity(self) -> DataFrame:
@@ -168,33 +168,27 @@ class Tables:
 
     @property
     def pivot_months(self) -> tuple[str, ...]:
-        """The reporting months that the pivot has a column for; all of them if it has none.
-
-        The pivot states no year, so of months with one name only the last listed can be meant.
-        """
-        columns = self.raw[layouts.UPC_PIVOT].columns
-        meant = {layouts.pivot_column(month): month for month in self.months}
-        months = tuple(month for month in self.months if month in meant.values())
-        return tuple(m for m in months if layouts.pivot_column(m) in columns) or months
+        """The reporting months that the pivot has a column for."""
+        return loading.pivot_months(self.raw[layouts.UPC_PIVOT], self.months)
 
     @_table(shared=True)
     def pivot(self) -> DataFrame:
-        return cleaning.load_pivot(self.raw[layouts.UPC_PIVOT], self.pivot_months)
+        return loading.load_pivot(self.raw[layouts.UPC_PIVOT], self.pivot_months)
 
     @_table()
     def upc(self) -> DataFrame:
         """The pivot in long form."""
-        return cleaning.load_upc(self.raw[layouts.UPC_PIVOT], self.pivot_months)
+        return loading.load_upc(self.raw[layouts.UPC_PIVOT], self.pivot_months)
 
     @_table(shared=True)
     def visit_lines(self) -> DataFrame:
-        return cleaning.load_visit_lines(self.raw[layouts.VISIT_LINES.table])
+        return loading.load_visit_lines(self.raw[layouts.VISIT_LINES.table])
 
     @_table()
     def repeated_visit_lines(self) -> DataFrame:
         """Clean visit lines with their repeats, which spares a shuffle where those do no harm."""
-        raw = cleaning.conform(self.raw[layouts.VISIT_LINES.table], layouts.VISIT_LINES)
-        return cleaning.clean_visit_lines(raw)
+        raw = loading.conform(self.raw[layouts.VISIT_LINES.table], layouts.VISIT_LINES)
+        return loading.clean_visit_lines(raw)
 
     @_table(shared=True)
     def shops(self) -> DataFrame:
@@ -203,16 +197,16 @@ class Tables:
 
     @_table()
     def monthly_trend(self) -> DataFrame:
-        return overview.monthly_trend(self.visits("period_name"), self.productivity, self.months)
+        return activity.monthly_trend(self.visits("period_name"), self.productivity, self.months)
 
     @_table(shared=True)
     def rep_scorecard(self) -> DataFrame:
         visits = self.visits("rep", "zone_name", "rep_level", "outlet_id")
-        return people.rep_scorecard(visits, self.productivity)
+        return activity.rep_scorecard(visits, self.productivity)
 
     @_table(shared=True)
     def rep_manager(self) -> DataFrame:
-        return managers.rep_manager(self.pivot)
+        return assortment.rep_manager(self.pivot)
 
     @_table(shared=True)
     def product_sales(self) -> DataFrame:
@@ -221,15 +215,15 @@ class Tables:
 
     @_table()
     def sales_cube(self) -> DataFrame:
-        return categories.sales_cube(self.outlet_lines)
+        return products.sales_cube(self.outlet_lines)
 
     @_table()
     def zone_sales(self) -> DataFrame:
         if self._reuse:
             return self.sales_cube.where(F.col("category").isNull())
-        return categories.zone_sales(self.lines)
+        return products.zone_sales(self.lines)
 
     @_table(shared=True)
     def matrix(self) -> DataFrame:
         """The category by zone matrix."""
-        return categories.category_zone_matrix(self.sales_cube, self.outlets)
+        return products.category_zone_matrix(self.sales_cube, self.outlets)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from beatledger.queries import sql
+from beatledger.jobs import sql
 from tests.support.exports import COLUMNS
 
 

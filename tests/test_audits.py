@@ -2,16 +2,16 @@
 
 from pyspark.sql import functions as F
 
-from beatledger.operators import audits
-from beatledger.queries import quality
-from beatledger.sources import cleaning
+from beatledger.jobs import loading, quality
 from tests.support.exports import COLUMNS, tables_of, write_exports
 from tests.support.frames import table
 
 
 def test_junk_is_told_from_blanks_and_from_real_zeros(spark, tmp_path):
     lines = [dict(net=cell) for cell in ("0", " 7 ", None, "\xa0", "NaN", "1,250")]
-    counts = quality.junk_cells(spark, write_exports(tmp_path, ["visit_lines"], order_lines=lines))
+    counts = quality.run_junk_cells(
+        spark, write_exports(tmp_path, ["visit_lines"], order_lines=lines)
+    )
     assert table(counts.where("junk > 0")) == [("order_lines", "net", 6, 2, 2, "1,250")]
     assert counts.where("table_name = 'visit_lines'").isEmpty()
 
@@ -19,7 +19,7 @@ def test_junk_is_told_from_blanks_and_from_real_zeros(spark, tmp_path):
 def test_only_the_earlier_copies_of_a_visit_are_stale(spark):
     pulls = [("a", 1, 10), ("a", 1, 10), ("b", 1, 25), ("a", 2, 35), ("a", None, 99)]
     lines = [dict(src_file=file, visit_id=n, net=net) for file, n, net in pulls]
-    inflation = audits.overlap_inflation(tables_of(spark, order_lines=lines).order_lines)
+    inflation = quality.overlap_inflation(tables_of(spark, order_lines=lines).order_lines)
     assert table(inflation) == [("April", 80, 1, 20, 25)]
 
 
@@ -27,11 +27,11 @@ def test_every_column_that_a_loader_parses_is_audited(spark, tmp_path, monkeypat
     parsed, raw = [], tables_of(spark).raw
     for parser in ("number_or_zero", "parse_time", "parse_day_first"):
         monkeypatch.setattr(
-            cleaning, parser, lambda cell, *_: parsed.append((name, cell)) or F.lit(0)
+            loading, parser, lambda cell, *_: parsed.append((name, cell)) or F.lit(0)
         )
     for name in COLUMNS:
-        getattr(cleaning, f"load_{name.removeprefix('upc_')}")(raw[name])
-    audited = quality.junk_cells(spark, write_exports(tmp_path))
+        getattr(loading, f"load_{name.removeprefix('upc_')}")(raw[name])
+    audited = quality.run_junk_cells(spark, write_exports(tmp_path))
     assert table(audited, "table_name", "column_name") == sorted(parsed)
 
 
@@ -42,7 +42,7 @@ def test_wrapped_cells_are_judged_by_their_inside(spark, tmp_path):
         beats=[dict(mapped_outlets='="12"')],
         upc_pivot=[dict(may_upc="-")],
     )
-    assert table(quality.junk_cells(spark, source).where("junk > 0")) == [
+    assert table(quality.run_junk_cells(spark, source).where("junk > 0")) == [
         ("roster", "joined_on", 3, 1, 1, "soon"),
         ("upc_pivot", "may_upc", 1, 0, 1, "-"),
     ]
@@ -59,7 +59,7 @@ def test_a_visit_pulled_again_under_another_period_is_stale_in_its_reported_mont
     ]
     lines = [dict(src_file=f, visit_id=n, period_name=month, net=net) for f, n, month, net in pulls]
     t = tables_of(spark, order_lines=lines)
-    inflation = audits.overlap_inflation(t.order_lines)
+    inflation = quality.overlap_inflation(t.order_lines)
     assert table(inflation) == [
         ("April", 100, 1, 50, 50),
         ("August", 100, 1, 100, 100),
@@ -77,5 +77,5 @@ def test_an_unmatched_name_is_paired_with_its_likely_spelling(spark):
         ],
         productivity=[dict(rep="Éva Lo")],
     )
-    names = audits.unmatched_rep_names(t.all_visits, t.productivity)
+    names = quality.unmatched_rep_names(t.all_visits, t.productivity)
     assert table(names, "rep", "likely_name") == [("Eva Lo", None), ("ÉVA  LO", "Éva Lo")]

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from beatledger.cli import main
+from beatledger.jobs.streams import DAILY_SALES
 from beatledger.sinks.store import Store
 from beatledger.sources import layouts
-from beatledger.streaming.daily_sales import DAILY_SALES
 from tests.support.documents import document_in
 from tests.support.files import drop_folder, export_file, workbook, write_files
 from tests.support.frames import table

@@ -4,7 +4,7 @@ import csv
 import io
 import random
 
-from beatledger.plans import landing
+from beatledger.jobs import exports
 from beatledger.sources import sheets, xlsx
 from tests.support.files import files_table, workbook
 from tests.support.frames import table
@@ -80,9 +80,9 @@ def test_damaged_workbooks_give_no_rows_and_are_listed(spark, tmp_path):
         "no such string.xlsx": workbook({"S": '<row><c t="s"><v>9</v></c></row>'}),
     }
     files = files_table(spark, {"good.xlsx": good, "good.xlsx.tmp": good, **damaged})
-    store = landing.land_workbooks(files, tmp_path)
-    assert table(store.read(landing.ROWS), "file_path", "cells") == [("good.xlsx", ["a"])]
-    problems = dict(table(store.read(landing.UNREADABLE)))
+    store = exports.land_workbooks(files, tmp_path)
+    assert table(store.read(exports.ROWS), "file_path", "cells") == [("good.xlsx", ["a"])]
+    problems = dict(table(store.read(exports.UNREADABLE)))
     assert list(problems) == list(damaged)
     assert "not a zip file" in problems["empty.xlsx"]
 
@@ -136,8 +136,8 @@ def test_empty_and_undecodable_csv_files_are_listed(spark, tmp_path):
         "latin.csv": b"A\ncaf\xe9",
         "ok.csv": b"A",
     }
-    store = landing.land_csv_files(files_table(spark, contents), tmp_path)
-    assert store.read(landing.ROWS).isEmpty()
-    assert table(store.read(landing.UNREADABLE)) == [
+    store = exports.land_csv_files(files_table(spark, contents), tmp_path)
+    assert store.read(exports.ROWS).isEmpty()
+    assert table(store.read(exports.UNREADABLE)) == [
         ("blank.csv", "empty file"), ("empty.csv", "empty file"), ("latin.csv", "not UTF-8 text"),
     ]

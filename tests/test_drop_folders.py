@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from beatledger.errors import MissingColumnError, MissingInputError, OutputExistsError
-from beatledger.plans import drop_folders, landing
+from beatledger.jobs import exports
 from beatledger.plans.tables import Tables
 from beatledger.sources import drops, layouts
 from tests.support.exports import awkward_exports, productivity_file, tables_of
@@ -103,14 +103,14 @@ def test_order_workbooks_stack_by_header(spark, tmp_path):
         "b/Secondary_Order_Dump_1.xlsx": workbook({"S": second}),
         "b/Secondary_Order_Dump_2.xlsx": b"",
     }
-    store = landing.land_order_workbooks(files_table(spark, contents), tmp_path)
+    store = exports.land_order_workbooks(files_table(spark, contents), tmp_path)
     assert table(
-        store.read(landing.ROWS), "src_row", "visit_id", "order_ts", "zone_name", "net"
+        store.read(exports.ROWS), "src_row", "visit_id", "order_ts", "zone_name", "net"
     ) == [
         (2, "007", None, "Unmapped", 7),
         (3, "8", datetime(2025, 4, 2), "Unmapped", 0),
     ]
-    counts = table(store.read(landing.FILE_COUNTS), "file_path", "row_count")
+    counts = table(store.read(exports.FILE_COUNTS), "file_path", "row_count")
     assert counts == list(zip(contents, (1, 1, 0)))
 
 
@@ -130,7 +130,7 @@ def test_pivots_keep_only_their_own_upc_months(spark):
         f"{name}/ProductPerformance.xlsx": workbook({"S": rows})
         for name, rows in (("a", merged), ("b", headless))
     }
-    long = drops.unpivot_upc_workbooks(
+    long = exports.unpivot_upc_workbooks(
         drops.blocks_of_kind(files_table(spark, contents), layouts.PERFORMANCE)
     )
     assert [row[1:] for row in table(long)] == [
@@ -153,18 +153,18 @@ def test_folders_are_refreshed_apart_and_a_rerun_replaces_the_output(spark, tmp_
     rich["rich/ProductPerformance.xlsx"] = workbook({"S": SUMMARY})
     broken = drop_folder("broken", orders=[order(1, 500)]) | {"broken/A_Users.csv": b"User Name"}
     files = files_table(spark, rich | broken | drop_folder("idle"))
-    store = drop_folders.refresh_drop_folders(files, tmp_path)
-    assert table(drop_folders.folder_outcomes(store)) == [
+    store = exports.refresh_drop_folders(files, tmp_path)
+    assert table(exports.folder_outcomes(store)) == [
         ("broken", False, *[None] * 13),
         ("idle", True, *[0] * 12, False),
         ("rich", True, 1, 2, 1, 2, 1, 50, 20, 8, 2, 1, 50, 1, True),
     ]
-    assert only_row(store.read(drop_folders.REJECTED)).reason.startswith("roster: no_column (DOJ, ")
-    written = spark.read.json(store.file(drop_folders.FIGURES))
+    assert only_row(store.read(exports.REJECTED)).reason.startswith("roster: no_column (DOJ, ")
+    written = spark.read.json(store.file(exports.FIGURES))
     assert table(written, "folder", "net") == [("idle", 0), ("rich", 20)]
 
-    store = drop_folders.refresh_drop_folders(files.limit(0), tmp_path)
-    assert drop_folders.folder_outcomes(store).isEmpty()
+    store = exports.refresh_drop_folders(files.limit(0), tmp_path)
+    assert exports.folder_outcomes(store).isEmpty()
 
 
 def test_sound_folders_land_together_and_a_rerun_replaces_them(spark, tmp_path):
@@ -175,17 +175,17 @@ def test_sound_folders_land_together_and_a_rerun_replaces_them(spark, tmp_path):
     contents["a/ProductPerformance_2.xlsx"] = workbook({"S": [["Shop", "Visit Id"], ["S", "07"]]})
     contents["a/ProductPerformance_3.xlsx"] = workbook({"S": SUMMARY})
     files = files_table(spark, contents)
-    store = drop_folders.land_drop_folders(files, tmp_path)
-    assert table(drop_folders.landed_rows(store).drop("src_file")) == [
+    store = exports.land_drop_folders(files, tmp_path)
+    assert table(exports.landed_rows(store).drop("src_file")) == [
         ("a", "beats", 2, [" B ", None, "3"]),
         ("a", "beats", 3, [" B ", None, "3"]),
         ("a", "upc_pivot", 3, [None, None, "R", None, None, "2", None, None, None]),
         ("a", "upc_pivot", 4, [None, None, None, "P", *[None] * 5]),
         ("a", "visit_lines", 2, ["07", None, None, None, None, "S", None, None, None]),
     ]
-    assert table(store.read(drop_folders.REJECTED)) == [("bad", "roster: unreadable")]
-    store = drop_folders.land_drop_folders(files.where("file_path LIKE 'bad/%'"), tmp_path)
-    assert drop_folders.landed_rows(store).isEmpty()
+    assert table(store.read(exports.REJECTED)) == [("bad", "roster: unreadable")]
+    store = exports.land_drop_folders(files.where("file_path LIKE 'bad/%'"), tmp_path)
+    assert exports.landed_rows(store).isEmpty()
 
 
 def test_one_report_over_all_folders_takes_rows_in_order_of_folder(spark, tmp_path):
@@ -202,10 +202,10 @@ def test_one_report_over_all_folders_takes_rows_in_order_of_folder(spark, tmp_pa
     contents["a/ProductPerformance.xlsx"] = export_file(
         layouts.PERFORMANCE, [dict(visit_id=9, shop="S", net=4)], layout=layouts.VISIT_LINES
     )
-    report, landed = drop_folders.refresh_from_files(
+    report, landed = exports.refresh_from_files(
         files_table(spark, contents), tmp_path, date_formats=["dd-MMM-yyyy"]
     )
-    assert table(landed.read(drop_folders.ACCEPTED)) == [("a",), (later,)]
+    assert table(landed.read(exports.ACCEPTED)) == [("a",), (later,)]
     assert table(report.contents().groupBy("block_name").count()) == [("core", 24), ("lines", 5)]
     assert table(report.section("rep_scorecard"), "rep", "zone_name", "net") == [("First", "W", 16)]
     worked = report.section("monthly_trend").where("present_days > 0")
@@ -216,10 +216,10 @@ def test_one_report_over_all_folders_takes_rows_in_order_of_folder(spark, tmp_pa
 def test_a_preferred_master_is_read_in_place_of_the_first(spark, tmp_path):
     newer = {"drop/z_Beats.csv": export_file(layouts.ROUTE_MASTER, [dict(beat="newer")])}
     write_files(tmp_path, drop_folder("drop", beats=[dict(beat="first")]) | newer)
-    landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "out", preferred=["z_Beats.csv"])
+    exports.land_drop_folder(spark, tmp_path / "drop", tmp_path / "out", preferred=["z_Beats.csv"])
     assert table(Tables.read(spark, tmp_path / "out").beats, "beat") == [("newer",)]
     with pytest.raises(MissingInputError, match="Beats.csv is not among"):
-        landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "no", preferred=["Beats.csv"])
+        exports.land_drop_folder(spark, tmp_path / "drop", tmp_path / "no", preferred=["Beats.csv"])
 
 
 def test_empty_files_are_listed_once_whatever_their_names(spark, tmp_path):
@@ -248,7 +248,7 @@ def test_real_files_land_as_the_tables_they_were_made_from(spark, tmp_path):
     contents[names["visit_lines"]] = export_file(
         layouts.PERFORMANCE, rows["visit_lines"], layout=layouts.VISIT_LINES
     )
-    landing.land_drop_folder(spark, write_files(tmp_path / "drop", contents), tmp_path / "landed")
+    exports.land_drop_folder(spark, write_files(tmp_path / "drop", contents), tmp_path / "landed")
     landed, original = Tables.read(spark, tmp_path / "landed"), tables_of(spark, **rows)
     for name in ("rep_scorecard", "matrix", "shops", "upc", "roster", "beats", "beat_coverage"):
         assert table(getattr(landed, name).drop("src_row")) == table(
@@ -258,14 +258,14 @@ def test_real_files_land_as_the_tables_they_were_made_from(spark, tmp_path):
 
 def test_chosen_texts_can_land_as_missing_values(spark, tmp_path):
     write_files(tmp_path, drop_folder("drop", orders=[order(1, 5, zone_name="NA", rep="Nan")]))
-    landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "landed", missing=["NA", "nan"])
+    exports.land_drop_folder(spark, tmp_path / "drop", tmp_path / "landed", missing=["NA", "nan"])
     lines = Tables.read(spark, tmp_path / "landed").lines
     assert table(lines, "zone_name", "rep") == [("Unmapped", "Nan")]
 
 
 def test_landing_never_writes_into_an_existing_folder(spark, tmp_path):
     with pytest.raises(OutputExistsError):
-        landing.land_drop_folder(spark, tmp_path, tmp_path)
+        exports.land_drop_folder(spark, tmp_path, tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -279,5 +279,5 @@ def test_landing_never_writes_into_an_existing_folder(spark, tmp_path):
 def test_landing_stops_with_a_named_error(spark, tmp_path, orders, error, message):
     write_files(tmp_path, drop_folder("drop") | {f"drop/{ORDERS}": orders})
     with pytest.raises(error, match=message):
-        landing.land_drop_folder(spark, tmp_path / "drop", tmp_path / "landed")
+        exports.land_drop_folder(spark, tmp_path / "drop", tmp_path / "landed")
     assert not (tmp_path / "landed").exists()

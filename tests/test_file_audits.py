@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from beatledger.plans import file_audits
+from beatledger.jobs import exports
 from beatledger.sources import layouts
 from tests.support.files import drop_folder, export_file, files_table, workbook
 from tests.support.frames import table
@@ -27,7 +27,7 @@ def test_every_summary_is_checked_cell_by_cell_and_ok_needs_both_sides(spark):
     second = [HEADERS, [999, "GT", "Tea"], [2, "GT", "Soap"], [4, "GT", "Soap"]]
     second += [["-", "GT", "Salt"]]
     files = files_table(spark, area("a", first, second) | area("no summary"))
-    checked = file_audits.reconcile_channel_summary(files).drop("folder", "problem", "diff")
+    checked = exports.reconcile_channel_summary(files).drop("folder", "problem", "diff")
     assert [(path[-6], *cell) for path, *cell in table(checked)] == [
         ("1", "GT", "Salt", None, 0, "not_in_summary"),
         ("1", "GT", "Soap", None, 6, "not_in_summary"),
@@ -53,7 +53,7 @@ def test_what_cannot_be_checked_says_why_and_claims_nothing(spark):
         **drop_folder("idle"),
         "idle/ProductPerformance.xlsx": workbook({"S": [HEADERS]}),
     }
-    checked = file_audits.reconcile_channel_summary(files_table(spark, contents))
+    checked = exports.reconcile_channel_summary(files_table(spark, contents))
     assert table(checked, "folder", "verdict", "problem") == [
         ("alone", "unusable_orders", "orders: no_file; outlets: no_file"),
         ("cut", "unusable_orders", "orders: unreadable"),
@@ -67,7 +67,7 @@ def test_what_cannot_be_checked_says_why_and_claims_nothing(spark):
 def test_a_later_summary_is_checked_in_place_of_one_at_the_same_path(spark):
     files = files_table(spark, area("a", [HEADERS, [1, "GT", "Tea"]]))
     later = {"a/ProductPerformance_1.xlsx": workbook({"S": [HEADERS, [10, "GT", "Tea"]]})}
-    checked = file_audits.reconcile_channel_summary(files, files_table(spark, later))
+    checked = exports.reconcile_channel_summary(files, files_table(spark, later))
     assert table(checked.where("category = 'Tea'"), "summary_net", "verdict") == [(10, "ok")]
 
 
@@ -89,7 +89,7 @@ def test_passed_over_masters_are_compared_after_cleaning(spark):
         "c/{}1": chosen,
     }
     contents = {f"{p.format('Outlet_Dump_GeoHierarchy')}.xlsx": v for p, v in versions.items()}
-    changes = table(file_audits.outlet_master_changes(files_table(spark, contents)))
+    changes = table(exports.outlet_master_changes(files_table(spark, contents)))
     assert [(path[0], path[-6], first[-6], *rest) for path, first, *rest in changes] == [
         ("a", "2", "1", "04", "added", []),
         ("a", "2", "1", "3", "changed", ["territory", "zone_name"]),

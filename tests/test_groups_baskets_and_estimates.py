@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from beatledger.operators import baskets, estimates, identity
+from beatledger.jobs import outlets, products, retention
 from tests.support.exports import tables_of
 from tests.support.frames import frame, table
 from tests.support.settings import AS_ON_A_CLUSTER, spark_settings
@@ -33,12 +33,12 @@ GRAPHS = {
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components_of_any_shape(spark, shape):
     edges = frame(spark, "high BIGINT, low BIGINT", [(max(e), min(e)) for e in GRAPHS[shape]])
-    assert table(identity.smallest_connected(edges)) == smallest_by_search(GRAPHS[shape])
+    assert table(outlets.smallest_connected(edges)) == smallest_by_search(GRAPHS[shape])
 
 
 def test_a_chain_of_twenty_thousand_links(spark):
     edges = spark.range(20_000).selectExpr("id + 1 AS high", "id AS low")
-    assert table(identity.smallest_connected(edges).groupBy("low").count()) == [(0, 20_000)]
+    assert table(outlets.smallest_connected(edges).groupBy("low").count()) == [(0, 20_000)]
 
 
 def test_all_names_and_ids_of_one_visit_form_one_group(spark):
@@ -51,7 +51,7 @@ def test_all_names_and_ids_of_one_visit_form_one_group(spark):
             dict(visit_id=v, outlet_id=o) for v, o in ((1, 5), (1, 4), (1, None), (2, 1), (None, 2))
         ],
     )
-    groups = identity.outlet_identity_groups(t.visit_lines, t.order_lines)
+    groups = outlets.outlet_identity_groups(t.visit_lines, t.order_lines)
     assert table(groups) == [("A", 4, 2, 2), ("B", 4, 2, 2)]
 
 
@@ -75,7 +75,7 @@ def test_frequent_baskets_equal_counting_every_subset(spark, visits, share):
     ]
     sold = tables_of(spark, order_lines=lines).sold
     with spark_settings(spark, AS_ON_A_CLUSTER):
-        found = table(baskets.frequent_baskets(sold, min_share=share))
+        found = table(products.frequent_baskets(sold, min_share=share))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
@@ -85,15 +85,15 @@ def test_a_basket_of_the_whole_catalogue_counts_like_any_other(spark):
     bought = [(n, (n + step) % 700) for n in range(700) for step in (1, 2, 3)]
     bought += [range(700), *[(0, 699)] * 3]
     lines = [dict(visit_id=v, product=f"P{n:03}", net=1) for v, ns in enumerate(bought) for n in ns]
-    found = baskets.frequent_baskets(tables_of(spark, order_lines=lines).sold)
+    found = products.frequent_baskets(tables_of(spark, order_lines=lines).sold)
     assert table(found, "products", "baskets") == [(["P000", "P699"], 5)]
 
 
 def test_the_passes_follow_the_size_of_the_sets_and_not_their_number(spark, monkeypatch):
-    written, staged = [], baskets.staged
-    monkeypatch.setattr(baskets, "staged", lambda *given: written.append(given) or staged(*given))
+    written, staged = [], products.staged
+    monkeypatch.setattr(products, "staged", lambda *given: written.append(given) or staged(*given))
     lines = [dict(visit_id=v, product=f"P{n}", net=1) for v in range(10) for n in range(12)]
-    found = baskets.frequent_baskets(tables_of(spark, order_lines=lines).sold)
+    found = products.frequent_baskets(tables_of(spark, order_lines=lines).sold)
     sizes = table(found.groupBy("set_size", "baskets", "lift").count())
     assert sizes == [(size, 10, 1, math.comb(12, size)) for size in range(2, 13)]
     assert len(written) == 1 + 2 * 11
@@ -105,7 +105,7 @@ def test_estimated_reach_is_close_and_ignores_repeats(spark):
     sold = tables_of(spark, order_lines=[*lines, dict(product="Q")]).sold
 
     def reach(rows):
-        return table(estimates.product_reach(estimates.reach_sketches(rows)))
+        return table(products.product_reach(products.reach_sketches(rows)))
 
     once, twice = reach(sold), reach(sold.union(sold).repartition(3))
     assert once == [
@@ -128,7 +128,7 @@ def test_reorder_gaps_are_true_quantiles_within_one_percent(spark):
         day = date(2025, 3, 1) + timedelta(draw.randrange(150))
         days[key].add(day)
         lines.append(dict(distributor=key[0], shop=key[1], visit_date=f"{day:%d/%m/%Y}"))
-    rows = table(estimates.reorder_gaps(tables_of(spark, visit_lines=lines).visit_lines))
+    rows = table(retention.reorder_gaps(tables_of(spark, visit_lines=lines).visit_lines))
     assert [row[0] for row in rows] == ["D", "E"]
     for name, count, long_ones, *quantiles in rows:
         shops = [sorted(dates) for (dist, shop), dates in days.items() if dist == name and shop]

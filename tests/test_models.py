@@ -8,10 +8,9 @@ from datetime import date, timedelta
 import pandas as pd
 import pytest
 
-from beatledger.models import lapse_risk, outlet_type, recommendations, visit_conversion
-from beatledger.operators.products import purchases
+from beatledger.jobs import predictions
+from beatledger.jobs.products import purchases
 from beatledger.plans.tables import Tables
-from beatledger.queries import predictions
 from tests.support.exports import awkward_exports, tables_of
 from tests.support.frames import only_row, table
 
@@ -44,7 +43,7 @@ def bought_by_outlet(lines, months):
 
 def test_lapse_risk_ranks_the_shops_that_lapsed(spark, sample):
     assert area_under_curve(
-        table(predictions.lapse_risk_model(spark, sample), "lapsed", "risk")
+        table(predictions.run_lapse_risk_model(spark, sample), "lapsed", "risk")
     ) > 0.65
 
 
@@ -56,7 +55,7 @@ def test_lapse_risk_ignores_lines_after_the_cutoff(spark):
 
     def scored(*later):
         lines = tables_of(spark, visit_lines=[*history, *later]).visit_lines
-        return table(lapse_risk.lapse_risk(lines), "shop", "days_since", "risk", "lapsed")
+        return table(predictions.lapse_risk(lines), "shop", "days_since", "risk", "lapsed")
 
     draw = random.Random(6)
     history = [line(f"S{draw.randrange(40)}", draw.randint(30, 130)) for _ in range(120)]
@@ -68,7 +67,7 @@ def test_lapse_risk_ignores_lines_after_the_cutoff(spark):
 
 
 def test_visit_conversion_beats_the_overall_rate(spark, sample):
-    rows = table(predictions.visit_conversion_model(spark, sample), "productive", "probability")
+    rows = table(predictions.run_visit_conversion_model(spark, sample), "productive", "probability")
     visits = Tables.read(spark, sample).visits("period_name")
     rate = only_row(
         visits.where(~visits.period_name.isin(*LATER)).selectExpr("avg(int(productive))")
@@ -79,7 +78,7 @@ def test_visit_conversion_beats_the_overall_rate(spark, sample):
 
 def test_visit_conversion_ignores_what_the_scored_months_sold(spark):
     def scored(lines):
-        model = visit_conversion.visit_conversion(tables_of(spark, order_lines=lines).order_lines)
+        model = predictions.visit_conversion(tables_of(spark, order_lines=lines).order_lines)
         return table(model, "visit_id", "probability")
 
     lines = awkward_exports(seed=3)["order_lines"]
@@ -94,25 +93,26 @@ def test_visit_conversion_ignores_what_the_scored_months_sold(spark):
 
 def test_recommendations_beat_the_best_sellers(spark, sample):
     lines = Tables.read(spark, sample).lines
-    before, after = (bought_by_outlet(lines, m) for m in (visit_conversion.TRAINING_MONTHS, LATER))
+    before, after = (bought_by_outlet(lines, m) for m in (predictions.TRAINING_MONTHS, LATER))
     buyers = Counter(product for products in before.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = sum(
         len(after[outlet] & set([p for p in popular if p not in own][:5]))
         for outlet, own in before.items()
     )
-    assert predictions.sku_recommendations(spark, sample).where("bought_later").count() > baseline
+    offers = predictions.run_sku_recommendations(spark, sample)
+    assert offers.where("bought_later").count() > baseline
 
 
 def test_every_outlet_gets_its_best_unbought_products_whatever_it_buys_later(spark):
     def offered(raw, offers):
         lines = tables_of(spark, order_lines=raw).order_lines
-        rows = recommendations.sku_recommendations(lines, offers)
+        rows = predictions.sku_recommendations(lines, offers)
         return table(rows, "outlet_id", "rank_no", "product", "score")
 
     raw = awkward_exports(seed=4)["order_lines"]
     bought = bought_by_outlet(
-        tables_of(spark, order_lines=raw).lines, visit_conversion.TRAINING_MONTHS
+        tables_of(spark, order_lines=raw).lines, predictions.TRAINING_MONTHS
     )
     catalogue = set().union(*bought.values())
     bought[900] = set(sorted(catalogue)[2:])
@@ -126,7 +126,7 @@ def test_every_outlet_gets_its_best_unbought_products_whatever_it_buys_later(spa
 
 
 def test_inferred_types_beat_the_most_common_type(spark, sample):
-    tagged = predictions.outlet_type_inference(spark, sample).where("outlet_type != 'Untagged'")
+    tagged = predictions.run_outlet_type_inference(spark, sample).where("outlet_type != 'Untagged'")
     rows = table(tagged, "outlet_type", "predicted_type")
     commonest = max(Counter(actual for actual, _ in rows).values())
     assert sum(actual == predicted for actual, predicted in rows) >= 1.5 * commonest
@@ -144,13 +144,13 @@ def test_each_type_comes_from_a_model_trained_without_that_outlet(spark):
 
     def score(outlet, kind):
         peers = [ranges[n] for n in types if types[n] == kind and n != outlet]
-        total = sum(map(len, peers)) + outlet_type.SMOOTHING * 8
+        total = sum(map(len, peers)) + predictions.SMOOTHING * 8
         shares = [
-            (sum(p in r for r in peers) + outlet_type.SMOOTHING) / total for p in ranges[outlet]
+            (sum(p in r for r in peers) + predictions.SMOOTHING) / total for p in ranges[outlet]
         ]
         return len(peers) * math.prod(shares)
 
-    rows = table(outlet_type.infer_outlet_types(t.outlets, t.lines))
+    rows = table(predictions.infer_outlet_types(t.outlets, t.lines))
     assert [row[:3] for row in rows] == [(n, types[n], len(ranges[n])) for n in types]
     for outlet, _, _, predicted in rows:
         best = max(score(outlet, kind) for kind in ("A", "B", "C", "Only one"))
@@ -164,15 +164,15 @@ def test_models_answer_when_there_is_nothing_to_learn_from(spark):
         outlets=[dict(outlet_id=1, outlet_type="Kiosk")],
         visit_lines=[dict(shop="S", visit_date=day) for day in ("1/7/2025", "12/8/2025")],
     )
-    assert only_row(lapse_risk.lapse_risk(t.visit_lines)).risk == 0.5
-    assert only_row(visit_conversion.visit_conversion(t.order_lines)).probability == 0.5
-    assert recommendations.sku_recommendations(t.order_lines).isEmpty()
-    assert only_row(outlet_type.infer_outlet_types(t.outlets, t.lines)).predicted_type is None
+    assert only_row(predictions.lapse_risk(t.visit_lines)).risk == 0.5
+    assert only_row(predictions.visit_conversion(t.order_lines)).probability == 0.5
+    assert predictions.sku_recommendations(t.order_lines).isEmpty()
+    assert only_row(predictions.infer_outlet_types(t.outlets, t.lines)).predicted_type is None
 
 
 def test_visit_conversion_learns_the_overall_rate_from_a_single_month(spark):
     lines = [dict(visit_id=n, period_name="June", net=int(n < 2)) for n in range(8)]
     t = tables_of(spark, order_lines=[*lines, dict(visit_id=9, period_name="July", rep="New")])
     assert only_row(
-        visit_conversion.visit_conversion(t.order_lines)
+        predictions.visit_conversion(t.order_lines)
     ).probability == pytest.approx(0.25, abs=0.06)

@@ -5,11 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from beatledger.plans.report import refresh_report
+from beatledger.jobs import activity, distributors, loading, products
+from beatledger.jobs.reporting import refresh_report
 from beatledger.plans.sections import CoreFigures, core_sections, optional_blocks
 from beatledger.plans.tables import Tables
-from beatledger.queries import activity, distributors, products
-from beatledger.sources import cleaning
 
 
 def plan_of(rows):
@@ -39,25 +38,25 @@ def test_no_section_pairs_all_rows_or_runs_python(spark, awkward, uncut_lineage)
 
 
 def test_the_month_filter_and_the_needed_columns_reach_the_scan(spark, awkward, capsys):
-    columns, filters = scans_of(products.division_sales(spark, awkward), capsys)
+    columns, filters = scans_of(products.run_division_sales(spark, awkward), capsys)
     assert columns == [{"period_name", "product", "division", "net"}]
     assert "In(period_name" in filters[0]
 
 
 def test_a_visit_carries_only_the_attributes_asked_for(spark, awkward, capsys):
-    rows = activity.no_sale_by_zone(spark, awkward)
+    rows = activity.run_no_sale_by_zone(spark, awkward)
     columns, _ = scans_of(rows, capsys)
     assert columns == [{"visit_id", "period_name", "zone_name", "net", "src_file", "src_row"}]
     assert plan_of(rows).count("Exchange hashpartitioning") == 2
 
 
 def test_repeats_are_not_removed_where_they_do_no_harm(spark, awkward, capsys):
-    columns, _ = scans_of(distributors.repeat_purchase(spark, awkward), capsys)
+    columns, _ = scans_of(distributors.run_repeat_purchase(spark, awkward), capsys)
     assert columns == [{"visit_id", "shop"}]
 
 
 def test_a_refresh_reads_the_order_lines_three_times(spark, awkward, tmp_path, monkeypatch):
-    load, rows_read = cleaning.load_order_lines, spark.sparkContext.accumulator(0)
+    load, rows_read = loading.load_order_lines, spark.sparkContext.accumulator(0)
 
     @F.arrow_udf("boolean")
     def counted(rows):
@@ -67,6 +66,6 @@ def test_a_refresh_reads_the_order_lines_three_times(spark, awkward, tmp_path, m
     def load_counted(raw, **options):
         return load(raw.where(counted.asNondeterministic()("src_row")), **options)
 
-    monkeypatch.setattr(cleaning, "load_order_lines", load_counted)
+    monkeypatch.setattr(loading, "load_order_lines", load_counted)
     refresh_report(spark, awkward, tmp_path)
     assert rows_read.value == 3 * Tables.read(spark, awkward).raw["order_lines"].count()

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from beatledger.operators import assortment, categories, managers, products
+from beatledger.jobs import assortment, products
 from tests.support.exports import tables_of
 from tests.support.frames import only_row, table
 
@@ -17,7 +17,7 @@ def sale(zone, category, net, outlet=1):
 
 def test_whitespace_includes_cells_that_sold_nothing(spark):
     lines = [sale("East", "X", 100), sale("West", "X", 100), sale("West", "Y", 200)]
-    gaps = categories.category_whitespace(tables_of(spark, order_lines=lines, outlets=ZONES).matrix)
+    gaps = products.category_whitespace(tables_of(spark, order_lines=lines, outlets=ZONES).matrix)
     assert table(gaps, "rank_no", "category", "zone_name", "zone_share", "gap", "upside") == [
         (1, "X", "West", Decimal("33.3"), Decimal("16.7"), 50),
         (2, "Y", "East", 0, 50, 50),
@@ -27,7 +27,7 @@ def test_whitespace_includes_cells_that_sold_nothing(spark):
 def test_whitespace_holds_for_very_large_sales(spark):
     amount = 9 * 10**13
     lines = [sale("East", "X", amount), sale("West", "Y", amount)] * 400
-    gaps = categories.category_whitespace(tables_of(spark, order_lines=lines, outlets=ZONES).matrix)
+    gaps = products.category_whitespace(tables_of(spark, order_lines=lines, outlets=ZONES).matrix)
     assert table(gaps, "gap", "upside") == [(50, 200 * amount)] * 2
 
 
@@ -39,11 +39,11 @@ def test_the_folded_line_counts_each_outlet_once_and_keeps_the_sales(spark):
         sale("", "C", 1, 2),
     ]
     t = tables_of(spark, order_lines=lines, outlets=ZONES)
-    assert table(categories.category_tail_rollup(t.matrix, t.sold, listed=1)) == [
+    assert table(products.category_tail_rollup(t.matrix, t.sold, listed=1)) == [
         (1, "East", "A", 70, 1, 70, 70, 1),
         (2, "East", "All other categories (2)", 31, 2, 30, 30, 0),
     ]
-    unfolded = categories.category_tail_rollup(t.matrix, t.sold, listed=3)
+    unfolded = products.category_tail_rollup(t.matrix, t.sold, listed=3)
     assert table(unfolded, "category") == [("A",), ("B",), ("C",)]
 
 
@@ -107,7 +107,7 @@ def test_a_team_counts_shared_outlets_twice_and_products_of_reps_without_visits(
         order_lines=[dict(visit_id=n, rep=rep, outlet_id=1) for n, rep in enumerate("ABZ")],
         upc_pivot=[dict(manager="M", rep=r, product=p, may_upc=1) for r, p in ("AX", "BX", "CY")],
     )
-    teams = managers.manager_scorecard(t.rep_scorecard, t.pivot)
+    teams = assortment.manager_scorecard(t.rep_scorecard, t.pivot)
     assert table(teams, "manager", "reps", "outlets", "skus", "mapped_reps", "unmapped_reps") == [
         ("M", 2, 2, 2, 2, 1),
         ("Unmapped", 1, 1, 0, 2, 1),

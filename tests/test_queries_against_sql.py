@@ -7,22 +7,22 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from beatledger import queries
-from beatledger.queries import sql
+from beatledger import jobs
+from beatledger.jobs import sql
 from tests.support.exports import write_exports
 from tests.support.frames import bag, run_sql
 from tests.support.settings import AS_ON_A_CLUSTER, GENERATED_CODE
 
 MODULES = [
-    importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
+    importlib.import_module(f"{jobs.__name__}.{module.name}")
+    for module in pkgutil.iter_modules(jobs.__path__)
     if not module.ispkg
 ]
 QUERIES = {
-    name: member
+    name.removeprefix("run_"): member
     for module in MODULES
     for name, member in vars(module).items()
-    if inspect.getmodule(member) is module and not name.startswith("_")
+    if inspect.getmodule(member) is module and name.startswith("run_")
 }
 WITH_SQL = [name for name in QUERIES if name in sql.names()]
 

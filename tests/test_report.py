@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from beatledger.errors import InvalidReportError, MissingColumnError, MissingInputError
+from beatledger.jobs import loading
+from beatledger.jobs.reporting import Report, enrich_report, publish, refresh_report
 from beatledger.parallel import concurrently
-from beatledger.plans.report import Report, enrich_report, publish, refresh_report
-from beatledger.sources import cleaning
 from tests.support.documents import document_in, nested
 from tests.support.exports import landed, tables_of, write_exports
 from tests.support.frames import assert_matches_sql, run_sql, table
@@ -178,7 +178,7 @@ def test_a_table_that_fails_is_attempted_once_however_many_sections_need_it(spar
         attempts.append(raw)
         raise InterruptedError
 
-    monkeypatch.setattr(cleaning, "load_outlets", failing)
+    monkeypatch.setattr(loading, "load_outlets", failing)
     tables = tables_of(spark)
     with pytest.raises(InterruptedError):
         concurrently(spark, [lambda: tables.outlets] * 5)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from beatledger.operators import distributors, retention
+from beatledger.jobs import distributors, retention
 from tests.support.exports import tables_of
 from tests.support.frames import only_row, table
 

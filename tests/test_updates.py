@@ -13,26 +13,24 @@ from pyspark.errors import StreamingQueryException
 
 from beatledger.errors import ChangedSettingError, MissingInputError
 from beatledger.filesystem import Folder
+from beatledger.jobs import streams, updates
+from beatledger.jobs.streams import read_stream
+from beatledger.jobs.updates import APPLIED_FILES
 from beatledger.operators.relational import as_doubles
-from beatledger.plans import incremental, merge
-from beatledger.plans.batches import APPLIED_FILES
 from beatledger.plans.tables import Tables
-from beatledger.queries import updates
 from beatledger.sinks import store as stores
 from beatledger.sinks.store import Store
 from beatledger.sources import layouts
-from beatledger.streaming import daily_sales, export_intake, shop_recency
-from beatledger.streaming.runner import read_stream
 from tests.support.exports import landed, tables_of
 from tests.support.files import DROPPED_AT, export_file, files_table
 from tests.support.frames import assert_matches_sql, table
 from tests.support.settings import AS_ON_A_CLUSTER, spark_settings
 
 BATCH_JOBS = {
-    "merge_order_exports": (merge.merge_order_exports, lambda store: store.read(merge.LINES)),
+    "merge_order_exports": (updates.merge_order_exports, lambda store: store.read(updates.LINES)),
     "incremental_month_refresh": (
-        incremental.apply_order_exports,
-        lambda store: as_doubles(store.read(incremental.FIGURES)),
+        updates.apply_order_exports,
+        lambda store: as_doubles(store.read(updates.FIGURES)),
     ),
 }
 STREAMS = {
@@ -76,8 +74,8 @@ def test_batches_in_any_order_with_a_stop_and_a_replay(spark, awkward, tmp_path,
 
 @pytest.mark.parametrize(
     ("name", "stored"), [
-        ("merge_order_exports", merge.LINES),
-        ("incremental_month_refresh", incremental.VISITS),
+        ("merge_order_exports", updates.LINES),
+        ("incremental_month_refresh", updates.VISITS),
     ]
 )
 def test_only_the_affected_months_are_rewritten(spark, tmp_path, name, stored):
@@ -94,9 +92,9 @@ def test_only_the_affected_months_are_rewritten(spark, tmp_path, name, stored):
 
 def test_stored_figures_cannot_be_continued_for_other_months(spark, tmp_path):
     lines, store = tables_of(spark).order_lines, Store(spark, tmp_path)
-    incremental.apply_order_exports(store, lines, ["April"])
+    updates.apply_order_exports(store, lines, ["April"])
     with pytest.raises(ChangedSettingError, match="April"):
-        incremental.apply_order_exports(store, lines, ["April", "May"])
+        updates.apply_order_exports(store, lines, ["April", "May"])
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -107,7 +105,8 @@ def test_streams_survive_any_batching_and_stops(spark, awkward, tmp_path, monkey
     inbox.mkdir()
 
     def run():
-        return getattr(updates, name)(spark, tmp_path, tmp_path / "store")
+        module = streams if name.startswith("stream_") else updates
+        return getattr(module, f"run_{name}")(spark, tmp_path, tmp_path / "store")
 
     assert run().isEmpty()
     for number, stop in enumerate([None, "before", "after"]):
@@ -126,7 +125,7 @@ def test_a_stream_left_running_takes_in_new_files_one_by_one(spark, tmp_path):
     stream = read_stream(spark, tmp_path, "order_lines", files_per_batch=1)
     sale = landed("order_lines", [dict(product="P", order_date="2025-04-01", net=3)])
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(daily_sales.stream_daily_sales, stream, output, "100 milliseconds")
+        running = pool.submit(streams.stream_daily_sales, stream, output, "100 milliseconds")
         for name in ("first", "second"):
             pq.write_table(sale, tmp_path / name)
             (inbox / name).hardlink_to(tmp_path / name)
@@ -139,19 +138,20 @@ def test_a_stream_left_running_takes_in_new_files_one_by_one(spark, tmp_path):
 
 
 def test_a_store_without_its_progress_record_is_refused(spark, awkward, tmp_path):
-    updates.stream_daily_sales(spark, awkward, tmp_path / "store")
+    streams.run_stream_daily_sales(spark, awkward, tmp_path / "store")
     shutil.copytree(
         tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("progress")
     )
     with pytest.raises(MissingInputError, match="files already read"):
-        updates.stream_daily_sales(spark, awkward, tmp_path / "copy")
+        streams.run_stream_daily_sales(spark, awkward, tmp_path / "copy")
 
 
 def test_undated_product_lines_are_set_aside(spark, tmp_path):
     lines = [dict(product="P", order_date=day, net=3) for day in ("2025-04-01", "junk", "junk")]
     pq.write_table(landed("order_lines", [*lines, dict()]), tmp_path / "order_lines.parquet")
-    assert table(updates.stream_daily_sales(spark, tmp_path, tmp_path / "store"), "net") == [(3,)]
-    undated = Store(spark, tmp_path / "store").read(daily_sales.UNDATED_LINES)
+    days = streams.run_stream_daily_sales(spark, tmp_path, tmp_path / "store")
+    assert table(days, "net") == [(3,)]
+    undated = Store(spark, tmp_path / "store").read(streams.UNDATED_LINES)
     assert table(undated, "src_row", "net") == [(3, 3), (4, 3)]
 
 
@@ -162,7 +162,9 @@ def test_a_shop_lapses_without_receiving_a_row(spark, tmp_path):
     for shop, day in (("undated", None), ("old", "1/4/2025"), ("young", "15/5/2025")):
         pq.write_table(landed("visit_lines", [dict(shop=shop, visit_date=day)]), inbox / shop)
         seen.append(
-            table(updates.stream_shop_recency(spark, tmp_path, tmp_path / "store"), "shop", "seg")
+            table(
+                streams.run_stream_shop_recency(spark, tmp_path, tmp_path / "store"), "shop", "seg"
+            )
         )
     assert seen == [
         [],
@@ -180,7 +182,7 @@ def test_each_workbook_lands_once(spark, tmp_path, monkeypatch):
     def drop(name, contents):
         rows = [dict(file_path=p, dropped_at=DROPPED_AT, file_bytes=b) for p, b in contents.items()]
         pq.write_table(pa.Table.from_pylist(rows), inbox / name)
-        return updates.stream_export_intake(spark, tmp_path, tmp_path / "store")
+        return streams.run_stream_export_intake(spark, tmp_path, tmp_path / "store")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_at_commit(patch, after=True)
@@ -195,8 +197,8 @@ def test_each_workbook_lands_once(spark, tmp_path, monkeypatch):
         (broken, DROPPED_AT, False, 0, 0),
     ]
     store = Store(spark, tmp_path / "store")
-    assert store.read(export_intake.LINES).count() == 2
-    assert table(store.read(export_intake.UNREADABLE), "file_path") == [(broken,)]
+    assert store.read(streams.LINES).count() == 2
+    assert table(store.read(streams.UNREADABLE), "file_path") == [(broken,)]
 
 
 def test_a_path_that_comes_twice_in_one_batch_lands_once(spark, tmp_path):
@@ -205,16 +207,16 @@ def test_a_path_that_comes_twice_in_one_batch_lands_once(spark, tmp_path):
     drops = [(later, amended), (DROPPED_AT, first), (DROPPED_AT, first)]
     rows = [dict(file_path=path, dropped_at=time, file_bytes=content) for time, content in drops]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "export_files.parquet")
-    log = updates.stream_export_intake(spark, tmp_path, tmp_path / "store")
+    log = streams.run_stream_export_intake(spark, tmp_path, tmp_path / "store")
     assert table(log) == [(path, DROPPED_AT, True, 1, 7)]
-    assert table(Store(spark, tmp_path / "store").read(export_intake.LINES), "net") == [(7,)]
+    assert table(Store(spark, tmp_path / "store").read(streams.LINES), "net") == [(7,)]
 
 
 def test_no_join_shuffles_the_contents_of_files(spark, tmp_path, capsys):
     files = files_table(spark, {"known": b"1", "new": b"2"})
     with spark_settings(spark, AS_ON_A_CLUSTER), Store(spark, tmp_path).change() as change:
-        change.append(export_intake.INTAKE_LOG, files.where("file_path = 'known'"))
-        fresh = export_intake._new_files(files, export_intake._arrivals(change, files))
+        change.append(streams.INTAKE_LOG, files.where("file_path = 'known'"))
+        fresh = streams._new_files(files, streams._arrivals(change, files))
         assert table(fresh, "file_path") == [("new",)]
         fresh.explain()
     plan = capsys.readouterr().out
@@ -228,8 +230,8 @@ def test_a_batch_writes_only_the_shops_that_it_mentions(spark, tmp_path, monkeyp
     for visit, shops in enumerate(["abcde", "a", "a"]):
         lines = [dict(shop=shop, visit_id=visit, visit_date="1/4/2025", net=1) for shop in shops]
         pq.write_table(landed("visit_lines", lines), inbox / str(visit))
-        result = updates.stream_shop_recency(spark, tmp_path, tmp_path / "store")
-        folders = Store(spark, tmp_path / "store").locations(shop_recency.SHOPS)
+        result = streams.run_stream_shop_recency(spark, tmp_path, tmp_path / "store")
+        folders = Store(spark, tmp_path / "store").locations(streams.SHOPS)
         sizes.append([len(pq.read_table(folder)) for folder in folders])
     assert sizes == [[5], [5, 1], [5]]
     assert table(result, "shop", "visits", "net")[:2] == [("a", 3, 3), ("b", 1, 1)]

@@ -1,6 +1,6 @@
 import pytest
 
-from beatledger.operators import views
+from beatledger.jobs import reporting
 from tests.support.frames import frame, table
 
 REPS = [("Éva", "West", 5), ("eve", "West", 9), ("ÉVORA", "West", 5), ("é.v%", "East", None)]
@@ -12,19 +12,19 @@ def reps(spark):
 
 
 def test_search_ignores_case_but_not_accents_and_ties_go_by_key(reps):
-    view = views.table_view(reps, ["rep"], "net", search="éV", facets={"zone_name": "West"})
+    view = reporting.table_view(reps, ["rep"], "net", search="éV", facets={"zone_name": "West"})
     shown = table(view, "rank_no", "rep", "match_count", "table_count")
     assert shown == [(1, "ÉVORA", 2, 4), (2, "Éva", 2, 4)]
 
 
 @pytest.mark.parametrize("text", [".", "%"])
 def test_search_text_is_taken_literally(reps, text):
-    assert table(reps.where(views.matches(text, ["rep"])), "rep") == [("é.v%",)]
+    assert table(reps.where(reporting.matches(text, ["rep"])), "rep") == [("é.v%",)]
 
 
 def test_blank_values_sort_last_in_either_direction(reps):
     for descending in (True, False):
-        view = views.table_view(reps, ["rep"], "net", descending, facets={"zone_name": ""})
+        view = reporting.table_view(reps, ["rep"], "net", descending, facets={"zone_name": ""})
         assert table(view, "rank_no", "net")[-1] == (4, None)
 
 
@@ -32,7 +32,7 @@ def test_shared_filters_touch_only_sections_with_the_column_and_are_not_remember
     sections = {"reps": reps, "shops": frame(spark, "seg STRING", [("New",), ("Churned",)])}
 
     def sizes(**filters):
-        return [rows.count() for rows in views.shared_filters(sections, filters).values()]
+        return [rows.count() for rows in reporting.shared_filters(sections, filters).values()]
 
     assert sizes(zone_name="East", seg="Churned") == [1, 1]
     assert sizes(zone_name="West") == [3, 2]

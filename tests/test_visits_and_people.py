@@ -6,9 +6,9 @@ from decimal import Decimal
 import pytest
 
 from beatledger.errors import MissingColumnError
-from beatledger.operators import coverage, no_sale, overview, people, quality
-from beatledger.plans.intake_checks import warn_of_files_without_month, warn_of_overlap
-from beatledger.sources import cleaning
+from beatledger.jobs import activity, loading, outlets, quality
+from beatledger.jobs.loading import warn_of_files_without_month
+from beatledger.jobs.quality import warn_of_overlap
 from tests.support.exports import productivity_file, tables_of
 from tests.support.frames import only_row, table
 
@@ -34,7 +34,7 @@ def test_headline_counts_outlets_outside_the_master_and_takes_ties_to_even(spark
     lines += [dict(visit_id=20, outlet_id=1, product="Tea", net=12.5), dict(visit_id=21, net=-2)]
     t = tables_of(spark, order_lines=lines, outlets=[dict(outlet_id=1)] * 2)
     kpis = only_row(
-        overview.headline_kpis(t.all_visits, t.roster, t.outlets, t.beats, t.productivity)
+        activity.headline_kpis(t.all_visits, t.roster, t.outlets, t.beats, t.productivity)
     )
     assert (kpis.tc, kpis.pc, kpis.conv, kpis.avg_order) == (16, 1, Decimal("6.2"), 10)
     assert (kpis.coverage_pct, kpis.billed_pct, kpis.visits_per_day) == (200, 100, 0)
@@ -49,7 +49,7 @@ def test_any_months_can_be_reported_and_an_empty_one_shows_zeros(spark):
     )
     trend = table(t.monthly_trend, "period_name", "tc", "present_days", "spd")
     assert trend == [("December", 0, 0, 0), ("January", 1, 2, 4)]
-    assert table(people.headcount_arc(t.productivity), "period_name") == [("January",)]
+    assert table(activity.headcount_arc(t.productivity), "period_name") == [("January",)]
 
 
 @pytest.mark.parametrize(
@@ -59,7 +59,7 @@ def test_any_months_can_be_reported_and_an_empty_one_shows_zeros(spark):
 def test_trend_compares_only_complete_months(spark, days, compared):
     worked = [dict(src_file=productivity_file(m), present_days=d) for m, d in enumerate(days, 4)]
     t = tables_of(spark, productivity=worked)
-    assert table(overview.kpi_trend(t.monthly_trend), "prev_month", "cur_month") == compared * 6
+    assert table(activity.kpi_trend(t.monthly_trend), "prev_month", "cur_month") == compared * 6
 
 
 def test_conversion_moves_in_points_and_sales_in_percent(spark):
@@ -69,7 +69,7 @@ def test_conversion_moves_in_points_and_sales_in_percent(spark):
         order_lines=[dict(visit_id=n, period_name=m, net=v) for n, (m, v) in enumerate(sales)],
         productivity=[dict(src_file=productivity_file(m), present_days=1) for m in (4, 5)],
     )
-    moves = overview.kpi_trend(t.monthly_trend).where("metric IN ('conv', 'net')")
+    moves = activity.kpi_trend(t.monthly_trend).where("metric IN ('conv', 'net')")
     assert table(moves, "metric", "delta", "delta_unit") == [
         ("conv", 50, "points"),
         ("net", 50, "percent"),
@@ -78,9 +78,9 @@ def test_conversion_moves_in_points_and_sales_in_percent(spark):
 
 def test_everyone_is_active_if_the_export_has_no_status_column(spark):
     t = tables_of(spark, productivity=[dict(user_status="Active"), dict(user_status=None)])
-    assert only_row(people.headcount_arc(t.productivity, t.has_user_status)).active_rows == 1
+    assert only_row(activity.headcount_arc(t.productivity, t.has_user_status)).active_rows == 1
     t.raw["productivity"] = t.raw["productivity"].drop("user_status")
-    assert only_row(people.headcount_arc(t.productivity, t.has_user_status)).active_rows == 2
+    assert only_row(activity.headcount_arc(t.productivity, t.has_user_status)).active_rows == 2
 
 
 @pytest.mark.parametrize("id_type", ["BIGINT", "STRING"])
@@ -88,7 +88,7 @@ def test_a_reps_zone_is_that_of_the_lowest_order_number(spark, id_type):
     lines = [dict(visit_id=10, zone_name="East"), dict(visit_id=9, zone_name="West")]
     t = tables_of(spark, order_lines=lines, productivity=[dict(present_days=-1)])
     visits = t.all_visits.withColumn("visit_id", t.all_visits.visit_id.cast(id_type))
-    rep = only_row(people.rep_scorecard(visits, t.productivity))
+    rep = only_row(activity.rep_scorecard(visits, t.productivity))
     assert (rep.rep, rep.zone_name, rep.rep_level, rep.vpd) == ("", "West", "Unassigned", 0)
 
 
@@ -97,12 +97,12 @@ def test_idle_staff_are_counted_before_the_list_is_cut(spark):
         dict(rep=name, is_active="true", is_field="true") for name in ("B", "B", "a", "A", "C")
     ]
     t = tables_of(spark, roster=staff, order_lines=[dict(visit_id=1, rep="A")])
-    assert table(people.idle_reps(t.roster, t.all_visits, listed=2)) == [(1, "B", 4), (2, "B", 4)]
+    assert table(activity.idle_reps(t.roster, t.all_visits, listed=2)) == [(1, "B", 4), (2, "B", 4)]
 
 
 def test_a_tie_between_reason_categories_goes_to_the_smallest(spark):
     lines = [dict(visit_id=n, reason_cat=category) for n, category in enumerate("BABA")]
-    reasons = no_sale.no_sale_reasons(tables_of(spark, order_lines=lines).all_visits)
+    reasons = activity.no_sale_reasons(tables_of(spark, order_lines=lines).all_visits)
     assert table(reasons) == [("Not recorded", 1, 4, "A")]
 
 
@@ -115,7 +115,7 @@ def test_zone_reach_follows_the_master_and_zone_sales_follow_the_visit(spark):
             dict(visit_id=2, outlet_id=None, zone_name="Moon", net=7),
         ],
     )
-    zones = coverage.zone_coverage(t.outlets, t.all_visits)
+    zones = outlets.zone_coverage(t.outlets, t.all_visits)
     assert table(zones, "zone_name", "ordered", "net") == [("East", 1, 0), ("West", 0, 5)]
 
 
@@ -142,6 +142,6 @@ def test_productivity_files_without_a_month_are_named(spark, caplog):
 
 def test_loaders_name_missing_required_columns_and_accept_missing_optional_ones(spark):
     raw = tables_of(spark, outlets=[dict(outlet_id=1)]).raw["outlets"]
-    assert only_row(cleaning.load_outlets(raw.drop("territory"))).territory == ""
+    assert only_row(loading.load_outlets(raw.drop("territory"))).territory == ""
     with pytest.raises(MissingColumnError, match="outlets lacks .*: zone_name, channel"):
-        cleaning.load_outlets(raw.drop("channel", "zone_name"))
+        loading.load_outlets(raw.drop("channel", "zone_name"))

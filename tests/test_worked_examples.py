@@ -2,7 +2,7 @@
 
 import pytest
 
-from beatledger.queries import (
+from beatledger.jobs import (
     activity,
     assortment,
     distributors,
@@ -37,7 +37,7 @@ def visits(columns, *values):
 def test_the_fifteenth_region_of_a_tie_is_left_out_and_inactive_staff_count_as_field(answer):
     roster = [dict(region_name=f"R{n:02}", is_active="true") for n in [*range(15), 14]]
     roster += [dict(region_name="R13", designation='="Rep"', rep_level="L1", is_field="TRUE")]
-    assert answer(activity.roster_breakdown, roster=roster) == [
+    assert answer(activity.run_roster_breakdown, roster=roster) == [
         ("designation", "Rep", 1),
         ("designation", "Unassigned", 16),
         ("level", "L1", 1),
@@ -52,7 +52,7 @@ def test_the_fifteenth_region_of_a_tie_is_left_out_and_inactive_staff_count_as_f
 
 def test_months_without_a_joiner_do_not_use_up_the_fourteen(answer):
     days = [f"{year}-03-31" for year in range(2001, 2016)] + ["2015-03-01 08:00:00", "2016-02-30"]
-    assert answer(activity.joiners_by_month, roster=[dict(joined_on=day) for day in days]) == [
+    assert answer(activity.run_joiners_by_month, roster=[dict(joined_on=day) for day in days]) == [
         *((f"{year}-03", 1) for year in range(2002, 2015)),
         ("2015-03", 2),
     ]
@@ -61,7 +61,7 @@ def test_months_without_a_joiner_do_not_use_up_the_fourteen(answer):
 def test_a_blank_reason_category_merges_with_its_label_and_returns_are_no_sale(answer):
     lines = visits("reason_cat net", (None, 0), ("Not recorded", -5), ("Stock", 4), ("stock", 1))
     lines += [dict(visit_id=3, reason_cat="Other", net=-4)]
-    assert answer(activity.no_sale_by_category, order_lines=lines) == [
+    assert answer(activity.run_no_sale_by_category, order_lines=lines) == [
         ("Not recorded", 2, 3),
         ("Stock", 1, 3),
     ]
@@ -69,7 +69,7 @@ def test_a_blank_reason_category_merges_with_its_label_and_returns_are_no_sale(a
 
 def test_a_zone_where_every_visit_sold_has_no_row(answer):
     lines = visits("zone_name net", ("W", 0), *[("W", 1)] * 15, ("E", 1), (" ", 0))
-    assert answer(activity.no_sale_by_zone, order_lines=lines) == [
+    assert answer(activity.run_no_sale_by_zone, order_lines=lines) == [
         ("Unmapped", 1, 1, 100),
         ("W", 1, 16, 6.2),
     ]
@@ -78,7 +78,7 @@ def test_a_zone_where_every_visit_sold_has_no_row(answer):
 def test_zones_are_ranked_by_their_listed_reasons_only(answer):
     reasons = [*(("W", r) for r in "ddcba"), *[("E", "x")] * 4, ("A", None)]
     found = answer(
-        activity.top_reasons_by_zone,
+        activity.run_top_reasons_by_zone,
         *("zone_rank", "zone_name", "rank_no", "reason", "n"),
         order_lines=visits("zone_name reason", *reasons),
     )
@@ -93,7 +93,7 @@ def test_zones_are_ranked_by_their_listed_reasons_only(answer):
 
 def test_without_orders_the_average_order_is_the_rounded_net(answer):
     lines = visits("outlet_type net", ("Bar", 4), ("Bar", 2), ("Bar", -1), (None, -3.5))
-    assert answer(activity.outlet_type_conversion, order_lines=lines) == [
+    assert answer(activity.run_outlet_type_conversion, order_lines=lines) == [
         ("Bar", 3, 2, 66.7, 5, 2),
         ("Untagged", 1, 0, 0, -3.5, -4),
     ]
@@ -111,7 +111,7 @@ MASTER = rows(
 
 
 def test_the_outlet_mix_counts_first_rows_and_one_without_an_id(answer):
-    assert answer(outlets.outlet_mix, outlets=MASTER) == [
+    assert answer(outlets.run_outlet_mix, outlets=MASTER) == [
         ("channel", "", 2),
         ("channel", "MT", 1),
         ("channel", "mt", 1),
@@ -126,7 +126,7 @@ def test_the_outlet_mix_counts_first_rows_and_one_without_an_id(answer):
 
 def test_type_coverage_follows_the_master_and_a_null_id_matches_nothing(answer):
     lines = visits("outlet_id net outlet_type", (1, 5, "X"), (1, 5), (2, 0), (None, 5), (9, 5))
-    assert answer(outlets.type_coverage, outlets=MASTER, order_lines=lines) == [
+    assert answer(outlets.run_type_coverage, outlets=MASTER, order_lines=lines) == [
         ("Bar", 3, 1, 33.3),
         ("Untagged", 1, 0, 0),
     ]
@@ -136,7 +136,8 @@ def test_the_category_grid_breaks_ties_by_name_on_both_axes(answer):
     master = [dict(outlet_id=n, outlet_type=f"T{min(n, 7)}") for n in range(9)]
     lines = [dict(product="P", category=f"C{n}", outlet_type="T6", net=1) for n in range(9)]
     lines += [dict(product="P", category="C8", outlet_type="T0", net=2)]
-    assert answer(products.category_by_outlet_type, outlets=master, order_lines=lines) == sorted(
+    grid = answer(products.run_category_by_outlet_type, outlets=master, order_lines=lines)
+    assert grid == sorted(
         (f"C{category}", f"T{kind}", cat_rank, type_rank, 2 if (category, kind) == (8, 0) else 0)
         for cat_rank, category in enumerate([8, 0, 1, 2, 3, 4, 5, 6], 1)
         for type_rank, kind in enumerate([7, 0, 1, 2, 3, 4, 5], 1)
@@ -156,11 +157,11 @@ SALES = rows(
 
 
 def test_a_product_whose_sales_cancel_out_is_dead(answer):
-    assert answer(products.catalogue_health, order_lines=SALES) == [(2, 2, 2)]
+    assert answer(products.run_catalogue_health, order_lines=SALES) == [(2, 2, 2)]
 
 
 def test_divisions_of_equal_sales_are_ranked_by_name(answer):
-    assert answer(products.division_sales, order_lines=SALES) == [
+    assert answer(products.run_division_sales, order_lines=SALES) == [
         ("Care", 3, -1),
         ("Food", 1, 5),
         ("Unassigned", 2, 5),
@@ -177,14 +178,14 @@ def test_divisions_of_equal_sales_are_ranked_by_name(answer):
 )
 def test_concentration_counts_only_distributed_products(answer, counts, expected):
     pivot = [dict(rep="R", product=f"P{n}", may_upc=upc) for n, upc in enumerate(counts)]
-    assert answer(assortment.sku_concentration, upc_pivot=pivot) == [expected]
+    assert answer(assortment.run_sku_concentration, upc_pivot=pivot) == [expected]
 
 
 def test_the_filter_cube_counts_an_outlet_once_in_every_cell(answer):
     lines = visits("rep zone_name outlet_id net", ("R", "W", 1, 6), ("r", "W", 1, -1))
     pivot = [dict(manager="M", rep="R")]
     by_manager = [("", 2, 1, 50, 5, 1), ("M", 1, 1, 100, 6, 1), ("Unmapped", 1, 0, 0, -1, 1)]
-    assert answer(assortment.filter_cube, order_lines=lines, upc_pivot=pivot) == [
+    assert answer(assortment.run_filter_cube, order_lines=lines, upc_pivot=pivot) == [
         (zone, month, *figures)
         for zone in ("", "W")
         for month in ("", "April")
@@ -204,7 +205,7 @@ SHOPS = rows(
 
 
 def test_an_empty_segment_is_listed_with_zeros(answer):
-    assert answer(retention.rfm_segments, visit_lines=SHOPS) == [
+    assert answer(retention.run_rfm_segments, visit_lines=SHOPS) == [
         ("Active", 0, 0, 0, 0, 0),
         ("At risk", 1, 3, 25, 18.8, 3),
         ("Churned", 1, 8, 25, 50, 8),
@@ -213,7 +214,7 @@ def test_an_empty_segment_is_listed_with_zeros(answer):
 
 
 def test_a_shop_belongs_to_the_rep_on_its_last_row_whatever_the_date(answer):
-    assert answer(retention.rfm_by_rep, visit_lines=SHOPS) == [
+    assert answer(retention.run_rfm_by_rep, visit_lines=SHOPS) == [
         ("", 1, 0, 0, 1, 100, 8),
         ("Al", 3, 2, 1, 0, 33.3, 3),
     ]
@@ -221,7 +222,9 @@ def test_a_shop_belongs_to_the_rep_on_its_last_row_whatever_the_date(answer):
 
 @pytest.mark.parametrize(("national", "scope"), [(256, 6.2), (0, None)])
 def test_the_retention_summary_has_no_scope_without_national_sales(answer, national, scope):
-    found = answer(retention.rfm_summary, visit_lines=SHOPS, order_lines=visits("net", [national]))
+    found = answer(
+        retention.run_rfm_summary, visit_lines=SHOPS, order_lines=visits("net", [national])
+    )
     assert found == [("31 Jul 2025", 30, 60, 4, 2, 8, 3, 25, scope)]
 
 
@@ -234,7 +237,7 @@ def test_a_distributors_best_product_goes_by_summed_sales_and_then_by_name(answe
         ("D", 2, "S", "A", 1.5, 3),
         (None, None, None, None, 75, 0),
     )
-    assert answer(distributors.distributor_scorecard, visit_lines=lines) == [
+    assert answer(distributors.run_distributor_scorecard, visit_lines=lines) == [
         ("D", 5, 6, 2, 1, 1, 2, 1, 2, 5, 6.2, "A"),
         ("Unmapped", 75, 0, 0, 1, 1, 1, 1, 0, 75, 93.8, ""),
     ]
@@ -244,7 +247,7 @@ def test_the_sixtieth_route_is_decided_by_its_distributor(answer):
     lines = [dict(beat=f"B{n:02}", distributor="D", net=1) for n in range(59)]
     lines += [dict(beat="B58", distributor="C", net=1)]
     lines += [dict(beat="Z", net=1, shop=shop, visit_id=7) for shop in "ST"]
-    assert answer(distributors.beat_performance, visit_lines=lines) == [
+    assert answer(distributors.run_beat_performance, visit_lines=lines) == [
         *((f"B{n:02}", "D", n + 2, 1, 1, 0, 1) for n in range(58)),
         ("B58", "C", 60, 1, 1, 0, 1),
         ("Z", "Unmapped", 1, 2, 2, 1, 1),
@@ -254,7 +257,7 @@ def test_the_sixtieth_route_is_decided_by_its_distributor(answer):
 def test_velocity_is_ranked_by_sales_and_not_by_units(answer):
     lines = [dict(product=f"P{n:02}", net=1, units=n) for n in range(40)]
     lines += [dict(product="Z", shop=s, net=1, units=u) for s, u in zip("abcd", (1, 1, 1, -2))]
-    assert answer(distributors.sku_velocity, visit_lines=lines) == [
+    assert answer(distributors.run_sku_velocity, visit_lines=lines) == [
         *((f"P{n:02}", n + 2, 1, n, 1, 1, n) for n in range(39)),
         ("Z", 1, 4, 1, 4, 1, 0.2),
     ]
@@ -264,7 +267,7 @@ def test_velocity_is_ranked_by_sales_and_not_by_units(answer):
 def test_data_quality_counts_blanks_and_their_labels_alike(answer, master, figures):
     reasons = visits("reason net", (None, 0), ("Not recorded", 0), ("Closed", 0), (None, 1))
     found = answer(
-        quality.data_quality,
+        quality.run_data_quality,
         outlets=master,
         order_lines=SALES + reasons,
         roster=rows("designation", ['=""'], ["Unassigned"], ["Rep"]),
@@ -275,7 +278,7 @@ def test_data_quality_counts_blanks_and_their_labels_alike(answer, master, figur
 
 def test_a_covered_visit_counts_once_and_at_its_order_value(answer):
     found = answer(
-        quality.export_scope,
+        quality.run_export_scope,
         order_lines=visits("zone_name rep net", ("W", "Al", 1), ("W", "Bo", 15), ("E", "Al", 0)),
         visit_lines=rows("visit_id rep net", (1, "Al", 50), (1, "Al", 60), (3, "bo", 1)),
         upc_pivot=[dict(rep=" Bo ")],
@@ -286,7 +289,7 @@ def test_a_covered_visit_counts_once_and_at_its_order_value(answer):
 def test_a_reps_month_agrees_up_to_exactly_one_point(answer):
     reported = rows("rep tc pc", ("A", 100, 99), ("B", 1000, 989), ("C", 0, 5))
     found = answer(
-        quality.reconcile_rep_months,
+        quality.run_reconcile_rep_months,
         order_lines=visits("rep net", ("A", 1), ("B", 1), ("C", 0), ("D", 1)),
         productivity=[*reported, dict(rep="D", tc=2, src_file=productivity_file(5))],
     )
@@ -303,7 +306,7 @@ def test_a_shop_that_buys_twice_in_a_month_is_one_unique_call(answer):
     bought = [("S", day, 1) for day in ("1/4/2025", "2/4/2024", "1/5/2025", "1/3/2025")]
     lines = rows("shop visit_date net", *bought, ("T", "3/4/2025", 0), ("U", None, 1))
     found = answer(
-        quality.reconcile_upc,
+        quality.run_reconcile_upc,
         visit_lines=[dict(rep="R", product="P", **line) for line in lines],
         upc_pivot=[dict(rep="R", product="P", april_upc=1, june_upc=2), dict(june_upc=1)],
     )
@@ -313,7 +316,7 @@ def test_a_shop_that_buys_twice_in_a_month_is_one_unique_call(answer):
 def test_a_month_at_exactly_seven_tenths_is_complete(answer):
     days = [(4, 20), (5, 13.5), (6, 10), (6, 18), (6, 0), (8, 3)]
     productivity = [dict(src_file=productivity_file(month), present_days=n) for month, n in days]
-    assert answer(activity.partial_months, productivity=productivity) == [
+    assert answer(activity.run_partial_months, productivity=productivity) == [
         ("April", 1, 20, 20, False, "previous"),
         ("August", 1, 3, 3, True, None),
         ("July", 0, 0, 0, True, None),
@@ -321,7 +324,7 @@ def test_a_month_at_exactly_seven_tenths_is_complete(answer):
         ("May", 1, 13.5, 13.5, True, None),
     ]
     april = productivity[:1]
-    alone = answer(activity.partial_months, "is_partial", "trend_role", productivity=april)
+    alone = answer(activity.run_partial_months, "is_partial", "trend_role", productivity=april)
     assert alone == [(False, None), *[(True, None)] * 4]
 
 
@@ -335,7 +338,7 @@ def test_a_december_order_booked_in_january_falls_in_the_next_year(answer):
         ("soon", "April", 3),
     )
     lines += [dict(visit_id=3, order_date="2025-04-09", period_name="March", net=1)]
-    assert answer(activity.booking_months, order_lines=lines) == [
+    assert answer(activity.run_booking_months, order_lines=lines) == [
         ("2024-04", "2024-04", 0, 1, 0, 0),
         ("2025-01", "2024-12", 1, 1, 1, 5),
         ("2026-03", "2025-04", 11, 1, 1, 2),
