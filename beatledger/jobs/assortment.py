@@ -17,15 +17,7 @@ from beatledger.functions.ordering import best_by, from_first_row
 from beatledger.jobs.activity import rep_scorecard, visit_rollup
 from beatledger.jobs.loading import load_order_lines, load_pivot, load_productivity, pivot_months
 from beatledger.jobs.products import product_categories, product_lines
-from beatledger.operators.relational import (
-    align,
-    as_doubles,
-    attach,
-    lookup,
-    spine,
-    top_n,
-    with_totals,
-)
+from beatledger.operators.relational import align, as_doubles, lookup, spine, top_n, with_totals
 
 # A final month with less than this share of the previous month's UPC was cut short.
 COMPLETE_MONTH_SHARE = 0.7
@@ -41,11 +33,10 @@ def _last_complete(monthly_upc: Sequence[Column], complete_share: float) -> Colu
     return len(monthly_upc) - (final < Decimal(str(complete_share)) * previous).cast("int")
 
 
-def _with_last_complete(
-    rows: DataFrame, pivot: DataFrame, months: Sequence[str], complete_share: float
-) -> DataFrame:
-    sums = [total(F.col("by_month")[i]) for i in range(len(months))]
-    return attach(rows, pivot.agg(_last_complete(sums, complete_share).alias("last_complete")))
+def _with_last_complete(sums: DataFrame, months: Sequence[str], complete_share: float) -> DataFrame:
+    """Add ``last_complete`` to an aggregate whose ``by_month`` sums cover the whole pivot."""
+    monthly_upc = [total(F.col("by_month")[i]) for i in range(len(months))]
+    return with_totals(sums, _last_complete(monthly_upc, complete_share).alias("last_complete"))
 
 
 def assortment_by_month(
@@ -169,9 +160,10 @@ def sku_movers(
     complete_share: float = COMPLETE_MONTH_SHARE,
 ) -> DataFrame:
     """The products that gained and lost the most UPC from the first to the last complete month."""
-    skus = _distributed_skus(pivot, _monthly_sums(months))
+    skus = pivot.groupBy("product").agg(F.sum("total").alias("total_upc"), _monthly_sums(months))
     moves = (
-        _with_last_complete(skus, pivot, months, complete_share)
+        _with_last_complete(skus, months, complete_share)
+        .where(F.col("total_upc") > 0)
         .select(
             "product",
             F.col("by_month")[0].alias("first_upc"),
@@ -213,27 +205,30 @@ def rep_assortment(
 
     The manager is the one on the rep's first row.
     """
-    per_product = (
-        _with_last_complete(pivot, pivot, months, complete_share)
-        .groupBy("rep", "product")
-        .agg(
-            *from_first_row("src_file", "src_row", "manager"),
-            F.sum(F.when(F.col("total") > 0, F.col("total"))).alias("upc"),
-            F.max("total").alias("best_row"),
-            F.bool_or(F.element_at("by_month", F.col("last_complete")) > 0).alias("sold_lately"),
-        )
+    sold_in = [F.max(F.col("by_month")[i]) > 0 for i in range(len(months))]
+    per_product = pivot.groupBy("rep", "product").agg(
+        *from_first_row("src_file", "src_row", "manager"),
+        F.sum(F.when(F.col("total") > 0, F.col("total"))).alias("upc"),
+        F.max("total").alias("best_row"),
+        F.array(*sold_in).alias("sold_in"),
+        _monthly_sums(months),
     )
+    # Products are counted for every month, since only the sums tell which is the last complete one.
+    monthly_skus = [F.count_if(F.col("sold_in")[i]) for i in range(len(months))]
+    per_rep = per_product.groupBy("rep").agg(
+        *from_first_row("manager"),
+        F.count("upc").alias("skus"),
+        F.array(*monthly_skus).alias("monthly_skus"),
+        F.sum("upc").alias("upc"),
+        best_by("product", "best_row").alias("top_sku"),
+        pct(F.max("best_row"), F.sum("upc")).alias("top_share"),
+        _monthly_sums(months),
+    )
+    skus_last = F.element_at("monthly_skus", F.col("last_complete")).alias("skus_last")
     return (
-        per_product.groupBy("rep")
-        .agg(
-            *from_first_row("manager"),
-            F.count("upc").alias("skus"),
-            F.count_if("sold_lately").alias("skus_last"),
-            F.sum("upc").alias("upc"),
-            best_by("product", "best_row").alias("top_sku"),
-            pct(F.max("best_row"), F.sum("upc")).alias("top_share"),
-        )
+        _with_last_complete(per_rep, months, complete_share)
         .where(F.col("skus") > 0)
+        .select("rep", "manager", "skus", skus_last, "upc", "top_sku", "top_share")
     )
 
 

@@ -12,6 +12,7 @@ from beatledger.jobs.activity import national_net
 from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines, load_visit_lines
 from beatledger.operators.relational import align, as_doubles, top_n, with_totals
 from beatledger.sources import layouts
+from beatledger.workspace import checkpointed
 
 # The measures of reach, each with the column whose distinct values it counts.
 _COUNTED = {
@@ -93,7 +94,14 @@ def distributor_summary(
 
     The share of the top n is 0 while there are fewer than n distributors.
     """
-    sales = lines.groupBy("distributor").agg(F.sum("net").alias("net"))
+    per_product = checkpointed(
+        lines.groupBy("distributor", "product").agg(
+            F.sum("net").alias("net"),
+            F.min("visit_date").alias("first_date"),
+            F.max("visit_date").alias("last_date"),
+        )
+    )
+    sales = per_product.groupBy("distributor").agg(F.sum("net").alias("net"))
     leading = [
         F.when(F.count("*") >= n, total("net", where=F.col("rank_no") <= n))
         .otherwise(0)
@@ -101,8 +109,8 @@ def distributor_summary(
         for n in tops
     ]
     span = [
-        F.coalesce(date_label(F.min("visit_date")), F.lit("")).alias("date_from"),
-        F.coalesce(date_label(F.max("visit_date")), F.lit("")).alias("date_to"),
+        F.coalesce(date_label(F.min("first_date")), F.lit("")).alias("date_from"),
+        F.coalesce(date_label(F.max("last_date")), F.lit("")).alias("date_to"),
         F.count_distinct("product").alias("skus"),
     ]
     figures = align(
@@ -110,7 +118,7 @@ def distributor_summary(
         sales.agg(F.count("*").alias("distributors"), total("net").alias("net")),
         top_n(sales, max(tops), F.desc("net")).agg(*leading),
         _reach(lines, [], "outlets", "visits", "beats", "reps"),
-        lines.agg(*span),
+        per_product.agg(*span),
         national,
     )
     return figures.select(

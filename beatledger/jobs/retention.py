@@ -14,7 +14,7 @@ from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import from_last_row, order_number
 from beatledger.jobs.activity import national_net, visit_rollup
 from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines, load_visit_lines
-from beatledger.operators.relational import as_doubles, attach, lookup, rank_all, spine
+from beatledger.operators.relational import as_doubles, attach, lookup, rank_all, spine, with_totals
 from beatledger.sources import layouts
 from beatledger.workspace import checkpointed
 
@@ -70,9 +70,8 @@ def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop"
     counts = lines.groupBy(key).agg(
         F.count_distinct("visit_id").alias("visits"), F.count_distinct("product").alias("skus")
     )
-    as_of = lines.agg(F.max("visit_date").alias("as_of"))
-    shops = attach(history.join(counts, key, "left"), as_of).where(F.col("as_of").isNotNull())
-    return shops.select(
+    shops = with_totals(history.join(counts, key, "left"), F.max("last_date").alias("as_of"))
+    return shops.where(F.col("as_of").isNotNull()).select(
         key,
         "first_date",
         "last_date",
