@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         {
             **_SMALL_TABLES,
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
