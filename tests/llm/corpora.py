@@ -38,6 +38,7 @@ CLASHING = (
     "key", "digest", "salt", "count", "size", "tokens", "spans", "span", "found", "gaps", "start",
     "end", "length", "piece", "ids", "score", "kept", "keep_id", "component_id", "trains", "whole",
     "lot", "place", "label", "lang_pred", "offset", "sequence_id", "docs", "listed", "weights",
+    "word", "n", "form", "root", "runs", "collapsed", "n_words", "language", "perplexity", "reason",
 )
 
 
