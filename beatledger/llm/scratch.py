@@ -43,3 +43,28 @@ class ScratchTable:
         context = self._spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class ScratchSpace:
+    """The scratch tables of one step, all removed when its block ends.
+
+    What the step returns must therefore be written as a table of its own.
+    """
+
+    def __init__(self):
+        self._tables: list[ScratchTable] = []
+
+    def __enter__(self) -> "ScratchSpace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._tables:
+            self._tables.pop().discard()
+
+    def adopt(self, table: ScratchTable) -> DataFrame:
+        self._tables.append(table)
+        return table.rows
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Write rows and read them back, for as long as the block lasts."""
+        return self.adopt(ScratchTable(rows, purpose))
