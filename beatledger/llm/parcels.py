@@ -5,12 +5,22 @@ puts all its records for one ``address`` into one row, as variable-length intege
 those rows by address. ``sender`` says where a reply should go.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.llm.arrays import binaries, bucket_of, bytes_of, offsets_of, runs, stable_order
+from beatledger.llm.arrays import (
+    binaries,
+    blocks,
+    bucket_of,
+    bytes_of,
+    offsets_of,
+    runs,
+    stable_order,
+)
 
 PARCELS = "address BIGINT, sender BIGINT, records BIGINT, content BINARY"
 PARCEL_COLUMNS = [column.split()[0] for column in PARCELS.split(",")]
@@ -91,6 +101,26 @@ def senders(parcels: pa.Table) -> np.ndarray:
     return np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())
 
 
+def sent_by(parcels: pa.Table, sender: int) -> pa.Table:
+    return parcels.select(PARCEL_COLUMNS).filter(parcels["sender"].to_numpy() == sender)
+
+
+def as_rows(parcels: DataFrame, *names: str) -> DataFrame:
+    """One Spark row per record, with its fields under these names."""
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "content"):
+            yield pa.record_batch(list(unpack(block)), names)
+
+    return parcels.mapInArrow(spell_out, ", ".join(f"{name} BIGINT" for name in names))
+
+
+def task_count(spark: SparkSession, addresses: int) -> int:
+    """Enough tasks that each gets only a few addresses, and no core idles."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(-(-addresses // _ADDRESSES_PER_TASK), min(addresses, cores))
+
+
 def delivered(parcels: DataFrame, addresses: int, *keys: str) -> GroupedData:
     """Group parcels by their address, or by some ``keys`` of which the first is dealt out.
 
@@ -98,8 +128,7 @@ def delivered(parcels: DataFrame, addresses: int, *keys: str) -> GroupedData:
     few of the ``addresses``, however large the corpus is.
     """
     keys = keys or ("address",)
-    cores = parcels.sparkSession.sparkContext.defaultParallelism
-    tasks = max(-(-addresses // _ADDRESSES_PER_TASK), min(addresses, cores))
+    tasks = task_count(parcels.sparkSession, addresses)
     dealt = parcels.withColumn("task", (F.col(keys[0]) % tasks).cast("int"))
     return dealt.repartitionById(tasks, "task").groupBy("task", *keys)
 

@@ -15,6 +15,7 @@ from beatledger.llm import (
     language_model,
     packing,
     personal_data,
+    quality_rules,
     secret_scan,
     substring_dedup,
     top_k,
@@ -154,3 +155,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector whose id is divisible by 100, the ten others of highest inner product."""
     vectors = top_k.quantize(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are long and varied enough, with a perplexity usual for their language."""
+    return quality_rules.judge_quality(spark.read.parquet(f"{folder}/documents.parquet"))
