@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatledger.errors import BeatLedgerError
 from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS, reporting_months
-from beatledger.jobs import exports, reporting, updates
+from beatledger.jobs import dates, exports, repeats, reporting, updates
 from beatledger.jobs.reporting import matches
 from beatledger.jobs.retention import Bands
 from beatledger.jobs.streams import (
@@ -22,7 +22,7 @@ from beatledger.jobs.streams import (
 from beatledger.plans.tables import Tables
 from beatledger.session import build_session
 from beatledger.sinks.csv_export import export_csv
-from beatledger.sinks.store import Store
+from beatledger.sinks.store import Store, save_table
 from beatledger.sources import drops, layouts
 from beatledger.workspace import new_folder
 
@@ -44,6 +44,13 @@ def _land(spark: SparkSession, given: Arguments) -> str:
     return given.output
 
 
+def _land_all(spark: SparkSession, given: Arguments) -> str:
+    """Land every sound drop folder below the source together, in place of an earlier landing."""
+    files = drops.scan_files(spark, given.source, recursive=True)
+    exports.land_drop_folders(files, given.output, MONTHS, given.master)
+    return given.output
+
+
 def _landed(spark: SparkSession, given: Arguments, optional_only: bool) -> str:
     if not given.from_files:
         return given.source
@@ -54,16 +61,41 @@ def _landed(spark: SparkSession, given: Arguments, optional_only: bool) -> str:
     return landed
 
 
-def _report_options(given: Arguments) -> dict:
-    """What the command line says about a report's months, bands, label and dates."""
+def _table_options(given: Arguments) -> dict:
+    """What the command line says about months, bands, dates and repeated rows."""
     return {
         "months": given.months,
         "bands": Bands(*given.bands),
-        "label": given.label,
         "date_formats": given.date_format,
+        "infer_dates": given.infer_dates,
+        "whole_rows": given.whole_rows,
     }
 
 
+def _report_options(given: Arguments) -> dict:
+    return {**_table_options(given), "label": given.label}
+
+
+def _analyse(spark: SparkSession, given: Arguments) -> str:
+    """Compute one section of the report for some months, and store it as a table of that name."""
+    rows = reporting.analyse(spark, given.source, given.section, **_table_options(given))
+    save_table(rows, given.section, given.output)
+    return "\n".join(Store(spark, given.output).locations(given.section))
+
+
+def _dates(spark: SparkSession, given: Arguments) -> str:
+    """Work out the date format of each landed file, and store every row's time."""
+    store = dates.infer_date_formats(spark, given.source, given.output)
+    return "\n".join(store.locations(dates.FORMATS))
+
+
+def _repeats(spark: SparkSession, given: Arguments) -> str:
+    """List the order and visit lines that each drop folder repeats in every exported column."""
+    files = drops.scan_files(spark, given.source, recursive=True)
+    store = repeats.find_repeated_export_rows(files, given.output)
+    return "\n".join(store.locations(repeats.REPEATS))
+
+
 def _refresh(spark: SparkSession, given: Arguments) -> str:
     """Compute the whole report and publish it in place of the earlier one."""
     source = _landed(spark, given, optional_only=False)
@@ -121,7 +153,8 @@ def _stream(spark: SparkSession, given: Arguments) -> str:
     """Keep a stored table current as Parquet files are added to a landed table."""
     table, job = _STREAMS[given.job]
     rows = read_stream(spark, given.source, table, given.files_per_batch, given.text_ids)
-    job(rows, given.output, given.every)
+    options = {"months": given.months} if job is stream_visit_conversion else {}
+    job(rows, given.output, given.every, **options)
     return given.output
 
 
@@ -147,28 +180,42 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     land = command("land", _land)
+    land_all = command("land-all", _land_all)
+    analyse = command("analyse", _analyse)
     refresh = command("refresh", _refresh)
     refresh_all = command("refresh-all", _refresh_all)
     enrich = command("enrich", _enrich)
     folders = command("refresh-folders", _refresh_folders)
     export = command("export", _export)
+    command("dates", _dates)
+    command("repeats", _repeats)
     command("merge", _merge)
     update = command("update", _update)
     stream = command("stream", _stream)
     command("status", _status)
 
-    for each in (refresh, refresh_all):
+    for each in (analyse, refresh, refresh_all, stream):
         each.add_argument(
             "--months", nargs="+", default=REPORTING_MONTHS, help="all English names or all yyyy-MM"
         )
+    for each in (refresh, refresh_all):
         each.add_argument("--label", help="the name of the reporting window on the dashboard")
+    for each in (analyse, refresh, refresh_all):
+        each.add_argument(
+            "--infer-dates", action="store_true", help="also read dates in each file's own format"
+        )
+        each.add_argument(
+            "--whole-rows",
+            action="store_true",
+            help="drop a visit line only if it repeats another in every exported column",
+        )
         each.add_argument(
             "--date-format",
             action="append",
             default=[],
             help="a further pattern of order and joining dates, such as dd-MMM-yyyy",
         )
-    for each in (land, refresh, refresh_all):
+    for each in (land, land_all, refresh, refresh_all):
         each.add_argument(
             "--master",
             action="append",
@@ -182,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (refresh, enrich):
         each.add_argument("--from-files", action="store_true", help="the source holds raw exports")
-    for each in (refresh, refresh_all, enrich):
+    for each in (analyse, refresh, refresh_all, enrich):
         each.add_argument(
             "--bands",
             nargs=2,
@@ -193,7 +240,8 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (land, refresh, enrich):
         each.add_argument("--missing", nargs="+", default=[], help="cell texts that mean no value")
-    export.add_argument("--section", required=True)
+    for each in (analyse, export):
+        each.add_argument("--section", required=True)
     export.add_argument("--search", default="", help="text to find in any text column")
     export.add_argument(
         "--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE")

@@ -13,6 +13,10 @@ class MissingColumnError(BeatLedgerError):
     """An input lacks a required column."""
 
 
+class UnknownSectionError(BeatLedgerError):
+    """An analysis was asked for by a name that no section of the report has."""
+
+
 class OutputExistsError(BeatLedgerError):
     """A job that makes a new folder was given one that exists."""
 

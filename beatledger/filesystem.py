@@ -4,10 +4,28 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.errors import OutputExistsError
 
+_ADDRESSES_PER_TASK = 50_000
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed, also of the empty ones that it never opens.
+
+    Spark lists many folders on its executors and keeps the result in its file index. That is handed
+    back to them as a table without entering Python.
+    """
+    spark = scan.sparkSession
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    listing = getattr(jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    tasks = listing.size() // _ADDRESSES_PER_TASK + 1
+    dealt = context.parallelize(listing, tasks, as_text.clsTag())
+    addresses = spark._jsparkSession.createDataset(dealt, as_text)
+    return DataFrame(addresses.toDF(), spark).toDF("uri")
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
@@ -25,11 +43,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._hadoop_path(self / name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
+    def names_in(self, name: str, pattern: str = "*") -> list[str]:
+        """The sorted names in a subfolder that match a pattern; none if it does not exist."""
         if not self.exists(name):
             return []
-        entries = self._system.listStatus(self._hadoop_path(self / name))
+        matching = getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")
+        entries = self._system.listStatus(self._hadoop_path(self / name), matching(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:

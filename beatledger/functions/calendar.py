@@ -61,13 +61,13 @@ def month_in_file_name(name: str, with_year: bool = False) -> Column:
     return month_name(month.cast("int"))
 
 
-def months_until(name: str, day: str) -> Column:
+def months_until(name: str, day: Column | str) -> Column:
     """The months, 0 to 11, from a date until the month with exactly this English name, or null."""
     number = F.nullif(F.array_position(F.lit(list(MONTHS)), F.col(name)), F.lit(0))
     return F.pmod(number - F.month(day), 12).cast("int")
 
 
-def booked_month(name: str, day: str) -> Column:
+def booked_month(name: str, day: Column | str) -> Column:
     """As ``yyyy-MM``, the first month of this name that is not before a date; or null."""
     return year_month(F.add_months(F.to_date(day), months_until(name, day)))
 

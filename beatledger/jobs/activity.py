@@ -18,8 +18,9 @@ from beatledger.jobs.loading import (
     load_beats,
     load_order_lines,
     load_outlets,
-    load_productivity,
     load_roster,
+    read_lines,
+    read_productivity,
 )
 from beatledger.operators.relational import (
     align,
@@ -30,6 +31,7 @@ from beatledger.operators.relational import (
     spine,
     top_n,
 )
+from beatledger.sources.landed import read_raw
 
 VISIT_ATTRIBUTES = (
     "outlet_id",
@@ -80,10 +82,11 @@ def visit_rollup(
     )
 
 
-def run_visit_rollup(spark: SparkSession, source: str) -> DataFrame:
+def run_visit_rollup(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """One row per visit of the reporting months, with its value and whether it was productive."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines)
     return as_doubles(visits)
 
@@ -115,7 +118,7 @@ def booking_months(order_lines: DataFrame) -> DataFrame:
 
 def run_booking_months(spark: SparkSession, source: str) -> DataFrame:
     """Sales by the year and month of booking and of the visit, which shows those booked late."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
     return as_doubles(booking_months(order_lines))
 
 
@@ -181,16 +184,16 @@ def headline_kpis(
     return counts.select("*", *rates).drop("ordered_lines")
 
 
-def run_headline_kpis(spark: SparkSession, source: str) -> DataFrame:
+def run_headline_kpis(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Staff, outlets, visits, conversion, sales and coverage in one row."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["outlet_id"])
-    roster = load_roster(spark.read.parquet(f"{source}/roster.parquet"))
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
-    beats = load_beats(spark.read.parquet(f"{source}/beats.parquet"))
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    roster = load_roster(read_raw(spark, source, "roster"))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
+    beats = load_beats(read_raw(spark, source, "beats"))
+    productivity = read_productivity(spark, source, months)
     return as_doubles(headline_kpis(visits, roster, outlets, beats, productivity))
 
 
@@ -227,14 +230,14 @@ def monthly_trend(
     )
 
 
-def run_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
+def run_monthly_trend(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Visits, conversion and sales for each reporting month, in all and per field day."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["period_name"])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
-    trend = monthly_trend(visits, productivity)
+    productivity = read_productivity(spark, source, months)
+    trend = monthly_trend(visits, productivity, months)
     return as_doubles(trend)
 
 
@@ -293,11 +296,12 @@ def partial_months(
     )
 
 
-def run_partial_months(spark: SparkSession, source: str) -> DataFrame:
+def run_partial_months(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Which months the trend leaves out as cut short, and the field days per rep that show it."""
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
-    return as_doubles(partial_months(productivity))
+    productivity = read_productivity(spark, source, months)
+    return as_doubles(partial_months(productivity, months))
 
 
 def kpi_trend(
@@ -343,15 +347,15 @@ def kpi_trend(
     )
 
 
-def run_kpi_trend(spark: SparkSession, source: str) -> DataFrame:
+def run_kpi_trend(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """How the main figures moved between the last two complete months."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["period_name"])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
-    trend = monthly_trend(visits, productivity)
-    return as_doubles(kpi_trend(trend))
+    productivity = read_productivity(spark, source, months)
+    trend = monthly_trend(visits, productivity, months)
+    return as_doubles(kpi_trend(trend, months))
 
 
 def headcount_arc(productivity: DataFrame, has_status: bool = True) -> DataFrame:
@@ -369,11 +373,12 @@ def headcount_arc(productivity: DataFrame, has_status: bool = True) -> DataFrame
     )
 
 
-def run_headcount_arc(spark: SparkSession, source: str) -> DataFrame:
+def run_headcount_arc(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Monthly headcount and calls as the productivity export reports them."""
-    raw = spark.read.parquet(f"{source}/productivity.parquet")
-    productivity = load_productivity(raw).where(F.col("period_name").isin(*REPORTING_MONTHS))
-    return as_doubles(headcount_arc(productivity, has_status="user_status" in raw.columns))
+    has_status = "user_status" in read_raw(spark, source, "productivity").columns
+    return as_doubles(headcount_arc(read_productivity(spark, source, months), has_status))
 
 
 def roster_breakdown(roster: DataFrame, regions: int = 14) -> DataFrame:
@@ -401,7 +406,7 @@ def roster_breakdown(roster: DataFrame, regions: int = 14) -> DataFrame:
 
 def run_roster_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Staff by designation, level and region, with active, inactive and field totals."""
-    roster = load_roster(spark.read.parquet(f"{source}/roster.parquet"))
+    roster = load_roster(read_raw(spark, source, "roster"))
     return roster_breakdown(roster)
 
 
@@ -420,7 +425,7 @@ def joiners_by_month(roster: DataFrame, months: int = 14) -> DataFrame:
 
 def run_joiners_by_month(spark: SparkSession, source: str) -> DataFrame:
     """How many people joined in each of the latest 14 months with a joiner."""
-    roster = load_roster(spark.read.parquet(f"{source}/roster.parquet"))
+    roster = load_roster(read_raw(spark, source, "roster"))
     return joiners_by_month(roster)
 
 
@@ -454,13 +459,13 @@ def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
     )
 
 
-def run_rep_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def run_rep_scorecard(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Visits, conversion, sales and output per field day of every rep."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep", "zone_name", "rep_level", "outlet_id"])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    productivity = read_productivity(spark, source, months)
     scorecard = rep_scorecard(visits, productivity)
     return as_doubles(scorecard)
 
@@ -473,11 +478,12 @@ def idle_reps(roster: DataFrame, visits: DataFrame, listed: int = 40) -> DataFra
     return attach(names, idle.agg(F.count("*").alias("idle_total")))
 
 
-def run_idle_reps(spark: SparkSession, source: str) -> DataFrame:
+def run_idle_reps(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The first 40 active field staff without a visit, and how many there are in all."""
-    roster = load_roster(spark.read.parquet(f"{source}/roster.parquet"))
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    roster = load_roster(read_raw(spark, source, "roster"))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep"])
     return idle_reps(roster, visits)
 
@@ -498,10 +504,11 @@ def no_sale_by_category(visits: DataFrame) -> DataFrame:
     return attach(counts, counts.agg(F.sum("n").alias("no_sale_total")))
 
 
-def run_no_sale_by_category(spark: SparkSession, source: str) -> DataFrame:
+def run_no_sale_by_category(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Visits without an order per category of reason."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["reason_cat"])
     return no_sale_by_category(visits)
 
@@ -516,10 +523,11 @@ def no_sale_by_zone(visits: DataFrame) -> DataFrame:
     )
 
 
-def run_no_sale_by_zone(spark: SparkSession, source: str) -> DataFrame:
+def run_no_sale_by_zone(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The share of each zone's visits that end without an order."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["zone_name"])
     return as_doubles(no_sale_by_zone(visits))
 
@@ -537,10 +545,11 @@ def no_sale_reasons(visits: DataFrame, listed: int = 14) -> DataFrame:
     return ranked.select("reason", "rank_no", "n", "reason_cat")
 
 
-def run_no_sale_reasons(spark: SparkSession, source: str) -> DataFrame:
+def run_no_sale_reasons(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The 14 most frequent reasons for not ordering, each with its usual category."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["reason", "reason_cat"])
     return no_sale_reasons(visits)
 
@@ -567,10 +576,11 @@ def top_reasons_by_zone(visits: DataFrame, per_zone: int = 3) -> DataFrame:
     )
 
 
-def run_top_reasons_by_zone(spark: SparkSession, source: str) -> DataFrame:
+def run_top_reasons_by_zone(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The three main reasons for not ordering in each zone."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["zone_name", "reason"])
     return top_reasons_by_zone(visits)
 
@@ -581,9 +591,10 @@ def outlet_type_conversion(visits: DataFrame) -> DataFrame:
     return conversion(visits, "outlet_type").withColumn("avg_order", average)
 
 
-def run_outlet_type_conversion(spark: SparkSession, source: str) -> DataFrame:
+def run_outlet_type_conversion(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Conversion and average order value by type of outlet visited."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["outlet_type"])
     return as_doubles(outlet_type_conversion(visits))

@@ -15,9 +15,10 @@ from beatledger.functions.cells import UNCATEGORISED, UNMAPPED
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import best_by, from_first_row
 from beatledger.jobs.activity import rep_scorecard, visit_rollup
-from beatledger.jobs.loading import load_order_lines, load_pivot, load_productivity, pivot_months
+from beatledger.jobs.loading import load_pivot, pivot_months, read_lines, read_productivity
 from beatledger.jobs.products import product_categories, product_lines
 from beatledger.operators.relational import align, as_doubles, lookup, spine, top_n, with_totals
+from beatledger.sources.landed import read_raw
 
 # A final month with less than this share of the previous month's UPC was cut short.
 COMPLETE_MONTH_SHARE = 0.7
@@ -83,10 +84,12 @@ def assortment_by_month(
     )
 
 
-def run_assortment_by_month(spark: SparkSession, source: str) -> DataFrame:
+def run_assortment_by_month(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Monthly width of distribution, marking a final month that was cut short."""
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     return as_doubles(assortment_by_month(pivot, months))
 
@@ -122,13 +125,14 @@ def sku_distribution(
     return widest.select(*columns, "sku_count")
 
 
-def run_sku_distribution(spark: SparkSession, source: str) -> DataFrame:
+def run_sku_distribution(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The 150 most widely distributed products, with their monthly counts and category."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     categories = product_categories(sold)
     return as_doubles(sku_distribution(pivot, months, categories))
@@ -145,10 +149,12 @@ def sku_concentration(pivot: DataFrame, tops: Sequence[int] = (10, 25)) -> DataF
     return align([], overall, leaders).select("sku_count", "total_upc", *shares)
 
 
-def run_sku_concentration(spark: SparkSession, source: str) -> DataFrame:
+def run_sku_concentration(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The share of all distribution that the top 10 and the top 25 products hold."""
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     return as_doubles(sku_concentration(pivot))
 
@@ -190,10 +196,12 @@ def sku_movers(
     )
 
 
-def run_sku_movers(spark: SparkSession, source: str) -> DataFrame:
+def run_sku_movers(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The 12 products that gained and the 12 that lost the most distribution."""
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     return as_doubles(sku_movers(pivot, months))
 
@@ -232,10 +240,12 @@ def rep_assortment(
     )
 
 
-def run_rep_assortment(spark: SparkSession, source: str) -> DataFrame:
+def run_rep_assortment(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """How wide a range each rep sells and how much of it rests on one product."""
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     return as_doubles(rep_assortment(pivot, months))
 
@@ -257,10 +267,12 @@ def rep_manager(pivot: DataFrame) -> DataFrame:
     return _per_rep(pivot, F.count("sold_product").alias("skus"))
 
 
-def run_rep_manager(spark: SparkSession, source: str) -> DataFrame:
+def run_rep_manager(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Each rep's manager and width of range."""
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     return rep_manager(pivot)
 
@@ -329,16 +341,16 @@ def manager_scorecard(scorecard: DataFrame, pivot: DataFrame) -> DataFrame:
     )
 
 
-def run_manager_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def run_manager_scorecard(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The rep scorecard rolled up to managers."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep", "zone_name", "rep_level", "outlet_id"])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    productivity = read_productivity(spark, source, months)
     scorecard = rep_scorecard(visits, productivity)
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     return as_doubles(manager_scorecard(scorecard, pivot))
 
@@ -369,13 +381,14 @@ def filter_cube(visits: DataFrame, managers: DataFrame) -> DataFrame:
     return per_outlet.cube(*FILTER_KEYS).agg(*figures).fillna("", list(FILTER_KEYS))
 
 
-def run_filter_cube(spark: SparkSession, source: str) -> DataFrame:
+def run_filter_cube(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Visit figures for every combination of the zone, month and manager filters."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep", "zone_name", "period_name", "outlet_id"])
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     managers = rep_manager(pivot)
     return as_doubles(filter_cube(visits, managers))

@@ -9,9 +9,10 @@ from beatledger.functions.calendar import REPORTING_MONTHS, date_label
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import best_by
 from beatledger.jobs.activity import national_net
-from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines, load_visit_lines
+from beatledger.jobs.loading import clean_visit_lines, conform, load_visit_lines, read_lines
 from beatledger.operators.relational import align, as_doubles, top_n, with_totals
 from beatledger.sources import layouts
+from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed
 
 # The measures of reach, each with the column whose distinct values it counts.
@@ -83,7 +84,7 @@ def distributor_scorecard(lines: DataFrame) -> DataFrame:
 
 def run_distributor_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Sales, reach and best product of every distributor."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     return as_doubles(distributor_scorecard(visit_lines))
 
 
@@ -138,11 +139,12 @@ def distributor_summary(
     )
 
 
-def run_distributor_summary(spark: SparkSession, source: str) -> DataFrame:
+def run_distributor_summary(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Totals, date range and concentration of the network, and its share of national sales."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
+    lines = read_lines(spark, source, months)
     national = national_net(lines)
     return as_doubles(distributor_summary(visit_lines, national))
 
@@ -162,7 +164,7 @@ def repeat_purchase(lines: DataFrame) -> DataFrame:
 def run_repeat_purchase(spark: SparkSession, source: str) -> DataFrame:
     """How many shops ordered once, twice and more often."""
     # Repeated visit lines do no harm here, and leaving them in spares a shuffle.
-    raw_lines = conform(spark.read.parquet(f"{source}/visit_lines.parquet"), layouts.VISIT_LINES)
+    raw_lines = conform(read_raw(spark, source, "visit_lines"), layouts.VISIT_LINES)
     visit_lines = clean_visit_lines(raw_lines)
     return as_doubles(repeat_purchase(visit_lines))
 
@@ -175,7 +177,7 @@ def beat_performance(lines: DataFrame, listed: int = 60) -> DataFrame:
 
 def run_beat_performance(spark: SparkSession, source: str) -> DataFrame:
     """The 60 best-selling pairs of route and distributor."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     return as_doubles(beat_performance(visit_lines))
 
 
@@ -194,5 +196,5 @@ def sku_velocity(lines: DataFrame, listed: int = 40) -> DataFrame:
 
 def run_sku_velocity(spark: SparkSession, source: str) -> DataFrame:
     """Units sold per shop for the 40 products with the highest sales through distributors."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     return as_doubles(sku_velocity(visit_lines))

@@ -6,7 +6,6 @@ another grouping key, so the number of Spark jobs does not grow with the number
 
 import logging
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +20,13 @@ from beatledger.jobs import loading
 from beatledger.jobs.activity import headline_kpis, visit_rollup
 from beatledger.jobs.loading import load_order_lines, load_upc
 from beatledger.jobs.outlets import zero_sale_beats
-from beatledger.jobs.products import channel_category_sales, product_lines
-from beatledger.jobs.quality import NET_TOLERANCE
-from beatledger.jobs.reporting import Report, refresh_report
+from beatledger.jobs.reporting import Report, analyse, refresh_report
 from beatledger.operators.relational import align, as_doubles, attach, lookup
 from beatledger.parallel import concurrently
 from beatledger.sinks.store import Store, save_table
 from beatledger.sources import drops, layouts, sheets
-from beatledger.workspace import cached, checkpointed, new_folder, staged
+from beatledger.sources.landed import FILED_UNDER, filing_month, read_raw
+from beatledger.workspace import checkpointed, new_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +44,18 @@ FOLDER_FIGURES = (
     "sales_per_day", "outlets_visited", "coverage_pct", "beats_zero",
 )
 
+COMPARED_MONTHS = (("March", "April", "May"), ("July",))
+
+# The analyses that are compared over month lists, each with its key and its telling figure.
+_OUTLINES = {
+    "monthly_trend": ("period_name", "spd"),
+    "rep_scorecard": ("rep", "spd"),
+    "zone_coverage": ("zone_name", "visited_pct"),
+    "product_sales": ("product", "outlets"),
+}
+
 _BY = ("folder",)
 
-# The columns that sales by channel and category rest on.
-_SALES_COLUMNS = (
-    (layouts.ORDERS, ("period_name", "outlet_id", "product", "category", "net")),
-    (layouts.OUTLET_MASTER, ("outlet_id", "channel")),
-)
 _OUTLET_DETAILS = ("channel", "outlet_type", "region_name", "territory", "zone_name")
 
 STACKED_ORDER_COLUMNS = (
@@ -63,20 +66,20 @@ STACKED_ORDER_COLUMNS = (
 
 def run_select_exports(spark: SparkSession, source: str) -> DataFrame:
     """Each dropped file's folder and kind, and whether a refresh would read it."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     return drops.select_exports(files)
 
 
 def run_classify_exports(spark: SparkSession, source: str) -> DataFrame:
     """Which of the product performance exports are pivots, visit lines and channel summaries."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     blocks = drops.blocks_of_kind(files, layouts.PERFORMANCE, with_rows=False)
     return drops.classify_exports(blocks)
 
 
 def run_check_export_headers(spark: SparkSession, source: str) -> DataFrame:
     """Whether each drop folder has the six required exports, with their sheets and columns."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     blocks = drops.chosen_blocks(files, layouts.REQUIRED_KINDS, with_rows=False)
     return drops.check_export_headers(files, blocks)
 
@@ -92,7 +95,7 @@ def land_workbooks(files: DataFrame, output: str) -> Store:
     """Store every sheet row of every workbook, and a list of the unreadable files."""
     blocks = sheets.workbook_blocks(sheets.spread(files))
     store = Store(files.sparkSession, output)
-    with cached(blocks), store.change(from_scratch=True) as change:
+    with store.change(from_scratch=True) as change:
         change.replace(ROWS, sheets.sheet_rows(blocks))
         change.replace(UNREADABLE, sheets.unreadable_files(blocks))
     return store
@@ -100,7 +103,7 @@ def land_workbooks(files: DataFrame, output: str) -> Store:
 
 def run_land_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store and return every filled row of every workbook, with its file, sheet and row number."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     output = output or new_folder(spark, "workbooks")
     return land_workbooks(files, output).read(ROWS)
 
@@ -109,7 +112,7 @@ def land_csv_files(files: DataFrame, output: str) -> Store:
     """Store every cell of every CSV file, and a list of the empty or undecodable files."""
     blocks = sheets.csv_blocks(files)
     store = Store(files.sparkSession, output)
-    with cached(blocks), store.change(from_scratch=True) as change:
+    with store.change(from_scratch=True) as change:
         change.replace(ROWS, sheets.csv_cells(blocks))
         change.replace(UNREADABLE, sheets.unreadable_files(blocks))
     return store
@@ -117,7 +120,7 @@ def land_csv_files(files: DataFrame, output: str) -> Store:
 
 def run_read_armoured_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store and return every cell of every CSV file, freed of its ``="..."`` wrapper."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     output = output or new_folder(spark, "csv_cells")
     return land_csv_files(files, output).read(ROWS)
 
@@ -141,7 +144,7 @@ def land_order_workbooks(files: DataFrame, output: str) -> Store:
     """Store the clean lines of all order workbooks, and each file's row count or problem."""
     blocks = drops.blocks_of_kind(files, layouts.ORDERS)
     store = Store(files.sparkSession, output)
-    with cached(blocks), store.change(from_scratch=True) as change:
+    with store.change(from_scratch=True) as change:
         change.replace(ROWS, stack_order_workbooks(blocks))
         change.replace(FILE_COUNTS, _file_counts(blocks))
     return store
@@ -151,7 +154,7 @@ def run_stack_order_workbooks(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Store and return the clean lines of all order workbooks, matching columns by header."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     output = output or new_folder(spark, "order_workbooks")
     return land_order_workbooks(files, output).read(ROWS)
 
@@ -177,21 +180,11 @@ def run_unpivot_upc_workbooks(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Store and return all pivot workbooks as one table with a row per pivot row and month."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     blocks = drops.blocks_of_kind(files, layouts.PERFORMANCE)
     return save_table(unpivot_upc_workbooks(blocks), "upc", output)
 
 
-def stage_chosen_blocks(
-    files: DataFrame,
-    kinds: Sequence[layouts.ExportKind] = layouts.EXPORT_KINDS,
-    preferred: Sequence[str] = (),
-) -> DataFrame:
-    """Decode the files that a refresh reads into a table that is partitioned by kind."""
-    blocks = drops.chosen_blocks(files, kinds, preferred=preferred)
-    return staged(blocks, "blocks", partition_by="kind")
-
-
 def _require_exports(files: DataFrame, blocks: DataFrame, folder: str) -> None:
     checks = drops.check_export_headers(files, blocks).select(
         "verdict", export_fault().alias("fault")
@@ -253,6 +246,15 @@ def _optional_tables(blocks: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def _write_plain(folder: Folder, table: str, rows: DataFrame) -> None:
+    path = folder / f"{table}.parquet"
+    # Without a row there would be no partition, and so no file to tell the columns.
+    if table == layouts.ORDER_LINES.table and not rows.isEmpty():
+        rows.withColumn(FILED_UNDER, filing_month()).write.parquet(path, partitionBy=FILED_UNDER)
+    else:
+        rows.write.parquet(path)
+
+
 def land_drop_folder(
     spark: SparkSession,
     folder: str,
@@ -266,15 +268,15 @@ def land_drop_folder(
     Unless only the optional exports are wanted, a missing required file, sheet or column stops the
     job with a named error. A column that no file has is left out, and so is the table of an
     optional export that was not dropped. Cells equal to a text in ``missing``, such as ``NA``, land
-    as null. ``preferred`` names versions of masters to read in place of the first by name. The
-    folder appears only once it is complete.
+    as null. ``preferred`` names versions of masters to read in place of the first by name. Order
+    lines are partitioned by month. The folder appears only once it is complete.
     """
     target = Folder(spark, output)
     if target.exists():
         raise OutputExistsError(f"{output} exists already; land into a new folder")
     files = drops.scan_files(spark, folder)
     kinds = [layouts.PERFORMANCE] if optional_only else layouts.EXPORT_KINDS
-    blocks = stage_chosen_blocks(files, kinds, preferred)
+    blocks = drops.chosen_blocks(files, kinds, preferred=preferred)
     tables = _optional_tables(blocks)
     if not optional_only:
         _require_exports(files, blocks, folder)
@@ -282,8 +284,7 @@ def land_drop_folder(
     if missing:
         tables = {name: rows.replace(list(missing), None) for name, rows in tables.items()}
     with target.drafted() as draft:
-        paths = {draft / f"{name}.parquet": rows for name, rows in tables.items()}
-        concurrently(spark, (partial(rows.write.parquet, path) for path, rows in paths.items()))
+        concurrently(spark, (partial(_write_plain, draft, *table) for table in tables.items()))
 
 
 def rejected_folders(files: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -329,7 +330,7 @@ def refresh_drop_folders(
     The store in ``output`` holds the rejected folders with their reasons, and the figures of the
     others both as a table and as one JSON record per folder.
     """
-    blocks = stage_chosen_blocks(files)
+    blocks = drops.chosen_blocks(files)
     store = Store(files.sparkSession, output)
     with store.change(from_scratch=True) as change:
         change.replace(REJECTED, rejected_folders(files, blocks))
@@ -354,7 +355,7 @@ def run_refresh_drop_folders(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Publish and return the headline figures of every drop folder, straight from its files."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     output = output or new_folder(spark, "drop_folders")
     store = refresh_drop_folders(files, output)
     return folder_outcomes(store)
@@ -380,17 +381,20 @@ def land_drop_folders(
 ) -> Store:
     """Check every folder, and store the rows of the sound ones as the eight raw tables.
 
-    Each table also has ``folder``, and the pivot a column for each of ``months``. The store lists
-    the landed folders and, with their reasons, the rejected ones. It replaces whatever was in
-    ``output``, and a refresh can take it as its source.
+    Each table also has ``folder``, the pivot a column for each of ``months``, and the visit lines
+    their ``row_digest``. Order lines of all periods are stored by month. The store lists the landed
+    folders and, with their reasons, the rejected ones. It replaces whatever was in ``output``, and
+    a refresh or any single analysis can take it as its source.
     """
-    blocks = stage_chosen_blocks(files, preferred=preferred)
+    blocks = drops.chosen_blocks(files, preferred=preferred)
     store = Store(files.sparkSession, output)
     with store.change(from_scratch=True) as change:
         change.replace(REJECTED, rejected_folders(files, blocks))
         sound = lookup(blocks, change.read(REJECTED), *_BY, how="left_anti")
         tables = _raw_tables(sound, months) | {ACCEPTED: sound.select(*_BY).distinct()}
-        concurrently(store.spark, (partial(change.replace, *table) for table in tables.items()))
+        filing = {layouts.ORDER_LINES.table: filing_month()}
+        writes = (partial(change.replace, n, rows, filing.get(n)) for n, rows in tables.items())
+        concurrently(store.spark, writes)
     return store
 
 
@@ -399,7 +403,7 @@ def landed_rows(store: Store) -> DataFrame:
 
     def listed(name: str) -> DataFrame:
         rows = store.read(name)
-        cells = F.array(*rows.drop(*_BY, *ROW_ORDER).columns).alias("cells")
+        cells = F.array(*rows.drop(*_BY, *ROW_ORDER, layouts.ROW_DIGEST).columns).alias("cells")
         return rows.select(*_BY, F.lit(name).alias("table_name"), *ROW_ORDER, cells)
 
     return reduce(DataFrame.unionByName, map(listed, layouts.RAW_TABLES))
@@ -407,11 +411,38 @@ def landed_rows(store: Store) -> DataFrame:
 
 def run_land_drop_folder(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the chosen files of all sound folders as the eight raw tables; return their rows."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     output = output or new_folder(spark, "landed")
     return landed_rows(land_drop_folders(files, output))
 
 
+def run_analyse_landed_months(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    month_lists: Sequence[Sequence[str]] = COMPARED_MONTHS,
+) -> DataFrame:
+    """Land the drop folders once, and run four analyses on the stored tables for each month list.
+
+    Each row of each result is returned with its key, its sales and one telling ``figure``.
+    """
+    output = output or new_folder(spark, "landed")
+    land_drop_folders(read_raw(spark, source, "export_files"), output, MONTHS)
+
+    def outline(months: Sequence[str], section: str) -> DataFrame:
+        label, figure = _OUTLINES[section]
+        return analyse(spark, output, section, months).select(
+            F.lit(",".join(months)).alias("month_list"),
+            F.lit(section).alias("section_name"),
+            F.col(label).alias("row_label"),
+            "net",
+            F.col(figure).cast("double").alias("figure"),
+        )
+
+    runs = (partial(outline, months, section) for months in month_lists for section in _OUTLINES)
+    return reduce(DataFrame.unionByName, concurrently(spark, runs))
+
+
 def refresh_from_files(
     files: DataFrame,
     output: str,
@@ -437,124 +468,13 @@ def run_refresh_from_files(
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Publish one report over all sound folders and return its contents; none without a folder."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     output = output or new_folder(spark, "report")
     report, landed = refresh_from_files(files, output, months, date_formats=date_formats)
     folders = landed.read(ACCEPTED).select(F.count("*").alias("folders"))
     return attach(report.contents(), folders).where(F.col("folders") > 0)
 
 
-def _sales_faults(blocks: DataFrame, folders: DataFrame) -> DataFrame:
-    """The ``problem`` of each of these folders whose sales cannot be worked out in full."""
-    per_file = (
-        drops.file_faults(
-            blocks.where(F.col("kind") == kind.name),
-            [kind.layout.headers[name] for name in columns],
-        )
-        for kind, columns in _SALES_COLUMNS
-    )
-    kinds = [kind.name for kind, _ in _SALES_COLUMNS]
-    faults = F.sort_array(F.collect_list(F.concat("kind", F.lit(": "), "fault")))
-    return (
-        reduce(DataFrame.unionByName, per_file)
-        .unionByName(
-            folders.select("folder", F.explode(F.lit(kinds)).alias("kind")),
-            allowMissingColumns=True,
-        )
-        .groupBy("folder", "kind")
-        .agg(F.when(F.count("file_path") == 0, "no_file").otherwise(F.min("fault")).alias("fault"))
-        .where(F.col("fault").isNotNull())
-        .groupBy("folder")
-        .agg(F.array_join(faults, "; ").alias("problem"))
-    )
-
-
-def _folder_sales(blocks: DataFrame, months: Sequence[str]) -> DataFrame:
-    by = ["folder"]
-    lines = loading.load_order_lines(drops.raw_table(blocks, layouts.ORDERS, by), by)
-    outlets = loading.load_outlets(drops.raw_table(blocks, layouts.OUTLET_MASTER, by), by)
-    sales = channel_category_sales(
-        product_lines(lines.where(F.col("period_name").isin(*months))), outlets, by
-    )
-    return sales.select(*by, "channel", "category", F.col("net").alias("order_net"))
-
-
-def reconcile_channel_summary(
-    files: DataFrame,
-    summary_files: DataFrame | None = None,
-    months: Sequence[str] = REPORTING_MONTHS,
-    tolerance: float = NET_TOLERANCE,
-) -> DataFrame:
-    """Every channel by category summary against the same totals from its folder's order lines.
-
-    The summaries are sought among ``summary_files``, or else among ``files``. A cell is ``ok`` only
-    if both sides state it and agree. Otherwise it is ``not_in_summary``, ``junk_value``,
-    ``no_orders`` or ``differs``.
-
-    A file that cannot be checked gets one row without a cell, with its ``problem``: it is an
-    ``unusable_summary``, as is any unreadable file that may be one, or has ``unusable_orders``. One
-    with no cell on either side is ``empty``.
-    """
-    candidates = files if summary_files is None else summary_files
-    summaries = drops.blocks_of_kind(candidates, layouts.PERFORMANCE)
-    summaries = staged(
-        summaries.where(
-            F.col("problem").isNotNull() | F.col("needed") & (F.col("layout") == "summary")
-        ),
-        "summaries",
-    )
-    blocks = stage_chosen_blocks(files, [kind for kind, _ in _SALES_COLUMNS])
-    headed = drops.summary_blocks(summaries).unionByName(
-        summaries.where(F.col("problem").isNotNull()), allowMissingColumns=True
-    )
-    listed = drops.file_faults(headed, drops.SUMMARY_HEADERS.values())
-    listed = lookup(listed, _sales_faults(blocks, listed.select("folder")), "folder")
-    listed = staged(listed.drop("kind"), "summary_files")
-    sound = listed.where(F.col("fault").isNull() & F.col("problem").isNull()).select(
-        "folder", "file_path"
-    )
-
-    cell = ["file_path", "channel", "category"]
-    stated = (
-        lookup(drops.channel_summaries(summaries), sound, *sound.columns, how="left_semi")
-        .groupBy(*cell)
-        .agg(F.sum("net").alias("summary_net"), F.bool_and("stated").alias("stated"))
-    )
-    ordered = sound.join(_folder_sales(blocks, months), "folder").drop("folder")
-    verdict = (
-        F.when(F.col("fault").isNotNull(), "unusable_summary")
-        .when(F.col("problem").isNotNull(), "unusable_orders")
-        .when(F.col("channel").isNull(), "empty")
-        .when(F.col("summary_net").isNull(), "not_in_summary")
-        .when(~F.col("stated"), "junk_value")
-        .when(F.col("order_net").isNull(), "no_orders")
-        .when(F.abs(F.col("summary_net") - F.col("order_net")) < Decimal(str(tolerance)), "ok")
-        .otherwise("differs")
-    )
-    return listed.join(align(cell, stated, ordered), "file_path", "left").select(
-        "folder",
-        *cell,
-        "summary_net",
-        "order_net",
-        (F.col("summary_net") - F.col("order_net")).alias("diff"),
-        verdict.alias("verdict"),
-        F.coalesce("fault", "problem").alias("problem"),
-    )
-
-
-def run_reconcile_channel_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Every channel by category summary among the exports, cell by cell against the orders."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
-    return as_doubles(reconcile_channel_summary(files))
-
-
-def run_reconcile_later_summaries(spark: SparkSession, source: str) -> DataFrame:
-    """The same check for the summaries that were dropped into the folders after the exports."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
-    later = spark.read.parquet(f"{source}/summary_files.parquet")
-    return as_doubles(reconcile_channel_summary(files, later))
-
-
 def outlet_master_changes(files: DataFrame) -> DataFrame:
     """How each passed-over version of a folder's outlet master differs from the chosen one.
 
@@ -571,7 +491,7 @@ def outlet_master_changes(files: DataFrame) -> DataFrame:
     pairs = staged(masters.where(~F.col("chosen")).join(chosen, "folder").select(*pair), "versions")
     sides = pairs.select(*pair, F.explode(F.array("file_path", "chosen_path")).alias("side"))
     compared = files.join(sides.select(F.col("side").alias("file_path")), "file_path", "left_semi")
-    blocks = staged(drops.blocks_of_kind(compared, kind), "masters")
+    blocks = drops.blocks_of_kind(compared, kind)
 
     faults = drops.file_faults(blocks, kind.layout.required.values())
     faulty = faults.where(F.col("fault").isNotNull()).select(F.col("file_path").alias("side"))
@@ -603,5 +523,5 @@ def outlet_master_changes(files: DataFrame) -> DataFrame:
 
 def run_outlet_master_changes(spark: SparkSession, source: str) -> DataFrame:
     """The outlets in which each passed-over outlet master differs from the one that is read."""
-    files = spark.read.parquet(f"{source}/export_files.parquet")
+    files = read_raw(spark, source, "export_files")
     return outlet_master_changes(files)

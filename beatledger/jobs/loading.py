@@ -3,7 +3,8 @@
 Each loader ignores extra columns, takes a missing optional column as blank and names any missing
 required column in its error. ``by`` lists columns, such as the drop folder, that keep independent
 sets of exports apart; they are carried through. ``date_formats`` are further patterns for order and
-joining dates, as ``parse_time`` takes them.
+joining dates, as ``parse_time`` takes them. A date that none of them reads is tried last in its
+file's own format, if ``file_formats`` from ``infer_formats`` are given.
 """
 
 import logging
@@ -11,10 +12,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.calendar import REPORTING_MONTHS, month_in_file_name
+from beatledger.functions.calendar import (
+    REPORTING_MONTHS,
+    booked_month,
+    have_years,
+    month_in_file_name,
+    reporting_months,
+)
 from beatledger.functions.cells import (
     UNASSIGNED,
     UNMAPPED,
@@ -27,16 +34,29 @@ from beatledger.functions.cells import (
     unwrap_cell,
 )
 from beatledger.functions.ordering import ROW_ORDER
-from beatledger.operators.relational import distinct_rows, fill_down, keep_first
+from beatledger.functions.time_formats import (
+    DAY_FIRST_FORMATS,
+    FORMATS,
+    parse_in_format,
+    vote_on_formats,
+)
+from beatledger.operators.relational import distinct_rows, fill_down, keep_first, lookup
 from beatledger.sinks.store import Store, save_table
 from beatledger.sources import layouts
-from beatledger.sources.landed import require_columns
-from beatledger.workspace import new_folder
+from beatledger.sources.landed import LandedExports, read_raw, require_columns
+from beatledger.workspace import new_folder, staged
 
 log = logging.getLogger(__name__)
 
 PRODUCTIVITY_COUNTS = ("tc", "pc", "present_days", "absent_days", "retailing_days", "total_days")
 
+# The tables with dates, each with the column that holds them.
+DATED_TABLES = {
+    layouts.ORDER_LINES.table: "order_date",
+    layouts.ROSTER.table: "joined_on",
+    layouts.VISIT_LINES.table: "visit_date",
+}
+
 NAMED_IN_LOG = 10
 
 
@@ -52,20 +72,70 @@ def conform(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) -> D
     return raw.select(*by, *ROW_ORDER, *cells)
 
 
+def date_cells(raw: DataFrame, table: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each row's place and its date as the text ``cell``, for one of the ``DATED_TABLES``."""
+    require_columns(raw, table, (DATED_TABLES[table], *ROW_ORDER))
+    cell = F.col(DATED_TABLES[table]).cast("string")
+    if table == layouts.ROSTER.table:
+        cell = unwrap_cell(cell)
+    return raw.select(*by, *ROW_ORDER, cell.alias("cell"))
+
+
+def infer_formats(raw: DataFrame, table: str, by: Sequence[str] = ()) -> DataFrame:
+    """The date format of each file in a landed table, by a vote of all the file's cells."""
+    formats = DAY_FIRST_FORMATS if table == layouts.VISIT_LINES.table else FORMATS
+    return vote_on_formats(date_cells(raw, table, by), "cell", formats, by)
+
+
+def warn_of_ambiguous_dates(file_formats: DataFrame) -> None:
+    """Log the files whose dates fit two formats equally well."""
+    ambiguous = file_formats.where(F.col("ambiguous")).select("src_file", "format_name")
+    if named := dict(ambiguous.orderBy("src_file").take(NAMED_IN_LOG)):
+        message = "the dates of %d files can be read in two ways, and are taken like this: %s"
+        log.warning(message, ambiguous.count(), named)
+
+
+def settle_formats(raw: DataFrame, table: str) -> DataFrame:
+    """Infer the ``file_formats`` of a table once, for many readings, and warn of ambiguous ones."""
+    file_formats = staged(infer_formats(raw, table), "date_formats")
+    warn_of_ambiguous_dates(file_formats)
+    return file_formats
+
+
+def _read_times(
+    rows: DataFrame,
+    cell: str,
+    by: Sequence[str],
+    date_formats: Sequence[str],
+    file_formats: DataFrame | None,
+) -> tuple[DataFrame, Column]:
+    """The rows, joined to their file's format if given, and the expression for their time."""
+    time = parse_time(cell, date_formats)
+    if file_formats is None:
+        return rows, time
+    formats = file_formats.select(*by, "src_file", "format_name")
+    return lookup(rows, formats, *by, "src_file"), F.coalesce(time, parse_in_format(cell))
+
+
 def load_order_lines(
-    raw: DataFrame, by: Sequence[str] = (), date_formats: Sequence[str] = ()
+    raw: DataFrame,
+    by: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
+    file_formats: DataFrame | None = None,
 ) -> DataFrame:
     """The fact table: one row per product line, or per visit that sold nothing.
 
     An order number repeats on each of its lines, so nothing is deduplicated.
     """
-    return conform(raw, layouts.ORDER_LINES, by).select(
+    rows = conform(raw, layouts.ORDER_LINES, by)
+    rows, order_ts = _read_times(rows, "order_date", by, date_formats, file_formats)
+    return rows.select(
         *by,
         *ROW_ORDER,
         "visit_id",
         "outlet_id",
         "period_name",
-        parse_time("order_date", date_formats).alias("order_ts"),
+        order_ts.alias("order_ts"),
         clean_text("rep").alias("rep"),
         clean_text("rep_level").alias("rep_level"),
         clean_text("zone_name", UNMAPPED).alias("zone_name"),
@@ -81,10 +151,30 @@ def load_order_lines(
     )
 
 
-def run_load_order_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def with_periods(order_lines: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Clean order lines whose ``period_name`` is written as these months are.
+
+    If the months have years, so have the periods; a line without a valid date then has none.
+    """
+    if have_years(months):
+        return order_lines.withColumn("period_name", booked_month("period_name", "order_ts"))
+    return order_lines
+
+
+def read_lines(spark: SparkSession, source: str, months: Sequence[str]) -> DataFrame:
+    """The clean order lines of some months. Where they are landed by month, no other is opened."""
+    months = reporting_months(months)
+    raw = LandedExports(spark, source).of_months(layouts.ORDER_LINES.table, months)
+    return with_periods(load_order_lines(raw), months).where(F.col("period_name").isin(*months))
+
+
+def run_load_order_lines(
+    spark: SparkSession, source: str, output: str | None = None, infer_dates: bool = False
+) -> DataFrame:
     """The report's fact table: every order line, trimmed and typed."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    return save_table(order_lines, "order_lines", output)
+    raw = read_raw(spark, source, "order_lines")
+    file_formats = settle_formats(raw, "order_lines") if infer_dates else None
+    return save_table(load_order_lines(raw, file_formats=file_formats), "order_lines", output)
 
 
 def load_outlets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +193,7 @@ def load_outlets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def run_load_outlets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The outlet base: the master's first row for each outlet id."""
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     return save_table(outlets, "outlets", output)
 
 
@@ -114,10 +204,15 @@ def unwrapped(raw: DataFrame, layout: layouts.Layout, by: Sequence[str] = ()) ->
 
 
 def load_roster(
-    raw: DataFrame, by: Sequence[str] = (), date_formats: Sequence[str] = ()
+    raw: DataFrame,
+    by: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
+    file_formats: DataFrame | None = None,
 ) -> DataFrame:
     """The staff roster, one row per employment; rehires and namesakes repeat a name."""
-    return unwrapped(raw, layouts.ROSTER, by).select(
+    rows = unwrapped(raw, layouts.ROSTER, by)
+    rows, joined_ts = _read_times(rows, "joined_on", by, date_formats, file_formats)
+    return rows.select(
         *by,
         *ROW_ORDER,
         clean_text("rep").alias("rep"),
@@ -126,14 +221,17 @@ def load_roster(
         clean_text("region_name", UNMAPPED).alias("region_name"),
         parse_flag("is_active").alias("is_active"),
         parse_flag("is_field").alias("is_field"),
-        parse_time("joined_on", date_formats).alias("joined_ts"),
+        joined_ts.alias("joined_ts"),
     )
 
 
-def run_load_roster(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def run_load_roster(
+    spark: SparkSession, source: str, output: str | None = None, infer_dates: bool = False
+) -> DataFrame:
     """The staff roster, unwrapped and typed."""
-    roster = load_roster(spark.read.parquet(f"{source}/roster.parquet"))
-    return save_table(roster, "roster", output)
+    raw = read_raw(spark, source, "roster")
+    file_formats = settle_formats(raw, "roster") if infer_dates else None
+    return save_table(load_roster(raw, file_formats=file_formats), "roster", output)
 
 
 def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -149,7 +247,7 @@ def load_beats(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def run_load_beats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The route master, unwrapped and typed."""
-    beats = load_beats(spark.read.parquet(f"{source}/beats.parquet"))
+    beats = load_beats(read_raw(spark, source, "beats"))
     return save_table(beats, "beats", output)
 
 
@@ -183,12 +281,19 @@ def load_productivity(raw: DataFrame, by: Sequence[str] = (), with_year: bool =
     )
 
 
+def read_productivity(spark: SparkSession, source: str, months: Sequence[str]) -> DataFrame:
+    """The clean productivity rows of some months, from the exports landed in ``source``."""
+    raw = read_raw(spark, source, layouts.PRODUCTIVITY.table)
+    rows = load_productivity(raw, with_year=have_years(months))
+    return rows.where(F.col("period_name").isin(*reporting_months(months)))
+
+
 def run_load_productivity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Calls and field days, tagged with the month in the file name.
 
     Files whose name gives no month are logged, and listed in the table ``files_without_month``.
     """
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
+    productivity = load_productivity(read_raw(spark, source, "productivity"))
     store = Store(spark, output or new_folder(spark, "productivity"))
     with store.change() as change:
         change.replace("productivity", productivity)
@@ -212,7 +317,7 @@ def run_load_beat_coverage(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Sales per route and planned call, typed."""
-    beat_coverage = load_beat_coverage(spark.read.parquet(f"{source}/beat_coverage.parquet"))
+    beat_coverage = load_beat_coverage(read_raw(spark, source, "beat_coverage"))
     return save_table(beat_coverage, "beat_coverage", output)
 
 
@@ -221,7 +326,7 @@ def pivot_months(raw: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> tu
 
     The pivot states no year, so of months with one name only the last listed can be meant.
     """
-    meant = {layouts.pivot_column(month): month for month in months}
+    meant = {layouts.pivot_column(month): month for month in reporting_months(months)}
     months = tuple(month for month in months if month in meant.values())
     return tuple(month for month in months if layouts.pivot_column(month) in raw.columns) or months
 
@@ -268,10 +373,15 @@ def load_upc(
     )
 
 
-def run_load_upc(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def run_load_upc(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Sequence[str] = REPORTING_MONTHS,
+) -> DataFrame:
     """The rep and product pivot with its keys filled down and its months turned into rows."""
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     upc = load_upc(raw_pivot, months)
     return save_table(upc, "upc", output)
 
@@ -292,15 +402,19 @@ def clean_visit_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_visit_lines(raw: DataFrame) -> DataFrame:
+def load_visit_lines(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Product lines by shop and distributor, without the rows that overlapping pulls repeat.
 
-    Rows are compared before cleaning, so two that differ only by padding both stay.
+    Rows are compared before cleaning, so two that differ only by padding both stay. With
+    ``whole_rows``, so do two that differ only in a column that the layout does not list; that takes
+    the ``row_digest`` with which visit lines are landed from files.
     """
-    return clean_visit_lines(distinct_rows(conform(raw, layouts.VISIT_LINES)))
+    compared = [layouts.ROW_DIGEST] if whole_rows else []
+    require_columns(raw, layouts.VISIT_LINES.table, compared)
+    return clean_visit_lines(distinct_rows(conform(raw, layouts.VISIT_LINES, compared)))
 
 
 def run_load_visit_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Visit lines, typed and without the rows that overlapping pulls repeat."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     return save_table(visit_lines, "visit_lines", output)

@@ -15,10 +15,12 @@ from beatledger.jobs.loading import (
     load_beat_coverage,
     load_order_lines,
     load_outlets,
+    read_lines,
 )
 from beatledger.operators.components import smallest_connected
 from beatledger.operators.relational import as_doubles, breakdowns, lookup, salted_join
 from beatledger.sources import layouts
+from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed, staged
 
 
@@ -33,7 +35,7 @@ def outlet_mix(outlets: DataFrame) -> DataFrame:
 
 def run_outlet_mix(spark: SparkSession, source: str) -> DataFrame:
     """The outlet base by type, zone and channel."""
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     return outlet_mix(outlets)
 
 
@@ -52,11 +54,12 @@ def outlet_activity(outlets: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def run_outlet_activity(spark: SparkSession, source: str) -> DataFrame:
+def run_outlet_activity(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Every master outlet with an id, flagged as visited and as having ordered."""
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["outlet_id"])
     return outlet_activity(outlets.where(F.col("outlet_id").isNotNull()), visits)
 
@@ -90,11 +93,12 @@ def zone_coverage(outlets: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def run_zone_coverage(spark: SparkSession, source: str) -> DataFrame:
+def run_zone_coverage(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """How much of each zone's outlet base was visited and billed."""
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["outlet_id", "zone_name"])
     return as_doubles(zone_coverage(outlets, visits))
 
@@ -109,11 +113,12 @@ def type_coverage(outlets: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def run_type_coverage(spark: SparkSession, source: str) -> DataFrame:
+def run_type_coverage(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The share of master outlets that ordered, per outlet type."""
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["outlet_id"])
     return as_doubles(type_coverage(outlets, visits))
 
@@ -131,7 +136,7 @@ def zero_sale_beats(beat_coverage: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def run_zero_sale_beats(spark: SparkSession, source: str) -> DataFrame:
     """The number of routes, and of routes that sold nothing."""
-    beat_coverage = load_beat_coverage(spark.read.parquet(f"{source}/beat_coverage.parquet"))
+    beat_coverage = load_beat_coverage(read_raw(spark, source, "beat_coverage"))
     return zero_sale_beats(beat_coverage)
 
 
@@ -194,7 +199,7 @@ def outlet_identity_groups(visit_lines: DataFrame, order_lines: DataFrame) -> Da
 def run_outlet_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of shop names and outlet ids that belong together: renamed shops and shared names."""
     # Repeated visit lines do no harm here, and leaving them in spares a shuffle.
-    raw_lines = conform(spark.read.parquet(f"{source}/visit_lines.parquet"), layouts.VISIT_LINES)
+    raw_lines = conform(read_raw(spark, source, "visit_lines"), layouts.VISIT_LINES)
     visit_lines = clean_visit_lines(raw_lines)
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
     return outlet_identity_groups(visit_lines, order_lines)

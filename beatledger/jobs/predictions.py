@@ -16,10 +16,11 @@ from beatledger.functions.cells import UNTAGGED
 from beatledger.functions.measures import total
 from beatledger.functions.ordering import best_by
 from beatledger.jobs.activity import visit_rollup
-from beatledger.jobs.loading import load_order_lines, load_outlets, load_visit_lines
+from beatledger.jobs.loading import load_order_lines, load_outlets, load_visit_lines, read_lines
 from beatledger.jobs.products import purchases
 from beatledger.jobs.retention import MONTHLY_BANDS
 from beatledger.operators.relational import attach, densify, lookup, rank_axis
+from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed, staged
 
 # Coefficients are rounded so that the order in which tasks finish does not show in a score.
@@ -112,7 +113,7 @@ def lapse_risk(lines: DataFrame, horizon: int = MONTHLY_BANDS.active) -> DataFra
 
 def run_lapse_risk_model(spark: SparkSession, source: str) -> DataFrame:
     """Each shop's risk of going 30 days without an order, tested on the export's last 30 days."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     return lapse_risk(visit_lines)
 
 
@@ -187,7 +188,7 @@ def visit_conversion(
 
 def run_visit_conversion_model(spark: SparkSession, source: str) -> DataFrame:
     """The chance of an order on each visit of July and August, learned from April to June."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
     return visit_conversion(order_lines)
 
 
@@ -280,7 +281,7 @@ def sku_recommendations(
 
 def run_sku_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """Five new products for each outlet that bought in April to June, tested on later months."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
     return sku_recommendations(order_lines)
 
 
@@ -338,9 +339,10 @@ def infer_outlet_types(
     return buyers.drop("products").join(predicted, "outlet_id", "left")
 
 
-def run_outlet_type_inference(spark: SparkSession, source: str) -> DataFrame:
+def run_outlet_type_inference(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Each buying outlet's type as its purchases suggest it, beside its type in the master."""
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
+    lines = read_lines(spark, source, months)
     return infer_outlet_types(outlets, lines)

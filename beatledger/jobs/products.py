@@ -13,7 +13,7 @@ from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.cells import UNASSIGNED, UNCATEGORISED, UNMAPPED, label_blank
 from beatledger.functions.measures import pct, quotient, total
 from beatledger.functions.ordering import from_first_row
-from beatledger.jobs.loading import load_order_lines, load_outlets
+from beatledger.jobs.loading import load_outlets, read_lines
 from beatledger.operators.relational import (
     as_doubles,
     attach,
@@ -24,6 +24,7 @@ from beatledger.operators.relational import (
     top_n,
 )
 from beatledger.sinks.store import save_table
+from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed, staged
 
 # Categories past this rank are folded into one line and are not searched for gaps.
@@ -98,10 +99,11 @@ def product_sales(sold: DataFrame, categories: DataFrame) -> DataFrame:
     return categories.join(sales, "product")
 
 
-def run_product_sales(spark: SparkSession, source: str) -> DataFrame:
+def run_product_sales(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Category, value, quantity and outlet reach of every product."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
     sales = product_sales(sold, product_categories(sold))
     return as_doubles(sales)
@@ -124,10 +126,11 @@ def product_rankings(
     return reduce(DataFrame.unionByName, labelled)
 
 
-def run_product_rankings(spark: SparkSession, source: str) -> DataFrame:
+def run_product_rankings(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The 20 best sellers, the 20 weakest and a catalogue of the best 250."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
     sales = product_sales(sold, product_categories(sold))
     return as_doubles(product_rankings(sales))
@@ -145,10 +148,11 @@ def catalogue_health(sold: DataFrame) -> DataFrame:
     )
 
 
-def run_catalogue_health(spark: SparkSession, source: str) -> DataFrame:
+def run_catalogue_health(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The number of categories, of selling products and of products that bring in nothing."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
     return catalogue_health(sold)
 
@@ -159,10 +163,11 @@ def division_sales(sold: DataFrame) -> DataFrame:
     return rank_axis(sales, F.desc("net"), "division").select("division", "rank_no", "net")
 
 
-def run_division_sales(spark: SparkSession, source: str) -> DataFrame:
+def run_division_sales(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Sales per product division, ranked."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
     return as_doubles(division_sales(sold))
 
@@ -191,12 +196,13 @@ def channel_category_sales(
     )
 
 
-def run_channel_category_sales(spark: SparkSession, source: str) -> DataFrame:
+def run_channel_category_sales(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Sales by the outlet master's channel and by category."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     return as_doubles(channel_category_sales(sold, outlets))
 
 
@@ -252,12 +258,13 @@ def zone_totals(sales: DataFrame, outlets: DataFrame) -> DataFrame:
     return ranked.select("zone_name", "zone_rank", "net", "outlets")
 
 
-def run_zone_totals(spark: SparkSession, source: str) -> DataFrame:
+def run_zone_totals(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The zones that carry sales, ranked by outlet base, with sales and buying outlets."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sales = zone_sales(lines)
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     return as_doubles(zone_totals(sales, outlets))
 
 
@@ -285,11 +292,12 @@ def category_zone_matrix(cube: DataFrame, outlets: DataFrame) -> DataFrame:
     )
 
 
-def run_category_zone_matrix(spark: SparkSession, source: str) -> DataFrame:
+def run_category_zone_matrix(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Sales, share and outlet reach of every category in every selling zone."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    lines = read_lines(spark, source, months)
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     matrix = category_zone_matrix(sales_cube(lines), outlets)
     return as_doubles(matrix.select(*MATRIX_COLUMNS))
 
@@ -323,11 +331,12 @@ def category_tail_rollup(
     )
 
 
-def run_category_tail_rollup(spark: SparkSession, source: str) -> DataFrame:
+def run_category_tail_rollup(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The category by zone matrix with all but the 18 largest categories folded into one line."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    lines = read_lines(spark, source, months)
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     matrix = category_zone_matrix(sales_cube(lines), outlets)
     sold = product_lines(lines)
     return as_doubles(category_tail_rollup(matrix, sold))
@@ -375,11 +384,12 @@ def category_whitespace(
     )
 
 
-def run_category_whitespace(spark: SparkSession, source: str) -> DataFrame:
+def run_category_whitespace(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The 24 most valuable gaps between a category's national share and its share of a zone."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    lines = read_lines(spark, source, months)
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     matrix = category_zone_matrix(sales_cube(lines), outlets)
     return as_doubles(category_whitespace(matrix))
 
@@ -409,12 +419,13 @@ def category_by_outlet_type(
     )
 
 
-def run_category_by_outlet_type(spark: SparkSession, source: str) -> DataFrame:
+def run_category_by_outlet_type(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Sales of the eight largest categories in the seven most common outlet types."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     return as_doubles(category_by_outlet_type(sold, outlets))
 
 
@@ -502,10 +513,11 @@ def frequent_baskets(sold: DataFrame, min_baskets: int = 5, min_share: float = 0
     )
 
 
-def run_frequent_baskets(spark: SparkSession, source: str) -> DataFrame:
+def run_frequent_baskets(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """The sets of products that are often ordered in the same visit, with their lift."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
     return frequent_baskets(sold)
 
@@ -532,11 +544,13 @@ def product_reach(sketches: DataFrame) -> DataFrame:
 
 
 def run_approx_product_reach(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Sequence[str] = REPORTING_MONTHS,
 ) -> DataFrame:
     """Store a sketch of buying outlets per product and month, and estimate reach from those."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     sold = product_lines(lines)
     sketches = reach_sketches(sold)
     return product_reach(save_table(sketches, "reach_sketches", output))

@@ -12,7 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS, month_name
+from beatledger.functions.calendar import (
+    MONTHS,
+    REPORTING_MONTHS,
+    have_years,
+    month_name,
+    year_month,
+)
 from beatledger.functions.cells import (
     NOT_RECORDED,
     UNASSIGNED,
@@ -33,17 +39,19 @@ from beatledger.jobs.loading import (
     load_order_lines,
     load_outlets,
     load_pivot,
-    load_productivity,
     load_roster,
     load_upc,
     pivot_months,
+    read_lines,
+    read_productivity,
     unwrapped,
+    with_periods,
 )
 from beatledger.jobs.outlets import zero_sale_beats
 from beatledger.jobs.products import product_lines
 from beatledger.operators.relational import align, as_doubles, attach, lookup
 from beatledger.sources import layouts
-from beatledger.sources.landed import LandedExports
+from beatledger.sources.landed import LandedExports, read_raw
 from beatledger.workspace import checkpointed
 
 # How far two counts of the same thing may lie apart: in currency units, and in percentage points.
@@ -99,15 +107,16 @@ def data_quality(
     )
 
 
-def run_data_quality(spark: SparkSession, source: str) -> DataFrame:
+def run_data_quality(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Untagged outlets, uncategorised lines, missing reasons and dead routes, in one row."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["reason"])
-    outlets = load_outlets(spark.read.parquet(f"{source}/outlets.parquet"))
+    outlets = load_outlets(read_raw(spark, source, "outlets"))
     sold = product_lines(lines)
-    roster = load_roster(spark.read.parquet(f"{source}/roster.parquet"))
-    beat_coverage = load_beat_coverage(spark.read.parquet(f"{source}/beat_coverage.parquet"))
+    roster = load_roster(read_raw(spark, source, "roster"))
+    beat_coverage = load_beat_coverage(read_raw(spark, source, "beat_coverage"))
     return as_doubles(data_quality(outlets, sold, roster, beat_coverage, visits))
 
 
@@ -173,13 +182,13 @@ def reconcile_totals(
     return figures.select(F.inline(F.array(net, conversion)))
 
 
-def run_reconcile_totals(spark: SparkSession, source: str) -> DataFrame:
+def run_reconcile_totals(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Visit sales against the order lines, and conversion against the application's counts."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, [])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    productivity = read_productivity(spark, source, months)
     return reconcile_totals(lines, visits, productivity)
 
 
@@ -204,21 +213,22 @@ def reconcile_rep_months(
     return sides.withColumn("verdict", verdict)
 
 
-def run_reconcile_rep_months(spark: SparkSession, source: str) -> DataFrame:
+def run_reconcile_rep_months(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """For each rep and month, whether visits agree with the application's own call counts."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep", "period_name"])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    productivity = read_productivity(spark, source, months)
     return as_doubles(reconcile_rep_months(visits, productivity))
 
 
 def reconcile_upc(visit_lines: DataFrame, upc: DataFrame, months: Sequence[str]) -> DataFrame:
     """Where unique productive calls recounted from visit lines differ from the long pivot."""
     keys = ["rep", "product", "period_name"]
+    month = year_month("visit_date") if have_years(months) else month_name(F.month("visit_date"))
     bought = visit_lines.where(F.col("net") > 0).select(
-        "rep", "product", "shop", month_name(F.month("visit_date")).alias("period_name")
+        "rep", "product", "shop", month.alias("period_name")
     )
     sides = align(
         keys,
@@ -232,13 +242,15 @@ def reconcile_upc(visit_lines: DataFrame, upc: DataFrame, months: Sequence[str])
     )
 
 
-def run_reconcile_upc(spark: SparkSession, source: str) -> DataFrame:
+def run_reconcile_upc(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Where the pivot disagrees with unique productive calls recounted from the visit lines."""
     # Repeated visit lines do no harm here, and leaving them in spares a shuffle.
-    raw_lines = conform(spark.read.parquet(f"{source}/visit_lines.parquet"), layouts.VISIT_LINES)
+    raw_lines = conform(read_raw(spark, source, "visit_lines"), layouts.VISIT_LINES)
     visit_lines = clean_visit_lines(raw_lines)
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     upc = load_upc(raw_pivot, months)
     return as_doubles(reconcile_upc(visit_lines, upc, months))
 
@@ -273,16 +285,17 @@ def export_scope(visits: DataFrame, pivot: DataFrame, visit_lines: DataFrame) ->
     )
 
 
-def run_export_scope(spark: SparkSession, source: str) -> DataFrame:
+def run_export_scope(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Per zone, how many reps and how much booked value the optional exports cover."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep", "zone_name"])
-    raw_pivot = spark.read.parquet(f"{source}/upc_pivot.parquet")
-    months = pivot_months(raw_pivot)
+    raw_pivot = read_raw(spark, source, "upc_pivot")
+    months = pivot_months(raw_pivot, months)
     pivot = load_pivot(raw_pivot, months)
     # Repeated visit lines do no harm here, and leaving them in spares a shuffle.
-    raw_lines = conform(spark.read.parquet(f"{source}/visit_lines.parquet"), layouts.VISIT_LINES)
+    raw_lines = conform(read_raw(spark, source, "visit_lines"), layouts.VISIT_LINES)
     visit_lines = clean_visit_lines(raw_lines)
     return as_doubles(export_scope(visits, pivot, visit_lines))
 
@@ -300,7 +313,7 @@ def warn_of_overlap(order_lines: DataFrame, keep: bool = False) -> DataFrame:
 
 def run_export_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Order numbers that are in more than one export file; their count is logged as a warning."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
     return warn_of_overlap(order_lines, keep=True)
 
 
@@ -329,7 +342,9 @@ def junk_cells(
     return per_column.select(F.lit(table).alias("table_name"), F.inline("counts"))
 
 
-def run_junk_cells(spark: SparkSession, source: str) -> DataFrame:
+def run_junk_cells(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """For every number and date column of the exports, how many cells are blank or junk."""
     raw = LandedExports(spark, source)
     counts = [
@@ -374,10 +389,12 @@ def overlap_inflation(
     return monthly.withColumn("stale_pct", pct("stale_net", "net"))
 
 
-def run_overlap_inflation(spark: SparkSession, source: str) -> DataFrame:
+def run_overlap_inflation(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Per month, the sales that the report counts twice because a visit was pulled again."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    return as_doubles(overlap_inflation(order_lines))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
+    return as_doubles(overlap_inflation(with_periods(order_lines, months), months))
 
 
 def unmatched_rep_names(visits: DataFrame, productivity: DataFrame) -> DataFrame:
@@ -404,11 +421,11 @@ def unmatched_rep_names(visits: DataFrame, productivity: DataFrame) -> DataFrame
     return lookup(unknown, likely, "spelling").drop("spelling")
 
 
-def run_unmatched_rep_names(spark: SparkSession, source: str) -> DataFrame:
+def run_unmatched_rep_names(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Reps whose visits find no field days under their name, with the name likely meant."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep"])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    productivity = read_productivity(spark, source, months)
     return as_doubles(unmatched_rep_names(visits, productivity))

@@ -20,9 +20,9 @@ from beatledger.jobs.activity import rep_scorecard, visit_rollup
 from beatledger.jobs.assortment import with_managers
 from beatledger.jobs.loading import (
     conform,
-    load_order_lines,
-    load_productivity,
     load_visit_lines,
+    read_lines,
+    read_productivity,
     warn_of_files_without_month,
 )
 from beatledger.jobs.quality import warn_of_overlap
@@ -42,6 +42,7 @@ from beatledger.sinks.csv_export import export_csv, read_export
 from beatledger.sinks.json_document import read_document, write_document
 from beatledger.sinks.store import Change, Store
 from beatledger.sources import layouts
+from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
@@ -190,16 +191,16 @@ def refresh_report(
     months: Sequence[str] = REPORTING_MONTHS,
     label: str | None = None,
     only: Collection[str] | None = None,
-    bands: Bands = MONTHLY_BANDS,
-    date_formats: Sequence[str] = (),
+    **options,
 ) -> Report:
     """Compute the report from the exports landed in ``source``, replacing the one in ``output``.
 
     ``label`` names the reporting window on the dashboard. ``only`` limits the report to some core
-    sections, to which ``enrich_report`` can add the optional ones later. ``date_formats`` are
-    further patterns for order and joining dates, such as ``dd-MMM-yyyy``.
+    sections, to which ``enrich_report`` can add the optional ones later. ``options`` are those of
+    ``Tables``: ``bands``, ``date_formats`` such as ``dd-MMM-yyyy``, ``infer_dates`` and
+    ``whole_rows``.
     """
-    tables = Tables.read(spark, source, months, only is None, bands, date_formats)
+    tables = Tables.read(spark, source, months, reuse=only is None, **options)
     _check_required_exports(spark, tables)
     core = core_sections(tables)
     if only is None:
@@ -244,6 +245,22 @@ def run_report_json_document(
     return refresh_report(spark, source, output or new_folder(spark, "report")).document()
 
 
+def analyse(
+    spark: SparkSession,
+    source: str,
+    section: str,
+    months: Sequence[str] = REPORTING_MONTHS,
+    **options,
+) -> DataFrame:
+    """Any one section of the report for any months, from the exports landed in ``source``.
+
+    Nothing is published. Only the tables that the section needs are opened, and of order lines that
+    are landed by month only the months listed. ``options`` are those of ``refresh_report``.
+    """
+    tables = Tables.read(spark, source, months, **options)
+    return as_doubles(build_sections(spark, tables, [section])[section])
+
+
 def enrich_report(
     spark: SparkSession, source: str, saved: str, bands: Bands = MONTHLY_BANDS
 ) -> Report:
@@ -329,13 +346,12 @@ def run_table_view(
     search: str = "a",
     facets: Mapping[str, str] = WEST,
     sort_by: str = "net",
+    months: Sequence[str] = REPORTING_MONTHS,
 ) -> DataFrame:
     """The rep scorecard searched by name, filtered by facets and sorted from the top down."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["rep", "zone_name", "rep_level", "outlet_id"])
-    productivity = load_productivity(spark.read.parquet(f"{source}/productivity.parquet"))
-    productivity = productivity.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    productivity = read_productivity(spark, source, months)
     scorecard = rep_scorecard(visits, productivity)
     view = table_view(scorecard, ["rep"], sort_by, search=search, facets=facets)
     shown = ("rep", "rank_no", "tc", "pc", "conv", "net", "match_count", "table_count")
@@ -359,10 +375,13 @@ def shared_filters(
 
 
 def run_shared_filters(
-    spark: SparkSession, source: str, filters: Mapping[str, str | None] = CHURNED_IN_WEST
+    spark: SparkSession,
+    source: str,
+    filters: Mapping[str, str | None] = CHURNED_IN_WEST,
+    months: Sequence[str] = REPORTING_MONTHS,
 ) -> DataFrame:
     """The rows of six report tables that remain under one set of shared filters."""
-    sections = build_sections(spark, Tables.read(spark, source), _ROW_LABELS)
+    sections = build_sections(spark, Tables.read(spark, source, months), _ROW_LABELS)
     labelled = (
         rows.select(F.lit(name).alias("section_name"), F.col(_ROW_LABELS[name]).alias("row_label"))
         for name, rows in shared_filters(sections, filters).items()
@@ -374,7 +393,7 @@ def run_export_worklist_csv(
     spark: SparkSession, source: str, output: str | None = None, segment: str = "Churned"
 ) -> DataFrame:
     """Export one segment of the call list as CSV, in its order, and return what the files hold."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     shops = outlet_rfm(visit_lines)
     output = output or new_folder(spark, "worklist")
     worklist = as_doubles(retention.lapsed_worklist(shops))

@@ -4,6 +4,7 @@ Recency runs back from the latest date in the data, never from today: an export
 and its shops must not lapse merely because it lies on disk.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,9 +14,10 @@ from beatledger.functions.calendar import REPORTING_MONTHS, date_label
 from beatledger.functions.measures import pct, ratio, total
 from beatledger.functions.ordering import from_last_row, order_number
 from beatledger.jobs.activity import national_net, visit_rollup
-from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines, load_visit_lines
+from beatledger.jobs.loading import clean_visit_lines, conform, load_visit_lines, read_lines
 from beatledger.operators.relational import as_doubles, attach, lookup, rank_all, spine, with_totals
 from beatledger.sources import layouts
+from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed
 
 SEGMENTS = ("Active", "New", "At risk", "Churned")
@@ -88,7 +90,7 @@ def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop"
 
 def run_outlet_rfm(spark: SparkSession, source: str) -> DataFrame:
     """Recency, frequency and value of every shop: new, active, at risk or churned."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     shops = outlet_rfm(visit_lines)
     return as_doubles(shops)
 
@@ -116,7 +118,7 @@ def rfm_segments(shops: DataFrame) -> DataFrame:
 
 def run_rfm_segments(spark: SparkSession, source: str) -> DataFrame:
     """Size and value of the four retention segments."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     shops = outlet_rfm(visit_lines)
     return as_doubles(rfm_segments(shops))
 
@@ -136,7 +138,7 @@ def rfm_by_rep(shops: DataFrame) -> DataFrame:
 
 def run_rfm_by_rep(spark: SparkSession, source: str) -> DataFrame:
     """Lapsed shops and dormant value per owning rep."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     shops = outlet_rfm(visit_lines)
     return as_doubles(rfm_by_rep(shops))
 
@@ -161,12 +163,13 @@ def rfm_summary(shops: DataFrame, national: DataFrame, bands: Bands = MONTHLY_BA
     return attach(figures, national).withColumn("scope_net_pct", scope).drop("net", "national_net")
 
 
-def run_rfm_summary(spark: SparkSession, source: str) -> DataFrame:
+def run_rfm_summary(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Headline retention figures and the share of national sales that they cover."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     shops = outlet_rfm(visit_lines)
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     national = national_net(lines)
     return as_doubles(rfm_summary(shops, national))
 
@@ -190,7 +193,7 @@ def lapsed_worklist(shops: DataFrame) -> DataFrame:
 
 def run_lapsed_worklist(spark: SparkSession, source: str) -> DataFrame:
     """The call list: every shop at risk or churned, the most valuable first."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     shops = outlet_rfm(visit_lines)
     return as_doubles(lapsed_worklist(shops))
 
@@ -243,7 +246,7 @@ def segment_migration(lines: DataFrame, bands: Bands = MONTHLY_BANDS) -> DataFra
 
 def run_segment_migration(spark: SparkSession, source: str) -> DataFrame:
     """How shops moved between the retention segments from one month's end to the next."""
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     return as_doubles(segment_migration(visit_lines))
 
 
@@ -313,12 +316,13 @@ def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataF
     return lookup(quiet, missed, "outlet_id", "last_date", how="inner")
 
 
-def run_false_lapses(spark: SparkSession, source: str) -> DataFrame:
+def run_false_lapses(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
     """Shops on the call list that ordered later from a rep outside the visit line export."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
-    lines = order_lines.where(F.col("period_name").isin(*REPORTING_MONTHS))
+    lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["outlet_id", "order_ts"])
-    visit_lines = load_visit_lines(spark.read.parquet(f"{source}/visit_lines.parquet"))
+    visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     shops = outlet_rfm(visit_lines)
     return as_doubles(false_lapses(shops, visit_lines, visits))
 
@@ -350,6 +354,6 @@ def reorder_gaps(lines: DataFrame, cycle_days: int = 30) -> DataFrame:
 def run_approx_reorder_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The estimated median and 90th percentile of the days between orders, per distributor."""
     # Repeated visit lines do no harm here, and leaving them in spares a shuffle.
-    raw_lines = conform(spark.read.parquet(f"{source}/visit_lines.parquet"), layouts.VISIT_LINES)
+    raw_lines = conform(read_raw(spark, source, "visit_lines"), layouts.VISIT_LINES)
     visit_lines = clean_visit_lines(raw_lines)
     return reorder_gaps(visit_lines)

@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as exports arrive.
 
 No export is ever too late, so there is no watermark by which Spark could expire state. The state is
-therefore the stored table itself, filed by month, rather than a store on the executors that could
-only grow.
+therefore the stored table itself, rather than a store on the executors that could only grow.
 """
 
 import posixpath
@@ -13,15 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.errors import MissingInputError
-from beatledger.functions.calendar import REPORTING_MONTHS, year_month
+from beatledger.functions.calendar import REPORTING_MONTHS, reporting_months, year_month
 from beatledger.functions.cells import parse_day_first
 from beatledger.functions.measures import total
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.jobs import exports
-from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines
+from beatledger.jobs.ledger import post_lines
+from beatledger.jobs.loading import clean_visit_lines, conform, load_order_lines, with_periods
 from beatledger.jobs.products import product_lines
 from beatledger.jobs.retention import MONTHLY_BANDS, Bands
-from beatledger.jobs.updates import FIGURES, OrderNumbers, add_to_visits, months_of, visit_parts
+from beatledger.jobs.updates import FIGURES, months_of, visit_parts
+from beatledger.operators.key_ranges import KeyRanges
 from beatledger.operators.relational import align, as_doubles, distinct_rows, lookup
 from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change, Store
@@ -29,7 +30,7 @@ from beatledger.sources import drops, layouts
 from beatledger.sources.landed import LandedExports
 from beatledger.sources.layouts import EXPORT_FILES, ORDER_LINES, ORDERS, VISIT_LINES
 from beatledger.sources.sheets import unreadable_files
-from beatledger.workspace import cached, checkpointed, new_folder, staged
+from beatledger.workspace import checkpointed, new_folder, staged
 
 Update = Callable[[Change, DataFrame], None]
 
@@ -84,7 +85,7 @@ def read_stream(
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A stream reads a folder or a pattern; as a pattern, the name also matches a single file.
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return reader.parquet(f"{folder}/{{{name}}}", recursiveFileLookup=True)
 
 
 def keep_current(stream: DataFrame, folder: str, update: Update, every: str | None = None) -> Store:
@@ -151,22 +152,18 @@ def _new_files(files: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _take_in_files(change: Change, files: DataFrame) -> None:
     arrivals = _arrivals(change, files)
-    with cached(drops.blocks_of_kind(_new_files(files, arrivals), ORDERS)) as blocks:
-        lines, unreadable = exports.stack_order_workbooks(blocks), unreadable_files(blocks)
-        counts = lines.groupBy("file_path").agg(
-            F.count("*").alias("row_count"), F.sum("net").alias("net")
-        )
-        log = align(["file_path"], arrivals.where(~F.col("landed")), counts, unreadable)
-        entries = log.fillna(0).select(
-            "file_path",
-            "dropped_at",
-            F.col("problem").isNull().alias("readable"),
-            "row_count",
-            "net",
-        )
-        change.extend(LINES, lines)
-        change.extend(UNREADABLE, unreadable)
-        change.extend(INTAKE_LOG, entries)
+    blocks = drops.blocks_of_kind(_new_files(files, arrivals), ORDERS)
+    lines, unreadable = exports.stack_order_workbooks(blocks), unreadable_files(blocks)
+    counts = lines.groupBy("file_path").agg(
+        F.count("*").alias("row_count"), F.sum("net").alias("net")
+    )
+    log = align(["file_path"], arrivals.where(~F.col("landed")), counts, unreadable)
+    entries = log.fillna(0).select(
+        "file_path", "dropped_at", F.col("problem").isNull().alias("readable"), "row_count", "net"
+    )
+    change.extend(LINES, lines)
+    change.extend(UNREADABLE, unreadable)
+    change.extend(INTAKE_LOG, entries)
 
 
 def stream_export_intake(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -191,13 +188,14 @@ def run_stream_export_intake(
 def stream_visit_conversion(
     raw: DataFrame, folder: str, every: str | None = None, months: Sequence[str] = REPORTING_MONTHS
 ) -> DataFrame:
-    """Fold a stream of raw order lines into the visits stored in ``folder``; return the figures.
+    """Post a stream of raw order lines to the visit ledger in ``folder``; return the figures.
 
     A visit's lines may come in any batches and order, changing its value, its month or its zone.
+    A batch writes only the visits that it touches.
     """
-    parts = visit_parts(load_order_lines(raw), "zone_name", months)
-    update = partial(add_to_visits, by="zone_name", months=months)
-    return keep_current(parts, folder, update, every).read(FIGURES)
+    months = reporting_months(months)
+    parts = visit_parts(with_periods(load_order_lines(raw), months), "zone_name", months)
+    return keep_current(parts, folder, partial(post_lines, months=months), every).read(FIGURES)
 
 
 def run_stream_visit_conversion(
@@ -275,7 +273,8 @@ def _unseen(change: Change, batch: DataFrame) -> DataFrame:
     if SEEN_LINES not in change:
         return rows
     seen = change.read(SEEN_LINES, months_of(rows, _visit_month())).select(*VISIT_LINES.headers)
-    near = OrderNumbers.of(rows).within(seen).unionByName(seen.where(F.col("visit_id").isNull()))
+    unnumbered = seen.where(F.col("visit_id").isNull())
+    near = KeyRanges.of(rows, "visit_id").within(seen).unionByName(unnumbered)
     visits = rows.select("visit_id", "visit_date").distinct()
     alike = lookup(near, visits, *visits.columns, how="left_semi")
     return checkpointed(lookup(rows, alike, *VISIT_LINES.headers, how="left_anti"))
@@ -286,7 +285,7 @@ def _new_visits(change: Change, lines: DataFrame) -> DataFrame:
     visits = lines.where(F.col("visit_id").isNotNull()).select("shop", "visit_id").distinct()
     if SEEN_LINES not in change:
         return visits
-    earlier = clean_visit_lines(OrderNumbers.of(lines).within(change.read(SEEN_LINES)))
+    earlier = clean_visit_lines(KeyRanges.of(lines, "visit_id").within(change.read(SEEN_LINES)))
     return visits.join(earlier.select(*visits.columns).distinct(), visits.columns, "left_anti")
 
 

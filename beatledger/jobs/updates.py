@@ -4,7 +4,6 @@ Given the ``output`` of an earlier run, each job takes in only what has arrived
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +14,11 @@ from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS
 from beatledger.functions.ordering import ROW_ORDER, from_first_row
 from beatledger.jobs.activity import conversion
 from beatledger.jobs.loading import load_order_lines
+from beatledger.operators.key_ranges import KeyRanges
 from beatledger.operators.relational import as_doubles, lookup
 from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change, Store
+from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed, new_folder, staged
 
 APPLIED_FILES = "applied_files"
@@ -47,25 +48,6 @@ def months_of(rows: DataFrame, month: Column | str) -> set[str]:
     return set(rows.agg(F.collect_set(month).alias("months")).first().months)
 
 
-@dataclass(frozen=True)
-class OrderNumbers:
-    """The span of the order numbers in a batch.
-
-    Order numbers rise with time, so Parquet statistics let a search of stored rows within this span
-    skip nearly all of the history. The result is the same if they do not.
-    """
-
-    lowest: int | str | None
-    highest: int | str | None
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "OrderNumbers":
-        return cls(*rows.select(F.min("visit_id"), F.max("visit_id")).first())
-
-    def within(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.col("visit_id").between(self.lowest, self.highest))
-
-
 def _history_then_latest(lines: DataFrame) -> list[DataFrame]:
     """The order lines in two batches: all earlier pulls, and the one with the greatest name."""
     is_latest = F.col("src_file") == lines.agg(F.max("src_file")).first()[0]
@@ -87,7 +69,7 @@ def _superseded(change: Change, arrived: DataFrame) -> DataFrame:
         *_COPY, F.lit(None).cast("string").alias("stored_in")
     )
     if LINES in change:
-        stored = OrderNumbers.of(arrived).within(change.read(LINES))
+        stored = KeyRanges.of(arrived, "visit_id").within(change.read(LINES))
         pulled_again = lookup(stored, copies.select("visit_id"), "visit_id", how="left_semi")
         earlier = pulled_again.select(*_COPY, _filing_month().alias("stored_in")).distinct()
         copies = copies.unionByName(earlier)
@@ -130,7 +112,7 @@ def run_merge_order_exports(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Upsert the order exports into a stored table that keeps each visit's latest pull only."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
     store = Store(spark, output or new_folder(spark, "merged_orders"))
     kept = ("src_file", "src_row", "visit_id", "period_name", "product", "qty", "net")
     for batch in _history_then_latest(order_lines.select(*kept)):
@@ -146,7 +128,7 @@ def visit_parts(order_lines: DataFrame, by: str, months: Sequence[str]) -> DataF
     return lines.select("visit_id", *ROW_ORDER, "period_name", by, "net")
 
 
-def _folded(parts: DataFrame, by: str) -> DataFrame:
+def fold_visits(parts: DataFrame, by: str) -> DataFrame:
     """One row per visit. It keeps its first line's place, so it can be folded with later lines."""
     first_line = from_first_row(*ROW_ORDER, "period_name", by)
     return parts.groupBy("visit_id").agg(
@@ -156,23 +138,26 @@ def _folded(parts: DataFrame, by: str) -> DataFrame:
     )
 
 
+def require_settings(change: Change, settings: dict) -> None:
+    """Refuse to continue stored visits in another way; lines of other months were left out."""
+    if change.notes.setdefault(VISITS, settings) != settings:
+        raise ChangedSettingError(f"the stored visits are for {change.notes[VISITS]}; start anew")
+
+
 def add_to_visits(change: Change, parts: DataFrame, by: str, months: Sequence[str]) -> None:
     """Add ``visit_parts`` to the stored visits and redo the figures of the months that they touch.
 
     A new line can move a known visit to another month, so a month is touched if a new line names it
     or if it holds a visit that gets a new line. Other months are not rewritten.
     """
-    # Lines of other months were left out of what is stored, so the list cannot change later.
-    built_for = {"by": by, "months": sorted(months)}
-    if change.notes.setdefault(VISITS, built_for) != built_for:
-        raise ChangedSettingError(f"the stored visits are for {change.notes[VISITS]}; start anew")
-    visits, touched = _folded(parts, by), None
+    require_settings(change, {"by": by, "months": sorted(months)})
+    visits, touched = fold_visits(parts, by), None
     if VISITS in change:
         arrived = checkpointed(visits)
-        candidates = OrderNumbers.of(arrived).within(change.read(VISITS))
+        candidates = KeyRanges.of(arrived, "visit_id").within(change.read(VISITS))
         known = candidates.join(arrived, "visit_id", "left_semi")
         touched = months_of(arrived.unionByName(known), "period_name")
-        visits = _folded(change.read(VISITS, touched).unionByName(arrived), by)
+        visits = fold_visits(change.read(VISITS, touched).unionByName(arrived), by)
     change.replace_months(VISITS, touched or (), visits, F.col("period_name"))
     figures = conversion(change.read(VISITS, touched), "period_name", by)
     change.replace_months(FIGURES, touched or (), figures, F.col("period_name"))
@@ -195,7 +180,7 @@ def run_incremental_month_refresh(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Store monthly rep figures for the earlier order exports, then apply the latest to them."""
-    order_lines = load_order_lines(spark.read.parquet(f"{source}/order_lines.parquet"))
+    order_lines = load_order_lines(read_raw(spark, source, "order_lines"))
     store = Store(spark, output or new_folder(spark, "monthly_figures"))
     for batch in _history_then_latest(order_lines):
         apply_order_exports(store, batch)

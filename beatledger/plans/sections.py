@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.errors import UnknownSectionError
 from beatledger.jobs import (
     activity,
     assortment,
@@ -114,6 +115,16 @@ def _retention_sections(t: Tables, core: CoreFigures) -> dict[str, Build]:
     }
 
 
+def _underlying_tables(t: Tables) -> dict[str, Build]:
+    """The full tables of which the report only shows rankings and totals."""
+    return {
+        "visit_rollup": lambda: t.all_visits,
+        "product_sales": lambda: t.product_sales,
+        "category_zone_matrix": lambda: t.matrix.select(*products.MATRIX_COLUMNS),
+        "outlet_rfm": lambda: t.shops,
+    }
+
+
 def optional_blocks(tables: Tables, core: CoreFigures) -> dict[str, dict[str, Build]]:
     """The sections, by block, that the optional exports allow. Retention needs a valid date."""
 
@@ -133,9 +144,11 @@ def optional_blocks(tables: Tables, core: CoreFigures) -> dict[str, dict[str, Bu
 def build_sections(
     spark: SparkSession, tables: Tables, names: Collection[str]
 ) -> dict[str, DataFrame]:
-    """Some sections of any block, by name, without publishing them."""
+    """Some sections of any block, or tables beneath them, by name and without publishing them."""
     core = CoreFigures.fresh(tables)
-    builds = core_sections(tables)
+    builds = core_sections(tables) | _underlying_tables(tables)
     for block in (_pivot_sections, _line_sections, _retention_sections):
         builds |= block(tables, core)
+    if unknown := sorted(set(names) - set(builds)):
+        raise UnknownSectionError(f"no section is named {unknown}; choose from {sorted(builds)}")
     return dict(zip(names, concurrently(spark, (builds[name] for name in names))))

@@ -6,12 +6,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.calendar import (
-    REPORTING_MONTHS,
-    booked_month,
-    have_years,
-    reporting_months,
-)
+from beatledger.functions.calendar import REPORTING_MONTHS, have_years, reporting_months
 from beatledger.jobs import activity, assortment, loading, products, retention
 from beatledger.jobs.activity import national_net, visit_rollup
 from beatledger.sources import layouts
@@ -49,6 +44,10 @@ class Tables:
     By default they are lazy, so one analysis reads only the columns that it needs. With ``reuse``,
     each table that costs a shuffle and feeds several analyses is computed once into the shared
     folder. Clean order lines never are: cleaning them again is cheaper than copying them.
+
+    ``date_formats`` are further patterns for order and joining dates, and ``infer_dates`` also
+    tries the format that fits each file best. With ``whole_rows``, a visit line is a repeat only if
+    it equals another in every exported column.
     """
 
     def __init__(
@@ -58,43 +57,51 @@ class Tables:
         reuse: bool = False,
         bands: retention.Bands = retention.MONTHLY_BANDS,
         date_formats: Sequence[str] = (),
+        infer_dates: bool = False,
+        whole_rows: bool = False,
     ):
         self.raw = raw
         self.months = reporting_months(months)
         self.bands = bands
         self.date_formats = tuple(date_formats)
+        self.infer_dates = infer_dates
+        self.whole_rows = whole_rows
         self._reuse = reuse
         self._built: dict[str, Future] = {}
 
     @classmethod
     def read(
-        cls,
-        spark: SparkSession,
-        source: str,
-        months: Sequence[str] = REPORTING_MONTHS,
-        reuse: bool = False,
-        bands: retention.Bands = retention.MONTHLY_BANDS,
-        date_formats: Sequence[str] = (),
+        cls, spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS, **options
     ) -> "Tables":
         """The tables of the exports landed in the folder ``source``."""
-        return cls(LandedExports(spark, source), months, reuse, bands, date_formats)
+        return cls(LandedExports(spark, source), months, **options)
+
+    def _file_formats(self, table: str) -> DataFrame | None:
+        return loading.settle_formats(self.raw[table], table) if self.infer_dates else None
 
     @_table()
-    def order_lines(self) -> DataFrame:
-        """Clean order lines of all periods.
+    def _order_formats(self) -> DataFrame | None:
+        """Voted on by the lines of all periods, so that the months asked for change no date."""
+        return self._file_formats(layouts.ORDER_LINES.table)
+
+    def _clean_lines(self, raw: DataFrame) -> DataFrame:
+        dates = {"date_formats": self.date_formats, "file_formats": self._order_formats}
+        return loading.with_periods(loading.load_order_lines(raw, **dates), self.months)
 
-        If the months have years, so have the periods; a line without a valid date then has none.
-        """
-        raw = self.raw[layouts.ORDER_LINES.table]
-        lines = loading.load_order_lines(raw, date_formats=self.date_formats)
-        if have_years(self.months):
-            return lines.withColumn("period_name", booked_month("period_name", "order_ts"))
-        return lines
+    @_table()
+    def order_lines(self) -> DataFrame:
+        """Clean order lines of all periods, which are written as the reporting months are."""
+        return self._clean_lines(self.raw[layouts.ORDER_LINES.table])
 
     @_table()
     def lines(self) -> DataFrame:
-        """Order lines of the reporting months."""
-        return self.order_lines.where(F.col("period_name").isin(*self.months))
+        """Order lines of the reporting months. If they are landed by month, no other is opened."""
+        table, any_date = layouts.ORDER_LINES.table, self.infer_dates or bool(self.date_formats)
+        if isinstance(self.raw, LandedExports):
+            raw = self.raw.of_months(table, self.months, any_date)
+        else:
+            raw = self.raw[table]
+        return self._clean_lines(raw).where(F.col("period_name").isin(*self.months))
 
     @_table()
     def sold(self) -> DataFrame:
@@ -141,7 +148,8 @@ class Tables:
 
     @_table()
     def roster(self) -> DataFrame:
-        return loading.load_roster(self.raw[layouts.ROSTER.table], date_formats=self.date_formats)
+        raw, formats = self.raw[layouts.ROSTER.table], self._file_formats(layouts.ROSTER.table)
+        return loading.load_roster(raw, date_formats=self.date_formats, file_formats=formats)
 
     @_table()
     def beats(self) -> DataFrame:
@@ -182,7 +190,7 @@ class Tables:
 
     @_table(shared=True)
     def visit_lines(self) -> DataFrame:
-        return loading.load_visit_lines(self.raw[layouts.VISIT_LINES.table])
+        return loading.load_visit_lines(self.raw[layouts.VISIT_LINES.table], self.whole_rows)
 
     @_table()
     def repeated_visit_lines(self) -> DataFrame:

@@ -48,6 +48,10 @@ class _View:
         """Small JSON values that are committed with the tables, such as a stream's progress."""
         return self._state["notes"]
 
+    def months(self, table: str) -> list[str]:
+        """The months that a table has rows under; none if it is not filed by month."""
+        return sorted(self._state["tables"][table]["parts"].keys() - {_WHOLE})
+
     def locations(self, table: str, months: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that hold a table, or some of its months."""
         if table not in self:

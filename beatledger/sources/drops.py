@@ -1,32 +1,37 @@
 """Drop folders: find the exports among the files, check them and read them as raw tables.
 
-``files`` is a table of ``file_path`` (``folder/name``), ``dropped_at`` and ``file_bytes``.
+``files`` is a table of ``file_path`` (``folder/name``), ``dropped_at`` and ``file_bytes``. A large
+CSV file of a real folder has no bytes in its own row; they follow in further rows, each with a
+``piece``.
 """
 
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.errors import MissingInputError
-from beatledger.filesystem import Folder
+from beatledger.filesystem import Folder, listed_files
 from beatledger.functions.cells import UNCATEGORISED, clean_text, number_or_zero, parse_number
 from beatledger.operators.relational import lookup
 from beatledger.sources import layouts
+from beatledger.sources.csv_ranges import PIECE, pieces_of_lines
 from beatledger.sources.sheets import (
     csv_blocks,
     header_position,
     pick_columns,
+    provisional_blocks,
+    settled,
     spread,
-    workbook_blocks,
 )
 from beatledger.workspace import staged
 
+# A larger CSV file is read in byte ranges, so that no task ever holds it whole.
+WHOLE_CSV_BYTES = 16 << 20
+
 # The columns of the channel summary, each with its header.
 SUMMARY_HEADERS = {"channel": "Shop Channel", "category": "Category", "net": "Value"}
 
@@ -56,33 +61,61 @@ def _per_kind(values: dict[str, Column], otherwise: Column | None = None) -> Col
     return otherwise
 
 
-def _as_scanned(uri: str) -> str:
-    """A listed file's address in the form that the file reader gives."""
-    return unquote(uri).replace(":///", ":/", 1)
+def _one_row_each(files: DataFrame) -> DataFrame:
+    return files.where(F.col(PIECE).isNull()).drop(PIECE) if PIECE in files.columns else files
+
+
+def folders_of(files: DataFrame) -> DataFrame:
+    """Every ``folder`` that holds a file."""
+    return _one_row_each(files).select(_folder().alias("folder")).distinct()
+
+
+def _as_scanned(uri: str) -> Column:
+    """A file's escaped address in the form that the binary file reader gives."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, r"\A([^/]+):///", "$1:/")
 
 
-def scan_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+def scan_files(
+    spark: SparkSession,
+    folder: str,
+    recursive: bool = False,
+    whole_csv_bytes: int = WHOLE_CSV_BYTES,
+) -> DataFrame:
     """The workbooks and CSV files in a real folder, and with ``recursive`` in those below it.
 
-    Spark's reader passes over empty files in silence, so those are the listed ones that it lacks.
+    Spark's readers pass over empty files in silence, so those are the listed ones that they lack.
     """
     root = Folder(spark, folder)
     if not root.exists():
         raise MissingInputError(f"drop folder {folder} does not exist")
-    files = (
-        spark.read.format("binaryFile")
-        .load(root.path, pathGlobFilter="*.{xlsx,csv}", recursiveFileLookup=recursive)
-        .select(
-            F.col("path").alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("dropped_at"),
-            F.col("content").alias("file_bytes"),
-        )
+    scan = spark.read.format("binaryFile").load(
+        root.path, pathGlobFilter="*.{xlsx,csv}", recursiveFileLookup=recursive
     )
-    listed = pa.table({"file_path": pa.array(map(_as_scanned, files.inputFiles()), pa.string())})
-    empty = spark.createDataFrame(listed).join(files.select("file_path"), "file_path", "left_anti")
-    return files.unionByName(
-        staged(empty, "empty_files").withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True
+    named = [
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("dropped_at"),
+    ]
+    is_csv, fits = F.col("path").endswith(".csv"), F.col("length") <= whole_csv_bytes
+    manifest = listed_files(scan).select(_as_scanned("uri").alias("path"))
+    unread = manifest.join(scan.drop("content"), "path", "left").where(
+        F.col("length").isNull() | is_csv & ~fits
     )
+    no_bytes = F.when(F.col("length").isNull(), b"").alias("file_bytes")
+    unread = staged(unread.select(*named, no_bytes), "unread_files")
+
+    # Conditions on ``_metadata`` are applied to the listing, before any file is opened.
+    is_large = F.col("_metadata.file_size") > whole_csv_bytes
+    whole = scan.where(~(F.col("_metadata.file_name").endswith(".csv") & is_large))
+    files = whole.select(*named, F.col("content").alias("file_bytes")).unionByName(unread)
+    if unread.where(F.col("file_bytes").isNull()).isEmpty():
+        return files
+    lines = spark.read.text(
+        root.path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive
+    )
+    pieces = pieces_of_lines(lines.where(is_large))
+    pieces = pieces.withColumn("file_path", _as_scanned("file_path"))
+    return files.unionByName(pieces, allowMissingColumns=True)
 
 
 def _is_at(path: str) -> Column:
@@ -96,6 +129,7 @@ def select_exports(files: DataFrame, preferred: Sequence[str] = ()) -> DataFrame
     Of a master's versions the first by name is chosen, unless ``preferred`` has the path or the
     name of another.
     """
+    files = _one_row_each(files)
     kinds = files.select("file_path", _folder().alias("folder"), export_kind().alias("kind"))
     for path in preferred:
         if kinds.where(F.col("kind").isNotNull() & _is_at(path)).isEmpty():
@@ -135,9 +169,15 @@ def _describe(blocks: DataFrame) -> DataFrame:
     )
 
 
-def blocks_of_kind(files: DataFrame, kind: layouts.ExportKind, with_rows: bool = True) -> DataFrame:
-    """The described blocks of every workbook of one kind."""
-    return _describe(workbook_blocks(spread(files).where(export_kind() == kind.name), with_rows))
+def blocks_of_kind(
+    files: DataFrame, *kinds: layouts.ExportKind, with_rows: bool = True
+) -> DataFrame:
+    """The described blocks of every workbook of some kinds, decoded now into the shared folder.
+
+    Without rows, a sheet is one empty block.
+    """
+    wanted = spread(_one_row_each(files)).where(export_kind().isin([kind.name for kind in kinds]))
+    return _describe(settled(provisional_blocks(wanted, with_rows)))
 
 
 def chosen_blocks(
@@ -146,21 +186,21 @@ def chosen_blocks(
     with_rows: bool = True,
     preferred: Sequence[str] = (),
 ) -> DataFrame:
-    """The described blocks of the files that a refresh reads. No other file is decoded.
+    """The described blocks of the files that a refresh reads, decoded now into a table by kind.
 
-    The files passed over are few, and written out so that Spark knows it and can drop them without
-    shuffling the contents of the rest.
+    No other file is decoded. Those passed over are few, and written out so that Spark knows it and
+    can drop them without shuffling the contents of the rest.
     """
     names = [kind.name for kind in kinds]
-    passed_over = select_exports(files, preferred).where(
-        F.col("kind").isin(names) & ~F.col("chosen")
-    )
-    chosen = (
-        spread(files)
-        .where(export_kind().isin(names))
-        .join(staged(passed_over.select("file_path"), "passed_over"), "file_path", "left_anti")
-    )
-    return _describe(workbook_blocks(chosen, with_rows).unionByName(csv_blocks(chosen)))
+    selected = select_exports(files, preferred).where(F.col("kind").isin(names))
+    passed_over = staged(selected.where(~F.col("chosen")).select("file_path"), "passed_over")
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows.where(export_kind().isin(names)).join(passed_over, "file_path", "left_anti")
+
+    workbooks = provisional_blocks(chosen(spread(_one_row_each(files))), with_rows)
+    blocks = workbooks.unionByName(csv_blocks(chosen(files)), allowMissingColumns=True)
+    return settled(_describe(blocks), partition_by="kind")
 
 
 def classify_exports(blocks: DataFrame) -> DataFrame:
@@ -192,7 +232,7 @@ def check_export_headers(files: DataFrame, blocks: DataFrame) -> DataFrame:
             F.max(F.when(F.col("needed"), F.array_intersect(required, "header"))).alias("found"),
         )
     )
-    folders = files.select(_folder().alias("folder")).distinct()
+    folders = folders_of(files)
     missing = F.array_except(required, F.flatten(F.collect_set("found")))
     verdict = (
         F.when(F.count("file_path") == 0, "no_file")
@@ -235,19 +275,24 @@ def file_faults(blocks: DataFrame, headers: Iterable[str]) -> DataFrame:
     return blocks.groupBy("folder", "kind", "file_path").agg(fault.alias("fault"))
 
 
-def _records(blocks: DataFrame, layout: layouts.Layout, keep: Sequence[str]) -> DataFrame:
+def _records(
+    blocks: DataFrame, layout: layouts.Layout, keep: Sequence[str], with_digest: bool
+) -> DataFrame:
     positions = {column: header_position(header) for column, header in layout.headers.items()}
-    return pick_columns(blocks.where(F.col("needed")), positions, [*keep, "src_file"])
+    needed = blocks.where(F.col("needed"))
+    return pick_columns(needed, positions, [*keep, "src_file"], with_digest=with_digest)
 
 
-def raw_table(blocks: DataFrame, kind: layouts.ExportKind, keep: Sequence[str] = ()) -> DataFrame:
+def raw_table(
+    blocks: DataFrame, kind: layouts.ExportKind, keep: Sequence[str] = (), with_digest: bool = False
+) -> DataFrame:
     """The uncleaned rows of a required export, stacked over files by header, not by position."""
-    return _records(blocks.where(F.col("kind") == kind.name), kind.layout, keep)
+    return _records(blocks.where(F.col("kind") == kind.name), kind.layout, keep, with_digest)
 
 
 def raw_visit_lines(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The uncleaned rows of the product performance exports that list visit lines."""
-    return _records(blocks.where(F.col("layout") == "sku"), layouts.VISIT_LINES, keep)
+    """The uncleaned rows, with digests, of the product exports that list visit lines."""
+    return _records(blocks.where(F.col("layout") == "sku"), layouts.VISIT_LINES, keep, True)
 
 
 def pivot_blocks(blocks: DataFrame) -> DataFrame:

@@ -1,15 +1,43 @@
-"""Landed exports: a folder with one Parquet table of uncleaned rows per kind of export."""
+"""Landed exports: a folder with one Parquet table of uncleaned rows per kind of export.
 
-from collections.abc import Iterable
+Order lines are by far the largest table and are landed by ``filing_month``, so an analysis of some
+months opens no file of the others.
+"""
+
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.errors import MissingColumnError, MissingInputError
 from beatledger.filesystem import Folder
+from beatledger.functions.calendar import MONTHS, booked_month, have_years, name_of
+from beatledger.functions.cells import parse_time
 from beatledger.functions.ordering import with_folder
 from beatledger.sinks.store import Store
 
+# The column that a plain table is partitioned by, and its value for periods that name no month.
+FILED_UNDER = "filed_under"
+NO_MONTH = "Other"
+
+
+def filing_month() -> Column:
+    """Where a raw order line is landed: under its booked month as ``yyyy-MM``.
+
+    If its date is not in the standard format, the year is left open and the month goes by its name,
+    since a reader may know a format that tells the year.
+    """
+    named = F.when(F.col("period_name").isin(*MONTHS), F.col("period_name"))
+    booked = booked_month("period_name", parse_time("order_date"))
+    return F.coalesce(F.when(F.length(booked) == len("yyyy-MM"), booked), named, F.lit(NO_MONTH))
+
+
+def _may_hold(filed_under: str, months: Sequence[str], any_date: bool) -> bool:
+    if have_years(months):
+        return filed_under in months or any_date and filed_under in map(name_of, months)
+    return name_of(filed_under) in months
+
 
 class LandedExports:
     """The tables in a folder, by name.
@@ -30,20 +58,42 @@ class LandedExports:
     def _is_plain(self, table: str) -> bool:
         return self._folder.exists(f"{table}.parquet")
 
-    def _open(self, table: str) -> DataFrame:
-        if self._is_plain(table) or table not in self._store:
-            return self._spark.read.parquet(self.path(table))
+    def _is_stored(self, table: str) -> bool:
+        return not self._is_plain(table) and table in self._store
+
+    def _stored(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         name = with_folder("folder", "src_file")
-        return self._store.read(table).withColumn("src_file", name)
+        return self._store.read(table, parts).withColumn("src_file", name)
 
     def __contains__(self, table: str) -> bool:
         return self._is_plain(table) or table in self._store
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            if self._is_stored(table):
+                self._opened[table] = self._stored(table)
+            else:
+                self._opened[table] = self._spark.read.parquet(self.path(table)).drop(FILED_UNDER)
         return self._opened[table]
 
+    def of_months(self, table: str, months: Sequence[str], any_date: bool = False) -> DataFrame:
+        """The parts of a table that can hold these months; all of one that is not filed by month.
+
+        ``any_date`` says that dates will be read in further formats than the standard one.
+        """
+        if self._is_stored(table):
+            filed = self._store.months(table)
+            wanted = [month for month in filed if _may_hold(month, months, any_date)]
+            return self._stored(table, wanted if filed else None)
+        names = self._folder.names_in(f"{table}.parquet", f"{FILED_UNDER}=*")
+        filed = [name.partition("=")[2] for name in names]
+        if not filed:
+            return self[table]
+        wanted = [month for month in filed if _may_hold(month, months, any_date)]
+        paths = (f"{self.path(table)}/{FILED_UNDER}={month}" for month in wanted or filed[:1])
+        rows = self._spark.read.parquet(*paths)
+        return rows if wanted else rows.limit(0)
+
     def path(self, table: str) -> str:
         """Where a plain table lies; an error that names it if it is missing."""
         if not self._is_plain(table):
@@ -51,6 +101,11 @@ class LandedExports:
         return self._folder / f"{table}.parquet"
 
 
+def read_raw(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """One landed table, uncleaned; an error that names it if it is missing."""
+    return LandedExports(spark, source)[table]
+
+
 def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> None:
     """Stop with an error that names every missing column."""
     missing = [column for column in columns if column not in rows.columns]

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from beatledger.functions.calendar import name_of
 
 ID_COLUMNS = ("visit_id", "outlet_id")
+# A digest of all of an exported row's cells, those in columns that no layout lists included.
+ROW_DIGEST = "row_digest"
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Decode dropped workbooks and CSV files, in parallel over files, into blocks of sheet rows.
+"""Decode dropped workbooks and CSV files, in parallel, into blocks of sheet rows.
 
 A block holds ``file_path``, ``sheet_no``, ``sheet_name``, the sheet's first two rows as ``header``
 and ``subheader``, and ``rows``, an array of ``(src_row, cells)``. Since the headers travel with
@@ -6,7 +6,6 @@ every block, columns are matched by name without joining or shuffling the rows.
 least one block, and a file that cannot be read gives exactly one, with a ``problem``.
 """
 
-import codecs
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -17,15 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatledger.functions.cells import unwrap_cell
 from beatledger.sources import xlsx
+from beatledger.sources.csv_ranges import RANGE_CHARS, fields_of, record_blocks
+from beatledger.sources.layouts import ROW_DIGEST
+from beatledger.workspace import staged
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-# CSV grammar. Only a quote that opens a field is special; an unclosed one runs to the file's end.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out over all cores if their scan has fewer tasks; they cost far more to decode."""
@@ -33,8 +29,8 @@ def spread(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
 
 
-def workbook_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
-    """The blocks of all sheets of the ``.xlsx`` files. Without rows, a sheet is one empty block."""
+def provisional_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
+    """The blocks of the ``.xlsx`` files as they are decoded, to be passed through ``settled``."""
     return (
         files.where(F.col("file_path").endswith(".xlsx"))
         .select("file_path", "file_bytes")
@@ -42,54 +38,39 @@ def workbook_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     )
 
 
-def _csv_fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        quoted, rest = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-        unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
+def settled(blocks: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write provisional blocks out, and take back those of files that proved damaged further on.
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, unquote)
+    Such files are few, and written out too, so that Spark knows it and shuffles no other block.
+    """
+    blocks = staged(blocks, "blocks", partition_by)
+    damaged = blocks.where(F.col("takes_back")).select(F.col("file_path").alias("damaged_path"))
+    if not damaged.isEmpty():
+        taken_back = (F.col("file_path") == F.col("damaged_path")) & F.col("problem").isNull()
+        blocks = blocks.join(staged(damaged, "damaged_files"), taken_back, "left_anti")
+    return blocks.drop("takes_back")
 
 
-def csv_blocks(files: DataFrame) -> DataFrame:
-    """The blocks of the ``.csv`` files, each taken as one sheet, with their data cells unwrapped.
+def workbook_blocks(files: DataFrame) -> DataFrame:
+    """The blocks of all sheets of the ``.xlsx`` files, decoded now into the shared folder."""
+    return settled(provisional_blocks(files))
 
-    Spark's CSV reader gives no record numbers and takes one header for all files, so records and
-    fields are cut with built-in regular expressions instead. The blocks are dealt out in between,
-    so that the fields of a large file are cut in parallel.
-    """
 
-    def block(start: Column) -> Column:
-        texts = F.slice("records", start, xlsx.BLOCK_ROWS)
-        return F.struct(start.alias("start"), texts.alias("texts"))
+def csv_blocks(files: DataFrame, range_chars: int = RANGE_CHARS) -> DataFrame:
+    """The blocks of the ``.csv`` files, each taken as one sheet, with data cells unwrapped."""
 
     def row(text: Column, i: Column) -> Column:
-        cells = F.transform(_csv_fields(text), lambda cell: F.when(cell != "", unwrap_cell(cell)))
-        return F.struct((F.col("start") + i).cast("long").alias("src_row"), cells.alias("cells"))
-
-    marked = F.substring("file_bytes", 1, 3) == codecs.BOM_UTF8
-    body = F.when(marked, F.substr("file_bytes", F.lit(4))).otherwise(F.col("file_bytes"))
-    lines = F.regexp_extract_all(F.try_validate_utf8(body.cast("string")), F.lit(_RECORD), 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(xlsx.BLOCK_ROWS))
-    problem = F.when(F.col("records").isNull(), "not UTF-8 text").when(
-        F.size("records") == 0, "empty file"
-    )
-    return (
-        files.where(F.col("file_path").endswith(".csv"))
-        .select("file_path", F.array_remove(lines, "").alias("records"))
-        .withColumns({"top": F.get("records", 0), "problem": problem})
-        .select("file_path", "top", "problem", F.inline(F.transform(starts, block)))
-        .repartition("file_path", "start")
-        .select(
-            "file_path",
-            F.lit(1).alias("sheet_no"),
-            F.lit(None).cast("string").alias("sheet_name"),
-            _csv_fields(F.col("top")).alias("header"),
-            F.lit(None).cast("array<string>").alias("subheader"),
-            F.transform("texts", row).alias("rows"),
-            "problem",
-        )
+        cells = F.transform(fields_of(text), lambda cell: F.when(cell != "", unwrap_cell(cell)))
+        return F.struct((F.col("start") + i).alias("src_row"), cells.alias("cells"))
+
+    return record_blocks(files.where(F.col("file_path").endswith(".csv")), range_chars).select(
+        "file_path",
+        F.lit(1).alias("sheet_no"),
+        F.lit(None).cast("string").alias("sheet_name"),
+        fields_of(F.col("top")).alias("header"),
+        F.lit(None).cast("array<string>").alias("subheader"),
+        F.transform("texts", row).alias("rows"),
+        "problem",
     )
 
 
@@ -129,14 +110,53 @@ def header_position(header: str) -> Column:
     return F.array_position("header", header).cast("int")
 
 
+def _columns_by_name() -> Column:
+    """A block's columns as ``(name, nth, index)``, in an order that is the same in every file.
+
+    A column without a header has the empty name, and ``nth`` counts equal names from the left.
+    """
+
+    def name_at(index: Column) -> Column:
+        return F.coalesce(F.get("header", index), F.lit(""))
+
+    def column(index: Column) -> Column:
+        namesakes = F.filter(F.sequence(F.lit(0), index), lambda i: name_at(i) == name_at(index))
+        name, nth = name_at(index).alias("name"), F.size(namesakes).alias("nth")
+        return F.struct(name, nth, index.alias("index"))
+
+    width = F.array_max(F.transform("rows", lambda row: F.size(row["cells"])))
+    return F.sort_array(F.transform(F.sequence(F.lit(0), width - 1), column))
+
+
+def _row_digest() -> Column:
+    """SHA-256 of a row's filled cells by column name, so a missing column equals an empty one."""
+
+    def cell_of(column: Column) -> Column:
+        return F.get("cells", column["index"])
+
+    filled = F.filter("by_name", lambda column: cell_of(column).isNotNull())
+    cells = F.transform(filled, lambda c: F.array(c["name"], c["nth"].cast("string"), cell_of(c)))
+    return F.unhex(F.sha2(F.to_json(cells), 256)).alias(ROW_DIGEST)
+
+
 def pick_columns(
-    blocks: DataFrame, positions: Mapping[str, Column], keep: Sequence[str], header_rows: int = 1
+    blocks: DataFrame,
+    positions: Mapping[str, Column],
+    keep: Sequence[str],
+    header_rows: int = 1,
+    with_digest: bool = False,
 ) -> DataFrame:
-    """Data rows with one column per entry of ``positions``, each located once per block."""
-    located = blocks.select(*keep, "rows", F.array(*positions.values()).alias("positions"))
+    """Data rows with one column per entry of ``positions``, each located once per block.
+
+    The ``row_digest`` covers all of a row's cells, picked or not, whatever the order of columns.
+    """
+    located = blocks.withColumn("positions", F.array(*positions.values()))
+    per_block = [*keep, "positions"]
     cells = [
         F.get("cells", F.col("positions")[i] - 1).alias(column)
         for i, column in enumerate(positions)
     ]
-    rows = block_rows(located, [*keep, "positions"], after=header_rows)
-    return rows.select(*keep, "src_row", *cells)
+    if with_digest:
+        located = located.withColumn("by_name", _columns_by_name())
+        per_block, cells = [*per_block, "by_name"], [*cells, _row_digest()]
+    return block_rows(located, per_block, after=header_rows).select(*keep, "src_row", *cells)

@@ -27,6 +27,7 @@ BLOCK_SCHEMA = pa.schema(
         "subheader": _CELLS,
         "rows": pa.list_(pa.struct({"src_row": pa.int64(), "cells": _CELLS})),
         "problem": pa.string(),
+        "takes_back": pa.bool_(),
     }
 )
 
@@ -73,8 +74,8 @@ class _Workbook:
         ]
         if not self.sheets:
             raise ValueError("the workbook has no sheets")
-        strings = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else ()
-        self._strings = [_text(string) for string in strings]
+        shared = parts.get("sharedStrings")
+        self._strings = list(map(_text, self._items(shared, "sst", "si"))) if shared else []
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
         mac_dates = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if mac_dates else datetime(1899, 12, 30)
@@ -83,6 +84,20 @@ class _Workbook:
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
+    def _items(self, part: str, list_tag: str, item_tag: str) -> Iterator[ElementTree.Element]:
+        """The items of a long list, streamed from the archive and forgotten once passed."""
+        listing, item, tag = None, None, None
+        for _, element in ElementTree.iterparse(self._archive.open(part), ["start"]):
+            if element.tag == tag:
+                if item is not None:
+                    yield item
+                item = element
+                listing.clear()
+            elif listing is None and element.tag.endswith(list_tag):
+                listing, tag = element, element.tag.removesuffix(list_tag) + item_tag
+        if item is not None:
+            yield item
+
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that a part links to, by link id."""
         folder, name = posixpath.split(part)
@@ -127,11 +142,9 @@ class _Workbook:
         return stored
 
     def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
-        """The number and cells of each row that has a filled cell, streamed from the archive."""
+        """The number and cells of each row that has a filled cell."""
         number = 0
-        for _, row in ElementTree.iterparse(self._archive.open(part)):
-            if not row.tag.endswith("row"):
-                continue
+        for row in self._items(part, "sheetData", "row"):
             prefix, number = row.tag[:-3], int(row.get("r", number + 1))
             filled, column = {}, -1
             for cell in row:
@@ -141,7 +154,6 @@ class _Workbook:
                 column = self._columns.get(letters, column + 1)
                 if value := self._value(cell, prefix):
                     filled[column] = value
-            row.clear()
             if filled:
                 yield number, list(map(filled.get, range(max(filled) + 1)))
 
@@ -165,18 +177,21 @@ def _sheet_blocks(path: str, content: bytes, with_rows: bool) -> Iterator[pa.Rec
 
 
 def decode(files: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa.RecordBatch]:
-    """Blocks for batches of ``(file_path, file_bytes)``.
+    """Blocks for batches of ``(file_path, file_bytes)``, each passed on as soon as it is full.
 
-    A file's blocks are held back until all of it has decoded, so a damaged file gives nothing but
-    one block with the problem. Damage can raise nearly anything; only lack of memory is the task's
-    fault rather than the file's, and fails the task so that Spark retries it.
+    A damaged file ends with a block that states the problem, and that ``takes_back`` the file's
+    earlier blocks if it has any. Damage can raise nearly anything; only lack of memory is the
+    task's fault rather than the file's, and fails the task so that Spark retries it.
     """
     for batch in files:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+            passed_on = False
             try:
-                blocks = list(_sheet_blocks(path, content.as_py(), with_rows))
+                for block in _sheet_blocks(path, content.as_py(), with_rows):
+                    yield block
+                    passed_on = True
             except MemoryError:
                 raise
             except Exception as error:
-                blocks = [_block(file_path=path, problem=f"{type(error).__name__}: {error}")]
-            yield from blocks
+                problem = f"{type(error).__name__}: {error}"
+                yield _block(file_path=path, problem=problem, takes_back=passed_on)

@@ -58,3 +58,10 @@ def run_sql(name, source):
 def assert_matches_sql(rows, name, source):
     columns, expected = run_sql(name, source)
     assert bag(rows.select(*columns).collect()) == bag(expected)
+
+
+def rows_scanned(rows):
+    """How many rows the file scan under a plan without shuffles reads, before any is filtered."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -83,6 +83,21 @@ def test_refresh_all(run, tmp_path):
     assert document_in(run("refresh-all", areas, tmp_path / "out", *options))["kpis"]["tc"] == 5
 
 
+def test_land_once_then_analyse_and_audit(spark, run, tmp_path):
+    named = [dict(ORDERS[0], visit_id=9, order_date="02-May-2025")] * 2
+    contents = drop_folder("a", orders=ORDERS) | drop_folder("b", orders=named)
+    areas = write_files(tmp_path / "areas", contents)
+    landed = run("land-all", areas, tmp_path / "landed")
+
+    def result(command, source, *options):
+        return spark.read.parquet(str(run(command, source, tmp_path / command, *options)))
+
+    options = ["--section", "monthly_trend", "--months", "2025-05", "--infer-dates"]
+    assert table(result("analyse", landed, *options), "tc", "net") == [(5, 120)]
+    assert table(result("dates", landed), "format_name") == [("iso",), ("named",)]
+    assert table(result("repeats", areas), "src_row", "first_row") == [(3, 2)]
+
+
 def test_update_jobs_run_on_freshly_landed_tables(spark, run, tmp_path):
     write_files(tmp_path, drop_folder("drop", orders=ORDERS))
     source = run("land", tmp_path / "drop", tmp_path / "landed")

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from beatledger.jobs import exports
+from beatledger.jobs.summaries import audit_summaries, reconcile_channel_summary
 from beatledger.sources import layouts
 from tests.support.files import drop_folder, export_file, files_table, workbook
 from tests.support.frames import table
@@ -27,7 +28,7 @@ def test_every_summary_is_checked_cell_by_cell_and_ok_needs_both_sides(spark):
     second = [HEADERS, [999, "GT", "Tea"], [2, "GT", "Soap"], [4, "GT", "Soap"]]
     second += [["-", "GT", "Salt"]]
     files = files_table(spark, area("a", first, second) | area("no summary"))
-    checked = exports.reconcile_channel_summary(files).drop("folder", "problem", "diff")
+    checked = audit_summaries(files).drop("folder", "problem", "diff")
     assert [(path[-6], *cell) for path, *cell in table(checked)] == [
         ("1", "GT", "Salt", None, 0, "not_in_summary"),
         ("1", "GT", "Soap", None, 6, "not_in_summary"),
@@ -53,7 +54,7 @@ def test_what_cannot_be_checked_says_why_and_claims_nothing(spark):
         **drop_folder("idle"),
         "idle/ProductPerformance.xlsx": workbook({"S": [HEADERS]}),
     }
-    checked = exports.reconcile_channel_summary(files_table(spark, contents))
+    checked = audit_summaries(files_table(spark, contents))
     assert table(checked, "folder", "verdict", "problem") == [
         ("alone", "unusable_orders", "orders: no_file; outlets: no_file"),
         ("cut", "unusable_orders", "orders: unreadable"),
@@ -67,10 +68,41 @@ def test_what_cannot_be_checked_says_why_and_claims_nothing(spark):
 def test_a_later_summary_is_checked_in_place_of_one_at_the_same_path(spark):
     files = files_table(spark, area("a", [HEADERS, [1, "GT", "Tea"]]))
     later = {"a/ProductPerformance_1.xlsx": workbook({"S": [HEADERS, [10, "GT", "Tea"]]})}
-    checked = exports.reconcile_channel_summary(files, files_table(spark, later))
+    checked = audit_summaries(files, files_table(spark, later))
     assert table(checked.where("category = 'Tea'"), "summary_net", "verdict") == [(10, "ok")]
 
 
+def test_summaries_of_both_drops_are_held_against_what_their_folder_lands(spark, caplog):
+    tea = [HEADERS, [10, "GT", "Tea"]]
+    cells = [[10.9, "GT", " Tea"], [3, "GT", "Soap"], [4, "GT", "Soap"], ["junk", None, None]]
+    contents = {
+        **area("a", [HEADERS, [1, "GT", "Tea"]], [HEADERS, ["-", "GT", "Salt"]]),
+        **area("rejected", tea, [["Shop Channel", "Category"]]),
+        "rejected/A_Users.csv": b"",
+        **drop_folder("idle"),
+        "idle/ProductPerformance.xlsx": workbook({"S": [HEADERS]}),
+    }
+    later = {
+        "a/ProductPerformance_1.xlsx": workbook({"S": [["Totals"], HEADERS, *cells]}),
+        "a/ProductPerformance_2.xlsx": b"",
+        "alone/ProductPerformance_1.xlsx": workbook({"S": tea}),
+    }
+    checked = reconcile_channel_summary(files_table(spark, contents), files_table(spark, later))
+    assert [(folder, path[-6], *rest) for folder, path, *rest in table(checked)] == [
+        ("a", "1", "", "Uncategorised", 0, None, 0, "only_summary", None),
+        ("a", "1", "GT", "Salt", None, 0, 0, "only_orders", None),
+        ("a", "1", "GT", "Soap", 7, 6, 1, "differs", None),
+        ("a", "1", "GT", "Tea", Decimal("10.9"), 10, Decimal("0.9"), "ok", None),
+        ("a", "2", "GT", "Salt", 0, 0, 0, "ok", None),
+        ("a", "2", "GT", "Soap", None, 6, -6, "only_orders", None),
+        ("a", "2", "GT", "Tea", None, 10, -10, "only_orders", None),
+        ("alone", "1", "", "", None, None, None, "unusable", "not_landed"),
+        ("rejected", "1", "", "", None, None, None, "unusable", "not_landed"),
+        ("rejected", "2", "", "", None, None, None, "unusable", "no_column"),
+    ]
+    assert "'unusable': 3" in caplog.text
+
+
 def test_passed_over_masters_are_compared_after_cleaning(spark):
     def master(*rows, without=()):
         columns = ("outlet_id", "zone_name", "channel", "territory")
