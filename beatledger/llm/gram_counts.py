@@ -3,8 +3,8 @@
 A text's *tokens* are its words and its end, and start marks stand before them as context. A *gram*
 is a column of integers: a language's number and then the fingerprints of so many tokens. Grams of
 each length are added up in the shard of their hash, longest first. Each shard then reports to the
-grams one token shorter, as their extensions to the left and to the right. Every task adds up its own
-records before it sends them, so no gram is hot.
+grams one token shorter, as their extensions to the left and to the right. Every task adds up its
+own records before it sends them, so no gram is hot.
 """
 
 from collections.abc import Iterator

@@ -8,9 +8,10 @@ even choice among the language's tokens and one unknown word.
 
 The model is stored as sorted arrays of gram hashes, one per shard and length, and grows with the
 corpus. Beside each hash stands the gram's *gain*, the logarithm of how much likelier it is than
-backing off would make it, and its backoff. A text's log probability is then a plain sum over all the
-grams in it (Heafield et al., "Language Model Rest Costs and Space-Efficient Storage", 2012), so each
-can be looked up by itself. The commonest are looked up where the text is, and the rest in their shard.
+backing off would make it, and its backoff. A text's log probability is then a plain sum over all
+the grams in it (Heafield et al., "Language Model Rest Costs and Space-Efficient Storage", 2012), so
+each can be looked up by itself. The commonest are looked up where the text is, and the rest in
+their shard.
 """
 
 from collections.abc import Iterator, Sequence
@@ -73,7 +74,7 @@ def _in_units(numbers: np.ndarray) -> np.ndarray:
 
 
 def discounts_of(spectrum: np.ndarray) -> np.ndarray:
-    """Per language, the discounts of adjusted counts 0, 1, 2 and more, from the counts of counts."""
+    """Per language, the discounts of adjusted counts 0, 1, 2 and more, from counts of counts."""
     with np.errstate(all="ignore"):
         scale = spectrum[:, :1] / (spectrum[:, :1] + 2 * spectrum[:, 1:2])
         estimates = np.arange(1, 4) - np.arange(2, 5) * scale * spectrum[:, 1:] / spectrum[:, :-1]

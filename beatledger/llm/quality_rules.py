@@ -82,8 +82,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``MEASURES`` of every row, without a shuffle.
 
     Words are split at ASCII white space and compared as they are written. ``word_chars`` counts the
-    code points in them. ``n_dup_lines`` counts the lines with a word that equal an earlier line, and
-    ``n_repeat_words`` the words in windows of three that occur more than once, the first time
+    code points in them. ``n_dup_lines`` counts the lines with a word that equal an earlier line,
+    and ``n_repeat_words`` the words in windows of three that occur more than once, the first time
     included. A null or empty text measures 0 throughout.
     """
 
@@ -125,8 +125,8 @@ def judge_quality(
 
     A text fails the base rules if it is ``too_short`` or ``repetitive``. The others set the bands,
     unless ``bands`` gives one for their language, and go for a ``low_perplexity`` or a
-    ``high_perplexity``; one on a limit stays. ``reason`` is the first of these four that applies, or
-    null. ``lang``, ``perplexity``, ``band_low`` and ``band_high`` follow.
+    ``high_perplexity``; one on a limit stays. ``reason`` is the first of these four that applies,
+    or null. ``lang``, ``perplexity``, ``band_low`` and ``band_high`` follow.
 
     A null or empty text is too short, and a long one is measured and scored whole. Texts without a
     label are a language of their own. Rows that repeat an id are one document; rows without an id

@@ -100,8 +100,8 @@ def _verified(chunks: DataFrame, grams: DataFrame) -> DataFrame:
 def near_pairs(words: DataFrame, crowd: int = CROWD) -> ScratchTable:
     """``(word, n, other, other_n)`` once for each two distinct ``(word, n)`` one edit apart.
 
-    ``word`` is the shorter, or else the smaller. ``crowd`` shapes the plan but not the result. Words
-    that share all but one letter are not cut further, since they all are near each other.
+    ``word`` is the shorter, or else the smaller. ``crowd`` shapes the plan but not the result.
+    Words that share all but one letter are not cut further, since they all are near each other.
     """
     whole = words.select("word", "n", F.lit(0).alias("signature"), F.col("word").alias("rest"))
     length = F.length("word")
@@ -167,9 +167,9 @@ def group_variants(
 
     Two words are near if one inserted, deleted or replaced code point turns one into the other. A
     word's ``form`` is its commonest near word, the smallest by code point among ties, provided that
-    it has ``dominance`` times the word's uses; otherwise null. ``root`` is where following the forms
-    ends, which may be the word itself. Words and texts of any length are taken whole, and a corpus
-    without words gives no rows.
+    it has ``dominance`` times the word's uses; otherwise null. ``root`` is where following the
+    forms ends, which may be the word itself. Words and texts of any length are taken whole, and a
+    corpus without words gives no rows.
     """
     if dominance <= 1:
         raise ValueError("a form must be more frequent than its variants")

@@ -53,7 +53,7 @@ def test_long_texts_of_few_words_do_not_take_quadratic_time():
 def test_runs_and_collapsed_texts_match_the_plain_search(spark):
     draw = random.Random(1)
     looping = [
-        " ".join(f"{prose(n + part, draw.randint(1, 5))} " * draw.randint(1, 7) for part in range(4))
+        " ".join(f"{prose(n + k, draw.randint(1, 5))} " * draw.randint(1, 7) for k in range(4))
         for n in range(40)
     ]
     edges = ["a " * 5, "a " * 6, "a b " * 3 + "a", "a b " * 4, "a A " * 3, ("x " * 6 + "y\n") * 4]
