@@ -13,14 +13,16 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.llm.arrays import blocks, offsets_of, owners, ranges, sums, sums_by
+from beatledger.llm.arrays import blocks, offsets_of, sums
 from beatledger.llm.corpus import PerWorker, texts_of
+from beatledger.llm.suffix_automata import SuffixAutomaton
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -35,10 +37,10 @@ MODEL_CHARS = 512_000
 
 _PASSAGE_CHARS = 200
 _OFFERED_PER_CHOSEN = 8
-# Long texts are parsed as stretches of this length, side by side. A phrase ends with its stretch.
-_STRETCH = 512
+# A count of phrases is only trusted to within so many times its square root.
+_SLACK = 2
 # The symbols of a language: no letter, a letter that it never uses, and then its own letters.
-_GAP, _FOREIGN, _FIRST_LETTER, _SYMBOLS = 0, 1, 2, 64
+_GAP, _FOREIGN, _FIRST_LETTER = 0, 1, 2
 
 
 def _choose_passages(offered: list[tuple[str, str]], share: int) -> dict[str, str]:
@@ -109,54 +111,20 @@ def learn_languages(
     return _choose_passages([(row.lang, row.passage) for row in offered], share)
 
 
-def suffix_automaton(symbols: list[int]) -> np.ndarray:
-    """The moves of the smallest automaton that knows every substring, as a table.
+class _Language(NamedTuple):
+    symbols: np.ndarray
+    automaton: SuffixAutomaton
+    phrase_bits: float
+    # Phrases per symbol, halfway between what its own text needs and what its letters do at random.
+    doubtful_rate: float
 
-    State 0 is the start. No true move leads there, so 0 also stands for the end of a match.
-    """
-    moves: list[dict[int, int]] = [{}]
-    link, longest, last = [-1], [0], 0
-    for symbol in symbols:
-        state, last = last, len(moves)
-        moves.append({})
-        longest.append(longest[state] + 1)
-        link.append(0)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
-            state = link[state]
-        if state < 0:
-            continue
-        target = link[last] = moves[state][symbol]
-        if longest[target] > longest[state] + 1:
-            clone = len(moves)
-            moves.append(dict(moves[target]))
-            longest.append(longest[state] + 1)
-            link.append(link[target])
-            link[target] = link[last] = clone
-            while state >= 0 and moves[state].get(symbol) == target:
-                moves[state][symbol] = clone
-                state = link[state]
-    table = np.zeros((len(moves), _SYMBOLS), np.min_scalar_type(len(moves)))
-    for state, targets in enumerate(moves):
-        for symbol, target in targets.items():
-            table[state, symbol] = target
-    return table
-
-
-def count_phrases(table: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """How many phrases each of several consecutive texts needs."""
-    stretches = -(-lengths // _STRETCH)
-    text, skipped = owners(stretches), _STRETCH * ranges(0, stretches)
-    sizes = np.minimum(lengths[text] - skipped, _STRETCH)
-    order = np.argsort(-sizes)
-    starts = (offsets_of(lengths)[text] + skipped)[order]
-    states, phrases = np.zeros((2, len(order)), np.int64)
-    steps = np.arange(sizes.max(initial=0))
-    for step, going in enumerate(np.searchsorted(-sizes[order], -steps).tolist()):
-        moved = table.take(states[:going] * _SYMBOLS + symbols[step:].take(starts[:going]))
-        states[:going] = moved
-        phrases[:going] += moved == 0
-    return sums_by(text[order], phrases + (states != 0), len(lengths))
+
+def _doubtful_rate(sample: np.ndarray) -> float:
+    """Parse half a sample, as it is and shuffled, against the rest. Little text earns slack."""
+    known, unseen = np.array_split(sample, 2)
+    texts = np.concatenate([unseen, np.random.default_rng(0).permutation(unseen)])
+    phrases = SuffixAutomaton(known.tolist()).count_phrases(texts, np.full(2, len(unseen))).mean()
+    return (phrases + _SLACK * np.sqrt(phrases)) / max(len(unseen), 1)
 
 
 class CrossParser:
@@ -178,51 +146,57 @@ class CrossParser:
         kept[1:] |= numbers[:-1] != _GAP
         return numbers[kept], sums(kept, offsets_of(np.array(list(map(len, lowered)))))
 
-    def _learn(self, sample: str, letters: int) -> tuple[np.ndarray, np.ndarray, float]:
-        """A language's symbol for each letter, its automaton, and the bits that a phrase takes.
-
-        Where a script has more letters than there are symbols, several share one.
-        """
+    def _learn(self, sample: str, letters: int) -> _Language:
+        """Give each letter of a language a symbol of its own, the commonest first, and index it."""
         numbers, _ = self._read([sample])
         own = [number for number, _ in Counter(numbers[numbers != _GAP].tolist()).most_common()]
-        symbols = np.full(_FIRST_LETTER + letters, _FOREIGN, np.uint8)
+        alphabet = _FIRST_LETTER + letters
+        symbols = np.full(alphabet, _FOREIGN, np.min_scalar_type(_FIRST_LETTER + len(own)))
         symbols[_GAP] = _GAP
-        symbols[own] = _FIRST_LETTER + np.arange(len(own)) % (_SYMBOLS - _FIRST_LETTER)
-        table = suffix_automaton(symbols[numbers].tolist())
-        return symbols, table, np.log2((len(numbers) + 1) * _SYMBOLS)
+        symbols[own] = _FIRST_LETTER + np.arange(len(own))
+        text, bits = symbols[numbers], np.log2((len(numbers) + 1) * alphabet)
+        return _Language(symbols, SuffixAutomaton(text.tolist()), bits, _doubtful_rate(text))
 
-    def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Each text's language, the confidence in it, and the mean length of its phrases."""
+    def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's language, the confidence in it, its mean phrase length and its fit."""
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+            nothing = np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), nothing, nothing, nothing > 0
         numbers, lengths = self._read(texts)
         phrases = np.array(
-            [count_phrases(table, own.take(numbers), lengths) for own, table, _ in self._models]
+            [m.automaton.count_phrases(m.symbols.take(numbers), lengths) for m in self._models]
         )
-        bits = phrases * np.array([[phrase_bits] for _, _, phrase_bits in self._models])
+        phrase_bits = np.array([own.phrase_bits for own in self._models])
+        bits = phrases * phrase_bits[:, None]
         best, has_letters = bits.argmin(axis=0), lengths > 0
-        # Phrase counts vary with the root of their number, so a lead is measured in that unit.
         fewest = np.maximum(phrases[best, np.arange(len(texts))], 1)
-        odds = np.exp2((bits.min(axis=0) - bits) / np.sqrt(4 * fewest))
+        doubtful = lengths * np.array([own.doubtful_rate for own in self._models])[best]
+        # That a text is in none of the languages competes with them, at the doubtful rate.
+        lead = bits.min(axis=0) - np.vstack([bits, doubtful * phrase_bits[best]])
+        # Phrase counts vary with the root of their number, so a lead is measured in that unit.
+        confidence = np.exp2(-np.logaddexp2.reduce(lead / np.sqrt(4 * fewest)))
+        limit = np.minimum(doubtful + _SLACK * np.sqrt(doubtful), lengths / MIN_PHRASE_LENGTH)
         names = [self.languages[n] if ok else UNDETERMINED for n, ok in zip(best, has_letters)]
-        return names, has_letters / odds.sum(axis=0), lengths / fewest
+        return names, has_letters * confidence, lengths / fewest, fewest <= limit
 
 
 def identify_languages(docs: DataFrame, samples: Mapping[str, str]) -> DataFrame:
-    """``(doc_id, lang_pred, score, phrase_length)`` for every row, from its text alone.
-
-    ``score``, from 0 to 1, says how clearly the language beat the others; a tie goes to the first
-    by name. ``phrase_length`` says how well the text fits it: 1 for a script that it does not use.
-    A null text or one without a letter is ``und`` with 0 for both, and so is every text if nothing
-    was learned. Repeated rows each get their answer, and other columns are ignored.
+    """``(doc_id, lang_pred, score, phrase_length, fits)`` for every row, from its text alone.
+
+    ``score``, from 0 to 1, says how clearly the language beat the others and mere noise; a tie goes
+    to the first by name. ``phrase_length`` is 1 for a script that the language does not use. A text
+    ``fits`` unless it is clearly nearer to noise than to that language, so a short one has the
+    benefit of the doubt. A null text or one without a letter is ``und``, scores 0 and does not fit,
+    and so it is with every text if nothing was learned. Repeated rows each get their answer, and
+    other columns are ignored.
     """
     parser = PerWorker(docs.sparkSession, CrossParser, dict(samples))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found = parser.get().identify(block["text"].to_pylist())
-            names = ["doc_id", "lang_pred", "score", "phrase_length"]
+            names = ["doc_id", "lang_pred", "score", "phrase_length", "fits"]
             yield pa.record_batch([block["doc_id"], *found], names)
 
-    schema = "doc_id BIGINT, lang_pred STRING, score DOUBLE, phrase_length DOUBLE"
+    schema = "doc_id BIGINT, lang_pred STRING, score DOUBLE, phrase_length DOUBLE, fits BOOLEAN"
     return texts_of(docs).mapInArrow(identify, schema)

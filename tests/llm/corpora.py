@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text, name and number in them is made up."""
 
+import base64
 import random
 import re
 import string
@@ -33,6 +34,15 @@ ODD_TEXTS = [
     "ab " * 1500,
 ]
 
+# In Latin letters, but in no language that the tests label: noise, encoded bytes and Finnish.
+STRANGE_TEXTS = [
+    "".join(random.Random(0).choices(string.ascii_lowercase + "    ", k=300)),
+    base64.b64encode(random.Random(0).randbytes(200)).decode(),
+    "Kylän pieni kauppa avaa ovensa joka aamu kahdeksalta, ja myyjä järjestää hyllyt ennen kuin"
+    " ensimmäiset asiakkaat saapuvat. Iltapäivällä järvellä tuulee usein, joten kalastajat"
+    " palaavat hyvissä ajoin rantaan ja ripustavat verkkonsa kuivumaan.",
+]
+
 # Names that the operators use for their own columns and lambda variables.
 CLASHING = (
     "key", "digest", "salt", "count", "size", "tokens", "spans", "span", "found", "gaps", "start",

@@ -1,36 +1,58 @@
 """Language identification. The three test languages are made up."""
 
+import random
+
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beatledger.llm import queries
-from beatledger.llm.language_id import (
-    count_phrases,
-    identify_languages,
-    learn_languages,
-    suffix_automaton,
+from beatledger.llm.language_id import CrossParser, identify_languages, learn_languages
+from beatledger.llm.suffix_automata import SuffixAutomaton
+from tests.llm.corpora import (
+    STRANGE_TEXTS,
+    SYLLABLES,
+    by_id,
+    documents,
+    prose,
+    with_stray_rows,
+    write_documents,
 )
-from tests.llm.corpora import SYLLABLES, by_id, documents, prose, with_stray_rows, write_documents
 from tests.support.frames import frame, table
 
-SYMBOLS = st.lists(st.integers(0, 3), max_size=60).map(bytes)
+SYMBOLS = st.lists(st.sampled_from([0, 1, 2, 3, 64, 200]), max_size=60).map(bytes)
+
+
+def plain_phrases(text, sample):
+    phrases, start = 0, 0
+    for end in range(1, len(text) + 1):
+        if text[start:end] not in sample or end == len(text):
+            phrases, start = phrases + 1, end
+    return phrases
 
 
 @settings(deadline=None)
-@given(SYMBOLS, st.lists(SYMBOLS, min_size=1, max_size=4))
-def test_the_automaton_parses_as_a_search_for_longest_matches_does(sample, texts):
-    def phrases(text):
-        if not text:
-            return 0
-        matched = max(size for size in range(len(text) + 1) if text[:size] in sample)
-        return 1 + phrases(text[matched + 1 :])
-
-    automaton = suffix_automaton(list(sample))
+@given(SYMBOLS, st.lists(SYMBOLS, min_size=1, max_size=4), st.sampled_from([1, 30]))
+def test_the_automaton_parses_as_a_search_for_longest_matches_does(sample, texts, repeats):
+    texts = [text * repeats for text in texts]
+    automaton = SuffixAutomaton(list(sample))
     symbols, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
-    assert count_phrases(automaton, symbols, lengths).tolist() == list(map(phrases, texts))
-    assert len(automaton) <= 2 * len(sample) + 1
+    expected = [plain_phrases(text, sample) for text in texts]
+    assert automaton.count_phrases(symbols, lengths).tolist() == expected
+    assert automaton.states <= 2 * len(sample) + 1
+
+
+@pytest.mark.parametrize("letters", [5, 3000])
+def test_matches_of_any_length_over_any_alphabet_are_whole_phrases(letters):
+    draw, alphabet = random.Random(letters), [chr(0x4E00 + n) for n in range(letters)]
+    words = ["".join(draw.choices(alphabet, k=3)) + " " for _ in range(900)]
+    sample, unseen = ("".join(draw.choices(words, k=count)) for count in (2000, 500))
+    texts = [sample[400:3400], unseen, sample[:2000] + unseen, words[0] * 700]
+    _, _, phrase_lengths, _ = CrossParser({"made up": sample}).identify(texts)
+    assert phrase_lengths[0] == 3000
+    assert phrase_lengths.tolist() == [len(text) / plain_phrases(text, sample) for text in texts]
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_data):
@@ -85,5 +107,14 @@ def test_a_passage_that_stands_under_several_labels_is_not_learned(spark):
 
 def test_a_tie_goes_to_the_first_name_and_a_strange_script_fits_nothing(spark):
     samples = {"second": prose(1, 99), "first": prose(1, 99)}
-    found = identify_languages(documents(spark, {1: "日本語のテキスト"}), samples)
-    assert table(found) == [(1, "first", 0.5, 1.0)]
+    docs = documents(spark, {1: prose(1, 99), 2: "日本語のテキスト"})
+    tied, strange = table(identify_languages(docs, samples))
+    assert (*tied[1:3], tied[-1]) == ("first", pytest.approx(0.5), True)
+    assert strange == (2, "first", pytest.approx(0, abs=0.01), 1.0, False)
+
+
+def test_noise_and_unknown_languages_do_not_fit_but_short_texts_do():
+    parser = CrossParser({lang: prose(0, 3000, lang) for lang in ("aa", "bb")})
+    _, scores, _, fits = parser.identify(STRANGE_TEXTS)
+    assert not fits.any() and scores.max() < 0.01
+    assert parser.identify([prose(n, 1 + n % 9, "bb") for n in range(300)])[-1].all()
