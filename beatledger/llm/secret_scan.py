@@ -7,7 +7,7 @@ than plain text does. That finds keys of a known make where no ``token =`` gives
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,10 @@ from beatledger.llm.arrays import blocks
 from beatledger.llm.corpus import texts_of
 from beatledger.llm.format_automata import ALPHABET, Automaton, learn_automaton
 
-# Formats are learned from at most so many distinct values per kind, of at most this length.
+# A kind's values of up to ``SHORT_CHARS`` characters are one format, learned from at most
+# ``SAMPLE_SIZE`` of them. Each doubling of the length is another format, with half as many.
 SAMPLE_SIZE = 1000
-EXAMPLE_CHARS = 256
+SHORT_CHARS = 256
 MAX_KINDS = 256
 # The natural logarithm of the odds at which a token is reported.
 THRESHOLD = 12.0
@@ -55,7 +56,7 @@ _RESULT = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
 class Formats(NamedTuple):
-    credentials: Mapping[str, Automaton]
+    credentials: Sequence[tuple[str, Automaton]]
     words: Automaton
 
     def score(self, token: str) -> tuple[float, str | None]:
@@ -64,7 +65,7 @@ class Formats(NamedTuple):
         Plain text is a word or a number. A token that suits a format far worse than it would suit
         random characters is not of that format, however unlike a word it is.
         """
-        fits = [(known.log_likelihood(token), kind) for kind, known in self.credentials.items()]
+        fits = [(known.log_likelihood(token), kind) for kind, known in self.credentials]
         if not fits:
             return 0.0, None
         best, kind = max(fits)
@@ -99,19 +100,21 @@ def label_credentials(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select("text").mapInArrow(label, from_arrow_schema(schema))
 
 
-def _sample(labelled: DataFrame, size: int) -> dict[str, list[str]]:
-    """Deal each kind's values by hash into ``size`` urns, and draw one from each."""
-    usable = labelled.where(
+def _sample(labelled: DataFrame, size: int) -> dict[tuple[str, int], list[str]]:
+    """Deal the values of each kind and doubling of length by hash into urns; draw one from each."""
+    doublings = F.ceil(F.log2(F.greatest(F.length("value") / SHORT_CHARS, F.lit(1))))
+    usable = labelled.select("kind", "value", doublings.alias("doublings")).where(
         F.col("kind").isNotNull()
-        & F.length("value").between(1, EXAMPLE_CHARS)
+        & (F.col("doublings") < size.bit_length())
+        & (F.col("value") != "")
         & (F.translate("value", ALPHABET, "") == "")
     )
-    urns = usable.groupBy("kind", F.pmod(F.xxhash64("value"), size).alias("urn"))
-    drawn = urns.agg(F.min_by("value", F.xxhash64("value")).alias("value"))
-    examples: dict[str, list[str]] = {}
-    for row in drawn.take(size * MAX_KINDS + 1):
-        examples.setdefault(row.kind, []).append(row.value)
-    if len(examples) > MAX_KINDS:
+    urn = F.pmod(F.xxhash64("value"), F.floor(size / F.pow(2, "doublings")))
+    drawn = usable.groupBy("kind", "doublings", urn).agg(F.min_by("value", F.xxhash64("value")))
+    examples: dict[tuple[str, int], list[str]] = {}
+    for kind, doubled, _, value in drawn.take(2 * size * MAX_KINDS + 1):
+        examples.setdefault((kind, doubled), []).append(value)
+    if len({kind for kind, _ in examples}) > MAX_KINDS:
         raise ValueError(f"credentials are labelled with more than {MAX_KINDS} kinds")
     return examples
 
@@ -121,18 +124,19 @@ def learn_formats(
 ) -> Formats:
     """Infer formats from labelled ``(kind, value)`` rows, and plain words from a corpus.
 
-    At most ``sample_size`` values of each kind reach the model, and as many words, for which each
-    text offers the one in its middle. Null, overlong and otherwise unusable labels teach nothing.
+    Each format is learned from at most ``sample_size`` values and ``SHORT_CHARS`` times as many
+    characters, and so are the words, for which each text offers the one in its middle. Labels that
+    are null, have other characters than credentials do, or exceed a whole sample teach nothing.
     """
-    middle = F.substring("text", F.floor(F.length("text") / 2), EXAMPLE_CHARS)
+    middle = F.substring("text", F.floor(F.length("text") / 2), SHORT_CHARS)
     words = texts_of(docs).select(
         F.lit("word").alias("kind"),
         F.lower(F.regexp_extract(middle, " ([A-Za-z_/-]{3,}) ", 1)).alias("value"),
     )
     examples = _sample(credentials, sample_size)
     return Formats(
-        {kind: learn_automaton(values) for kind, values in sorted(examples.items())},
-        learn_automaton(_sample(words, sample_size).get("word", [])),
+        [(kind, learn_automaton(values)) for (kind, _), values in sorted(examples.items())],
+        learn_automaton(_sample(words, sample_size).get(("word", 0), [])),
     )
 
 
