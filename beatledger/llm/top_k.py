@@ -71,7 +71,7 @@ def _index(candidates: pa.Table) -> dict[int, tuple[np.ndarray | None, np.ndarra
 
 
 def _accumulate(queries: pa.Table, index: dict, size: int) -> np.ndarray:
-    """The score of every query with every candidate. One beyond 64 bits stops at that limit."""
+    """The score of every query with every candidate. One beyond 64 bits is marked by that limit."""
     terms = [(*users, *index[term]) for term, users in _postings(queries).items() if term in index]
     fits = sum(_peak(factors) * peak for _, factors, _, _, peak in terms) <= _LONG.max
     scores = np.zeros((len(queries), size), np.int64 if fits else object)
@@ -121,6 +121,7 @@ def top_k(
 
     Both sides are as ``quantize`` gives them. A query never finds its own id, and ties go to the
     smaller id. A short vector counts as padded with zeros. If a side is empty, so is the result.
+    A score that would be listed but does not fit 64 bits stops the job with an error that names it.
     """
     shards = bucket_count(candidates, candidates.count(), shard_rows)
     query_blocks = queries.count() // query_block_rows + 1
@@ -146,4 +147,7 @@ def top_k(
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
-    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.format_string("score of vectors %d and %d exceeds 64 bits", "query_id", "vec_id")
+    exact = F.when(F.abs("score") < _LONG.max, F.col("score")).otherwise(F.raise_error(overflow))
+    return best.withColumn("score", exact)

@@ -1,6 +1,9 @@
 import math
 import random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from beatledger.llm.top_k import quantize, top_k
 from tests.llm.corpora import with_clashing_columns
 from tests.support.frames import frame, table
@@ -34,8 +37,10 @@ def test_shards_and_blocks_give_the_same_as_scoring_every_pair(cluster):
     assert table(found) == expected
 
 
-def test_with_few_candidates_all_are_listed_and_huge_scores_stop_at_the_limit(spark):
+def test_with_few_candidates_all_are_listed_but_never_with_a_clipped_score(spark):
     vectors = quantize(frame(spark, VECTORS, [(0, [1e30, 1.0]), (1, [-1e30]), (2, [0.0, 2.0])]))
-    found = top_k(vectors.where("vec_id = 0"), vectors)
-    assert table(found) == [(0, 1, 2, 2**21), (0, 2, 1, 1 - 2**63)]
+    assert table(top_k(vectors.where("vec_id = 2"), vectors)) == [(2, 1, 0, 2**21), (2, 2, 1, 0)]
+    assert table(top_k(vectors.where("vec_id = 0"), vectors, k=1)) == [(0, 1, 2, 2**21)]
+    with pytest.raises(SparkRuntimeException, match="vectors 0 and 1 exceeds 64 bits"):
+        top_k(vectors.where("vec_id = 0"), vectors).collect()
     assert top_k(vectors.where("vec_id = 0"), vectors.where("vec_id = 0")).isEmpty()
