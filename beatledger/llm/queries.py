@@ -91,7 +91,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each text lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each text lies in 400-byte strings that occur twice, and the ``text`` left.
+
+    A character that a cut goes through is U+FFFD in that text; the digest is of the exact bytes.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     removed = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
@@ -102,6 +105,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "spans",
     )
 
 
@@ -129,7 +134,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     samples = language_id.learn_languages(docs.where(~_in_fold(0)))
     return language_id.identify_languages(docs, samples).select(
-        "doc_id", _in_fold(0).alias("held_out"), "lang_pred", "score", "phrase_length"
+        "doc_id", _in_fold(0).alias("held_out"), "lang_pred", "score", "phrase_length", "fits"
     )
 
 

@@ -70,12 +70,17 @@ def test_the_query_on_sample_and_borderline_texts(spark, sample_data, tmp_path):
         *(f"{inner}|{inner}", "y" * 400, "z" * 401, long, long[32_500:33_300], long[-400:]),
     ]
     texts = numbered([*ODD_TEXTS, *borderline, *sample_texts(sample_data).values()])
+    counted = list(by_counting_every_window(texts, 400))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, spans, kept in by_counting_every_window(texts, 400)
+        for doc_id, spans, kept in counted
         for size in [len((texts[doc_id] or "").encode())]
     ]
-    assert table(queries.repeated_substrings(spark, write_documents(tmp_path, texts))) == expected
+    found = table(queries.repeated_substrings(spark, write_documents(tmp_path, texts)))
+    assert [row[:5] for row in found] == expected
+    assert [row[5:] for row in found] == [
+        (kept.decode(errors="replace"), spans) for _, spans, kept in counted
+    ]
 
 
 def test_stray_rows_do_not_make_a_document_repeat_itself(spark):
