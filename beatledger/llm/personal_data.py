@@ -71,7 +71,8 @@ class Recognizer:
 
     ``valid`` checks the matched text, unless the pattern is enough. ``signs`` and ``doubts`` are
     words that raise and lower the score when they stand near. The spans of a ``base`` recognizer
-    are reported whatever their score.
+    are reported whatever their score. Every match holds one of the characters in ``marks``, which
+    lets most texts be passed over at a glance.
     """
 
     kind: str
@@ -81,6 +82,7 @@ class Recognizer:
     signs: str
     doubts: str = "order|invoice|serial|sku|isbn|tracking"
     base: bool = False
+    marks: str = "0-9@"
 
 
 _IP_SIGNS = "ip|ipv4|ipv6|address|host|server|client|gateway"
@@ -170,6 +172,29 @@ RECOGNIZERS = (
     ),
 )
 
+_SECRET_SIGNS = "key|token|secret|password|bearer|credentials"
+
+# Further recognizers for credentials, which redaction can be given beside the usual ones.
+CREDENTIALS = (
+    Recognizer(
+        "secret",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[A-Za-z0-9+/_.=-]{6,}+""",
+        valid=None,
+        score=0.8,
+        signs=_SECRET_SIGNS,
+        marks=":=",
+    ),
+    Recognizer("secret", r"AKIA[A-Z0-9]{16,}+", None, score=0.8, signs=_SECRET_SIGNS, marks="K"),
+    Recognizer(
+        "secret",
+        r"[0-9a-f]{24,}+",
+        valid=lambda found: found.rlike("[0-9]") & found.rlike("[a-f]"),
+        score=0.6,
+        signs=_SECRET_SIGNS,
+        doubts="commit|checksum|digest|hash|md5|sha",
+    ),
+)
+
 
 def _running(counts: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of a non-empty array of counts under ``combine``.
@@ -290,7 +315,8 @@ def _spans(recognizers: Sequence[Recognizer], threshold: float) -> Column:
         lambda span: span["score"] >= F.when(span["added"], threshold).otherwise(0),
     )
     spans = _let(F.sort_array(confirmed), _distinct)
-    return F.when(F.col("text").rlike("[0-9@]"), spans).otherwise(F.array())
+    marks = "".join(dict.fromkeys(recognizer.marks for recognizer in recognizers))
+    return F.when(F.col("text").rlike(f"[{marks}]"), spans).otherwise(F.array())
 
 
 def find_personal_data(
