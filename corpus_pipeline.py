@@ -26,14 +26,14 @@ from beatledger.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, null ones too, and those that fit no language of the labels.
 
-    If no document has a label, there is nothing to hold a text against, and all with a letter stay.
+    Noise, encoded data and unlabelled languages go, whatever their script. If no document has a
+    label, there is nothing to hold a text against, and all with a letter stay.
     """
     docs = identified(docs)
     samples = language_id.learn_languages(docs)
     if not samples:
         return docs.where(F.col("text").rlike(language_id.LETTER))
-    verdicts = language_id.identify_languages(docs, samples)
-    rejected = verdicts.where(F.col("phrase_length") < language_id.MIN_PHRASE_LENGTH)
+    rejected = language_id.identify_languages(docs, samples).where(~F.col("fits"))
     _, kept = split_by_ids(docs, ScratchTable(rejected.select("doc_id"), "rejected").rows)
     return kept
 
@@ -55,15 +55,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and set ``n_chars`` to the length of the text that results."""
-    redacted = personal_data.redact_personal_data(identified(docs))
+    """Replace personal data and credentials by tags, and renew ``n_chars`` accordingly."""
+    redacted = personal_data.redact_personal_data(identified(docs), personal_data.CREDENTIALS)
+    redacted = personal_data.redact_personal_data(redacted)
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place. ``packing.sequences`` joins them up."""
+    """One row per piece, with its token ids and its place. ``packing.sequences`` joins them up.
+
+    A null or empty text is its end token alone, a long one is cut into several pieces, and of the
+    documents' columns only the id goes on.
+    """
     pieces = packing.cut_pieces(docs, read_tokenizer(BYTE_TOKENIZER))
     packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select(*packed.drop("ids").columns, "ids")
