@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from beatledger.llm.arrays import (
     blocks,
-    bucket_of,
     lists,
     mix,
     offsets_of,
@@ -28,7 +27,8 @@ from beatledger.llm.arrays import (
     sums_by,
 )
 from beatledger.llm.corpus import bucket_count, text_bytes
-from beatledger.llm.parcels import PARCELS, delivered, document_bucket, pack, unpack
+from beatledger.llm.parcels import PARCELS, document_bucket, unpack
+from beatledger.llm.routing import Route
 from beatledger.llm.words import BYTES_PER_WORD, fingerprint_words
 
 # At most so many very common shingles are spread over all buckets. Any more are counted as usual.
@@ -83,7 +83,7 @@ def _common_shingles(texts: DataFrame, words_per_shingle: int, crowd: int) -> np
     return np.stack([found["shingle"].to_numpy(), found["count"].to_numpy() * one_in])
 
 
-def _name_tokens(parcels: pa.Table, common: np.ndarray, buckets: int) -> pa.Table:
+def _name_tokens(parcels: pa.Table, common: np.ndarray, route: Route) -> pa.Table:
     """Tell each document of a bucket's shingles that it shares: their token and frequency."""
     doc_ids, shingles = unpack(parcels)
     ordered = np.sort(shingles[shingles >= _FINGERPRINT])
@@ -101,7 +101,7 @@ def _name_tokens(parcels: pa.Table, common: np.ndarray, buckets: int) -> pa.Tabl
     holders = sums_by(shingle, mix(doc_ids[counted]), shingle.max(initial=0) + 1)
     tokens[counted] = _fingerprints(holders)[shingle]
     frequencies[counted] = np.bincount(shingle)[shingle]
-    return pack(document_bucket(doc_ids, buckets), doc_ids, frequencies, tokens)
+    return route.pack(document_bucket(doc_ids, route.shards), doc_ids, frequencies, tokens)
 
 
 def _assemble(parcels: pa.Table, threshold: Fraction) -> pa.Table:
@@ -142,7 +142,7 @@ def ordered_sets(
     with the weight ``remaining`` from there on. A set that shares too little to be similar to any
     other has no tokens.
     """
-    buckets = bucket_count(texts, text_bytes(texts) // BYTES_PER_WORD, bucket_shingles)
+    route = Route(bucket_count(texts, text_bytes(texts) // BYTES_PER_WORD, bucket_shingles))
     common = texts.sparkSession.sparkContext.broadcast(
         _common_shingles(texts, words_per_shingle, crowd=max(2, bucket_shingles // 16))
     )
@@ -154,15 +154,14 @@ def ordered_sets(
             shingles = np.insert(shingles, offsets_of(sizes)[:-1], sizes)
             doc_ids = block["doc_id"].to_numpy().repeat(sizes + 1)
             salted = (shingles < _FINGERPRINT) | (positions_in(common.value[0], shingles) >= 0)
-            addresses = bucket_of(shingles + salted * doc_ids, buckets)
-            yield from pack(addresses, doc_ids, shingles).to_batches()
+            buckets = route.home(shingles + salted * doc_ids)
+            yield from route.pack(buckets, doc_ids, shingles).to_batches()
 
     def name_tokens(parcels: pa.Table) -> pa.Table:
-        return _name_tokens(parcels, common.value, buckets)
+        return _name_tokens(parcels, common.value, route)
 
     def assemble(parcels: pa.Table) -> pa.Table:
         return _assemble(parcels, threshold)
 
-    dealt = texts.mapInArrow(deal, PARCELS)
-    named = delivered(dealt, buckets).applyInArrow(name_tokens, PARCELS)
-    return delivered(named, buckets).applyInArrow(assemble, _SETS)
+    named = route.deliver(texts.mapInArrow(deal, PARCELS), name_tokens)
+    return route.deliver(named, assemble, _SETS)
