@@ -36,12 +36,12 @@ from beatledger.llm.arrays import (
 )
 from beatledger.llm.corpus import PerWorker, identified, text_bytes
 from beatledger.llm.parcels import (
-    PARCEL_COLUMNS,
     PARCELS,
     delivered,
     document_bucket,
     pack,
     senders,
+    sent_by,
     unpack,
 )
 from beatledger.llm.restaurants import PitmanYor
@@ -57,8 +57,9 @@ _CROWDED_CELLS = 1 << 16
 # The fingerprint of the end of a text, which is also the context of its first word.
 _END = 0
 _RARE = 1 << 60
-# Senders that are no shard: a cell's pairs, contexts and last seatings, and tokens to be scored.
-_PAIRS, _CONTEXTS, _SEATINGS, _TOKENS = -1, -2, -3, -4
+# Senders that are no shard: a cell's pairs, contexts and last seatings, tokens to be scored, and a
+# shard's share of the parent's last seating.
+_PAIRS, _CONTEXTS, _SEATINGS, _TOKENS, _PARENT = -1, -2, -3, -4, -5
 # Logarithms are summed as integers in these units, so the order of adding changes nothing.
 _BASE_UNIT, _SCORE_UNIT = 2**-32, 2**-20
 _SUMS = ("n_tokens", "n_known", "base_cost", "cost")
@@ -68,7 +69,11 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Sampler:
-    """How the model is fitted. Without a discount, it is estimated from the pairs' counts."""
+    """How the model is fitted. Without a discount, it is estimated from the pairs' counts.
+
+    Unless ``exact`` is set, the seatings of a dish with over 512 customers are weighed by a
+    saddle-point formula.
+    """
 
     discount: float | None = None
     strength: float = 10.0
@@ -76,6 +81,7 @@ class Sampler:
     sweeps: int = 3
     samples: int = 3
     seed: int = 0
+    exact: bool = False
 
     def __post_init__(self):
         if self.strength <= 0 or not (self.discount is None or 0 < self.discount < 1):
@@ -123,16 +129,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets_of(counts)[1:], _END), counts + 1
 
 
-def _sent_by(parcels: pa.Table, sender: int) -> pa.Table:
-    return parcels.select(PARCEL_COLUMNS).filter(parcels["sender"].to_numpy() == sender)
-
-
 class _Cell:
     """A cell's pairs with their seatings, and what the shards last said about their words."""
 
     def __init__(self, parcels: pa.Table, shards: int):
-        dishes, self.context, self.customers = unpack(_sent_by(parcels, _PAIRS))
-        (self.context_codes,) = unpack(_sent_by(parcels, _CONTEXTS))
+        dishes, self.context, self.customers = unpack(sent_by(parcels, _PAIRS))
+        (self.context_codes,) = unpack(sent_by(parcels, _CONTEXTS))
         bounds = runs(dishes)
         self.dish_codes, self.dish = dishes[bounds[:-1]], owners(np.diff(bounds))
         self._keys = np.concatenate([2 * self.dish_codes, 2 * self.context_codes + 1])
@@ -152,7 +154,7 @@ class _Cell:
             self._parent_customers, self._context_tables = np.hsplit(pooled[samples:-1], [words])
             self.tables = self.tables.repeat(samples, axis=0)
             if len(self._movable):
-                self.tables[:, self._movable] = unpack(_sent_by(parcels, _SEATINGS))
+                self.tables[:, self._movable] = unpack(sent_by(parcels, _SEATINGS))
 
     def _parent(self, process: PitmanYor, totals: _Totals) -> np.ndarray:
         own = self._parent_customers, self._parent_tables
@@ -261,6 +263,28 @@ def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
     return dealt.applyInArrow(add_up, f"{PARCELS}, load BIGINT, once BIGINT, twice BIGINT")
 
 
+def _reseat_parent(
+    customers: np.ndarray,
+    last: np.ndarray,
+    process: PitmanYor,
+    before: _Totals,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Carry some words' chain on from their ``last`` tables, one step per row of ``customers``."""
+    others, chain = before.tables[-1] - last, [last]
+    for seated in customers:
+        tables, movable = np.minimum(chain[-1], seated), np.flatnonzero(seated > 1)
+        even = np.full(len(movable), 1 / (before.words + 1))
+        state = seated[movable], tables[movable], others[movable]
+        tables[movable] = process.reseat(*state, even, random)
+        chain.append(tables)
+    return np.array(chain[1:])
+
+
+def _without_totals(parcels: pa.Table) -> pa.Table:
+    return parcels.append_column("totals", pa.nulls(len(parcels), pa.list_(pa.int64())))
+
+
 def _pool(
     parcels: pa.Table, process: PitmanYor, before: _Totals | None, random: np.random.Generator
 ) -> pa.Table:
@@ -268,8 +292,7 @@ def _pool(
 
     The cells' seatings only pass through. The first answer also carries the shard's totals.
     """
-    passing = _sent_by(parcels, _SEATINGS)
-    passing = passing.append_column("totals", pa.nulls(len(passing), pa.list_(pa.int64())))
+    passing = _without_totals(sent_by(parcels, _SEATINGS))
     reports = parcels.filter(parcels["sender"].to_numpy() >= 0)
     if not len(reports):
         return passing
@@ -279,15 +302,14 @@ def _pool(
     customers, uses = pooled[:-1] * (keys % 2 == 0), pooled[-1] * (keys % 2 == 0)
     tables = np.minimum(customers, 1)
     if before is not None:
-        movable = customers > 1
-        others = np.full(movable.sum(), max(before.tables[-1] - 1, 0))
-        even = np.full(movable.sum(), 1 / (before.words + 1))
-        tables[movable] = process.reseat(customers[movable], tables[movable], others, even, random)
+        (last,) = unpack(sent_by(parcels, _PARENT))
+        tables = _reseat_parent(customers, last, process, before, random)
     shard = parcels["address"][0].as_py()
     answers = pack(senders(reports), *(row[places] for row in (*tables, *pooled)), sender=shard)
     totals = [uses.sum(), np.count_nonzero(uses), *customers.sum(axis=1), *tables.sum(axis=1)]
     totals = pa.array([totals, *[None] * (len(answers) - 1)], pa.list_(pa.int64()))
-    return pa.concat_tables([answers.append_column("totals", totals), passing])
+    own = _without_totals(pack(shard, tables[-1], sender=_PARENT))
+    return pa.concat_tables([answers.append_column("totals", totals), own, passing])
 
 
 class _Fit(NamedTuple):
@@ -297,7 +319,10 @@ class _Fit(NamedTuple):
     totals: _Totals
 
     def with_pairs(self, pairs: DataFrame) -> DataFrame:
-        return pairs.union(self.answers.rows.drop("totals"))
+        return pairs.union(self.answers.rows.drop("totals").where(F.col("sender") != _PARENT))
+
+    def with_reports(self, reports: DataFrame) -> DataFrame:
+        return reports.union(self.answers.rows.drop("totals").where(F.col("sender") == _PARENT))
 
 
 def _run_round(
@@ -327,7 +352,8 @@ def _run_round(
         return _pool(parcels, process.get(), before, random)
 
     cells = delivered(fit.with_pairs(pairs) if fit else pairs, layout.cells)
-    reports = delivered(cells.applyInArrow(sweep, PARCELS), layout.shards)
+    reports = cells.applyInArrow(sweep, PARCELS)
+    reports = delivered(fit.with_reports(reports) if fit else reports, layout.shards)
     answers = ScratchTable(reports.applyInArrow(pool, f"{PARCELS}, totals ARRAY<BIGINT>"), "tables")
     if fit:
         fit.answers.discard()
@@ -340,7 +366,7 @@ def _score_cell(
     parcels: pa.Table, layout: _Layout, process: PitmanYor, totals: _Totals
 ) -> pa.Table:
     """What the tokens that were sent to a cell add to their documents' sums."""
-    tokens = _sent_by(parcels, _TOKENS)
+    tokens = sent_by(parcels, _TOKENS)
     if not len(tokens):
         return tokens
     cell, (doc_ids, contexts, dishes) = _Cell(parcels, layout.shards), unpack(tokens)
@@ -443,7 +469,7 @@ def score_documents(
         F.greatest(F.lit(0.1), (F.sum("once") + 1) / (F.sum("once") + 2 * F.sum("twice") + 2)),
     )
     discount = sampler.discount or cells.rows.select(estimate).first()[0]
-    process = PerWorker(docs.sparkSession, PitmanYor, discount, sampler.strength)
+    process = PerWorker(docs.sparkSession, PitmanYor, discount, sampler.strength, sampler.exact)
 
     fit = None
     for turn in range(sampler.rounds + 1):

@@ -26,10 +26,14 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 
 class PitmanYor:
-    """The restaurants that share a discount, between 0 and 1, and a positive strength."""
+    """The restaurants that share a discount, between 0 and 1, and a positive strength.
 
-    def __init__(self, discount: float, strength: float):
-        self.discount, self.strength = discount, strength
+    With ``exact``, large Stirling numbers come from their recurrence too, which takes time in the
+    square of the commonest dish's customers.
+    """
+
+    def __init__(self, discount: float, strength: float, exact: bool = False):
+        self.discount, self.strength, self._exact = discount, strength, exact
         self._stirling = table = np.full((_TABULATED + 1, _TABULATED + 1), -np.inf)
         table[0, 0] = table[1, 1] = 0
         for seated in range(1, _TABULATED):
@@ -59,10 +63,20 @@ class PitmanYor:
         orders = _log_gamma(customers + 1) - _log_gamma(tables + 1)
         return coefficient + orders - tables * math.log(d)
 
+    def _log_stirling_exact(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        logs, row, seated = np.empty(len(customers)), self._stirling[_TABULATED], _TABULATED
+        for wanted in np.unique(customers):
+            for seated in range(seated, wanted):
+                joins = row + np.log(seated - self.discount * np.arange(len(row)))
+                row = np.logaddexp(np.append(joins, -np.inf), np.insert(row, 0, -np.inf))
+            logs[customers == wanted], seated = row[tables[customers == wanted]], wanted
+        return logs
+
     def log_stirling(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         logs = self._stirling[np.minimum(customers, _TABULATED), np.minimum(tables, _TABULATED)]
         many = np.flatnonzero(customers > _TABULATED)
-        logs[many] = self._log_stirling_asymptotic(customers[many], tables[many])
+        beyond_table = self._log_stirling_exact if self._exact else self._log_stirling_asymptotic
+        logs[many] = beyond_table(customers[many], tables[many])
         return logs
 
     def reseat(

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatledger.llm import queries
+from beatledger.llm import language_model, queries
 from beatledger.llm.language_model import Sampler, score_documents
 from beatledger.llm.restaurants import PitmanYor
 from tests.llm.corpora import (
@@ -57,6 +57,30 @@ def test_reseating_settles_on_the_posterior_of_the_table_count(customers, parent
     assert tables.std() == pytest.approx(deviation, rel=0.15)
 
 
+@pytest.mark.parametrize("discount", [0.3, 0.75, 0.9])
+@pytest.mark.parametrize("customers", [513, 4000])
+def test_large_dishes_can_be_weighed_exactly_and_are_nearly_so_by_default(customers, discount):
+    counts, seated = np.arange(1, customers + 1), np.full(customers, customers)
+    exact, usual = (PitmanYor(discount, 10, flag).log_stirling(seated, counts) for flag in (1, 0))
+    assert exact == pytest.approx(exact_log_stirling(customers, discount))
+    for parent in (1e-5, 1e-3, 0.1):
+        opening = np.cumsum(np.log((10 + discount * (5000 + counts)) * parent))
+        one, other = (np.exp(w - np.logaddexp.reduce(w)) for w in [exact, usual] + opening)
+        assert np.abs(one - other).sum() / 2 < 0.05
+
+
+def test_the_parents_chain_settles_on_its_enumerated_posterior():
+    customers, others, chains, process = 40, 3, 4000, PitmanYor(0.6, 1.0)
+    counts = np.arange(1, customers + 1)
+    opening = np.cumsum(np.log((1 + 0.6 * (others + counts - 1)) / 2))
+    weights = exact_log_stirling(customers, 0.6) + opening
+    before = language_model._Totals(0, 1, np.array([0]), np.array([others + 25]))
+    seated, last = np.full((2, chains), customers), np.full(chains, 25)
+    tables = language_model._reseat_parent(seated, last, process, before, np.random.default_rng(0))
+    mean = np.exp(weights - np.logaddexp.reduce(weights)) @ counts
+    assert tables.mean() == pytest.approx(mean, rel=0.03)
+
+
 def test_with_one_customer_per_dish_the_scores_can_be_worked_out(cluster):
     # No pair and no word but the end of "a b c" occurs twice, so there is only one seating.
     texts = {1: "a B c", 2: "a c zzz", 3: None}
