@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.llm.arrays import Directory, blocks, runs, sums, sums_by
+from beatledger.llm.arrays import Directory, blocks, factorize, runs, sums, sums_by
 from beatledger.llm.corpus import PerWorker, identified
 from beatledger.llm.gram_counts import (
     START,
@@ -35,7 +35,7 @@ from beatledger.llm.gram_counts import (
     suffix_hashes,
 )
 from beatledger.llm.language_id import UNDETERMINED
-from beatledger.llm.parcels import PARCELS, as_rows, pack, sent_by, unpack
+from beatledger.llm.parcels import PARCELS, as_rows, document_bucket, pack, sent_by, unpack
 from beatledger.llm.routing import FAN_OUT, Route
 from beatledger.llm.scratch import ScratchSpace, ScratchTable
 from beatledger.llm.words import BYTES_PER_WORD
@@ -52,7 +52,7 @@ _UNIT = 2**-24
 # The kinds of parcel: a shard's sorted array, its common entries, what longer grams need to know of
 # its grams, questions and answers about that, grams to be scored, and sums that only pass through.
 _ARRAY, _COMMON, _ESTIMATES, _QUESTION, _ANSWER, _COUNTS, _LOOKUP, _SUMS = range(8)
-_COSTS = "doc_id BIGINT, n_tokens BIGINT, cost BIGINT"
+_WEIGHTS = "doc_id BIGINT, n_tokens BIGINT, weight BIGINT"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -168,12 +168,12 @@ class _CommonGrams:
     """The entries that every task holds, which spares their shards most of the corpus."""
 
     def __init__(self, hashes: np.ndarray, gains: np.ndarray, backoff_costs: np.ndarray):
-        self._hashes, self._costs = Directory(hashes << 1), np.append(backoff_costs - gains, 0)
+        self._hashes, self._weights = Directory(hashes << 1), np.append(gains - backoff_costs, 0)
 
-    def costs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What each gram adds to its text's cost, and whether it is one of these."""
+    def weights(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each gram adds to its text's log probability, and whether it is one of these."""
         places = self._hashes.positions(hashes << 1)
-        return self._costs[places], places >= 0
+        return self._weights[places], places >= 0
 
 
 def _send_grams(
@@ -182,23 +182,23 @@ def _send_grams(
     for block in blocks(batches):
         doc_ids, (rows, grams) = block["doc_id"].to_numpy(), read_grams(block, order)
         is_token = grams[-1] != START
-        tokens, costs = np.zeros((2, len(block)), np.int64)
+        tokens, weights = np.zeros((2, len(block)), np.int64)
         for length, hashes in enumerate(suffix_hashes(grams)):
             homes = route.home(hashes)
             due = (homes >= wave.start) & (homes < wave.stop)
             due = np.flatnonzero(due if length else due & is_token)
             if not length:
                 tokens = np.bincount(rows[due], minlength=len(block))
-            added, is_common = common.get().costs(hashes[due])
-            costs += sums_by(rows[due], added, len(block))
+            added, is_common = common.get().weights(hashes[due])
+            weights += sums_by(rows[due], added, len(block))
             rare = due[~is_common]
             lookups = route.pack(homes[rare], doc_ids[rows[rare]], hashes[rare], sender=_LOOKUP)
             yield from lookups.to_batches()
         passing = np.minimum(wave.start + route.home(doc_ids) % len(wave), route.shards - 1)
-        yield from route.pack(passing, doc_ids, tokens, costs, sender=_SUMS).to_batches()
+        yield from route.pack(passing, doc_ids, tokens, weights, sender=_SUMS).to_batches()
 
 
-def _look_up(parcels: pa.Table) -> pa.Table:
+def _look_up(parcels: pa.Table, documents: Route) -> pa.Table:
     """What a shard's grams add to the texts that asked for them."""
     parts = [np.zeros((3, 0), np.int64)]
     if len(passing := sent_by(parcels, _SUMS)):
@@ -207,9 +207,17 @@ def _look_up(parcels: pa.Table) -> pa.Table:
         doc_ids, hashes = unpack(lookups)
         gains, backoff_costs = _search(sent_by(parcels, _ARRAY), hashes, fields=2)
         bounds = runs(doc_ids)
-        costs = sums(backoff_costs - gains, bounds)
-        parts.append(np.stack([doc_ids[bounds[:-1]], np.zeros_like(costs), costs])[:, costs != 0])
-    return pa.table(list(np.hstack(parts)), ["doc_id", "n_tokens", "cost"])
+        added = sums(gains - backoff_costs, bounds)
+        parts.append(np.stack([doc_ids[bounds[:-1]], np.zeros_like(added), added])[:, added != 0])
+    doc_ids, *added = np.hstack(parts)
+    return documents.pack(document_bucket(doc_ids, documents.shards), doc_ids, *added)
+
+
+def _add_up_texts(parcels: pa.Table) -> pa.Table:
+    doc_ids, *added = unpack(parcels)
+    doc_ids, places = factorize(doc_ids)
+    totals = [sums_by(places, values, len(doc_ids)) for values in added]
+    return pa.table([doc_ids, *totals], ["doc_id", "n_tokens", "weight"])
 
 
 def labelled_texts(docs: DataFrame) -> DataFrame:
@@ -253,20 +261,21 @@ class Model:
         """
         texts = _numbered(texts, self.languages)
         send = partial(_send_grams, order=self.order, route=self.route, common=self.common)
-        totals = F.sum("n_tokens").alias("n_tokens"), F.sum("cost").alias("cost")
+        documents = Route(self.route.shards // (4 * self.waves) + 1, self.route.fan_out)
+        look_up = partial(_look_up, documents=documents)
         with ScratchSpace() as scratch:
             shares = []
             for wave in self.route.waves(self.waves):
                 grams = texts.mapInArrow(partial(send, wave=wave), PARCELS)
                 arrays = self.arrays.where(F.col("address").between(wave.start, wave.stop - 1))
-                costs = self.route.deliver(grams, _look_up, _COSTS, resident=arrays)
-                shares.append(scratch.keep(costs.groupBy("doc_id").agg(*totals), "gram-costs"))
-            costs = reduce(DataFrame.union, shares).groupBy("doc_id").agg(*totals)
-            scores = costs.select(
-                "doc_id",
-                "n_tokens",
-                (-_UNIT * F.col("cost")).alias("log10_prob"),
-                F.pow(10, _UNIT * F.col("cost") / F.col("n_tokens")).alias("perplexity"),
+                found = self.route.deliver(grams, look_up, resident=arrays)
+                weights = documents.deliver(found, _add_up_texts, _WEIGHTS)
+                shares.append(scratch.keep(weights, "gram-weights"))
+            tokens, log10_prob = F.sum("n_tokens"), _UNIT * F.sum("weight")
+            scores = reduce(DataFrame.union, shares).groupBy("doc_id").agg(
+                tokens.alias("n_tokens"),
+                log10_prob.alias("log10_prob"),
+                F.pow(10, -log10_prob / tokens).alias("perplexity"),
             )
             return ScratchTable(scores, "perplexities")
 
