@@ -7,7 +7,7 @@ grams one token shorter, as their extensions to the left and to the right. Every
 own records before it sends them, so no gram is hot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -16,22 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.llm.arrays import Directory, blocks, mix, offsets_of, owners, ranges, runs
+from beatledger.llm.arrays import Directory, blocks, mix, offsets_of, owners, ranges, runs, sums_by
 from beatledger.llm.corpus import PerWorker
-from beatledger.llm.parcels import PARCELS, as_rows, pack, unpack
+from beatledger.llm.parcels import PARCELS, as_rows, pack, sent_by, unpack
 from beatledger.llm.routing import Route
 from beatledger.llm.scratch import ScratchSpace, ScratchTable
 from beatledger.llm.words import fingerprint_words
 
-START, END = 0, 1
-# Set in the fingerprint of every word, which tells it from the marks and from short codes.
+# Set in the fingerprint of every token, which tells it from a short code.
 _WORD = 1 << 62
+START, END = ((mix(np.arange(2)) & (_WORD - 1)) | _WORD).tolist()
+_HASH_FACTOR = 0x2545F4914F6CDD1B
 # A word with at least one in so many tokens travels under a short code, so there are at most so
 # many. One document in ``_CODE_SAMPLE`` shows which; that saves bytes, and changes no count.
 _CODED_WORDS = 1 << 21
 _CODE_SAMPLE = 4
-# What a shard sends on: reports to shorter grams, the grams that it keeps, and counts of counts.
-_REPORT, _KEPT, _SPECTRUM = range(3)
+# The kinds of parcel: uses of grams, reports to contexts, a shard's kept grams, counts of counts.
+_USES, _EXTENSIONS, _KEPT, _SPECTRUM = range(4)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,14 +43,19 @@ class Counts(NamedTuple):
     uses: np.ndarray
     # Kneser and Ney's count: the distinct tokens seen before a gram, or a longest one's uses.
     adjusted: np.ndarray
-    # Of its extensions to the right: the adjusted counts of all, those of the pruned ones, and how
-    # many kept ones have an adjusted count of 1, of 2 and of more.
-    total: np.ndarray | int = 0
-    pruned: np.ndarray | int = 0
+    # Of its extensions to the right: by how much their uses exceed their adjusted counts, the
+    # adjusted counts of the kept ones, and how many of those counts are 1, 2 and more.
+    excess: np.ndarray | int = 0
+    kept: np.ndarray | int = 0
     once: np.ndarray | int = 0
     twice: np.ndarray | int = 0
     more: np.ndarray | int = 0
 
+    @property
+    def total(self) -> np.ndarray:
+        """The adjusted counts of all extensions, without those used once having to report."""
+        return self.uses - self.excess
+
 
 class Level(NamedTuple):
     """The grams of one length: a parcel per shard, and counts of the adjusted counts 1 to 4."""
@@ -58,35 +64,51 @@ class Level(NamedTuple):
     spectrum: np.ndarray
 
 
-def read_grams(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the gram of ``order`` tokens for each text's opening and each of its tokens."""
-    words, counts = fingerprint_words(block["text"])
-    bounds = offsets_of(counts + order + 1)
-    tokens = np.full(bounds[-1], START)
-    tokens[ranges(bounds[:-1] + order, counts)] = (words & (_WORD - 1)) | _WORD
-    tokens[bounds[1:] - 1] = END
-    rows, firsts = owners(counts + 2), ranges(bounds[:-1], counts + 2)
-    languages = block["language"].to_numpy()[rows]
-    return rows, np.stack([languages, *(tokens[shift:].take(firsts) for shift in range(order))])
-
-
-def suffix_hashes(grams: np.ndarray) -> list[np.ndarray]:
-    """Hashes of 63 bits for the grams' last 0, 1, 2 and more tokens, in their language."""
-    hashes = [mix(grams[0]) & (2**63 - 1)]
+def suffix_hashes(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the grams' last 0, 1, 2 and more tokens, in their language."""
+    hashes = [mix(~np.arange(grams[0].max(initial=0) + 1)).take(grams[0])]
     for tokens in grams[:0:-1]:
-        hashes.append(mix(hashes[-1] + tokens) & (2**63 - 1))
+        hashes.append((hashes[-1] + tokens) * _HASH_FACTOR)
     return hashes
 
 
+def homes_of(hashes: np.ndarray, route: Route) -> np.ndarray:
+    """The shard of each gram, by the upper half of its hash."""
+    return (((hashes >> 32) & 0xFFFFFFFF) * route.shards) >> 32
+
+
+class Windows:
+    """Every window of ``order`` tokens over a block's texts, laid end to end behind their marks.
+
+    The ``grams`` that are ``real`` lie within one text: its opening, and one for each token.
+    """
+
+    def __init__(self, block: pa.RecordBatch, order: int):
+        words, counts = fingerprint_words(block["text"])
+        sizes, self.tokens = counts + order + 1, counts + 1
+        bounds = offsets_of(sizes)
+        tokens = np.full(bounds[-1] + order - 1, START)
+        tokens[ranges(bounds[:-1] + order, counts)] = (words & (_WORD - 1)) | _WORD
+        tokens[bounds[1:] - 1] = END
+        languages = block["language"].to_numpy().repeat(sizes)
+        self.grams = [languages, *(tokens[shift:][: bounds[-1]] for shift in range(order))]
+        self.rows, self.real = owners(sizes), np.ones(bounds[-1], bool)
+        self.real[bounds[1:, None] - np.arange(1, order)] = False
+
+    def due_in(self, wave: range, homes: np.ndarray) -> np.ndarray:
+        """The places of the real grams whose shard is served in a wave."""
+        return np.flatnonzero(self.real & (homes >= wave.start) & (homes < wave.stop))
+
+
 class Codebook:
     """Packs grams with a short code in place of each frequent word."""
 
     def __init__(self, frequent: np.ndarray):
         self._tokens = np.concatenate([[START, END], frequent])
-        self._codes = Directory(mix(self._tokens))
+        self._codes = Directory(self._tokens << 2)
 
     def shortened(self, grams: np.ndarray) -> list[np.ndarray]:
-        codes = (self._codes.positions(mix(tokens)) for tokens in grams[1:])
+        codes = (self._codes.positions(tokens << 2) for tokens in grams[1:])
         return [grams[0], *(np.where(c < 0, tokens, c) for c, tokens in zip(codes, grams[1:]))]
 
     def unpack(self, parcels: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,48 +147,61 @@ def _merged(grams: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[firsts], grams.take(firsts, axis=1), summed
 
 
-def _reports(route: Route, codes: Codebook, grams: np.ndarray, figures: np.ndarray) -> pa.Table:
+def _sent_home(route: Route, codes: Codebook, grams: np.ndarray, figures: np.ndarray) -> pa.Table:
     hashes, grams, figures = _merged(grams, figures)
-    return route.pack(route.home(hashes), *codes.shortened(grams), *figures, sender=_REPORT)
+    return route.pack(homes_of(hashes, route), *codes.shortened(grams), *figures, sender=_USES)
 
 
 def _deal(batches: Batches, order: int, route: Route, codebook: PerWorker, wave: range) -> Batches:
     for block in blocks(batches):
-        _, grams = read_grams(block, order)
-        homes = route.home(suffix_hashes(grams)[-1])
-        grams = grams.compress((homes >= wave.start) & (homes < wave.stop), axis=1)
-        yield from _reports(route, codebook.get(), grams, np.ones_like(grams[:1])).to_batches()
+        windows = Windows(block, order)
+        due = windows.due_in(wave, homes_of(suffix_hashes(windows.grams)[-1], route))
+        grams = np.stack([tokens.take(due) for tokens in windows.grams])
+        yield from _sent_home(route, codebook.get(), grams, np.ones_like(grams[:1])).to_batches()
 
 
-def _to_shorter(grams: np.ndarray, counts: Counts, kept: np.ndarray) -> list[np.ndarray]:
-    """The grams without their first and without their last token, with what they add to those."""
-    adjusted = counts.adjusted
-    _, suffixes, as_suffix = _merged(np.delete(grams, 1, 0), np.stack([counts.uses, adjusted > 0]))
+def _to_contexts(route: Route, grams: np.ndarray, counts: Counts, kept: np.ndarray) -> pa.Table:
+    """What grams add to the figures of their contexts, which go by hash."""
+    telling = np.flatnonzero((counts.adjusted > 0) & (kept | (counts.uses > counts.adjusted)))
+    uses, adjusted, kept = counts.uses[telling], counts.adjusted[telling], kept[telling]
     classes = (kept & (np.minimum(adjusted, 3) == count) for count in (1, 2, 3))
-    _, contexts, as_context = _merged(grams[:-1], np.stack([adjusted, adjusted * ~kept, *classes]))
-    as_suffix, as_context = (
-        np.pad(as_suffix, ((0, len(as_context)), (0, 0))),
-        np.pad(as_context, ((len(as_suffix), 0), (0, 0))),
-    )
-    return [np.hstack([suffixes, contexts]), np.hstack([as_suffix, as_context])]
+    figures = np.stack([uses - adjusted, adjusted * kept, *classes])
+    hashes, _, figures = _merged(grams[:-1].take(telling, axis=1), figures)
+    return route.pack(homes_of(hashes, route), hashes, *figures, sender=_EXTENSIONS)
+
+
+def _from_extensions(parcels: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    """The last five of the ``Counts``, for a shard's grams in the order of their hashes."""
+    contexts, *figures = unpack(parcels) if len(parcels) else np.zeros((6, 0), np.int64)
+    places = np.searchsorted(hashes, contexts)
+    return np.stack([sums_by(places, values, len(hashes)) for values in figures])
 
 
 def _add_up(
     parcels: pa.Table, length: int, min_uses: int, route: Route, codebook: PerWorker
 ) -> pa.Table:
     shard, codes = parcels["address"][0].as_py(), codebook.get()
-    _, grams, figures = _merged(*codes.unpack(parcels, length))
+    hashes, grams, figures = _merged(*codes.unpack(sent_by(parcels, _USES), length))
     if len(figures) == 1:
-        # An opening is used as a context, but nothing predicts it.
+        # These are the longest grams. An opening is used as a context, but nothing predicts it.
         figures = np.stack([figures[0], figures[0] * (grams[-1] != START)])
+    else:
+        figures = np.vstack([figures, _from_extensions(sent_by(parcels, _EXTENSIONS), hashes)])
     counts = Counts(*figures)
     kept = (counts.uses >= min_uses) | (length == 0)
-    sent = [pack(shard, *codes.shortened(grams[:, kept]), *figures[:, kept], sender=_KEPT)]
+    stored = *codes.shortened(grams.compress(kept, 1)), *figures.compress(kept, 1)
+    sent = [pack(shard, *stored, sender=_KEPT)]
     if length:
         small = (counts.adjusted >= 1) & (counts.adjusted <= 4)
         spectrum = np.bincount((4 * grams[0] + counts.adjusted - 1)[small])
-        sent.append(pack(shard, np.flatnonzero(spectrum), spectrum[spectrum > 0], sender=_SPECTRUM))
-        sent.append(_reports(route, codes, *_to_shorter(grams, counts, kept)))
+        # The empty gram is used once per token, which an opening is not.
+        is_token = counts.adjusted > 0
+        to_suffix = np.stack([counts.uses * (is_token | (length > 1)), is_token])
+        sent += [
+            pack(shard, np.flatnonzero(spectrum), spectrum[spectrum > 0], sender=_SPECTRUM),
+            _sent_home(route, codes, np.delete(grams, 1, axis=0), to_suffix),
+            _to_contexts(route, grams, counts, kept),
+        ]
     return pa.concat_tables(sent)
 
 
@@ -206,7 +241,7 @@ def count_grams(
         for table in spent:
             table.discard()
         sent, spent = reduce(DataFrame.union, (table.rows for table in tables)), tables
-        reports = sent.where(F.col("sender") == _REPORT)
+        reports = sent.where(F.col("sender").isin(_USES, _EXTENSIONS))
         kept = scratch.keep(sent.where(F.col("sender") == _KEPT), "kept-grams")
         levels.append(Level(kept, _spectrum(sent.where(F.col("sender") == _SPECTRUM), languages)))
     for table in spent:

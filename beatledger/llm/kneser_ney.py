@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from beatledger.llm.arrays import Directory, blocks, factorize, runs, sums, sums_by
 from beatledger.llm.corpus import PerWorker, identified
 from beatledger.llm.gram_counts import (
-    START,
     Counts,
     Level,
+    Windows,
     codebook_of,
     count_grams,
-    read_grams,
+    homes_of,
     suffix_hashes,
 )
 from beatledger.llm.language_id import UNDETERMINED
@@ -49,6 +49,8 @@ MAX_LANGUAGES = 10_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Logarithms to base 10 are integers in this unit, so the order of adding changes nothing.
 _UNIT = 2**-24
+# The bits of a hash that its shard stores. Which shard that is stands for the others.
+_IN_SHARD = 2**56 - 1
 # The kinds of parcel: a shard's sorted array, its common entries, what longer grams need to know of
 # its grams, questions and answers about that, grams to be scored, and sums that only pass through.
 _ARRAY, _COMMON, _ESTIMATES, _QUESTION, _ANSWER, _COUNTS, _LOOKUP, _SUMS = range(8)
@@ -63,7 +65,7 @@ class Sizing:
 
     shard_tokens: int = 600_000
     # Grams are shuffled in so many passes, each with a share of the scratch space.
-    waves: int = 4
+    waves: int = 3
     # At most so many grams of each length are broadcast: those with that share of the corpus.
     common_grams: int = 1 << 21
     fan_out: int = FAN_OUT
@@ -113,8 +115,8 @@ class _Estimator:
             wanted = np.sort(np.concatenate(_shorter_hashes(grams)))
             wanted = wanted[runs(wanted)[:-1]]
             asker = np.full(len(wanted), parcel["address"][0].as_py())
-            questions = self.route.pack(self.route.home(wanted), wanted, asker, sender=_QUESTION)
-            yield from questions.to_batches()
+            homes = homes_of(wanted, self.route)
+            yield from self.route.pack(homes, wanted, asker, sender=_QUESTION).to_batches()
 
     def answer(self, parcels: pa.Table) -> pa.Table:
         questions = sent_by(parcels, _QUESTION)
@@ -128,26 +130,28 @@ class _Estimator:
         if self.length + 1 == len(self.discounts):
             return np.ones(len(languages))
         _, once, twice, more = self.discounts[self.length + 1][languages].T
-        left_over = counts.pruned + once * counts.once + twice * counts.twice + more * counts.more
-        return np.where(counts.total > 0, left_over / np.maximum(counts.total, 1), 1)
+        discounted = counts.kept - once * counts.once - twice * counts.twice - more * counts.more
+        return 1 - discounted / counts.total
 
     def estimate(self, parcels: pa.Table) -> pa.Table:
         grams, figures = self.codebook.get().unpack(sent_by(parcels, _COUNTS), self.length)
         counts, hashes = Counts(*figures), suffix_hashes(grams)[-1]
         if self.length:
-            answers = sent_by(parcels, _ANSWER)
-            as_context, as_suffix = (_search(answers, h, fields=3) for h in _shorter_hashes(grams))
-            (_, backoff_cost, total), (shorter_cost, _, _) = as_context, as_suffix
+            asked = np.concatenate(_shorter_hashes(grams))
+            answers = _search(sent_by(parcels, _ANSWER), asked, fields=3)
+            (_, backoff_cost, total), (shorter_cost, _, _) = np.hsplit(answers, 2)
             backed_off = 10 ** (-_UNIT * (backoff_cost + shorter_cost))
             discount = self.discounts[self.length][grams[0], np.minimum(counts.adjusted, 3)]
-            chance = (counts.adjusted - discount) / np.maximum(total, 1) + backed_off
+            chance = (counts.adjusted - discount) / total + backed_off
         else:
             backed_off, chance = 1, 1 / (counts.adjusted + 1)
         shard, backoff_cost = parcels["address"][0].as_py(), self._backoffs(grams[0], counts)
         entries = np.stack([hashes, _in_units(chance / backed_off), -_in_units(backoff_cost)])
+        stored, *values = entries.take(np.argsort(hashes & _IN_SHARD), axis=1)
+        is_common = (counts.uses >= self.common_uses) | (self.length == 0)
         sent = [
-            pack(shard, *entries, sender=_ARRAY),
-            pack(shard, *entries[:, counts.uses >= self.common_uses], sender=_COMMON),
+            pack(shard, stored & _IN_SHARD, *values, sender=_ARRAY),
+            pack(shard, *entries[:, is_common], sender=_COMMON),
         ]
         if self.length + 1 < len(self.discounts):
             estimates = hashes, -_in_units(chance), entries[2], counts.total
@@ -168,11 +172,11 @@ class _CommonGrams:
     """The entries that every task holds, which spares their shards most of the corpus."""
 
     def __init__(self, hashes: np.ndarray, gains: np.ndarray, backoff_costs: np.ndarray):
-        self._hashes, self._weights = Directory(hashes << 1), np.append(gains - backoff_costs, 0)
+        self._hashes, self._weights = Directory(hashes), np.append(gains - backoff_costs, 0)
 
     def weights(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each gram adds to its text's log probability, and whether it is one of these."""
-        places = self._hashes.positions(hashes << 1)
+        places = self._hashes.positions(hashes)
         return self._weights[places], places >= 0
 
 
@@ -180,22 +184,22 @@ def _send_grams(
     batches: Batches, order: int, route: Route, common: PerWorker, wave: range
 ) -> Batches:
     for block in blocks(batches):
-        doc_ids, (rows, grams) = block["doc_id"].to_numpy(), read_grams(block, order)
-        is_token = grams[-1] != START
-        tokens, weights = np.zeros((2, len(block)), np.int64)
-        for length, hashes in enumerate(suffix_hashes(grams)):
-            homes = route.home(hashes)
-            due = (homes >= wave.start) & (homes < wave.stop)
-            due = np.flatnonzero(due if length else due & is_token)
-            if not length:
-                tokens = np.bincount(rows[due], minlength=len(block))
+        doc_ids, windows = block["doc_id"].to_numpy(), Windows(block, order)
+        # Every token ends its language's empty gram, which is always common. One wave counts those.
+        tokens = windows.tokens * (wave.start == 0)
+        weights = tokens * common.get().weights(*suffix_hashes([block["language"].to_numpy()]))[0]
+        lookups = []
+        for hashes in suffix_hashes(windows.grams)[1:]:
+            homes = homes_of(hashes, route)
+            due = windows.due_in(wave, homes)
             added, is_common = common.get().weights(hashes[due])
-            weights += sums_by(rows[due], added, len(block))
+            weights += sums_by(windows.rows[due], added, len(block))
             rare = due[~is_common]
-            lookups = route.pack(homes[rare], doc_ids[rows[rare]], hashes[rare], sender=_LOOKUP)
-            yield from lookups.to_batches()
-        passing = np.minimum(wave.start + route.home(doc_ids) % len(wave), route.shards - 1)
-        yield from route.pack(passing, doc_ids, tokens, weights, sender=_SUMS).to_batches()
+            lookups.append([homes[rare], doc_ids[windows.rows[rare]], hashes[rare] & _IN_SHARD])
+        yield from route.pack(*np.hstack(lookups), sender=_LOOKUP).to_batches()
+        passing = min(wave.start + doc_ids[0] % len(wave), route.shards - 1)
+        sent = route.pack(np.full(len(block), passing), doc_ids, tokens, weights, sender=_SUMS)
+        yield from sent.to_batches()
 
 
 def _look_up(parcels: pa.Table, documents: Route) -> pa.Table:
@@ -300,9 +304,6 @@ def fit(
         raise ValueError(f"the texts are labelled with more than {MAX_LANGUAGES} languages")
     languages, total_bytes = sorted(sizes), sum(sizes.values())
     route = Route(total_bytes // (BYTES_PER_WORD * sizing.shard_tokens) + 1, sizing.fan_out)
-    # A text has at most two grams of each length for each byte, counting its end as one.
-    common_uses = 2 * total_bytes // sizing.common_grams + 1
-
     texts, tables = _numbered(texts, languages), []
     codebook = codebook_of(texts)
     with ScratchSpace() as scratch:
@@ -310,6 +311,8 @@ def fit(
             texts, len(languages), order, min_uses, route, codebook, sizing.waves, scratch
         )
         discounts = [discounts_of(level.spectrum) for level in levels]
+        tokens = as_rows(levels[0].kept, "language", *Counts._fields).agg(F.sum("uses")).first()[0]
+        common_uses = (tokens or 0) // sizing.common_grams + 1
         for length, level in enumerate(levels):
             estimator = _Estimator(length, discounts, common_uses, route, codebook)
             estimated = estimator.run(level, tables[-1].rows if tables else None)

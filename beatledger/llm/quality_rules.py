@@ -6,6 +6,7 @@ lists far below it, so each language has a band with an upper and a lower limit.
 """
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from math import log10
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.llm import kneser_ney
-from beatledger.llm.arrays import blocks, bytes_of, sums
+from beatledger.llm.arrays import blocks, bytes_of, mix, positions_in
 from beatledger.llm.corpus import texts_of
 from beatledger.llm.scratch import ScratchSpace, ScratchTable
 from beatledger.llm.words import is_space
@@ -36,25 +37,31 @@ _WINDOW_WORDS = 3
 _DIGITS = 3
 
 
-def _numbered(values: pa.Array | np.ndarray) -> np.ndarray:
-    """Small numbers that are equal just where the values are."""
-    return pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)
+def _pieces(split: pa.ListArray, filled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each ``filled`` piece, and a number that just the equal pieces share."""
+    numbers = pc.dictionary_encode(split.flatten()).indices.filter(filled)
+    return pc.list_parent_indices(split).filter(filled).to_numpy(), numbers.to_numpy()
 
 
-def _pieces(split: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece with a word, its row and a number that equal pieces of that row share."""
-    pieces, rows = split.flatten(), pc.list_parent_indices(split)
-    filled = pc.greater(pc.binary_length(pc.ascii_trim_whitespace(pieces)), 0)
-    rows = rows.filter(filled).to_numpy()
-    return rows, _numbered((rows << 32) | _numbered(pieces.filter(filled)))
+def _repeats(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the records that equal an earlier one, and of such an earlier one for each.
+
+    Hashes only pick the suspects, which are then compared in full.
+    """
+    hashes = reduce(lambda so_far, column: mix(so_far) + column, columns)
+    ordered = np.sort(hashes)
+    shared = ordered[1:][ordered[1:] == ordered[:-1]]
+    suspects = np.flatnonzero(positions_in(shared, hashes) >= 0)
+    suspects = suspects[np.lexsort([column[suspects] for column in columns])]
+    equal = np.logical_and.reduce([np.diff(column[suspects]) == 0 for column in columns])
+    return suspects[1:][equal], suspects[:-1][equal]
 
 
 def _in_repeated_windows(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
-    windows = words
-    for shift in range(1, _WINDOW_WORDS):
-        windows = _numbered((windows[:-1] << 32) | words[shift:])
-    # Rows share no word numbers, so a window that straddles two of them has no twin.
-    repeated = np.flatnonzero(np.bincount(windows)[windows] > 1)
+    count = max(len(words) - _WINDOW_WORDS + 1, 0)
+    starts = np.flatnonzero(rows[:count] == rows[_WINDOW_WORDS - 1 :])
+    windows = (words[shift:][starts] for shift in range(_WINDOW_WORDS))
+    repeated = starts[np.concatenate(_repeats(rows[starts], *windows))]
     covered = np.zeros(len(words), bool)
     for shift in range(_WINDOW_WORDS):
         covered[repeated + shift] = True
@@ -62,18 +69,22 @@ def _in_repeated_windows(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _measure(texts: pa.Array) -> list[np.ndarray]:
+    data, offsets = bytes_of(texts)
+
     def per_text(rows: np.ndarray) -> np.ndarray:
         return np.bincount(rows, minlength=len(texts))
 
-    data, offsets = bytes_of(texts)
-    begins_character = (data & 0xC0) != 0x80
-    word_rows, words = _pieces(pc.ascii_split_whitespace(texts))
-    line_rows, lines = _pieces(pc.split_pattern(texts, "\n"))
+    def bytes_per_text(chosen: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(chosen), offsets))
+
+    words, lines = pc.ascii_split_whitespace(texts), pc.split_pattern(texts, "\n")
+    word_rows, words = _pieces(words, pc.greater(pc.binary_length(words.flatten()), 0))
+    line_rows, lines = _pieces(lines, pc.match_substring_regex(lines.flatten(), r"[^ \t-\r]"))
     return [
         per_text(word_rows),
-        sums(begins_character & ~is_space(data), offsets),
-        sums(np.isin(np.arange(256), list(SYMBOLS))[data], offsets),
-        per_text(np.delete(line_rows, np.unique(lines, return_index=True)[1])),
+        pc.utf8_length(texts).to_numpy() - bytes_per_text(is_space(data)),
+        bytes_per_text(np.logical_or.reduce([data == symbol for symbol in SYMBOLS])),
+        per_text(line_rows[_repeats(line_rows, lines)[0]]),
         per_text(_in_repeated_windows(word_rows, words)),
     ]
 
