@@ -1,7 +1,7 @@
-"""Count the word n-grams of a whole corpus, per language, as Kneser-Ney smoothing needs them.
+"""Count the word n-grams of a whole corpus, for several models, as Kneser-Ney smoothing needs them.
 
 A text's *tokens* are its words and its end, and start marks stand before them as context. A *gram*
-is a column of integers: a language's number and then the fingerprints of so many tokens. Grams of
+is a column of integers: a model's number and then the fingerprints of so many tokens. Grams of
 each length are added up in the shard of their hash, longest first. Each shard then reports to the
 grams one token shorter, as their extensions to the left and to the right. Every task adds up its
 own records before it sends them, so no gram is hot.
@@ -65,7 +65,7 @@ class Level(NamedTuple):
 
 
 def suffix_hashes(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Hashes of the grams' last 0, 1, 2 and more tokens, in their language."""
+    """Hashes of the grams' last 0, 1, 2 and more tokens, in their model."""
     hashes = [mix(~np.arange(grams[0].max(initial=0) + 1)).take(grams[0])]
     for tokens in grams[:0:-1]:
         hashes.append((hashes[-1] + tokens) * _HASH_FACTOR)
@@ -77,10 +77,19 @@ def homes_of(hashes: np.ndarray, route: Route) -> np.ndarray:
     return (((hashes >> 32) & 0xFFFFFFFF) * route.shards) >> 32
 
 
+def _halves(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """0 or 1 for each text, by the least hash of three words in a row, which most copies share."""
+    is_word = (tokens != START) & (tokens != END)
+    shingles = (tokens[:-2] * _HASH_FACTOR + tokens[1:-1]) * _HASH_FACTOR + tokens[2:]
+    shingles = np.where(is_word[1:-1], shingles * _HASH_FACTOR, 2**63 - 1)
+    return mix(np.minimum.reduceat(np.append(shingles, 2**63 - 1), bounds[:-1])) & 1
+
+
 class Windows:
     """Every window of ``order`` tokens over a block's texts, laid end to end behind their marks.
 
-    The ``grams`` that are ``real`` lie within one text: its opening, and one for each token.
+    The ``grams`` that are ``real`` lie within one text: its opening, and one for each token. A text
+    names two models in ``choices``, and goes to the one of its half.
     """
 
     def __init__(self, block: pa.RecordBatch, order: int):
@@ -90,8 +99,10 @@ class Windows:
         tokens = np.full(bounds[-1] + order - 1, START)
         tokens[ranges(bounds[:-1] + order, counts)] = (words & (_WORD - 1)) | _WORD
         tokens[bounds[1:] - 1] = END
-        languages = block["language"].to_numpy().repeat(sizes)
-        self.grams = [languages, *(tokens[shift:][: bounds[-1]] for shift in range(order))]
+        choices = block["choices"].flatten().to_numpy().reshape(-1, 2)
+        self.models = choices[np.arange(len(block)), _halves(tokens, bounds)]
+        shifted = (tokens[shift:][: bounds[-1]] for shift in range(order))
+        self.grams = [self.models.repeat(sizes), *shifted]
         self.rows, self.real = owners(sizes), np.ones(bounds[-1], bool)
         self.real[bounds[1:, None] - np.arange(1, order)] = False
 
@@ -205,16 +216,16 @@ def _add_up(
     return pa.concat_tables(sent)
 
 
-def _spectrum(parcels: DataFrame, languages: int) -> np.ndarray:
+def _spectrum(parcels: DataFrame, models: int) -> np.ndarray:
     cells = as_rows(parcels, "cell", "grams").groupBy("cell").sum("grams").toArrow()
-    spectrum = np.zeros(4 * languages, np.int64)
+    spectrum = np.zeros(4 * models, np.int64)
     spectrum[cells[0].to_numpy()] = cells[1].to_numpy()
-    return spectrum.reshape(languages, 4)
+    return spectrum.reshape(models, 4)
 
 
 def count_grams(
     texts: DataFrame,
-    languages: int,
+    models: int,
     order: int,
     min_uses: int,
     route: Route,
@@ -222,7 +233,7 @@ def count_grams(
     waves: int,
     scratch: ScratchSpace,
 ) -> list[Level]:
-    """The levels from the empty gram up to ``order`` tokens, for texts with a ``language`` number.
+    """The levels from the empty gram up to ``order`` tokens, for texts as ``Windows`` takes them.
 
     Every gram is counted. One with fewer than ``min_uses`` uses is *pruned*: it is not kept, but it
     stays in the figures of the shorter grams and in the spectrum.
@@ -234,7 +245,7 @@ def count_grams(
         for wave in route.waves(waves if length else 1):
             if reports is None:
                 deal = partial(_deal, order=order, route=route, codebook=codebook, wave=wave)
-                arriving = texts.select("language", "text").mapInArrow(deal, PARCELS)
+                arriving = texts.select("choices", "text").mapInArrow(deal, PARCELS)
             else:
                 arriving = reports.where(route.bound_for(wave))
             tables.append(ScratchTable(route.deliver(arriving, add_up), "gram-counts"))
@@ -243,7 +254,7 @@ def count_grams(
         sent, spent = reduce(DataFrame.union, (table.rows for table in tables)), tables
         reports = sent.where(F.col("sender").isin(_USES, _EXTENSIONS))
         kept = scratch.keep(sent.where(F.col("sender") == _KEPT), "kept-grams")
-        levels.append(Level(kept, _spectrum(sent.where(F.col("sender") == _SPECTRUM), languages)))
+        levels.append(Level(kept, _spectrum(sent.where(F.col("sender") == _SPECTRUM), models)))
     for table in spent:
         table.discard()
     return levels[::-1]

@@ -41,7 +41,7 @@ from beatledger.llm.scratch import ScratchSpace, ScratchTable
 from beatledger.llm.words import BYTES_PER_WORD
 
 ORDER = 2
-# A gram that is used once tells only of the text that it stands in, and would flatter that text.
+# Most distinct grams are used once, and their discount leaves them next to nothing of their own.
 MIN_USES = 2
 MAX_LANGUAGES = 10_000
 
@@ -76,7 +76,7 @@ def _in_units(numbers: np.ndarray) -> np.ndarray:
 
 
 def discounts_of(spectrum: np.ndarray) -> np.ndarray:
-    """Per language, the discounts of adjusted counts 0, 1, 2 and more, from counts of counts."""
+    """Per model, the discounts of adjusted counts 0, 1, 2 and more, from counts of counts."""
     with np.errstate(all="ignore"):
         scale = spectrum[:, :1] / (spectrum[:, :1] + 2 * spectrum[:, 1:2])
         estimates = np.arange(1, 4) - np.arange(2, 5) * scale * spectrum[:, 1:] / spectrum[:, :-1]
@@ -185,9 +185,9 @@ def _send_grams(
 ) -> Batches:
     for block in blocks(batches):
         doc_ids, windows = block["doc_id"].to_numpy(), Windows(block, order)
-        # Every token ends its language's empty gram, which is always common. One wave counts those.
+        # Every token ends its model's empty gram, which is always common. One wave counts those.
         tokens = windows.tokens * (wave.start == 0)
-        weights = tokens * common.get().weights(*suffix_hashes([block["language"].to_numpy()]))[0]
+        weights = tokens * common.get().weights(*suffix_hashes([windows.models]))[0]
         lookups = []
         for hashes in suffix_hashes(windows.grams)[1:]:
             homes = homes_of(hashes, route)
@@ -233,11 +233,11 @@ def labelled_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(texts: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """The texts of these languages, with ``language`` as a number from 0."""
-    known = F.lit(list(languages)).cast("array<string>")
-    number = (F.array_position(known, F.col("lang")) - 1).alias("language")
-    return texts.select("doc_id", number, "text").where(F.col("language") >= 0)
+def _with_choices(texts: DataFrame, languages: Sequence[str], sides: Sequence[bool]) -> DataFrame:
+    """The texts of these languages, with the number of the model that either half goes to."""
+    place = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang"))
+    choices = F.array(*(2 * (place - 1) + int(side) for side in sides)).alias("choices")
+    return texts.where(place > 0).select("doc_id", choices, "text")
 
 
 @dataclass(frozen=True)
@@ -246,6 +246,7 @@ class Model:
 
     order: int
     languages: Sequence[str]
+    crossed: bool
     tables: Sequence[ScratchTable]
     common: PerWorker
     route: Route
@@ -263,7 +264,7 @@ class Model:
         A text's tokens are its words and its end, so an empty one has one. Texts of a language that
         the model lacks get no row.
         """
-        texts = _numbered(texts, self.languages)
+        texts = _with_choices(texts, self.languages, (self.crossed, False))
         send = partial(_send_grams, order=self.order, route=self.route, common=self.common)
         documents = Route(self.route.shards // (4 * self.waves) + 1, self.route.fan_out)
         look_up = partial(_look_up, documents=documents)
@@ -289,12 +290,19 @@ class Model:
 
 
 def fit(
-    texts: DataFrame, order: int = ORDER, min_uses: int = MIN_USES, sizing: Sizing = Sizing()
+    texts: DataFrame,
+    order: int = ORDER,
+    min_uses: int = MIN_USES,
+    sizing: Sizing = Sizing(),
+    crossed: bool = False,
 ) -> Model:
     """Count all grams of up to ``order`` tokens in ``labelled_texts``, and estimate the models.
 
     Words are split at ASCII white space, with A to Z in lower case. A gram with fewer than
     ``min_uses`` uses gets no entry of its own, and its whole count goes to its context's backoff.
+
+    With ``crossed``, a language's texts form two halves with a model each, and are scored by that
+    of the other half. Copies lie in one half, so a text is predicted neither by itself nor by them.
     """
     if order < 1:
         raise ValueError("the order must be 1 or more")
@@ -304,14 +312,14 @@ def fit(
         raise ValueError(f"the texts are labelled with more than {MAX_LANGUAGES} languages")
     languages, total_bytes = sorted(sizes), sum(sizes.values())
     route = Route(total_bytes // (BYTES_PER_WORD * sizing.shard_tokens) + 1, sizing.fan_out)
-    texts, tables = _numbered(texts, languages), []
+    texts, tables = _with_choices(texts, languages, (False, crossed)), []
     codebook = codebook_of(texts)
     with ScratchSpace() as scratch:
         levels = count_grams(
-            texts, len(languages), order, min_uses, route, codebook, sizing.waves, scratch
+            texts, 2 * len(languages), order, min_uses, route, codebook, sizing.waves, scratch
         )
         discounts = [discounts_of(level.spectrum) for level in levels]
-        tokens = as_rows(levels[0].kept, "language", *Counts._fields).agg(F.sum("uses")).first()[0]
+        tokens = as_rows(levels[0].kept, "model", *Counts._fields).agg(F.sum("uses")).first()[0]
         common_uses = (tokens or 0) // sizing.common_grams + 1
         for length, level in enumerate(levels):
             estimator = _Estimator(length, discounts, common_uses, route, codebook)
@@ -320,4 +328,4 @@ def fit(
     stored = reduce(DataFrame.union, (table.rows for table in tables))
     entries = as_rows(stored.where(F.col("sender") == _COMMON), "hash", "gain", "cost").toArrow()
     common = PerWorker(texts.sparkSession, _CommonGrams, *(field.to_numpy() for field in entries))
-    return Model(order, languages, tables, common, route, sizing.waves)
+    return Model(order, languages, crossed, tables, common, route, sizing.waves)

@@ -1,8 +1,9 @@
 """Reject documents that are too short, repeat themselves, or read unlike their language.
 
-The last is judged by perplexity under a Kneser-Ney model of the corpus itself. Noise and text under
-the wrong label score far above the usual perplexity of their language, and templates and keyword
-lists far below it, so each language has a band with an upper and a lower limit.
+The last is judged by perplexity under Kneser-Ney models of the corpus itself, each half of which
+scores the other. Noise and text under the wrong label score far above the usual perplexity of their
+language, and templates and keyword lists far below it, so each language has a band with an upper
+and a lower limit.
 """
 
 from collections.abc import Iterator, Mapping
@@ -147,7 +148,7 @@ def judge_quality(
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     with ScratchSpace() as scratch:
-        model = kneser_ney.fit(texts, order, sizing=sizing)
+        model = kneser_ney.fit(texts, order, sizing=sizing, crossed=True)
         scores = scratch.adopt(model.score(texts))
         model.discard()
         measured = (

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from beatledger.llm import kneser_ney
+from beatledger.llm.gram_counts import Windows
 from beatledger.llm.kneser_ney import Sizing, discounts_of, fit, labelled_texts
 from beatledger.llm.parcels import unpack
 from beatledger.workspace import shared_folder
@@ -69,6 +71,22 @@ def test_seen_and_unseen_texts_score_as_in_the_plain_model(spark, order, min_use
     assert_scores(found, plain_scores(CORPUS, CORPUS + unseen, order, min_uses))
 
 
+def test_crossed_halves_score_each_other_and_near_copies_mostly_share_one(spark):
+    def halves(texts):
+        block = pa.record_batch({"text": texts, "choices": [[0, 1]] * len(texts)})
+        return Windows(block, order=2).models
+
+    texts = [prose(n, n) for n in range(200)]
+    sides = halves(texts)
+    assert 0.4 < sides.mean() < 0.6
+    assert (halves([f"{text} mo" for text in texts[::-1]])[::-1] == sides).mean() > 0.9
+
+    corpus = [(str(side), text) for side, text in zip(sides, texts)]
+    expected = plain_scores(corpus, [(str(1 - int(side)), text) for side, text in corpus], 2, 2)
+    labelled = texts_of(spark, [("aa", text) for text in texts])
+    assert_scores(table(fit(labelled, crossed=True).score(labelled).rows), expected)
+
+
 def test_the_model_is_sorted_arrays_of_all_repeated_grams_and_leaves_nothing_behind(spark):
     before = set(Path(shared_folder(spark)).iterdir())
     model = fit(texts_of(spark, CORPUS[:20]), sizing=SHARDED)

@@ -52,13 +52,15 @@ def test_measures_match_a_plain_count(spark, sample_data):
 def test_each_language_rejects_what_lies_outside_its_own_band(spark):
     draw = random.Random(0)
     noise = " ".join("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(150))
-    template = " ".join(f"clause{n}" for n in range(150))
+    clauses = [" ".join(f"clause{n}.{word}" for word in range(5)) for n in range(40)]
+    forms = [" ".join(draw.sample(clauses, 15)) for _ in range(30)]
     cases = [
         *(("strict", chained(n, 150, 6), None) for n in range(120)),
         *(("loose", chained(n, 150, 100), None) for n in range(120)),
         ("strict", chained(0, 150, 100), "high_perplexity"),
         ("loose", noise, "high_perplexity"),
-        *(("loose", f"{template} w{n}", "low_perplexity") for n in range(12)),
+        *(("loose", chained(1, 150, 100), None) for _ in range(3)),
+        *(("loose", form, "low_perplexity") for form in forms),
     ]
     judged = judge_quality(labelled(spark, [case[:2] for case in cases]))
     found = table(judged, "doc_id", "reason", "kept", "base_failed")
