@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from beatledger.llm.arrays import offsets_of
 from beatledger.llm.corpus import identified, texts_of
 from beatledger.llm.prefix_tree import OrderedSet, join_sets
-from beatledger.llm.scratch import ScratchTable
+from beatledger.llm.scratch import ScratchSpace, ScratchTable
 from beatledger.llm.shingle_sets import ordered_sets
 from beatledger.operators.components import smallest_connected
 from beatledger.operators.relational import salted_join
@@ -202,16 +202,18 @@ def similar_groups(
     if not 0 < ratio <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = identified(texts_of(docs))
-    sets = ordered_sets(texts, words_per_shingle, ratio, bucket_shingles)
-    sets = ScratchTable(sets, "shingle-sets").rows
-    postings = ScratchTable(_postings(sets, ratio), "prefixes").rows
-
-    # With a single probe, small tiles cost no extra copies of the stored sets.
-    edges = _links(_around_centres(postings), sets, ratio, max(1, tile_tokens // 16))
-    roots = smallest_connected(edges)
-    postings = ScratchTable(_labelled(postings.drop("centre"), roots), "labelled-prefixes").rows
-    edges = _links(_between_components(postings), sets, ratio, tile_tokens)
-    if not edges.isEmpty():
-        roots = smallest_connected(roots.union(edges))
-    sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
-    return _labelled(sizes, roots).withColumnRenamed("label", "component_id")
+    with ScratchSpace() as scratch:
+        sets = ordered_sets(texts, words_per_shingle, ratio, bucket_shingles)
+        sets = scratch.keep(sets, "shingle-sets")
+        postings = scratch.keep(_postings(sets, ratio), "prefixes")
+
+        # With a single probe, small tiles cost no extra copies of the stored sets.
+        edges = _links(_around_centres(postings), sets, ratio, max(1, tile_tokens // 16))
+        roots = smallest_connected(edges)
+        postings = scratch.keep(_labelled(postings.drop("centre"), roots), "labelled-prefixes")
+        edges = _links(_between_components(postings), sets, ratio, tile_tokens)
+        if not edges.isEmpty():
+            roots = smallest_connected(roots.union(edges))
+        sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
+        groups = _labelled(sizes, roots).withColumnRenamed("label", "component_id")
+        return ScratchTable(groups, "similar-groups").rows

@@ -51,6 +51,21 @@ def test_a_plan_holds_exactly_the_demand_within_the_capacity(counts):
     assert placed.tolist() == demand.tolist()
 
 
+@settings(deadline=None, derandomize=True, max_examples=60)
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=9))
+def test_a_small_plan_is_at_most_one_sequence_from_the_exhaustive_optimum(lengths):
+    fillings = {()}
+    for length in lengths:
+        fillings = {
+            tuple(sorted([*filled[:place], used + length, *filled[place + 1 :]]))
+            for filled in fillings
+            for place, used in enumerate([*filled, 0])
+            if used + length <= 12
+        }
+    fewest = min(map(len, fillings))
+    assert fewest <= sequences_of(plan_sequences(np.bincount(lengths, minlength=13))) <= fewest + 1
+
+
 def test_the_program_finds_what_greedy_packing_misses():
     # Longest first takes 11 sequences for every 9 that 51+26+23 and 27+27+23+23 need.
     demand = np.bincount([51] * 6 + [27] * 6 + [26] * 6 + [23] * 12, minlength=101) * 1000
