@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.llm.arrays import Directory, blocks, factorize, runs, sums, sums_by
+from beatledger.llm.arrays import Directory, blocks, bucket_of, factorize, runs, sums, sums_by
 from beatledger.llm.corpus import PerWorker, identified
 from beatledger.llm.gram_counts import (
     Counts,
@@ -197,9 +197,8 @@ def _send_grams(
             rare = due[~is_common]
             lookups.append([homes[rare], doc_ids[windows.rows[rare]], hashes[rare] & _IN_SHARD])
         yield from route.pack(*np.hstack(lookups), sender=_LOOKUP).to_batches()
-        passing = min(wave.start + doc_ids[0] % len(wave), route.shards - 1)
-        sent = route.pack(np.full(len(block), passing), doc_ids, tokens, weights, sender=_SUMS)
-        yield from sent.to_batches()
+        passing = np.minimum(wave.start + bucket_of(doc_ids >> 8, len(wave)), route.shards - 1)
+        yield from route.pack(passing, doc_ids, tokens, weights, sender=_SUMS).to_batches()
 
 
 def _look_up(parcels: pa.Table, documents: Route) -> pa.Table:

@@ -78,7 +78,8 @@ class Route:
         """Parcels of the first leg as parcels for single shards, in no particular order."""
         tasks = task_count(parcels.sparkSession, self.shards)
         for width, next_width in pairwise(self._widths):
-            lane = F.pmod(F.xxhash64("content"), max(1, tasks * width // self.shards))
+            # A task that is run again may pack its records otherwise, but sends them the same way.
+            lane = F.spark_partition_id() % max(1, tasks * width // self.shards)
             pooled = parcels.repartition(tasks, "address", lane)
             repack = partial(_relay, width=width, next_width=next_width)
             parcels = pooled.sortWithinPartitions("address", "sender").mapInArrow(repack, PARCELS)
