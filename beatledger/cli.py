@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     command("status", _status)
 
-    for each in (analyse, refresh, refresh_all, stream):
+    for each in (analyse, refresh, refresh_all, folders, update, stream):
         each.add_argument(
             "--months", nargs="+", default=REPORTING_MONTHS, help="all English names or all yyyy-MM"
         )
@@ -223,10 +223,6 @@ def _parser() -> argparse.ArgumentParser:
             help="the version of a master file to read in place of the first by name",
         )
     enrich.set_defaults(master=[])
-    for each in (folders, update):
-        each.add_argument(
-            "--months", nargs="+", choices=MONTHS, default=REPORTING_MONTHS, metavar="MONTH"
-        )
     for each in (refresh, enrich):
         each.add_argument("--from-files", action="store_true", help="the source holds raw exports")
     for each in (analyse, refresh, refresh_all, enrich):

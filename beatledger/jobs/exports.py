@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from beatledger.errors import MissingColumnError, MissingInputError, OutputExistsError
 from beatledger.filesystem import Folder
-from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS, name_of, reporting_months
+from beatledger.functions.calendar import (
+    MONTHS,
+    REPORTING_MONTHS,
+    have_years,
+    name_of,
+    reporting_months,
+)
 from beatledger.functions.measures import total
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.jobs import loading
@@ -300,15 +306,15 @@ def rejected_folders(files: DataFrame, blocks: DataFrame) -> DataFrame:
 def folder_figures(blocks: DataFrame, months: Sequence[str] = REPORTING_MONTHS) -> DataFrame:
     """The headline figures of each folder among the blocks."""
     order_lines = loading.load_order_lines(drops.raw_table(blocks, layouts.ORDERS, _BY), _BY)
-    lines = order_lines.where(F.col("period_name").isin(*months))
+    field_days = drops.raw_table(blocks, layouts.FIELD_DAYS, _BY)
+    is_listed = F.col("period_name").isin(*reporting_months(months))
+    lines = loading.with_periods(order_lines, months).where(is_listed)
     kpis = headline_kpis(
         visit_rollup(lines, ["outlet_id"], _BY),
         loading.load_roster(drops.raw_table(blocks, layouts.STAFF, _BY), _BY),
         loading.load_outlets(drops.raw_table(blocks, layouts.OUTLET_MASTER, _BY), _BY),
         loading.load_beats(drops.raw_table(blocks, layouts.ROUTE_MASTER, _BY), _BY),
-        loading.load_productivity(drops.raw_table(blocks, layouts.FIELD_DAYS, _BY), _BY).where(
-            F.col("period_name").isin(*months)
-        ),
+        loading.load_productivity(field_days, _BY, have_years(months)).where(is_listed),
         _BY,
     )
     coverage = loading.load_beat_coverage(drops.raw_table(blocks, layouts.ROUTE_SALES, _BY), _BY)

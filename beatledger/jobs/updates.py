@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.errors import ChangedSettingError
-from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS
+from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS, reporting_months
 from beatledger.functions.ordering import ROW_ORDER, from_first_row
 from beatledger.jobs.activity import conversion
-from beatledger.jobs.loading import load_order_lines
+from beatledger.jobs.loading import load_order_lines, with_periods
 from beatledger.operators.key_ranges import KeyRanges
 from beatledger.operators.relational import as_doubles, lookup
 from beatledger.parallel import concurrently
@@ -122,8 +122,8 @@ def run_merge_order_exports(
 
 def visit_parts(order_lines: DataFrame, by: str, months: Sequence[str]) -> DataFrame:
     """The lines and columns that go into stored visits whose figures are kept per ``by``."""
-    lines = order_lines.where(F.col("period_name").isin(*months)).where(
-        F.col("visit_id").isNotNull()
+    lines = with_periods(order_lines, reporting_months(months)).where(
+        F.col("period_name").isin(*months) & F.col("visit_id").isNotNull()
     )
     return lines.select("visit_id", *ROW_ORDER, "period_name", by, "net")
 

@@ -18,8 +18,9 @@ from beatledger.sources.xlsx import BLOCK_ROWS
 from beatledger.workspace import staged
 
 # The size of a range, in characters where a file is at hand, and in lines where Spark reads it.
-RANGE_CHARS = 1 << 18
-RANGE_LINES = 2048
+# Small, because Spark reads a stored table of ranges several thousand at a time.
+RANGE_CHARS = 1 << 14
+RANGE_LINES = 128
 
 # The column that orders the ranges of a file that comes in several rows, and is null otherwise.
 PIECE = "piece"

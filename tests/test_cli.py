@@ -73,6 +73,8 @@ def test_refresh_folders(spark, run, tmp_path):
     areas = write_files(tmp_path / "areas", drop_folder("a", orders=ORDERS) | drop_folder("b"))
     figures = spark.read.json(str(run("refresh-folders", areas, tmp_path / "out")))
     assert table(figures, "tc") == [(0,), (4,)]
+    figures = run("refresh-folders", areas, tmp_path / "out", "--months", "2024-05", "2025-05")
+    assert table(spark.read.json(str(figures)), "tc") == [(0,), (4,)]
 
 
 def test_refresh_all(run, tmp_path):

@@ -65,6 +65,13 @@ def test_visits_and_figures_equal_a_full_roll_up_through_merges(spark, tmp_path,
     assert merged.to_pylist() == sorted(set(merged.to_pylist()))
 
 
+def test_months_with_years_keep_their_aprils_apart(spark, tmp_path):
+    store, years = Store(spark, tmp_path), (2023, 2024, 2025)
+    rows = [dict(line(year, year, "April", "W", 1), order_date=f"{year}-04-02") for year in years]
+    post(store, rows, ["2024-04", "2025-04"])
+    assert table(store.read(FIGURES), "period_name", "tc") == [("2024-04", 1), ("2025-04", 1)]
+
+
 def test_a_ledger_cannot_be_continued_for_other_months(spark, tmp_path):
     store = Store(spark, tmp_path)
     post(store, [], ["April"])

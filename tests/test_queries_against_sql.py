@@ -65,5 +65,10 @@ def test_query_matches_its_sql(outcomes, name, source):
 @pytest.mark.parametrize("source", ["empty"])
 def test_query_without_sql_accepts_empty_tables(outcomes, name, source):
     (_, rows), _ = outcomes[name, source].result()
-    always_listed = {"junk_cells": 20, "refresh_report": 24, "report_json_document": 41}
+    always_listed = {
+        "analyse_landed_months": 4,
+        "junk_cells": 20,
+        "refresh_report": 24,
+        "report_json_document": 41,
+    }
     assert len(rows) == always_listed.get(name, 0)

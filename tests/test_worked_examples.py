@@ -345,3 +345,47 @@ def test_a_december_order_booked_in_january_falls_in_the_next_year(answer):
         ("Unknown", "2025-04", None, 1, 1, 2),
         ("Unknown", "Unknown", None, 1, 1, 3),
     ]
+
+
+SHOPS = rows(
+    "outlet_id zone_name channel",
+    (1, "West", "GT"),
+    (1, "East", "MT"),
+    (2, "West", None),
+    (3, "East", "MT"),
+    (4, "North", "GT"),
+    (None, "East", "GT"),
+)
+CALLS = visits(
+    "outlet_id zone_name product category qty net",
+    (1, "West", "P", "Tea", 2, 10),
+    (1, "West", "Q", "Tea", 1, 5),
+    (2, "West", "P", None, 1, 0),
+    (3, "East", None, None, 0, 4),
+    (9, "North", "P", "Tea", 3, -6),
+    (None, "West", "P", "Tea", 1, 1),
+)
+
+
+def test_channels_come_from_the_first_master_row_and_strangers_are_unmapped(answer):
+    assert answer(products.run_channel_category_sales, outlets=SHOPS, order_lines=CALLS) == [
+        ("", "Uncategorised", 0, 1, 1, 1),
+        ("GT", "Tea", 15, 3, 2, 1),
+        ("Unmapped", "Tea", -5, 4, 2, 1),
+    ]
+
+
+def test_a_zone_sells_by_all_its_lines_but_shows_only_product_sales(answer):
+    assert answer(products.run_zone_totals, outlets=SHOPS, order_lines=CALLS) == [
+        ("East", 1, 0, 0),
+        ("West", 2, 16, 2),
+    ]
+
+
+def test_an_outlet_has_ordered_only_after_a_visit_worth_more_than_nothing(answer):
+    assert answer(outlets.run_outlet_activity, outlets=SHOPS, order_lines=CALLS) == [
+        (1, "West", "Untagged", True, True),
+        (2, "West", "Untagged", True, False),
+        (3, "East", "Untagged", True, True),
+        (4, "North", "Untagged", False, False),
+    ]
