@@ -131,6 +131,7 @@ def judge_quality(
     min_words: int = MIN_WORDS,
     max_repeat_percent: int = MAX_REPEAT_PERCENT,
     order: int = kneser_ney.ORDER,
+    min_uses: int = kneser_ney.MIN_USES,
     sizing: kneser_ney.Sizing = kneser_ney.Sizing(),
 ) -> DataFrame:
     """Each document's ``MEASURES``, ``base_failed``, ``kept``, and the figures behind the verdict.
@@ -148,9 +149,10 @@ def judge_quality(
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     with ScratchSpace() as scratch:
-        model = kneser_ney.fit(texts, order, sizing=sizing, crossed=True)
+        model = kneser_ney.fit(texts, order, min_uses, sizing, crossed=True)
         scores = scratch.adopt(model.score(texts))
         model.discard()
+        # Both sides grow with the corpus, however small their compressed files may look to Spark.
         measured = (
             measure_texts(texts)
             .withColumn("base_failed", too_short | repetitive)
