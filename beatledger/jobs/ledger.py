@@ -8,12 +8,16 @@ in. Amounts are decimals, so the figures equal a full roll-up however often this
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.measures import pct
+from beatledger.functions.calendar import REPORTING_MONTHS
+from beatledger.functions.measures import pct, total
+from beatledger.functions.ordering import from_first_row
+from beatledger.jobs.loading import read_lines
 from beatledger.jobs.updates import FIGURES, VISITS, fold_visits, require_settings
 from beatledger.operators.key_ranges import KeyRanges
+from beatledger.operators.relational import as_doubles
 from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change, Store
 from beatledger.workspace import staged
@@ -96,3 +100,41 @@ def figures_as_of(store: Store, posting: int) -> DataFrame:
     """Visits, productive visits and sales per month and zone as they stood after a posting."""
     movements = store.read(MOVEMENTS).where(F.col("posting") <= posting)
     return _summed(movements).where(F.col("tc") > 0)
+
+
+def pull_movements(lines: DataFrame) -> DataFrame:
+    """How each export file moved the figures of each month and zone, taking the files in order.
+
+    These are the movements of posting the files one by one, worked out in a single pass. ``tc``,
+    ``pc`` and ``net`` add up to the present figures. ``amended`` counts the visits that an earlier
+    file had brought, and ``amended_net`` is their part of ``net``: sales that were restated after
+    they had been reported. ``pc`` falls where a later line cancels an order.
+    """
+    pulled = (
+        lines.where(F.col("visit_id").isNotNull())
+        .groupBy("visit_id", "src_file")
+        .agg(*from_first_row(*_CELL), F.sum("net").alias("net"))
+    )
+    so_far = Window.partitionBy("visit_id").orderBy("src_file")
+    worth = F.sum("net").over(so_far)
+    steps = pulled.select(
+        "src_file",
+        *(F.first(column).over(so_far).alias(column) for column in _CELL),
+        (F.row_number().over(so_far) > 1).alias("known"),
+        ((worth > 0).cast("int") - (worth > F.col("net")).cast("int")).alias("pc"),
+        "net",
+    )
+    return steps.groupBy("src_file", *_CELL).agg(
+        F.count_if(~F.col("known")).alias("tc"),
+        F.sum("pc").alias("pc"),
+        F.sum("net").alias("net"),
+        F.count_if("known").alias("amended"),
+        total("net", where=F.col("known")).alias("amended_net"),
+    )
+
+
+def run_pull_movements(
+    spark: SparkSession, source: str, months: Sequence[str] = REPORTING_MONTHS
+) -> DataFrame:
+    """What each order export added to a month and zone, and how much of it restated old visits."""
+    return as_doubles(pull_movements(read_lines(spark, source, months)))

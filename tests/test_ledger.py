@@ -65,6 +65,24 @@ def test_visits_and_figures_equal_a_full_roll_up_through_merges(spark, tmp_path,
     assert merged.to_pylist() == sorted(set(merged.to_pylist()))
 
 
+def test_pull_movements_are_those_of_posting_each_file_in_turn(spark, tmp_path):
+    pulls = {
+        "a": [line(1, 2, "April", "W", 10), line(2, 3, "April", "W", 0)],
+        "b": [line(1, 2, "May", "E", -10), line(3, 3, "May", "E", 4)],
+    }
+    store, rows = Store(spark, tmp_path), []
+    for name, lines in pulls.items():
+        rows += [dict(row, src_file=name) for row in lines]
+        post(store, rows[-len(lines) :])
+    moved = table(ledger.pull_movements(tables_of(spark, order_lines=rows).lines))
+    assert moved == [
+        ("a", "April", "W", 2, 1, 10, 0, 0),
+        ("b", "April", "W", 0, -1, -10, 1, -10),
+        ("b", "May", "E", 1, 1, 4, 0, 0),
+    ]
+    assert table(store.read(ledger.MOVEMENTS).drop("posting")) == sorted(row[1:6] for row in moved)
+
+
 def test_months_with_years_keep_their_aprils_apart(spark, tmp_path):
     store, years = Store(spark, tmp_path), (2023, 2024, 2025)
     rows = [dict(line(year, year, "April", "W", 1), order_date=f"{year}-04-02") for year in years]

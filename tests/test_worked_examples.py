@@ -347,7 +347,7 @@ def test_a_december_order_booked_in_january_falls_in_the_next_year(answer):
     ]
 
 
-SHOPS = rows(
+BASE = rows(
     "outlet_id zone_name channel",
     (1, "West", "GT"),
     (1, "East", "MT"),
@@ -356,7 +356,7 @@ SHOPS = rows(
     (4, "North", "GT"),
     (None, "East", "GT"),
 )
-CALLS = visits(
+BOOKED = visits(
     "outlet_id zone_name product category qty net",
     (1, "West", "P", "Tea", 2, 10),
     (1, "West", "Q", "Tea", 1, 5),
@@ -368,7 +368,7 @@ CALLS = visits(
 
 
 def test_channels_come_from_the_first_master_row_and_strangers_are_unmapped(answer):
-    assert answer(products.run_channel_category_sales, outlets=SHOPS, order_lines=CALLS) == [
+    assert answer(products.run_channel_category_sales, outlets=BASE, order_lines=BOOKED) == [
         ("", "Uncategorised", 0, 1, 1, 1),
         ("GT", "Tea", 15, 3, 2, 1),
         ("Unmapped", "Tea", -5, 4, 2, 1),
@@ -376,14 +376,14 @@ def test_channels_come_from_the_first_master_row_and_strangers_are_unmapped(answ
 
 
 def test_a_zone_sells_by_all_its_lines_but_shows_only_product_sales(answer):
-    assert answer(products.run_zone_totals, outlets=SHOPS, order_lines=CALLS) == [
+    assert answer(products.run_zone_totals, outlets=BASE, order_lines=BOOKED) == [
         ("East", 1, 0, 0),
         ("West", 2, 16, 2),
     ]
 
 
 def test_an_outlet_has_ordered_only_after_a_visit_worth_more_than_nothing(answer):
-    assert answer(outlets.run_outlet_activity, outlets=SHOPS, order_lines=CALLS) == [
+    assert answer(outlets.run_outlet_activity, outlets=BASE, order_lines=BOOKED) == [
         (1, "West", "Untagged", True, True),
         (2, "West", "Untagged", True, False),
         (3, "East", "Untagged", True, True),
