@@ -47,6 +47,8 @@ MAX_LANGUAGES = 10_000
 
 # The discounts of a language whose counts are too few or too uneven to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Among 10**12 grams a few share a hash, and may then seem to outnumber their context.
+_LEAST_BACKOFF = 1e-15
 # Logarithms to base 10 are integers in this unit, so the order of adding changes nothing.
 _UNIT = 2**-24
 # The bits of a hash that its shard stores. Which shard that is stands for the others.
@@ -131,7 +133,7 @@ class _Estimator:
             return np.ones(len(languages))
         _, once, twice, more = self.discounts[self.length + 1][languages].T
         discounted = counts.kept - once * counts.once - twice * counts.twice - more * counts.more
-        return 1 - discounted / counts.total
+        return np.maximum(1 - discounted / counts.total, _LEAST_BACKOFF)
 
     def estimate(self, parcels: pa.Table) -> pa.Table:
         grams, figures = self.codebook.get().unpack(sent_by(parcels, _COUNTS), self.length)
@@ -142,7 +144,7 @@ class _Estimator:
             (_, backoff_cost, total), (shorter_cost, _, _) = np.hsplit(answers, 2)
             backed_off = 10 ** (-_UNIT * (backoff_cost + shorter_cost))
             discount = self.discounts[self.length][grams[0], np.minimum(counts.adjusted, 3)]
-            chance = (counts.adjusted - discount) / total + backed_off
+            chance = (counts.adjusted - discount) / np.maximum(total, 1) + backed_off
         else:
             backed_off, chance = 1, 1 / (counts.adjusted + 1)
         shard, backoff_cost = parcels["address"][0].as_py(), self._backoffs(grams[0], counts)

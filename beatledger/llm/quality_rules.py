@@ -2,8 +2,7 @@
 
 The last is judged by perplexity under Kneser-Ney models of the corpus itself, each half of which
 scores the other. Noise and text under the wrong label score far above the usual perplexity of their
-language, and templates and keyword lists far below it, so each language has a band with an upper
-and a lower limit.
+language, and templates far below it, so each language has a band with an upper and a lower limit.
 """
 
 from collections.abc import Iterator, Mapping
