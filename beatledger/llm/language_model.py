@@ -35,16 +35,9 @@ from beatledger.llm.arrays import (
     sums_by,
 )
 from beatledger.llm.corpus import PerWorker, identified, text_bytes
-from beatledger.llm.parcels import (
-    PARCELS,
-    delivered,
-    document_bucket,
-    pack,
-    senders,
-    sent_by,
-    unpack,
-)
+from beatledger.llm.parcels import PARCEL_COLUMNS, PARCELS, document_bucket, pack, sent_by, unpack
 from beatledger.llm.restaurants import PitmanYor
+from beatledger.llm.routing import Route
 from beatledger.llm.scratch import ScratchTable
 from beatledger.llm.words import BYTES_PER_WORD, fingerprint_words
 
@@ -57,9 +50,10 @@ _CROWDED_CELLS = 1 << 16
 # The fingerprint of the end of a text, which is also the context of its first word.
 _END = 0
 _RARE = 1 << 60
-# Senders that are no shard: a cell's pairs, contexts and last seatings, tokens to be scored, and a
-# shard's share of the parent's last seating.
-_PAIRS, _CONTEXTS, _SEATINGS, _TOKENS, _PARENT = -1, -2, -3, -4, -5
+# Parcels that stay whole: a cell's pairs, contexts and last seatings, and a shard's share of the
+# parent's. Those that are dealt out: the cells' reports, the answers, and tokens to be scored.
+_PAIRS, _CONTEXTS, _SEATINGS, _PARENT = -1, -2, -3, -4
+_REPORT, _ANSWER, _TOKENS = range(3)
 # Logarithms are summed as integers in these units, so the order of adding changes nothing.
 _BASE_UNIT, _SCORE_UNIT = 2**-32, 2**-20
 _SUMS = ("n_tokens", "n_known", "base_cost", "cost")
@@ -110,8 +104,8 @@ class _Codes:
 
 
 class _Layout(NamedTuple):
-    cells: int
-    shards: int
+    cells: Route
+    shards: Route
     codes: PerWorker
 
 
@@ -132,22 +126,19 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Cell:
     """A cell's pairs with their seatings, and what the shards last said about their words."""
 
-    def __init__(self, parcels: pa.Table, shards: int):
+    def __init__(self, parcels: pa.Table):
         dishes, self.context, self.customers = unpack(sent_by(parcels, _PAIRS))
         (self.context_codes,) = unpack(sent_by(parcels, _CONTEXTS))
         bounds = runs(dishes)
         self.dish_codes, self.dish = dishes[bounds[:-1]], owners(np.diff(bounds))
         self._keys = np.concatenate([2 * self.dish_codes, 2 * self.context_codes + 1])
-        self._shard = bucket_of(self._keys, shards)
         # A lone customer has a table of their own in every seating.
         self._movable = np.flatnonzero(self.customers > 1)
         self.tables = np.minimum(self.customers, 1)[None]
 
-        answers = parcels.filter(parcels["sender"].to_numpy() >= 0).sort_by("sender")
-        if len(answers):
-            asked_as = np.empty_like(self._shard)
-            asked_as[stable_order(self._shard)] = np.arange(len(asked_as))
-            pooled = unpack(answers).take(asked_as, axis=1)
+        if len(answers := sent_by(parcels, _ANSWER)):
+            answers = unpack(answers)
+            pooled = answers[1:].take(stable_order(answers[0]), axis=1)
             samples, words = len(pooled) // 2, len(self.dish_codes)
             self.word_counts, self._context_customers = np.split(pooled[-1], [words])
             self._parent_tables = pooled[:samples, :words]
@@ -175,7 +166,7 @@ class _Cell:
         self.tables = self.tables[-1:].repeat(sampler.samples, axis=0)
         self.tables[:, self._movable] = chain[-sampler.samples :]
 
-    def report(self, cell: int) -> pa.Table:
+    def report(self, cell: int, shards: Route) -> pa.Table:
         """Each word's tables and customers here, for its shard; and the seatings, for this cell."""
         counts = [
             np.concatenate(
@@ -187,7 +178,10 @@ class _Cell:
             for values in (*self.tables, self.customers)
         ]
         seatings = pack(cell, *self.tables[:, self._movable], sender=_SEATINGS)
-        return pa.concat_tables([pack(self._shard, self._keys, *counts, sender=cell), seatings])
+        reply_to = np.full(len(self._keys), cell), np.arange(len(self._keys))
+        fields = self._keys, *reply_to, *counts
+        reports = shards.pack(shards.home(self._keys), *fields, sender=_REPORT)
+        return pa.concat_tables([reports, seatings])
 
     def probabilities(self, process: PitmanYor, totals: _Totals) -> np.ndarray:
         """For each pair, the mean over the seatings of its word's chance after its context."""
@@ -220,7 +214,7 @@ def _lay_out(texts: DataFrame, cell_tokens: int) -> _Layout:
     # A restaurant's share of a cell is an eighth at most, so that the cells come out even.
     spans = 8 * _LAYOUT_SAMPLE * frequent["uses"].to_numpy() // cell_tokens + 1
     codes = PerWorker(texts.sparkSession, _Codes, frequent["word"].to_numpy(), spans, cells)
-    return _Layout(cells, -(-cells // 3), codes)
+    return _Layout(Route(cells), Route(-(-cells // 3)), codes)
 
 
 def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
@@ -242,7 +236,8 @@ def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
             contexts = np.concatenate([distinct >> 32, contexts[rare]])
             dishes = np.concatenate([(distinct & 0xFFFFFFFF) >> 1, dishes[rare]])
             tallies = np.concatenate([2 * np.diff(bounds) + (distinct & 1), 2 + trains[rare]])
-            yield from pack(codes.cell_of(contexts, dishes), tallies, contexts, dishes).to_batches()
+            cells = codes.cell_of(contexts, dishes)
+            yield from layout.cells.pack(cells, tallies, contexts, dishes).to_batches()
 
     def add_up(parcels: pa.Table) -> pa.Table:
         tallies, contexts, dishes = unpack(parcels)
@@ -259,8 +254,8 @@ def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
             rows = rows.append_column(name, pa.array([counts.sum(), 0]))
         return rows
 
-    dealt = delivered(texts.mapInArrow(count, PARCELS), layout.cells)
-    return dealt.applyInArrow(add_up, f"{PARCELS}, load BIGINT, once BIGINT, twice BIGINT")
+    schema = f"{PARCELS}, load BIGINT, once BIGINT, twice BIGINT"
+    return layout.cells.deliver(texts.mapInArrow(count, PARCELS), add_up, schema)
 
 
 def _reseat_parent(
@@ -286,17 +281,21 @@ def _without_totals(parcels: pa.Table) -> pa.Table:
 
 
 def _pool(
-    parcels: pa.Table, process: PitmanYor, before: _Totals | None, random: np.random.Generator
+    parcels: pa.Table,
+    cells: Route,
+    process: PitmanYor,
+    before: _Totals | None,
+    random: np.random.Generator,
 ) -> pa.Table:
     """Add up a shard's words over all cells, reseat them in the parent, and answer each cell.
 
     The cells' seatings only pass through. The first answer also carries the shard's totals.
     """
     passing = _without_totals(sent_by(parcels, _SEATINGS))
-    reports = parcels.filter(parcels["sender"].to_numpy() >= 0)
+    reports = sent_by(parcels, _REPORT)
     if not len(reports):
         return passing
-    keys, *counts = unpack(reports)
+    keys, askers, asked_as, *counts = unpack(reports)
     keys, places = factorize(keys)
     pooled = np.array([sums_by(places, values, len(keys)) for values in counts])
     customers, uses = pooled[:-1] * (keys % 2 == 0), pooled[-1] * (keys % 2 == 0)
@@ -305,7 +304,8 @@ def _pool(
         (last,) = unpack(sent_by(parcels, _PARENT))
         tables = _reseat_parent(customers, last, process, before, random)
     shard = parcels["address"][0].as_py()
-    answers = pack(senders(reports), *(row[places] for row in (*tables, *pooled)), sender=shard)
+    figures = (row[places] for row in (*tables, *pooled))
+    answers = cells.pack(askers, asked_as, *figures, sender=_ANSWER)
     totals = [uses.sum(), np.count_nonzero(uses), *customers.sum(axis=1), *tables.sum(axis=1)]
     totals = pa.array([totals, *[None] * (len(answers) - 1)], pa.list_(pa.int64()))
     own = _without_totals(pack(shard, tables[-1], sender=_PARENT))
@@ -318,11 +318,13 @@ class _Fit(NamedTuple):
     answers: ScratchTable
     totals: _Totals
 
-    def with_pairs(self, pairs: DataFrame) -> DataFrame:
-        return pairs.union(self.answers.rows.drop("totals").where(F.col("sender") != _PARENT))
+    @property
+    def for_cells(self) -> DataFrame:
+        return self.answers.rows.drop("totals").where(F.col("sender") != _PARENT)
 
-    def with_reports(self, reports: DataFrame) -> DataFrame:
-        return reports.union(self.answers.rows.drop("totals").where(F.col("sender") == _PARENT))
+    @property
+    def for_shards(self) -> DataFrame:
+        return self.answers.rows.drop("totals").where(F.col("sender") == _PARENT)
 
 
 def _run_round(
@@ -341,20 +343,21 @@ def _run_round(
     before = fit and fit.totals
 
     def sweep(parcels: pa.Table) -> pa.Table:
-        address, cell = parcels["address"][0].as_py(), _Cell(parcels, layout.shards)
+        address, cell = parcels["address"][0].as_py(), _Cell(parcels)
         if before is not None:
             random = np.random.default_rng([sampler.seed, turn, 0, address])
             cell.sweep(process.get(), before, sampler, random)
-        return cell.report(address)
+        return cell.report(address, layout.shards)
 
     def pool(parcels: pa.Table) -> pa.Table:
         random = np.random.default_rng([sampler.seed, turn, 1, parcels["address"][0].as_py()])
-        return _pool(parcels, process.get(), before, random)
+        return _pool(parcels, layout.cells, process.get(), before, random)
 
-    cells = delivered(fit.with_pairs(pairs) if fit else pairs, layout.cells)
-    reports = cells.applyInArrow(sweep, PARCELS)
-    reports = delivered(fit.with_reports(reports) if fit else reports, layout.shards)
-    answers = ScratchTable(reports.applyInArrow(pool, f"{PARCELS}, totals ARRAY<BIGINT>"), "tables")
+    answered = fit.for_cells if fit else pairs.limit(0)
+    reports = layout.cells.deliver(answered, sweep, resident=pairs)
+    schema = f"{PARCELS}, totals ARRAY<BIGINT>"
+    pooled = layout.shards.deliver(reports, pool, schema, resident=fit and fit.for_shards)
+    answers = ScratchTable(pooled, "tables")
     if fit:
         fit.answers.discard()
     parts = answers.rows.select(F.posexplode("totals")).groupBy("pos").sum("col").collect()
@@ -369,7 +372,7 @@ def _score_cell(
     tokens = sent_by(parcels, _TOKENS)
     if not len(tokens):
         return tokens
-    cell, (doc_ids, contexts, dishes) = _Cell(parcels, layout.shards), unpack(tokens)
+    cell, (doc_ids, contexts, dishes) = _Cell(parcels), unpack(tokens)
     pairs = cell.find(contexts, dishes)
     words = cell.dish[pairs]
     base = (cell.word_counts + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
@@ -381,7 +384,8 @@ def _score_cell(
     ]
     bounds = runs(doc_ids)
     doc_ids, added = doc_ids[bounds[:-1]], (sums(values, bounds) for values in per_token)
-    return pack(document_bucket(doc_ids, layout.shards), doc_ids, np.diff(bounds), *added)
+    homes = document_bucket(doc_ids, layout.shards.shards)
+    return layout.shards.pack(homes, doc_ids, np.diff(bounds), *added)
 
 
 def _score_wave(
@@ -395,9 +399,12 @@ def _score_wave(
 ) -> DataFrame:
     """Each document's sums over the tokens that lie in the cells of one wave.
 
-    A crowded cell is copied into several lanes, and its tokens are dealt among them.
+    A crowded cell is copied into several lanes, whose addresses follow those of the cells, and its
+    tokens are dealt among them by document.
     """
-    busy, lanes = crowded["address"].to_numpy(), np.append(crowded["lanes"].to_numpy(), 1)
+    busy, lanes = crowded["address"].to_numpy(), crowded["lanes"].to_numpy()
+    first_lanes = layout.cells.shards + offsets_of(lanes)
+    route = replace(layout.cells, shards=int(first_lanes[-1]))
 
     def send(batches: Batches) -> Batches:
         codes = layout.codes.get()
@@ -405,11 +412,12 @@ def _score_wave(
             contexts, dishes, counts = codes.read(block["text"])
             cells = codes.cell_of(contexts, dishes)
             now = np.flatnonzero((cells >= wave.start) & (cells < wave.stop))
-            doc_ids = block["doc_id"].to_numpy()
-            tokens = doc_ids.repeat(counts)[now], contexts[now], dishes[now]
-            sent = pack(cells[now], *tokens, sender=_TOKENS)
-            lane = bucket_of(doc_ids[:1], lanes[positions_in(busy, sent["address"].to_numpy())])
-            yield from sent.append_column("lane", pa.array(lane)).to_batches()
+            doc_ids, addresses = block["doc_id"].to_numpy().repeat(counts)[now], cells[now]
+            crowds = positions_in(busy, addresses)
+            dealt, crowds = np.flatnonzero(crowds >= 0), crowds[crowds >= 0]
+            addresses[dealt] = first_lanes[crowds] + bucket_of(doc_ids[dealt], lanes[crowds])
+            tokens = doc_ids, contexts[now], dishes[now]
+            yield from route.pack(addresses, *tokens, sender=_TOKENS).to_batches()
 
     def score(parcels: pa.Table) -> pa.Table:
         return _score_cell(parcels, layout, process.get(), totals)
@@ -420,21 +428,17 @@ def _score_wave(
         columns = [sums_by(places, values, len(doc_ids)) for values in added]
         return pa.table([doc_ids, *columns], ["doc_id", *_SUMS])
 
+    copied = crowded.append_column("first_lane", pa.array(first_lanes[:-1]))
+    own_lanes = F.sequence("first_lane", F.col("first_lane") + F.col("lanes") - 1)
     copies = (
         model.where((F.col("address") >= wave.start) & (F.col("address") < wave.stop))
-        .join(F.broadcast(texts.sparkSession.createDataFrame(crowded)), "address", "left")
-        .withColumn(
-            "lane", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("lanes", F.lit(1)) - 1))
-        )
-        .drop("lanes")
-    )
-    met = texts.mapInArrow(send, f"{PARCELS}, lane BIGINT").union(copies)
-    met = delivered(
-        met.withColumn("turn", F.col("address") + F.col("lane")), len(wave), "turn", "address"
+        .join(F.broadcast(texts.sparkSession.createDataFrame(copied)), "address", "left")
+        .withColumn("address", F.explode(F.coalesce(own_lanes, F.array("address"))))
+        .select(*PARCEL_COLUMNS)
     )
-    added = delivered(met.applyInArrow(score, PARCELS), layout.shards)
+    added = route.deliver(texts.mapInArrow(send, PARCELS), score, resident=copies)
     schema = ", ".join(f"{name} BIGINT" for name in ("doc_id", *_SUMS))
-    return added.applyInArrow(add_up, schema)
+    return layout.shards.deliver(added, add_up, schema)
 
 
 def score_documents(
@@ -480,12 +484,12 @@ def score_documents(
     crowded = (
         loads.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).limit(_CROWDED_CELLS).toArrow()
     )
-    model, step = fit.with_pairs(pairs), -(-layout.cells // waves)
+    model = pairs.union(layout.cells.relayed(fit.for_cells))
     shares = [
         ScratchTable(
             _score_wave(texts, model, crowded, layout, process, fit.totals, wave), "scores"
         ).rows
-        for wave in (range(first, first + step) for first in range(0, layout.cells, step))
+        for wave in layout.cells.waves(waves)
     ]
     cells.discard()
     fit.answers.discard()

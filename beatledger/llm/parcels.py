@@ -2,7 +2,7 @@
 
 A Spark row of three longs takes 36 bytes, six times the word that it describes. A task therefore
 puts all its records for one ``address`` into one row, as variable-length integers, and Spark groups
-those rows by address. ``sender`` says where a reply should go.
+those rows by address. ``sender`` tells apart the kinds of record that meet there.
 """
 
 from collections.abc import Iterator
@@ -96,11 +96,6 @@ def unpack(parcels: pa.Table) -> np.ndarray:
     return fields
 
 
-def senders(parcels: pa.Table) -> np.ndarray:
-    """The sender of each record."""
-    return np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())
-
-
 def sent_by(parcels: pa.Table, sender: int) -> pa.Table:
     return parcels.select(PARCEL_COLUMNS).filter(parcels["sender"].to_numpy() == sender)
 
@@ -121,16 +116,15 @@ def task_count(spark: SparkSession, addresses: int) -> int:
     return max(-(-addresses // _ADDRESSES_PER_TASK), min(addresses, cores))
 
 
-def delivered(parcels: DataFrame, addresses: int, *keys: str) -> GroupedData:
-    """Group parcels by their address, or by some ``keys`` of which the first is dealt out.
+def delivered(parcels: DataFrame, addresses: int) -> GroupedData:
+    """Group parcels by their address.
 
-    Consecutive values go round the tasks in turn, which hashing would load unevenly. A task gets a
+    Consecutive ones go round the tasks in turn, which hashing would load unevenly. A task gets a
     few of the ``addresses``, however large the corpus is.
     """
-    keys = keys or ("address",)
     tasks = task_count(parcels.sparkSession, addresses)
-    dealt = parcels.withColumn("task", (F.col(keys[0]) % tasks).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", *keys)
+    dealt = parcels.withColumn("task", (F.col("address") % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "address")
 
 
 def document_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:

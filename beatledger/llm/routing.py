@@ -35,7 +35,11 @@ def _relay(batches: Batches, width: int, next_width: int) -> Batches:
     for block in blocks(batches, "content"):
         addresses, senders = block["address"].to_numpy(), block["sender"].to_numpy()
         for start, end in pairwise(runs(addresses, senders)):
-            *fields, places = unpack(block.slice(start, end - start))
+            parcels = block.slice(start, end - start)
+            if senders[start] < 0:
+                yield parcels
+                continue
+            *fields, places = unpack(parcels)
             shards = addresses[start] * width + places
             yield from _pack_for(next_width, shards, fields, senders[start]).to_batches()
 
@@ -75,7 +79,10 @@ class Route:
         return (F.col("address") * self._widths[0]).between(wave.start, wave.stop - 1)
 
     def relayed(self, parcels: DataFrame) -> DataFrame:
-        """Parcels of the first leg as parcels for single shards, in no particular order."""
+        """Parcels of the first leg as parcels for single shards, in no particular order.
+
+        Those with a negative sender have their final address already, and only pass through.
+        """
         tasks = task_count(parcels.sparkSession, self.shards)
         for width, next_width in pairwise(self._widths):
             # A task that is run again may pack its records otherwise, but sends them the same way.

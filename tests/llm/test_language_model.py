@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from beatledger.llm import language_model, queries
 from beatledger.llm.language_model import Sampler, score_documents
 from beatledger.llm.restaurants import PitmanYor
+from beatledger.llm.routing import Route
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -140,6 +142,14 @@ def test_scores_depend_on_word_order_but_not_on_partitions_or_stray_rows(spark):
     assert table(strays, "doc_id", "score") == found
 
 
+def test_relays_between_the_cells_and_shards_change_no_score(spark, monkeypatch):
+    docs = documents(spark, {n: prose(n, 40) + " ka ti" * 20 for n in range(60)})
+    options = {"sampler": Sampler(rounds=1), "cell_tokens": 250}
+    direct = table(score_documents(docs, **options))
+    monkeypatch.setattr(language_model, "Route", partial(Route, fan_out=4))
+    assert table(score_documents(docs, **options)) == direct
+
+
 def test_with_nothing_to_learn_from_every_token_is_the_unknown_word(spark):
     docs = documents(spark, {1: "a a b", 2: None})
     found = score_documents(docs, F.col("lang") == "xx", Sampler(rounds=1))
