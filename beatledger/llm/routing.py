@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from beatledger.llm.arrays import blocks, bucket_of, runs
 from beatledger.llm.parcels import PARCELS, delivered, pack, task_count, unpack
 
-FAN_OUT = 2048
+# With so many addresses a parcel holds about five records, and its row costs as much as a relay.
+FAN_OUT = 1 << 16
 
 Batches = Iterator[pa.RecordBatch]
 
