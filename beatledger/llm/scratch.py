@@ -29,12 +29,15 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 class ScratchTable:
-    """Rows written to a new folder of their own. ``rows`` reads them back, without lineage."""
+    """Rows written to a new folder of their own. ``rows`` reads them back, without lineage.
 
-    def __init__(self, rows: DataFrame, purpose: str):
+    ``settings`` are Spark's for as long as the writing takes.
+    """
+
+    def __init__(self, rows: DataFrame, purpose: str, settings: Mapping[str, str] | None = None):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, purpose)
-        with _settings(self._spark, _WHILE_WRITING):
+        with _settings(self._spark, {**_WHILE_WRITING, **(settings or {})}):
             rows.write.parquet(self._folder, mode="errorifexists", compression="zstd")
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from beatledger.llm.arrays import blocks, bytes_of, lists, offsets_of
 from beatledger.llm.corpus import bucket_count, identified, split_by_ids, texts_of
-from beatledger.llm.scratch import ScratchTable
+from beatledger.llm.scratch import ScratchSpace, ScratchTable
 from beatledger.llm.suffix_buckets import (
     Stretches,
     compare_bucket,
@@ -36,6 +36,11 @@ from beatledger.operators.relational import salted_join
 WIDTH = 400
 BUCKET_BYTES = 12 << 20
 
+# Spark draws the splitters from a sample that it gathers on the driver. Suffixes are long, so it is
+# asked for 20 per bucket in place of 100, and with many buckets for about so many in all.
+_SPLITTER_SAMPLE = 20_000
+_SAMPLE_PER_BUCKET = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+
 _SPANS = "ARRAY<STRUCT<start BIGINT, end BIGINT>>"
 _OUTLINES = f"""doc_id BIGINT, twins {_SPANS},
     stretches ARRAY<STRUCT<start BIGINT, anchor BIGINT, end BIGINT, lead BIGINT>>"""
@@ -159,12 +164,13 @@ def _sort_bucket(batches: Batches, width: int) -> Batches:
     yield _stretch_rows(ids, *mirrored, _bytes_at(data, boundary, step=-1))
 
 
-def _sweep(stretches: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+def _sweep(stretches: DataFrame, width: int, bucket_bytes: int) -> ScratchTable:
     buckets = bucket_count(stretches, stretches.count(), max(1, bucket_bytes // (2 * width)))
     suffix = F.substr("bytes", F.col("anchor") - F.col("start") + 1)
     ranged = stretches.repartitionByRange(buckets, suffix, "doc_id", "start")
     compared = ranged.mapInArrow(partial(_sort_bucket, width=width), _STRETCHES)
-    return ScratchTable(compared, "suffixes").rows
+    sampled = min(max(_SPLITTER_SAMPLE // buckets, 3), 20)
+    return ScratchTable(compared, "suffixes", {_SAMPLE_PER_BUCKET: str(sampled)})
 
 
 def _across_boundaries(stretches: DataFrame, width: int) -> DataFrame:
@@ -180,14 +186,17 @@ def _across_boundaries(stretches: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _repeated_spans(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, width: int, bucket_bytes: int, scratch: ScratchSpace
+) -> DataFrame:
     """``(doc_id, start, end)``; the spans may overlap."""
     outlines = texts.mapInArrow(partial(_outline, width=width), _OUTLINES)
-    outlines = ScratchTable(outlines, "outlines").rows
+    outlines = scratch.keep(outlines, "outlines")
     shared = ScratchTable(_shared_stretches(texts, outlines), "stretches")
-    forwards = _sweep(shared.rows, width, bucket_bytes)
+    forwards = scratch.adopt(_sweep(shared.rows, width, bucket_bytes))
     shared.discard()
-    backwards = _sweep(forwards.where(F.col("bytes").isNotNull()), width, bucket_bytes)
+    on_boundaries = forwards.where(F.col("bytes").isNotNull())
+    backwards = scratch.adopt(_sweep(on_boundaries, width, bucket_bytes))
     parts = [
         outlines.select("doc_id", F.inline("twins")),
         forwards.where(F.col("bytes").isNull()).select("doc_id", "start", "end"),
@@ -221,9 +230,10 @@ def remove_repeats(
     columns are ignored.
     """
     texts = identified(texts_of(docs))
-    spans = _repeated_spans(texts, width, bucket_bytes).groupBy("doc_id")
-    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spans = ScratchTable(spans, "repeats").rows
+    with ScratchSpace() as scratch:
+        spans = _repeated_spans(texts, width, bucket_bytes, scratch).groupBy("doc_id")
+        spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        spans = ScratchTable(spans, "repeats").rows
     touched, untouched = split_by_ids(texts, spans)
     schema = f"doc_id BIGINT, spans {_SPANS}, kept BINARY"
     shortened = touched.join(spans, "doc_id").mapInArrow(_cut_out, schema)
