@@ -6,9 +6,10 @@ All operators treat odd rows alike:
   length are processed whole.
 * Only the columns that an operator names are read, so extra columns never clash with its own.
 * An empty table gives an empty result with the usual columns.
-* Operators that judge each row alone (personal data, secrets, language, tokenising) answer every
-  row, whatever its id. Those that relate documents to each other first apply ``identified``: a row
-  without an id is no document, and rows that repeat an id are one.
+* Operators that judge each row alone (personal data, secrets, language, loops, tokenising) answer
+  every row, and spelling variants count every row, whatever its id. Those that relate documents to
+  each other first apply ``identified``: a row without an id is no document, and rows that repeat an
+  id are one.
 """
 
 from collections.abc import Callable

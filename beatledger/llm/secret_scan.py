@@ -126,7 +126,8 @@ def learn_formats(
 
     Each format is learned from at most ``sample_size`` values and ``SHORT_CHARS`` times as many
     characters, and so are the words, for which each text offers the one in its middle. Labels that
-    are null, have other characters than credentials do, or exceed a whole sample teach nothing.
+    are null, have other characters than credentials do, or would fill most of a sample by
+    themselves teach nothing.
     """
     middle = F.substring("text", F.floor(F.length("text") / 2), SHORT_CHARS)
     words = texts_of(docs).select(

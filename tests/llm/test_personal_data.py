@@ -1,11 +1,16 @@
-"""Finding and redacting personal data. All addresses and numbers are made up for the tests."""
+"""Finding and redacting personal data. All addresses, numbers and keys are made up."""
 
 import hashlib
 import random
 import re
 
 from beatledger.llm import queries
-from beatledger.llm.personal_data import find_personal_data, redact_personal_data
+from beatledger.llm.personal_data import (
+    CREDENTIALS,
+    RECOGNIZERS,
+    find_personal_data,
+    redact_personal_data,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, sample_texts, write_documents
 from tests.support.frames import frame, table
 
@@ -55,6 +60,42 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, sample_data, tmp_pa
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+def passes_mod_97(iban):
+    signs = (iban[4:] + iban[:4]).replace(" ", "")
+    return len(signs) >= 15 and int("".join(str(int(sign, 36)) for sign in signs)) % 97 == 1
+
+
+def test_added_spans_equal_a_plain_reading_of_pattern_checksum_and_context(spark):
+    checks = {
+        "card": passes_luhn,
+        "iban": passes_mod_97,
+        "ssn": lambda number: all(map(int, number.split("-"))) and not re.match("666|9", number),
+        "secret": bool,
+    }
+    added = [r for r in RECOGNIZERS if r.kind in checks and not r.base] + [CREDENTIALS[0]]
+    pieces = [
+        *("DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "GB83WEST12345698765432"),
+        *("4111111111111111", "4111111111111112", "123-45-6789", "000-45-6789", "token: abcdefg"),
+        *("SSN", "order", "card", "😀" * 15, "kalumo tisane ripoka lumoti"),
+    ]
+    draw = random.Random(4)
+    texts = {n: "; ".join(draw.choices(pieces, k=n % 9)) for n in range(400)}
+
+    def plainly(text, rule):
+        matches = list(re.finditer(rule.pattern, text))
+        gaps = re.split(rule.pattern, text)
+        for match, before, after in zip(matches, gaps, gaps[1:]):
+            context = f"{before[-40:]} {after[:20]}".lower()
+            sign, doubt = (re.search(rf"\b({w})\b", context) for w in (rule.signs, rule.doubts))
+            score = round(rule.score + 0.3 * (bool(sign) - bool(doubt)), 2)
+            if checks[rule.kind](match[0]) and score >= 0.5:
+                yield (rule.kind, *match.span(), min(score, 1), False)
+
+    for doc_id, spans in find_personal_data(documents(spark, texts), added).collect():
+        expected = [span for rule in added for span in plainly(texts[doc_id], rule)]
+        assert sorted(map(tuple, spans)) == sorted(expected), texts[doc_id]
+
+
 def test_validators_and_context_decide_what_is_redacted(spark):
     cases = {
         "pay GB82 WEST 1234 5698 7654 32 now": "pay <IBAN> now",
