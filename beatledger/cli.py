@@ -115,7 +115,8 @@ def _refresh_all(spark: SparkSession, given: Arguments) -> str:
 def _enrich(spark: SparkSession, given: Arguments) -> str:
     """Merge the optional sections into a published report."""
     source = _landed(spark, given, optional_only=True)
-    return reporting.enrich_report(spark, source, given.output, Bands(*given.bands)).document_path
+    options = {"bands": Bands(*given.bands), "whole_rows": given.whole_rows}
+    return reporting.enrich_report(spark, source, given.output, **options).document_path
 
 
 def _refresh_folders(spark: SparkSession, given: Arguments) -> str:
@@ -204,11 +205,6 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument(
             "--infer-dates", action="store_true", help="also read dates in each file's own format"
         )
-        each.add_argument(
-            "--whole-rows",
-            action="store_true",
-            help="drop a visit line only if it repeats another in every exported column",
-        )
         each.add_argument(
             "--date-format",
             action="append",
@@ -226,6 +222,11 @@ def _parser() -> argparse.ArgumentParser:
     for each in (refresh, enrich):
         each.add_argument("--from-files", action="store_true", help="the source holds raw exports")
     for each in (analyse, refresh, refresh_all, enrich):
+        each.add_argument(
+            "--whole-rows",
+            action="store_true",
+            help="drop a visit line only if it repeats another in every exported column",
+        )
         each.add_argument(
             "--bands",
             nargs=2,

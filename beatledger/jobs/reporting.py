@@ -262,7 +262,11 @@ def analyse(
 
 
 def enrich_report(
-    spark: SparkSession, source: str, saved: str, bands: Bands = MONTHLY_BANDS
+    spark: SparkSession,
+    source: str,
+    saved: str,
+    bands: Bands = MONTHLY_BANDS,
+    whole_rows: bool = False,
 ) -> Report:
     """Add or replace the optional sections of a saved report without recomputing its core.
 
@@ -270,7 +274,8 @@ def enrich_report(
     report does not hold every product's category, so the SKU rows get none.
     """
     report = Report(spark, saved)
-    tables = Tables.read(spark, source, report.store.notes["months"], reuse=True, bands=bands)
+    months = report.store.notes["months"]
+    tables = Tables.read(spark, source, months, reuse=True, bands=bands, whole_rows=whole_rows)
     figures = CoreFigures(
         rep_scorecard=lambda: report.section("rep_scorecard"),
         national=lambda: report.section("headline_kpis").select(F.col("net").alias("national_net")),

@@ -21,7 +21,14 @@ from beatledger.jobs.reporting import analyse
 from beatledger.parallel import concurrently
 from beatledger.sources import layouts
 from tests.support.exports import write_exports
-from tests.support.files import drop_folder, export_file, files_table, pivot_file, write_files
+from tests.support.files import (
+    drop_folder,
+    export_file,
+    files_table,
+    pivot_file,
+    workbook,
+    write_files,
+)
 from tests.support.frames import table
 
 ORDERS = [
@@ -48,6 +55,9 @@ CONTENTS = {
         [dict(visit_id=1, visit_date="2/4/2025", rep="R", product="P", shop="S", net=2)],
         layout=layouts.VISIT_LINES,
     ),
+    "a/ProductPerformance_3.xlsx": workbook(
+        {"S": [["Visit Id", "Order In Unit", "Batch"], [2, 5, "B1"], [2, 5, "B2"], [2, 5, "B1"]]}
+    ),
 }
 
 
@@ -81,6 +91,13 @@ def test_only_the_listed_months_are_opened(spark, landings, landing, months, opt
     assert (list(figures), sum(figures.values()), months_opened(trend)) == (months, net, opened)
 
 
+@pytest.mark.parametrize("landing", ["plain", "stored"])
+def test_one_landing_serves_both_rules_for_repeats(spark, landings, landing):
+    for whole_rows, units in ((False, 5), (True, 10)):
+        velocity = analyse(spark, landings / landing, "sku_velocity", whole_rows=whole_rows)
+        assert table(velocity, "units") == [(0,), (units,)]
+
+
 def test_every_single_analysis_reads_a_store_and_follows_the_months(spark, landings):
     modules = (activity, assortment, distributors, outlets, products, quality, retention)
     jobs = [job for m in modules for name, job in vars(m).items() if name.startswith("run_")]

@@ -69,7 +69,7 @@ def test_a_large_master_lands_through_many_tasks_with_its_row_numbers(spark, tmp
         files = drops.scan_files(spark, folder, recursive=True, whole_csv_bytes=1000)
         sizes = table(files.where("piece IS NOT NULL").select(F.length("file_bytes")))
         blocks = drops.chosen_blocks(files)
-    assert len(sizes) == 5 and max(sizes) < (17_000,)
+    assert len(sizes) > 40 and max(sizes) < (2000,)
     assert exports.rejected_folders(files, blocks).isEmpty()
     landed = table(drops.raw_table(blocks, layouts.ROUTE_MASTER), "src_row", "beat")
     assert landed == [(n, row["beat"]) for n, row in enumerate(beats, 2)]
