@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.llm.arrays import Directory, blocks, mix, offsets_of, owners, ranges, runs, sums_by
+from beatledger.llm.arrays import Directory, blocks, mix, offsets_of, runs, sums_by
 from beatledger.llm.corpus import PerWorker
 from beatledger.llm.parcels import PARCELS, as_rows, pack, sent_by, unpack
 from beatledger.llm.routing import Route
@@ -74,15 +74,21 @@ def suffix_hashes(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 def homes_of(hashes: np.ndarray, route: Route) -> np.ndarray:
     """The shard of each gram, by the upper half of its hash."""
-    return (((hashes >> 32) & 0xFFFFFFFF) * route.shards) >> 32
+    homes = (hashes.view(np.uint64) >> 32).view(np.int64)
+    homes *= route.shards
+    homes >>= 32
+    return homes
 
 
-def _halves(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _halves(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """0 or 1 for each text, by the least hash of three words in a row, which most copies share."""
-    is_word = (tokens != START) & (tokens != END)
-    shingles = (tokens[:-2] * _HASH_FACTOR + tokens[1:-1]) * _HASH_FACTOR + tokens[2:]
-    shingles = np.where(is_word[1:-1], shingles * _HASH_FACTOR, 2**63 - 1)
-    return mix(np.minimum.reduceat(np.append(shingles, 2**63 - 1), bounds[:-1])) & 1
+    shingles = np.zeros(len(words) + 1, np.int64)
+    for shift in range(3):
+        shingles[: max(len(words) - shift, 0)] += words[shift:]
+        shingles *= _HASH_FACTOR
+    starts = offsets_of(counts)[:-1]
+    spans = np.column_stack([starts, starts + np.maximum(counts - 2, 0)])
+    return mix(np.minimum.reduceat(shingles, spans.ravel())[::2]) & (counts > 2)
 
 
 class Windows:
@@ -96,14 +102,16 @@ class Windows:
         words, counts = fingerprint_words(block["text"])
         sizes, self.tokens = counts + order + 1, counts + 1
         bounds = offsets_of(sizes)
-        tokens = np.full(bounds[-1] + order - 1, START)
-        tokens[ranges(bounds[:-1] + order, counts)] = (words & (_WORD - 1)) | _WORD
+        tokens = np.full(bounds[-1] + order, START)
+        is_word = np.ones(len(tokens), bool)
+        is_word[bounds[:, None] + np.arange(-1, order)] = False
+        tokens[is_word] = (words & (_WORD - 1)) | _WORD
         tokens[bounds[1:] - 1] = END
         choices = block["choices"].flatten().to_numpy().reshape(-1, 2)
-        self.models = choices[np.arange(len(block)), _halves(tokens, bounds)]
+        self.models = choices[np.arange(len(block)), _halves(words, counts)]
         shifted = (tokens[shift:][: bounds[-1]] for shift in range(order))
         self.grams = [self.models.repeat(sizes), *shifted]
-        self.rows, self.real = owners(sizes), np.ones(bounds[-1], bool)
+        self.bounds, self.real = bounds, np.ones(bounds[-1], bool)
         self.real[bounds[1:, None] - np.arange(1, order)] = False
 
     def due_in(self, wave: range, homes: np.ndarray) -> np.ndarray:

@@ -51,8 +51,9 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _LEAST_BACKOFF = 1e-15
 # Logarithms to base 10 are integers in this unit, so the order of adding changes nothing.
 _UNIT = 2**-24
-# The bits of a hash that its shard stores. Which shard that is stands for the others.
-_IN_SHARD = 2**56 - 1
+# The bits of a hash that its shard stores. Shards do not grow, so at any size about one lookup in
+# 10**10 finds another gram's entry.
+_IN_SHARD = 2**49 - 1
 # The kinds of parcel: a shard's sorted array, its common entries, what longer grams need to know of
 # its grams, questions and answers about that, grams to be scored, and sums that only pass through.
 _ARRAY, _COMMON, _ESTIMATES, _QUESTION, _ANSWER, _COUNTS, _LOOKUP, _SUMS = range(8)
@@ -194,11 +195,12 @@ def _send_grams(
         for hashes in suffix_hashes(windows.grams)[1:]:
             homes = homes_of(hashes, route)
             due = windows.due_in(wave, homes)
-            added, is_common = common.get().weights(hashes[due])
-            weights += sums_by(windows.rows[due], added, len(block))
-            rare = due[~is_common]
-            lookups.append([homes[rare], doc_ids[windows.rows[rare]], hashes[rare] & _IN_SHARD])
-        yield from route.pack(*np.hstack(lookups), sender=_LOOKUP).to_batches()
+            added, is_common = common.get().weights(hashes.take(due))
+            weights += sums(added, np.searchsorted(due, windows.bounds))
+            rare = due.compress(~is_common)
+            askers = doc_ids.repeat(np.diff(np.searchsorted(rare, windows.bounds)))
+            lookups.append([homes.take(rare), askers, hashes.take(rare) & _IN_SHARD])
+        yield from route.pack(*map(np.concatenate, zip(*lookups)), sender=_LOOKUP).to_batches()
         passing = np.minimum(wave.start + bucket_of(doc_ids >> 8, len(wave)), route.shards - 1)
         yield from route.pack(passing, doc_ids, tokens, weights, sender=_SUMS).to_batches()
 
@@ -230,7 +232,7 @@ def labelled_texts(docs: DataFrame) -> DataFrame:
     return identified(docs).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"),
-        F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
 
 
