@@ -17,8 +17,10 @@ from beatledger.functions.ordering import best_by, from_first_row
 from beatledger.jobs.activity import rep_scorecard, visit_rollup
 from beatledger.jobs.loading import load_pivot, pivot_months, read_lines, read_productivity
 from beatledger.jobs.products import product_categories, product_lines
-from beatledger.operators.relational import align, as_doubles, lookup, spine, top_n, with_totals
+from beatledger.operators.hot_keys import even_lookup
+from beatledger.operators.relational import align, as_doubles, spine, top_n, with_totals
 from beatledger.sources.landed import read_raw
+from beatledger.workspace import checkpointed
 
 # A final month with less than this share of the previous month's UPC was cut short.
 COMPLETE_MONTH_SHARE = 0.7
@@ -359,18 +361,15 @@ def filter_cube(visits: DataFrame, managers: DataFrame) -> DataFrame:
     """Visit figures for every setting of the zone, month and manager filters; '' is unfiltered.
 
     Visits need ``rep``, ``zone_name``, ``period_name`` and ``outlet_id``. They are summed per
-    outlet before the cube multiplies them, and outlets are counted exactly on every row.
+    rep and outlet before they meet their manager and the cube multiplies them, and outlets are
+    counted exactly on every row.
     """
-    per_outlet = (
-        lookup(visits, managers.select("rep", "manager"), "rep")
-        .fillna({"manager": UNMAPPED})
-        .groupBy(*FILTER_KEYS, "outlet_id")
-        .agg(
-            F.count("*").alias("tc"),
-            F.count_if("productive").alias("pc"),
-            total("net").alias("net"),
-        )
+    summed = visits.groupBy("rep", "zone_name", "period_name", "outlet_id").agg(
+        F.count("*").alias("tc"), F.count_if("productive").alias("pc"), total("net").alias("net")
     )
+    reporting_lines = checkpointed(managers.select("rep", "manager"))
+    per_outlet = even_lookup(checkpointed(summed), reporting_lines, ["rep"], spread_by="outlet_id")
+    per_outlet = per_outlet.fillna({"manager": UNMAPPED})
     figures = [
         F.sum("tc").alias("tc"),
         F.sum("pc").alias("pc"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.functions.time_formats import parse_in_format
 from beatledger.jobs.loading import DATED_TABLES, date_cells, infer_formats, warn_of_ambiguous_dates
-from beatledger.operators.relational import lookup
+from beatledger.operators.hot_keys import even_lookup
 from beatledger.sinks.store import Store
 from beatledger.sources.landed import LandedExports
 from beatledger.sources.layouts import VISIT_LINES
@@ -37,7 +37,7 @@ def infer_date_formats(spark: SparkSession, source: str, output: str) -> Store:
         change.replace(FORMATS, _stacked({name: infer_formats(raw[name], name) for name in tables}))
         warn_of_ambiguous_dates(change.read(FORMATS))
         formats = change.read(FORMATS).select("table_name", "src_file", "format_name")
-        times = lookup(cells, formats, "table_name", "src_file").select(
+        times = even_lookup(cells, formats, ["table_name", "src_file"], "src_row").select(
             "table_name", *ROW_ORDER, parse_in_format("cell").alias("row_time")
         )
         change.replace(TIMES, times)

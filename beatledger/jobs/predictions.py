@@ -19,6 +19,7 @@ from beatledger.jobs.activity import visit_rollup
 from beatledger.jobs.loading import load_order_lines, load_outlets, load_visit_lines, read_lines
 from beatledger.jobs.products import purchases
 from beatledger.jobs.retention import MONTHLY_BANDS
+from beatledger.operators.hot_keys import even_lookup
 from beatledger.operators.relational import attach, densify, lookup, rank_axis
 from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed, staged
@@ -139,12 +140,12 @@ def _with_odds(visits: DataFrame, records: DataFrame, rate: float) -> DataFrame:
     )
     prior_won, prior_lost = _PRIOR_VISITS * rate, _PRIOR_VISITS * (1 - rate)
     odds = F.ln(won + prior_won) - F.ln(made - won + prior_lost)
+    rated = visits
     for factor in _FACTORS:
         record = records.where(F.col(factor).isNotNull()).select(factor, *counts)
-        visits = (
-            lookup(visits, record, factor).withColumn(f"{factor}_odds", odds).drop(factor, *counts)
-        )
-    return visits
+        rated = even_lookup(rated, record, [factor], spread_by="visit_id", counted=visits)
+        rated = rated.withColumn(f"{factor}_odds", odds).drop(factor, *counts)
+    return rated
 
 
 def visit_conversion(
