@@ -4,12 +4,12 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.errors import BeatLedgerError
 from beatledger.functions.calendar import MONTHS, REPORTING_MONTHS, reporting_months
-from beatledger.jobs import dates, exports, repeats, reporting, updates
+from beatledger.jobs import dates, exports, inventory, repeats, reporting, updates
 from beatledger.jobs.reporting import matches
 from beatledger.jobs.retention import Bands
 from beatledger.jobs.streams import (
@@ -23,7 +23,7 @@ from beatledger.plans.tables import Tables
 from beatledger.session import build_session
 from beatledger.sinks.csv_export import export_csv
 from beatledger.sinks.store import Store, save_table
-from beatledger.sources import drops, layouts
+from beatledger.sources import drops, layouts, manifest
 from beatledger.workspace import new_folder
 
 Arguments = argparse.Namespace
@@ -36,6 +36,18 @@ _STREAMS = {
 }
 
 
+def _dropped_files(spark: SparkSession, given: Arguments) -> DataFrame:
+    if given.walk:
+        return manifest.fetch(manifest.walk(spark, given.source))
+    return drops.scan_files(spark, given.source, recursive=True)
+
+
+def _inventory(spark: SparkSession, given: Arguments) -> str:
+    """List every file below the source, with whether it is read, empty or a copy of another."""
+    inventory.take_inventory(_dropped_files(spark, given), given.output, given.master)
+    return "\n".join(Store(spark, given.output).locations(inventory.INVENTORY))
+
+
 def _land(spark: SparkSession, given: Arguments) -> str:
     """Turn a folder of exported workbooks and CSV files into Parquet tables."""
     exports.land_drop_folder(
@@ -46,7 +58,7 @@ def _land(spark: SparkSession, given: Arguments) -> str:
 
 def _land_all(spark: SparkSession, given: Arguments) -> str:
     """Land every sound drop folder below the source together, in place of an earlier landing."""
-    files = drops.scan_files(spark, given.source, recursive=True)
+    files = _dropped_files(spark, given)
     exports.land_drop_folders(files, given.output, MONTHS, given.master)
     return given.output
 
@@ -91,7 +103,7 @@ def _dates(spark: SparkSession, given: Arguments) -> str:
 
 def _repeats(spark: SparkSession, given: Arguments) -> str:
     """List the order and visit lines that each drop folder repeats in every exported column."""
-    files = drops.scan_files(spark, given.source, recursive=True)
+    files = _dropped_files(spark, given)
     store = repeats.find_repeated_export_rows(files, given.output)
     return "\n".join(store.locations(repeats.REPEATS))
 
@@ -105,7 +117,7 @@ def _refresh(spark: SparkSession, given: Arguments) -> str:
 
 def _refresh_all(spark: SparkSession, given: Arguments) -> str:
     """Land every sound drop folder below the source and publish one report over them all."""
-    files = drops.scan_files(spark, given.source, recursive=True)
+    files = _dropped_files(spark, given)
     published, _ = exports.refresh_from_files(
         files, given.output, preferred=given.master, **_report_options(given)
     )
@@ -121,7 +133,7 @@ def _enrich(spark: SparkSession, given: Arguments) -> str:
 
 def _refresh_folders(spark: SparkSession, given: Arguments) -> str:
     """Publish headline figures for each drop folder below the source."""
-    files = drops.scan_files(spark, given.source, recursive=True)
+    files = _dropped_files(spark, given)
     store = exports.refresh_drop_folders(files, given.output, given.months)
     return store.file(exports.FIGURES)
 
@@ -189,7 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     folders = command("refresh-folders", _refresh_folders)
     export = command("export", _export)
     command("dates", _dates)
-    command("repeats", _repeats)
+    repeated = command("repeats", _repeats)
+    listing = command("inventory", _inventory)
     command("merge", _merge)
     update = command("update", _update)
     stream = command("stream", _stream)
@@ -211,7 +224,11 @@ def _parser() -> argparse.ArgumentParser:
             default=[],
             help="a further pattern of order and joining dates, such as dd-MMM-yyyy",
         )
-    for each in (land, land_all, refresh, refresh_all):
+    for each in (land_all, refresh_all, folders, repeated, listing):
+        each.add_argument(
+            "--walk", action="store_true", help="keep the list of files off the Spark driver"
+        )
+    for each in (land, land_all, refresh, refresh_all, listing):
         each.add_argument(
             "--master",
             action="append",

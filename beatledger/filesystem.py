@@ -40,6 +40,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, as Spark's binary file reader writes it."""
+        return self._system.makeQualified(self._hadoop_path(self / "")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._hadoop_path(self / name))
 

@@ -46,7 +46,8 @@ def fields_of(record: Column) -> Column:
     return F.transform(fields, unquote)
 
 
-def _piece(offset: Column, part: Column, file_size: Column) -> Column:
+def piece_at(offset: Column, part: Column, file_size: Column) -> Column:
+    """The ``piece`` of a range: the n-th ``part`` of what was read from a byte ``offset`` on."""
     fields = {"offset": offset, "part": part, "file_size": file_size}
     return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
@@ -59,7 +60,7 @@ def pieces_of_lines(lines: DataFrame) -> DataFrame:
     """
     numbered = lines.select("value", "_metadata.*", F.monotonically_increasing_id().alias("line"))
     part = F.col("line") - F.col("line") % RANGE_LINES
-    piece = _piece(F.col("file_block_start"), part, F.col("file_size")).alias(PIECE)
+    piece = piece_at(F.col("file_block_start"), part, F.col("file_size")).alias(PIECE)
     in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
     text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
     return numbered.groupBy("file_path", piece).agg(text.cast("binary").alias("file_bytes"))
@@ -73,7 +74,9 @@ def _ranges(files: DataFrame, range_chars: int) -> DataFrame:
             F.try_validate_utf8(F.col("file_bytes").cast("string")).alias("text"),
             F.lit(False).alias("alone"),
         )
-        whole = files.where(F.col(PIECE).isNull() & F.col("file_bytes").isNotNull()).drop(PIECE)
+        # A filter on the bytes would fetch them a second time, and before the files are chosen.
+        present = F.explode(F.array_compact(F.array("file_bytes"))).alias("file_bytes")
+        whole = files.where(F.col(PIECE).isNull()).select("file_path", present)
         return _ranges(whole, range_chars).unionByName(pieces)
     marked = F.substring("file_bytes", 1, 3) == codecs.BOM_UTF8
     body = F.when(marked, F.substr("file_bytes", F.lit(4))).otherwise(F.col("file_bytes"))
@@ -85,7 +88,7 @@ def _ranges(files: DataFrame, range_chars: int) -> DataFrame:
         .select("file_path", "count", F.posexplode_outer("texts").alias("part", "text"))
         .select(
             "file_path",
-            _piece(F.lit(0), F.col("part"), F.lit(None)).alias(PIECE),
+            piece_at(F.lit(0), F.col("part"), F.lit(None)).alias(PIECE),
             F.when(F.col("count") == 0, "").otherwise(F.col("text")).alias("text"),
             F.coalesce(F.col("count") <= 1, F.lit(True)).alias("alone"),
         )

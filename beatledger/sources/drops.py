@@ -193,10 +193,13 @@ def chosen_blocks(
     """
     names = [kind.name for kind in kinds]
     selected = select_exports(files, preferred).where(F.col("kind").isin(names))
-    passed_over = staged(selected.where(~F.col("chosen")).select("file_path"), "passed_over")
+    unwanted = selected.where(~F.col("chosen")).select(F.col("file_path").alias("passed_path"))
+    passed_over = staged(unwanted, "passed_over")
+    # Unlike a join, a filter is applied before the bytes of a manifest's files are fetched.
+    same_file = passed_over.where(F.col("passed_path") == F.col("file_path").outer())
 
     def chosen(rows: DataFrame) -> DataFrame:
-        return rows.where(export_kind().isin(names)).join(passed_over, "file_path", "left_anti")
+        return rows.where(export_kind().isin(names) & ~same_file.exists())
 
     workbooks = provisional_blocks(chosen(spread(_one_row_each(files))), with_rows)
     blocks = workbooks.unionByName(csv_blocks(chosen(files)), allowMissingColumns=True)

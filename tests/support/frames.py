@@ -1,6 +1,7 @@
 """Small DataFrames in, plain Python values out."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatledger.jobs import sql
+from beatledger.sources.layouts import EXPORT_FILES
 from tests.support.exports import COLUMNS
 
 
@@ -49,8 +51,9 @@ def bag(rows):
 def run_sql(name, source):
     """The column names and rows of a query's SQL statement over a folder of landed exports."""
     with duckdb.connect(config={"threads": 1}) as connection:
-        for landed in COLUMNS:
-            connection.read_parquet(f"{source}/{landed}.parquet").create_view(landed)
+        for landed in [*COLUMNS, EXPORT_FILES]:
+            if (path := Path(source, f"{landed}.parquet")).exists():
+                connection.read_parquet(str(path)).create_view(landed)
         result = connection.sql(sql.statement(name))
         return result.columns, result.fetchall()
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatledger.jobs import exports
-from beatledger.sources import csv_ranges, drops, layouts, sheets, xlsx
+from beatledger.sources import csv_ranges, drops, layouts, manifest, sheets, xlsx
 from tests.support.files import drop_folder, files_table, sheet_xml, workbook, write_files
 from tests.support.frames import table
 from tests.support.settings import AS_ON_A_CLUSTER, GENERATED_CODE, spark_settings
@@ -48,13 +48,18 @@ def test_where_ranges_are_cut_changes_no_record(spark, range_chars, settings):
         assert_reads_as_the_standard_library(blocks, texts)
 
 
-def test_real_files_are_read_in_byte_ranges(spark, tmp_path, monkeypatch):
+def walk_files(spark, folder, whole_csv_bytes):
+    return manifest.fetch(manifest.walk(spark, folder), whole_csv_bytes)
+
+
+@pytest.mark.parametrize("scan", [drops.scan_files, walk_files])
+def test_real_files_are_read_in_byte_ranges(spark, tmp_path, monkeypatch, scan):
     monkeypatch.setattr(csv_ranges, "RANGE_LINES", 2)
     texts = scraps(24, 60)
     unusable = {"x blank é.csv": b"\n\r\n" * 20, "x %41+.csv": b"A\n" * 30 + b"caf\xe9"}
     folder = write_files(tmp_path, encoded(texts) | unusable)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "32"}):
-        blocks = sheets.csv_blocks(drops.scan_files(spark, folder, whole_csv_bytes=4))
+        blocks = sheets.csv_blocks(scan(spark, folder, whole_csv_bytes=4))
     assert_reads_as_the_standard_library(blocks, texts)
     assert table(sheets.unreadable_files(blocks))[-2:] == [
         (f"file:{folder}/x %41+.csv", "not UTF-8 text"),
