@@ -11,17 +11,20 @@ chunk, they can only differ in the *rest*, so that is cut into chunks and grams
 therefore ever meets more than a fixed number of words.
 """
 
+import string
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatledger.llm.arrays import blocks
 from beatledger.llm.corpus import texts_of
 from beatledger.llm.scratch import ScratchSpace, ScratchTable
-from beatledger.llm.words import lower_ascii
 from beatledger.operators.relational import salted_join
 
-LETTER = "[A-Za-zÀ-ÿ]"
 MIN_LETTERS = 6
 MIN_USES = 5
 # A word is the proper form of a near one if it is used at least so many times as often.
@@ -31,6 +34,15 @@ CROWD = 128
 
 _PAIR = ("word", "n", "other", "other_n")
 
+# The code points that make up words, and a table of Latin-1 that blanks all others.
+_LETTERS = {*string.ascii_letters.encode(), *range(0xC0, 0x100)}
+_LETTER_OR_SPACE = bytes(code if code in _LETTERS else ord(" ") for code in range(256)).lower()
+
+
+def only_letters(text: str) -> str:
+    """The text with A to Z in lower case, and a space for each code point that is in no word."""
+    return text.encode("latin-1", "replace").translate(_LETTER_OR_SPACE).decode("latin-1")
+
 
 def count_words(
     docs: DataFrame, min_letters: int = MIN_LETTERS, min_uses: int = MIN_USES
@@ -40,12 +52,20 @@ def count_words(
     Only A to Z are put into lower case. Every row counts, repeated ones and those without an id
     too. A null text has no words, and other columns are ignored.
     """
-    found = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{min_letters},}}"), 0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            texts = pa.array([only_letters(text) for text in block["text"].to_pylist()])
+            words = pc.ascii_split_whitespace(texts).flatten()
+            long_enough = pc.greater_equal(pc.utf8_length(words), max(min_letters, 1))
+            yield pa.record_batch(words.filter(long_enough).value_counts().flatten(), ["word", "n"])
+
     return (
         texts_of(docs)
-        .select(F.explode(found).alias("written"))
-        .groupBy(lower_ascii("written").alias("word"))
-        .agg(F.count("*").alias("n"))
+        .select("text")
+        .mapInArrow(count, "word STRING, n BIGINT")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_uses)
     )
 

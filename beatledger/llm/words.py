@@ -1,11 +1,7 @@
 """Words as 64-bit fingerprints, for the operators that count or compare them."""
 
-import string
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from beatledger.llm.arrays import bytes_of, mix, offsets_of, ranges, sums
 
@@ -15,11 +11,6 @@ BYTES_PER_WORD = 6
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
-def lower_ascii(text: Column | str) -> Column:
-    """Text with the letters A to Z, and no others, in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are a space, tab, line feed, vertical tab, form feed or carriage return."""
     return (data == 0x20) | (data - np.uint8(0x09) <= 4)

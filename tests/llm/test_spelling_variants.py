@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from beatledger.llm import spelling_variants
-from beatledger.llm.spelling_variants import count_words, group_variants, near_pairs
+from beatledger.llm.spelling_variants import count_words, group_variants, near_pairs, only_letters
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, sample_texts, with_stray_rows
 from tests.llm.plain import letter_runs, spelling_groups
 from tests.support.frames import frame, table
@@ -24,6 +24,11 @@ def test_words_are_maximal_runs_of_latin_letters_in_every_row(spark):
     ]
 
 
+def test_every_code_point_is_a_letter_or_a_gap_as_in_the_plain_pattern():
+    text = "x".join(map(chr, [*range(0x2200), 0xFEFF, 0xFFFD, 0x1F600]))
+    assert only_letters(text).split() == letter_runs(text)
+
+
 def test_forms_need_five_times_the_uses_and_lead_to_a_root(spark):
     uses = {"market": 625, "markets": 125, "markeds": 25, "marceds": 5, "merket": 126, "marked": 4}
     uses |= {"abcdeé": 25, "abcdez": 25, "abcdef": 5, "bacdef": 5}
