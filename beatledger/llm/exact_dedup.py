@@ -8,7 +8,7 @@ buckets, and only their texts are fetched and compared byte for byte.
 Texts are equal when they are identical after each run of ASCII white space has become one space.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from beatledger.llm.corpus import bucket_count, identified, split_by_ids, texts_of
 from beatledger.llm.fuse_filter import FuseFilter, build_filter
-from beatledger.llm.scratch import ScratchTable
+from beatledger.llm.scratch import ScratchSpace, ScratchTable
 from beatledger.operators.relational import salted_join
 
 KEYS_PER_FILTER = 500_000
@@ -72,12 +72,20 @@ def _screen_shard(groups: pa.Table, filters: pa.Table) -> pa.Table:
     return groups.select(["key", "digest", "doc_id"]).filter(passed)
 
 
-def _freeze(texts: DataFrame, new: DataFrame, keys_per_filter: int) -> Snapshot:
-    buckets = new.select("key", "digest", "doc_id")
+def _lasting(rows: DataFrame, purpose: str) -> DataFrame:
+    return ScratchTable(rows, purpose).rows
+
+
+def _freeze(
+    texts: DataFrame,
+    buckets: DataFrame,
+    keys_per_filter: int,
+    keep: Callable[[DataFrame, str], DataFrame],
+) -> Snapshot:
     shards = bucket_count(buckets, buckets.count(), keys_per_filter)
     keys = buckets.select(F.pmod("key", shards).alias("shard"), "key")
     filters = keys.groupBy("shard").applyInArrow(_build_shard, _FILTERS)
-    return Snapshot(texts, buckets, ScratchTable(filters, "fuse-filters").rows, shards)
+    return Snapshot(texts, buckets, keep(filters, "fuse-filters"), shards)
 
 
 def _positives(groups: DataFrame, snapshot: Snapshot, keys_per_filter: int) -> DataFrame:
@@ -100,11 +108,13 @@ def _positives(groups: DataFrame, snapshot: Snapshot, keys_per_filter: int) -> D
     return paired.applyInArrow(_screen_shard, "key BIGINT, digest BINARY, doc_id BIGINT")
 
 
-def _confirmed(texts: DataFrame, positives: DataFrame, snapshot: Snapshot) -> DataFrame:
+def _confirmed(
+    texts: DataFrame, positives: DataFrame, snapshot: Snapshot, scratch: ScratchSpace
+) -> DataFrame:
     """``(doc_id, earlier_id)`` for the positives whose text really stands in the snapshot."""
     earlier = snapshot.buckets.withColumnRenamed("doc_id", "earlier_id")
     pairs = positives.join(earlier, ["key", "digest"]).select("doc_id", "earlier_id")
-    pairs = ScratchTable(pairs, "digest-matches").rows
+    pairs = scratch.keep(pairs, "digest-matches")
     spaced = F.regexp_replace("text", _SPACING, " ")
     new, _ = split_by_ids(texts, pairs)
     old, _ = split_by_ids(snapshot.docs, pairs.select(F.col("earlier_id").alias("doc_id")))
@@ -118,37 +128,47 @@ def _confirmed(texts: DataFrame, positives: DataFrame, snapshot: Snapshot) -> Da
     )
 
 
-def admit(
-    batch: DataFrame, snapshots: Sequence[Snapshot] = (), keys_per_filter: int = KEYS_PER_FILTER
-) -> tuple[DataFrame, Snapshot]:
-    """Deduplicate a batch within itself and against earlier snapshots.
-
-    Gives ``(doc_id, keep_id, digest)`` for each document, and the batch's own snapshot. A text that
-    is already known keeps its earlier document; otherwise the batch's smallest id stays.
-    """
-    texts = identified(texts_of(batch))
+def _decide(
+    texts: DataFrame, snapshots: Sequence[Snapshot], keys_per_filter: int, scratch: ScratchSpace
+) -> tuple[DataFrame, DataFrame]:
+    """A batch's decisions and the buckets of its new texts, valid while the scratch space lasts."""
     spaced = F.regexp_replace("text", _SPACING, " ")
     digests = texts.select("doc_id", F.unhex(F.sha2(spaced, 256)).alias("digest"))
-    digests = ScratchTable(digests, "digests").rows
+    digests = scratch.keep(digests, "digests")
     groups = digests.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.xxhash64("digest").alias("key")
     )
-    groups = ScratchTable(groups, "digest-groups").rows
+    groups = scratch.keep(groups, "digest-groups")
     found = [
-        _confirmed(texts, _positives(groups, snapshot, keys_per_filter), snapshot)
+        _confirmed(texts, _positives(groups, snapshot, keys_per_filter), snapshot, scratch)
         for snapshot in snapshots
     ]
     if found:
         known = reduce(DataFrame.union, found).groupBy("doc_id")
         known = known.agg(F.min("earlier_id").alias("earlier_id"))
-        groups = ScratchTable(groups.join(known, "doc_id", "left"), "screened-groups").rows
+        groups = scratch.keep(groups.join(known, "doc_id", "left"), "screened-groups")
     else:
         groups = groups.withColumn("earlier_id", F.lit(None).cast("long"))
     keepers = groups.select("digest", F.coalesce("earlier_id", "doc_id").alias("keep_id"))
     decisions = salted_join(digests, keepers, "digest", spread_by="doc_id").select(
         "doc_id", "keep_id", "digest"
     )
-    return decisions, _freeze(texts, groups.where(F.col("earlier_id").isNull()), keys_per_filter)
+    return decisions, groups.where(F.col("earlier_id").isNull()).select("key", "digest", "doc_id")
+
+
+def admit(
+    batch: DataFrame, snapshots: Sequence[Snapshot] = (), keys_per_filter: int = KEYS_PER_FILTER
+) -> tuple[DataFrame, Snapshot]:
+    """Deduplicate a batch within itself and against earlier snapshots.
+
+    Gives ``(doc_id, keep_id, digest)`` for each document, and the batch's own snapshot. A text that
+    is already known keeps its earlier document; otherwise the batch's smallest id stays.
+    """
+    texts = identified(texts_of(batch))
+    with ScratchSpace() as scratch:
+        decisions, buckets = _decide(texts, snapshots, keys_per_filter, scratch)
+        decisions, buckets = _lasting(decisions, "copies"), _lasting(buckets, "digest-buckets")
+    return decisions, _freeze(texts, buckets, keys_per_filter, _lasting)
 
 
 def _in_id_order(texts: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -170,11 +190,15 @@ def deduplicate(
     repeat an id count once, rows without one not at all, and other columns are ignored.
     """
     decided, snapshots = [], []
-    for batch in _in_id_order(texts_of(docs), batches):
-        decisions, snapshot = admit(batch, snapshots, keys_per_filter)
-        decided.append(decisions)
-        snapshots.append(snapshot)
-    decisions = ScratchTable(reduce(DataFrame.union, decided), "copies").rows
+    *earlier, last = _in_id_order(identified(texts_of(docs)), batches)
+    with ScratchSpace() as scratch:
+        for texts in earlier:
+            decisions, buckets = _decide(texts, snapshots, keys_per_filter, scratch)
+            decided.append(decisions)
+            snapshots.append(_freeze(texts, buckets, keys_per_filter, scratch.keep))
+        # Nothing is screened against the last batch, so it needs no snapshot.
+        decided.append(_decide(last, snapshots, keys_per_filter, scratch)[0])
+        decisions = _lasting(reduce(DataFrame.union, decided), "copies")
     sizes = decisions.groupBy("keep_id").agg(F.count("*").alias("group_size"))
     return salted_join(decisions, sizes, "keep_id", spread_by="doc_id").select(
         "doc_id",

@@ -1,9 +1,12 @@
 import hashlib
 import re
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from beatledger.llm import exact_dedup
 from beatledger.llm.exact_dedup import Snapshot, admit, deduplicate
 from beatledger.llm.fuse_filter import build_filter
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_stray_rows
@@ -40,6 +43,18 @@ def test_stray_rows_count_once_or_not_at_all(spark):
     assert table(deduplicate(docs, batches=1).drop("digest")) == [(1, 1, 2, True), (2, 1, 2, False)]
 
 
+def test_the_last_batch_gets_no_snapshot_and_only_the_result_stays_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/_SUCCESS"))
+    docs = documents(spark, {1: "a", 2: "b", 3: "a", 4: "c"})
+    with patch.object(exact_dedup, "_freeze", wraps=exact_dedup._freeze) as freeze:
+        found = deduplicate(with_stray_rows(docs), batches=2)
+    assert freeze.call_count == 1
+    (written,) = set(shared.glob("*/_SUCCESS")) - before
+    assert written.parent.name.startswith("copies-")
+    assert table(found, "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 1), (4, 4)]
+
+
 def test_a_saved_snapshot_screens_a_later_batch_and_bytes_decide(spark, tmp_path):
     _, snapshot = admit(documents(spark, {7: "old", 8: "forged"}))
     snapshot.write(str(tmp_path))
