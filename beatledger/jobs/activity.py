@@ -31,6 +31,7 @@ from beatledger.operators.relational import (
     spine,
     top_n,
 )
+from beatledger.operators.small_groups import reduce_groups
 from beatledger.sources.landed import read_raw
 
 VISIT_ATTRIBUTES = (
@@ -69,17 +70,20 @@ def visit_rollup(
     texts = [name for name in attributes if name not in _NULLABLE]
     first_line = dict(zip(texts, from_first_row(*texts)))
     firsts = [first_line[name] if name in texts else first_filled(name) for name in attributes]
-    return (
-        lines.where(F.col("visit_id").isNotNull())
-        .groupBy("visit_id", *by)
-        .agg(
+    keys = ["visit_id", *by]
+
+    def roll_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
             *firsts,
             F.sum("net").alias("net"),
-            F.count_if(F.col("product") != "").alias("line_count"),
+            F.count_if("_has_product").alias("line_count"),
             (F.sum("net") > 0).alias("productive"),
             *measures,
         )
-    )
+
+    # A flag is shuffled in place of the product's name.
+    flagged = lines.withColumn("_has_product", F.col("product") != "")
+    return reduce_groups(flagged.where(F.col("visit_id").isNotNull()), keys, roll_up)
 
 
 def run_visit_rollup(

@@ -68,3 +68,8 @@ def rows_scanned(rows):
     rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def before_first_shuffle(rows):
+    """The part of a plan with one input that runs in the tasks which read that input."""
+    return rows._jdf.queryExecution().executedPlan().toString().rpartition("Exchange ")[2]
