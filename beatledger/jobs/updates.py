@@ -16,6 +16,7 @@ from beatledger.jobs.activity import conversion
 from beatledger.jobs.loading import load_order_lines, with_periods
 from beatledger.operators.key_ranges import KeyRanges
 from beatledger.operators.relational import as_doubles, lookup
+from beatledger.operators.small_groups import reduce_groups
 from beatledger.parallel import concurrently
 from beatledger.sinks.store import Change, Store
 from beatledger.sources.landed import read_raw
@@ -130,12 +131,12 @@ def visit_parts(order_lines: DataFrame, by: str, months: Sequence[str]) -> DataF
 
 def fold_visits(parts: DataFrame, by: str) -> DataFrame:
     """One row per visit. It keeps its first line's place, so it can be folded with later lines."""
-    first_line = from_first_row(*ROW_ORDER, "period_name", by)
-    return parts.groupBy("visit_id").agg(
-        *first_line,
+    folded = [
+        *from_first_row(*ROW_ORDER, "period_name", by),
         F.sum("net").cast("decimal(28,4)").alias("net"),
         (F.sum("net") > 0).alias("productive"),
-    )
+    ]
+    return reduce_groups(parts, ["visit_id"], lambda rows: rows.groupBy("visit_id").agg(*folded))
 
 
 def require_settings(change: Change, settings: dict) -> None:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from beatledger.jobs import activity
+from beatledger.jobs import activity, updates
 from beatledger.operators import small_groups
 from tests.support.frames import assert_matches_sql, before_first_shuffle, table
 
@@ -60,3 +60,14 @@ def test_a_hot_visit_is_counted_whole_without_being_sent_to_one_task(spark, smal
 def test_measured_input_gives_the_same_visits(spark, awkward, small_tasks):
     assert_matches_sql(activity.run_visit_rollup(spark, awkward), "visit_rollup", awkward)
     assert table(activity.visit_rollup(lines_with(spark, 0, "id"), ["rep"])) == []
+
+
+def test_stored_visits_are_folded_in_bounded_tasks(spark, small_tasks):
+    visits = updates.fold_visits(lines_with(spark, 4000, "id DIV 2"), "rep")
+    assert "Sort" not in before_first_shuffle(visits)
+    assert most_lines_in_a_task(visits) < 2 * TASK_ROWS
+
+
+def test_measured_input_gives_the_same_monthly_figures(spark, awkward, small_tasks):
+    figures = updates.run_incremental_month_refresh(spark, awkward)
+    assert_matches_sql(figures, "incremental_month_refresh", awkward)
