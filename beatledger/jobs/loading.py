@@ -41,6 +41,7 @@ from beatledger.functions.time_formats import (
     vote_on_formats,
 )
 from beatledger.operators.relational import distinct_rows, fill_down, keep_first, lookup
+from beatledger.operators.small_groups import reduce_groups
 from beatledger.sinks.store import Store, save_table
 from beatledger.sources import layouts
 from beatledger.sources.landed import LandedExports, read_raw, require_columns
@@ -408,10 +409,14 @@ def load_visit_lines(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     Rows are compared before cleaning, so two that differ only by padding both stay. With
     ``whole_rows``, so do two that differ only in a column that the layout does not list; that takes
     the ``row_digest`` with which visit lines are landed from files.
+
+    A rep's lines come out together, so that later sums per visit, shop or route have little left to
+    shuffle.
     """
     compared = [layouts.ROW_DIGEST] if whole_rows else []
     require_columns(raw, layouts.VISIT_LINES.table, compared)
-    return clean_visit_lines(distinct_rows(conform(raw, layouts.VISIT_LINES, compared)))
+    rows = conform(raw, layouts.VISIT_LINES, compared)
+    return clean_visit_lines(reduce_groups(rows, ["rep"], distinct_rows))
 
 
 def run_load_visit_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

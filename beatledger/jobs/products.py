@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.calendar import REPORTING_MONTHS
 from beatledger.functions.cells import UNASSIGNED, UNCATEGORISED, UNMAPPED, label_blank
 from beatledger.functions.measures import pct, quotient, total
-from beatledger.functions.ordering import from_first_row
+from beatledger.functions.ordering import ROW_ORDER, from_first_row
 from beatledger.jobs.loading import load_outlets, read_lines
 from beatledger.operators.relational import (
     as_doubles,
@@ -21,6 +21,8 @@ from beatledger.operators.relational import (
     lookup,
     rank_axis,
     salted_join,
+    slot_of,
+    sum_slots,
     top_n,
 )
 from beatledger.sinks.store import save_table
@@ -30,6 +32,8 @@ from beatledger.workspace import checkpointed, staged
 # Categories past this rank are folded into one line and are not searched for gaps.
 LISTED_CATEGORIES = 18
 
+_KIND_OF_LINE = ("product", "category", "division", "outlet_type")
+
 _CELL = ("cat_net", "cat_outlets", "net", "share_pct", "outlets")
 MATRIX_COLUMNS = ("category", "zone_name", "cat_rank", *_CELL)
 
@@ -51,16 +55,17 @@ def product_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def narrowed(lines: DataFrame) -> DataFrame:
+    """Every order line, with only the columns that the analyses of products and zones read."""
+    return lines.select(*_KIND_OF_LINE, *ROW_ORDER, "zone_name", "outlet_id", "net", "qty")
+
+
 def condensed(lines: DataFrame) -> DataFrame:
-    """Two summaries of the order lines from one pass, each of which can stand in for the lines.
+    """Sums per kind of line, which stand in for the lines where no outlet, zone or order matters.
 
-    Rows with a ``src_file`` are sums per file and kind of line, with the place of the first. They
-    serve where outlets and zones do not matter. The others are sums per outlet and product.
+    Sums per outlet and product would not repay their shuffle: they are nearly as many as the lines.
     """
-    per_file = ["product", "category", "division", "outlet_type", "src_file"]
-    per_outlet = ["product", "category", "zone_name", "outlet_id"]
-    return lines.groupingSets([per_file, per_outlet], *dict.fromkeys(per_file + per_outlet)).agg(
-        F.min("src_row").alias("src_row"),
+    return lines.groupBy(*_KIND_OF_LINE).agg(
         F.sum("net").alias("net"),
         F.sum("qty").alias("qty"),
         F.count("*").alias("line_count"),
@@ -90,13 +95,13 @@ def product_categories(sold: DataFrame) -> DataFrame:
 
 def product_sales(sold: DataFrame, categories: DataFrame) -> DataFrame:
     """Value, quantity, outlet reach and line count of every product in ``product_categories``."""
-    sales = sold.groupBy("product").agg(
+    per_slot = sold.groupBy("product", slot_of(sold, "outlet_id")).agg(
         F.sum("net").alias("net"),
         F.sum("qty").alias("qty"),
-        F.count_distinct("outlet_id").alias("outlets"),
+        F.size(F.collect_set("outlet_id")).alias("outlets"),
         F.sum("line_count").alias("line_count"),
     )
-    return categories.join(sales, "product")
+    return categories.join(sum_slots(per_slot, "product"), "product")
 
 
 def run_product_sales(
@@ -206,12 +211,12 @@ def run_channel_category_sales(
     return as_doubles(channel_category_sales(sold, outlets))
 
 
-def _sales_measures() -> list[Column]:
+def _sales_measures(outlets: Column) -> list[Column]:
     """Sales and buying outlets of product lines; ``booked`` also counts lines without a product."""
     return [
         F.sum("net").alias("booked"),
         total("net", where=F.col("category") != "").alias("net"),
-        F.count_distinct("outlet_id").alias("outlets"),
+        outlets.alias("outlets"),
     ]
 
 
@@ -229,7 +234,8 @@ def _categorised_lines(lines: DataFrame) -> DataFrame:
 
 def zone_sales(lines: DataFrame) -> DataFrame:
     """Sales and buying outlets of every zone written on the order lines."""
-    return _categorised_lines(lines).groupBy("zone_name").agg(*_sales_measures())
+    measures = _sales_measures(F.count_distinct("outlet_id"))
+    return _categorised_lines(lines).groupBy("zone_name").agg(*measures)
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
@@ -239,11 +245,15 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     ``zone_sales``. The result is small and is read several times, and so is computed at once.
     """
     keys = ["category", "zone_name"]
-    per_outlet = (
-        _categorised_lines(lines).groupBy(*keys, "outlet_id").agg(F.sum("net").alias("net"))
+    cells = (
+        _categorised_lines(lines)
+        .groupBy(*keys, slot_of(lines, "outlet_id"))
+        .agg(F.sum("net").alias("net"), F.collect_set("outlet_id").alias("buyers"))
     )
-    sets = [keys, ["category"], ["zone_name"]]
-    return checkpointed(per_outlet.groupingSets(sets, *keys).agg(*_sales_measures()))
+    sets = [[*keys, "slot"], ["category", "slot"], ["zone_name", "slot"]]
+    buyers = F.size(F.array_distinct(F.flatten(F.collect_list("buyers"))))
+    per_slot = cells.groupingSets(sets, *keys, "slot").agg(*_sales_measures(buyers))
+    return checkpointed(sum_slots(per_slot, *keys))
 
 
 def zone_totals(sales: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from beatledger.workspace import checkpointed
 
 FILL_BLOCK_ROWS = 20_000
 
+_FEWEST_SLOTS = 16
+_PARTITIONS_PER_SLOT = 8
+
 # ``monotonically_increasing_id`` counts rows in this many low bits, below the partition number.
 _ROW_BITS = 33
 
@@ -73,6 +76,24 @@ def salted_join(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def slot_of(rows: DataFrame, column: str) -> Column:
+    """A further grouping key, ``slot``, for counting the distinct values of a column per few keys.
+
+    ``count_distinct`` shuffles the keys and all other measures once per value. A set per key and
+    slot carries them once for many values. No value is in two slots, so ``sum_slots`` gives exact
+    counts. The slots keep the sets small, and grow in number with the shuffle partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = max(_FEWEST_SLOTS, partitions // _PARTITIONS_PER_SLOT)
+    return F.pmod(F.xxhash64(column), slots).alias("slot")
+
+
+def sum_slots(per_slot: DataFrame, *keys: str) -> DataFrame:
+    """Add up every measure of an aggregate per ``keys`` and ``slot``."""
+    measures = per_slot.drop(*keys, "slot").columns
+    return per_slot.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def densify(rows: DataFrame, axis: DataFrame, rank: str) -> DataFrame:
     """Repeat each row for every entry of an axis whose column ``rank`` runs from 1 without gaps."""
     slots = (

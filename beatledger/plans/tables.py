@@ -13,6 +13,9 @@ from beatledger.sources import layouts
 from beatledger.sources.landed import LandedExports
 from beatledger.workspace import staged
 
+# The attributes of a visit that some section of the report reads.
+_REPORTED = [name for name in activity.VISIT_ATTRIBUTES if name not in ("order_ts", "region_name")]
+
 
 def _table(shared: bool = False) -> Callable[[Callable], property]:
     """A table built once, by whichever thread asks first. ``shared`` ones may be written out.
@@ -43,7 +46,7 @@ class Tables:
 
     By default they are lazy, so one analysis reads only the columns that it needs. With ``reuse``,
     each table that costs a shuffle and feeds several analyses is computed once into the shared
-    folder. Clean order lines never are: cleaning them again is cheaper than copying them.
+    folder. Of the clean order lines, only the columns for the analyses of products are copied.
 
     ``date_formats`` are further patterns for order and joining dates, and ``infer_dates`` also
     tries the format that fits each file best. With ``whole_rows``, a visit line is a repeat only if
@@ -109,13 +112,9 @@ class Tables:
         return products.product_lines(self.lines)
 
     @_table(shared=True)
-    def condensed_lines(self) -> DataFrame:
-        return products.condensed(self.lines)
-
-    @_table()
     def outlet_lines(self) -> DataFrame:
-        """``lines`` for analyses of what outlets and zones bought; condensed if reused."""
-        return self.condensed_lines.where(F.col("src_file").isNull()) if self._reuse else self.lines
+        """``lines`` for analyses of what outlets and zones bought."""
+        return products.narrowed(self.lines)
 
     @_table()
     def sold_to_outlets(self) -> DataFrame:
@@ -123,9 +122,9 @@ class Tables:
 
     @_table(shared=True)
     def sold_overall(self) -> DataFrame:
-        """``sold`` for analyses that ignore outlets, visits and zones; condensed if reused."""
+        """``sold`` for analyses that ignore outlets, zones and row order; condensed if reused."""
         if self._reuse:
-            return products.product_lines(self.condensed_lines.where(F.col("src_file").isNotNull()))
+            return products.product_lines(products.condensed(self.outlet_lines))
         return self.sold
 
     @_table(shared=True)
@@ -133,14 +132,21 @@ class Tables:
         """Visits of the reporting months with every attribute."""
         return visit_rollup(self.lines)
 
+    @_table(shared=True)
+    def reported_visits(self) -> DataFrame:
+        """Visits of the reporting months with the attributes that the report's sections read."""
+        return visit_rollup(self.lines, _REPORTED)
+
     def visits(self, *attributes: str) -> DataFrame:
         """Visits of the reporting months with at least the given attributes."""
-        return self.all_visits if self._reuse else visit_rollup(self.lines, attributes)
+        if not self._reuse:
+            return visit_rollup(self.lines, attributes)
+        return self.reported_visits if set(attributes) <= set(_REPORTED) else self.all_visits
 
     @_table()
     def national(self) -> DataFrame:
         """One row with ``national_net``, the value of all visits."""
-        return national_net(self.all_visits if self._reuse else self.lines)
+        return national_net(self.reported_visits if self._reuse else self.lines)
 
     @_table(shared=True)
     def outlets(self) -> DataFrame:
@@ -218,7 +224,7 @@ class Tables:
 
     @_table(shared=True)
     def product_sales(self) -> DataFrame:
-        first_categories = products.product_categories(self.sold_overall)
+        first_categories = products.product_categories(self.sold_to_outlets)
         return products.product_sales(self.sold_to_outlets, first_categories)
 
     @_table()
