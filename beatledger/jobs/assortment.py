@@ -18,7 +18,8 @@ from beatledger.jobs.activity import rep_scorecard, visit_rollup
 from beatledger.jobs.loading import load_pivot, pivot_months, read_lines, read_productivity
 from beatledger.jobs.products import product_categories, product_lines
 from beatledger.operators.hot_keys import even_lookup
-from beatledger.operators.relational import align, as_doubles, spine, top_n, with_totals
+from beatledger.operators.relational import align, as_doubles, slot_of, spine, top_n, with_totals
+from beatledger.operators.small_groups import reduce_groups
 from beatledger.sources.landed import read_raw
 from beatledger.workspace import checkpointed
 
@@ -116,7 +117,12 @@ def sku_distribution(
 
     The rows have a category only if ``categories``, a table of product and category, is given.
     """
-    skus = _distributed_skus(pivot, F.count_distinct("rep").alias("reps"), _monthly_sums(months))
+    per_slot = pivot.groupBy("product", slot_of(pivot, "rep")).agg(
+        F.sum("total").alias("total"),
+        F.size(F.collect_set("rep")).alias("reps"),
+        _monthly_sums(months),
+    )
+    skus = _distributed_skus(per_slot, F.sum("reps").alias("reps"), _monthly_sums(months))
     columns = ["product", "rank_no", "total_upc", "reps", "by_month"]
     if categories is not None:
         skus = skus.join(categories, "product", "left").fillna({"category": UNCATEGORISED})
@@ -208,13 +214,8 @@ def run_sku_movers(
     return as_doubles(sku_movers(pivot, months))
 
 
-def rep_assortment(
-    pivot: DataFrame, months: Sequence[str], complete_share: float = COMPLETE_MONTH_SHARE
-) -> DataFrame:
-    """How wide a range each selling rep has, and how much of it rests on one pivot row.
-
-    The manager is the one on the rep's first row.
-    """
+def _ranges(pivot: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Each rep's products and UPC, in all and month by month."""
     sold_in = [F.max(F.col("by_month")[i]) > 0 for i in range(len(months))]
     per_product = pivot.groupBy("rep", "product").agg(
         *from_first_row("src_file", "src_row", "manager"),
@@ -225,7 +226,7 @@ def rep_assortment(
     )
     # Products are counted for every month, since only the sums tell which is the last complete one.
     monthly_skus = [F.count_if(F.col("sold_in")[i]) for i in range(len(months))]
-    per_rep = per_product.groupBy("rep").agg(
+    return per_product.groupBy("rep").agg(
         *from_first_row("manager"),
         F.count("upc").alias("skus"),
         F.array(*monthly_skus).alias("monthly_skus"),
@@ -234,6 +235,16 @@ def rep_assortment(
         pct(F.max("best_row"), F.sum("upc")).alias("top_share"),
         _monthly_sums(months),
     )
+
+
+def rep_assortment(
+    pivot: DataFrame, months: Sequence[str], complete_share: float = COMPLETE_MONTH_SHARE
+) -> DataFrame:
+    """How wide a range each selling rep has, and how much of it rests on one pivot row.
+
+    The manager is the one on the rep's first row.
+    """
+    per_rep = reduce_groups(pivot, ["rep"], lambda rows: _ranges(rows, months))
     skus_last = F.element_at("monthly_skus", F.col("last_complete")).alias("skus_last")
     return (
         _with_last_complete(per_rep, months, complete_share)
@@ -252,21 +263,20 @@ def run_rep_assortment(
     return as_doubles(rep_assortment(pivot, months))
 
 
-def _per_rep(pivot: DataFrame, over_products: Column) -> DataFrame:
-    """Each rep's most frequent manager, and an aggregate over each distinct ``sold_product``."""
-    sets = [["rep", "manager"], ["rep", "product"]]
-    return (
-        pivot.groupingSets(sets, "rep", "manager", "product")
-        .agg(F.count("*").alias("n"), (F.max("total") > 0).alias("sold"))
-        .withColumn("sold_product", F.when(F.col("sold"), F.col("product")))
-        .groupBy("rep")
-        .agg(best_by("manager", "n").alias("manager"), over_products)
+def _per_rep(pivot: DataFrame) -> DataFrame:
+    """Each rep's most frequent manager, the smallest in a tie, and the ``products`` they sold.
+
+    The catalogue bounds that set, however many rows a rep has.
+    """
+    return pivot.groupBy("rep").agg(
+        F.mode("manager", deterministic=True).alias("manager"),
+        F.collect_set(F.when(F.col("total") > 0, F.col("product"))).alias("products"),
     )
 
 
 def rep_manager(pivot: DataFrame) -> DataFrame:
     """Each rep's most frequent manager over their pivot rows, and how many products they sold."""
-    return _per_rep(pivot, F.count("sold_product").alias("skus"))
+    return _per_rep(pivot).select("rep", "manager", F.size("products").cast("long").alias("skus"))
 
 
 def run_rep_manager(
@@ -302,7 +312,7 @@ def _teams(scorecard: DataFrame, pivot: DataFrame) -> DataFrame:
     ]
     return (
         scorecard.select("rep", "tc", "pc", "outlets", "net", "present_days")
-        .join(_per_rep(pivot, F.collect_list("sold_product").alias("products")), "rep", "full")
+        .join(_per_rep(pivot), "rep", "full")
         .fillna({"manager": UNMAPPED})
         .select("*", F.posexplode_outer("products").alias("place", "product"))
         .groupBy("manager")

@@ -95,14 +95,14 @@ def distributor_summary(
 
     The share of the top n is 0 while there are fewer than n distributors.
     """
-    per_product = checkpointed(
-        lines.groupBy("distributor", "product").agg(
+    sums = checkpointed(
+        lines.groupingSets([["distributor"], ["product"]], "distributor", "product").agg(
             F.sum("net").alias("net"),
             F.min("visit_date").alias("first_date"),
             F.max("visit_date").alias("last_date"),
         )
     )
-    sales = per_product.groupBy("distributor").agg(F.sum("net").alias("net"))
+    sales = sums.where(F.col("distributor").isNotNull())
     leading = [
         F.when(F.count("*") >= n, total("net", where=F.col("rank_no") <= n))
         .otherwise(0)
@@ -119,7 +119,7 @@ def distributor_summary(
         sales.agg(F.count("*").alias("distributors"), total("net").alias("net")),
         top_n(sales, max(tops), F.desc("net")).agg(*leading),
         _reach(lines, [], "outlets", "visits", "beats", "reps"),
-        per_product.agg(*span),
+        sums.agg(*span),
         national,
     )
     return figures.select(

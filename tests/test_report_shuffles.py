@@ -2,13 +2,14 @@
 
 import pytest
 
-from beatledger.jobs import products
+from beatledger.jobs import assortment, products
 from beatledger.plans.tables import Tables
 from tests.support.exports import write_exports
 from tests.support.frames import table
 from tests.support.settings import spark_settings
 
 OUTLETS = 2000
+REPS, SKUS = 400, 10
 
 
 def shuffles_under(node):
@@ -74,3 +75,19 @@ def test_condensed_lines_do_not_grow_with_the_outlets(many_outlets):
         ("Soap", OUTLETS),
         ("Tea", 2 * OUTLETS),
     ]
+
+
+def test_ranges_are_exact_without_a_row_per_rep_and_product(spark, tmp_path, whole_plans):
+    # Each rep stands equally often under two managers.
+    pivot = [
+        dict(manager="BA"[sku % 2], rep=f"Rep {rep}", product=f"SKU {sku}", april_upc=1)
+        for rep in range(REPS)
+        for sku in range(SKUS)
+    ]
+    tables = Tables.read(spark, write_exports(tmp_path, upc_pivot=pivot), reuse=True)
+    managers = assortment.rep_manager(tables.pivot)
+    skus = assortment.sku_distribution(tables.pivot, tables.pivot_months)
+    assert rows_shuffled(managers) < REPS * SKUS / 4
+    assert rows_shuffled(skus) < REPS * SKUS / 4
+    assert table(managers, "manager", "skus") == [("A", SKUS)] * REPS
+    assert table(skus, "reps", "total_upc") == [(REPS, REPS)] * SKUS
