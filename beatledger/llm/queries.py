@@ -94,12 +94,18 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each text lies in 400-byte strings that occur twice, and the ``text`` left.
 
     A character that a cut goes through is U+FFFD in that text; the digest is of the exact bytes.
+    ``passages`` are the repeats of over 50 words, by word number. They are listed even where they
+    have too few bytes to be removed.
     """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(
+            spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+        )
+
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    removed = F.aggregate(
-        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
-    )
-    return substring_dedup.remove_repeats(docs).select(
+    removed = covered("spans")
+    return substring_dedup.remove_repeats(docs, passage_words=substring_dedup.PASSAGE_WORDS).select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
@@ -107,6 +113,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
         "spans",
+        covered("passages").alias("n_passage_words"),
+        "passages",
     )
 
 

@@ -9,9 +9,12 @@ lead occurs twice. Nothing is lost by either step, and every repeat is establish
 2. Each bucket is sorted by multikey quicksort and compares neighbours.
 3. Windows on a bucket's boundary go through the same steps read backwards, which parts those that
    only agree after the anchor. The few on a boundary both times are compared by a join.
+
+A passage of many short words can repeat and still have too few bytes to be removed. The same steps
+find such passages when they read each word as its fingerprint, which makes all words equally long.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -31,11 +34,15 @@ from beatledger.llm.suffix_buckets import (
     lead_length,
     merge_spans,
 )
+from beatledger.llm.words import fingerprint_words
 from beatledger.operators.relational import salted_join
 
 WIDTH = 400
+PASSAGE_WORDS = 51
 BUCKET_BYTES = 12 << 20
 
+_FINGERPRINT_BYTES = 8
+
 # Spark draws the splitters from a sample that it gathers on the driver. Suffixes are long, so it is
 # asked for 20 per bucket in place of 100, and with many buckets for about so many in all.
 _SPLITTER_SAMPLE = 20_000
@@ -47,6 +54,13 @@ _OUTLINES = f"""doc_id BIGINT, twins {_SPANS},
 _STRETCHES = "doc_id BIGINT, start BIGINT, anchor BIGINT, end BIGINT, bytes BINARY"
 
 Batches = Iterator[pa.RecordBatch]
+# Gives the bytes in which repeats are sought, end to end, and the offsets of the texts in them.
+Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def _fingerprint_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    fingerprints, counts = fingerprint_words(texts)
+    return fingerprints.view(np.uint8), offsets_of(counts) * _FINGERPRINT_BYTES
 
 
 def _per_text(rows: np.ndarray, texts: int, **fields: np.ndarray) -> pa.Array:
@@ -76,10 +90,10 @@ def _stretch_rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch(list(columns), ["doc_id", "start", "anchor", "end", "bytes"])
 
 
-def _outline(batches: Batches, width: int) -> Batches:
+def _outline(batches: Batches, read: Reader, width: int) -> Batches:
     """Each text's stretches. Twins within a block are settled at once, and only one goes on."""
     for block in blocks(batches):
-        data, offsets = bytes_of(block["text"])
+        data, offsets = read(block["text"])
         stretches, leads = find_stretches(data, offsets, width)
         rows = np.searchsorted(offsets, stretches.starts, "right") - 1
         starts, anchors, ends = (column - offsets[rows] for column in stretches)
@@ -97,15 +111,15 @@ def _outline(batches: Batches, width: int) -> Batches:
         )
 
 
-def _cut_stretches(batches: Batches) -> Batches:
+def _cut_stretches(batches: Batches, read: Reader) -> Batches:
     for block in blocks(batches):
-        data, offsets = bytes_of(block["text"])
+        data, offsets = read(block["text"])
         rows, *places = _fields(block["stretches"], "start", "anchor", "end")
         stretches = Stretches(*(place + offsets[rows] for place in places))
         yield _stretch_rows(block["doc_id"].take(rows), *places, _bytes_at(data, stretches))
 
 
-def _shared_stretches(texts: DataFrame, outlines: DataFrame) -> DataFrame:
+def _shared_stretches(texts: DataFrame, read: Reader, outlines: DataFrame) -> DataFrame:
     """The stretches whose lead is not unique, with their bytes.
 
     It is the unique ones that are looked up, since an aggregate finds them and no hot key is
@@ -137,7 +151,7 @@ def _shared_stretches(texts: DataFrame, outlines: DataFrame) -> DataFrame:
     )
     shared = ScratchTable(shared, "shared-stretches").rows
     wanted, _ = split_by_ids(texts, shared)
-    return wanted.join(shared, "doc_id").mapInArrow(_cut_stretches, _STRETCHES)
+    return wanted.join(shared, "doc_id").mapInArrow(partial(_cut_stretches, read=read), _STRETCHES)
 
 
 def _sort_bucket(batches: Batches, width: int) -> Batches:
@@ -187,12 +201,12 @@ def _across_boundaries(stretches: DataFrame, width: int) -> DataFrame:
 
 
 def _repeated_spans(
-    texts: DataFrame, width: int, bucket_bytes: int, scratch: ScratchSpace
+    texts: DataFrame, read: Reader, width: int, bucket_bytes: int, scratch: ScratchSpace
 ) -> DataFrame:
     """``(doc_id, start, end)``; the spans may overlap."""
-    outlines = texts.mapInArrow(partial(_outline, width=width), _OUTLINES)
+    outlines = texts.mapInArrow(partial(_outline, read=read, width=width), _OUTLINES)
     outlines = scratch.keep(outlines, "outlines")
-    shared = ScratchTable(_shared_stretches(texts, outlines), "stretches")
+    shared = ScratchTable(_shared_stretches(texts, read, outlines), "stretches")
     forwards = scratch.adopt(_sweep(shared.rows, width, bucket_bytes))
     shared.discard()
     on_boundaries = forwards.where(F.col("bytes").isNotNull())
@@ -208,18 +222,49 @@ def _repeated_spans(
     return reduce(DataFrame.union, parts)
 
 
-def _cut_out(batches: Batches) -> Batches:
+def _repeated_passages(
+    texts: DataFrame, words: int, bucket_bytes: int, scratch: ScratchSpace
+) -> DataFrame:
+    """``(doc_id, start, end)`` in words; the spans may overlap.
+
+    They are rounded inwards, since the fingerprints of different words may begin or end alike.
+    """
+    size = _FINGERPRINT_BYTES
+    spans = _repeated_spans(texts, _fingerprint_bytes, words * size, bucket_bytes, scratch)
+    start, end = F.ceil(F.col("start") / size), F.floor(F.col("end") / size)
+    return spans.select("doc_id", start.alias("start"), end.alias("end"))
+
+
+def _by_document(found: dict[str, DataFrame]) -> DataFrame:
+    """A row for each document that has any span, with a list of its spans under each name."""
+    parts = [
+        spans.select("doc_id", F.struct("start", "end").alias(name))
+        for name, spans in found.items()
+    ]
+    spans = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return spans.groupBy("doc_id").agg(*(F.collect_list(name).alias(name) for name in found))
+
+
+def _cut_out(batches: Batches, reported: list[str]) -> Batches:
+    """Removes ``spans`` from the texts. The spans in the ``reported`` columns are only merged."""
     for block in blocks(batches):
-        spans = _merged(*_fields(block["spans"], "start", "end"), len(block))
+        spans, *others = (
+            _merged(*_fields(block[name], "start", "end"), len(block))
+            for name in ("spans", *reported)
+        )
         kept = []
         for text, removed in zip(block["text"].cast(pa.binary()).to_pylist(), spans.to_pylist()):
             edges = [0, *(edge for span in removed for edge in span.values()), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        yield pa.record_batch({"doc_id": block["doc_id"], "spans": spans, "kept": kept})
+        columns = {"doc_id": block["doc_id"], "spans": spans, "kept": kept}
+        yield pa.record_batch(columns | dict(zip(reported, others)))
 
 
 def remove_repeats(
-    docs: DataFrame, width: int = WIDTH, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    width: int = WIDTH,
+    bucket_bytes: int = BUCKET_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """``(doc_id, spans, kept)`` per document: the removed runs and the UTF-8 bytes that remain.
 
@@ -228,17 +273,29 @@ def remove_repeats(
     and a cut may fall inside a character. Null, empty and short texts lose nothing. Rows that
     repeat an id are one document and so do not repeat each other; rows without an id and other
     columns are ignored.
+
+    With ``passage_words``, a column ``passages`` follows, at the price of a second search. It holds
+    the maximal runs of words that lie in so many consecutive words which also start anywhere else,
+    whatever their spacing and the case of A to Z. Runs are numbered in the input's words, from 0
+    and with exclusive ends. They have no bearing on what is removed.
     """
     texts = identified(texts_of(docs))
     with ScratchSpace() as scratch:
-        spans = _repeated_spans(texts, width, bucket_bytes, scratch).groupBy("doc_id")
-        spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        spans = ScratchTable(spans, "repeats").rows
+        found = {"spans": _repeated_spans(texts, bytes_of, width, bucket_bytes, scratch)}
+        if passage_words:
+            found["passages"] = _repeated_passages(texts, passage_words, bucket_bytes, scratch)
+        spans = ScratchTable(_by_document(found), "repeats").rows
+    _, *reported = found
     touched, untouched = split_by_ids(texts, spans)
     schema = f"doc_id BIGINT, spans {_SPANS}, kept BINARY"
-    shortened = touched.join(spans, "doc_id").mapInArrow(_cut_out, schema)
+    schema += "".join(f", {name} {_SPANS}" for name in reported)
+    cut_out = partial(_cut_out, reported=reported)
+    shortened = touched.join(spans, "doc_id").mapInArrow(cut_out, schema)
     return shortened.union(
         untouched.select(
-            "doc_id", F.array().alias("spans"), F.col("text").cast("binary").alias("kept")
+            "doc_id",
+            F.array().alias("spans"),
+            F.col("text").cast("binary").alias("kept"),
+            *(F.array().alias(name) for name in reported),
         )
     )

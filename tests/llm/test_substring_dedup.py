@@ -18,6 +18,7 @@ from tests.llm.corpora import (
     prose,
     sample_texts,
     with_stray_rows,
+    words_of,
     write_documents,
 )
 from tests.support.frames import table
@@ -40,6 +41,24 @@ def by_counting_every_window(texts, width):
         yield doc_id, spans, bytes(byte for byte, out in zip(data, gone) if not out)
 
 
+def by_counting_every_passage(texts, length):
+    """By id, the runs of words that lie in ``length`` consecutive words which occur twice."""
+    words = {doc_id: tuple(words_of(text)) for doc_id, text in texts.items()}
+
+    def windows(sequence):
+        return (sequence[start : start + length] for start in range(len(sequence) - length + 1))
+
+    counts = Counter(window for sequence in words.values() for window in windows(sequence))
+    passages = {}
+    for doc_id, sequence in words.items():
+        covered = bytearray(len(sequence))
+        for start, window in enumerate(windows(sequence)):
+            if counts[window] > 1:
+                covered[start : start + length] = b"\1" * length
+        passages[doc_id] = [match.span() for match in re.finditer(b"\1+", covered)]
+    return passages
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**63, 2**64 - 1])] * 3), min_size=1))
 def test_multikey_quicksort_orders_rows(rows):
@@ -78,11 +97,43 @@ def test_the_query_on_sample_and_borderline_texts(spark, sample_data, tmp_path):
     ]
     found = table(queries.repeated_substrings(spark, write_documents(tmp_path, texts)))
     assert [row[:5] for row in found] == expected
+    passages = by_counting_every_passage(texts, 51)
     assert [row[5:] for row in found] == [
-        (kept.decode(errors="replace"), spans) for _, spans, kept in counted
+        (kept.decode(errors="replace"), spans, sum(end - start for start, end in runs), runs)
+        for doc_id, spans, kept in counted
+        for runs in [passages[doc_id]]
     ]
 
 
+def test_a_repeat_of_over_50_words_is_reported_though_too_short_to_be_removed(spark, tmp_path):
+    passage = " ".join(f"p{number}" for number in range(51))
+    shorter = " ".join(f"s{number}" for number in range(50))
+    texts = {
+        1: f"one {passage} two",
+        2: "three four\n" + passage.upper().replace(" ", " \t"),
+        3: f"five {shorter} six",
+        4: f"seven {shorter} eight",
+        5: prose(5, 300),
+    }
+    found = queries.repeated_substrings(spark, write_documents(tmp_path, texts))
+    assert table(found, "doc_id", "n_passage_words", "passages", "n_removed", "text") == [
+        (1, 51, [(1, 52)], 0, texts[1]),
+        (2, 51, [(2, 53)], 0, texts[2]),
+        *((doc_id, 0, [], 0, texts[doc_id]) for doc_id in (3, 4, 5)),
+    ]
+
+
+@pytest.mark.parametrize("length", [2, 9])
+def test_small_buckets_give_the_same_as_counting_every_passage(cluster, length):
+    # Among so many different neighbours of a passage, some fingerprints begin or end alike.
+    passages = [prose(-more - 2, length + more, "bb") for more in (-1, 0, 4)]
+    made = [f"{prose(n, n % 7)} {passages[n % 3]} {prose(n, n % 5, 'cc')}" for n in range(600)]
+    texts = numbered([*ODD_TEXTS, *made])
+    found = remove_repeats(documents(cluster, texts), 60, 9000, passage_words=length)
+    expected = by_counting_every_passage(texts, length)
+    assert table(found) == [(*row, expected[row[0]]) for row in by_counting_every_window(texts, 60)]
+
+
 def test_stray_rows_do_not_make_a_document_repeat_itself(spark):
     docs = with_stray_rows(documents(spark, {1: "abcdefgh", 2: "xxcdefyy"}))
     assert table(remove_repeats(docs, width=4), "doc_id", "kept") == [(1, b"abgh"), (2, b"xxyy")]
