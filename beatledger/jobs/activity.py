@@ -95,11 +95,40 @@ def run_visit_rollup(
     return as_doubles(visits)
 
 
+def condensed_visits(visits: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row for all visits that share these attributes and their outcome.
+
+    These sums stand in for the visits in every analysis that counts with ``count_visits``.
+    """
+    return visits.groupBy(*attributes, "productive").agg(
+        F.count("*").alias("visit_count"),
+        F.sum("net").alias("net"),
+        F.sum("line_count").alias("line_count"),
+    )
+
+
+def _is_condensed(visits: DataFrame) -> bool:
+    return "visit_count" in visits.columns
+
+
+def count_visits(visits: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate that counts visits, whether they have a row each or are condensed."""
+    if _is_condensed(visits):
+        return total("visit_count", where)
+    return F.count("*") if where is None else F.count_if(where)
+
+
+def _calls_and_sales(visits: DataFrame) -> list[Column]:
+    return [
+        count_visits(visits).alias("tc"),
+        count_visits(visits, F.col("productive")).alias("pc"),
+        total("net").alias("net"),
+    ]
+
+
 def conversion(visits: DataFrame, *keys: str) -> DataFrame:
     """Visits ``tc``, productive visits ``pc``, their share ``conv`` and sales ``net`` per key."""
-    counted = visits.groupBy(*keys).agg(
-        F.count("*").alias("tc"), F.count_if("productive").alias("pc"), total("net").alias("net")
-    )
+    counted = visits.groupBy(*keys).agg(*_calls_and_sales(visits))
     return counted.select(*keys, "tc", "pc", pct("pc", "tc").alias("conv"), "net")
 
 
@@ -127,16 +156,15 @@ def run_booking_months(spark: SparkSession, source: str) -> DataFrame:
 
 
 def national_net(lines: DataFrame) -> DataFrame:
-    """One row with the value of all visits, taken from the lines without a shuffle by visit."""
-    return lines.where(F.col("visit_id").isNotNull()).agg(F.sum("net").alias("national_net"))
+    """One row with the value of all visits, from lines or their sums, with no shuffle by visit."""
+    of_visits = lines if _is_condensed(lines) else lines.where(F.col("visit_id").isNotNull())
+    return of_visits.agg(F.sum("net").alias("national_net"))
 
 
 def _activity(visits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Visit totals with distinct outlets. Summing per outlet first makes both counts plain ones."""
     per_outlet = visits.groupBy(*by, "outlet_id").agg(
-        F.count("*").alias("tc"),
-        F.count_if("productive").alias("pc"),
-        total("net").alias("net"),
+        *_calls_and_sales(visits),
         F.sum("line_count").alias("line_count"),
         F.sum(F.when(F.col("productive"), F.col("line_count")).otherwise(0)).alias("ordered_lines"),
     )
@@ -211,11 +239,7 @@ def monthly_trend(
     figures = align(
         ["period_name"],
         spine(visits.sparkSession, "period_name", months),
-        visits.groupBy("period_name").agg(
-            F.count("*").alias("tc"),
-            F.count_if("productive").alias("pc"),
-            total("net").alias("net"),
-        ),
+        visits.groupBy("period_name").agg(*_calls_and_sales(visits)),
         productivity.groupBy("period_name").agg(
             F.count_if(F.col("present_days") > 0).alias("users_present"),
             F.sum("present_days").alias("present_days"),
@@ -504,7 +528,7 @@ def no_sale_visits(visits: DataFrame) -> DataFrame:
 
 def no_sale_by_category(visits: DataFrame) -> DataFrame:
     """No-sale visits per ``reason_cat``, each row with the count over all categories."""
-    counts = no_sale_visits(visits).groupBy("reason_cat").agg(F.count("*").alias("n"))
+    counts = no_sale_visits(visits).groupBy("reason_cat").agg(count_visits(visits).alias("n"))
     return attach(counts, counts.agg(F.sum("n").alias("no_sale_total")))
 
 
@@ -519,9 +543,10 @@ def run_no_sale_by_category(
 
 def no_sale_by_zone(visits: DataFrame) -> DataFrame:
     """The share of visits without an order in each ``zone_name`` that has one."""
+    no_sales = count_visits(visits, ~F.col("productive"))
     return (
         visits.groupBy("zone_name")
-        .agg(F.count_if(~F.col("productive")).alias("n"), F.count("*").alias("tc"))
+        .agg(no_sales.alias("n"), count_visits(visits).alias("tc"))
         .where(F.col("n") > 0)
         .withColumn("pct", pct("n", "tc"))
     )
@@ -541,7 +566,7 @@ def no_sale_reasons(visits: DataFrame, listed: int = 14) -> DataFrame:
     reasons = (
         no_sale_visits(visits)
         .groupBy("reason", "reason_cat")
-        .agg(F.count("*").alias("n"))
+        .agg(count_visits(visits).alias("n"))
         .groupBy("reason")
         .agg(F.sum("n").alias("n"), best_by("reason_cat", "n").alias("reason_cat"))
     )
@@ -566,7 +591,7 @@ def top_reasons_by_zone(visits: DataFrame, per_zone: int = 3) -> DataFrame:
     return (
         no_sale_visits(visits)
         .groupBy("zone_name", "reason")
-        .agg(F.count("*").alias("n"))
+        .agg(count_visits(visits).alias("n"))
         .withColumn("rank_no", within_zone)
         .where(F.col("rank_no") <= per_zone)
         .withColumn("explained", F.sum("n").over(zone))

@@ -107,6 +107,15 @@ def _monthly_sums(months: Sequence[str]) -> Column:
     return F.array(*(F.sum(F.col("by_month")[i]) for i in range(len(months)))).alias("by_month")
 
 
+def sku_sums(pivot: DataFrame, months: Sequence[str]) -> DataFrame:
+    """UPC and reps in a few rows per product, which stand in for the pivot in analyses of SKUs."""
+    return pivot.groupBy("product", slot_of(pivot, "rep")).agg(
+        F.sum("total").alias("total"),
+        F.size(F.collect_set("rep")).alias("reps"),
+        _monthly_sums(months),
+    )
+
+
 def sku_distribution(
     pivot: DataFrame,
     months: Sequence[str],
@@ -117,11 +126,7 @@ def sku_distribution(
 
     The rows have a category only if ``categories``, a table of product and category, is given.
     """
-    per_slot = pivot.groupBy("product", slot_of(pivot, "rep")).agg(
-        F.sum("total").alias("total"),
-        F.size(F.collect_set("rep")).alias("reps"),
-        _monthly_sums(months),
-    )
+    per_slot = pivot if "reps" in pivot.columns else sku_sums(pivot, months)
     skus = _distributed_skus(per_slot, F.sum("reps").alias("reps"), _monthly_sums(months))
     columns = ["product", "rank_no", "total_upc", "reps", "by_month"]
     if categories is not None:
@@ -263,11 +268,14 @@ def run_rep_assortment(
     return as_doubles(rep_assortment(pivot, months))
 
 
-def _per_rep(pivot: DataFrame) -> DataFrame:
+def per_rep(pivot: DataFrame) -> DataFrame:
     """Each rep's most frequent manager, the smallest in a tie, and the ``products`` they sold.
 
-    The catalogue bounds that set, however many rows a rep has.
+    The catalogue bounds that set, however many rows a rep has. The result stands in for the pivot
+    in ``rep_manager`` and ``manager_scorecard``.
     """
+    if "products" in pivot.columns:
+        return pivot
     return pivot.groupBy("rep").agg(
         F.mode("manager", deterministic=True).alias("manager"),
         F.collect_set(F.when(F.col("total") > 0, F.col("product"))).alias("products"),
@@ -276,7 +284,7 @@ def _per_rep(pivot: DataFrame) -> DataFrame:
 
 def rep_manager(pivot: DataFrame) -> DataFrame:
     """Each rep's most frequent manager over their pivot rows, and how many products they sold."""
-    return _per_rep(pivot).select("rep", "manager", F.size("products").cast("long").alias("skus"))
+    return per_rep(pivot).select("rep", "manager", F.size("products").cast("long").alias("skus"))
 
 
 def run_rep_manager(
@@ -312,7 +320,7 @@ def _teams(scorecard: DataFrame, pivot: DataFrame) -> DataFrame:
     ]
     return (
         scorecard.select("rep", "tc", "pc", "outlets", "net", "present_days")
-        .join(_per_rep(pivot), "rep", "full")
+        .join(per_rep(pivot), "rep", "full")
         .fillna({"manager": UNMAPPED})
         .select("*", F.posexplode_outer("products").alias("place", "product"))
         .groupBy("manager")

@@ -150,8 +150,12 @@ def run_distributor_summary(
 
 
 def repeat_purchase(lines: DataFrame) -> DataFrame:
-    """How many shops ordered on one, on two and on more visits."""
-    per_shop = lines.groupBy("shop").agg(F.count_distinct("visit_id").alias("visits"))
+    """How many shops ordered on one, on two and on more visits.
+
+    One row per shop with its ``visits``, as ``outlet_rfm`` gives, may stand in for the lines.
+    """
+    visits = F.count_distinct("visit_id").alias("visits")
+    per_shop = lines if "visits" in lines.columns else lines.groupBy("shop").agg(visits)
     counts = per_shop.agg(
         F.count_if(F.col("visits") == 1).alias("once"),
         F.count_if(F.col("visits") == 2).alias("twice"),

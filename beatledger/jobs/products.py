@@ -56,8 +56,12 @@ def product_lines(lines: DataFrame) -> DataFrame:
 
 
 def narrowed(lines: DataFrame) -> DataFrame:
-    """Every order line, with only the columns that the analyses of products and zones read."""
-    return lines.select(*_KIND_OF_LINE, *ROW_ORDER, "zone_name", "outlet_id", "net", "qty")
+    """Only the order lines and the columns that the analyses of products and zones read.
+
+    A line with neither a product nor a value, as a visit without a sale has, adds to none of them.
+    """
+    counted = lines.where((F.col("product") != "") | (F.col("net") != 0))
+    return counted.select(*_KIND_OF_LINE, *ROW_ORDER, "zone_name", "outlet_id", "net", "qty")
 
 
 def condensed(lines: DataFrame) -> DataFrame:

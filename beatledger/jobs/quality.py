@@ -30,7 +30,7 @@ from beatledger.functions.cells import (
     parse_time,
 )
 from beatledger.functions.measures import pct, rates_agree, total
-from beatledger.jobs.activity import no_sale_visits, visit_rollup
+from beatledger.jobs.activity import count_visits, no_sale_visits, visit_rollup
 from beatledger.jobs.loading import (
     PRODUCTIVITY_COUNTS,
     clean_visit_lines,
@@ -102,7 +102,7 @@ def data_quality(
         roster.agg(F.count_if(F.col("designation") == UNASSIGNED).alias("users_no_designation")),
         zero_sale_beats(beat_coverage),
         no_sale_visits(visits).agg(
-            F.count_if(F.col("reason") == NOT_RECORDED).alias("reason_blank")
+            count_visits(visits, F.col("reason") == NOT_RECORDED).alias("reason_blank")
         ),
     )
 

@@ -44,26 +44,30 @@ def core_sections(t: Tables) -> dict[str, Build]:
     """The sections that the six required exports give."""
     return {
         "headline_kpis": lambda: activity.headline_kpis(
-            t.visits("outlet_id"), t.roster, t.outlets, t.beats, t.productivity
+            t.counted_visits("outlet_id"), t.roster, t.outlets, t.beats, t.productivity
         ),
         "monthly_trend": lambda: t.monthly_trend,
         "headcount_arc": lambda: activity.headcount_arc(t.productivity, t.has_user_status),
         "roster_breakdown": lambda: activity.roster_breakdown(t.roster),
         "joiners_by_month": lambda: activity.joiners_by_month(t.roster),
-        "idle_reps": lambda: activity.idle_reps(t.roster, t.visits("rep")),
+        "idle_reps": lambda: activity.idle_reps(t.roster, t.visiting_reps),
         "rep_scorecard": lambda: t.rep_scorecard,
-        "no_sale_by_category": lambda: activity.no_sale_by_category(t.visits("reason_cat")),
-        "no_sale_by_zone": lambda: activity.no_sale_by_zone(t.visits("zone_name")),
-        "no_sale_reasons": lambda: activity.no_sale_reasons(t.visits("reason", "reason_cat")),
+        "no_sale_by_category": lambda: activity.no_sale_by_category(t.counted_visits("reason_cat")),
+        "no_sale_by_zone": lambda: activity.no_sale_by_zone(t.counted_visits("zone_name")),
+        "no_sale_reasons": lambda: activity.no_sale_reasons(
+            t.counted_visits("reason", "reason_cat")
+        ),
         "top_reasons_by_zone": lambda: activity.top_reasons_by_zone(
-            t.visits("zone_name", "reason")
+            t.counted_visits("zone_name", "reason")
+        ),
+        "outlet_type_conversion": lambda: activity.outlet_type_conversion(
+            t.counted_visits("outlet_type")
         ),
-        "outlet_type_conversion": lambda: activity.outlet_type_conversion(t.visits("outlet_type")),
         "outlet_mix": lambda: outlets.outlet_mix(t.outlets),
         "zone_coverage": lambda: outlets.zone_coverage(
-            t.outlets, t.visits("outlet_id", "zone_name")
+            t.outlets, t.counted_visits("outlet_id", "zone_name")
         ),
-        "type_coverage": lambda: outlets.type_coverage(t.outlets, t.visits("outlet_id")),
+        "type_coverage": lambda: outlets.type_coverage(t.outlets, t.counted_visits("outlet_id")),
         "zero_sale_beats": lambda: outlets.zero_sale_beats(t.beat_coverage),
         "zone_totals": lambda: products.zone_totals(t.zone_sales, t.outlets),
         "category_tail_rollup": lambda: products.category_tail_rollup(t.matrix, t.sold_to_outlets),
@@ -75,7 +79,7 @@ def core_sections(t: Tables) -> dict[str, Build]:
             t.sold_overall, t.outlets
         ),
         "data_quality": lambda: quality.data_quality(
-            t.outlets, t.sold_overall, t.roster, t.beat_coverage, t.visits("reason")
+            t.outlets, t.sold_overall, t.roster, t.beat_coverage, t.counted_visits("reason")
         ),
     }
 
@@ -84,23 +88,28 @@ def _pivot_sections(t: Tables, core: CoreFigures) -> dict[str, Build]:
     return {
         "assortment_by_month": lambda: assortment.assortment_by_month(t.pivot, t.pivot_months),
         "sku_distribution": lambda: assortment.sku_distribution(
-            t.pivot, t.pivot_months, core.product_categories()
+            t.sku_pivot, t.pivot_months, core.product_categories()
         ),
-        "sku_concentration": lambda: assortment.sku_concentration(t.pivot),
-        "sku_movers": lambda: assortment.sku_movers(t.pivot, t.pivot_months),
+        "sku_concentration": lambda: assortment.sku_concentration(t.sku_pivot),
+        "sku_movers": lambda: assortment.sku_movers(t.sku_pivot, t.pivot_months),
         "rep_assortment": lambda: assortment.rep_assortment(t.pivot, t.pivot_months),
         "rep_manager": lambda: t.rep_manager,
-        "manager_scorecard": lambda: assortment.manager_scorecard(core.rep_scorecard(), t.pivot),
+        "manager_scorecard": lambda: assortment.manager_scorecard(
+            core.rep_scorecard(), t.rep_pivot
+        ),
     }
 
 
-def _line_sections(t: Tables, core: CoreFigures) -> dict[str, Build]:
+def _line_sections(t: Tables, core: CoreFigures, has_shops: bool = False) -> dict[str, Build]:
+    """``has_shops`` says that ``t.shops`` lists every shop, which takes one valid visit date."""
     return {
         "distributor_scorecard": lambda: distributors.distributor_scorecard(t.visit_lines),
         "distributor_summary": lambda: distributors.distributor_summary(
             t.visit_lines, core.national()
         ),
-        "repeat_purchase": lambda: distributors.repeat_purchase(t.visit_lines),
+        "repeat_purchase": lambda: distributors.repeat_purchase(
+            t.shops if has_shops else t.visit_lines
+        ),
         "beat_performance": lambda: distributors.beat_performance(t.visit_lines),
         "sku_velocity": lambda: distributors.sku_velocity(t.visit_lines),
     }
@@ -135,8 +144,9 @@ def optional_blocks(tables: Tables, core: CoreFigures) -> dict[str, dict[str, Bu
     if has_rows(layouts.UPC_PIVOT):
         blocks["pivot"] = _pivot_sections(tables, core)
     if has_rows(layouts.VISIT_LINES.table):
-        blocks["lines"] = _line_sections(tables, core)
-        if not tables.repeated_visit_lines.where(F.col("visit_date").isNotNull()).isEmpty():
+        dated = not tables.repeated_visit_lines.where(F.col("visit_date").isNotNull()).isEmpty()
+        blocks["lines"] = _line_sections(tables, core, has_shops=dated)
+        if dated:
             blocks["rfm"] = _retention_sections(tables, core)
     return blocks
 

@@ -16,6 +16,10 @@ from beatledger.workspace import staged
 # The attributes of a visit that some section of the report reads.
 _REPORTED = [name for name in activity.VISIT_ATTRIBUTES if name not in ("order_ts", "region_name")]
 
+# The two sets of attributes by which several sections count visits.
+_KIND_OF_VISIT = ("period_name", "zone_name", "outlet_type", "reason_cat", "reason")
+_PLACE_OF_VISIT = ("outlet_id", "zone_name")
+
 
 def _table(shared: bool = False) -> Callable[[Callable], property]:
     """A table built once, by whichever thread asks first. ``shared`` ones may be written out.
@@ -46,7 +50,7 @@ class Tables:
 
     By default they are lazy, so one analysis reads only the columns that it needs. With ``reuse``,
     each table that costs a shuffle and feeds several analyses is computed once into the shared
-    folder. Of the clean order lines, only the columns for the analyses of products are copied.
+    folder. Of the clean order lines, only what the analyses of products read is copied.
 
     ``date_formats`` are further patterns for order and joining dates, and ``infer_dates`` also
     tries the format that fits each file best. With ``whole_rows``, a visit line is a repeat only if
@@ -143,10 +147,31 @@ class Tables:
             return visit_rollup(self.lines, attributes)
         return self.reported_visits if set(attributes) <= set(_REPORTED) else self.all_visits
 
+    @_table(shared=True)
+    def visits_by_kind(self) -> DataFrame:
+        return activity.condensed_visits(self.reported_visits, _KIND_OF_VISIT)
+
+    @_table(shared=True)
+    def visits_by_place(self) -> DataFrame:
+        return activity.condensed_visits(self.reported_visits, _PLACE_OF_VISIT)
+
+    def counted_visits(self, *attributes: str) -> DataFrame:
+        """``visits`` for analyses that only count them and add them up; condensed if reused."""
+        if self._reuse and set(attributes) <= set(_KIND_OF_VISIT):
+            return self.visits_by_kind
+        if self._reuse and set(attributes) <= set(_PLACE_OF_VISIT):
+            return self.visits_by_place
+        return self.visits(*attributes)
+
+    @_table()
+    def visiting_reps(self) -> DataFrame:
+        """At least one row for every ``rep`` who made a visit."""
+        return self.rep_scorecard if self._reuse else self.visits("rep")
+
     @_table()
     def national(self) -> DataFrame:
         """One row with ``national_net``, the value of all visits."""
-        return national_net(self.reported_visits if self._reuse else self.lines)
+        return national_net(self.visits_by_kind if self._reuse else self.lines)
 
     @_table(shared=True)
     def outlets(self) -> DataFrame:
@@ -189,6 +214,16 @@ class Tables:
     def pivot(self) -> DataFrame:
         return loading.load_pivot(self.raw[layouts.UPC_PIVOT], self.pivot_months)
 
+    @_table(shared=True)
+    def sku_pivot(self) -> DataFrame:
+        """``pivot`` for analyses of products; condensed if reused."""
+        return assortment.sku_sums(self.pivot, self.pivot_months) if self._reuse else self.pivot
+
+    @_table(shared=True)
+    def rep_pivot(self) -> DataFrame:
+        """``pivot`` for analyses of the reporting line, as one row per rep."""
+        return assortment.per_rep(self.pivot)
+
     @_table()
     def upc(self) -> DataFrame:
         """The pivot in long form."""
@@ -211,16 +246,17 @@ class Tables:
 
     @_table()
     def monthly_trend(self) -> DataFrame:
-        return activity.monthly_trend(self.visits("period_name"), self.productivity, self.months)
+        visits = self.counted_visits("period_name")
+        return activity.monthly_trend(visits, self.productivity, self.months)
 
     @_table(shared=True)
     def rep_scorecard(self) -> DataFrame:
         visits = self.visits("rep", "zone_name", "rep_level", "outlet_id")
         return activity.rep_scorecard(visits, self.productivity)
 
-    @_table(shared=True)
+    @_table()
     def rep_manager(self) -> DataFrame:
-        return assortment.rep_manager(self.pivot)
+        return assortment.rep_manager(self.rep_pivot)
 
     @_table(shared=True)
     def product_sales(self) -> DataFrame:
