Clean and parse each cell once for the row times of infer_date_formats

Symptom: infer_date_formats took 515 CPU seconds a GB to read one date per row.
Evidence: At 0.09 GB the stage that writes the row times took 42 CPU seconds. It cleaned the cell and cut off its clock again for every use, in a generated method too long for the JVM to compile.
Fix: The cell is cleaned once in a column of its own, matched together with its clock, and cast straight to a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 784 -> 342 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4051 -> 1160 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 842 -> 317 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -32,23 +32,34 @@ def _without_clock(text: Column) -> Column:
     return F.regexp_replace(text, _CLOCK, "")
 
 
-def _day_in(text: Column, format_name: str) -> Column:
-    """A text without a time of day as a date, if it has the format's shape and the day exists."""
-    shape = rf"\A{_SHAPES[format_name]}\z"
-    standard = F.regexp_replace(text, shape, "${year}-${month}-${day}")
+def _year_first(text: Column, format_name: str, ending: str = r"\z") -> Column:
+    """The text with its date as year-month-day, if it has the format's shape before ``ending``."""
+    shape = rf"\A{_SHAPES[format_name]}(?={ending})"
+    standard = text
+    if format_name != "iso":
+        standard = F.regexp_replace(text, shape, "${year}-${month}-${day}")
     if format_name == "named":
-        day, month, year = (F.split_part(text, F.lit("-"), F.lit(part)) for part in (1, 2, 3))
+        month = F.split_part(text, F.lit("-"), F.lit(2))
         number = F.array_position(F.lit([name[:3].lower() for name in MONTHS]), F.lower(month))
-        standard = F.concat_ws("-", year, number, day)
-    return F.when(text.rlike(shape), standard.try_cast("date"))
+        standard = F.overlay(standard, number.cast("string"), pos=len("yyyy-") + 1, len=len("MMM"))
+    return F.when(text.rlike(shape), standard)
 
 
-def parse_in_format(cell: str, format_name: str = "format_name") -> Column:
-    """A cell as a time in the format that another column names; null if it does not fit that."""
-    text = clean_text(cell)
-    days = (F.when(F.col(format_name) == n, _day_in(_without_clock(text), n)) for n in FORMATS)
-    written_out = F.concat(F.coalesce(*days).cast("string"), F.regexp_extract(text, _CLOCK, 0))
-    return written_out.cast("timestamp_ntz")
+def _day_in(text: Column, format_name: str) -> Column:
+    """A text without a time of day as a date, if it has the format's shape and the day exists."""
+    return _year_first(text, format_name).try_cast("date")
+
+
+def parse_in_format(cell: str, format_name: str = "format_name", is_clean: bool = False) -> Column:
+    """A cell as a time in the format that another column names; null if it does not fit that.
+
+    Spark repeats the cleaning wherever a format reads the text, and the JVM does not compile a
+    generated method of over 8000 bytes. For a large table, clean it first and say ``is_clean``.
+    """
+    text = F.col(cell) if is_clean else clean_text(cell)
+    ending = rf"{_CLOCK}|\z"
+    readings = (F.when(F.col(format_name) == n, _year_first(text, n, ending)) for n in FORMATS)
+    return F.coalesce(*readings).try_cast("timestamp_ntz")
 
 
 def vote_on_formats(

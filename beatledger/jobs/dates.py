@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions.cells import clean_text
 from beatledger.functions.ordering import ROW_ORDER
 from beatledger.functions.time_formats import parse_in_format
 from beatledger.jobs.loading import DATED_TABLES, date_cells, infer_formats, warn_of_ambiguous_dates
@@ -37,8 +38,9 @@ def infer_date_formats(spark: SparkSession, source: str, output: str) -> Store:
         change.replace(FORMATS, _stacked({name: infer_formats(raw[name], name) for name in tables}))
         warn_of_ambiguous_dates(change.read(FORMATS))
         formats = change.read(FORMATS).select("table_name", "src_file", "format_name")
-        times = even_lookup(cells, formats, ["table_name", "src_file"], "src_row").select(
-            "table_name", *ROW_ORDER, parse_in_format("cell").alias("row_time")
+        with_formats = even_lookup(cells, formats, ["table_name", "src_file"], "src_row")
+        times = with_formats.withColumn("text", clean_text("cell")).select(
+            "table_name", *ROW_ORDER, parse_in_format("text", is_clean=True).alias("row_time")
         )
         change.replace(TIMES, times)
     return store

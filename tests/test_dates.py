@@ -1,13 +1,19 @@
 """Date formats are inferred file by file. The junk cells are made up."""
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from beatledger.functions.time_formats import FORMATS, parse_in_format
 from beatledger.jobs import dates, loading
+from beatledger.sinks.store import Change
 from tests.support.exports import write_exports
 from tests.support.frames import assert_matches_sql, frame, table
+from tests.support.settings import GENERATED_CODE, spark_settings
+
+# The JVM interprets a longer method for as long as it runs.
+COMPILED_METHOD_BYTES = 8000
 
 MAY_7, JULY_5 = datetime(2025, 5, 7), datetime(2025, 7, 5)
 READINGS = {
@@ -65,6 +71,36 @@ def test_each_file_is_read_in_the_format_that_fits_most_of_its_cells(spark, tmp_
     assert "the dates of 5 files can be read in two ways" in caplog.text
 
 
+def test_row_times_are_read_by_code_that_the_jvm_compiles(
+    spark, awkward, tmp_path, monkeypatch, capsys
+):
+    replace = Change.replace
+
+    def explained(change, name, rows):
+        if name == dates.TIMES:
+            rows.explain("codegen")
+        replace(change, name, rows)
+
+    monkeypatch.setattr(Change, "replace", explained)
+    with spark_settings(spark, {**GENERATED_CODE, "spark.sql.adaptive.enabled": "false"}):
+        dates.infer_date_formats(spark, awkward, tmp_path)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < COMPILED_METHOD_BYTES
+
+
+def test_every_row_gets_its_time_or_null_repeats_and_junk_included(spark, tmp_path):
+    deciding = dict(
+        iso="2025-01-13", month_first="1/13/2025", day_first="13/1/2025", named="13-Jan-2025"
+    )
+    files = {name: [*READINGS, *READINGS, *[cell] * 10] for name, cell in deciding.items()}
+    source = write_exports(tmp_path, order_lines=cells("order_date", **files))
+    with spark_settings(spark, GENERATED_CODE):
+        times = table(dates.infer_date_formats(spark, source, tmp_path / "out").read(dates.TIMES))
+    for name in FORMATS:
+        expected = [fits.get(name) for fits in READINGS.values()] * 2 + [datetime(2025, 1, 13)] * 10
+        assert [time for _, file, _, time in times if file == name] == expected
+
+
 def test_loaders_use_the_inferred_formats_only_when_asked(spark, tmp_path):
     source = write_exports(
         tmp_path,
