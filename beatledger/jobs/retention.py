@@ -18,7 +18,7 @@ from beatledger.jobs.loading import clean_visit_lines, conform, load_visit_lines
 from beatledger.operators.relational import as_doubles, attach, lookup, rank_all, spine, with_totals
 from beatledger.sources import layouts
 from beatledger.sources.landed import read_raw
-from beatledger.workspace import checkpointed
+from beatledger.workspace import checkpointed, kept_on_disk
 
 SEGMENTS = ("Active", "New", "At risk", "Churned")
 LAPSED = ("At risk", "Churned")
@@ -68,11 +68,12 @@ def outlet_rfm(lines: DataFrame, bands: Bands = MONTHLY_BANDS, key: str = "shop"
         F.sum("units").alias("units"),
         *from_last_row(*owners),
     )
-    # Kept apart, the distinct counts read three columns and Spark skips removing repeats for them.
-    counts = lines.groupBy(key).agg(
-        F.count_distinct("visit_id").alias("visits"), F.count_distinct("product").alias("skus")
-    )
-    shops = with_totals(history.join(counts, key, "left"), F.max("last_date").alias("as_of"))
+    # Kept apart, the distinct counts read two columns and Spark skips removing repeats for them.
+    visits = lines.groupBy(key).agg(F.count_distinct("visit_id").alias("visits"))
+    # The catalogue bounds this set. A distinct count would shuffle nearly a row for every line.
+    skus = lines.groupBy(key).agg(F.size(F.collect_set("product")).cast("long").alias("skus"))
+    counted = history.join(visits, key, "left").join(skus, key, "left")
+    shops = with_totals(counted, F.max("last_date").alias("as_of"))
     return shops.where(F.col("as_of").isNotNull()).select(
         key,
         "first_date",
@@ -292,7 +293,11 @@ def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataF
     Visits need ``outlet_id`` and ``order_ts``. A shop's outlet is that of its highest order number.
     """
     named_shops = lines.where(F.col("visit_id").isNotNull()).select("visit_id", "shop").distinct()
-    exported = named_shops.select("visit_id").distinct().withColumn("exported", F.lit(True))
+    # Once stored, these numbers have no partitioning of their own. Spark then sends them to where
+    # the visits were rolled up, and does not shuffle all visits a second time to meet them.
+    exported = checkpointed(
+        named_shops.select("visit_id").distinct().withColumn("exported", F.lit(True))
+    )
     relevant = checkpointed(
         visits.where(F.col("outlet_id").isNotNull())
         .join(exported, "visit_id", "left")
@@ -323,8 +328,10 @@ def run_false_lapses(
     lines = read_lines(spark, source, months)
     visits = visit_rollup(lines, ["outlet_id", "order_ts"])
     visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
-    shops = outlet_rfm(visit_lines)
-    return as_doubles(false_lapses(shops, visit_lines, visits))
+    # Each reader of the visit lines would otherwise repeat the shuffle that removes their repeats.
+    with kept_on_disk(visit_lines):
+        shops = outlet_rfm(visit_lines)
+        return as_doubles(false_lapses(shops, visit_lines, visits))
 
 
 def reorder_gaps(lines: DataFrame, cycle_days: int = 30) -> DataFrame:

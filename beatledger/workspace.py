@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.errors import NoSharedFolderError
@@ -64,3 +65,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows now and keep them on the executors' disks, as a shuffle is, while a block runs.
+
+    Readers keep the tasks that made the rows, whereas a staged table is cut into new input splits.
+    Lost parts are recomputed.
+    """
+    try:
+        # Counted first, since readers that start side by side would each compute the rows.
+        rows.persist(StorageLevel.DISK_ONLY).count()
+        yield rows
+    finally:
+        rows.unpersist()
