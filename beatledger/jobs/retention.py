@@ -290,7 +290,8 @@ def _orders_after(orders: DataFrame, marks: DataFrame) -> DataFrame:
 def false_lapses(shops: DataFrame, lines: DataFrame, visits: DataFrame) -> DataFrame:
     """Shops that only look lapsed, since a rep outside the visit line export served them later.
 
-    Visits need ``outlet_id`` and ``order_ts``. A shop's outlet is that of its highest order number.
+    Visits need ``outlet_id`` and ``order_ts``, which may be a time or a day. A shop's outlet is
+    that of its highest order number.
     """
     named_shops = lines.where(F.col("visit_id").isNotNull()).select("visit_id", "shop").distinct()
     # Once stored, these numbers have no partitioning of their own. Spark then sends them to where
@@ -326,7 +327,9 @@ def run_false_lapses(
 ) -> DataFrame:
     """Shops on the call list that ordered later from a rep outside the visit line export."""
     lines = read_lines(spark, source, months)
-    visits = visit_rollup(lines, ["outlet_id", "order_ts"])
+    # Only the day of an order counts here, and days compress far better in a shuffle than times.
+    by_day = lines.withColumn("order_ts", F.col("order_ts").cast("date"))
+    visits = visit_rollup(by_day, ["outlet_id", "order_ts"])
     visit_lines = load_visit_lines(read_raw(spark, source, "visit_lines"))
     # Each reader of the visit lines would otherwise repeat the shuffle that removes their repeats.
     with kept_on_disk(visit_lines):

@@ -1,5 +1,7 @@
 """The search for false lapses shuffles each large table once. All rows are made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,38 @@ def test_visits_are_joined_where_they_were_rolled_up(
     assert between_join_and_rollup and "Exchange" not in between_join_and_rollup
 
 
+def test_order_lines_are_shuffled_without_their_time_of_day(spark, awkward, monkeypatch):
+    frame, shuffled = type(spark.range(1)), []
+    repartition = frame.repartition
+
+    def recorded(rows, *keys):
+        shuffled.extend(kind for column, kind in rows.dtypes if column == "order_ts")
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(frame, "repartition", recorded)
+    assert_matches_sql(retention.run_false_lapses(spark, awkward), "false_lapses", awkward)
+    assert shuffled == ["date"]
+
+
+def test_an_order_falls_on_the_day_of_its_first_dated_line(spark, tmp_path):
+    lines = [
+        dict(shop="Quiet", visit_id=1, visit_date="5/4/2025"),
+        dict(shop="Now", visit_date="1/8/2025"),
+    ]
+    times = [
+        (1, "2025-04-05 09:00:00"),
+        (2, "2025-04-05 23:59:59"), (2, "2025-04-20 10:00:00"),
+        (3, None), (3, "junk"), (3, "2025-04-06 00:00:00"), (3, "2025-04-01 10:00:00"),
+        (4, None), (None, "2025-04-20 10:00:00"),
+    ]
+    orders = [dict(visit_id=n, outlet_id=7, order_date=at, net=5) for n, at in times]
+    source = write_exports(tmp_path / "days", visit_lines=lines, order_lines=orders)
+    found = retention.run_false_lapses(spark, source)
+    assert table(found, "shop", "missed_orders", "missed_net", "latest_date") == [
+        ("Quiet", 1, 20, date(2025, 4, 6))
+    ]
+
+
 def test_a_shops_products_are_counted_without_a_row_for_each(spark, awkward, checkpointed_plans):
     assert_matches_sql(retention.run_outlet_rfm(spark, awkward), "outlet_rfm", awkward)
     (plan,) = checkpointed_plans
